@@ -1,0 +1,25 @@
+"""Short lists of Python values, such as job parameters, as Spark rows and arrays."""
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_array(values: Sequence[object], element_type: str) -> Column:
+    """A typed array constant, sent to the JVM in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def literal_rows(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str
+) -> DataFrame:
+    """A DataFrame of the given rows that is evaluated without starting Python workers."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, f"struct<{schema}>")))
+
+
+def literal_map(entries: Mapping[object, object], key_type: str, value_type: str) -> Column:
+    """A typed map constant."""
+    keys, values = literal_array([*entries], key_type), literal_array([*entries.values()], value_type)
+    return F.map_from_arrays(keys, values)
