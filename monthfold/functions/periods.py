@@ -27,11 +27,15 @@ class PeriodStyle(Enum):
             raise ValueError(f"period {period!r} is not written as MM{self.value}YYYY")
         return date(int(found[2]), int(found[1]), 1)
 
+    def matches(self, period: Column) -> Column:
+        """Whether text is a month in this style, with nothing around it."""
+        return period.rlike(rf"\A{self._pattern}\z")
+
     def to_month(self, period: Column) -> Column:
         """The first day of a month given as text; null for any other form."""
         month, year = F.substring(period, 1, 2), F.substring(period, -4, 4)
         first_day = F.make_date(year.try_cast("int"), month.try_cast("int"), F.lit(1))
-        return F.when(period.rlike(rf"\A{self._pattern}\z"), first_day)
+        return F.when(self.matches(period), first_day)
 
     def to_text(self, day: Column) -> Column:
         """The month of a day as text."""

@@ -41,10 +41,11 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Each value of a foreign key that has no parent, with its `row_count`. Blanks may stay."""
+    """Each `missing_value` of a foreign key, as text, with its `row_count`. Blanks are allowed."""
     values = blanks_to_null(child.select(column)).dropna()
     counted = values.groupBy(column).agg(F.count("*").alias("row_count"))
-    return counted.join(parent_keys.toDF(column).distinct(), column, "left_anti")
+    missing = counted.join(parent_keys.toDF(column).distinct(), column, "left_anti")
+    return missing.select(F.col(column).cast("string").alias("missing_value"), "row_count")
 
 
 def missing_values(rows: DataFrame, row_key: str, required: Sequence[str]) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Attaching figures about facts to the entities they belong to."""
+"""Combining tables: attaching figures about facts to entities, and stacking labelled rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from monthfold.functions.money import or_zero
 
@@ -28,3 +30,9 @@ def attach_aggregates(
 def attach_scalar(rows: DataFrame, name: str, facts: DataFrame, aggregate: Column) -> DataFrame:
     """Give every row one figure about all of `facts`, computed once as a scalar subquery."""
     return rows.withColumn(name, facts.agg(aggregate).scalar())
+
+
+def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables, led by a column with their table's name. Absent columns are null."""
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

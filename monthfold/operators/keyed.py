@@ -1,10 +1,12 @@
-"""Working with keys: one row per key, and rows whose key is or is not in another table."""
+"""Working with primary keys, which are never null: picking a row per key, and matching on keys."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.operators.skew import is_small
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the lowest `order`. Rows that tie in `order` must be copies."""
@@ -17,13 +19,31 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `known`. Null is a key value like any other."""
-    return _match(rows, known, key, "left_semi")
+    """The rows whose key occurs in `known`."""
+    return rows.join(known.select(*key), [*key], "left_semi").select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in `known`."""
+    return rows.join(known.select(*key), [*key], "left_anti").select(*rows.columns)
+
 
+def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A large stored table cut down to the keys of a small batch; in other cases all of it.
 
-def without_keys(rows: DataFrame, known: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `known`; all of them if there is no such table yet."""
-    return rows if known is None else _match(rows, known, key, "left_anti")
+    A small batch can then be matched with the table by scanning it, without shuffling it.
+    """
+    keys = batch.select(*key)
+    if is_small(stored) or not is_small(keys):
+        return stored
+    return with_keys(stored, F.broadcast(keys), key)
+
+
+def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose key is not stored; all of them if nothing is stored yet."""
+    if stored is None:
+        return batch
+    return without_keys(batch, narrowed(stored.select(*key), batch, key), key)
 
 
 def _pick(
@@ -32,8 +52,3 @@ def _pick(
     # Unlike a ranking window, an aggregate thins out a hot key before the shuffle.
     chosen = [choose(name, order).alias(name) for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*chosen).select(*rows.columns)
-
-
-def _match(rows: DataFrame, known: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = known.select(*(F.col(name).alias(f"_known_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_known_{name}")) for name in key], how)

@@ -6,9 +6,6 @@ its default under the name `into`, and the outcome under `<into>_status`. The jo
 a failure is logged or blocks publication.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,6 +13,7 @@ from monthfold.functions.money import or_zero
 from monthfold.operators.ordered import number_rows, previous, running, total
 from monthfold.operators.skew import join_skewed
 from monthfold.settings import INLINE_BANDS
+from monthfold.sources.literals import literal_array
 
 OK = "OK"
 NO_DATA_FOUND = "NO_DATA_FOUND"
@@ -92,23 +90,29 @@ def match_bands(rows: DataFrame, bands: DataFrame, on: str, value: Column | str)
 
 
 def _match_inline(rows: DataFrame, bands: DataFrame, listed: list[Row], on: str) -> DataFrame:
-    """Test a few bands in a projection: no join, no shuffle, and usable on a stream."""
-    x, types = F.col(on), dict(bands.dtypes)
-    hits, values, floors = [F.lit(0)], [], []
-    for band in sorted(listed, key=lambda band: band.minimo, reverse=True):
-        low = F.lit(band.minimo)
-        reached = x >= low
-        inside = reached & (x <= F.lit(band.maximo))
-        hits.append(inside.cast("int"))
-        values.append(F.when(inside, F.lit(band.match)))
-        floors.append(F.when(reached, low))
-    return rows.withColumns(
-        {
-            "matches": or_zero(reduce(operator.add, hits)),
-            "match": F.coalesce(*values, F.lit(None)).cast(types["match"]),
-            "floor_edge": F.coalesce(*floors, F.lit(None)).cast(types["minimo"]),
-        }
-    )
+    """Match a few bands in a projection: no join, no shuffle, and usable on a stream.
+
+    The bands' edges cut the number line into stretches. One CASE finds a value's stretch, and
+    the answers for each stretch are constants.
+    """
+    # A value enters a band on reaching its lower edge and leaves it on passing its upper edge.
+    spans = [((band.minimo, "<"), (band.maximo, "<="), band.match) for band in listed]
+    cuts = sorted({cut for enters, leaves, _ in spans for cut in (enters, leaves)})
+    holding, floors = [[]], [None]
+    for cut in cuts:
+        holding.append([match for enters, leaves, match in spans if enters <= cut < leaves])
+        floors.append(max((enters[0] for enters, _, _ in spans if enters <= cut), default=None))
+
+    tests = (f"WHEN `{on}` {below} {edge} THEN {n}" for n, (edge, below) in enumerate(cuts))
+    stretch = F.expr(f"CASE WHEN `{on}` IS NULL THEN 0 {' '.join(tests)} ELSE {len(cuts)} END")
+    types = dict(bands.dtypes)
+    answers = {
+        "matches": literal_array([len(found) for found in holding], "int"),
+        "match": literal_array([found[0] if found else None for found in holding], types["match"]),
+        "floor_edge": literal_array(floors, types["minimo"]),
+    }
+    looked_up = {name: F.get(values, "_stretch") for name, values in answers.items()}
+    return rows.withColumn("_stretch", stretch).withColumns(looked_up).drop("_stretch")
 
 
 def _match_by_sweep(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:

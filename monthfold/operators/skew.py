@@ -70,5 +70,6 @@ def join_skewed(
     # The salt is the same when a lost task is run again; the partition tells copies apart.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways)
     dealt = facts.withColumns(alike).withColumn("_salt", salt)
-    copied = entities.withColumns(alike).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    copied = entities.withColumns(alike).withColumn("_salt", every_salt)
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -10,9 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.operators.keyed import first_per_key, with_keys
+from monthfold.operators.keyed import first_per_key, narrowed
 from monthfold.operators.ordered import lowest, running, total
-from monthfold.operators.skew import is_small
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
@@ -57,6 +56,16 @@ def delete_where(table: DataFrame, condition: Column | None = None) -> Effect:
     return Effect(table.where(~doomed), _changes(table.where(doomed), DELETE, no_row))
 
 
+def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The shortest change feed that turns one state of a keyed table into another."""
+    values = F.struct(*(name for name in old.columns if name not in key))
+    before = old.select(*key, values.alias("antes"))
+    after = new.select(*key, values.alias("despues"))
+    op = F.when(F.isnull("antes"), INSERT).when(F.isnull("despues"), DELETE).otherwise(UPDATE)
+    differing = before.join(after, [*key], "full").where(~F.equal_null("antes", "despues"))
+    return differing.select(*key, op.alias("op"), "antes", "despues")
+
+
 def insert_new(
     batch: DataFrame, stored: DataFrame | None, key: Sequence[str], order: str
 ) -> DataFrame:
@@ -68,11 +77,8 @@ def insert_new(
     rows = batch.withColumn("_incoming", F.lit(True))
     if stored is not None:
         holders = stored.select(*(name for name in stored.columns if name in (*key, order)))
-        if is_small(batch.select(*key)):
-            holders = with_keys(holders, F.broadcast(batch), key)
-        rows = rows.unionByName(
-            holders.withColumn("_incoming", F.lit(False)), allowMissingColumns=True
-        )
+        holders = narrowed(holders, batch, key).withColumn("_incoming", F.lit(False))
+        rows = rows.unionByName(holders, allowMissingColumns=True)
     turn = ["_incoming", order]
     ranked = running(rows, key, turn, _rank=total(F.lit(1)), _first=lowest(F.struct(*turn)))
     outcome = (

@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.periods import PeriodStyle, next_month
 from monthfold.plans.hotel import billing
 from monthfold.plans.marina import summary
 from monthfold.plans.monthly import DETAIL, ERRORS
@@ -44,6 +45,15 @@ class CloseParameters:
     transport: int = pay.TRANSPORT
     meal: int = pay.MEAL
 
+    @classmethod
+    def for_month(
+        cls, period: str, exchange_rate: Decimal | int, run_day: date | None = None
+    ) -> "CloseParameters":
+        """All jobs for the same month, given as MM-YYYY. The run day defaults to the day after."""
+        run_day = run_day or next_month(PeriodStyle.DASHED.parse(period))
+        compact, slashed = period.replace("-", ""), period.replace("-", "/")
+        return cls(compact, slashed, exchange_rate, compact, run_day, period, run_day)
+
 
 class _Job(NamedTuple):
     run: partial

@@ -91,10 +91,10 @@ def _replay_pass(
     """Every limit that stands at some time during these statements, capped."""
     current = F.col("sentencia").isin(statements)
     limits = last_per_key(requests.where(current), ["customer_id", "sentencia"], "seq").select(
-        "customer_id", "credit_limit", "sentencia", F.lit(False).alias("capped_before")
+        "customer_id", "credit_limit", "sentencia", F.lit(False).alias("was_capped")
     )
     if customers is not None:
-        limits = limits.unionByName(customers.withColumnRenamed("capped", "capped_before"))
+        limits = limits.unionByName(customers.withColumnRenamed("capped", "was_capped"))
     # By now a customer has at most one row for each statement of the pass.
     in_order = Window.partitionBy("customer_id").orderBy("sentencia")
     history = materialize(limits.withColumn("replaced_by", F.lead("sentencia").over(in_order)))
@@ -106,7 +106,7 @@ def _replay_pass(
     )
     caps = literal_map(_caps(statements, spans.collect()), "int", TOTAL)
     capped = _lower_to_cap(history.withColumn("cap", caps[F.col("sentencia")]))
-    return capped.withColumn("capped", F.col("capped") | F.col("capped_before")).drop("capped_before")
+    return capped.withColumn("capped", F.col("capped") | F.col("was_capped")).drop("was_capped")
 
 
 def _caps(statements: Sequence[int], spans: Sequence[Row]) -> dict[int, Decimal]:

@@ -1,4 +1,4 @@
-"""Ready-made runs of the credit cap. Outputs go to a new store in the shared folder."""
+"""Ready-made runs of the credit cap. Each run publishes into a new store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ def credit_cap_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all requested changes to the opening table as one statement, under the cap."""
     requests = Extracts(spark, data_dir).table("credito_cambio")
     opens = F.col("sentencia") <= 0
-    customers = cap.apply_statement(cap.opening_table(requests.where(opens)), requests.where(~opens))
+    opening = cap.opening_table(requests.where(opens))
+    customers = cap.apply_statement(opening, requests.where(~opens))
     return Store.fresh(spark, "credit").replace(cap.CUSTOMERS, customers.drop("times_capped"))
 
 
@@ -20,3 +21,10 @@ def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the statements one after another, each under the cap that the earlier ones leave."""
     requests = Extracts(spark, data_dir).table("credito_cambio")
     return cap.replay(Store.fresh(spark, "credit"), requests)
+
+
+def credit_cap_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cap that each statement met, if any, and how many limits it lowered."""
+    store = Store.fresh(spark, "credit")
+    cap.replay(store, Extracts(spark, data_dir).table("credito_cambio"))
+    return store.read(cap.CAPS)

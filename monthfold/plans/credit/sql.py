@@ -10,28 +10,37 @@ SELECT customer_id,
 FROM (SELECT *, (SELECT 5 * min(asked) FROM limits WHERE asked > 0) AS cap FROM limits)"""
 
 # The whole customer table is carried from each statement to the next.
-REPLAYED_CUSTOMERS = """(
+_STATES = """(
 WITH RECURSIVE requests AS (
     SELECT *, dense_rank() OVER (ORDER BY sentencia) AS turn FROM credito_cambio
     QUALIFY row_number() OVER (PARTITION BY customer_id, sentencia ORDER BY seq DESC) = 1),
 states AS (
     SELECT DISTINCT 0::BIGINT AS turn, customer_id, NULL::DECIMAL(18,2) AS credit_limit,
-           NULL::INT AS last_sentencia, false AS capped, 0::BIGINT AS times_capped
+           NULL::INT AS last_sentencia, false AS capped, 0::BIGINT AS times_capped,
+           NULL::DECIMAL(28,2) AS cap, NULL::INT AS sentencia
     FROM requests
     UNION ALL
     SELECT turn, customer_id, CASE WHEN lowered THEN cap ELSE asked END,
            coalesce(sentencia, last_sentencia),
-           CASE WHEN sentencia IS NULL THEN capped ELSE lowered END, times_capped + lowered::INT
+           CASE WHEN sentencia IS NULL THEN capped ELSE lowered END, times_capped + lowered::INT,
+           cap, sentencia
     FROM (
         SELECT *, 5 * min(asked) FILTER (asked > 0) OVER () AS cap,
                (sentencia > 0 AND asked > cap) IS TRUE AS lowered
         FROM (
-            SELECT s.* REPLACE (s.turn + 1 AS turn), r.sentencia,
+            SELECT s.* EXCLUDE (cap, sentencia) REPLACE (s.turn + 1 AS turn), r.sentencia,
                    CASE WHEN r.seq IS NULL THEN s.credit_limit ELSE r.credit_limit END AS asked
             FROM states s
             LEFT JOIN requests r ON r.customer_id = s.customer_id AND r.turn = s.turn + 1
             WHERE s.turn < (SELECT max(turn) FROM requests))))
-FROM states WHERE turn = (SELECT max(turn) FROM requests))"""
+FROM states)"""
+
+REPLAYED_CUSTOMERS = f"(FROM {_STATES} QUALIFY turn = max(turn) OVER ())"
+
+CREDIT_CAP_BY_STATEMENT = f"""
+SELECT sentencia, CASE WHEN sentencia > 0 THEN cap END AS cap,
+       count(*) FILTER (capped) AS capped_rows
+FROM {_STATES} WHERE sentencia IS NOT NULL GROUP BY ALL"""
 
 CREDIT_CAP_REPLAY = f"""
 SELECT customer_id, credit_limit, last_sentencia, capped FROM {REPLAYED_CUSTOMERS}"""

@@ -33,8 +33,13 @@ DEFAULT_AGENCY = "NO POSEE AGENCIA"
 ROUTINES = {"agency": "FN_AGENCIA", "consumption": "FN_CONSUMOS"}
 
 AMOUNTS = (
-    *("lodging", "consumption", "tours", "subtotal"),
-    *("consumption_discount", "agency_discount", "total"),
+    "lodging",
+    "consumption",
+    "tours",
+    "subtotal",
+    "consumption_discount",
+    "agency_discount",
+    "total",
 )
 BILL_COLUMNS = ("id_huesped", "estadia", "name", "agency", *AMOUNTS)
 
@@ -108,7 +113,9 @@ def with_consumption_discount(rows: DataFrame, bands: DataFrame) -> DataFrame:
     return rated.withColumn("consumption_discount", discount)
 
 
-def bill_guests(source: Extracts, months: Sequence[date], exchange_rate: Decimal | int) -> DataFrame:
+def bill_guests(
+    source: Extracts, months: Sequence[date], exchange_rate: Decimal | int
+) -> DataFrame:
     """The bills of the given checkout months, in local currency."""
     guests = source.table("huesped").select(
         "id_huesped",

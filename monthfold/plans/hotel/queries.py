@@ -1,4 +1,4 @@
-"""Ready-made runs of the hotel jobs and reports. Outputs go to a new store in the shared folder."""
+"""Ready-made runs of the hotel jobs and reports. Each run publishes into a new store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

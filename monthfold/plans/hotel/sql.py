@@ -96,7 +96,8 @@ SELECT agency, id_tour, count(*) AS bookings, count(DISTINCT id_huesped) AS gues
        coalesce(sum(charge), 0)::DECIMAL(28,2) AS revenue
 FROM (
     SELECT id_huesped, agency, booking.id_tour, booking.num_personas AS people,
-           (SELECT sum(valor * booking.num_personas) {codes_equal("tour", "booking.id_tour")}) AS charge
+           (SELECT sum(valor * booking.num_personas)
+            {codes_equal("tour", "booking.id_tour")}) AS charge
     FROM {_BOOKINGS} JOIN {GUESTS} USING (id_huesped)
     WHERE EXISTS (SELECT 1 {codes_equal("tour", "booking.id_tour")}))
 GROUP BY ALL"""

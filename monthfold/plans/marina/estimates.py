@@ -1,17 +1,20 @@
 """Estimating a berth's monthly use, to bill unread meters and to notice odd readings.
 
 Use is the marina's season times a level of the berth's own, so the model is additive in
-logarithms. Both are medians, which leaks and faulty meters do not move. A reading takes the level
+logarithms. Both are medians, which leaks and faulty meters do not move. An estimate takes the level
 of its berth and member, blended with that of the berth; without a history, that of its zone.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL
 from monthfold.functions.periods import PeriodStyle
+from monthfold.operators.keyed import without_keys
 from monthfold.operators.skew import join_skewed
-from monthfold.plans.marina.readings import accepted_readings, period_month
+from monthfold.plans.marina.readings import accepted_readings, is_complete, period_month
 from monthfold.plans.seasons import project
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.literals import literal_map
@@ -23,42 +26,67 @@ HOLDING = ["numero_amarre", "rut_socio"]
 BERTH_WEIGHT = 0.5
 
 
+@dataclass(frozen=True)
+class UsageModel:
+    """What earlier periods say about one period: its season, and levels at three grains."""
+
+    season: float
+    holdings: DataFrame
+    berths: DataFrame
+    zones: DataFrame
+
+    @classmethod
+    def fit(cls, source: Extracts, period: str) -> "UsageModel":
+        """Learn from the readings of all periods before `period`, and from no others."""
+        target, month = PeriodStyle.DASHED.parse(period), F.col("month")
+        history = materialize(
+            accepted_readings(source)
+            .where(F.col("usage") >= 0)
+            .select(*HOLDING, period_month().alias("month"), F.log1p("usage").alias("log_use"))
+            .where((month < F.lit(target)) & (F.year(month) > 0))
+        )
+        seasons = dict(history.groupBy("month").agg(_sketched_median("log_use")).collect())
+        level = F.col("log_use") - literal_map(seasons, "date", "double")[month]
+        # A holding has one reading per month at most, so its exact median is cheap.
+        holdings = materialize(
+            history.groupBy(*HOLDING).agg(F.median(level).alias("own"), F.count("*").alias("n"))
+        )
+        berths = (
+            holdings.groupBy("numero_amarre")
+            .agg((F.sum(F.col("own") * F.col("n")) / F.sum("n")).alias("of_berth"))
+            .join(source.table("amarre"), "numero_amarre", "full")
+            .select("numero_amarre", "of_berth", "letra_zona")
+            .transform(materialize)
+        )
+        zones = berths.groupBy("letra_zona").agg(_sketched_median("of_berth").alias("of_zone"))
+        return cls(project(seasons, target), holdings, berths, zones)
+
+    def estimate(self, rows: DataFrame) -> DataFrame:
+        """Add the `estimate` of use to rows that name each berth and member at most once."""
+        known = rows.join(self.holdings, HOLDING, "left")
+        known = join_skewed(known, self.berths, ["numero_amarre"], "left", keys_like=rows)
+        known = join_skewed(known, self.zones, ["letra_zona"], "left", keys_like=self.berths)
+        trust = F.col("n") / (F.col("n") + BERTH_WEIGHT)
+        blended = trust * F.col("own") + (1 - trust) * F.col("of_berth")
+        level = F.coalesce(blended, "of_berth", "of_zone", F.lit(0.0))
+        estimate = F.greatest(F.expm1(self.season + level), F.lit(0.0))
+        return known.select(*rows.columns, estimate.alias("estimate"))
+
+
 def estimate_readings(source: Extracts, period: str) -> DataFrame:
-    """Each reading of `period` with its `actual` use and an `estimate` from earlier periods only."""
-    target = PeriodStyle.DASHED.parse(period)
-    history = materialize(
-        accepted_readings(source)
-        .where((period_month() < F.lit(target)) & (F.col("usage") >= 0))
-        .select(*HOLDING, period_month().alias("month"), F.log1p("usage").alias("log_use"))
-        .where(F.year("month") > 0)
-    )
-    season = dict(history.groupBy("month").agg(_median("log_use")).collect())
-    offset = F.col("log_use") - literal_map(season, "date", "double")[F.col("month")]
-    # A holding has one reading per month at most, so its exact median is cheap.
-    holdings = materialize(
-        history.groupBy(*HOLDING).agg(F.median(offset).alias("own"), F.count("*").alias("n"))
-    )
-    berths = holdings.groupBy("numero_amarre").agg(
-        (F.sum(F.col("own") * F.col("n")) / F.sum("n")).alias("of_berth")
-    )
-    zoning = source.table("amarre").select("numero_amarre", "letra_zona")
-    zones = berths.join(zoning, "numero_amarre").groupBy("letra_zona")
-
-    readings = accepted_readings(source, [period]).join(holdings, HOLDING, "left")
-    known_berths = berths.join(zoning, "numero_amarre", "full")
-    readings = join_skewed(
-        readings, known_berths, ["numero_amarre"], "left", keys_like=source.table("consumo")
-    )
-    readings = join_skewed(
-        readings, zones.agg(_median("of_berth").alias("of_zone")), ["letra_zona"], "left", keys_like=zoning
-    )
-    blended = (F.col("own") * F.col("n") + F.col("of_berth") * BERTH_WEIGHT) / (F.col("n") + BERTH_WEIGHT)
-    level = F.coalesce(blended, "of_berth", "of_zone", F.lit(0.0))
-    estimate = F.greatest(F.expm1(level + project(season, target)), F.lit(0.0))
-    actual = F.col("usage").cast(TOTAL)
-    return readings.select("id_lectura", *HOLDING, actual.alias("actual"), estimate.alias("estimate"))
-
-
-def _median(column: str) -> Column:
-    """The median of a group of any size, from a sketch."""
+    """Each reading of `period` with its `actual` use beside the `estimate`."""
+    actual = F.col("usage").cast(TOTAL).alias("actual")
+    readings = accepted_readings(source, [period]).select("id_lectura", *HOLDING, actual)
+    return UsageModel.fit(source, period).estimate(readings)
+
+
+def estimate_unread(source: Extracts, period: str) -> DataFrame:
+    """The `estimate` to bill for each held berth that has no reading in `period`."""
+    read = source.table("consumo").where(is_complete() & (F.col("periodo") == period))
+    held = source.table("amarre").where(F.col("rut_socio") != "").select(*HOLDING)
+    unread = without_keys(held, read.select("numero_amarre").distinct(), ["numero_amarre"])
+    return UsageModel.fit(source, period).estimate(unread)
+
+
+def _sketched_median(column: str) -> Column:
     return F.percentile_approx(column, 0.5, 1000)

@@ -1,4 +1,4 @@
-"""Ready-made runs of the marina jobs and reports. Outputs go to a new store in the shared folder."""
+"""Ready-made runs of the marina jobs and reports. Each run publishes into a new store."""
 
 from datetime import date
 from functools import reduce
@@ -35,8 +35,7 @@ def member_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_summary_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue January 2024 once and February twice, and return the log of what was repeated."""
     source, store = Extracts(spark, data_dir), Store.fresh(spark, "marina")
-    with store.release() as release:
-        release.create(ERRORS, summary.LOG_SCHEMA)
+    store.create({ERRORS: summary.LOG_SCHEMA})
     for period in ("01-2024", PERIOD, PERIOD):
         summary.run(source, store, period, RUN_DAY, user="batch")
     return store.read(ERRORS).drop("logged_at")
@@ -120,6 +119,11 @@ def reading_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimated.select("id_lectura", "numero_amarre", "actual", "estimate")
 
 
+def unread_berth_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated use to bill for each held berth that was not read in March 2024."""
+    return estimates.estimate_unread(Extracts(spark, data_dir), "03-2024")
+
+
 def consumption_band_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four consumption bands that fit the members' actual monthly totals."""
     return band_fit.propose_bands(Extracts(spark, data_dir), count=4)

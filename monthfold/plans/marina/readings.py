@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.money import TOTAL
 from monthfold.functions.periods import PeriodStyle
 from monthfold.operators.error_log import stamp
-from monthfold.operators.keyed import first_per_key, with_keys, without_keys
+from monthfold.operators.keyed import first_per_key, unseen, with_keys
 from monthfold.operators.statements import INSERTED, insert_new
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Release, Store
@@ -32,11 +32,29 @@ def usage() -> Column:
     return F.col("consumo_agua") + F.col("consumo_luz")
 
 
+def is_well_formed() -> Column:
+    """Whether `periodo` is written exactly as MM-YYYY."""
+    return PeriodStyle.DASHED.matches(F.col("periodo"))
+
+
 def period_month() -> Column:
-    """The first day of `periodo`; null unless it is written exactly as MM-YYYY."""
+    """The first day of `periodo`; null unless it is well formed."""
     return PeriodStyle.DASHED.to_month(F.col("periodo"))
 
 
+def period_partition() -> Column:
+    """Where rows are stored: with their period, or all together if it is not well formed."""
+    return F.when(is_well_formed(), F.col("periodo")).otherwise("malformed")
+
+
+def stored_for_periods(release: Release, table: str, batch: DataFrame) -> DataFrame | None:
+    """The partitions of a stored table that a batch mentions, if there are any."""
+    if release.table(table) is None:
+        return None
+    mentioned = batch.select(period_partition()).distinct().collect()
+    return release.stored(table, [row[0] for row in mentioned])
+
+
 def accepted_readings(source: Extracts, periods: Sequence[str] | None = None) -> DataFrame:
     """The readings that count, with their `usage`: of each key's complete rows, the first."""
     rows = source.table("consumo").where(is_complete())
@@ -47,8 +65,8 @@ def accepted_readings(source: Extracts, periods: Sequence[str] | None = None) ->
 
 def periods_with_readings(source: Extracts) -> list[str]:
     """The well-formed periods that have readings, oldest first. The calendar bounds them."""
-    rows = source.table("consumo").where(is_complete()).select("periodo").distinct()
-    found = [row.periodo for row in rows.where(period_month().isNotNull()).collect()]
+    periods = source.table("consumo").where(is_complete() & is_well_formed()).select("periodo")
+    found = [row.periodo for row in periods.distinct().collect()]
     return sorted(found, key=lambda period: period.split("-")[::-1])
 
 
@@ -58,17 +76,12 @@ def insert_readings(
     """Append the complete rows with unseen keys to `readings`, and log the others in `refused`.
 
     Returns every complete row with its `outcome` and the `kept_id` of its key. The table is
-    partitioned by month, so a batch is only compared with the months that it mentions.
+    partitioned by period, so a batch is only compared with the periods that it mentions.
     """
     batch = batch.where(is_complete())
-    month = F.coalesce(period_month().cast("string"), F.lit("malformed"))
-    stored = release.stored(READINGS)
-    if stored is not None:
-        months = [row[0] for row in batch.select(month).distinct().collect()]
-        stored = release.stored(READINGS, months)
-
+    stored = stored_for_periods(release, READINGS, batch)
     decided = insert_new(batch, stored, KEY, "id_lectura").withColumnRenamed("kept", "kept_id")
-    place = F.when(F.col("outcome") == INSERTED, month).otherwise(REFUSED)
+    place = F.when(F.col("outcome") == INSERTED, period_partition()).otherwise(REFUSED)
     staged = release.stage(READINGS, stamp(decided, user, at), by=place)
     release.append(READINGS, staged.without([REFUSED]).select(batch.columns))
     release.append(REFUSED, staged.only([REFUSED]))
@@ -82,9 +95,9 @@ def merge_corrections(store: Store, batch: DataFrame) -> None:
     first. Ids that were merged before are ignored, so batches may repeat and overlap.
     """
     with store.release() as release:
-        unseen = without_keys(batch.where(is_complete()), release.stored(MERGED_IDS), ["id_lectura"])
-        release.append(MERGED_IDS, unseen.select("id_lectura"))
-        versions = unseen.select(
+        new = unseen(batch.where(is_complete()), release.stored(MERGED_IDS), ["id_lectura"])
+        release.append(MERGED_IDS, new.select("id_lectura"))
+        versions = new.select(
             *KEY,
             "id_lectura",
             *METERS,
@@ -93,7 +106,8 @@ def merge_corrections(store: Store, batch: DataFrame) -> None:
             usage().alias("first_usage"),
         )
         if (stored := release.stored(CORRECTED)) is not None:
-            versions = versions.union(with_keys(stored, batch, KEY).select(*versions.columns))
+            touched = with_keys(stored, batch.select(*KEY).distinct(), KEY)
+            versions = versions.union(touched.select(*versions.columns))
         merged = versions.groupBy(*KEY).agg(
             F.max("id_lectura").alias("id_lectura"),
             *(F.max_by(meter, "id_lectura").alias(meter) for meter in METERS),

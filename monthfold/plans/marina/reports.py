@@ -39,14 +39,14 @@ def berth_classes(source: Extracts) -> DataFrame:
 
 def berth_dates(berths: DataFrame, run_day: date, years: int) -> DataFrame:
     """Both date texts of each berth as dates, and the day of assignment `years` before now."""
-    assigned, bought = F.col("fecha_asignacion"), F.col("fecha_compra")
-    invalid = [holds((F.trim(text) != "") & parse_day(text).isNull()) for text in (assigned, bought)]
-    return berths.select(
+    texts = {"assigned": F.col("fecha_asignacion"), "bought": F.col("fecha_compra")}
+    invalid = [holds((F.trim(text) != "") & F.isnull(day)) for day, text in texts.items()]
+    return berths.withColumns({day: parse_day(text) for day, text in texts.items()}).select(
         "numero_amarre",
-        parse_day(assigned).alias("assigned"),
-        parse_day(bought).alias("bought"),
+        *texts,
         sum(flag.cast("int") for flag in invalid).alias("invalid_texts"),
-    ).withColumn("rebased", years_back(F.col("assigned"), run_day, years))
+        years_back(F.col("assigned"), run_day, years).alias("rebased"),
+    )
 
 
 def consumption_by_zone(source: Extracts) -> DataFrame:
@@ -86,7 +86,8 @@ def unread_months(rows: DataFrame) -> DataFrame:
     """Each run of months without a reading that lies between two months with one, per berth."""
     read = rows.where(is_complete()).select("numero_amarre", period_month().alias("month"))
     # A berth has at most one entry per calendar month here, however often it was read.
-    calendars = read.groupBy("numero_amarre").agg(F.sort_array(F.collect_set("month")).alias("read"))
+    months = F.sort_array(F.collect_set("month"))
+    calendars = read.groupBy("numero_amarre").agg(months.alias("read"))
     steps = calendars.select("*", F.posexplode("read").alias("index", "before"))
     before, after = F.col("before"), F.get("read", F.col("index") + 1)
     return steps.select(

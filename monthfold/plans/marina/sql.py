@@ -5,7 +5,8 @@ from monthfold.plans.sql import bands_holding, day_from_text, match_status, only
 COMPLETE_ROWS = """(
 SELECT *, consumo_agua + consumo_luz AS used FROM consumo WHERE COLUMNS(*) IS NOT NULL)"""
 
-_BY_KEY = "PARTITION BY numero_amarre, rut_socio, periodo"
+_KEY = "numero_amarre, rut_socio, periodo"
+_BY_KEY = f"PARTITION BY {_KEY}"
 
 READINGS = f"(FROM {COMPLETE_ROWS} QUALIFY id_lectura = min(id_lectura) OVER ({_BY_KEY}))"
 
@@ -32,7 +33,8 @@ FROM (
            (SELECT count(DISTINCT matricula) FROM embarcacion b
             WHERE b.rut_socio = s.rut_socio) AS boats,
            (SELECT coalesce(sum(used), 0) FROM readings r
-            WHERE r.rut_socio = s.rut_socio AND r.periodo = p.periodo)::DECIMAL(28,2) AS consumption,
+            WHERE r.rut_socio = s.rut_socio AND r.periodo = p.periodo
+           )::DECIMAL(28,2) AS consumption,
            (SELECT sum(used) FROM readings r WHERE r.periodo = p.periodo) AS period_use,
            (SELECT count(*) FROM readings r WHERE r.periodo = p.periodo) AS period_readings
     FROM socio s, ({periods}) p(periodo)))"""
@@ -93,13 +95,14 @@ _READING_FAULTS = f"""
     WHEN numero_amarre IS NULL OR coalesce(rut_socio, '') = '' OR coalesce(periodo, '') = ''
       OR consumo_agua IS NULL OR consumo_luz IS NULL THEN 'REQUIRED'
     WHEN len(rut_socio) > 12 OR len(periodo) > 7 THEN 'WIDTH'
-    WHEN {_unknown("rut_socio", "members")} OR {_unknown("numero_amarre", "berths")} THEN 'ORPHAN'"""
+    WHEN {_unknown("rut_socio", "members")} OR {_unknown("numero_amarre", "berths")}
+    THEN 'ORPHAN'"""
 
 MARINA_LOAD = f"""
 WITH members AS ({_loaded("socio", "rut_socio", "rut_socio", _MEMBER_FAULTS)}),
 boats AS ({_loaded("embarcacion", "matricula", "matricula", _BOAT_FAULTS)}),
 berths AS ({_loaded("amarre", "numero_amarre", "numero_amarre", _BERTH_FAULTS)}),
-readings AS ({_loaded("consumo", "numero_amarre, rut_socio, periodo", "id_lectura", _READING_FAULTS)})
+readings AS ({_loaded("consumo", _KEY, "id_lectura", _READING_FAULTS)})
 SELECT table_name, outcome, count(*) AS row_count
 FROM (FROM members UNION ALL BY NAME FROM boats
       UNION ALL BY NAME FROM berths UNION ALL BY NAME FROM readings)

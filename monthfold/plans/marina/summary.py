@@ -19,7 +19,7 @@ from monthfold.functions.money import TOTAL
 from monthfold.functions.periods import PeriodStyle
 from monthfold.operators.error_log import stamp
 from monthfold.operators.joins import attach_aggregates
-from monthfold.operators.keyed import with_keys, without_keys
+from monthfold.operators.keyed import unseen, with_keys
 from monthfold.operators.lookups import band_lookup
 from monthfold.operators.ordered import number_rows
 from monthfold.plans.marina.readings import accepted_readings, periods_with_readings
@@ -41,7 +41,11 @@ LOG_SCHEMA = """
     failed_statement string, description string, logged_at timestamp_ntz"""
 
 # The wording of a summary's relation to the mean, and of the log entry for a repeated summary.
-RELATIONS = {"above": "Mayor al promedio", "below": "Menor al promedio", "equal": "Igual al promedio"}
+RELATIONS = {
+    "above": "Mayor al promedio",
+    "below": "Menor al promedio",
+    "equal": "Igual al promedio",
+}
 ALREADY_ISSUED = "Resumen socio %s en el periodo %s ya ha sido emitido"
 
 
@@ -71,7 +75,8 @@ def with_rating(rows: DataFrame, source: Extracts) -> DataFrame:
 def rate_members(source: Extracts, periods: Sequence[str]) -> DataFrame:
     """Every member's consumption and rating in the given periods."""
     members = source.table("socio").select("rut_socio")
-    return with_rating(with_consumption(members, accepted_readings(source, periods), periods), source)
+    consuming = with_consumption(members, accepted_readings(source, periods), periods)
+    return with_rating(consuming, source)
 
 
 def summarize(source: Extracts, periods: Sequence[str], run_day: date) -> DataFrame:
@@ -170,12 +175,14 @@ def log_repeats(release: Release, repeats: DataFrame, user: str | None) -> None:
     release.append(ERRORS, entries)
 
 
-def _issue(release: Release, summaries: DataFrame, periods: Sequence[str], user: str | None) -> None:
+def _issue(
+    release: Release, summaries: DataFrame, periods: Sequence[str], user: str | None
+) -> None:
     summaries = summaries.where(F.col("periodo").isin([*periods]))
     issued = release.stored(SUMMARIES, periods)
     for table, columns in ((SUMMARIES, SUMMARY_COLUMNS), (RATINGS, RATING_COLUMNS)):
-        unseen = without_keys(summaries, release.stored(table, periods), KEY)
-        release.append(table, unseen.select(*columns), by="periodo")
+        new = unseen(summaries, release.stored(table, periods), KEY)
+        release.append(table, new.select(*columns), by="periodo")
     release.create(ERRORS, LOG_SCHEMA)
     if issued is not None:
         log_repeats(release, with_keys(summaries, issued, KEY), user)

@@ -133,7 +133,7 @@ def mark_published(release: Release, periods: Sequence[object]) -> None:
 
 
 def pending_passes(store: Store, periods: Sequence, size: int, rerun: bool = False) -> list[list]:
-    """The periods still to publish, `size` to a pass. A new store gets a pass to make its tables."""
+    """The periods still to publish, `size` to a pass. A new store gets one, to make its tables."""
     snapshot = store.snapshot()
     pending = [p for p in dict.fromkeys(periods) if rerun or f"published {p}" not in snapshot.marks]
     passes = [pending[first : first + size] for first in range(0, len(pending), size)]

@@ -136,6 +136,7 @@ def pay_staff(
 ) -> DataFrame:
     """The pay detail of the given months, for the staff extract or for another staff table."""
     staff = source.table("empleado") if staff is None else staff
+    workings = ["id_empleado", "id_tienda", "id_status", "sales", "years"]
     statuses = [f"{lookup}_status" for lookup in (*ROUTINES, "commission_rate")]
     return (
         roster(staff, months, run_day)
@@ -143,7 +144,7 @@ def pay_staff(
         .transform(with_sales, orders_dated(source, months), rules.sellers_only)
         .transform(with_pay, source, rules, transport, meal)
         .withColumns(month_and_year(F.col(MONTH)))
-        .select(*PAY_COLUMNS, MONTH, "id_empleado", "id_tienda", "id_status", "sales", "years", *statuses)
+        .select(*PAY_COLUMNS, MONTH, *workings, *statuses)
     )
 
 
@@ -195,5 +196,6 @@ def backfill(
 def _with_notes(errors: DataFrame, rules: PayRules) -> DataFrame:
     if rules.tenure_note:
         note = F.format_string(rules.tenure_note, join_text(F.col("years")))
-        errors = errors.withColumn("note", F.when(F.col("routine") == ROUTINES["tenure_rate"], note))
+        about_tenure = F.col("routine") == ROUTINES["tenure_rate"]
+        errors = errors.withColumn("note", F.when(about_tenure, note))
     return errors.drop("years")

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, sum_or_zero
 from monthfold.functions.periods import PeriodStyle
+from monthfold.operators.joins import stack
 from monthfold.plans.monthly import MONTH
 from monthfold.plans.payroll import pay
-from monthfold.plans.payroll.rules import ALL_EMPLOYEES, WITH_SALES
+from monthfold.plans.payroll.rules import ALL_EMPLOYEES, WITH_SALES, PayRules
+from monthfold.plans.sales.orders import orders_dated
 from monthfold.sources.extracts import Extracts
 
 # A month is closed at the end of this day of the following month.
 CLOSING_DAY = 3
 
 
-def monthly_sales(source: Extracts) -> DataFrame:
+def monthly_sales(source: Extracts, rules: PayRules = ALL_EMPLOYEES) -> DataFrame:
     """Receipts, sales and commission for each month in which an employee has an order."""
     monthly = (
         pay.receipts(_dated_orders(source))
@@ -28,7 +30,7 @@ def monthly_sales(source: Extracts) -> DataFrame:
         )
     )
     period = PeriodStyle.COMPACT.to_text(F.col(MONTH))
-    return pay.with_commission(_with_person_id(monthly, source), source).select(
+    return pay.with_commission(_with_person_id(monthly, source), source, rules).select(
         "run_empleado", period.alias("period"), "receipts", "sales", "commission"
     )
 
@@ -63,16 +65,15 @@ def compare_versions(source: Extracts, months: Sequence[date]) -> DataFrame:
 
     Both versions are worked out on the same rows, so sales are summed once and nothing is joined.
     """
-    rows = pay.with_sales(pay.roster(source.table("empleado"), months), pay.orders_dated(source, months))
+    staff = pay.roster(source.table("empleado"), months)
+    rows = pay.with_sales(staff, orders_dated(source, months))
     for name, rules in (("old", WITH_SALES), ("new", ALL_EMPLOYEES)):
         paid = pay.with_pay(rows, source, rules)
         rows = paid.select(*rows.columns, F.struct(*pay.COMPUTED_PARTS, "gross").alias(name))
 
     old, new, paid_before = F.col("old"), F.col("new"), F.col("orders") > 0
-    differing = [
-        F.when(~old[part].eqNullSafe(new[part]), label)
-        for part, label in zip(pay.COMPUTED_PARTS, ("TENURE", "EDUCATION", "COMMISSION"), strict=True)
-    ]
+    labels = zip(pay.COMPUTED_PARTS, ("TENURE", "EDUCATION", "COMMISSION"), strict=True)
+    differing = [F.when(~old[part].eqNullSafe(new[part]), label) for part, label in labels]
     return (
         rows.select(
             "run_empleado",
@@ -87,21 +88,17 @@ def compare_versions(source: Extracts, months: Sequence[date]) -> DataFrame:
 
 def cost_by_store(detail: DataFrame) -> DataFrame:
     """The payroll by store and seller status, with store subtotals and a grand total."""
-    scope = (
-        F.when(F.grouping("id_tienda") == 1, "ALL")
-        .when(F.grouping("id_status") == 1, "STORE")
-        .otherwise("STATUS")
+    by_status = detail.groupBy("id_tienda", "id_status").agg(
+        F.count("*").alias("employees"),
+        F.count_if(F.isnull("gross")).alias("without_gross"),
+        F.sum("commission").alias("commission"),
+        F.sum("gross").alias("gross"),
     )
-    figures = {
-        "employees": F.count("run_empleado"),
-        "without_gross": F.count("run_empleado") - F.count("gross"),
-        "commission": sum_or_zero("commission"),
-        "gross": sum_or_zero("gross").cast(TOTAL),
-    }
-    totals = detail.rollup("id_tienda", "id_status").agg(
-        scope.alias("scope"), *(figure.alias(name) for name, figure in figures.items())
-    )
-    return totals.select("scope", "id_tienda", "id_status", *figures)
+    sums = [sum_or_zero(name).alias(name) for name in by_status.columns[2:]]
+    # Unlike a rollup, this gives a grand total even for an empty payroll.
+    scopes = {"STATUS": ["id_tienda", "id_status"], "STORE": ["id_tienda"], "ALL": []}
+    totals = {scope: by_status.groupBy(*codes).agg(*sums) for scope, codes in scopes.items()}
+    return stack("scope", totals).withColumn("gross", F.col("gross").cast(TOTAL))
 
 
 def _dated_orders(source: Extracts) -> DataFrame:
@@ -109,4 +106,5 @@ def _dated_orders(source: Extracts) -> DataFrame:
 
 
 def _with_person_id(monthly: DataFrame, source: Extracts) -> DataFrame:
-    return monthly.join(source.table("empleado").select("id_empleado", "run_empleado"), "id_empleado")
+    people = source.table("empleado").select("id_empleado", "run_empleado")
+    return monthly.join(people, "id_empleado")

@@ -29,17 +29,19 @@ def _commission(sales: str, rate: str = "coalesce(tasa, 0)") -> str:
 def _pay(months: str, staff: str = "empleado", first_version: bool = False) -> str:
     served = whole_months("fecha_contrato", "(month_start + INTERVAL 1 MONTH)::DATE")
     education = _UNSHARED_EDUCATION if first_version else _EDUCATION
-    sold = f"FROM {_RECEIPTS} r WHERE r.id_empleado = s.id_empleado AND r.month_start = m.month_start"
+    sold = f"""FROM {_RECEIPTS} r
+               WHERE r.id_empleado = s.id_empleado AND r.month_start = m.month_start"""
     return f"""(
-SELECT *, (sueldo_base + meal + transport + tenure_allowance + education_allowance
-           + commission)::DECIMAL(28,2) AS gross
+SELECT *, {rounded("sales", "tenure_rate")}::BIGINT AS tenure_allowance,
+       {rounded("sueldo_base", "education_rate")}::BIGINT AS education_allowance,
+       (sueldo_base + meal + transport + tenure_allowance + education_allowance
+        + commission)::DECIMAL(28,2) AS gross
 FROM (
     SELECT *, strftime(month_start, '%m') AS mes, strftime(month_start, '%Y') AS anno,
            concat(nombre, ' ', paterno, ' ', materno) AS name,
            75000::BIGINT AS meal, 60000::BIGINT AS transport,
-           {rounded("sales", only_match("tasa * 0.01", _TENURE, "0"))}::BIGINT AS tenure_allowance,
-           {rounded("sueldo_base", only_match("tasa * 0.01", education, "0"))}::BIGINT
-               AS education_allowance,
+           {only_match("tasa * 0.01", _TENURE, "0")} AS tenure_rate,
+           {only_match("tasa * 0.01", education, "0")} AS education_rate,
            {_commission("sales", "tasa") if first_version else _commission("sales")} AS commission,
            {match_status(_TENURE)} AS tenure_status, {match_status(education)} AS education_status
     FROM (
@@ -68,35 +70,35 @@ FROM (SELECT run_empleado, years, 'FN_PCT_ANTI' AS routine, tenure_status AS sta
 WHERE status <> 'OK')"""
 
 
-_FIRST = _pay("SELECT DATE '2022-06-01'", first_version=True)
-_SECOND = _pay("SELECT DATE '2022-06-01'")
+FIRST_PAYROLL = _pay("SELECT DATE '2022-06-01'", first_version=True)
+SECOND_PAYROLL = _pay("SELECT DATE '2022-06-01'")
 _COLUMNS = """mes, anno, run_empleado, name, sueldo_base, meal, transport, tenure_allowance,
               education_allowance, commission, gross"""
 
-PAYROLL_WITH_SALES = f"SELECT {_COLUMNS} FROM {_FIRST}"
+PAYROLL_WITH_SALES = f"SELECT {_COLUMNS} FROM {FIRST_PAYROLL}"
 
-PAYROLL_ALL_EMPLOYEES = f"SELECT {_COLUMNS} FROM {_SECOND}"
+PAYROLL_ALL_EMPLOYEES = f"SELECT {_COLUMNS} FROM {SECOND_PAYROLL}"
 
-PAY_RATINGS_WITH_SALES = _ratings(_FIRST, "Total haberes: ", ". ", ("bajo", "medio", "alto"))
+PAY_RATINGS_WITH_SALES = _ratings(FIRST_PAYROLL, "Total haberes: ", ". ", ("bajo", "medio", "alto"))
 
 PAY_RATINGS_ALL_EMPLOYEES = _ratings(
-    _SECOND, "Total de haberes ", "", ("bajo promedio", "promedio", "SOBRE promedio")
+    SECOND_PAYROLL, "Total de haberes ", "", ("bajo promedio", "promedio", "SOBRE promedio")
 )
 
 PAYROLL_WITH_SALES_ERRORS = f"""
 SELECT row_number() OVER (ORDER BY run_empleado, routine) AS error_id, run_empleado, routine, status
-FROM {_errors(_FIRST)}"""
+FROM {_errors(FIRST_PAYROLL)}"""
 
 UNNUMBERED_PAYROLL_ERRORS = f"""
 SELECT run_empleado, routine, status,
        CASE WHEN routine = 'FN_PCT_ANTI' THEN concat(
            'Error en la FN_PCT_ANTI al obtener el % asociado a ', years, ' anios de antiguedad.')
        END AS note
-FROM {_errors(_SECOND)}"""
+FROM {_errors(SECOND_PAYROLL)}"""
 
 PAYROLL_SORTED_EXPORT = f"""
 SELECT row_number() OVER (ORDER BY run_empleado) AS line_number, run_empleado, name, gross
-FROM {_FIRST}"""
+FROM {FIRST_PAYROLL}"""
 
 PAYROLL_BACKFILL = f"""
 SELECT month_start, run_empleado, sales, tenure_allowance, commission, gross
@@ -116,9 +118,10 @@ SELECT n.run_empleado,
            CASE WHEN o.tenure_allowance IS DISTINCT FROM n.tenure_allowance THEN 'TENURE' END,
            CASE WHEN o.education_allowance IS DISTINCT FROM n.education_allowance
                 THEN 'EDUCATION' END,
-           CASE WHEN o.commission IS DISTINCT FROM n.commission THEN 'COMMISSION' END) END AS reason,
+           CASE WHEN o.commission IS DISTINCT FROM n.commission THEN 'COMMISSION' END)
+       END AS reason,
        o.gross AS old_gross, n.gross AS new_gross, (n.gross - o.gross)::DECIMAL(28,2) AS difference
-FROM {_SECOND} n LEFT JOIN {_FIRST} o ON o.run_empleado = n.run_empleado
+FROM {SECOND_PAYROLL} n LEFT JOIN {FIRST_PAYROLL} o ON o.run_empleado = n.run_empleado
 WHERE reason <> ''"""
 
 PAYROLL_COST_BY_STORE = f"""
@@ -127,7 +130,7 @@ SELECT CASE grouping(id_tienda, id_status) WHEN 0 THEN 'STATUS' WHEN 1 THEN 'STO
        id_tienda, id_status, count(*) AS employees, count(*) - count(gross) AS without_gross,
        coalesce(sum(commission), 0)::BIGINT AS commission,
        coalesce(sum(gross), 0)::DECIMAL(28,2) AS gross
-FROM {_SECOND} GROUP BY ROLLUP (id_tienda, id_status)"""
+FROM {SECOND_PAYROLL} GROUP BY ROLLUP (id_tienda, id_status)"""
 
 SELLER_MONTHLY_SALES = f"""
 SELECT *, {_commission("sales")} AS commission

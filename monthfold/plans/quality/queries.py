@@ -1,11 +1,10 @@
 """Checks of the extracts against their declared constraints. Each returns the offenders."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.operators.constraints import missing_values, orphans, overlong_values, repeated_keys
+from monthfold.operators.joins import attach_aggregates, stack
 from monthfold.plans.marina.load import DEFINITIONS
 from monthfold.sources.extracts import Extracts
 
@@ -21,35 +20,40 @@ PRIMARY_KEYS = {
 FOREIGN_KEYS = {
     "orden": {"id_empleado": "empleado"},
     "reserva": {"id_huesped": "huesped"},
-    **{name: rules.parents for name, rules in DEFINITIONS.items()},
+    **{name: rules.parents for name, rules in DEFINITIONS.items() if rules.parents},
+}
+
+# For each lookup table of the catalogue, the extract and the expression that hold its codes.
+CODE_USES = {
+    "status": ("empleado", "id_status"),
+    "tienda": ("empleado", "id_tienda"),
+    "porcentaje_escolaridad": ("empleado", "cod_escolaridad"),
+    "agencia": ("huesped", "id_agencia"),
+    "tour": ("huesped", "explode(tours.id_tour)"),
+    "habitacion": ("reserva", "explode(habitaciones)"),
+    "zona": ("amarre", "letra_zona"),
 }
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary key values that two or more rows hold, exact copies included."""
-    source, found = Extracts(spark, data_dir), []
+    source, found = Extracts(spark, data_dir), {}
     for name, key in PRIMARY_KEYS.items():
-        values = [*map(F.col, key), F.lit(None), F.lit(None)][:3]
-        texts = [value.cast("string").alias(f"key_{n}") for n, value in enumerate(values, start=1)]
-        repeated = repeated_keys(source.table(name), key)
-        found.append(repeated.select(F.lit(name).alias("table_name"), *texts, "row_count"))
-    return reduce(DataFrame.union, found)
+        texts = [F.col(part).cast("string").alias(f"key_{n}") for n, part in enumerate(key, 1)]
+        found[name] = repeated_keys(source.table(name), key).select(*texts, "row_count")
+    return stack("table_name", found).select("table_name", "key_1", "key_2", "key_3", "row_count")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign key values for which there is no parent row."""
-    source = Extracts(spark, data_dir)
-    found = [
-        orphans(source.table(child), column, _parent_keys(source, parent, column)).select(
-            F.lit(child).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("missing_value"),
-            "row_count",
-        )
-        for child, parents in FOREIGN_KEYS.items()
-        for column, parent in parents.items()
-    ]
-    return reduce(DataFrame.union, found)
+    source, found = Extracts(spark, data_dir), {}
+    for child, parents in FOREIGN_KEYS.items():
+        by_column = {
+            column: orphans(source.table(child), column, _parent_keys(source, parent, column))
+            for column, parent in parents.items()
+        }
+        found[child] = stack("column_name", by_column)
+    return stack("table_name", found)
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +65,23 @@ def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlong_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text in the marina tables that is longer than its declared width."""
-    source, found = Extracts(spark, data_dir), []
+    source, found = Extracts(spark, data_dir), {}
     for name, rules in DEFINITIONS.items():
         rows = source.table(name)
         keyed = rows.withColumn("row_key", F.col(rows.columns[0]).cast("string"))
-        overlong = overlong_values(keyed, "row_key", rules.widths)
-        found.append(overlong.select(F.lit(name).alias("table_name"), "*"))
-    return reduce(DataFrame.union, found)
+        found[name] = overlong_values(keyed, "row_key", rules.widths)
+    return stack("table_name", found)
+
+
+def faulty_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes in use that the catalogue lacks or lists twice: what to mend before a close."""
+    source, found = Extracts(spark, data_dir), {}
+    for lookup, (extract, codes) in CODE_USES.items():
+        found[lookup] = source.table(extract).select(F.expr(codes).alias("codigo")).dropna()
+    key = PRIMARY_KEYS["catalogo"]
+    used = stack("tabla", found).groupBy(*key).agg(F.count("*").alias("uses"))
+    listed = attach_aggregates(used, source.table("catalogo"), key, matches=F.count("*"))
+    return listed.where(F.col("matches") != 1)
 
 
 def _parent_keys(source: Extracts, parent: str, column: str) -> DataFrame:

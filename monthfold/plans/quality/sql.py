@@ -11,6 +11,8 @@ FROM (SELECT 'orden' AS table_name, id_orden::VARCHAR AS key_1, NULL AS key_2, N
       UNION ALL SELECT 'catalogo', tabla, codigo, NULL FROM catalogo)
 GROUP BY ALL HAVING count(*) > 1"""
 
+_ZONES = "(SELECT codigo AS letra_zona FROM catalogo WHERE tabla = 'zona')"
+
 ORPHAN_REFERENCES = " UNION ALL ".join(
     f"""
     SELECT '{child}' AS table_name, '{column}' AS column_name, {column}::VARCHAR AS missing_value,
@@ -22,7 +24,7 @@ ORPHAN_REFERENCES = " UNION ALL ".join(
         ("embarcacion", "rut_socio", "socio"),
         ("amarre", "rut_socio", "socio"),
         ("amarre", "matricula", "embarcacion"),
-        ("amarre", "letra_zona", "(SELECT codigo AS letra_zona FROM catalogo WHERE tabla = 'zona')"),
+        ("amarre", "letra_zona", _ZONES),
         ("consumo", "rut_socio", "socio"),
         ("consumo", "numero_amarre", "amarre"),
         ("orden", "id_empleado", "empleado"),
@@ -60,3 +62,18 @@ OVERLONG_TEXT = " UNION ALL ".join(
         ("consumo", "id_lectura", "periodo", 7),
     ]
 )
+
+FAULTY_LOOKUP_CODES = """
+SELECT *, (SELECT count(*) FROM catalogo c
+           WHERE c.tabla = used.tabla AND c.codigo = used.codigo) AS matches
+FROM (
+    SELECT *, count(*) AS uses
+    FROM (SELECT 'status' AS tabla, id_status AS codigo FROM empleado
+          UNION ALL SELECT 'tienda', id_tienda FROM empleado
+          UNION ALL SELECT 'porcentaje_escolaridad', cod_escolaridad FROM empleado
+          UNION ALL SELECT 'agencia', id_agencia FROM huesped
+          UNION ALL SELECT 'tour', unnest(tours).id_tour FROM huesped
+          UNION ALL SELECT 'habitacion', unnest(habitaciones) FROM reserva
+          UNION ALL SELECT 'zona', letra_zona FROM amarre)
+    WHERE codigo IS NOT NULL GROUP BY ALL) used
+WHERE matches <> 1"""

@@ -30,8 +30,17 @@ ROUTINES = {"allowance_rate": "PKG_ASIG", "commission_rate": "FN_PCT_COM", "stor
 TOTALS = "totals"
 ORDER_COLUMNS = ("fec_orden", "id_empleado", "subtotal")
 DETAIL_COLUMNS = (
-    *("mes", "anno", "id_orden", "fec_orden", "run_empleado", "seller_name", "status_name"),
-    *("store", "allowance", "commission", "total"),
+    "mes",
+    "anno",
+    "id_orden",
+    "fec_orden",
+    "run_empleado",
+    "seller_name",
+    "status_name",
+    "store",
+    "allowance",
+    "commission",
+    "total",
 )
 
 
@@ -57,7 +66,9 @@ def with_commission(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     return rated.withColumn("commission", commission)
 
 
-def with_store(rows: DataFrame, stores: DataFrame, default: str | None = DEFAULT_STORE) -> DataFrame:
+def with_store(
+    rows: DataFrame, stores: DataFrame, default: str | None = DEFAULT_STORE
+) -> DataFrame:
     """Add `store`: the address that belongs to `id_tienda`."""
     return key_lookup(rows, stores, on="id_tienda", value="nombre", into="store", default=default)
 
@@ -68,9 +79,8 @@ def price_orders(orders: DataFrame, source: Extracts, keys_like: DataFrame) -> D
     An order gives one row for each status row of its seller, so none if either is unknown. Busy
     sellers are looked for in `keys_like`.
     """
-    sellers = source.table("empleado").select(
-        "id_empleado", "run_empleado", F.col("nombre").alias("seller_name"), "id_status", "id_tienda"
-    )
+    staff = source.table("empleado").withColumnRenamed("nombre", "seller_name")
+    sellers = staff.select("id_empleado", "run_empleado", "seller_name", "id_status", "id_tienda")
     statuses = source.codes("status")
     status_names = statuses.select("codigo", "nombre").toDF("id_status", "status_name")
     sold = join_skewed(orders, sellers, ["id_empleado"], keys_like=keys_like)
@@ -96,12 +106,12 @@ def price_months(source: Extracts, months: Sequence[date]) -> DataFrame:
     return price_orders(distinct_orders(orders, *ORDER_COLUMNS), source, keys_like=orders)
 
 
-def seller_totals(detail: DataFrame) -> DataFrame:
-    """What each seller is owed per month.
+def seller_totals(detail: DataFrame, per: Sequence[str] = (MONTH,)) -> DataFrame:
+    """What each seller is owed, by default per month.
 
     One detail row of unknown amount makes `total` unknown; `known_total` adds up the rest.
     """
-    return detail.groupBy(MONTH, "run_empleado").agg(
+    return detail.groupBy(*per, "run_empleado").agg(
         F.count("*").alias("details"),
         strict_sum("total").alias("total"),
         sum_or_zero("total").alias("known_total"),
@@ -138,6 +148,6 @@ def add_to_seller_totals(
         if mark in release.marks:
             release.withdraw()
             return
-        additions = seller_totals(detail.withColumn(MONTH, F.lit(None))).drop(MONTH)
+        additions = seller_totals(detail, per=())
         changed = add_to_totals(release.stored(TOTALS), additions, ["run_empleado"], insert_missing)
         release.upsert(TOTALS, changed, ["run_empleado"])

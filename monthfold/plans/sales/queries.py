@@ -1,4 +1,4 @@
-"""Ready-made runs of the sales jobs and reports. Outputs go to a new store in the shared folder."""
+"""Ready-made runs of the sales jobs and reports. Each run publishes into a new store."""
 
 from datetime import date
 from functools import reduce
@@ -96,10 +96,12 @@ def assign_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_total_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand total of sales after every daily load; the latest is stored as a one-row table."""
-    history = reports.totals_by_load(Extracts(spark, data_dir).table("orden"))
-    latest = history.agg(F.max_by("grand_total", "fecha_carga").alias("grand_total"))
-    Store.fresh(spark, "sales-total").replace("grand_total", latest)
-    return history
+    with Store.fresh(spark, "sales-total").release() as release:
+        release.replace("loads", reports.totals_by_load(Extracts(spark, data_dir).table("orden")))
+        loads = release.read("loads")
+        latest = F.max_by("grand_total", "fecha_carga").alias("grand_total")
+        release.replace("grand_total", loads.agg(latest))
+    return loads
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from monthfold.functions.money import AMOUNT, TOTAL, or_zero, sum_or_zero
 from monthfold.functions.periods import month_of
 from monthfold.operators.lookups import NO_DATA_FOUND, TOO_MANY_ROWS, key_lookup, match_bands
-from monthfold.operators.ordered import running, total
 from monthfold.operators.skew import join_skewed
 from monthfold.plans.monthly import MONTH
 from monthfold.plans.sales.orders import distinct_orders
@@ -23,10 +22,10 @@ def reconcile_orders(source: Extracts) -> DataFrame:
     entry. This shows how many they are and what they are worth.
     """
     orders = source.table("orden")
-    sellers = source.table("empleado").select("id_empleado", "id_status", F.lit(True).alias("known"))
+    sellers = source.table("empleado").select("id_empleado", "id_status")
     sold = join_skewed(
         distinct_orders(orders, "fec_orden", "id_empleado", "subtotal"),
-        sellers,
+        sellers.withColumn("known", F.lit(True)),
         ["id_empleado"],
         "left",
         keys_like=orders,
@@ -86,8 +85,9 @@ def totals_by_load(orders: DataFrame) -> DataFrame:
         .groupBy("fecha_carga")
         .agg(F.count("*").alias("inserted"), F.sum("subtotal").alias("sold"))
     )
-    summed = running(materialize(daily), [], ["fecha_carga"], grand_total=total(F.col("sold")))
-    return summed.select("fecha_carga", "inserted", F.col("grand_total").cast(TOTAL))
+    # This window holds one row for each calendar day, whatever the number of orders.
+    grand_total = F.sum("sold").over(Window.orderBy("fecha_carga")).cast(TOTAL)
+    return daily.select("fecha_carga", "inserted", grand_total.alias("grand_total"))
 
 
 def top_sellers(detail: DataFrame, places: int = 3) -> DataFrame:

@@ -17,14 +17,16 @@ _STORE = codes_equal("tienda", "e.id_tienda")
 
 PRICED_ORDERS = f"""(
 SELECT *, allowance + commission AS total,
-       (band_status <> 'OK')::INT + (rate_status <> 'OK')::INT + (store_status <> 'OK')::INT AS errors
+       (band_status <> 'OK')::INT + (rate_status <> 'OK')::INT
+       + (store_status <> 'OK')::INT AS errors
 FROM (
     SELECT date_trunc('month', o.fec_orden)::DATE AS month_start,
            strftime(o.fec_orden, '%m') AS mes, strftime(o.fec_orden, '%Y') AS anno,
            o.id_orden, o.fec_orden, e.run_empleado, e.id_tienda, e.id_status,
            e.nombre AS seller_name, s.nombre AS status_name,
            {only_match("nombre", _STORE, "'NO HAY TIENDA REGISTRADA'")} AS store,
-           {rounded("coalesce(o.subtotal, 0)", only_match("tasa", _BAND, "0"))}::BIGINT AS allowance,
+           {rounded("coalesce(o.subtotal, 0)", only_match("tasa", _BAND, "0"))}::BIGINT
+               AS allowance,
            {rounded("o.subtotal", only_match("tasa", _STATUS, "0.03"))}::BIGINT AS commission,
            {match_status(_BAND)} AS band_status,
            {match_status(_STATUS)} AS rate_status,
@@ -121,7 +123,9 @@ GROUP BY ALL"""
 
 TOP_SELLERS_BY_STORE = f"""
 SELECT id_tienda,
-       row_number() OVER (PARTITION BY id_tienda ORDER BY known_total DESC, run_empleado)::INT AS place,
-       run_empleado, known_total, sum(known_total) OVER (PARTITION BY id_tienda)::BIGINT AS store_total
+       row_number() OVER (PARTITION BY id_tienda ORDER BY known_total DESC, run_empleado)::INT
+           AS place,
+       run_empleado, known_total,
+       sum(known_total) OVER (PARTITION BY id_tienda)::BIGINT AS store_total
 FROM ({SELLER_COMMISSION_TOTALS}) JOIN empleado USING (run_empleado)
 WHERE id_tienda IS NOT NULL QUALIFY place <= 3"""

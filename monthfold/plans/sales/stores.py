@@ -31,7 +31,9 @@ def locate(rows: DataFrame, source: Extracts) -> DataFrame:
     no_seller = failed("id_tienda")
     status = F.when(no_seller, F.col("id_tienda_status")).otherwise(F.col("store_status"))
     step = F.when(no_seller, "SELLER").when(failed("store"), "STORE")
-    return located.select(*rows.columns, "store", step.alias("failed_lookup"), status.alias("status"))
+    return located.select(
+        *rows.columns, "store", step.alias("failed_lookup"), status.alias("status")
+    )
 
 
 def publish_orders_with_stores(source: Extracts, store: Store) -> JobRun:

@@ -1,38 +1,96 @@
-"""Registering the calculations as temporary SQL functions.
+"""Registering the jobs' calculations as temporary SQL functions.
 
-They are written in SQL, so Spark expands each call into a join with a grouped table instead of
-running it row by row. Arguments may be columns. Unlike the jobs they keep no error log.
+Each function reads a view that is made by the same code as the job's own figures. It is written in
+SQL, so Spark expands a call into a join with that view instead of running it row by row, and its
+arguments may be columns. Unlike the jobs, the functions keep no error log.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from monthfold.functions.money import TOTAL, sum_or_zero
+from monthfold.plans.hotel import billing
 from monthfold.plans.marina.readings import accepted_readings
+from monthfold.plans.payroll import pay
+from monthfold.plans.payroll.reports import monthly_sales
+from monthfold.plans.payroll.rules import ALL_EMPLOYEES, PayRules
+from monthfold.plans.sales import commissions
+from monthfold.plans.sales.orders import distinct_orders
 from monthfold.sources.extracts import Extracts
 
-_MARINA = {
-    "berth_count(member STRING) RETURNS BIGINT": """
-        SELECT count(*) FROM marina_berths WHERE rut_socio = member""",
-    "member_consumption(member STRING, period STRING) RETURNS DECIMAL(28,2)": """
-        SELECT coalesce(sum(usage), 0) FROM marina_readings
-        WHERE rut_socio = member AND periodo = period""",
-    "period_mean(period STRING) RETURNS DOUBLE": """
-        SELECT coalesce(try_divide(double(sum(usage)), count(*)), 0) FROM marina_readings
-        WHERE periodo = period""",
-}
 
+def register_sales_functions(source: Extracts) -> None:
+    """Offer the sales job's calculations.
 
-def register_marina_functions(source: Extracts) -> None:
-    """Offer `berth_count`, `member_consumption` and `period_mean`."""
-    views = {"marina_berths": source.table("amarre"), "marina_readings": accepted_readings(source)}
-    _register(source.spark, views, _MARINA)
+    They are `order_allowance(id_orden)`, `status_rate(id_status)` and `store_address(id_tienda)`.
+    """
+    orders = distinct_orders(source.table("orden"), "subtotal")
+    allowances = commissions.with_allowance(orders, source.bands("porcentaje_asignacion_orden"))
+    rate, address = commissions.DEFAULT_COMMISSION_RATE, commissions.DEFAULT_STORE
+    _define("order_allowance", allowances, ["id_orden"], "allowance")
+    _define("status_rate", source.codes("status"), ["codigo"], "tasa", f"{rate}")
+    _define("store_address", source.codes("tienda"), ["codigo"], "nombre", f"'{address}'")
+
+
+def register_hotel_functions(source: Extracts) -> None:
+    """Offer the hotel's calculations, in dollars.
 
+    They are `agency_name(id_agencia)`, `tour_charges(id_huesped)`, `guest_consumption(id_huesped)`
+    and `consumption_discount(id_huesped)`.
+    """
+    guests, agency = source.table("huesped"), billing.DEFAULT_AGENCY
+    tours = billing.with_tour_charges(guests.select("id_huesped"), source)
+    consumers = billing.with_consumption(guests)
+    discounts = billing.with_consumption_discount(consumers, source.bands("tramos_consumos"))
+    _define("agency_name", source.codes("agencia"), ["codigo"], "nombre", f"'{agency}'")
+    _define("tour_charges", tours, ["id_huesped"], "tours")
+    _define("guest_consumption", consumers, ["id_huesped"], "consumption")
+    _define("consumption_discount", discounts, ["id_huesped"], "consumption_discount")
 
-def _register(
-    spark: SparkSession, views: Mapping[str, DataFrame], functions: Mapping[str, str]
+
+def register_payroll_functions(
+    source: Extracts, run_day: date, rules: PayRules = ALL_EMPLOYEES
 ) -> None:
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    for signature, body in functions.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    """Offer the payroll's calculations, with periods written as MMYYYY.
+
+    They are `tenure_rate(run_empleado)`, `education_rate(cod_escolaridad)`,
+    `monthly_sales(run_empleado, period)` and `sales_commission(run_empleado, period)`.
+    """
+    staff = source.table("empleado").withColumn("run_day", F.lit(run_day))
+    codes = source.codes("porcentaje_escolaridad").select(F.col("codigo").alias("cod_escolaridad"))
+    tenures = pay.with_tenure_rate(staff, source, rules)
+    educations = pay.with_education_rate(codes.distinct(), source, rules)
+    sales = monthly_sales(source, rules)
+    _define("tenure_rate", tenures, ["run_empleado"], "tenure_rate")
+    _define("education_rate", educations, ["cod_escolaridad"], "education_rate")
+    _define("monthly_sales", sales, ["run_empleado", "period"], "sales")
+    _define("sales_commission", sales, ["run_empleado", "period"], "commission")
+
+
+def register_marina_functions(source: Extracts) -> None:
+    """Offer the marina's calculations.
+
+    They are `berth_count(rut_socio)`, `member_consumption(rut_socio, periodo)` and
+    `period_mean(periodo)`.
+    """
+    readings, used = accepted_readings(source), sum_or_zero("usage")
+    berths = source.table("amarre").groupBy("rut_socio").agg(F.count("*").alias("berths"))
+    totals = readings.groupBy("rut_socio", "periodo").agg(used.cast(TOTAL).alias("total"))
+    means = readings.groupBy("periodo").agg((used.cast("double") / F.count("*")).alias("mean"))
+    _define("berth_count", berths, ["rut_socio"], "berths")
+    _define("member_consumption", totals, ["rut_socio", "periodo"], "total")
+    _define("period_mean", means, ["periodo"], "mean")
+
+
+def _define(name: str, rows: DataFrame, key: Sequence[str], value: str, default: str = "0") -> None:
+    """Define `name(key...)` as the `value` of the one row with that key, else the SQL `default`."""
+    view, types = f"{name}_rows", dict(rows.dtypes)
+    rows.select(*key, value).createOrReplaceTempView(view)
+    arguments = ", ".join(f"given_{column} {types[column]}" for column in key)
+    matching = " AND ".join(f"{column} = given_{column}" for column in key)
+    rows.sparkSession.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS {types[value]}
+        RETURN SELECT if(count(*) = 1, max({value}), {default}) FROM {view} WHERE {matching}""")

@@ -1,4 +1,6 @@
-"""SQL text that calls the registered functions, as an analyst would."""
+"""SQL text that calls the registered functions, as an analyst would write it."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,59 @@ def member_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
                period_mean(periodo) AS period_mean
         FROM {members}
         LATERAL VIEW explode(array('01-2024', '02-2024', '03-2024', '04-2024')) AS periodo
+        -- Said again as a filter, which Spark carries through the calls to the scan of readings.
+        WHERE periodo IN ('01-2024', '02-2024', '03-2024', '04-2024')
         """,
         members=source.table("socio"),
     )
+
+
+def order_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's status rate and store, with the allowances of their orders of June 2023."""
+    source = Extracts(spark, data_dir)
+    catalog.register_sales_functions(source)
+    return spark.sql(
+        """
+        WITH june AS (
+            SELECT DISTINCT id_orden, id_empleado FROM {orders}
+            WHERE fec_orden >= DATE '2023-06-01' AND fec_orden < DATE '2023-07-01'),
+        priced AS (SELECT id_empleado, order_allowance(id_orden) AS allowance FROM june),
+        earned AS (SELECT id_empleado, sum(allowance) AS allowances FROM priced GROUP BY 1)
+        SELECT run_empleado, status_rate(id_status) AS rate, store_address(id_tienda) AS store,
+               allowances
+        FROM earned JOIN {staff} USING (id_empleado)
+        """,
+        orders=source.table("orden"),
+        staff=source.table("empleado"),
+    )
+
+
+def guest_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each guest's agency, and their tours, consumption and discount on it in dollars."""
+    source = Extracts(spark, data_dir)
+    catalog.register_hotel_functions(source)
+    return spark.sql(
+        """
+        SELECT id_huesped, agency_name(id_agencia) AS agency, tour_charges(id_huesped) AS tours,
+               guest_consumption(id_huesped) AS consumption,
+               consumption_discount(id_huesped) AS consumption_discount
+        FROM {guests}
+        """,
+        guests=source.table("huesped"),
+    )
+
+
+def employee_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's tenure and education rates, with their sales and commission in June 2022."""
+    source = Extracts(spark, data_dir)
+    catalog.register_payroll_functions(source, run_day=date(2022, 7, 1))
+    return spark.sql(
+        """
+        SELECT run_empleado, tenure_rate(run_empleado) AS tenure_rate,
+               education_rate(cod_escolaridad) AS education_rate,
+               monthly_sales(run_empleado, '062022') AS sales,
+               sales_commission(run_empleado, '062022') AS commission
+        FROM {staff}
+        """,
+        staff=source.table("empleado"),
+    )

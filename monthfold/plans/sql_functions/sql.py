@@ -1,7 +1,27 @@
 """The results of the queries that call SQL functions, stated in DuckDB SQL without them."""
 
+from monthfold.plans.hotel.sql import GUESTS
 from monthfold.plans.marina.sql import summaries
+from monthfold.plans.payroll.sql import SECOND_PAYROLL
+from monthfold.plans.sales.sql import ORDERS
+from monthfold.plans.sql import bands_holding, codes_equal, only_match, rounded
 
 MEMBER_FIGURES = f"""
 SELECT rut_socio, periodo, berths, consumption, period_mean
 FROM {summaries("VALUES ('01-2024'), ('02-2024'), ('03-2024'), ('04-2024')")}"""
+
+_ALLOWANCE_RATE = only_match("tasa", bands_holding("porcentaje_asignacion_orden", "x"), "0")
+_STORE = codes_equal("tienda", "id_tienda")
+
+ORDER_FIGURES = f"""
+SELECT run_empleado, {only_match("tasa", codes_equal("status", "id_status"), "0.03")} AS rate,
+       {only_match("nombre", _STORE, "'NO HAY TIENDA REGISTRADA'")} AS store, allowances
+FROM (SELECT id_empleado, sum({rounded("x", _ALLOWANCE_RATE)})::BIGINT AS allowances
+      FROM (SELECT *, coalesce(subtotal, 0) AS x FROM {ORDERS})
+      WHERE strftime(fec_orden, '%m%Y') = '062023' GROUP BY id_empleado)
+JOIN empleado USING (id_empleado)"""
+
+GUEST_FIGURES = f"SELECT id_huesped, agency, tours, consumption, consumption_discount FROM {GUESTS}"
+
+EMPLOYEE_FIGURES = f"""
+SELECT run_empleado, tenure_rate, education_rate, sales, commission FROM {SECOND_PAYROLL}"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.operators.keyed import without_keys
+from monthfold.operators.keyed import unseen
 from monthfold.operators.statements import DELETE, INSERT, UPDATE
 from monthfold.plans.staff.feed import read_changes
 from monthfold.sources.store import Release
@@ -55,4 +55,4 @@ def record_changes(
 ) -> DataFrame:
     """Audit the changes of the given kinds that are not recorded yet, and return their entries."""
     entries = audit_entries(feed.where(F.col("op").isin([*ops]))).distinct()
-    return append_entries(release, without_keys(entries, release.stored(RECORDED, ops), ["seq"]))
+    return append_entries(release, unseen(entries, release.stored(RECORDED, ops), ["seq"]))

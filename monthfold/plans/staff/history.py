@@ -71,8 +71,9 @@ def headcounts(staff: DataFrame, feed: DataFrame) -> DataFrame:
             F.count_if(F.col("op") == DELETE).alias("deletes"),
             F.sum(joined_or_left).alias("growth"),
         )
+        .transform(materialize)
     )
-    counted = running(materialize(statements), [], ["id_sentencia"], headcount=total(F.col("growth")))
+    counted = running(statements, [], ["id_sentencia"], headcount=total(F.col("growth")))
     return counted.drop("growth")
 
 

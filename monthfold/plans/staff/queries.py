@@ -1,4 +1,4 @@
-"""Ready-made runs of the staff jobs and reports. Outputs go to a new store in the shared folder."""
+"""Ready-made runs of the staff jobs and reports. Each run publishes into a new store."""
 
 from datetime import date
 from decimal import Decimal
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.money import apply_rate, or_zero
 from monthfold.operators.joins import attach_scalar
-from monthfold.operators.statements import DELETE, INSERT, UPDATE
+from monthfold.operators.statements import DELETE, INSERT, UPDATE, changes_between
 from monthfold.plans.staff import audit, history, table
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Store
@@ -99,6 +99,21 @@ def change_feed_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.feed_breaks(*_staff_and_feed(spark, data_dir))
 
 
+def staff_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feed boiled down to at most one change per employee, with old and new values."""
+    staff, feed = _staff_and_feed(spark, data_dir)
+    opening = staff.select("id_empleado", "nombre", "sueldo_base")
+    closing = table.employed(table.apply_changes(opening, feed))
+    return changes_between(opening, closing, ["id_empleado"]).select(
+        "id_empleado",
+        "op",
+        F.col("antes.nombre").alias("old_name"),
+        F.col("despues.nombre").alias("new_name"),
+        F.col("antes.sueldo_base").alias("old_salary"),
+        F.col("despues.sueldo_base").alias("new_salary"),
+    )
+
+
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's salaries with the periods during which they were valid."""
     return history.salary_versions(*_staff_and_feed(spark, data_dir))

@@ -20,6 +20,15 @@ WHERE op <> 'D' AND seq = (SELECT max(seq) FROM counted WHERE id_empleado = c.id
 
 EMPLOYEE_CHANGES_APPLY = staff_after("true")
 
+STAFF_NET_CHANGES = f"""
+SELECT id_empleado,
+       CASE WHEN o.id_empleado IS NULL THEN 'I' WHEN n.id_empleado IS NULL THEN 'D'
+            ELSE 'U' END AS op,
+       o.nombre AS old_name, n.nombre AS new_name,
+       o.sueldo_base AS old_salary, n.sueldo_base AS new_salary
+FROM empleado o FULL JOIN ({EMPLOYEE_CHANGES_APPLY}) n USING (id_empleado)
+WHERE op <> 'U' OR old_name IS DISTINCT FROM new_name OR old_salary IS DISTINCT FROM new_salary"""
+
 EMPLOYEE_UPDATE_AUDIT = f"""
 SELECT seq, id_empleado, antes.nombre AS old_name, antes.sueldo_base AS old_salary,
        despues.sueldo_base AS new_salary, ts AS changed_at,
@@ -47,7 +56,8 @@ SELECT id_empleado, sueldo_base AS old_salary,
        CASE WHEN matched THEN round(sueldo_base::DECIMAL(26,2) * 1.045)
             ELSE sueldo_base END::DECIMAL(18,2) AS new_salary, matched
 FROM (SELECT *, (sueldo_base < 400000
-                 AND year(fecha_contrato) BETWEEN 2010 AND 2020) IS TRUE AS matched FROM empleado)"""
+                 AND year(fecha_contrato) BETWEEN 2010 AND 2020) IS TRUE AS matched
+      FROM empleado)"""
 
 UNPAID_EMPLOYEE_DELETE = """
 SELECT id_empleado, nombre, sueldo_base,
@@ -94,7 +104,8 @@ openings AS (
     FROM events e WHERE op <> 'D' AND NOT EXISTS (
         FROM events p WHERE p.id_empleado = e.id_empleado AND p.turn = e.turn - 1
         AND p.op <> 'D' AND p.salary IS NOT DISTINCT FROM e.salary))
-SELECT id_empleado, row_number() OVER (PARTITION BY id_empleado ORDER BY turn)::INT AS version_number,
+SELECT id_empleado,
+       row_number() OVER (PARTITION BY id_empleado ORDER BY turn)::INT AS version_number,
        salary AS sueldo_base, ts AS valid_from,
        (SELECT arg_min(n.ts, n.turn) FROM events n WHERE n.id_empleado = o.id_empleado
         AND n.turn > o.turn AND (n.op = 'D' OR n.salary IS DISTINCT FROM o.salary)) AS valid_to

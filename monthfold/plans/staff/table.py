@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.operators.keyed import last_per_key, without_keys
+from monthfold.operators.keyed import last_per_key, unseen
 from monthfold.operators.statements import (
     INSERT,
     Effect,
@@ -37,11 +37,12 @@ TEAM_VIEW = {
 def opening_state(staff: DataFrame) -> DataFrame:
     """A staff table with `last_seq` and `present`, added if no change was applied to it yet."""
     defaults = {"last_seq": F.lit(None).cast("long"), "present": F.lit(True)}
-    return staff.select("*", *(v.alias(name) for name, v in defaults.items() if name not in staff.columns))
+    missing = {name: value for name, value in defaults.items() if name not in staff.columns}
+    return staff.withColumns(missing)
 
 
 def latest_state(feed: DataFrame) -> DataFrame:
-    """What each employee's last change leaves of them; it sets the whole row, so it alone counts."""
+    """What each employee's last change leaves of them. It overrides all earlier ones."""
     changes = read_changes(feed).withColumnRenamed("seq", "last_seq")
     return last_per_key(changes.select("id_empleado", *STATE), ["id_empleado"], "last_seq")
 
@@ -54,9 +55,9 @@ def apply_changes(staff: DataFrame, feed: DataFrame) -> DataFrame:
     """
     staff = opening_state(staff)
     latest = latest_state(feed).select("id_empleado", F.struct(*STATE).alias("change"))
-    seq = F.col("change.last_seq")
-    is_newer = F.coalesce(seq > F.col("last_seq"), seq.isNotNull())
-    merged = {name: F.when(is_newer, F.col("change")[name]).otherwise(F.col(name)) for name in STATE}
+    change = F.col("change")
+    is_newer = F.coalesce(change["last_seq"] > F.col("last_seq"), change.isNotNull())
+    merged = {name: F.when(is_newer, change[name]).otherwise(F.col(name)) for name in STATE}
     return staff.join(latest, "id_empleado", "full").withColumns(merged).drop("change")
 
 
@@ -81,7 +82,7 @@ def merge_feed(store: Store, opening: DataFrame, feed: DataFrame) -> DataFrame:
         everyone = apply_changes(opening if before is None else before, feed)
         release.replace(EVERYONE, everyone, by="present")
         unknown = feed.where(~is_known_op()).distinct()
-        release.append(UNKNOWN_OPS, without_keys(unknown, release.stored(UNKNOWN_OPS), ["seq"]))
+        release.append(UNKNOWN_OPS, unseen(unknown, release.stored(UNKNOWN_OPS), ["seq"]))
         record_changes(release, feed)
         current = release.table(EVERYONE).only(["true"])
         release.replace(STAFF, current.select(employed(everyone).columns))
@@ -115,4 +116,4 @@ def insert_through_team_view(store: Store, feed: DataFrame) -> None:
     view_rows = feed.where((F.col("op") == INSERT) & F.isnotnull("id_equipo"))
     with store.release() as release:
         for name, rows in split_insert(view_rows, "seq", TEAM_VIEW).items():
-            release.append(name, without_keys(rows, release.stored(name), TEAM_VIEW[name].key))
+            release.append(name, unseen(rows, release.stored(name), TEAM_VIEW[name].key))

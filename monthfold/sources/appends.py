@@ -7,12 +7,6 @@ from pyspark.sql import DataFrame
 from monthfold.sources.store import Store
 
 
-def create_table(store: Store, name: str, schema: str) -> None:
-    """Publish an empty table with a declared schema, unless it exists."""
-    with store.release() as release:
-        release.create(name, schema)
-
-
 def append_rows(
     store: Store, name: str, rows: DataFrame, columns: Sequence[str] | None = None
 ) -> None:

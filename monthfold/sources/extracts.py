@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from monthfold.sources.schemas import SCHEMAS
 
+# A stream works through a backlog in micro-batches of this size.
+BYTES_PER_BATCH = 32 * 1024**3
+
 
 class Extracts:
     """A folder that holds each extract as `<table>.parquet`, one file or a folder of files."""
@@ -17,11 +20,14 @@ class Extracts:
         """A whole extract under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An extract as a stream that takes in files as they are added, oldest first."""
+    def stream(self, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
+        """An extract as a stream that takes in files as they are added, oldest first.
+
+        A batch has at least one file. Without a limit it has all that are waiting.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A plain path has to be a folder. A pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -16,10 +16,11 @@ def literal_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str
 ) -> DataFrame:
     """A DataFrame of the given rows that is evaluated without starting Python workers."""
-    return spark.range(1, numPartitions=1).select(F.inline(literal_array(rows, f"struct<{schema}>")))
+    listed = literal_array(rows, f"struct<{schema}>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def literal_map(entries: Mapping[object, object], key_type: str, value_type: str) -> Column:
     """A typed map constant."""
-    keys, values = literal_array([*entries], key_type), literal_array([*entries.values()], value_type)
-    return F.map_from_arrays(keys, values)
+    keys = literal_array([*entries], key_type)
+    return F.map_from_arrays(keys, literal_array([*entries.values()], value_type))

@@ -82,6 +82,10 @@ class Snapshot:
         self._tables = dict(tables)
         self.marks = dict(marks)
 
+    @property
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def table(self, name: str) -> Table | None:
         return self._tables.get(name)
 
@@ -163,20 +167,32 @@ class Release(Snapshot):
         self, name: str, rows: DataFrame | Table, by: str, partitions: Collection[object]
     ) -> None:
         """Give each listed partition its share of `rows`, even if empty, and keep the others."""
-        self._change(
-            name, rows, by, lambda old, new: old.without(partitions).followed_by(new.only(partitions))
-        )
+
+        def swap(old: Table, new: Table) -> Table:
+            return old.without(partitions).followed_by(new.only(partitions))
+
+        self._change(name, rows, by, swap)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], max_parts: int = 12) -> None:
         """Insert or overwrite by key; `rows` holds each key at most once.
 
-        Only these rows are written. Every `max_parts` calls the table is rewritten as one part.
+        Only these rows are written. A table that has reached `max_parts` is compacted first.
         """
         table = self.table(name)
         if table and len(table.parts) >= max_parts:
-            self.replace(name, self.read(name))
+            self.compact(name)
         self._change(name, rows, None, lambda old, new: old.followed_by(new, key))
 
+    def compact(self, name: str) -> None:
+        """Rewrite as one part each partition that appends or upserts have left in several."""
+        table, parts = self.table(name), []
+        for partition in table.partitions:
+            piece = table.only([partition])
+            if len(piece.parts) > 1:
+                piece = self.stage(name, self.read(piece))
+            parts.append(Part(piece.parts[0].folder, partition))
+        self._tables[name] = Table(table.schema, tuple(parts), table.key)
+
     def withdraw(self) -> None:
         """Publish nothing of this release."""
         self.withdrawn = True
@@ -237,6 +253,12 @@ class Store:
         """A table as the newest release left it."""
         return self.snapshot().read(name)
 
+    def create(self, schemas: Mapping[str, str]) -> None:
+        """Publish those of the given tables that do not exist yet, empty."""
+        with self.release() as release:
+            for name, schema in schemas.items():
+                release.create(name, schema)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a single table in place of its last version, and return it as stored."""
         with self.release() as release:

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthfold.plans.credit.cap import CUSTOMER_SCHEMA, CUSTOMERS, apply_statement, statement_numbers
-from monthfold.sources.appends import create_table
+from monthfold.plans.credit.cap import (
+    CUSTOMER_SCHEMA,
+    CUSTOMERS,
+    apply_statement,
+    statement_numbers,
+)
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.runner import publish_batches
 
 _LAST_STATEMENT = "last statement"
 
 
-def follow_credit_cap(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_credit_cap(
+    requests: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep `customers` current after every statement, counting how often each was capped.
 
     A cap depends on the whole statement, so statements must arrive whole and in order, for
@@ -31,5 +37,5 @@ def follow_credit_cap(requests: DataFrame, store: Store, every: str | None = Non
             release.replace(CUSTOMERS, customers.drop("changed", "capped"))
             release.marks[_LAST_STATEMENT] = number
 
-    create_table(store, CUSTOMERS, CUSTOMER_SCHEMA)
+    store.create({CUSTOMERS: CUSTOMER_SCHEMA})
     return publish_batches(requests, store, "credit-cap", write, every=every)

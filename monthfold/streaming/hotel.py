@@ -11,10 +11,13 @@ from monthfold.streaming.runner import publish_batches
 BALANCES = "balances"
 
 # What the job needs of a bill.
-BILL_SCHEMA = "month_start date, id_huesped bigint, estadia bigint, name string, total decimal(28,2)"
+BILL_SCHEMA = """
+    month_start date, id_huesped bigint, estadia bigint, name string, total decimal(28,2)"""
 
 
-def follow_loyalty_points(bills: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_loyalty_points(
+    bills: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append each bill's points to `points` and add them to the guest's row in `balances`."""
 
     def write(release: Release, earned: DataFrame) -> None:

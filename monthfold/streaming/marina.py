@@ -13,7 +13,14 @@ from monthfold.operators.error_log import stamp
 from monthfold.operators.statements import INSERTED, insert_new
 from monthfold.operators.totals import add_to_totals
 from monthfold.plans.marina import summary
-from monthfold.plans.marina.readings import insert_readings, is_complete
+from monthfold.plans.marina.readings import (
+    insert_readings,
+    is_complete,
+    period_partition,
+    stored_for_periods,
+    usage,
+)
+from monthfold.plans.monthly import ERRORS
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.runner import publish_batches
@@ -38,22 +45,18 @@ def follow_summaries(
     """
 
     def write(release: Release, batch: DataFrame) -> None:
-        decided = insert_new(batch, release.stored(summary.SUMMARIES), summary.KEY, "arrival")
-        rated = summary.with_rating(decided.drop("arrival", "kept"), source)
-        fate = (
-            F.when(F.col("outcome") != INSERTED, "repeated")
-            .when(F.isnull("rating"), UNRATED)
-            .otherwise("rated")
-        )
-        staged = release.stage(summary.SUMMARIES, rated, by=fate)
+        stored = stored_for_periods(release, summary.SUMMARIES, batch)
+        decided = insert_new(batch, stored, summary.KEY, "arrival").drop("arrival", "kept")
+        place = F.when(F.col("outcome") == INSERTED, period_partition()).otherwise("repeated")
+        staged = release.stage(summary.SUMMARIES, summary.with_rating(decided, source), by=place)
         accepted = staged.without(["repeated"])
         release.append(summary.SUMMARIES, accepted.select(deliveries.columns))
         release.append(summary.RATINGS, accepted.select(summary.RATING_COLUMNS))
-        release.append(UNRATED, staged.only([UNRATED]).select([*deliveries.columns, "rating_status"]))
-        release.create(summary.ERRORS, summary.LOG_SCHEMA)
+        release.append(UNRATED, release.read(accepted).where(F.isnull("rating")).drop("outcome"))
         if "repeated" in staged.partitions:
             summary.log_repeats(release, release.read(staged.only(["repeated"])), user)
 
+    store.create({summary.RATINGS: f"{SUMMARY_SCHEMA}, rating string", ERRORS: summary.LOG_SCHEMA})
     position = ("file_modification_time", "file_path", "row_index")
     arriving = deliveries.withColumn("arrival", F.struct(*(f"_metadata.{p}" for p in position)))
     return publish_batches(arriving, store, "member-summaries", write, every=every)
@@ -75,14 +78,13 @@ def follow_consumption(
     def write(release: Release, batch: DataFrame) -> None:
         release.append(INCOMPLETE, stamp(batch.where(~is_complete()), user))
         accepted = F.col("outcome") == INSERTED
-        used = F.when(accepted, F.col("consumo_agua") + F.col("consumo_luz"))
         additions = (
             insert_readings(release, batch, user)
             .groupBy(*summary.KEY)
             .agg(
                 F.count_if(accepted).alias("readings"),
                 F.count_if(~accepted).alias("refused"),
-                sum_or_zero(used).cast(TOTAL).alias("consumption"),
+                sum_or_zero(F.when(accepted, usage())).cast(TOTAL).alias("consumption"),
             )
         )
         changed = add_to_totals(release.stored(MEMBER_TOTALS), additions, summary.KEY)

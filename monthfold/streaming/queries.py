@@ -1,10 +1,8 @@
 """Ready-made streaming runs that take in an extract as it stands and return the stored result."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from monthfold.operators.joins import stack
 from monthfold.plans.monthly import DETAIL
 from monthfold.plans.sales.commissions import TOTALS
 from monthfold.plans.staff.audit import LOGS
@@ -35,15 +33,15 @@ def stream_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.fresh(spark, "sales-stream")
     sales.follow_sales_total(Extracts(spark, data_dir).stream("orden"), store).awaitTermination()
     days, overall = map(store.snapshot().read, (sales.DAILY_SALES, sales.GRAND_TOTAL))
-    return _stack("scope", {"DAY": days, "ALL": overall})
+    return stack("scope", {"DAY": days, "ALL": overall})
 
 
 def stream_employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all five audit tables, written as staff changes arrive."""
-    store = Store.fresh(spark, "staff-stream")
-    staff.follow_audit(Extracts(spark, data_dir).stream("empleado_cambio"), store).awaitTermination()
+    source, store = Extracts(spark, data_dir), Store.fresh(spark, "staff-stream")
+    staff.follow_audit(source.stream("empleado_cambio"), store).awaitTermination()
     snapshot = store.snapshot()
-    return _stack("audit_table", {name: snapshot.read(name) for name in LOGS}).select(
+    return stack("audit_table", {name: snapshot.read(name) for name in LOGS}).select(
         "audit_table", "seq", "ts", "id_empleado", "nombre", "old_salary", "new_salary", "note"
     )
 
@@ -67,10 +65,7 @@ def stream_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_member_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's consumption and rating per period, kept current as readings arrive."""
     source, store = Extracts(spark, data_dir), Store.fresh(spark, "marina-stream")
-    marina.follow_consumption(source.stream("consumo"), source, store).awaitTermination()
+    # An extract's files need not lie in order of arrival, so they are taken in as one batch.
+    readings = source.stream("consumo", bytes_per_batch=None)
+    marina.follow_consumption(readings, source, store).awaitTermination()
     return store.read(marina.MEMBER_TOTALS)
-
-
-def _stack(label: str, tables: dict[str, DataFrame]) -> DataFrame:
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

@@ -45,7 +45,8 @@ def follow_sales_total(orders: DataFrame, store: Store, every: str | None = None
     def write(release: Release, days: DataFrame) -> None:
         release.replace(DAILY_SALES, days)
         overall = release.read(DAILY_SALES).agg(
-            sum_or_zero("order_count").alias("order_count"), F.sum("total").cast(TOTAL).alias("total")
+            sum_or_zero("order_count").alias("order_count"),
+            F.sum("total").cast(TOTAL).alias("total"),
         )
         release.replace(GRAND_TOTAL, overall)
 

@@ -6,7 +6,8 @@ from monthfold.plans.sql import only_match
 from monthfold.plans.staff.sql import CHANGES, EMPLOYEE_CHANGES_APPLY
 
 STREAM_ORDER_COMMISSIONS = f"""
-SELECT mes, anno, id_orden, run_empleado, store, allowance, commission, total FROM {PRICED_ORDERS}"""
+SELECT mes, anno, id_orden, run_empleado, store, allowance, commission, total
+FROM {PRICED_ORDERS}"""
 
 STREAM_SELLER_TOTALS = MONTHLY_SELLER_TOTALS
 
