@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from monthfold.functions.dates import parse_day
 from monthfold.functions.text import empty_to_null
 from monthfold.operators.ordered import running, total
-from monthfold.operators.skew import join_skewed
+from monthfold.operators.skew import is_small, join_skewed
+from monthfold.sources.scratch import materialize
 
 LOADED = "LOADED"
 
@@ -84,12 +85,11 @@ def enforce(rows: DataFrame, rules: Constraints, parent_keys: Mapping[str, DataF
     """
     checked = cleaned = blanks_to_null(rows)
     for column, parent in rules.parents.items():
-        known = parent_keys[parent].toDF(column).withColumn(f"_has_{column}", F.lit(True))
-        checked = join_skewed(checked, known, [column], "left", keys_like=cleaned)
+        checked = _flag_orphans(checked, cleaned.select(column), parent_keys[parent].toDF(column))
 
     incomplete = _any(F.isnull(name) for name in (*rules.key, *rules.required))
     undated = _any(F.isnotnull(name) & parse_day(F.col(name)).isNull() for name in rules.days)
-    orphaned = _any(F.isnotnull(name) & F.isnull(f"_has_{name}") for name in rules.parents)
+    orphaned = _any(F.col(f"_orphan_{name}") for name in rules.parents)
     fault = (
         F.when(incomplete, "REQUIRED")
         .when(_too_wide(rules.widths), "WIDTH")
@@ -107,6 +107,19 @@ def enforce(rows: DataFrame, rules: Constraints, parent_keys: Mapping[str, DataF
     return ranked.select(*rows.columns, outcome.alias("outcome"))
 
 
+def _flag_orphans(rows: DataFrame, values: DataFrame, parent_keys: DataFrame) -> DataFrame:
+    [column] = parent_keys.columns
+    if is_small(parent_keys):
+        listed, is_orphan = parent_keys, F.isnotnull(column) & F.isnull("_listed")
+    else:
+        # Orphans are usually few. Finding them first spares the rows a shuffle per foreign key.
+        listed = materialize(values.dropna().distinct().join(parent_keys, column, "left_anti"))
+        is_orphan = F.isnotnull("_listed")
+    marked = listed.withColumn("_listed", F.lit(True))
+    joined = join_skewed(rows, marked, [column], "left", keys_like=values)
+    return joined.withColumn(f"_orphan_{column}", is_orphan).drop("_listed")
+
+
 def _too_wide(widths: Mapping[str, int]) -> Column:
     return _any(F.length(name) > width for name, width in widths.items())
 

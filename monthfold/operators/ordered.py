@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthfold.operators.skew import hot_key_test
+from monthfold.operators.skew import pieces_per_key
 from monthfold.sources.literals import literal_array
 from monthfold.sources.scratch import materialize
 
@@ -85,11 +85,11 @@ def running(
     valued = rows.withColumns({f"_own_{name}": fold.value for name, fold in folds.items()})
     if not key:
         result = _fold_sliced(valued, key, order, folds)
-    elif (is_hot := hot_key_test(rows if keys_like is None else keys_like, key)) is None:
+    elif (pieces := pieces_per_key(rows if keys_like is None else keys_like, key)) is None:
         result = _fold_whole(valued, key, order, folds)
     else:
-        ordinary = _fold_whole(valued.where(~is_hot), key, order, folds)
-        hot = _fold_sliced(valued.where(is_hot), key, order, folds)
+        ordinary = _fold_whole(valued.where(pieces == 1), key, order, folds)
+        hot = _fold_sliced(valued.where(pieces > 1), key, order, folds)
         result = ordinary.unionByName(hot.select(*ordinary.columns))
     return result.select(*rows.columns, *folds)
 

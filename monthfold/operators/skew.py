@@ -1,16 +1,20 @@
 """Size checks and hot-key handling, shared by every join and window that could meet skew."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from monthfold.sources.literals import literal_map
 
 # A key beyond the thousand heaviest holds less than a thousandth of the rows.
 _HEAVIEST_KEYS = 1000
 # How often a key that is just hot is expected to appear in the sample.
 _SIGHTINGS = 50
+# Pieces of a key land on partitions by hash; this many for each partition fill them evenly.
+_PIECES_PER_PARTITION = 4
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -19,19 +23,27 @@ def is_small(rows: DataFrame) -> bool:
     return estimate <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds on the keys with too many rows for one task; None if there is none.
+def pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """Into how many pieces a row's key should be cut: 1 unless it is hot. None if no key is hot.
 
-    The keys are spotted in a sample. They only decide which tasks handle which rows, so a key
+    Hot keys are spotted in a sample. They only decide which tasks handle which rows, so a key
     that is missed or wrongly included changes no result.
     """
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SIGHTINGS / limit)
-    fingerprint = F.xxhash64(*key)
-    counts = rows.select(*key).sample(fraction, seed=0).groupBy(fingerprint.alias("key")).count()
-    heavy = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    hot = [row.key for row in heavy.take(_HEAVIEST_KEYS)]
-    return fingerprint.isin(hot) if hot else None
+    most_pieces = _PIECES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows.sparkSession)
+    fraction, fingerprint = min(1.0, _SIGHTINGS / limit), F.xxhash64(*key)
+    loads = (
+        rows.select(*key)
+        .sample(fraction, seed=0)
+        .groupBy(fingerprint.alias("key"))
+        .agg((F.count("*") / (fraction * limit)).alias("load"))
+    )
+    heaviest = loads.where(F.col("load") > 1).orderBy(F.desc("load")).take(_HEAVIEST_KEYS)
+    if not heaviest:
+        return None
+    pieces = {row.key: min(math.ceil(row.load), most_pieces) for row in heaviest}
+    of_hot_key = literal_map(pieces, "bigint", "int")[fingerprint]
+    return F.when(fingerprint.isin([*pieces]), of_hot_key).otherwise(1)
 
 
 def join_skewed(
@@ -46,7 +58,7 @@ def join_skewed(
     """Join `facts`, of which one key may hold any share, to a table with few rows per key.
 
     A small `entities` is broadcast. Otherwise both sides are shuffled, with the facts of each hot
-    key dealt out over all tasks and its entity rows copied to each of them.
+    key salted into pieces and its entity rows copied to each piece.
 
     `keys_like` is a cheaper table in which to look for the hot keys, such as the facts before
     their copies were removed; a stream needs one. `no_larger_than` is a table known to bound the
@@ -58,18 +70,16 @@ def join_skewed(
         return facts.join(F.broadcast(entities), [*on], how)
 
     probe = facts if keys_like is None else keys_like
-    is_hot = None if probe.isStreaming else hot_key_test(probe, on)
-    if is_hot is None:
+    pieces = None if probe.isStreaming else pieces_per_key(probe, on)
+    if pieces is None:
         return facts.join(entities, [*on], how)
 
     # Equal keys of different types would not hash alike.
     key_types = facts.select(*on).union(entities.select(*on)).schema
     alike = {field.name: F.col(field.name).cast(field.dataType) for field in key_types}
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(is_hot, 4 * tasks).otherwise(1)
     # The salt is the same when a lost task is run again; the partition tells copies apart.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     dealt = facts.withColumns(alike).withColumn("_salt", salt)
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     copied = entities.withColumns(alike).withColumn("_salt", every_salt)
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

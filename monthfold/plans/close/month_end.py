@@ -6,12 +6,14 @@ the record of what was published.
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,17 +71,23 @@ def close_month(
 ) -> DataFrame:
     """Run the jobs that have not finished with these parameters, and return the record.
 
-    A job that fails is recorded with its `problem`, does not stop the others, and is tried again
-    by the next call.
+    The jobs run side by side, and each is recorded as it ends. One that fails is recorded with
+    its `problem`, does not stop the others, and is tried again by the next call.
     """
-    record = Store(source.spark, f"{output_dir}/close")
-    for name, job in _jobs(parameters).items():
-        if name not in only or record.snapshot().marks.get(name) == job.arguments:
-            continue
-        store = Store(source.spark, f"{output_dir}/{name}")
-        problem = _attempt(source, store, job)
-        with record.release({name: None if problem else job.arguments}) as release:
-            release.replace_partitions(RECORD, _entries(store, name, job, problem), "job", [name])
+    spark = source.spark
+    record = Store(spark, f"{output_dir}/close")
+    finished, running = record.snapshot().marks, {}
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        for name, job in _jobs(parameters).items():
+            if name in only and finished.get(name) != job.arguments:
+                store = Store(spark, f"{output_dir}/{name}")
+                attempt = inheritable_thread_target(spark)(_attempt)
+                running[pool.submit(attempt, source, store, job)] = (store, name, job)
+        for future in as_completed(running):
+            (store, name, job), problem = running[future], future.result()
+            entries = _entries(store, name, job, problem)
+            with record.release({name: None if problem else job.arguments}) as release:
+                release.replace_partitions(RECORD, entries, "job", [name])
     return record.read(RECORD)
 
 

@@ -66,8 +66,13 @@ def accepted_readings(source: Extracts, periods: Sequence[str] | None = None) ->
 def periods_with_readings(source: Extracts) -> list[str]:
     """The well-formed periods that have readings, oldest first. The calendar bounds them."""
     periods = source.table("consumo").where(is_complete() & is_well_formed()).select("periodo")
-    found = [row.periodo for row in periods.distinct().collect()]
-    return sorted(found, key=lambda period: period.split("-")[::-1])
+    return sorted((row.periodo for row in periods.distinct().collect()), key=month_number)
+
+
+def month_number(period: str) -> int:
+    """A count of months that rises by one from each well-formed period to the next."""
+    month, year = map(int, period.split("-"))
+    return year * 12 + month
 
 
 def insert_readings(

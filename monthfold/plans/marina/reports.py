@@ -1,12 +1,13 @@
 """Reports on the marina's berths, zones and members."""
 
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.dates import parse_day, years_back
-from monthfold.functions.money import TOTAL
+from monthfold.functions.money import TOTAL, or_zero
 from monthfold.operators.components import connected_components
 from monthfold.operators.lookups import band_lookup
 from monthfold.operators.skew import join_skewed
@@ -15,10 +16,12 @@ from monthfold.plans.marina import summary
 from monthfold.plans.marina.readings import (
     accepted_readings,
     is_complete,
+    month_number,
     period_month,
     periods_with_readings,
 )
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.literals import literal_array
 from monthfold.sources.scratch import materialize
 
 # The label of a value for which there is no single band.
@@ -100,21 +103,26 @@ def unread_months(rows: DataFrame) -> DataFrame:
 
 def rating_moves(source: Extracts) -> DataFrame:
     """How many members go from each rating to each rating between consecutive months."""
-    rated = summary.rate_members(source, periods_with_readings(source)).select(
-        "rut_socio",
-        "periodo",
-        period_month().alias("month"),
-        F.coalesce("rating", F.lit(UNCLASSED)).alias("rating"),
-    )
-    # Every member has exactly one row per period.
-    history = Window.partitionBy("rut_socio").orderBy("month")
-    return (
-        rated.withColumn("previous_rating", F.lag("rating").over(history))
-        .withColumn("previous_month", F.lag("month").over(history))
-        .where(F.add_months("previous_month", 1) == F.col("month"))
-        .groupBy("periodo", "previous_rating", "rating")
-        .agg(F.count("*").alias("members"))
+    periods = periods_with_readings(source)
+    steps = [
+        {"previous": earlier, "periodo": later}
+        for earlier, later in pairwise(periods)
+        if month_number(later) - month_number(earlier) == 1
+    ]
+    # A member's history has at most one entry per calendar month.
+    histories = (
+        accepted_readings(source, periods)
+        .groupBy("rut_socio", "periodo")
+        .agg(F.sum("usage").alias("total"))
+        .groupBy("rut_socio")
+        .agg(F.map_from_entries(F.collect_list(F.struct("periodo", "total"))).alias("history"))
     )
+    each_step = F.inline(literal_array(steps, "struct<previous string, periodo string>"))
+    moves = source.table("socio").join(histories, "rut_socio", "left").select("history", each_step)
+    for period, rating in (("previous", "previous_rating"), ("periodo", "rating")):
+        consuming = moves.withColumn("consumption", or_zero(F.col("history")[F.col(period)]))
+        moves = summary.with_rating(consuming, source, into=rating).fillna({rating: UNCLASSED})
+    return moves.groupBy("periodo", "previous_rating", "rating").agg(F.count("*").alias("members"))
 
 
 def sharing_groups(source: Extracts, period: str) -> DataFrame:

@@ -66,10 +66,10 @@ def with_consumption(members: DataFrame, readings: DataFrame, periods: Sequence[
     return attach_aggregates(monthly, readings, KEY, consumption=F.sum("usage").cast(TOTAL))
 
 
-def with_rating(rows: DataFrame, source: Extracts) -> DataFrame:
-    """Add the `rating` of the one band that holds the consumption; otherwise null."""
+def with_rating(rows: DataFrame, source: Extracts, into: str = "rating") -> DataFrame:
+    """Add the rating of the one band that holds the `consumption`; otherwise null."""
     bands = source.bands("rango_consumo")
-    return band_lookup(rows, bands, on="consumption", value="etiqueta", into="rating")
+    return band_lookup(rows, bands, on="consumption", value="etiqueta", into=into)
 
 
 def rate_members(source: Extracts, periods: Sequence[str]) -> DataFrame:

@@ -24,3 +24,5 @@ HOT_KEY_ROWS = Setting("spark.monthfold.hotKeyRows", 50_000)
 
 # A band table of up to this many rows becomes a CASE expression; a longer one is swept in order.
 INLINE_BANDS = Setting("spark.monthfold.inlineBands", 64)
+
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

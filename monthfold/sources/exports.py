@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.settings import SHUFFLE_PARTITIONS
 from monthfold.sources.literals import literal_rows
 from monthfold.sources.store import Store
 
@@ -20,7 +21,7 @@ def export_sorted(
 
     There are as many files as shuffle partitions unless `files` says otherwise.
     """
-    files = files or max(2, int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+    files = files or max(2, SHUFFLE_PARTITIONS.of(store.spark))
     by = [F.col(column).asc_nulls_last() for column in order]
     ranged = rows.repartitionByRange(min(files, _MOST_FILES), *by)
     store.replace(name, ranged.sortWithinPartitions(*by))

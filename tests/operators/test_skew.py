@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthfold.operators.keyed import narrowed, unseen
-from monthfold.operators.skew import hot_key_test, is_small, join_skewed
+from monthfold.operators.skew import is_small, join_skewed, pieces_per_key
 from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.support import bag, physical_plan
 
@@ -45,12 +45,12 @@ def test_the_rows_of_a_hot_key_are_dealt_out_over_tasks(facts, entities, as_if_l
     assert len({task for key, task in placed if key == 7}) > 1
 
 
-def test_hot_keys_are_those_over_the_limit(facts, configure):
+def test_keys_over_the_limit_are_cut_in_proportion_to_their_rows(facts, configure):
     configure({HOT_KEY_ROWS.key: 50})
-    hot = facts.where(hot_key_test(facts, ["key"]))
-    assert {row.key for row in hot.collect()} == {7, None}
+    pieces = pieces_per_key(facts, ["key"])
+    assert dict(facts.where(pieces > 1).select("key", pieces).collect()) == {7: 21, None: 4}
     configure({HOT_KEY_ROWS.key: 10_000})
-    assert hot_key_test(facts, ["key"]) is None
+    assert pieces_per_key(facts, ["key"]) is None
 
 
 def test_a_small_batch_cuts_a_large_table_down_before_any_shuffle(spark, configure):
