@@ -14,6 +14,7 @@ from monthfold.operators.keyed import first_per_key, narrowed
 from monthfold.operators.ordered import lowest, running, total
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
+OPERATIONS = (INSERT, UPDATE, DELETE)
 
 INSERTED = "INSERTED"
 ALREADY_STORED = "ALREADY_STORED"

@@ -31,8 +31,8 @@ def register_sales_functions(source: Extracts) -> None:
     allowances = commissions.with_allowance(orders, source.bands("porcentaje_asignacion_orden"))
     rate, address = commissions.DEFAULT_COMMISSION_RATE, commissions.DEFAULT_STORE
     _define("order_allowance", allowances, ["id_orden"], "allowance")
-    _define("status_rate", source.codes("status"), ["codigo"], "tasa", f"{rate}")
-    _define("store_address", source.codes("tienda"), ["codigo"], "nombre", f"'{address}'")
+    _define("status_rate", source.codes("status"), ["codigo"], "tasa", rate)
+    _define("store_address", source.codes("tienda"), ["codigo"], "nombre", address)
 
 
 def register_hotel_functions(source: Extracts) -> None:
@@ -45,7 +45,7 @@ def register_hotel_functions(source: Extracts) -> None:
     tours = billing.with_tour_charges(guests.select("id_huesped"), source)
     consumers = billing.with_consumption(guests)
     discounts = billing.with_consumption_discount(consumers, source.bands("tramos_consumos"))
-    _define("agency_name", source.codes("agencia"), ["codigo"], "nombre", f"'{agency}'")
+    _define("agency_name", source.codes("agencia"), ["codigo"], "nombre", agency)
     _define("tour_charges", tours, ["id_huesped"], "tours")
     _define("guest_consumption", consumers, ["id_huesped"], "consumption")
     _define("consumption_discount", discounts, ["id_huesped"], "consumption_discount")
@@ -63,11 +63,13 @@ def register_payroll_functions(
     codes = source.codes("porcentaje_escolaridad").select(F.col("codigo").alias("cod_escolaridad"))
     tenures = pay.with_tenure_rate(staff, source, rules)
     educations = pay.with_education_rate(codes.distinct(), source, rules)
-    sales = monthly_sales(source, rules)
+    sales, per_month = monthly_sales(source, rules), ["run_empleado", "period"]
+    no_sales = source.spark.range(1, numPartitions=1).select(F.lit(0).alias("sales"))
+    idle_commission = pay.with_commission(no_sales, source, rules).first().commission
     _define("tenure_rate", tenures, ["run_empleado"], "tenure_rate")
     _define("education_rate", educations, ["cod_escolaridad"], "education_rate")
-    _define("monthly_sales", sales, ["run_empleado", "period"], "sales")
-    _define("sales_commission", sales, ["run_empleado", "period"], "commission")
+    _define("monthly_sales", sales, per_month, "sales")
+    _define("sales_commission", sales, per_month, "commission", idle_commission)
 
 
 def register_marina_functions(source: Extracts) -> None:
@@ -85,12 +87,21 @@ def register_marina_functions(source: Extracts) -> None:
     _define("period_mean", means, ["periodo"], "mean")
 
 
-def _define(name: str, rows: DataFrame, key: Sequence[str], value: str, default: str = "0") -> None:
-    """Define `name(key...)` as the `value` of the one row with that key, else the SQL `default`."""
+def _define(
+    name: str, rows: DataFrame, key: Sequence[str], value: str, default: object = 0
+) -> None:
+    """Define `name(key...)` as the `value` of the one row with that key, or else `default`."""
     view, types = f"{name}_rows", dict(rows.dtypes)
     rows.select(*key, value).createOrReplaceTempView(view)
     arguments = ", ".join(f"given_{column} {types[column]}" for column in key)
     matching = " AND ".join(f"{column} = given_{column}" for column in key)
     rows.sparkSession.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS {types[value]}
-        RETURN SELECT if(count(*) = 1, max({value}), {default}) FROM {view} WHERE {matching}""")
+        RETURN SELECT if(count(*) = 1, max({value}), {_literal(default)})
+               FROM {view} WHERE {matching}""")
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, str):
+        return repr(value)
+    return "NULL" if value is None else str(value)

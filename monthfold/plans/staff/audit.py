@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.operators.keyed import unseen
-from monthfold.operators.statements import DELETE, INSERT, UPDATE
+from monthfold.operators.statements import DELETE, INSERT, OPERATIONS, UPDATE
 from monthfold.plans.staff.feed import read_changes
+from monthfold.sources.scratch import materialize
 from monthfold.sources.store import Release
 
 # The note on every entry of the update log.
@@ -23,8 +24,6 @@ LOGS = {
 }
 # New hires with the salary that they were taken in at.
 HIRES = {"hires": (INSERT, ["id_empleado", "nombre", "sueldo_base", "raised"])}
-# The `seq` of every change that has been recorded.
-RECORDED = "recorded_changes"
 
 
 def audit_entries(feed: DataFrame) -> DataFrame:
@@ -41,18 +40,18 @@ def audit_entries(feed: DataFrame) -> DataFrame:
     )
 
 
-def append_entries(release: Release, entries: DataFrame) -> DataFrame:
-    """Append distinct, unrecorded audit entries to all their tables with a single write."""
-    staged = release.stage("audit", entries, by="op")
-    for table, (op, columns) in (LOGS | HIRES).items():
-        release.append(table, staged.only([op]).select(["seq", "ts", *columns]))
-    release.append(RECORDED, staged.select(["seq"]))
-    return release.read(staged)
+def audit_tables(entries: DataFrame, ops: Sequence[str] = OPERATIONS) -> dict[str, DataFrame]:
+    """What distinct entries add to each table that records one of the given operations."""
+    return {
+        table: entries.where(F.col("op") == op).select("seq", "ts", *columns)
+        for table, (op, columns) in (LOGS | HIRES).items()
+        if op in ops
+    }
 
 
-def record_changes(
-    release: Release, feed: DataFrame, ops: Sequence[str] = (INSERT, UPDATE, DELETE)
-) -> DataFrame:
-    """Audit the changes of the given kinds that are not recorded yet, and return their entries."""
-    entries = audit_entries(feed.where(F.col("op").isin([*ops]))).distinct()
-    return append_entries(release, unseen(entries, release.stored(RECORDED, ops), ["seq"]))
+def record_changes(release: Release, feed: DataFrame, ops: Sequence[str] = OPERATIONS) -> DataFrame:
+    """Audit the changes of the given kinds, unless they already are, and return their entries."""
+    entries = materialize(audit_entries(feed.where(F.col("op").isin([*ops]))).distinct())
+    for table, rows in audit_tables(entries, ops).items():
+        release.append(table, unseen(rows, release.stored(table), ["seq"]))
+    return entries

@@ -7,7 +7,7 @@ Changes can be lost, so an insert may meet an employee who is present and an upd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.operators.statements import DELETE, INSERT, UPDATE, holds
+from monthfold.operators.statements import DELETE, INSERT, OPERATIONS, holds
 
 # No one is hired for less than this.
 MINIMUM_SALARY = 1000
@@ -15,7 +15,7 @@ MINIMUM_SALARY = 1000
 
 def is_known_op() -> Column:
     """Whether a change is an insert, an update or a delete."""
-    return holds(F.col("op").isin(INSERT, UPDATE, DELETE))
+    return holds(F.col("op").isin(*OPERATIONS))
 
 
 def read_changes(feed: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ from monthfold.operators.keyed import last_per_key, without_keys
 from monthfold.sources.folders import Folder, OwnFolder
 from monthfold.sources.scratch import shared_folder
 
+# The column or expression whose values divide a table into folders, if any.
+Partitioning = Column | str | None
+
 _SLOT = "slot"
 _PARALLEL_WRITES = 8
 
@@ -138,7 +141,7 @@ class Release(Snapshot):
             del self._running[name]
         return super().table(name)
 
-    def stage(self, name: str, rows: DataFrame, by: Column | str | None = None) -> Table:
+    def stage(self, name: str, rows: DataFrame, by: Partitioning = None) -> Table:
         """Write rows, partitioned by the values of `by`, without yet adding them to a table."""
         folder = OwnFolder(self._data, name)
         self._written.append(folder)
@@ -155,16 +158,16 @@ class Release(Snapshot):
         if self.table(name) is None:
             self._tables[name] = Table(StructType.fromDDL(schema))
 
-    def replace(self, name: str, rows: DataFrame | Table, by: str | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame | Table, by: Partitioning = None) -> None:
         """Make `rows` the whole table, also when there are none."""
         self._change(name, rows, by, lambda old, new: new)
 
-    def append(self, name: str, rows: DataFrame | Table, by: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame | Table, by: Partitioning = None) -> None:
         """Add rows and keep the stored ones."""
         self._change(name, rows, by, Table.followed_by)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame | Table, by: str, partitions: Collection[object]
+        self, name: str, rows: DataFrame | Table, by: Partitioning, partitions: Collection[object]
     ) -> None:
         """Give each listed partition its share of `rows`, even if empty, and keep the others."""
 
@@ -201,7 +204,7 @@ class Release(Snapshot):
         self,
         name: str,
         rows: DataFrame | Table,
-        by: str | None,
+        by: Partitioning,
         combine: Callable[[Table, Table], Table],
     ) -> None:
         old = self.table(name) or Table(rows.schema)

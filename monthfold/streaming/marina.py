@@ -51,8 +51,9 @@ def follow_summaries(
         staged = release.stage(summary.SUMMARIES, summary.with_rating(decided, source), by=place)
         accepted = staged.without(["repeated"])
         release.append(summary.SUMMARIES, accepted.select(deliveries.columns))
-        release.append(summary.RATINGS, accepted.select(summary.RATING_COLUMNS))
-        release.append(UNRATED, release.read(accepted).where(F.isnull("rating")).drop("outcome"))
+        rated = release.read(accepted)
+        release.append(summary.RATINGS, rated.select(*summary.RATING_COLUMNS), period_partition())
+        release.append(UNRATED, rated.where(F.isnull("rating")).drop("outcome"))
         if "repeated" in staged.partitions:
             summary.log_repeats(release, release.read(staged.only(["repeated"])), user)
 

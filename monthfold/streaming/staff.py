@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.functions.money import sum_or_zero
 from monthfold.operators.statements import DELETE, INSERT
-from monthfold.plans.staff.audit import append_entries, audit_entries
+from monthfold.plans.staff.audit import audit_entries, audit_tables
 from monthfold.plans.staff.feed import read_changes
 from monthfold.plans.staff.table import EVERYONE, HEADCOUNT, STATE, latest_state, opening_state
+from monthfold.sources.scratch import materialize
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.runner import publish_batches
 
@@ -21,8 +22,13 @@ PRESENCE = "presence"
 
 def follow_audit(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each change, once, to the audit tables of its operation."""
-    entries = audit_entries(feed).dropDuplicates(["seq"])
-    return publish_batches(entries, store, "staff-audit", append_entries, every=every)
+
+    def write(release: Release, entries: DataFrame) -> None:
+        for table, rows in audit_tables(materialize(entries)).items():
+            release.append(table, rows)
+
+    distinct = audit_entries(feed).dropDuplicates(["seq"])
+    return publish_batches(distinct, store, "staff-audit", write, every=every)
 
 
 def follow_staff(
