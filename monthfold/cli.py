@@ -5,10 +5,13 @@ wrong arguments.
 """
 
 import logging
+import re
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
+
+from pyspark.errors import AnalysisException
 
 from monthfold.functions.periods import PeriodStyle
 from monthfold.plans.close.month_end import JOBS, CloseParameters, close_month
@@ -25,6 +28,8 @@ from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Store
 from monthfold.streaming import marina, sales, staff
 
+logger = logging.getLogger(__name__)
+
 _RULES = {"all-employees": ALL_EMPLOYEES, "with-sales": WITH_SALES}
 _LOADS = ("marina", "order-files", "change-files", "staff-changes", "credit-changes")
 _STREAMS = ("commissions", "seller-totals", "sales", "audit", "staff", "headcount", "readings")
@@ -34,11 +39,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s: %(message)s")
+    logging.getLogger("monthfold").setLevel(logging.INFO)
     spark = build_session(args.master)
     store = Store(spark, args.store)
     if args.command == "show":
         return 0 if _show(store, args) else 1
-    return 0 if args.handler(Extracts(spark, args.input), store, args) else 1
+    try:
+        return 0 if args.handler(Extracts(spark, args.input), store, args) else 1
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        logger.error("%s", error)
+        return 2
 
 
 def _run(source: Extracts, store: Store, args: Namespace) -> bool:
@@ -139,7 +151,7 @@ def _parser() -> ArgumentParser:
         _option("--period", required=True, type=_period(style), help=f"MM{style.value}YYYY")
         for style in PeriodStyle
     )
-    rate = _option("--exchange-rate", required=True, type=_decimal, help="per dollar")
+    rate = _option("--exchange-rate", required=True, type=_rate, help="per dollar")
     today = _option("--run-day", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD")
     month_end = _option("--run-day", type=date.fromisoformat, help="default: end of the period")
     payroll = _option("--rules", choices=_RULES, default="all-employees")
@@ -186,8 +198,7 @@ def _period(style: PeriodStyle) -> Callable[[str], str]:
     return checked
 
 
-def _decimal(text: str) -> Decimal:
-    try:
-        return Decimal(text)
-    except InvalidOperation:
-        raise ArgumentTypeError(f"{text!r} is not a number") from None
+def _rate(text: str) -> Decimal:
+    if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", text) or not Decimal(text):
+        raise ArgumentTypeError(f"{text!r} is not a positive number")
+    return Decimal(text)

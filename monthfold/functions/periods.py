@@ -8,6 +8,9 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column in which a row carries the first day of its month.
+MONTH = "month_start"
+
 
 class PeriodStyle(Enum):
     """A way of writing a month, named after what stands between month and year."""

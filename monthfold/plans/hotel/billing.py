@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from monthfold.functions.dates import add_days
 from monthfold.functions.labels import map_values
 from monthfold.functions.money import TOTAL, apply_rate, convert_currency, net_total, or_zero
-from monthfold.functions.periods import PeriodStyle, in_months, month_of
+from monthfold.functions.periods import MONTH, PeriodStyle, in_months, month_of
 from monthfold.functions.text import full_name
 from monthfold.operators.joins import attach_aggregates
 from monthfold.operators.lookups import band_lookup, key_lookup, list_lookup
 from monthfold.operators.skew import join_skewed
 from monthfold.plans.hotel.points import POINTS, loyalty_points
-from monthfold.plans.monthly import MONTH, JobRun, MonthlyJob, months_in
+from monthfold.plans.monthly import JobRun, MonthlyJob, months_in
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Store
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, apply_rate, strict_sum
+from monthfold.functions.periods import MONTH
 from monthfold.operators.constraints import repeated_keys
-from monthfold.plans.monthly import MONTH
 from monthfold.sources.store import Store
 
 POINTS, GUEST_POINTS = "points", "guest_points"

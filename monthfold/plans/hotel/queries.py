@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, sum_or_zero
-from monthfold.functions.periods import PeriodStyle
+from monthfold.functions.periods import MONTH, PeriodStyle
 from monthfold.plans.hotel import billing, points, reports
-from monthfold.plans.monthly import ERRORS, MONTH, computed_detail
+from monthfold.plans.monthly import ERRORS, computed_detail
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Store
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, sum_or_zero
-from monthfold.functions.periods import month_of
+from monthfold.functions.periods import MONTH, month_of
 from monthfold.operators.skew import join_skewed
 from monthfold.plans.hotel.billing import checkout, room_prices, tour_bookings, with_agency
-from monthfold.plans.monthly import MONTH
 from monthfold.sources.extracts import Extracts
 
 # A reservation for more nights than this is taken for a typing error.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL
-from monthfold.plans.marina.readings import accepted_readings
+from monthfold.plans.marina.readings import member_totals
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.literals import literal_rows
 
@@ -26,8 +26,7 @@ _TOLERATED_SPREAD = 0.002
 
 def propose_bands(source: Extracts, count: int) -> DataFrame:
     """`count` bands for the positive totals of all members and periods."""
-    monthly = accepted_readings(source).groupBy("rut_socio", "periodo")
-    return fit_ranges(monthly.agg(F.sum("usage").cast(TOTAL).alias("total")), count)
+    return fit_ranges(member_totals(source).select(F.col("consumption").alias("total")), count)
 
 
 def fit_ranges(totals: DataFrame, count: int) -> DataFrame:

@@ -63,6 +63,15 @@ def accepted_readings(source: Extracts, periods: Sequence[str] | None = None) ->
     return first_per_key(rows, KEY, "id_lectura").withColumn("usage", usage())
 
 
+def member_totals(source: Extracts, periods: Sequence[str] | None = None) -> DataFrame:
+    """The `readings` and `consumption` of each member and period with any, known member or not."""
+    return (
+        accepted_readings(source, periods)
+        .groupBy("rut_socio", "periodo")
+        .agg(F.count("*").alias("readings"), F.sum("usage").cast(TOTAL).alias("consumption"))
+    )
+
+
 def periods_with_readings(source: Extracts) -> list[str]:
     """The well-formed periods that have readings, oldest first. The calendar bounds them."""
     periods = source.table("consumo").where(is_complete() & is_well_formed()).select("periodo")

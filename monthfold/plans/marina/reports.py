@@ -16,6 +16,7 @@ from monthfold.plans.marina import summary
 from monthfold.plans.marina.readings import (
     accepted_readings,
     is_complete,
+    member_totals,
     month_number,
     period_month,
     periods_with_readings,
@@ -110,13 +111,8 @@ def rating_moves(source: Extracts) -> DataFrame:
         if month_number(later) - month_number(earlier) == 1
     ]
     # A member's history has at most one entry per calendar month.
-    histories = (
-        accepted_readings(source, periods)
-        .groupBy("rut_socio", "periodo")
-        .agg(F.sum("usage").alias("total"))
-        .groupBy("rut_socio")
-        .agg(F.map_from_entries(F.collect_list(F.struct("periodo", "total"))).alias("history"))
-    )
+    history = F.map_from_entries(F.collect_list(F.struct("periodo", "consumption")))
+    histories = member_totals(source, periods).groupBy("rut_socio").agg(history.alias("history"))
     each_step = F.inline(literal_array(steps, "struct<previous string, periodo string>"))
     moves = source.table("socio").join(histories, "rut_socio", "left").select("history", each_step)
     for period, rating in (("previous", "previous_rating"), ("periodo", "rating")):
@@ -132,7 +128,7 @@ def sharing_groups(source: Extracts, period: str) -> DataFrame:
     grouped = materialize(
         members.join(components, "rut_socio", "left")
         .withColumn("component", F.coalesce("component", "rut_socio"))
-        .transform(summary.with_consumption, accepted_readings(source, [period]), [period])
+        .transform(summary.with_consumption, member_totals(source, [period]), [period])
     )
     groups = grouped.groupBy("component").agg(
         F.min("rut_socio").alias("group_id"),

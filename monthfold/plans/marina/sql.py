@@ -53,11 +53,11 @@ SELECT rut_socio, periodo, 'batch' AS run_user,
 FROM {FEBRUARY_SUMMARIES} QUALIFY bool_and(tenure IS NOT NULL AND rating IS NOT NULL) OVER ()"""
 
 MEMBER_SUMMARY_BACKFILL = f"""
-SELECT periodo, period_mean AS mean_reading,
-       count(*) FILTER (relation = 'Mayor al promedio') AS above_mean,
-       count(*) FILTER (tenure IS NULL OR rating IS NULL) AS failures,
-       CASE WHEN failures = 0 THEN count(*) ELSE 0 END AS stored
-FROM {summaries(_PERIODS)} GROUP BY periodo, period_mean"""
+SELECT periodo, mean_reading, count(*) FILTER (relation = 'Mayor al promedio') AS above_mean,
+       count(rut_socio) FILTER (tenure IS NULL OR rating IS NULL) AS failures,
+       CASE WHEN failures = 0 THEN count(rut_socio) ELSE 0 END AS stored
+FROM (SELECT periodo, avg(used) AS mean_reading FROM {READINGS} WHERE {_WELL_FORMED} GROUP BY ALL)
+LEFT JOIN {summaries(_PERIODS)} USING (periodo) GROUP BY periodo, mean_reading"""
 
 
 def _loaded(table: str, key: str, order: str, faults: str) -> str:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.dates import completed_years
 from monthfold.functions.labels import compare_label
-from monthfold.functions.money import TOTAL
+from monthfold.functions.money import or_zero
 from monthfold.functions.periods import PeriodStyle
 from monthfold.operators.error_log import stamp
 from monthfold.operators.joins import attach_aggregates
 from monthfold.operators.keyed import unseen, with_keys
 from monthfold.operators.lookups import band_lookup
 from monthfold.operators.ordered import number_rows
-from monthfold.plans.marina.readings import accepted_readings, periods_with_readings
+from monthfold.plans.marina.readings import member_totals, periods_with_readings
 from monthfold.plans.monthly import ERRORS, JobRun, mark_published, pending_passes
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.literals import literal_array
@@ -60,10 +60,11 @@ def with_boats(members: DataFrame, source: Extracts) -> DataFrame:
     return attach_aggregates(members, source.table("embarcacion"), ["rut_socio"], boats=boats)
 
 
-def with_consumption(members: DataFrame, readings: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """One row per member and period with their `consumption` of water plus power, 0 if none."""
+def with_consumption(members: DataFrame, totals: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """One row per member and period with their `consumption` from `totals`, 0 if none."""
     monthly = members.withColumn("periodo", F.explode(literal_array(periods, "string")))
-    return attach_aggregates(monthly, readings, KEY, consumption=F.sum("usage").cast(TOTAL))
+    consuming = monthly.join(totals.select(*KEY, "consumption"), [*KEY], "left")
+    return consuming.withColumn("consumption", or_zero("consumption"))
 
 
 def with_rating(rows: DataFrame, source: Extracts, into: str = "rating") -> DataFrame:
@@ -75,29 +76,36 @@ def with_rating(rows: DataFrame, source: Extracts, into: str = "rating") -> Data
 def rate_members(source: Extracts, periods: Sequence[str]) -> DataFrame:
     """Every member's consumption and rating in the given periods."""
     members = source.table("socio").select("rut_socio")
-    consuming = with_consumption(members, accepted_readings(source, periods), periods)
-    return with_rating(consuming, source)
+    return with_rating(with_consumption(members, member_totals(source, periods), periods), source)
 
 
-def summarize(source: Extracts, periods: Sequence[str], run_day: date) -> DataFrame:
-    """Every member's summary and rating in the given periods, beside the `mean_reading`."""
-    readings = accepted_readings(source, periods)
+def period_totals(totals: DataFrame) -> DataFrame:
+    """Each period's number of readings `n`, what they `used` together, and the `mean_reading`."""
+    summed = totals.groupBy("periodo").agg(
+        F.sum("readings").alias("n"), F.sum("consumption").alias("used")
+    )
+    return summed.withColumn("mean_reading", F.col("used").cast("double") / F.col("n"))
+
+
+def summarize(
+    source: Extracts, periods: Sequence[str], run_day: date, totals: DataFrame | None = None
+) -> DataFrame:
+    """Every member's summary and rating in the given periods, from their `member_totals`."""
+    totals = member_totals(source, periods) if totals is None else totals
     tenure = completed_years(F.col("fecha_ingreso"), F.lit(run_day))
-    # One row for each of `periods` at most.
-    overall = readings.groupBy("periodo").agg(F.count("*").alias("n"), F.sum("usage").alias("used"))
     # Multiplying instead of dividing keeps "exactly at the mean" exact.
     relation = compare_label(F.col("consumption") * F.col("n"), F.col("used"), **RELATIONS)
-    mean = F.coalesce(F.col("used").cast("double") / F.col("n"), F.lit(0.0))
     return (
         source.table("socio")
         .select("rut_socio", tenure.alias("tenure"))
         .transform(with_boats, source)
         .transform(with_berths, source)
-        .transform(with_consumption, readings, periods)
-        .join(F.broadcast(overall), "periodo", "left")
+        .transform(with_consumption, totals, periods)
+        # At most one row for each of `periods`.
+        .join(F.broadcast(period_totals(totals)), "periodo", "left")
         .withColumn("relation", relation)
         .transform(with_rating, source)
-        .select(*SUMMARY_COLUMNS, "rating", mean.alias("mean_reading"))
+        .select(*SUMMARY_COLUMNS, "rating")
     )
 
 
@@ -135,8 +143,9 @@ def backfill(
     failed = []
     for periods in pending_passes(store, periods_with_readings(source), periods_per_pass):
         with scratch_scope(), store.release() as release:
-            summaries = materialize(summarize(source, periods, run_day))
-            release.upsert(PERIODS, _period_figures(summaries), ["periodo"])
+            totals = materialize(member_totals(source, periods))
+            summaries = materialize(summarize(source, periods, run_day, totals))
+            release.upsert(PERIODS, _period_figures(totals, summaries), ["periodo"])
             release.replace_partitions(FAILURES, summaries.where(_is_unfit()), "periodo", periods)
             unfit = release.table(FAILURES).partitions
             _issue(release, summaries, [period for period in periods if period not in unfit], user)
@@ -193,9 +202,11 @@ def _is_unfit() -> Column:
     return F.isnull("tenure") | F.isnull("rating")
 
 
-def _period_figures(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("periodo").agg(
-        F.max("mean_reading").alias("mean_reading"),
-        F.count_if(F.col("relation") == RELATIONS["above"]).alias("above_mean"),
-        F.count_if(_is_unfit()).alias("failures"),
+def _period_figures(totals: DataFrame, summaries: DataFrame) -> DataFrame:
+    return attach_aggregates(
+        period_totals(totals).select("periodo", "mean_reading"),
+        summaries,
+        ["periodo"],
+        above_mean=F.count_if(F.col("relation") == RELATIONS["above"]),
+        failures=F.count_if(_is_unfit()),
     )

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.periods import MONTH
 from monthfold.operators.error_log import failed_lookups
 from monthfold.operators.lookups import failed
 from monthfold.operators.ordered import number_rows
@@ -21,7 +22,6 @@ from monthfold.sources.store import Release, Store
 
 logger = logging.getLogger(__name__)
 
-MONTH = "month_start"
 DETAIL, ERRORS, WITHHELD = "detail", "errors", "withheld"
 
 

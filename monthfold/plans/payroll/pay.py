@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, apply_rate, net_total, or_zero, percent
-from monthfold.functions.periods import PeriodStyle, month_and_year, month_of
+from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year, month_of
 from monthfold.functions.text import full_name, join_text
 from monthfold.operators.joins import attach_aggregates
 from monthfold.operators.lookups import band_lookup, key_lookup
-from monthfold.plans.monthly import MONTH, JobRun, MonthlyJob
+from monthfold.plans.monthly import JobRun, MonthlyJob
 from monthfold.plans.payroll.ratings import RATINGS, rate_pay
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, PayRules
 from monthfold.plans.sales.orders import distinct_orders, order_months, orders_dated
@@ -132,14 +132,12 @@ def pay_staff(
     transport: int = TRANSPORT,
     meal: int = MEAL,
     run_day: date | None = None,
-    staff: DataFrame | None = None,
 ) -> DataFrame:
-    """The pay detail of the given months, for the staff extract or for another staff table."""
-    staff = source.table("empleado") if staff is None else staff
+    """The pay detail of the given months."""
     workings = ["id_empleado", "id_tienda", "id_status", "sales", "years"]
     statuses = [f"{lookup}_status" for lookup in (*ROUTINES, "commission_rate")]
     return (
-        roster(staff, months, run_day)
+        roster(source.table("empleado"), months, run_day)
         .withColumn("name", full_name("nombre", "paterno", "materno"))
         .transform(with_sales, orders_dated(source, months), rules.sellers_only)
         .transform(with_pay, source, rules, transport, meal)

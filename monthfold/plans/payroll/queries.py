@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfold.functions.periods import PeriodStyle, next_month
-from monthfold.plans.monthly import ERRORS, MONTH, computed_detail
+from monthfold.functions.periods import MONTH, PeriodStyle, next_month
+from monthfold.plans.monthly import ERRORS, computed_detail
 from monthfold.plans.payroll import pay, reports
 from monthfold.plans.payroll.ratings import RATINGS, rate_pay
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, WITH_SALES, PayRules
@@ -76,7 +76,7 @@ def payroll_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     source, month = Extracts(spark, data_dir), PeriodStyle.COMPACT.parse("062023")
     changes = source.table("empleado_cambio").where(F.col("ts") < F.lit(next_month(month)))
     staff = employed(apply_changes(source.table("empleado"), changes))
-    detail = pay.pay_staff(source, [month], staff=staff)
+    detail = pay.pay_staff(source.using(empleado=staff), [month])
     return detail.select("id_empleado", "sueldo_base", "sales", *pay.COMPUTED_PARTS, "gross")
 
 

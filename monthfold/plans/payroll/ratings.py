@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.labels import Level, classify
+from monthfold.functions.periods import MONTH
 from monthfold.functions.text import number_text
-from monthfold.plans.monthly import MONTH
 from monthfold.plans.payroll.rules import PayRules
 
 RATINGS = "ratings"
@@ -14,7 +14,7 @@ RATINGS = "ratings"
 def rate_pay(detail: DataFrame, rules: PayRules) -> DataFrame:
     """A `rating` sentence for each gross pay. Pay below or between the levels gets no row."""
     low, middle, high = rules.levels
-    levels = [Level(400_000, 700_000, low), Level(700_001, 900_000, middle)]
+    levels = [Level(*rules.low_pay, low), Level(*rules.middle_pay, middle)]
     level = classify(F.col("gross"), levels, beyond=high)
     rating = F.format_string(rules.rating_text, number_text(F.col("gross")), level)
     rated = detail.where(level.isNotNull())

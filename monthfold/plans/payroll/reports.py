@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, sum_or_zero
-from monthfold.functions.periods import PeriodStyle
+from monthfold.functions.periods import MONTH, PeriodStyle
 from monthfold.operators.joins import stack
-from monthfold.plans.monthly import MONTH
 from monthfold.plans.payroll import pay
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, WITH_SALES, PayRules
 from monthfold.plans.sales.orders import orders_dated

@@ -1,4 +1,4 @@
-"""The two versions of the payroll rules. They differ only in what is listed here."""
+"""The two versions of the payroll rules. `dataclasses.replace` makes further ones."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,6 +25,9 @@ class PayRules:
     tenure_note: str | None
     # Whether the error log is numbered in order of person id.
     errors_in_order: bool
+    # The gross pay that counts as low and as middle, edges included. More than that is high.
+    low_pay: tuple[int, int] = (400_000, 700_000)
+    middle_pay: tuple[int, int] = (700_001, 900_000)
 
 
 WITH_SALES = PayRules(

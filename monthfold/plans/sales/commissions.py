@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import apply_rate, net_total, or_zero, strict_sum, sum_or_zero
-from monthfold.functions.periods import PeriodStyle, month_and_year, month_of
+from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year, month_of
 from monthfold.operators.lookups import band_lookup, key_lookup
 from monthfold.operators.skew import join_skewed
 from monthfold.operators.totals import add_to_totals
-from monthfold.plans.monthly import MONTH, JobRun, MonthlyJob
+from monthfold.plans.monthly import JobRun, MonthlyJob
 from monthfold.plans.sales.orders import distinct_orders, order_months, orders_dated
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Store

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, sum_or_zero
-from monthfold.functions.periods import month_of
+from monthfold.functions.periods import MONTH, month_of
 from monthfold.operators.joins import attach_aggregates
-from monthfold.plans.monthly import MONTH
 from monthfold.plans.sales.orders import distinct_orders, orders_dated
 from monthfold.plans.seasons import project
 from monthfold.sources.extracts import Extracts

@@ -6,15 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.functions.periods import in_months, month_of
+from monthfold.functions.periods import MONTH, in_months, month_of
 from monthfold.operators.ordered import number_rows
 from monthfold.plans.monthly import months_in
 from monthfold.sources.extracts import Extracts
 
 
 def orders_dated(source: Extracts, months: Sequence[date]) -> DataFrame:
-    """The order rows of some months, copies included."""
-    return source.table("orden").where(in_months(F.col("fec_orden"), months))
+    """The order rows of some months, copies included.
+
+    If the order book is laid out by `month_start`, the files of other months are skipped.
+    """
+    orders = source.table("orden")
+    if MONTH in orders.columns:
+        orders = orders.where(F.col(MONTH).isin([*months]))
+    return orders.where(in_months(F.col("fec_orden"), months))
 
 
 def order_months(source: Extracts) -> list[date]:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import sum_or_zero
-from monthfold.functions.periods import PeriodStyle
+from monthfold.functions.periods import MONTH, PeriodStyle
 from monthfold.operators.lookups import failed
-from monthfold.plans.monthly import DETAIL, ERRORS, MONTH, computed_detail
+from monthfold.plans.monthly import DETAIL, ERRORS, computed_detail
 from monthfold.plans.sales import commissions, forecast, reports, stores
 from monthfold.plans.sales.commissions import TOTALS
 from monthfold.plans.sales.orders import number_orders

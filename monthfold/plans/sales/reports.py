@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import AMOUNT, TOTAL, or_zero, sum_or_zero
-from monthfold.functions.periods import month_of
+from monthfold.functions.periods import MONTH, month_of
 from monthfold.operators.lookups import NO_DATA_FOUND, TOO_MANY_ROWS, key_lookup, match_bands
 from monthfold.operators.skew import join_skewed
-from monthfold.plans.monthly import MONTH
 from monthfold.plans.sales.orders import distinct_orders
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.scratch import materialize

@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.functions.money import TOTAL, sum_or_zero
 from monthfold.plans.hotel import billing
-from monthfold.plans.marina.readings import accepted_readings
+from monthfold.plans.marina.readings import member_totals
+from monthfold.plans.marina.summary import period_totals
 from monthfold.plans.payroll import pay
 from monthfold.plans.payroll.reports import monthly_sales
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, PayRules
@@ -78,13 +78,11 @@ def register_marina_functions(source: Extracts) -> None:
     They are `berth_count(rut_socio)`, `member_consumption(rut_socio, periodo)` and
     `period_mean(periodo)`.
     """
-    readings, used = accepted_readings(source), sum_or_zero("usage")
     berths = source.table("amarre").groupBy("rut_socio").agg(F.count("*").alias("berths"))
-    totals = readings.groupBy("rut_socio", "periodo").agg(used.cast(TOTAL).alias("total"))
-    means = readings.groupBy("periodo").agg((used.cast("double") / F.count("*")).alias("mean"))
+    totals = member_totals(source)
     _define("berth_count", berths, ["rut_socio"], "berths")
-    _define("member_consumption", totals, ["rut_socio", "periodo"], "total")
-    _define("period_mean", means, ["periodo"], "mean")
+    _define("member_consumption", totals, ["rut_socio", "periodo"], "consumption")
+    _define("period_mean", period_totals(totals), ["periodo"], "mean_reading")
 
 
 def _define(

@@ -1,8 +1,11 @@
-"""The raw Parquet extracts that every job reads."""
+"""The input tables that every job reads."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthfold.sources.folders import Folder
 from monthfold.sources.schemas import SCHEMAS
 
 # A stream works through a backlog in micro-batches of this size.
@@ -12,24 +15,38 @@ BYTES_PER_BATCH = 32 * 1024**3
 class Extracts:
     """A folder that holds each extract as `<table>.parquet`, one file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, stand_ins: Mapping[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._stand_ins = dict(stand_ins or {})
+        if unknown := sorted(self._stand_ins.keys() - SCHEMAS.keys()):
+            raise ValueError(f"there is no extract called {', '.join(unknown)}")
+
+    def using(self, **tables: DataFrame) -> "Extracts":
+        """The same extracts, with some taken from elsewhere: a store, a metastore, a database."""
+        return Extracts(self.spark, self.folder, self._stand_ins | tables)
 
     def table(self, name: str) -> DataFrame:
-        """A whole extract under its declared schema."""
+        """A whole extract under its declared schema, followed by any partition columns."""
+        if name in self._stand_ins:
+            return self._stand_ins[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
-        """An extract as a stream that takes in files as they are added, oldest first.
+        """An extract's files as a stream that takes them in as they are added, oldest first.
 
         A batch has at least one file. Without a limit it has all that are waiting.
         """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-        # A plain path has to be a folder. A pattern may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        entry = f"{name}.parquet"
+        if Folder(self.spark, self.folder).has_file(entry):
+            # The file source takes a single file only as the match of a pattern.
+            entry = f"{{{entry}}}"
+        return reader.parquet(f"{self.folder}/{entry}")
 
     def codes(self, name: str) -> DataFrame:
         """One of the keyed lookup tables in `catalogo`."""

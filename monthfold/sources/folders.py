@@ -27,6 +27,9 @@ class Folder:
         entries = self._matching(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def has_file(self, name: str) -> bool:
+        return self._files.isFile(self._entry(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

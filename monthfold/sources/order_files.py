@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfold.functions.periods import month_of
+from monthfold.functions.periods import MONTH, month_of
 from monthfold.functions.text import empty_to_null
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.sources.store import Store
@@ -44,11 +44,11 @@ def read_order_files(spark: SparkSession, path: str, **dialect: object) -> DataF
 
 
 def load_orders(store: Store, records: DataFrame) -> None:
-    """Replace `orders`, partitioned by month, and `quarantine`. Repeated records count once."""
-    month = month_of(F.col("fec_orden")).cast("string")
-    place = F.when(F.isnull("reason"), month).otherwise(QUARANTINE)
-    order_columns = records.drop("raw_text", "reason").columns
+    """Replace `orders`, divided by `month_start`, and `quarantine`. Repeats count once."""
+    dated = records.distinct().withColumn(MONTH, month_of(F.col("fec_orden")))
+    place = F.when(F.isnull("reason"), F.col(MONTH).cast("string")).otherwise(QUARANTINE)
+    order_columns = dated.drop("raw_text", "reason").columns
     with store.release() as release:
-        staged = release.stage(ORDERS, records.distinct(), by=place)
+        staged = release.stage(ORDERS, dated, by=place)
         release.replace(ORDERS, staged.without([QUARANTINE]).select(order_columns))
         release.replace(QUARANTINE, staged.only([QUARANTINE]))

@@ -12,6 +12,7 @@ A store has one writer at a time. A release that another has overtaken is refuse
 """
 
 import json
+import logging
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from monthfold.operators.keyed import last_per_key, without_keys
 from monthfold.sources.folders import Folder, OwnFolder
 from monthfold.sources.scratch import shared_folder
 
+logger = logging.getLogger(__name__)
+
 # The column or expression whose values divide a table into folders, if any.
 Partitioning = Column | str | None
 
@@ -284,9 +287,13 @@ class Store:
                     release._discard()
         if listing is not None:
             self._releases.create_text(f"{release.number:010d}.json", listing)
+            logger.info("Published release %d of %s", release.number, self.path)
 
     def superseded(self) -> list[str]:
-        """Folders that the newest release does not use, for a retention policy to expire."""
+        """Folders that the newest release does not use, for a retention policy to expire.
+
+        They include those of a release that is still being written, so expire them by age.
+        """
         tables = self.snapshot()._tables.values()
         used = {part.folder.split("/")[0] for table in tables for part in table.parts}
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.plans.credit.cap import (
-    CUSTOMER_SCHEMA,
     CUSTOMERS,
+    CUSTOMER_SCHEMA,
     apply_statement,
     statement_numbers,
 )

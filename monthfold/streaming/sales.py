@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.functions.money import TOTAL, sum_or_zero
-from monthfold.plans.monthly import DETAIL, ERRORS, MONTH
+from monthfold.functions.periods import MONTH
+from monthfold.plans.monthly import DETAIL, ERRORS
 from monthfold.plans.sales import commissions
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Release, Store

@@ -132,3 +132,14 @@ class TestAgainstApplyingChangesOneByOne:
             if change["op"] != "D":
                 states[change["id_empleado"]] = image(change["despues"])
         assert bag(history.feed_breaks(*self.frames), "seq", "problem") == bag(expected)
+
+
+def test_stored_teams_and_players_survive_a_rerun_and_a_new_spelling(spark, store):
+    columns = "seq op id_empleado despues id_equipo nombre_equipo"
+    hires = records(columns, (1, "I", 1, ("a", 1), 7, "Reds"), (2, "I", 2, ("b", 1), 7, "REDS"))
+    for rows in (hires[:1], hires[1:], hires):
+        table.insert_through_team_view(store, frame(spark, "empleado_cambio", rows))
+    assert contents(store) == {
+        "equipos": bag([(7, "Reds")]),
+        "jugadores": bag([(1, "a", 7), (2, "b", 7)]),
+    }
