@@ -9,11 +9,11 @@ a failure is logged or blocks publication.
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_array
 from monthfold.functions.money import or_zero
 from monthfold.operators.ordered import number_rows, previous, running, total
 from monthfold.operators.skew import join_skewed
 from monthfold.settings import INLINE_BANDS
-from monthfold.sources.literals import literal_array
 
 OK = "OK"
 NO_DATA_FOUND = "NO_DATA_FOUND"
@@ -43,13 +43,13 @@ def key_lookup(
     shares the code is one more match. The matches are counted; the join is never built.
     """
     entries = table.groupBy(F.col(key).alias(on)).agg(
-        F.count("*").alias("matches"), F.max(value).alias("match")
+        F.count("*").alias("_matches"), F.max(value).alias("_match")
     )
     counted = entries
     if through is not None:
         sharers = through.groupBy(on).agg(F.count("*").alias("sharers"))
         counted = entries.join(sharers, on).select(
-            on, (F.col("matches") * F.col("sharers")).alias("matches"), "match"
+            on, (F.col("_matches") * F.col("sharers")).alias("_matches"), "_match"
         )
     joined = join_skewed(rows, counted, [on], "left", keys_like=keys_like, no_larger_than=entries)
     return _resolve(joined, into, default)
@@ -57,7 +57,7 @@ def key_lookup(
 
 def list_lookup(rows: DataFrame, items: str, *, into: str, default: object = None) -> DataFrame:
     """Take the only element of an array column that holds a row's matches."""
-    matched = rows.withColumns({"matches": F.size(items), "match": F.get(items, 0)})
+    matched = rows.withColumns({"_matches": F.size(items), "_match": F.get(items, 0)})
     return _resolve(matched, into, default)
 
 
@@ -71,16 +71,21 @@ def band_lookup(
     default: object = None,
 ) -> DataFrame:
     """Look up `value` in the band with `minimo <= on <= maximo`. Null lies in no band."""
-    return _resolve(match_bands(rows, bands, on, value).drop("floor_edge"), into, default)
+    return _resolve(_match_bands(rows, bands, on, value).drop("_floor_edge"), into, default)
 
 
-def match_bands(rows: DataFrame, bands: DataFrame, on: str, value: Column | str) -> DataFrame:
-    """Relate the column `on` to bands that may overlap or leave gaps.
+def locate_in_bands(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:
+    """Say where the column `on` lies among bands that may overlap or leave gaps.
 
-    Adds `matches`, the number of bands that hold it; `match`, the value of that band if there is
-    exactly one; and `floor_edge`, the greatest lower edge that does not exceed it.
+    Adds `floor_edge`, the greatest lower edge that does not exceed it, and `matches`, the number
+    of bands that hold it.
     """
-    bands = bands.select("minimo", "maximo", value).toDF("minimo", "maximo", "match")
+    found = [F.col(f"_{name}").alias(name) for name in ("floor_edge", "matches")]
+    return _match_bands(rows, bands, on, "minimo").select(*rows.columns, *found)
+
+
+def _match_bands(rows: DataFrame, bands: DataFrame, on: str, value: Column | str) -> DataFrame:
+    bands = bands.select("minimo", "maximo", value).toDF("minimo", "maximo", "_match")
     bands = bands.dropna(subset=["minimo", "maximo"])
     limit = INLINE_BANDS.of(rows.sparkSession)
     listed = bands.take(limit + 1)
@@ -95,8 +100,9 @@ def _match_inline(rows: DataFrame, bands: DataFrame, listed: list[Row], on: str)
     The bands' edges cut the number line into stretches. One CASE finds a value's stretch, and
     the answers for each stretch are constants.
     """
-    # A value enters a band on reaching its lower edge and leaves it on passing its upper edge.
-    spans = [((band.minimo, "<"), (band.maximo, "<="), band.match) for band in listed]
+    # A cut is an edge with the comparison that holds before it: a value enters a band when it is
+    # no longer < the lower edge, and leaves when it is no longer <= the upper one.
+    spans = [((band.minimo, "<"), (band.maximo, "<="), band["_match"]) for band in listed]
     cuts = sorted({cut for enters, leaves, _ in spans for cut in (enters, leaves)})
     holding, floors = [[]], [None]
     for cut in cuts:
@@ -105,11 +111,11 @@ def _match_inline(rows: DataFrame, bands: DataFrame, listed: list[Row], on: str)
 
     tests = (f"WHEN `{on}` {below} {edge} THEN {n}" for n, (edge, below) in enumerate(cuts))
     stretch = F.expr(f"CASE WHEN `{on}` IS NULL THEN 0 {' '.join(tests)} ELSE {len(cuts)} END")
-    types = dict(bands.dtypes)
+    firsts, types = [found[0] if found else None for found in holding], dict(bands.dtypes)
     answers = {
-        "matches": literal_array([len(found) for found in holding], "int"),
-        "match": literal_array([found[0] if found else None for found in holding], types["match"]),
-        "floor_edge": literal_array(floors, types["minimo"]),
+        "_matches": literal_array([len(found) for found in holding], "int"),
+        "_match": literal_array(firsts, types["_match"]),
+        "_floor_edge": literal_array(floors, types["minimo"]),
     }
     looked_up = {name: F.get(values, "_stretch") for name, values in answers.items()}
     return rows.withColumn("_stretch", stretch).withColumns(looked_up).drop("_stretch")
@@ -136,23 +142,23 @@ def _match_by_sweep(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:
         .union(events(bands, "maximo", closing, -weight, F.col("band"))),
         key=[],
         order=["x", "turn"],
-        matches=total(F.col("step")),
+        _matches=total(F.col("step")),
         tags=total(F.col("tag")),
-        floor_edge=previous(F.when(F.col("turn") == opening, F.col("x"))),
+        _floor_edge=previous(F.when(F.col("turn") == opening, F.col("x"))),
     )
     counted = swept.where(F.col("turn") == probing).select(
         F.col("x").cast(rows.schema[on].dataType).alias(on),
-        F.col("matches").cast("int"),
-        F.when(F.col("matches") == 1, F.col("tags")).alias("band"),
-        F.col("floor_edge").cast(bands.schema["minimo"].dataType),
+        F.col("_matches").cast("int"),
+        F.when(F.col("_matches") == 1, F.col("tags")).alias("band"),
+        F.col("_floor_edge").cast(bands.schema["minimo"].dataType),
     )
-    answers = join_skewed(counted, bands.select("band", "match"), ["band"], "left").drop("band")
-    return join_skewed(rows, answers, [on], "left").withColumn("matches", or_zero("matches"))
+    answers = join_skewed(counted, bands.select("band", "_match"), ["band"], "left").drop("band")
+    return join_skewed(rows, answers, [on], "left").withColumn("_matches", or_zero("_matches"))
 
 
 def _resolve(matched: DataFrame, into: str, default: object) -> DataFrame:
-    matches = F.col("matches")
-    fallback = F.lit(default).cast(matched.schema["match"].dataType)
+    matches = F.col("_matches")
+    fallback = F.lit(default).cast(matched.schema["_match"].dataType)
     status = F.when(matches == 1, OK).when(matches > 1, TOO_MANY_ROWS).otherwise(NO_DATA_FOUND)
-    found = F.when(matches == 1, F.col("match")).otherwise(fallback)
-    return matched.withColumns({into: found, f"{into}_status": status}).drop("matches", "match")
+    found = F.when(matches == 1, F.col("_match")).otherwise(fallback)
+    return matched.withColumns({into: found, f"{into}_status": status}).drop("_matches", "_match")

@@ -11,8 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_array
 from monthfold.operators.skew import pieces_per_key
-from monthfold.sources.literals import literal_array
 from monthfold.sources.scratch import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.

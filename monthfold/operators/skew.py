@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_map
 from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
-from monthfold.sources.literals import literal_map
 
 # A key beyond the thousand heaviest holds less than a thousandth of the rows.
 _HEAVIEST_KEYS = 1000

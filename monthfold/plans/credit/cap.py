@@ -12,11 +12,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_map
 from monthfold.functions.money import AMOUNT, TOTAL
 from monthfold.operators.joins import attach_scalar
 from monthfold.operators.keyed import last_per_key
 from monthfold.operators.statements import holds
-from monthfold.sources.literals import literal_map
 from monthfold.sources.scratch import materialize, scratch_scope
 from monthfold.sources.store import Store
 

@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_rows
 from monthfold.functions.money import TOTAL
 from monthfold.plans.marina.readings import member_totals
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.literals import literal_rows
 
 # Cells per unit of logarithm, and pieces per split cell. All amounts span about 65 units.
 _RESOLUTION = 64

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_map
 from monthfold.functions.money import TOTAL
 from monthfold.functions.periods import PeriodStyle
 from monthfold.operators.keyed import without_keys
@@ -17,7 +18,6 @@ from monthfold.operators.skew import join_skewed
 from monthfold.plans.marina.readings import accepted_readings, is_complete, period_month
 from monthfold.plans.seasons import project
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.literals import literal_map
 from monthfold.sources.scratch import materialize
 
 HOLDING = ["numero_amarre", "rut_socio"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.dates import parse_day, years_back
+from monthfold.functions.literals import literal_array
 from monthfold.functions.money import TOTAL, or_zero
 from monthfold.operators.components import connected_components
 from monthfold.operators.lookups import band_lookup
@@ -22,7 +23,6 @@ from monthfold.plans.marina.readings import (
     periods_with_readings,
 )
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.literals import literal_array
 from monthfold.sources.scratch import materialize
 
 # The label of a value for which there is no single band.

@@ -24,7 +24,8 @@ def summaries(periods: str) -> str:
 WITH readings AS MATERIALIZED (FROM {READINGS})
 SELECT *, coalesce(period_use::DOUBLE / period_readings, 0) AS period_mean,
        CASE sign(consumption * period_readings - coalesce(period_use, 0))
-            WHEN 1 THEN 'Mayor' WHEN -1 THEN 'Menor' ELSE 'Igual' END || ' al promedio' AS relation,
+            WHEN 1 THEN 'Mayor al promedio' WHEN -1 THEN 'Menor al promedio'
+            ELSE 'Igual al promedio' END AS relation,
        {only_match("etiqueta", CONSUMPTION_BAND)} AS rating,
        {match_status(CONSUMPTION_BAND)} AS status
 FROM (

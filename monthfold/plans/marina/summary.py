@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.dates import completed_years
 from monthfold.functions.labels import compare_label
+from monthfold.functions.literals import literal_array
 from monthfold.functions.money import or_zero
 from monthfold.functions.periods import PeriodStyle
 from monthfold.operators.error_log import stamp
@@ -25,7 +26,6 @@ from monthfold.operators.ordered import number_rows
 from monthfold.plans.marina.readings import member_totals, periods_with_readings
 from monthfold.plans.monthly import ERRORS, JobRun, mark_published, pending_passes
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.literals import literal_array
 from monthfold.sources.scratch import materialize, scratch_scope
 from monthfold.sources.store import Release, Store
 

@@ -13,8 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_array
 from monthfold.functions.money import TOTAL, apply_rate, net_total, or_zero, percent
-from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year, month_of
+from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year
 from monthfold.functions.text import full_name, join_text
 from monthfold.operators.joins import attach_aggregates
 from monthfold.operators.lookups import band_lookup, key_lookup
@@ -23,7 +24,6 @@ from monthfold.plans.payroll.ratings import RATINGS, rate_pay
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, PayRules
 from monthfold.plans.sales.orders import distinct_orders, order_months, orders_dated
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.literals import literal_array
 from monthfold.sources.store import Store
 
 # The fixed monthly allowances, and the routine names under which failed lookups are logged.
@@ -47,8 +47,7 @@ def roster(staff: DataFrame, months: Sequence[date], run_day: date | None = None
 
 def receipts(orders: DataFrame, *columns: str) -> DataFrame:
     """One row per order with its month, seller, receipt total and any further columns."""
-    kept = distinct_orders(orders, "fec_orden", "id_empleado", "monto_total_boleta", *columns)
-    return kept.withColumn(MONTH, month_of(F.col("fec_orden")))
+    return distinct_orders(orders, MONTH, "id_empleado", "monto_total_boleta", *columns)
 
 
 def with_sales(rows: DataFrame, orders: DataFrame, sellers_only: bool = False) -> DataFrame:

@@ -51,14 +51,13 @@ FROM (
         WHERE {f"EXISTS ({sold})" if first_version else "true"}) e))"""
 
 
-def _ratings(pay: str, before: str, between: str, levels: tuple[str, str, str]) -> str:
+def _ratings(pay: str, sentence: str, levels: tuple[str, str, str]) -> str:
     return f"""
 SELECT mes, anno, run_empleado, gross,
-       '{before}' || rtrim(rtrim(gross::VARCHAR, '0'), '.') || '{between}'
-       || 'Califica como empleado con salario '
-       || CASE WHEN gross BETWEEN 400000 AND 700000 THEN '{levels[0]}'
-               WHEN gross BETWEEN 700001 AND 900000 THEN '{levels[1]}'
-               WHEN gross > 900000 THEN '{levels[2]}' END || '.' AS rating
+       printf('{sentence}', rtrim(rtrim(gross::VARCHAR, '0'), '.'),
+              CASE WHEN gross BETWEEN 400000 AND 700000 THEN '{levels[0]}'
+                   WHEN gross BETWEEN 700001 AND 900000 THEN '{levels[1]}'
+                   WHEN gross > 900000 THEN '{levels[2]}' END) AS rating
 FROM {pay} WHERE rating IS NOT NULL"""
 
 
@@ -79,10 +78,16 @@ PAYROLL_WITH_SALES = f"SELECT {_COLUMNS} FROM {FIRST_PAYROLL}"
 
 PAYROLL_ALL_EMPLOYEES = f"SELECT {_COLUMNS} FROM {SECOND_PAYROLL}"
 
-PAY_RATINGS_WITH_SALES = _ratings(FIRST_PAYROLL, "Total haberes: ", ". ", ("bajo", "medio", "alto"))
+PAY_RATINGS_WITH_SALES = _ratings(
+    FIRST_PAYROLL,
+    "Total haberes: %s. Califica como empleado con salario %s.",
+    ("bajo", "medio", "alto"),
+)
 
 PAY_RATINGS_ALL_EMPLOYEES = _ratings(
-    SECOND_PAYROLL, "Total de haberes ", "", ("bajo promedio", "promedio", "SOBRE promedio")
+    SECOND_PAYROLL,
+    "Total de haberes %sCalifica como empleado con salario %s.",
+    ("bajo promedio", "promedio", "SOBRE promedio"),
 )
 
 PAYROLL_WITH_SALES_ERRORS = f"""

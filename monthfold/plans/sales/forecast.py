@@ -12,13 +12,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_array
 from monthfold.functions.money import TOTAL, sum_or_zero
-from monthfold.functions.periods import MONTH, month_of
+from monthfold.functions.periods import MONTH
 from monthfold.operators.joins import attach_aggregates
 from monthfold.plans.sales.orders import distinct_orders, orders_dated
 from monthfold.plans.seasons import project
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.literals import literal_array
 from monthfold.sources.scratch import materialize
 
 # How much a month counts beside the one after it.
@@ -81,9 +81,9 @@ def _monthly_activity(orders: DataFrame) -> DataFrame:
     limit = orders.agg(F.exp(F.avg(F.log(F.abs(amount)))) * LARGEST_ORDER).scalar()
     tamed = F.signum(amount) * F.least(F.abs(amount), F.col("limit"))
     return (
-        distinct_orders(orders, "fec_orden", "id_empleado", "monto_total_boleta")
+        distinct_orders(orders, MONTH, "id_empleado", "monto_total_boleta")
         .withColumn("limit", limit)
-        .groupBy("id_empleado", month_of(F.col("fec_orden")).alias(MONTH))
+        .groupBy("id_empleado", MONTH)
         .agg(F.count("*").alias("orders"), sum_or_zero(tamed).alias("sales"))
     )
 

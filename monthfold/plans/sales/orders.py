@@ -29,8 +29,12 @@ def order_months(source: Extracts) -> list[date]:
 
 
 def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
-    """One row per order. Only `id_orden` and the given columns go through the shuffle."""
-    return orders.select("id_orden", *columns).distinct()
+    """One row per order with the given columns, which may include its `month_start`.
+
+    Only these and `id_orden` go through the shuffle.
+    """
+    dated = orders.withColumn(MONTH, month_of(F.col("fec_orden")))
+    return dated.select("id_orden", *columns).distinct()
 
 
 def number_orders(orders: DataFrame, start: int = 100, step: int = 10) -> DataFrame:

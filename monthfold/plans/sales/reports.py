@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import AMOUNT, TOTAL, or_zero, sum_or_zero
-from monthfold.functions.periods import MONTH, month_of
-from monthfold.operators.lookups import NO_DATA_FOUND, TOO_MANY_ROWS, key_lookup, match_bands
+from monthfold.functions.periods import MONTH
+from monthfold.operators.lookups import NO_DATA_FOUND, TOO_MANY_ROWS, key_lookup, locate_in_bands
 from monthfold.operators.skew import join_skewed
 from monthfold.plans.sales.orders import distinct_orders
 from monthfold.sources.extracts import Extracts
@@ -23,7 +23,7 @@ def reconcile_orders(source: Extracts) -> DataFrame:
     orders = source.table("orden")
     sellers = source.table("empleado").select("id_empleado", "id_status")
     sold = join_skewed(
-        distinct_orders(orders, "fec_orden", "id_empleado", "subtotal"),
+        distinct_orders(orders, MONTH, "id_empleado", "subtotal"),
         sellers.withColumn("known", F.lit(True)),
         ["id_empleado"],
         "left",
@@ -31,7 +31,7 @@ def reconcile_orders(source: Extracts) -> DataFrame:
     )
     checked = key_lookup(sold, source.codes("status"), on="id_status", value="tasa", into="rate")
     outcome = (
-        F.when(F.isnull("fec_orden"), "NO_DATE")
+        F.when(F.isnull(MONTH), "NO_DATE")
         .when(F.isnull("id_empleado"), "NO_SELLER")
         .when(F.isnull("known"), "UNKNOWN_SELLER")
         .when(F.col("rate_status") == NO_DATA_FOUND, "UNKNOWN_STATUS")
@@ -39,7 +39,7 @@ def reconcile_orders(source: Extracts) -> DataFrame:
         .when(F.isnull("subtotal"), "NO_AMOUNT")
         .otherwise("OK")
     )
-    return checked.groupBy(month_of(F.col("fec_orden")).alias(MONTH), outcome.alias("outcome")).agg(
+    return checked.groupBy(MONTH, outcome.alias("outcome")).agg(
         F.count("*").alias("order_count"), sum_or_zero("subtotal").cast(TOTAL).alias("amount")
     )
 
@@ -51,7 +51,7 @@ def band_coverage(orders: DataFrame, bands: DataFrame) -> DataFrame:
     """
     valued = distinct_orders(orders, "subtotal").select(or_zero("subtotal").cast(AMOUNT).alias("x"))
     return (
-        match_bands(valued, bands, "x", "tasa")
+        locate_in_bands(valued, bands, "x")
         .groupBy("floor_edge", "matches")
         .agg(
             F.count("*").alias("order_count"),
@@ -66,9 +66,9 @@ def subtotal_quantiles(
     orders: DataFrame, percentiles: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of the subtotal per month, from sketches that are merged across tasks."""
-    priced = distinct_orders(orders, "fec_orden", "subtotal").dropna()
+    priced = distinct_orders(orders, MONTH, "subtotal").dropna()
     shares = [percentile / 100 for percentile in percentiles]
-    monthly = priced.groupBy(month_of(F.col("fec_orden")).alias(MONTH)).agg(
+    monthly = priced.groupBy(MONTH).agg(
         F.count("*").alias("order_count"),
         F.percentile_approx("subtotal", shares, round(1 / rank_error)).alias("quantiles"),
     )

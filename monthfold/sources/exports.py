@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_rows
 from monthfold.settings import SHUFFLE_PARTITIONS
-from monthfold.sources.literals import literal_rows
 from monthfold.sources.store import Store
 
 # Spark numbers its files with five digits, so more than this would not sort by name.

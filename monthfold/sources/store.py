@@ -36,6 +36,7 @@ logger = logging.getLogger(__name__)
 Partitioning = Column | str | None
 
 _SLOT = "slot"
+_SLOTS = f"{_SLOT}=*"
 _PARALLEL_WRITES = 8
 
 
@@ -68,7 +69,7 @@ class Table:
         return self.only(self.partitions - self.only(partitions).partitions)
 
     def select(self, columns: Sequence[str]) -> "Table":
-        """The same files showing fewer columns, so that one write can fill several tables."""
+        """The same files without the columns that only served to sort the rows into tables."""
         return Table(StructType([self.schema[name] for name in columns]), self.parts, self.key)
 
     def followed_by(self, later: "Table", key: Sequence[str] = ()) -> "Table":
@@ -153,7 +154,7 @@ class Release(Snapshot):
             return Table(rows.schema, (Part(folder.name),))
         slot = F.col(by) if isinstance(by, str) else by
         rows.withColumn(_SLOT, slot).write.partitionBy(_SLOT).parquet(folder.path)
-        slots = folder.names(f"{_SLOT}=*")
+        slots = folder.names(_SLOTS)
         return Table(rows.schema, tuple(Part(f"{folder.name}/{s}", _slot_value(s)) for s in slots))
 
     def create(self, name: str, schema: str) -> None:
@@ -295,8 +296,11 @@ class Store:
         They include those of a release that is still being written, so expire them by age.
         """
         tables = self.snapshot()._tables.values()
-        used = {part.folder.split("/")[0] for table in tables for part in table.parts}
-        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
+        used = {part.folder for table in tables for part in table.parts}
+        divided = {folder.split("/")[0] for folder in used if "/" in folder}
+        slots = {f"{top}/{slot}" for top in divided for slot in self._data.child(top).names(_SLOTS)}
+        unused = {*self._data.names(), *slots} - divided - used
+        return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
 
 
 def _described(schema: dict, parts: list, key: list) -> Table:

@@ -2,5 +2,5 @@
 
 Each job takes a streaming DataFrame and a store, and returns the running query. It applies the
 same calculations as its batch counterpart. None uses a watermark, because money is owed however
-late a row arrives.
+late a row arrives. Restart a job to make it see changes to the tables at rest, such as rates.
 """

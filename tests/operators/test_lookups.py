@@ -3,7 +3,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from monthfold.operators.error_log import failed_lookups
-from monthfold.operators.lookups import band_lookup, key_lookup, list_lookup, match_bands
+from monthfold.operators.lookups import band_lookup, key_lookup, list_lookup, locate_in_bands
 from monthfold.settings import INLINE_BANDS
 from tests.support import bag, frame, physical_plan
 
@@ -69,14 +69,15 @@ def test_band_matching_agrees_with_trying_every_band(spark, either_band_strategy
     bands = frame(spark, BANDS, [(low, high, f"{low}..{high}") for low, high in edges])
     values = spark.range(-10, 11).selectExpr("CAST(id / 2 AS DECIMAL(18,2)) AS x")
 
-    matched = match_bands(values, bands, "x", "label").collect()
+    located = locate_in_bands(values, bands, "x")
+    matched = band_lookup(located, bands, on="x", value="label", into="match").collect()
 
     assert len(matched) == 21
     for row in matched:
         holding = [f"{low}..{high}" for low, high in edges if low <= row.x <= high]
         assert row.matches == len(holding)
         assert row.floor_edge == max((low for low, _ in edges if low <= row.x), default=None)
-        assert row.matches != 1 or [row.match] == holding
+        assert row.match == (holding[0] if len(holding) == 1 else None)
 
 
 def test_a_short_band_table_costs_no_join_and_no_shuffle(spark):

@@ -10,23 +10,23 @@ RUN_DAY = date(2024, 7, 1)
 PERIODS = ["01-2024", "02-2024", "03-2024"]
 READING = "id_lectura numero_amarre rut_socio periodo consumo_agua consumo_luz"
 
-# A small marina: when each member joined; each berth's holder and its water and power in the
-# three periods; and the rating bands.
+# A small, made-up marina: when each member joined; each berth's holder and its water and power in
+# the three periods; and the rating bands.
 JOINED = {
-    "A": date(2000, 10, 12),
-    "B": date(2000, 9, 9),
-    "C": date(2000, 1, 8),
-    "D": date(2000, 5, 9),
-    "E": date(2000, 5, 9),
+    "4697572": date(2000, 10, 12),
+    "4545958": date(2000, 9, 9),
+    "4585539": date(2000, 1, 8),
+    "4674391": date(2000, 5, 9),
+    "4634678": date(2000, 5, 9),
 }
 BERTHS = {
-    1: ("A", [(10, 150), (20, 110), (7, 90)]),
-    2: ("B", [(40, 180), (30, 100), (17, 190)]),
-    3: ("C", [(4, 18), (3, 10), (7, 19)]),
-    4: ("D", [(45, 230), (35, 120), (70, 90)]),
-    5: ("E", [(50, 280), (60, 200), (70, 290)]),
-    6: ("B", [(14, 80), (13, 101), (17, 99)]),
-    7: ("E", [(60, 150), (90, 190), (70, 200)]),
+    1: ("4697572", [(10, 150), (20, 110), (7, 90)]),
+    2: ("4545958", [(40, 180), (30, 100), (17, 190)]),
+    3: ("4585539", [(4, 18), (3, 10), (7, 19)]),
+    4: ("4674391", [(45, 230), (35, 120), (70, 90)]),
+    5: ("4634678", [(50, 280), (60, 200), (70, 290)]),
+    6: ("4545958", [(14, 80), (13, 101), (17, 99)]),
+    7: ("4634678", [(60, 150), (90, 190), (70, 200)]),
 }
 BANDS = [
     (0, 300, "NORMAL"),
@@ -58,14 +58,16 @@ def marina(extracts):
 def test_a_period_worked_out_by_hand(marina, store, any_size):
     assert summary.run(marina(), store, "02-2024", RUN_DAY).published
 
-    # D is above the mean per reading, 154.57, though below the mean per member.
-    assert sorted(store.read("summaries").drop("periodo").collect()) == [
-        ("A", 23, 1, 1, 130, "Menor al promedio"),
-        ("B", 23, 1, 2, 244, "Mayor al promedio"),
-        ("C", 24, 1, 1, 13, "Menor al promedio"),
-        ("D", 24, 1, 1, 155, "Mayor al promedio"),
-        ("E", 24, 1, 2, 540, "Mayor al promedio"),
-    ]
+    # 155 is above the mean per reading, 154.57, though below the mean per member.
+    assert bag(store.read("summaries").drop("periodo")) == bag(
+        [
+            ("4697572", 23, 1, 1, 130, "Menor al promedio"),
+            ("4545958", 23, 1, 2, 244, "Mayor al promedio"),
+            ("4585539", 24, 1, 1, 13, "Menor al promedio"),
+            ("4674391", 24, 1, 1, 155, "Mayor al promedio"),
+            ("4634678", 24, 1, 2, 540, "Mayor al promedio"),
+        ]
+    )
     assert bag(store.read("ratings"), "rating") == {("NORMAL",): 4, ("SUPER EXCESO",): 1}
     assert store.read("errors").isEmpty()
 
@@ -87,29 +89,29 @@ def test_other_periods_and_one_without_readings(marina):
 def test_reissuing_logs_repeats_and_adds_only_new_members(marina, store):
     summary.run(marina(), store, "02-2024", RUN_DAY)
     before = contents(store, "summaries", "ratings")
-    grown = marina({**JOINED, "F": RUN_DAY})
+    grown = marina({**JOINED, "new": RUN_DAY})
 
     for _ in range(2):
         summary.run(grown, store, "02-2024", date(2030, 1, 1), user="batch")
 
     for table, rows in contents(store, "summaries", "ratings").items():
-        assert rows >= before[table] and [row[0] for row in rows - before[table]] == ["F"]
+        assert rows >= before[table] and [row[0] for row in rows - before[table]] == ["new"]
     log = store.read("errors")
     assert sorted(row.error_id for row in log.collect()) == list(range(1, 12))
-    assert log.where("rut_socio = 'F'").select("run_user", "description").collect() == [
-        ("batch", "Resumen socio F en el periodo 02-2024 ya ha sido emitido")
+    assert log.where("rut_socio = 'new'").select("run_user", "description").collect() == [
+        ("batch", "Resumen socio new en el periodo 02-2024 ya ha sido emitido")
     ]
 
 
 def test_a_member_without_a_joining_date_blocks_the_period(marina, store):
-    run = summary.run(marina({**JOINED, "F": None}), store, "02-2024", RUN_DAY)
+    run = summary.run(marina({**JOINED, "new": None}), store, "02-2024", RUN_DAY)
     assert run.problem.startswith("1 member") and run.detail.count() == 6
     assert store.snapshot().names == []
 
 
 def test_a_failing_period_is_listed_skipped_and_retried(marina, store):
     assert summary.backfill(marina(rating_bands=[(0, 600, "OK")]), store, RUN_DAY) == ["03-2024"]
-    assert bag(store.read("failures"), "rut_socio", "periodo") == {("E", "03-2024"): 1}
+    assert bag(store.read("failures"), "rut_socio", "periodo") == {("4634678", "03-2024"): 1}
     assert bag(store.read("ratings"), "periodo") == {("01-2024",): 5, ("02-2024",): 5}
 
     assert summary.backfill(marina(), store, RUN_DAY) == []
@@ -129,9 +131,10 @@ def test_new_bands_replace_the_ratings_only_if_they_rate_everyone(marina, store)
 
 def test_sql_functions_take_constants_and_unknown_values(spark, marina):
     register_marina_functions(marina())
-    calls = """berth_count('E'), member_consumption('B', '02-2024'), period_mean('02-2024'),
-               berth_count(NULL), member_consumption('B', '2-2024'), period_mean('04-2024')"""
-    assert spark.sql(f"SELECT {calls}").first() == (2, 244, 1082 / 7, 0, 0, 0)
+    calls = """berth_count('4634678'), berth_count(NULL),
+               member_consumption('4545958', '02-2024'), member_consumption('4545958', '2-2024'),
+               period_mean('02-2024'), period_mean('04-2024')"""
+    assert spark.sql(f"SELECT {calls}").first() == (2, 0, 244, 0, 1082 / 7, 0)
 
 
 def test_a_rejected_parent_takes_its_children_with_it(extracts, store):

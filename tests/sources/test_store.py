@@ -88,6 +88,7 @@ def test_replacing_partitions_empties_those_without_rows_and_keeps_the_rest(stor
         new = rows(("06/2023", 2), (None, 2), ("not listed", 2))
         release.replace_partitions("a", new, "key", ["06/2023", None, "emptied"])
     assert bag(store.read("a")) == bag([("06/2023", 2), (None, 2), ("kept", 1)])
+    assert len(store.superseded()) == 4
 
 
 def test_upserts_write_only_their_rows_and_are_compacted_in_time(store, rows):
