@@ -1,4 +1,4 @@
-"""A ready-made run of the close. Outputs go to a new folder in the shared folder."""
+"""A ready-made run of the close. It publishes into a scratch folder."""
 
 from datetime import date
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthfold.plans.close.month_end import JOBS, CloseParameters, close_month
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.folders import OwnFolder
-from monthfold.sources.scratch import shared_folder
+from monthfold.sources.scratch import scratch_folder
 
 PARAMETERS = CloseParameters(
     sales_period="062023",
@@ -22,7 +21,7 @@ PARAMETERS = CloseParameters(
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the month in two sittings, stopping after the second job, and return the record."""
-    source, output_dir = Extracts(spark, data_dir), OwnFolder(shared_folder(spark), "close").path
+    source, output_dir = Extracts(spark, data_dir), scratch_folder(spark, "close").path
     close_month(source, output_dir, PARAMETERS, only=JOBS[:2])
     record = close_month(source, output_dir, PARAMETERS)
     return record.select("job", "output", "published", "row_count")

@@ -1,11 +1,11 @@
-"""Ready-made runs of the credit cap. Each run publishes into a new store."""
+"""Ready-made runs of the credit cap. Each run publishes into a trial store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.plans.credit import cap
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Store
+from monthfold.sources.store import trial_store
 
 
 def credit_cap_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,17 +14,17 @@ def credit_cap_update(spark: SparkSession, data_dir: str) -> DataFrame:
     opens = F.col("sentencia") <= 0
     opening = cap.opening_table(requests.where(opens))
     customers = cap.apply_statement(opening, requests.where(~opens))
-    return Store.fresh(spark, "credit").replace(cap.CUSTOMERS, customers.drop("times_capped"))
+    return trial_store(spark, "credit").replace(cap.CUSTOMERS, customers.drop("times_capped"))
 
 
 def credit_cap_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the statements one after another, each under the cap that the earlier ones leave."""
     requests = Extracts(spark, data_dir).table("credito_cambio")
-    return cap.replay(Store.fresh(spark, "credit"), requests)
+    return cap.replay(trial_store(spark, "credit"), requests)
 
 
 def credit_cap_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cap that each statement met, if any, and how many limits it lowered."""
-    store = Store.fresh(spark, "credit")
+    store = trial_store(spark, "credit")
     cap.replay(store, Extracts(spark, data_dir).table("credito_cambio"))
     return store.read(cap.CAPS)

@@ -1,4 +1,4 @@
-"""Ready-made runs of the hotel jobs and reports. Each run publishes into a new store."""
+"""Ready-made runs of the hotel jobs and reports. Each run publishes into a trial store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from monthfold.functions.periods import MONTH, PeriodStyle
 from monthfold.plans.hotel import billing, points, reports
 from monthfold.plans.monthly import ERRORS, computed_detail
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Store
+from monthfold.sources.store import trial_store
 
 PERIOD = "08/2023"
 EXCHANGE_RATE = 840
@@ -16,19 +16,19 @@ EXCHANGE_RATE = 840
 
 def guest_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hotel job for August 2023 at 840 to the dollar: every guest's bills."""
-    run = billing.run(Extracts(spark, data_dir), Store.fresh(spark, "hotel"), EXCHANGE_RATE, PERIOD)
+    run = billing.run(Extracts(spark, data_dir), trial_store(spark, "hotel"), EXCHANGE_RATE, PERIOD)
     return run.detail.select(*billing.BILL_COLUMNS)
 
 
 def guest_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the points that each bill of August 2023 earns."""
     earned = points.loyalty_points(month_bills(spark, data_dir))
-    return Store.fresh(spark, "hotel").replace(points.POINTS, earned).drop(MONTH)
+    return trial_store(spark, "hotel").replace(points.POINTS, earned).drop(MONTH)
 
 
 def guest_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the points of August 2023 into a table keyed by guest, and then merge them again."""
-    store = Store.fresh(spark, "hotel")
+    store = trial_store(spark, "hotel")
     earned = store.replace(points.POINTS, points.loyalty_points(month_bills(spark, data_dir)))
     points.merge_guest_points(store, earned)
     return points.merge_guest_points(store, earned)
@@ -37,12 +37,12 @@ def guest_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def guest_billing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log of August 2023's bills whose agency or consumption was not found."""
     errors = billing.JOB.numbered_errors(month_bills(spark, data_dir))
-    return Store.fresh(spark, "hotel").replace(ERRORS, errors).drop(MONTH)
+    return trial_store(spark, "hotel").replace(ERRORS, errors).drop(MONTH)
 
 
 def guest_billing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bills of every checkout month, and sum revenue and discounts by agency."""
-    store = Store.fresh(spark, "hotel-history")
+    store = trial_store(spark, "hotel-history")
     billing.backfill(Extracts(spark, data_dir), store, EXCHANGE_RATE)
     amounts = ("subtotal", "agency_discount", "total")
     return (

@@ -1,4 +1,4 @@
-"""Ready-made runs of the marina jobs and reports. Each run publishes into a new store."""
+"""Ready-made runs of the marina jobs and reports. Each run publishes into a trial store."""
 
 from datetime import date
 from functools import reduce
@@ -12,7 +12,7 @@ from monthfold.operators.joins import attach_aggregates
 from monthfold.plans.marina import band_fit, estimates, load, readings, reports, summary
 from monthfold.plans.monthly import ERRORS
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Store
+from monthfold.sources.store import trial_store
 
 PERIOD = "02-2024"
 RUN_DAY = date(2024, 7, 1)
@@ -22,19 +22,19 @@ SECOND_BATCH_FROM = date(2023, 9, 15)
 
 def member_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the marina job for February 2024: each member's boats, berths and consumption."""
-    run = summary.run(Extracts(spark, data_dir), Store.fresh(spark, "marina"), PERIOD, RUN_DAY)
+    run = summary.run(Extracts(spark, data_dir), trial_store(spark, "marina"), PERIOD, RUN_DAY)
     return run.detail.select(*summary.SUMMARY_COLUMNS)
 
 
 def member_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each member's consumption in February 2024, storing the ratings if all have one."""
-    run = summary.store_ratings(Extracts(spark, data_dir), Store.fresh(spark, "marina"), PERIOD)
+    run = summary.store_ratings(Extracts(spark, data_dir), trial_store(spark, "marina"), PERIOD)
     return run.detail.select(*summary.RATING_COLUMNS, F.col("rating_status").alias("status"))
 
 
 def member_summary_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue January 2024 once and February twice, and return the log of what was repeated."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "marina")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "marina")
     store.create({ERRORS: summary.LOG_SCHEMA})
     for period in ("01-2024", PERIOD, PERIOD):
         summary.run(source, store, period, RUN_DAY, user="batch")
@@ -43,7 +43,7 @@ def member_summary_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issue every period, each all or nothing, and report how each one went."""
-    store = Store.fresh(spark, "marina")
+    store = trial_store(spark, "marina")
     summary.backfill(Extracts(spark, data_dir), store, RUN_DAY)
     tried, issued = map(store.snapshot().read, (summary.PERIODS, summary.SUMMARIES))
     return attach_aggregates(tried, issued, ["periodo"], stored=F.count("*"))
@@ -51,7 +51,7 @@ def member_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marina_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four marina tables, and count their stored and quarantined rows by outcome."""
-    store = Store.fresh(spark, "marina-tables")
+    store = trial_store(spark, "marina-tables")
     load.load(Extracts(spark, data_dir), store)
     snapshot, outcomes = store.snapshot(), []
     for name in load.DEFINITIONS:
@@ -63,7 +63,7 @@ def marina_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert two batches of readings into a keyed table, and tell what became of the second."""
-    store = Store.fresh(spark, "readings")
+    store = trial_store(spark, "readings")
     for batch in _two_batches(spark, data_dir):
         with store.release() as release:
             decided = readings.insert_readings(release, batch)
@@ -72,7 +72,7 @@ def reading_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two batches of readings so that the latest values stand, showing each correction."""
-    store = Store.fresh(spark, "readings")
+    store = trial_store(spark, "readings")
     for batch in _two_batches(spark, data_dir):
         readings.merge_corrections(store, batch)
     return store.read(readings.CORRECTED).drop("first_id", "first_usage")
@@ -80,7 +80,7 @@ def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def berth_count_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class members by their number of berths, and store a log of those that no band fits."""
-    with Store.fresh(spark, "berth-classes").release() as release:
+    with trial_store(spark, "berth-classes").release() as release:
         release.replace("classes", reports.berth_classes(Extracts(spark, data_dir)))
         classes = release.read("classes")
         routines = {"berth_class": "BERTH_CLASS"}

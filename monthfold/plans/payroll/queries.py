@@ -1,4 +1,4 @@
-"""Ready-made runs of the payroll and its reports. Each run publishes into a new store."""
+"""Ready-made runs of the payroll and its reports. Each run publishes into a trial store."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from monthfold.plans.payroll.rules import ALL_EMPLOYEES, WITH_SALES, PayRules
 from monthfold.plans.staff.table import apply_changes, employed
 from monthfold.sources.exports import export_sorted, read_export
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Store
+from monthfold.sources.store import trial_store
 
 PERIOD = "062022"
 MONTHS = [PeriodStyle.COMPACT.parse(PERIOD)]
@@ -40,7 +40,7 @@ def pay_ratings_all_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 def payroll_with_sales_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first payroll's error log for June 2022, numbered in order of person id."""
     errors = pay.job(WITH_SALES).numbered_errors(month_pay(spark, data_dir, WITH_SALES))
-    return Store.fresh(spark, "payroll").replace(ERRORS, errors).drop(MONTH)
+    return trial_store(spark, "payroll").replace(ERRORS, errors).drop(MONTH)
 
 
 def payroll_all_employees_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,20 +52,20 @@ def payroll_all_employees_errors(spark: SparkSession, data_dir: str) -> DataFram
         .transform(pay.with_education_rate, source, ALL_EMPLOYEES)
     )
     errors = pay.job(ALL_EMPLOYEES).numbered_errors(rated)
-    return Store.fresh(spark, "payroll").replace(ERRORS, errors).drop(MONTH)
+    return trial_store(spark, "payroll").replace(ERRORS, errors).drop(MONTH)
 
 
 def payroll_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first payroll for June 2022 as files in order of person id, and read it back."""
     lines = month_pay(spark, data_dir, WITH_SALES).select("run_empleado", "name", "gross")
-    store = Store.fresh(spark, "payroll")
+    store = trial_store(spark, "payroll")
     export_sorted(store, "export", lines, order=["run_empleado"])
     return read_export(store, "export")
 
 
 def payroll_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the second payroll for every month of the sales history."""
-    store = Store.fresh(spark, "payroll-history")
+    store = trial_store(spark, "payroll-history")
     pay.backfill(Extracts(spark, data_dir), store)
     columns = (MONTH, "run_empleado", "sales", "tenure_allowance", "commission", "gross")
     return computed_detail(store).select(*columns)
@@ -106,10 +106,10 @@ def month_pay(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
-    run = pay.run(Extracts(spark, data_dir), Store.fresh(spark, "payroll"), PERIOD, rules=rules)
+    run = pay.run(Extracts(spark, data_dir), trial_store(spark, "payroll"), PERIOD, rules=rules)
     return run.detail.select(*pay.PAY_COLUMNS)
 
 
 def _ratings(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
     ratings = rate_pay(month_pay(spark, data_dir, rules), rules)
-    return Store.fresh(spark, "payroll").replace(RATINGS, ratings).drop(MONTH)
+    return trial_store(spark, "payroll").replace(RATINGS, ratings).drop(MONTH)

@@ -1,4 +1,4 @@
-"""Ready-made runs of the sales jobs and reports. Each run publishes into a new store."""
+"""Ready-made runs of the sales jobs and reports. Each run publishes into a trial store."""
 
 from datetime import date
 from functools import reduce
@@ -14,32 +14,32 @@ from monthfold.plans.sales import commissions, forecast, reports, stores
 from monthfold.plans.sales.commissions import TOTALS
 from monthfold.plans.sales.orders import number_orders
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Store
+from monthfold.sources.store import trial_store
 
 PERIOD = "062023"
 
 
 def order_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sales job for June 2023: the allowance and commission of every order."""
-    run = commissions.run(Extracts(spark, data_dir), Store.fresh(spark, "sales"), PERIOD)
+    run = commissions.run(Extracts(spark, data_dir), trial_store(spark, "sales"), PERIOD)
     return run.detail.select(*commissions.DETAIL_COLUMNS)
 
 
 def seller_commission_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what each seller is owed for June 2023."""
     totals = commissions.seller_totals(_detail(spark, data_dir))
-    return Store.fresh(spark, "sales").replace(TOTALS, totals).drop(MONTH)
+    return trial_store(spark, "sales").replace(TOTALS, totals).drop(MONTH)
 
 
 def order_commission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log of June 2023's lookups that fell back to a default."""
     errors = commissions.JOB.numbered_errors(_detail(spark, data_dir))
-    return Store.fresh(spark, "sales").replace(ERRORS, errors).drop(MONTH)
+    return trial_store(spark, "sales").replace(ERRORS, errors).drop(MONTH)
 
 
 def commission_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a month twice and then an empty month into one store, counting what readers find."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "sales")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "sales")
     counts = []
     for run, period in enumerate([PERIOD, PERIOD, "011990"], start=1):
         commissions.run(source, store, period)
@@ -52,7 +52,7 @@ def commission_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commission_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the commissions of the whole history by month, and sum them by month and seller."""
-    store = Store.fresh(spark, "sales-history")
+    store = trial_store(spark, "sales-history")
     commissions.backfill(Extracts(spark, data_dir), store)
     failures = sum(failed(lookup).cast("int") for lookup in commissions.ROUTINES)
     return (
@@ -69,7 +69,7 @@ def commission_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_totals_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add June 2023 to the totals stored for May, for the sellers who have one."""
-    store = Store.fresh(spark, "seller-totals")
+    store = trial_store(spark, "seller-totals")
     may = _detail(spark, data_dir, "052023")
     commissions.add_to_seller_totals(store, may, batch="052023", insert_missing=True)
     before = store.read(TOTALS).alias("before")
@@ -84,7 +84,7 @@ def seller_totals_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's store or the lookup that failed for it, and whether the table was published."""
-    run = stores.publish_orders_with_stores(Extracts(spark, data_dir), Store.fresh(spark, "stores"))
+    run = stores.publish_orders_with_stores(Extracts(spark, data_dir), trial_store(spark, "stores"))
     return run.detail.drop("id_empleado").withColumn("published", F.lit(run.published))
 
 
@@ -96,7 +96,7 @@ def assign_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_total_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand total of sales after every daily load; the latest is stored as a one-row table."""
-    with Store.fresh(spark, "sales-total").release() as release:
+    with trial_store(spark, "sales-total").release() as release:
         release.replace("loads", reports.totals_by_load(Extracts(spark, data_dir).table("orden")))
         loads = release.read("loads")
         latest = F.max_by("grand_total", "fecha_carga").alias("grand_total")

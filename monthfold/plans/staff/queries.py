@@ -1,4 +1,4 @@
-"""Ready-made runs of the staff jobs and reports. Each run publishes into a new store."""
+"""Ready-made runs of the staff jobs and reports. Each run publishes into a trial store."""
 
 from datetime import date
 from decimal import Decimal
@@ -11,12 +11,12 @@ from monthfold.operators.joins import attach_scalar
 from monthfold.operators.statements import DELETE, INSERT, UPDATE, changes_between
 from monthfold.plans.staff import audit, history, table
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Store
+from monthfold.sources.store import trial_store
 
 
 def employee_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the staff table, with its audit tables and headcount."""
-    staff = table.merge_feed(Store.fresh(spark, "staff"), *_staff_and_feed(spark, data_dir))
+    staff = table.merge_feed(trial_store(spark, "staff"), *_staff_and_feed(spark, data_dir))
     return staff.select("id_empleado", "nombre", "sueldo_base", "last_seq")
 
 
@@ -44,7 +44,7 @@ def employee_leaver_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_view_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route hires entered through the team view to the team and player tables, and list both."""
-    store = Store.fresh(spark, "teams")
+    store = trial_store(spark, "teams")
     table.insert_through_team_view(store, Extracts(spark, data_dir).table("empleado_cambio"))
     teams, players = map(store.snapshot().read, table.TEAM_VIEW)
     return (
@@ -59,7 +59,7 @@ def salary_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     salary = F.col("sueldo_base")
     hired_then = F.col("fecha_contrato").between(date(2010, 1, 1), date(2020, 12, 31))
     staff, changes = table.update_staff(
-        Store.fresh(spark, "staff"),
+        trial_store(spark, "staff"),
         Extracts(spark, data_dir).table("empleado"),
         (salary < 400_000) & hired_then,
         {"sueldo_base": apply_rate(salary, F.lit(Decimal("1.045")))},
@@ -75,7 +75,7 @@ def salary_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpaid_employee_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the employees whose salary is zero, and list who went, who stayed and how many."""
-    store = Store.fresh(spark, "staff")
+    store = trial_store(spark, "staff")
     staff = Extracts(spark, data_dir).table("empleado")
     kept, changes = table.delete_staff(store, staff, F.col("sueldo_base") == 0)
     deleted = changes.select("antes.*", F.lit("DELETED").alias("outcome"))
@@ -90,7 +90,7 @@ def headcount_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     opening, recounted = F.isnull("id_sentencia"), F.col("inserts") + F.col("deletes") > 0
     latest = F.max(F.struct("id_sentencia", "headcount"))["headcount"]
     stored = counts.where(opening | recounted).agg(or_zero(latest).alias("headcount"))
-    Store.fresh(spark, "staff").replace(table.HEADCOUNT, stored)
+    trial_store(spark, "staff").replace(table.HEADCOUNT, stored)
     return counts.where(recounted)
 
 
@@ -132,5 +132,5 @@ def _staff_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def _record(spark: SparkSession, data_dir: str, op: str) -> DataFrame:
     feed = Extracts(spark, data_dir).table("empleado_cambio")
-    with Store.fresh(spark, "staff").release() as release:
+    with trial_store(spark, "staff").release() as release:
         return audit.record_changes(release, feed, [op])

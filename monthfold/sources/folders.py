@@ -66,4 +66,6 @@ class OwnFolder(Folder):
         self._files.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        # The file system only takes note of folders that exist.
+        self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)

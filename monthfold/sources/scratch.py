@@ -28,25 +28,33 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them back from there.
+def scratch_folder(spark: SparkSession, name: str) -> Folder:
+    """A new folder in the shared one.
 
-    This cuts the lineage and tells Spark their true size. The files last until the enclosing
-    `scratch_scope` ends or, outside one, until the application does.
+    It lasts until the enclosing `scratch_scope` ends or, outside one, until the application does.
     """
-    folder = OwnFolder(shared_folder(rows.sparkSession), "scratch")
-    rows.write.parquet(folder.path)
+    folder = OwnFolder(shared_folder(spark), name)
     made = _scope.get()
     if made is None:
         folder.remove_at_exit()
     else:
         made.append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch folder and read them back from there.
+
+    This cuts the lineage and tells Spark their true size.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'scratch').path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving the block, remove what `materialize` wrote inside it."""
+    """On leaving the block, remove the scratch folders that were made inside it."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from monthfold.operators.keyed import last_per_key, without_keys
 from monthfold.sources.folders import Folder, OwnFolder
-from monthfold.sources.scratch import shared_folder
+from monthfold.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -242,11 +242,6 @@ class Store:
         self._releases = Folder(spark, f"{self.path}/releases")
         self._data = Folder(spark, f"{self.path}/data")
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> "Store":
-        """A new, empty store in the cluster's shared folder."""
-        return cls(spark, OwnFolder(shared_folder(spark), name).path)
-
     def snapshot(self) -> Snapshot:
         """The newest release. Read several tables from one snapshot to have them agree."""
         name = self._releases.last_name("[0-9]*.json")
@@ -303,6 +298,11 @@ class Store:
         return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
 
 
+def trial_store(spark: SparkSession, name: str) -> Store:
+    """A new, empty store in scratch space, for outputs that need not outlive the application."""
+    return Store(spark, scratch_folder(spark, name).path)
+
+
 def _described(schema: dict, parts: list, key: list) -> Table:
     return Table(StructType.fromJson(schema), tuple(Part(*part) for part in parts), tuple(key))
 

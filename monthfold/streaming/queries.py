@@ -8,13 +8,13 @@ from monthfold.plans.sales.commissions import TOTALS
 from monthfold.plans.staff.audit import LOGS
 from monthfold.plans.staff.table import EVERYONE, HEADCOUNT, employed
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Store
+from monthfold.sources.store import trial_store
 from monthfold.streaming import marina, sales, staff
 
 
 def stream_order_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allowance and commission of every dated order, worked out as orders arrive."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "sales-stream")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "sales-stream")
     sales.follow_commissions(source.stream("orden"), source, store).awaitTermination()
     return store.read(DETAIL).select(
         "mes", "anno", "id_orden", "run_empleado", "store", "allowance", "commission", "total"
@@ -23,14 +23,14 @@ def stream_order_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's commission total per month, kept current as orders arrive."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "sales-stream")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "sales-stream")
     sales.follow_seller_totals(source.stream("orden"), source, store).awaitTermination()
     return store.read(TOTALS)
 
 
 def stream_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day and in all, kept current as orders arrive."""
-    store = Store.fresh(spark, "sales-stream")
+    store = trial_store(spark, "sales-stream")
     sales.follow_sales_total(Extracts(spark, data_dir).stream("orden"), store).awaitTermination()
     days, overall = map(store.snapshot().read, (sales.DAILY_SALES, sales.GRAND_TOTAL))
     return stack("scope", {"DAY": days, "ALL": overall})
@@ -38,7 +38,7 @@ def stream_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all five audit tables, written as staff changes arrive."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "staff-stream")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
     staff.follow_audit(source.stream("empleado_cambio"), store).awaitTermination()
     snapshot = store.snapshot()
     return stack("audit_table", {name: snapshot.read(name) for name in LOGS}).select(
@@ -48,7 +48,7 @@ def stream_employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff table, kept current from its change stream."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "staff-stream")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
     feed, opening = source.stream("empleado_cambio"), source.table("empleado")
     staff.follow_staff(feed, opening, store).awaitTermination()
     return employed(store.read(EVERYONE))
@@ -56,7 +56,7 @@ def stream_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row headcount, kept current from the staff's change stream."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "staff-stream")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
     feed, opening = source.stream("empleado_cambio"), source.table("empleado")
     staff.follow_headcount(feed, opening, store).awaitTermination()
     return store.read(HEADCOUNT)
@@ -64,7 +64,7 @@ def stream_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_member_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's consumption and rating per period, kept current as readings arrive."""
-    source, store = Extracts(spark, data_dir), Store.fresh(spark, "marina-stream")
+    source, store = Extracts(spark, data_dir), trial_store(spark, "marina-stream")
     # An extract's files need not lie in order of arrival, so they are taken in as one batch.
     readings = source.stream("consumo", bytes_per_batch=None)
     marina.follow_consumption(readings, source, store).awaitTermination()
