@@ -10,9 +10,13 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
+from pkgutil import iter_modules
 
 from pyspark.errors import AnalysisException
 
+from monthfold import plans, streaming
 from monthfold.functions.periods import PeriodStyle
 from monthfold.plans.close.month_end import JOBS, CloseParameters, close_month
 from monthfold.plans.credit import cap
@@ -38,6 +42,9 @@ _STREAMS = ("commissions", "seller-totals", "sales", "audit", "staff", "headcoun
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    if args.command == "queries":
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in _ready_made().items()))
+        return 0
     logging.basicConfig(format="%(levelname)s: %(message)s")
     logging.getLogger("monthfold").setLevel(logging.INFO)
     spark = build_session(args.master)
@@ -126,6 +133,22 @@ def _follow(source: Extracts, store: Store, args: Namespace) -> bool:
     return True
 
 
+def _query(source: Extracts, store: Store, args: Namespace) -> bool:
+    store.replace(args.name, _ready_made()[args.name](source.spark, source.folder))
+    return True
+
+
+def _ready_made() -> dict[str, Callable]:
+    """The public functions of all `queries` modules that take just a session and a folder."""
+    modules = [f"{plans.__name__}.{m.name}" for m in iter_modules(plans.__path__) if m.ispkg]
+    return {
+        name: function
+        for module in [*modules, streaming.__name__]
+        for name, function in getmembers(import_module(f"{module}.queries"), isfunction)
+        if not name.startswith("_") and [*signature(function).parameters] == ["spark", "data_dir"]
+    }
+
+
 def _show(store: Store, args: Namespace) -> bool:
     snapshot = store.snapshot()
     if args.table in snapshot.names:
@@ -172,6 +195,9 @@ def _parser() -> ArgumentParser:
     command("marina-backfill", _backfill, "the same for the marina", today)
     command("load", _load, "load tables, files or changes", _option("what", choices=_LOADS))
     command("follow", _follow, "run a streaming job", _option("what", choices=_STREAMS), every)
+    name = _option("name", choices=_ready_made(), metavar="name")
+    command("query", _query, "store the result of a ready-made report or check", name)
+    commands.add_parser("queries", help="list the ready-made reports and checks")
 
     show = commands.add_parser("show", help="list a store's tables, or print one")
     show.add_argument("table", nargs="?")

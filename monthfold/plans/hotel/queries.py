@@ -11,6 +11,7 @@ from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import trial_store
 
 PERIOD = "08/2023"
+MONTHS = [PeriodStyle.SLASHED.parse(PERIOD)]
 EXCHANGE_RATE = 840
 
 
@@ -22,21 +23,21 @@ def guest_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the points that each bill of August 2023 earns."""
-    earned = points.loyalty_points(month_bills(spark, data_dir))
+    earned = points.loyalty_points(_bills(spark, data_dir))
     return trial_store(spark, "hotel").replace(points.POINTS, earned).drop(MONTH)
 
 
 def guest_points_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the points of August 2023 into a table keyed by guest, and then merge them again."""
     store = trial_store(spark, "hotel")
-    earned = store.replace(points.POINTS, points.loyalty_points(month_bills(spark, data_dir)))
+    earned = store.replace(points.POINTS, points.loyalty_points(_bills(spark, data_dir)))
     points.merge_guest_points(store, earned)
     return points.merge_guest_points(store, earned)
 
 
 def guest_billing_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log of August 2023's bills whose agency or consumption was not found."""
-    errors = billing.JOB.numbered_errors(month_bills(spark, data_dir))
+    errors = billing.JOB.numbered_errors(_bills(spark, data_dir))
     return trial_store(spark, "hotel").replace(ERRORS, errors).drop(MONTH)
 
 
@@ -58,7 +59,7 @@ def guest_billing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guest_repeat_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guests whom the bills of August 2023 charge more than once for tours and consumption."""
-    return reports.repeat_charges(month_bills(spark, data_dir))
+    return reports.repeat_charges(_bills(spark, data_dir))
 
 
 def room_nights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,5 @@ def distinct_guests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_guests(Extracts(spark, data_dir).table("reserva"))
 
 
-def month_bills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bills of August 2023, computed but not stored."""
-    months = [PeriodStyle.SLASHED.parse(PERIOD)]
-    return billing.bill_guests(Extracts(spark, data_dir), months, EXCHANGE_RATE)
+def _bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.bill_guests(Extracts(spark, data_dir), MONTHS, EXCHANGE_RATE)

@@ -39,7 +39,7 @@ def pay_ratings_all_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_with_sales_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first payroll's error log for June 2022, numbered in order of person id."""
-    errors = pay.job(WITH_SALES).numbered_errors(month_pay(spark, data_dir, WITH_SALES))
+    errors = pay.job(WITH_SALES).numbered_errors(_detail(spark, data_dir, WITH_SALES))
     return trial_store(spark, "payroll").replace(ERRORS, errors).drop(MONTH)
 
 
@@ -57,7 +57,7 @@ def payroll_all_employees_errors(spark: SparkSession, data_dir: str) -> DataFram
 
 def payroll_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first payroll for June 2022 as files in order of person id, and read it back."""
-    lines = month_pay(spark, data_dir, WITH_SALES).select("run_empleado", "name", "gross")
+    lines = _detail(spark, data_dir, WITH_SALES).select("run_empleado", "name", "gross")
     store = trial_store(spark, "payroll")
     export_sorted(store, "export", lines, order=["run_empleado"])
     return read_export(store, "export")
@@ -87,7 +87,7 @@ def payroll_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_cost_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second payroll for June 2022 by store and seller status, with subtotals."""
-    return reports.cost_by_store(month_pay(spark, data_dir, ALL_EMPLOYEES))
+    return reports.cost_by_store(_detail(spark, data_dir, ALL_EMPLOYEES))
 
 
 def seller_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +100,7 @@ def late_order_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_adjustments(Extracts(spark, data_dir))
 
 
-def month_pay(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
-    """The pay detail of June 2022, computed but not stored."""
+def _detail(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
     return pay.pay_staff(Extracts(spark, data_dir), MONTHS, rules)
 
 
@@ -111,5 +110,5 @@ def _run(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
-    ratings = rate_pay(month_pay(spark, data_dir, rules), rules)
+    ratings = rate_pay(_detail(spark, data_dir, rules), rules)
     return trial_store(spark, "payroll").replace(RATINGS, ratings).drop(MONTH)

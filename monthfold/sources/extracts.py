@@ -39,7 +39,8 @@ class Extracts:
 
         A batch has at least one file. Without a limit it has all that are waiting.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would ignore a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         entry = f"{name}.parquet"

@@ -1,38 +1,9 @@
-import random
-
 import pytest
 
 from monthfold.plans.credit import cap
+from tests.cases import REQUEST, random_requests, replay_by_hand
 from tests.support import bag, frame, records
 
-REQUEST = "seq sentencia customer_id credit_limit"
-
-
-def random_requests(seed, statements=range(-1, 7)):
-    chance = random.Random(seed)
-    limits = [None, 0, -4, 2, 9, 11, 40, 60, 250, 300, 5000]
-    rows = [
-        (seq, chance.choice(statements), chance.randrange(6), chance.choice(limits))
-        for seq in range(45)
-    ]
-    return rows + rows[:5]
-
-
-def replay_by_hand(rows):
-    """Each customer's limit, last statement, last verdict and times capped; and each cap."""
-    customers, caps = {}, {}
-    for number in sorted({row[1] for row in rows}):
-        asked = {row[2]: row[3] for row in sorted(rows, key=lambda r: r[0]) if row[1] == number}
-        limits = {customer: state[0] for customer, state in customers.items()} | asked
-        positive = [limit for limit in limits.values() if limit and limit > 0]
-        top = 5 * min(positive) if positive and number > 0 else None
-        lowered = {customer for customer, limit in asked.items() if top and limit and limit > top}
-        for customer, limit in asked.items():
-            capped, times = customer in lowered, customers.get(customer, [0])[-1]
-            customers[customer] = (top if capped else limit, number, capped, times + capped)
-        caps[number] = (top, len(lowered))
-    return customers, caps
-
 
 def after_statement(spark, opening, changes):
     def requests(limits):

@@ -21,7 +21,7 @@ from monthfold.plans.sales.queries import order_amount_quantiles, seller_sales_f
 from monthfold.plans.sales.sql import ORDERS
 from monthfold.plans.seasons import project
 from tests.awkward import awkward_tables
-from tests.plans.test_marina import READING
+from tests.cases import READING
 from tests.support import assert_matches_sql, bag, frame, records, run_sql
 
 
@@ -131,6 +131,7 @@ def squared_error(groups):
 
 @given(cents=st.lists(st.integers(-5, 40) | st.integers(1, 10**9), max_size=14))
 @example(cents=[10**7 + step for step in (0, 1, 2, 50, 51, 52, 90, 91)] + [10**16])
+@example(cents=[100, 2202640, 2202650, 2237000, 10**8])
 @example(cents=[10**6, 10**6, 10**6 + 1])
 def test_fitted_ranges_are_within_a_tenth_of_the_best_possible(spark, cents):
     amounts = [Decimal(value) / 100 for value in cents]

@@ -4,11 +4,11 @@ import pytest
 
 from monthfold.plans.marina import load, readings, summary
 from monthfold.plans.sql_functions.catalog import register_marina_functions
+from tests.cases import READING
 from tests.support import bag, bands, codes, contents, frame, records
 
 RUN_DAY = date(2024, 7, 1)
 PERIODS = ["01-2024", "02-2024", "03-2024"]
-READING = "id_lectura numero_amarre rut_socio periodo consumo_agua consumo_luz"
 
 # A small, made-up marina: when each member joined; each berth's holder and its water and power in
 # the three periods; and the rating bands.

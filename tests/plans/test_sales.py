@@ -1,37 +1,14 @@
-from datetime import date, datetime
-from decimal import Decimal
+from datetime import date
 
 import pytest
 
 from monthfold import Store
 from monthfold.plans.sales import commissions, stores
-from tests.support import bag, bands, codes, contents, records
+from tests.cases import AT_REST, ORDERS
+from tests.support import bag, contents
 
 JUNE, JULY = date(2023, 6, 1), date(2023, 7, 1)
 
-ORDERS = records(
-    "id_orden fec_orden id_empleado subtotal",
-    (100, datetime(2023, 6, 1), 1, 10010),
-    (100, datetime(2023, 6, 1), 1, 10010),
-    (101, datetime(2023, 6, 30, 23, 59, 59), 1, 30000),
-    (102, datetime(2023, 6, 15), 2, None),
-    (103, datetime(2023, 7, 1), 1, 5000),
-    (104, datetime(2023, 6, 10), 3, 5000),
-)
-AT_REST = {
-    "empleado": records(
-        "id_empleado run_empleado id_tienda id_status",
-        (1, "1-9", "10", "1"),
-        (2, "2-7", "99", "1"),
-        (3, "3-5", "10", "9"),
-    ),
-    "catalogo": [
-        *codes("status", "nombre tasa", ("1", "SENIOR", Decimal("0.02"))),
-        *codes("tienda", "nombre", ("10", "Main St 1")),
-    ],
-    "tramo": bands("porcentaje_asignacion_orden", "tasa", (0, 20000, Decimal("0.05"))),
-}
-
 
 @pytest.fixture
 def source(extracts):

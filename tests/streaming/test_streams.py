@@ -1,5 +1,6 @@
 """Streams get shuffled deliveries with copies, are restarted, and have a batch replayed."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from monthfold.sources.folders import Folder
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.streaming import credit, hotel, marina, payroll, sales, sql, staff
 from tests.awkward import awkward_tables
-from tests.plans.test_credit import REQUEST, random_requests, replay_by_hand
+from tests.cases import REQUEST, random_requests, replay_by_hand
 from tests.support import assert_matches_sql, bag, bands, contents, deliver, records
 
 TABLES = awkward_tables(seed=1)
@@ -76,6 +77,25 @@ def test_sales_total(run, source, store):
     assert_matches_sql(overall, source.folder, f"SELECT order_count, total {totals} 'ALL'")
 
 
+def test_a_file_written_long_ago_still_counts_when_it_is_moved_in(extracts, store):
+    source = extracts(orden=[{"id_orden": 1, "subtotal": 1}])
+    folder = Path(source.folder, "orden.parquet")
+    sales.follow_sales_total(source.stream("orden"), store).awaitTermination()
+
+    deliver(folder, "orden", [{"id_orden": 2, "subtotal": 10}])
+    os.utime(max(folder.iterdir()), (10**9, 10**9))
+    sales.follow_sales_total(source.stream("orden"), store).awaitTermination()
+
+    assert store.read("grand_total").collect() == [(2, 11)]
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(source, store):
+    query = sales.follow_sales_total(source.stream("orden", bytes_per_batch=1), store)
+    query.awaitTermination()
+    assert store.snapshot().number == 3
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
 def test_audit_tables_equal_those_of_the_batch_job(spark, run, source, store, tmp_path):
     feed = in_three(TABLES["empleado_cambio"])
     run("empleado_cambio", feed, lambda changes: staff.follow_audit(changes, store))

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from monthfold.cli import main
-from tests.plans.test_sales import AT_REST, ORDERS
+from tests.cases import AT_REST, ORDERS
 
 
 @pytest.fixture
@@ -25,6 +25,7 @@ def run(extracts, store):
         ("marina-backfill", "summaries", 0),
         ("load staff-changes", "staff", 3),
         ("load credit-changes", "customers", 0),
+        ("query duplicate_keys", "duplicate_keys", 1),
         ("follow sales", "grand_total", 1),
     ],
 )

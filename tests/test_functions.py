@@ -46,8 +46,8 @@ def test_halves_go_away_from_zero(check):
 
 
 def test_a_product_just_under_a_half_is_not_nudged_over(check):
-    result = money.apply_rate(F.col(X), money.percent(F.lit(Decimal("49.999999"))))
-    check("decimal(28,2)", result, {1: 0})
+    result = money.apply_rate(F.col(X), money.percent(F.lit(Decimal("50.505050"))))
+    check("decimal(28,2)", result, {Decimal("0.99"): 0})
 
 
 def test_sums_differ_in_how_they_treat_null(spark):
