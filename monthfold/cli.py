@@ -29,14 +29,18 @@ from monthfold.plans.staff.table import merge_feed
 from monthfold.session import build_session
 from monthfold.sources import change_files, order_files
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.inbox import Inbox
+from monthfold.sources.schemas import SCHEMAS
 from monthfold.sources.store import Store
-from monthfold.streaming import marina, sales, staff
+from monthfold.streaming import credit, hotel, marina, payroll, sales, staff
 
 logger = logging.getLogger(__name__)
 
 _RULES = {"all-employees": ALL_EMPLOYEES, "with-sales": WITH_SALES}
 _LOADS = ("marina", "order-files", "change-files", "staff-changes", "credit-changes")
 _STREAMS = ("commissions", "seller-totals", "sales", "audit", "staff", "headcount", "readings")
+# These streams take their rows from an inbox.
+_INBOX_STREAMS = ("credit-cap", "points", "pay-ratings", "summaries")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -115,6 +119,7 @@ def _load(source: Extracts, store: Store, args: Namespace) -> bool:
 
 def _follow(source: Extracts, store: Store, args: Namespace) -> bool:
     target = {"store": store, "every": args.every}
+    inbox = Inbox(store.spark, args.inbox or f"{source.folder}/{args.what}")
     match args.what:
         case "commissions":
             query = sales.follow_commissions(source.stream("orden"), source, **target)
@@ -127,8 +132,16 @@ def _follow(source: Extracts, store: Store, args: Namespace) -> bool:
         case "staff" | "headcount":
             follow = staff.follow_staff if args.what == "staff" else staff.follow_headcount
             query = follow(source.stream("empleado_cambio"), source.table("empleado"), **target)
-        case _:
+        case "readings":
             query = marina.follow_consumption(source.stream("consumo"), source, **target)
+        case "credit-cap":
+            query = credit.follow_credit_cap(inbox.stream(SCHEMAS["credito_cambio"]), **target)
+        case "points":
+            query = hotel.follow_loyalty_points(inbox.stream(hotel.BILL_SCHEMA), **target)
+        case "pay-ratings":
+            query = payroll.follow_pay_ratings(inbox.stream(payroll.PAY_SCHEMA), **target)
+        case _:
+            query = marina.follow_summaries(inbox.stream(marina.SUMMARY_SCHEMA), source, **target)
     query.awaitTermination()
     return True
 
@@ -177,24 +190,26 @@ def _parser() -> ArgumentParser:
     rate = _option("--exchange-rate", required=True, type=_rate, help="per dollar")
     today = _option("--run-day", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD")
     month_end = _option("--run-day", type=date.fromisoformat, help="default: end of the period")
-    payroll = _option("--rules", choices=_RULES, default="all-employees")
-    payroll.add_argument("--transport", type=int, default=pay.TRANSPORT)
-    payroll.add_argument("--meal", type=int, default=pay.MEAL)
+    wages = _option("--rules", choices=_RULES, default="all-employees")
+    wages.add_argument("--transport", type=int, default=pay.TRANSPORT)
+    wages.add_argument("--meal", type=int, default=pay.MEAL)
     rerun = _option("--rerun", nargs="+", type=_period(PeriodStyle.DASHED), metavar="MM-YYYY")
     only = _option("--only", nargs="+", choices=JOBS, default=[*JOBS])
     every = _option("--every", help="keep running at this interval, such as '5 minutes'")
 
     command("sales", _run, "allowance and commission of a month's orders", compact)
     command("hotel", _run, "bills and points of a month's checkouts", slashed, rate)
-    command("payroll", _run, "a month's gross pay and ratings", compact, payroll, month_end)
+    command("payroll", _run, "a month's gross pay and ratings", compact, wages, month_end)
     command("marina", _run, "a period's member summaries", dashed, today)
     command("close", _close, "all four jobs for one month", dashed, rate, month_end, only)
     command("sales-backfill", _backfill, "sales for every month not stored yet", rerun)
     command("hotel-backfill", _backfill, "the same for the hotel", rerun, rate)
-    command("payroll-backfill", _backfill, "the same for the payroll", rerun, payroll)
+    command("payroll-backfill", _backfill, "the same for the payroll", rerun, wages)
     command("marina-backfill", _backfill, "the same for the marina", today)
     command("load", _load, "load tables, files or changes", _option("what", choices=_LOADS))
-    command("follow", _follow, "run a streaming job", _option("what", choices=_STREAMS), every)
+    stream = _option("what", choices=_STREAMS + _INBOX_STREAMS)
+    stream.add_argument("--inbox", help=f"for {', '.join(_INBOX_STREAMS)}; default: INPUT/<name>")
+    command("follow", _follow, "run a streaming job on an extract or an inbox", stream, every)
     name = _option("name", choices=_ready_made(), metavar="name")
     command("query", _query, "store the result of a ready-made report or check", name)
     commands.add_parser("queries", help="list the ready-made reports and checks")

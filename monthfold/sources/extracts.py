@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.sources.folders import Folder
+from monthfold.sources.inbox import file_stream
 from monthfold.sources.schemas import SCHEMAS
 
 # A stream works through a backlog in micro-batches of this size.
@@ -39,8 +40,7 @@ class Extracts:
 
         A batch has at least one file. Without a limit it has all that are waiting.
         """
-        # By default Spark would ignore a file that is a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        reader = file_stream(self.spark, SCHEMAS[name])
         if bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         entry = f"{name}.parquet"

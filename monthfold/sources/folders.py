@@ -39,14 +39,20 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all; raises FileExistsError if the name is taken."""
-        draft, target = self._entry(f".draft-{uuid.uuid4().hex}"), self._entry(name)
-        stream = self._files.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        if self._files.exists(self._entry(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+        if not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -3,7 +3,10 @@ from datetime import date
 import pytest
 
 from monthfold.cli import main
+from monthfold.sources.inbox import Inbox
+from monthfold.streaming import hotel, marina, payroll
 from tests.cases import AT_REST, ORDERS
+from tests.support import frame
 
 
 @pytest.fixture
@@ -61,6 +64,21 @@ def test_a_missing_input_is_reported(store, tmp_path, caplog, command):
     assert "Path does not exist" in caplog.text
 
 
+@pytest.mark.parametrize(
+    "stream, schema, row, table",
+    [
+        ("credit-cap", "credito_cambio", {"seq": 1, "sentencia": 0, "customer_id": 1}, "customers"),
+        ("points", hotel.BILL_SCHEMA, {"id_huesped": 1, "total": 1000}, "balances"),
+        ("pay-ratings", payroll.PAY_SCHEMA, {"gross": 500000}, "ratings"),
+        ("summaries", marina.SUMMARY_SCHEMA, {"rut_socio": "A", "periodo": "01-2024"}, "summaries"),
+    ],
+)
+def test_a_stream_takes_what_was_delivered(spark, run, store, tmp_path, stream, schema, row, table):
+    Inbox(spark, tmp_path / "inbox").deliver(frame(spark, schema, [row]))
+    assert run(f"follow {stream} --inbox {tmp_path}/inbox") == 0
+    assert store.read(table).count() == 1
+
+
 def test_show_lists_and_prints_tables(spark, store, capsys):
     store.replace("numbers", spark.range(41, 43))
     statuses = [main(["show", "--store", store.path, *table]) for table in ([], ["numbers"], ["x"])]
