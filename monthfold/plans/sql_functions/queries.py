@@ -12,16 +12,20 @@ def member_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's berths and consumption beside the mean reading, from January to April 2024."""
     source = Extracts(spark, data_dir)
     catalog.register_marina_functions(source)
+    periods = "'01-2024', '02-2024', '03-2024', '04-2024'"
+    # The mean is called once per period, so that members are not shuffled by just four values.
+    # Spark carries the filters, which remove no row, through the calls to the scan of readings.
     return spark.sql(
-        """
-        SELECT rut_socio, periodo,
-               berth_count(rut_socio) AS berths,
-               member_consumption(rut_socio, periodo) AS consumption,
-               period_mean(periodo) AS period_mean
-        FROM {members}
-        LATERAL VIEW explode(array('01-2024', '02-2024', '03-2024', '04-2024')) AS periodo
-        -- Said again as a filter, which Spark carries through the calls to the scan of readings.
-        WHERE periodo IN ('01-2024', '02-2024', '03-2024', '04-2024')
+        f"""
+        WITH means AS (
+            SELECT periodo, period_mean(periodo) AS period_mean
+            FROM explode(array({periods})) AS periods(periodo) WHERE periodo IN ({periods})),
+        holders AS (SELECT rut_socio, berth_count(rut_socio) AS berths FROM {{members}}),
+        monthly AS (SELECT *, explode(array({periods})) AS periodo FROM holders)
+        SELECT /*+ BROADCAST(means) */ rut_socio, periodo, berths,
+               member_consumption(rut_socio, periodo) AS consumption, period_mean
+        FROM monthly JOIN means USING (periodo)
+        WHERE periodo IN ({periods})
         """,
         members=source.table("socio"),
     )

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from monthfold.plans.hotel import billing, points
+from monthfold.plans.hotel import billing, points, reports
 from monthfold.plans.monthly import computed_detail
 from tests.support import bag, bands, codes, contents, records
 
@@ -88,6 +88,13 @@ def test_a_failed_rerun_keeps_the_month_as_it_was_published(source, no_band_for_
     assert contents(store, "detail", "points", "errors") == before
 
 
+def test_an_absurd_length_of_stay_breaks_no_report(source):
+    nights = reports.rooms_by_night(source)
+    assert bag(nights, "rooms", "revenue") == {(1, 110): 3 + 1 + 2 + 2}
+    months = reports.distinct_guests(source.table("reserva"))
+    assert bag(months) == bag([(AUGUST, 3, 2, 2), (SEPTEMBER, 1, 1, 2)])
+
+
 def test_several_bills_and_repeated_runs_give_one_row_per_guest(source, store):
     earned = points.loyalty_points(billing.bill_guests(source, [AUGUST], 840))
     for _ in range(2):
