@@ -52,13 +52,13 @@ def key_lookup(
             on, (F.col("_matches") * F.col("sharers")).alias("_matches"), "_match"
         )
     joined = join_skewed(rows, counted, [on], "left", keys_like=keys_like, no_larger_than=entries)
-    return _resolve(joined, into, default)
+    return _resolve(rows, joined, into, default)
 
 
 def list_lookup(rows: DataFrame, items: str, *, into: str, default: object = None) -> DataFrame:
     """Take the only element of an array column that holds a row's matches."""
     matched = rows.withColumns({"_matches": F.size(items), "_match": F.get(items, 0)})
-    return _resolve(matched, into, default)
+    return _resolve(rows, matched, into, default)
 
 
 def band_lookup(
@@ -71,7 +71,7 @@ def band_lookup(
     default: object = None,
 ) -> DataFrame:
     """Look up `value` in the band with `minimo <= on <= maximo`. Null lies in no band."""
-    return _resolve(_match_bands(rows, bands, on, value).drop("_floor_edge"), into, default)
+    return _resolve(rows, _match_bands(rows, bands, on, value), into, default)
 
 
 def locate_in_bands(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:
@@ -156,9 +156,10 @@ def _match_by_sweep(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:
     return join_skewed(rows, answers, [on], "left").withColumn("_matches", or_zero("_matches"))
 
 
-def _resolve(matched: DataFrame, into: str, default: object) -> DataFrame:
+def _resolve(rows: DataFrame, matched: DataFrame, into: str, default: object) -> DataFrame:
     matches = F.col("_matches")
     fallback = F.lit(default).cast(matched.schema["_match"].dataType)
     status = F.when(matches == 1, OK).when(matches > 1, TOO_MANY_ROWS).otherwise(NO_DATA_FOUND)
     found = F.when(matches == 1, F.col("_match")).otherwise(fallback)
-    return matched.withColumns({into: found, f"{into}_status": status}).drop("_matches", "_match")
+    added = {into: found, f"{into}_status": status}
+    return matched.withColumns(added).select(*dict.fromkeys([*rows.columns, *added]))

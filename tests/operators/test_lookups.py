@@ -80,6 +80,15 @@ def test_band_matching_agrees_with_trying_every_band(spark, either_band_strategy
         assert row.match == (holding[0] if len(holding) == 1 else None)
 
 
+def test_lookups_leave_the_other_columns_as_they_are(spark, either_band_strategy):
+    rows = frame(spark, "match string, x int", [("mine", 2)])
+    bands = frame(spark, BANDS, [(1, 3, "A")])
+    banded = band_lookup(rows, bands, on="x", value="label", into="a")
+    keyed = key_lookup(banded, bands, on="a", key="label", value="maximo", into="b")
+    assert keyed.columns == ["match", "x", "a", "a_status", "b", "b_status"]
+    assert keyed.collect() == [("mine", 2, "A", "OK", 3, "OK")]
+
+
 def test_a_short_band_table_costs_no_join_and_no_shuffle(spark):
     bands = frame(spark, BANDS, [(1, 3, "A")])
     plan = physical_plan(band_lookup(spark.range(9), bands, on="id", value="label", into="label"))
