@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from monthfold.functions.money import strict_sum
-from monthfold.operators.keyed import with_keys
+from monthfold.operators.keyed import narrowed
 
 
 def add_to_totals(
@@ -18,9 +18,12 @@ def add_to_totals(
     """
     if totals is None:
         return additions if insert_missing else additions.where("false")
-    if not insert_missing:
-        additions = with_keys(additions, totals, key)
-    touched = with_keys(totals.select(*additions.columns), additions, key)
-    amounts = [field for field in additions.schema if field.name not in key]
-    sums = [strict_sum(field.name).cast(field.dataType).alias(field.name) for field in amounts]
-    return touched.unionByName(additions).groupBy(*key).agg(*sums)
+    amounts = {name: kind for name, kind in additions.dtypes if name not in key}
+    stored = narrowed(totals, additions, key).select(*key, F.struct(*amounts).alias("_stored"))
+    before = F.col("_stored")
+    sums = {
+        name: (F.col(name) + F.when(before.isNull(), 0).otherwise(before[name])).cast(kind)
+        for name, kind in amounts.items()
+    }
+    matched = additions.join(stored, [*key], "left" if insert_missing else "inner")
+    return matched.withColumns(sums).select(*additions.columns)
