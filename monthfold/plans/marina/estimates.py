@@ -7,7 +7,7 @@ of its berth and member, blended with that of the berth; without a history, that
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_map
@@ -24,6 +24,8 @@ HOLDING = ["numero_amarre", "rut_socio"]
 
 # The berth's level counts as this many readings of a member who holds it.
 BERTH_WEIGHT = 0.5
+# Medians are taken from a histogram with this many cells per unit of logarithm.
+_CELLS = 1000
 
 
 @dataclass(frozen=True)
@@ -45,20 +47,21 @@ class UsageModel:
             .select(*HOLDING, period_month().alias("month"), F.log1p("usage").alias("log_use"))
             .where((month < F.lit(target)) & (F.year(month) > 0))
         )
-        seasons = dict(history.groupBy("month").agg(_sketched_median("log_use")).collect())
+        seasons = dict(_medians(history, "month", "log_use").collect())
         level = F.col("log_use") - literal_map(seasons, "date", "double")[month]
         # A holding has one reading per month at most, so its exact median is cheap.
         holdings = materialize(
             history.groupBy(*HOLDING).agg(F.median(level).alias("own"), F.count("*").alias("n"))
         )
+        weighted = (F.col("own") * F.col("n")).cast("decimal(18,9)")
         berths = (
             holdings.groupBy("numero_amarre")
-            .agg((F.sum(F.col("own") * F.col("n")) / F.sum("n")).alias("of_berth"))
+            .agg((F.sum(weighted).cast("double") / F.sum("n")).alias("of_berth"))
             .join(source.table("amarre"), "numero_amarre", "full")
             .select("numero_amarre", "of_berth", "letra_zona")
             .transform(materialize)
         )
-        zones = berths.groupBy("letra_zona").agg(_sketched_median("of_berth").alias("of_zone"))
+        zones = _medians(berths, "letra_zona", "of_berth").toDF("letra_zona", "of_zone")
         return cls(project(seasons, target), holdings, berths, zones)
 
     def estimate(self, rows: DataFrame) -> DataFrame:
@@ -88,5 +91,9 @@ def estimate_unread(source: Extracts, period: str) -> DataFrame:
     return UsageModel.fit(source, period).estimate(unread)
 
 
-def _sketched_median(column: str) -> Column:
-    return F.percentile_approx(column, 0.5, 1000)
+def _medians(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """Each group's median to within a cell: in bounded memory and, unlike a sketch, repeatable."""
+    cells = rows.groupBy(group, F.floor(F.col(value) * _CELLS)).agg(
+        F.min(value).alias("least"), F.count("*").alias("n")
+    )
+    return cells.groupBy(group).agg(F.percentile("least", 0.5, frequency=F.col("n")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.literals import literal_array
 from monthfold.functions.money import TOTAL, sum_or_zero
 from monthfold.functions.periods import MONTH
-from monthfold.operators.joins import attach_aggregates
+from monthfold.operators.joins import attach_aggregates, attach_scalar
 from monthfold.plans.sales.orders import distinct_orders, orders_dated
 from monthfold.plans.seasons import project
 from monthfold.sources.extracts import Extracts
@@ -38,22 +38,22 @@ def forecast_sales(orders: DataFrame, month: date) -> DataFrame:
     history = materialize(_monthly_activity(orders.where(F.col("fec_orden") < F.lit(month))))
     business = history.groupBy(MONTH).agg(F.sum("orders"), F.sum("sales")).collect()
     volumes = {day: count for day, count, _ in sorted(business)}
-    usual_size = sum(sales for _, _, sales in business) / max(1, sum(volumes.values()))
+    usual_size = float(sum(sales for _, _, sales in business)) / max(1, sum(volumes.values()))
     expected_volume = math.exp(project({day: math.log(n) for day, n in volumes.items()}, month))
 
-    weights = [MEMORY**age for age in reversed(range(len(volumes)))]
+    weights = [math.ceil(1000 * MEMORY**age) for age in reversed(range(len(volumes)))]
     weighted = [weight * volume for weight, volume in zip(weights, volumes.values(), strict=True)]
     index = F.array_position(literal_array([*volumes], "date"), F.col(MONTH)).cast("int") - 1
     sellers = history.groupBy("id_empleado").agg(
         F.min(index).alias("first"),
         F.max(index).alias("last"),
-        F.sum(F.col("orders") * F.get(literal_array(weights, "double"), index)).alias("recent"),
+        F.sum(F.col("orders") * F.get(literal_array(weights, "int"), index)).alias("recent"),
         F.sum("orders").alias("orders"),
         F.sum("sales").alias("sales"),
     )
 
     after_last = F.col("last") + 1
-    share = F.try_divide("recent", _sum_between(weighted, F.col("first"), after_last))
+    share = F.col("recent") / _sum_between(weighted, F.col("first"), after_last)
     # The more orders someone should have taken since their last, the likelier that they have left.
     missed = share * _sum_between([*volumes.values()], after_last, F.lit(len(volumes)))
     staying = (1 - LEAVING_RATE) ** (len(volumes) - after_last)
@@ -77,18 +77,19 @@ def forecast_against_actual(source: Extracts, month: date) -> DataFrame:
 
 
 def _monthly_activity(orders: DataFrame) -> DataFrame:
-    amount = F.col("monto_total_boleta").cast("double")
-    limit = orders.agg(F.exp(F.avg(F.log(F.abs(amount)))) * LARGEST_ORDER).scalar()
-    tamed = F.signum(amount) * F.least(F.abs(amount), F.col("limit"))
+    """Orders and sales per seller and month, in decimals, so that every run sums them alike."""
+    receipts = distinct_orders(orders, MONTH, "id_empleado", "monto_total_boleta")
+    amount, limit = F.col("monto_total_boleta"), F.col("limit")
+    typical = F.exp(F.avg(F.log(F.abs(amount)).cast("decimal(8,4)")))
+    tamed = F.when(amount > limit, limit).when(amount < -limit, -limit).otherwise(amount)
     return (
-        distinct_orders(orders, MONTH, "id_empleado", "monto_total_boleta")
-        .withColumn("limit", limit)
+        attach_scalar(receipts, "limit", receipts, (typical * LARGEST_ORDER).cast(TOTAL))
         .groupBy("id_empleado", MONTH)
-        .agg(F.count("*").alias("orders"), sum_or_zero(tamed).alias("sales"))
+        .agg(F.count("*").alias("orders"), sum_or_zero(tamed).cast(TOTAL).alias("sales"))
     )
 
 
-def _sum_between(values: list[float], start: Column, stop: Column) -> Column:
+def _sum_between(values: list[int], start: Column, stop: Column) -> Column:
     """`sum(values[start:stop])` for each row."""
-    before = literal_array([*accumulate(values, initial=0)], "double")
+    before = literal_array([*accumulate(values, initial=0)], "bigint")
     return F.get(before, stop) - F.get(before, start)

@@ -125,6 +125,17 @@ def test_estimates_ignore_leaks_and_the_months_they_are_for(extracts, use_from_m
     assert dict(found.collect()) == pytest.approx({1: 100, 3: 400, 4: 400, 5: 100})
 
 
+@pytest.mark.parametrize("query", [seller_sales_forecast, marina.reading_estimates])
+def test_estimates_are_the_same_to_the_last_digit_however_rows_are_split(
+    spark, sample_dir, configure, query
+):
+    usual = set(query(spark, sample_dir).collect())
+    configure(
+        {"spark.sql.shuffle.partitions": 13, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
+    assert set(query(spark, sample_dir).collect()) == usual
+
+
 def squared_error(groups):
     return sum(pvariance([math.log(value) for value in group]) * len(group) for group in groups)
 
