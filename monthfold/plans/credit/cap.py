@@ -99,6 +99,7 @@ def _replay_pass(
     in_order = Window.partitionBy("customer_id").orderBy("sentencia")
     history = materialize(limits.withColumn("replaced_by", F.lead("sentencia").over(in_order)))
 
+    # One row for each pair of statements at most, whatever the number of customers.
     spans = (
         history.where(F.col("credit_limit") > 0)
         .groupBy(F.when(current, F.col("sentencia")).alias("set_by"), "replaced_by")

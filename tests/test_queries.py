@@ -107,6 +107,24 @@ ERROR_LOGS = [
     (payroll.payroll_all_employees_errors, payroll_sql.UNNUMBERED_PAYROLL_ERRORS),
 ]
 
+# The queries whose plans differ most on large tables, and those that must report on empty ones.
+SKEW_PRONE = {
+    sales.order_reconciliation,
+    sales.strict_store_lookup,
+    marina.marina_load,
+    marina.member_sharing_groups,
+    marina.reading_insert_new,
+    marina.zone_consumption,
+    staff.orders_after_leaving,
+}
+NEVER_EMPTY = {
+    sales.commission_refresh,
+    payroll.payroll_cost_by_store,
+    close.month_end_close,
+    streams.stream_headcount,
+    streams.stream_sales_total,
+}
+
 
 def each(cases):
     return pytest.mark.parametrize("query, sql", cases, ids=[query.__name__ for query, _ in cases])
@@ -117,6 +135,17 @@ def test_query_matches_its_sql(spark, folder, query, sql):
     assert_matches_sql(query(spark, folder), folder, sql)
 
 
+@each([case for case in EXACT if case[0] in SKEW_PRONE])
+def test_query_matches_its_sql_as_if_large(spark, awkward_dir, as_if_large, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+
+
+@each([case for case in EXACT if case[0] in NEVER_EMPTY])
+def test_query_matches_its_sql_on_empty_tables(spark, extracts, query, sql):
+    empty = extracts().folder
+    assert_matches_sql(query(spark, empty), empty, sql)
+
+
 @each(ERROR_LOGS)
 def test_error_log_matches_its_sql_and_is_numbered_from_one(spark, folder, query, sql):
     log = query(spark, folder)
