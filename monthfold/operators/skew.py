@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_map
-from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from monthfold.settings import (
+    BROADCAST_BYTES,
+    HOT_KEY_ROWS,
+    SCATTERED_WRITE_TASKS,
+    SHUFFLE_PARTITIONS,
+)
 
 # A key beyond the thousand heaviest holds less than a thousandth of the rows.
 _HEAVIEST_KEYS = 1000
@@ -83,3 +88,15 @@ def join_skewed(
     dealt = facts.withColumns(alike).withColumn("_salt", salt)
     copied = entities.withColumns(alike).withColumn("_salt", every_salt)
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def gathered(rows: DataFrame, period: str) -> DataFrame:
+    """Prepare rows of many periods for a write that is partitioned by period.
+
+    Every task would write a small file for every period. On a large cluster it is worth a shuffle
+    to avoid that; adaptive execution splits each period into as many tasks as its size needs.
+    """
+    spark = rows.sparkSession
+    many_tasks = SHUFFLE_PARTITIONS.of(spark) > SCATTERED_WRITE_TASKS.of(spark)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", period) if many_tasks and adaptive else rows

@@ -12,6 +12,7 @@ from monthfold.functions.money import TOTAL
 from monthfold.functions.periods import PeriodStyle
 from monthfold.operators.error_log import stamp
 from monthfold.operators.keyed import first_per_key, unseen, with_keys
+from monthfold.operators.skew import gathered
 from monthfold.operators.statements import INSERTED, insert_new
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Release, Store
@@ -96,7 +97,7 @@ def insert_readings(
     stored = stored_for_periods(release, READINGS, batch)
     decided = insert_new(batch, stored, KEY, "id_lectura").withColumnRenamed("kept", "kept_id")
     place = F.when(F.col("outcome") == INSERTED, period_partition()).otherwise(REFUSED)
-    staged = release.stage(READINGS, stamp(decided, user, at), by=place)
+    staged = release.stage(READINGS, gathered(stamp(decided, user, at), "periodo"), by=place)
     release.append(READINGS, staged.without([REFUSED]).select(batch.columns))
     release.append(REFUSED, staged.only([REFUSED]))
     return release.read(staged)

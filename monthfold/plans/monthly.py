@@ -17,6 +17,7 @@ from monthfold.functions.periods import MONTH
 from monthfold.operators.error_log import failed_lookups
 from monthfold.operators.lookups import failed
 from monthfold.operators.ordered import number_rows
+from monthfold.operators.skew import gathered
 from monthfold.sources.scratch import scratch_scope
 from monthfold.sources.store import Release, Store
 
@@ -104,12 +105,13 @@ class MonthlyJob:
 
     def _store_months(self, store: Store, detail: DataFrame, months: Sequence[date]) -> list[date]:
         with store.release() as release:
-            staged = release.stage(DETAIL, detail, by=MONTH)
+            staged = release.stage(DETAIL, gathered(detail, MONTH), by=MONTH)
             blocked = self._blocked(release.read(staged))
             good = [month for month in months if month not in blocked]
             written = release.read(staged.only(good))
+            derived = gathered(self.derive(written), MONTH)
             release.replace_partitions(DETAIL, staged, MONTH, good)
-            release.replace_partitions(self.second_table, self.derive(written), MONTH, good)
+            release.replace_partitions(self.second_table, derived, MONTH, good)
             release.replace_partitions(ERRORS, self.errors(written), MONTH, good)
             release.replace_partitions(WITHHELD, staged.without(good), MONTH, months)
             mark_published(release, good)

@@ -25,4 +25,7 @@ HOT_KEY_ROWS = Setting("spark.monthfold.hotKeyRows", 50_000)
 # A band table of up to this many rows becomes a CASE expression; a longer one is swept in order.
 INLINE_BANDS = Setting("spark.monthfold.inlineBands", 64)
 
+# With more shuffle partitions than this, rows are gathered by period before they are written.
+SCATTERED_WRITE_TASKS = Setting("spark.monthfold.scatteredWriteTasks", 1000)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

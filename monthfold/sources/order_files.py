@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.periods import MONTH, month_of
 from monthfold.functions.text import empty_to_null
+from monthfold.operators.skew import gathered
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.sources.store import Store
 
@@ -49,6 +50,6 @@ def load_orders(store: Store, records: DataFrame) -> None:
     place = F.when(F.isnull("reason"), F.col(MONTH).cast("string")).otherwise(QUARANTINE)
     order_columns = dated.drop("raw_text", "reason").columns
     with store.release() as release:
-        staged = release.stage(ORDERS, dated, by=place)
+        staged = release.stage(ORDERS, gathered(dated, MONTH), by=place)
         release.replace(ORDERS, staged.without([QUARANTINE]).select(order_columns))
         release.replace(QUARANTINE, staged.only([QUARANTINE]))

@@ -6,17 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from monthfold.settings import SHUFFLE_PARTITIONS
 from monthfold.sources.scratch import scratch_scope
 from monthfold.sources.store import Release, Store
 
-# State has an entry per order, change or seller and never expires, so it is kept off the heap.
-_STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def publish_batches(
@@ -51,10 +45,23 @@ def publish_batches(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _unless_configured(store.spark, _STATE_OPTIONS):
+    with _unless_configured(store.spark, _state_options(store.spark)):
         return writer.start(checkpointLocation=f"{store.path}/checkpoints/{name}")
 
 
+def _state_options(spark: SparkSession) -> dict[str, str]:
+    # State has an entry per order, change or seller and never expires, so it is kept off the heap.
+    options = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
+    # Partitions of state are never merged, and Spark's default is far too many for one machine.
+    if spark.sparkContext.master.startswith("local"):
+        options[SHUFFLE_PARTITIONS.key] = str(spark.sparkContext.defaultParallelism)
+    return options
+
+
 @contextmanager
 def _unless_configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Supply defaults while a query starts; it keeps a copy of the configuration."""

@@ -6,17 +6,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from monthfold import Extracts
+from monthfold import Extracts, Store
 from monthfold.functions.periods import month_of
 from monthfold.plans.hotel.billing import bill_guests
 from monthfold.plans.marina.summary import summarize
 from monthfold.plans.payroll.pay import pay_staff
 from monthfold.plans.payroll.rules import WITH_SALES
-from monthfold.plans.sales.commissions import price_months
+from monthfold.plans.sales.commissions import backfill, price_months
 from monthfold.plans.sql_functions.queries import member_figures_in_sql
 from monthfold.plans.staff.history import feed_breaks
-from monthfold.settings import BROADCAST_BYTES
-from tests.support import bag, physical_plan
+from monthfold.settings import BROADCAST_BYTES, SCATTERED_WRITE_TASKS
+from tests.support import bag, contents, physical_plan
 
 JUNE = [date(2023, 6, 1)]
 
@@ -77,6 +77,17 @@ def test_an_order_book_divided_by_month_is_read_for_one_month_only(spark, source
     assert bag(priced) == bag(price_months(source, JUNE))
 
 
+def test_with_many_tasks_a_backfill_writes_few_files(spark, source, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    files, rows = {}, {}
+    for tasks in (7, 8):
+        configure({SCATTERED_WRITE_TASKS.key: tasks})
+        store = Store(spark, tmp_path / str(tasks))
+        backfill(source, store, [date(2023, 5, 1), *JUNE])
+        files[tasks], rows[tasks] = len(store.read("detail").inputFiles()), contents(store)
+    assert files == {7: 2, 8: 16} and rows[7] == rows[8]
+
+
 def test_a_stand_in_for_an_unknown_extract_is_refused(spark, source):
     with pytest.raises(ValueError, match="orders"):
         source.using(orders=spark.range(1))
