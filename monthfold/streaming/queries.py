@@ -30,8 +30,8 @@ def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day and in all, kept current as orders arrive."""
-    store = trial_store(spark, "sales-stream")
-    sales.follow_sales_total(Extracts(spark, data_dir).stream("orden"), store).awaitTermination()
+    source, store = Extracts(spark, data_dir), trial_store(spark, "sales-stream")
+    sales.follow_sales_total(source.stream("orden"), source, store).awaitTermination()
     days, overall = map(store.snapshot().read, (sales.DAILY_SALES, sales.GRAND_TOTAL))
     return stack("scope", {"DAY": days, "ALL": overall})
 
@@ -39,7 +39,7 @@ def stream_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all five audit tables, written as staff changes arrive."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
-    staff.follow_audit(source.stream("empleado_cambio"), store).awaitTermination()
+    staff.follow_audit(source.stream("empleado_cambio"), source, store).awaitTermination()
     snapshot = store.snapshot()
     return stack("audit_table", {name: snapshot.read(name) for name in LOGS}).select(
         "audit_table", "seq", "ts", "id_empleado", "nombre", "old_salary", "new_salary", "note"
@@ -49,16 +49,14 @@ def stream_employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employee_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff table, kept current from its change stream."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
-    feed, opening = source.stream("empleado_cambio"), source.table("empleado")
-    staff.follow_staff(feed, opening, store).awaitTermination()
+    staff.follow_staff(source.stream("empleado_cambio"), source, store).awaitTermination()
     return employed(store.read(EVERYONE))
 
 
 def stream_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row headcount, kept current from the staff's change stream."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
-    feed, opening = source.stream("empleado_cambio"), source.table("empleado")
-    staff.follow_headcount(feed, opening, store).awaitTermination()
+    staff.follow_headcount(source.stream("empleado_cambio"), source, store).awaitTermination()
     return store.read(HEADCOUNT)
 
 

@@ -1,4 +1,8 @@
-"""Commissions and sales totals, kept current as orders arrive. Copies count once in any batch."""
+"""Commissions and sales totals, kept current as orders arrive. Copies count once in any batch.
+
+When it starts, a job looks for busy sellers and much-copied orders among the orders at rest in
+`source`. One that is started often can be given recent ones only, with `source.using(orden=...)`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +14,7 @@ from monthfold.plans.monthly import DETAIL, ERRORS
 from monthfold.plans.sales import commissions
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Release, Store
+from monthfold.streaming.copies import without_copies
 from monthfold.streaming.runner import publish_batches
 
 DAILY_SALES, GRAND_TOTAL = "daily_sales", "grand_total"
@@ -40,7 +45,9 @@ def follow_seller_totals(
     return publish_batches(totals, store, "seller-totals", write, mode="update", every=every)
 
 
-def follow_sales_total(orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_sales_total(
+    orders: DataFrame, source: Extracts, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep `daily_sales` by day of order, and the one-row `grand_total`."""
 
     def write(release: Release, days: DataFrame) -> None:
@@ -52,17 +59,17 @@ def follow_sales_total(orders: DataFrame, store: Store, every: str | None = None
         release.replace(GRAND_TOTAL, overall)
 
     daily = (
-        _once(orders, "fec_orden", "subtotal")
+        _once(orders, source, "fec_orden", "subtotal")
         .groupBy(F.col("fec_orden").cast("date").alias("sale_day"))
         .agg(F.count("*").alias("order_count"), F.sum("subtotal").cast(TOTAL).alias("total"))
     )
     return publish_batches(daily, store, "sales-total", write, mode="complete", every=every)
 
 
-def _once(orders: DataFrame, *columns: str) -> DataFrame:
-    return orders.select("id_orden", *columns).dropDuplicates(["id_orden"])
+def _once(orders: DataFrame, source: Extracts, *columns: str) -> DataFrame:
+    return without_copies(orders.select("id_orden", *columns), "id_orden", source.table("orden"))
 
 
 def _priced(orders: DataFrame, source: Extracts) -> DataFrame:
-    dated = _once(orders.where(F.isnotnull("fec_orden")), *commissions.ORDER_COLUMNS)
+    dated = _once(orders.where(F.isnotnull("fec_orden")), source, *commissions.ORDER_COLUMNS)
     return commissions.price_orders(dated, source, keys_like=source.table("orden"))

@@ -1,7 +1,8 @@
 """The staff table, its audit trail and its headcount, kept current from the change stream.
 
 Changes may come late, twice and out of order. The state remembers each employee's highest `seq`,
-also after a deletion, so an older change never overwrites a newer one or revives a leaver.
+also after a deletion, so an older change never overwrites a newer one or revives a leaver. The
+staff extract of `source` is the table as it stood before the first change.
 """
 
 from pyspark.sql import DataFrame
@@ -13,26 +14,30 @@ from monthfold.operators.statements import DELETE, INSERT
 from monthfold.plans.staff.audit import audit_entries, audit_tables
 from monthfold.plans.staff.feed import read_changes
 from monthfold.plans.staff.table import EVERYONE, HEADCOUNT, STATE, latest_state, opening_state
+from monthfold.sources.extracts import Extracts
 from monthfold.sources.scratch import materialize
 from monthfold.sources.store import Release, Store
+from monthfold.streaming.copies import without_copies
 from monthfold.streaming.runner import publish_batches
 
 PRESENCE = "presence"
 
 
-def follow_audit(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_audit(
+    feed: DataFrame, source: Extracts, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append each change, once, to the audit tables of its operation."""
 
     def write(release: Release, entries: DataFrame) -> None:
         for table, rows in audit_tables(materialize(entries)).items():
             release.append(table, rows)
 
-    distinct = audit_entries(feed).dropDuplicates(["seq"])
+    distinct = without_copies(audit_entries(feed), "seq", source.table("empleado_cambio"))
     return publish_batches(distinct, store, "staff-audit", write, every=every)
 
 
 def follow_staff(
-    feed: DataFrame, opening: DataFrame, store: Store, every: str | None = None
+    feed: DataFrame, source: Extracts, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep `everyone`, the staff and its leavers. A batch writes only those whom it touches."""
 
@@ -40,12 +45,13 @@ def follow_staff(
         release.upsert(EVERYONE, changed, ["id_empleado"])
 
     if store.snapshot().table(EVERYONE) is None:
-        store.replace(EVERYONE, opening_state(opening).select("id_empleado", *STATE))
+        opening = opening_state(source.table("empleado"))
+        store.replace(EVERYONE, opening.select("id_empleado", *STATE))
     return publish_batches(latest_state(feed), store, "staff", write, mode="update", every=every)
 
 
 def follow_headcount(
-    feed: DataFrame, opening: DataFrame, store: Store, every: str | None = None
+    feed: DataFrame, source: Extracts, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep the one-row `headcount`, with the numbers of inserts and deletes so far.
 
@@ -61,10 +67,9 @@ def follow_headcount(
         )
         release.replace(HEADCOUNT, counts)
 
+    changes = read_changes(feed).select("seq", "id_empleado", "op", "present")
     presence = (
-        read_changes(feed)
-        .select("seq", "id_empleado", "op", "present")
-        .dropDuplicates(["seq"])
+        without_copies(changes, "seq", source.table("empleado_cambio"))
         .groupBy("id_empleado")
         .agg(
             F.max_by("present", "seq").alias("present"),
@@ -73,7 +78,7 @@ def follow_headcount(
         )
     )
     if store.snapshot().table(PRESENCE) is None:
-        none = F.lit(0).cast("long")
+        opening, none = source.table("empleado"), F.lit(0).cast("long")
         unchanged = opening.select("id_empleado", F.lit(True), none, none).toDF(*presence.columns)
         with store.release() as release:
             write(release, unchanged)

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from itertools import cycle
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from monthfold import Extracts, Store
 from monthfold.plans.staff.audit import LOGS
 from monthfold.plans.staff.table import employed, merge_feed
+from monthfold.settings import HOT_KEY_ROWS
 from monthfold.sources.folders import Folder
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.streaming import credit, hotel, marina, payroll, sales, sql, staff
@@ -69,8 +71,14 @@ def test_seller_totals(run, source, store):
     assert_matches_sql(store.read("totals"), source.folder, sql.STREAM_SELLER_TOTALS)
 
 
-def test_sales_total(run, source, store):
-    run("orden", in_three(TABLES["orden"]), lambda orders: sales.follow_sales_total(orders, store))
+def test_sales_total_while_the_thinning_of_copies_comes_and_goes(run, source, store, configure):
+    limits = cycle([3, 1000])
+
+    def follow(orders):
+        configure({HOT_KEY_ROWS.key: next(limits)})
+        return sales.follow_sales_total(orders, source, store)
+
+    run("orden", in_three(TABLES["orden"]), follow)
     totals = f"FROM ({sql.STREAM_SALES_TOTAL}) WHERE scope ="
     days, overall = store.read("daily_sales"), store.read("grand_total")
     assert_matches_sql(days, source.folder, f"SELECT * EXCLUDE (scope) {totals} 'DAY'")
@@ -80,39 +88,39 @@ def test_sales_total(run, source, store):
 def test_a_file_written_long_ago_still_counts_when_it_is_moved_in(extracts, store):
     source = extracts(orden=[{"id_orden": 1, "subtotal": 1}])
     folder = Path(source.folder, "orden.parquet")
-    sales.follow_sales_total(source.stream("orden"), store).awaitTermination()
+    sales.follow_sales_total(source.stream("orden"), source, store).awaitTermination()
 
     deliver(folder, "orden", [{"id_orden": 2, "subtotal": 10}])
     os.utime(max(folder.iterdir()), (10**9, 10**9))
-    sales.follow_sales_total(source.stream("orden"), store).awaitTermination()
+    sales.follow_sales_total(source.stream("orden"), source, store).awaitTermination()
 
     assert store.read("grand_total").collect() == [(2, 11)]
 
 
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(source, store):
-    query = sales.follow_sales_total(source.stream("orden", bytes_per_batch=1), store)
+    query = sales.follow_sales_total(source.stream("orden", bytes_per_batch=1), source, store)
     query.awaitTermination()
     assert store.snapshot().number == 3
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
 
 
-def test_audit_tables_equal_those_of_the_batch_job(spark, run, source, store, tmp_path):
+def test_audit_tables_equal_those_of_the_batch_job(spark, run, source, store, tmp_path, any_size):
     feed = in_three(TABLES["empleado_cambio"])
-    run("empleado_cambio", feed, lambda changes: staff.follow_audit(changes, store))
+    run("empleado_cambio", feed, lambda changes: staff.follow_audit(changes, source, store))
     batch = Store(spark, tmp_path / "batch")
     merge_feed(batch, source.table("empleado"), source.table("empleado_cambio"))
     assert contents(store, *LOGS) == contents(batch, *LOGS)
 
 
 def test_staff_table(run, source, store):
-    feed, opening = in_three(TABLES["empleado_cambio"]), source.table("empleado")
-    run("empleado_cambio", feed, lambda changes: staff.follow_staff(changes, opening, store))
+    feed = in_three(TABLES["empleado_cambio"])
+    run("empleado_cambio", feed, lambda changes: staff.follow_staff(changes, source, store))
     assert_matches_sql(employed(store.read("everyone")), source.folder, sql.STREAM_EMPLOYEE_TABLE)
 
 
 def test_headcount(run, source, store):
-    feed, opening = in_three(TABLES["empleado_cambio"]), source.table("empleado")
-    run("empleado_cambio", feed, lambda changes: staff.follow_headcount(changes, opening, store))
+    feed = in_three(TABLES["empleado_cambio"])
+    run("empleado_cambio", feed, lambda changes: staff.follow_headcount(changes, source, store))
     assert_matches_sql(store.read("headcount"), source.folder, sql.STREAM_HEADCOUNT)
 
 
