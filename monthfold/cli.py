@@ -1,7 +1,7 @@
 """The command line: `python -m monthfold <command> --help`.
 
 The exit status is 0 if everything was published, 1 if a job or a month was held back, and 2 for
-wrong arguments.
+wrong arguments or missing input.
 """
 
 import logging
@@ -63,8 +63,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     store = Store(spark, args.store)
     if args.command == "show":
         return 0 if _show(store, args) else 1
+    source = Extracts(spark, args.input)
+    if missing := source.missing_columns():
+        logger.error("The extracts lack the columns %s", ", ".join(missing))
+        return 2
     try:
-        return 0 if args.handler(Extracts(spark, args.input), store, args) else 1
+        return 0 if args.handler(source, store, args) else 1
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

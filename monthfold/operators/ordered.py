@@ -102,6 +102,7 @@ def number_rows(
     The numbers follow `order`. Without one they follow no particular order and need no shuffle.
     """
     placed = _place(_sorted(rows, order) if order else rows)
+    # One count for each task that wrote a slice.
     sizes = dict(placed.groupBy("_slice").count().collect())
     offsets = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
     position = literal_array([*offsets], "bigint")[F.col("_slice")] + F.col("_place")

@@ -47,6 +47,7 @@ class UsageModel:
             .select(*HOLDING, period_month().alias("month"), F.log1p("usage").alias("log_use"))
             .where((month < F.lit(target)) & (F.year(month) > 0))
         )
+        # One figure for each calendar month.
         seasons = dict(_medians(history, "month", "log_use").collect())
         level = F.col("log_use") - literal_map(seasons, "date", "double")[month]
         # A holding has one reading per month at most, so its exact median is cheap.

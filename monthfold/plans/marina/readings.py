@@ -49,7 +49,7 @@ def period_partition() -> Column:
 
 
 def stored_for_periods(release: Release, table: str, batch: DataFrame) -> DataFrame | None:
-    """The partitions of a stored table that a batch mentions, if there are any."""
+    """The partitions of a stored table that a batch mentions, if any. The calendar bounds them."""
     if release.table(table) is None:
         return None
     mentioned = batch.select(period_partition()).distinct().collect()

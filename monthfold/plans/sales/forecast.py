@@ -36,6 +36,7 @@ MEDIAN_SHORTFALL = 0.5
 def forecast_sales(orders: DataFrame, month: date) -> DataFrame:
     """The `forecast` for each `id_empleado` who has sold, from the orders dated before `month`."""
     history = materialize(_monthly_activity(orders.where(F.col("fec_orden") < F.lit(month))))
+    # One row for each calendar month.
     business = history.groupBy(MONTH).agg(F.sum("orders"), F.sum("sales")).collect()
     volumes = {day: count for day, count, _ in sorted(business)}
     usual_size = float(sum(sales for _, _, sales in business)) / max(1, sum(volumes.values()))

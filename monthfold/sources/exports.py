@@ -31,6 +31,7 @@ def read_export(store: Store, name: str) -> DataFrame:
     """An export as its receiver sees it, each row with the `line_number` at which it is found."""
     stored = store.read(name)
     placed = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+    # What is collected here and broadcast below has one row per file, so at most _MOST_FILES.
     sizes = dict(sorted(placed.groupBy("file_name").count().collect()))
     first_lines = zip(sizes, accumulate(sizes.values(), initial=1), strict=False)
     per_file = literal_rows(

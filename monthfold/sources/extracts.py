@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from monthfold.sources.folders import Folder
 from monthfold.sources.inbox import file_stream
@@ -49,6 +51,23 @@ class Extracts:
             entry = f"{{{entry}}}"
         return reader.parquet(f"{self.folder}/{entry}")
 
+    def missing_columns(self) -> list[str]:
+        """The declared columns that the files at hand lack. Spark would read them as null."""
+        entries, missing = Folder(self.spark, self.folder).names("*.parquet"), []
+        for name, schema in SCHEMAS.items():
+            if f"{name}.parquet" not in entries:
+                continue
+            try:
+                found = self.spark.read.parquet(f"{self.folder}/{name}.parquet").columns
+            except AnalysisException as error:
+                # A folder that has no files yet lacks nothing.
+                if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                    continue
+                raise
+            absent = set(StructType.fromDDL(schema).names) - {column.lower() for column in found}
+            missing += [f"{name}.{column}" for column in sorted(absent)]
+        return missing
+
     def codes(self, name: str) -> DataFrame:
         """One of the keyed lookup tables in `catalogo`."""
         return self.table("catalogo").where(F.col("tabla") == name)

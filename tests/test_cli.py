@@ -64,6 +64,15 @@ def test_a_missing_input_is_reported(store, tmp_path, caplog, command):
     assert "Path does not exist" in caplog.text
 
 
+def test_a_misnamed_column_is_reported_and_not_read_as_null(spark, store, tmp_path, caplog):
+    orders = frame(spark, "orden", ORDERS).withColumnsRenamed({"subtotal": "net", "glosa": "GLOSA"})
+    orders.write.parquet(f"{tmp_path}/orden.parquet")
+    (tmp_path / "consumo.parquet").mkdir()
+    assert main(["follow", "sales", "--input", str(tmp_path), "--store", store.path]) == 2
+    assert caplog.messages[-1] == "The extracts lack the columns orden.subtotal"
+    assert store.snapshot().names == []
+
+
 @pytest.mark.parametrize(
     "stream, schema, row, table",
     [
