@@ -15,11 +15,10 @@ ORDERS, QUARANTINE = "orders", "quarantine"
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "dateFormat": "dd-MM-yyyy",
-    "timestampNTZFormat": "dd-MM-yyyy HH:mm:ss[.SSSSSS]",
+    "dateFormat": "d-M-yyyy",
+    "timestampNTZFormat": "d-M-yyyy HH:mm:ss[.SSSSSS]",
 }
 
 
@@ -27,7 +26,8 @@ def read_order_files(spark: SparkSession, path: str, **dialect: object) -> DataF
     """Every record of the files with the `reason` why it cannot be used, if there is one.
 
     A record that does not fit the schema keeps its `raw_text`. Notes may hold line breaks, so a
-    file is read by one task, and a large delivery should come as many files.
+    file is read by one task, and a large delivery should come as many files. In a file whose
+    lines end in CRLF, a CRLF inside a note is read as LF.
     """
     records = (
         spark.read.schema(f"{SCHEMAS['orden']}, raw_text string")

@@ -14,8 +14,8 @@ from tests.support import bag, contents, frame
 HEADER = "id_orden,fec_orden,id_empleado,subtotal,monto_total_boleta,glosa,fecha_carga"
 
 
-def load_csv(store, folder, *lines):
-    (folder / "orders.csv").write_bytes("\n".join(lines).encode())
+def load_csv(store, folder, *lines, ending="\n"):
+    (folder / "orders.csv").write_bytes(ending.join(lines).encode())
     order_files.load_orders(store, order_files.read_order_files(store.spark, f"{folder}/*.csv"))
 
 
@@ -34,6 +34,13 @@ def test_csv_notes_survive_and_orders_are_stored_by_month(store, tmp_path):
     assert store.snapshot().stored("orders", [date(2023, 7, 1)]).count() == 2
 
 
+def test_csv_files_may_have_crlf_endings_and_short_dates(store, tmp_path):
+    load_csv(store, tmp_path, HEADER, "1,9-5-2021 08:00:00.5,7,1,1,,9-5-2021", "", ending="\r\n")
+    assert bag(store.read("orders"), "fec_orden", "fecha_carga") == {
+        (datetime(2021, 5, 9, 8, 0, 0, 500000), date(2021, 5, 9)): 1
+    }
+
+
 def test_unusable_csv_records_are_quarantined_with_a_reason(store, tmp_path):
     unreadable = ["4,31-02-2023 00:00:00,7,1,1,,01-07-2023", "5,cut off"]
     incomplete = ["1,,7,1,1,,01-07-2023", "2,01-07-2023 00:00:00,,1,1,,01-07-2023"]
