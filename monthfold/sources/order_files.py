@@ -15,6 +15,8 @@ ORDERS, QUARANTINE = "orders", "quarantine"
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is NUL, which then goes missing from quoted notes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "d-M-yyyy",

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from tests.support import bands, codes
 
-NAMES = ["Ana", "ana ", "", " ", "Íñigo", "Íñigo", 'a "b", c\\', "🙂" * 51, None]
+NAMES = ["Ana", "ana ", "", " ", "Íñigo", "I\u0301n\u0303igo", 'a "b", c\\', "🙂" * 51, None]
 MEMBERS = ["1-9", "1-9 ", "", "x" * 13, "🙂", "～", *(f"{n}-K" for n in range(20))]
 BOATS = [None, "", "TOO-LONG", *(f"B{n}" for n in range(22))]
 PERIODS = ["11-2022", "03-2023", "12-2023", "01-2024", "02-2024", "03-2024"]
@@ -101,7 +101,7 @@ def _sales(chance):
     starts = [datetime(2022, 6, 1), datetime(2022, 7, 1), datetime(2023, 6, 1)]
     starts += [datetime(2023, 7, 1), datetime(1990, 1, 1)]
     times = [start + timedelta(microseconds=step) for start in starts for step in (-1, 0, 123456)]
-    notes = ["NULL", "\\N", '""', "a\r\nb", "\r", "\n", "\ta\t", "#", "﻿", "\0", '\\"', *NAMES]
+    notes = ["NULL", "\\N", '""', "a\r\nb", "\r", "\n", "\ta\t", "#", "\ufeff", "\0", '\\"', *NAMES]
     loads = [date(2022, 7, 3), date(2022, 7, 4), date(2023, 1, 1), date(2023, 3, 31)]
     orders = [
         {
@@ -213,7 +213,7 @@ def _marina(chance):
         "amarre": [
             {
                 "numero_amarre": number,
-                "mantenimiento": chance.choice(["si", "no", "sí", "", None] * 3 + ["sí"]),
+                "mantenimiento": chance.choice(["si", "no", "sí", "", None] * 3 + ["si\u0301"]),
                 "fecha_asignacion": day_text(),
                 "fecha_compra": day_text(),
                 "letra_zona": _code(chance),

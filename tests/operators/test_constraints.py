@@ -21,7 +21,7 @@ def test_zero_and_spaces_are_not_missing(spark):
 
 
 def test_width_counts_code_points(spark):
-    rows = frame(spark, "id int, t string", [(1, "🙂🙂"), (2, "sí"), (3, "no "), (4, None)])
+    rows = frame(spark, "id int, t string", [(1, "🙂🙂"), (2, "si\u0301"), (3, "no "), (4, None)])
     overlong = constraints.overlong_values(rows, "id", {"t": 2})
     assert bag(overlong) == bag([(2, "t", 2, 3), (3, "t", 2, 3)])
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from monthfold.sources import appends, change_files, exports, order_files
-from tests.support import bag, contents, frame
+from tests.support import bag, contents, frame, records
 
 HEADER = "id_orden,fec_orden,id_empleado,subtotal,monto_total_boleta,glosa,fecha_carga"
 
@@ -34,6 +35,15 @@ def test_csv_notes_survive_and_orders_are_stored_by_month(store, tmp_path):
     assert store.snapshot().stored("orders", [date(2023, 7, 1)]).count() == 2
 
 
+def test_every_short_run_of_awkward_characters_survives_a_csv_file(spark, tmp_path):
+    awkward = '",\\\n\r \ta\0\ufeff🙂#'
+    notes = list(enumerate("".join(run) for n in (1, 2, 3) for run in product(awkward, repeat=n)))
+    orders = frame(spark, "orden", records("id_orden glosa", *notes))
+    orders.write.options(**order_files.CSV_DIALECT).csv(f"{tmp_path}/csv")
+    read_back = order_files.read_order_files(spark, f"{tmp_path}/csv")
+    assert bag(read_back, "id_orden", "glosa") == bag(notes)
+
+
 def test_csv_files_may_have_crlf_endings_and_short_dates(store, tmp_path):
     load_csv(store, tmp_path, HEADER, "1,9-5-2021 08:00:00.5,7,1,1,,9-5-2021", "", ending="\r\n")
     assert bag(store.read("orders"), "fec_orden", "fecha_carga") == {
