@@ -65,8 +65,15 @@ def month_and_year(day: Column) -> dict[str, Column]:
 
 def in_months(moment: Column, months: Sequence[date]) -> Column:
     """Whether a date or timestamp lies in one of the months, as ranges that a scan can use."""
-    starts, ends = set(months), {next_month(month) for month in months}
+    numbers = {month.year * 12 + month.month - 1 for month in months}
+    following = {number + 1 for number in numbers}
     inside = F.lit(False)
-    for start, end in zip(sorted(starts - ends), sorted(ends - starts), strict=True):
-        inside |= (moment >= F.lit(start)) & (moment < F.lit(end))
+    for start, end in zip(sorted(numbers - following), sorted(following - numbers), strict=True):
+        inside |= (moment >= _first_day(start)) & (moment < _first_day(end))
     return inside
+
+
+def _first_day(month_number: int) -> Column:
+    # Made by Spark, because Python has no month after that of the placeholder date 9999-12-31.
+    year, month = divmod(month_number, 12)
+    return F.make_date(F.lit(year), F.lit(month + 1), F.lit(1))

@@ -19,7 +19,7 @@ def orders_dated(source: Extracts, months: Sequence[date]) -> DataFrame:
     """
     orders = source.table("orden")
     if MONTH in orders.columns:
-        orders = orders.where(F.col(MONTH).isin([*months]))
+        orders = orders.where(in_months(F.col(MONTH), months))
     return orders.where(in_months(F.col("fec_orden"), months))
 
 

@@ -68,13 +68,17 @@ def subtotal_quantiles(
     """Percentiles of the subtotal per month, from sketches that are merged across tasks."""
     priced = distinct_orders(orders, MONTH, "subtotal").dropna()
     shares = [percentile / 100 for percentile in percentiles]
+    # The sketch works on doubles, which round the very largest amounts out of their range.
+    sketched = F.percentile_approx(F.col("subtotal").cast("double"), shares, round(1 / rank_error))
+    in_range = F.least(F.greatest(F.col("value").cast(TOTAL), "lowest"), "highest").cast(AMOUNT)
     monthly = priced.groupBy(MONTH).agg(
         F.count("*").alias("order_count"),
-        F.percentile_approx("subtotal", shares, round(1 / rank_error)).alias("quantiles"),
+        F.min("subtotal").alias("lowest"),
+        F.max("subtotal").alias("highest"),
+        F.map_from_arrays(F.lit([*percentiles]), sketched).alias("quantiles"),
     )
-    by_percentile = F.map_from_arrays(F.lit([*percentiles]), "quantiles")
-    spread = monthly.select("*", F.explode(by_percentile).alias("percentile", "subtotal"))
-    return spread.select(MONTH, "percentile", "order_count", "subtotal")
+    spread = monthly.select("*", F.explode("quantiles").alias("percentile", "value"))
+    return spread.select(MONTH, "percentile", "order_count", in_range.alias("subtotal"))
 
 
 def totals_by_load(orders: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from monthfold import Store
-from monthfold.plans.sales import commissions, stores
+from monthfold.plans.sales import commissions, reports, stores
 from tests.cases import AT_REST, ORDERS
 from tests.support import bag, contents
 
@@ -75,6 +76,19 @@ def test_rerunning_a_month_replaces_that_month_only(source, extracts, store):
     assert store.read("errors").isEmpty()
 
 
+def test_placeholder_dates_and_amounts_break_nothing(extracts, store):
+    largest = Decimal("9999999999999999.99")
+    orders = [
+        {"id_orden": n, "fec_orden": placed, "id_empleado": 1, "subtotal": largest}
+        for n, placed in enumerate([datetime.min, datetime.max])
+    ]
+    source = extracts(orden=orders, **AT_REST)
+    commissions.backfill(source, store)
+    assert bag(store.read("detail"), "mes", "anno") == bag([("01", "0001"), ("12", "9999")])
+    quantiles = reports.subtotal_quantiles(source.table("orden"), [50])
+    assert bag(quantiles, "subtotal") == {(largest,): 2}
+
+
 def test_a_batch_is_added_once_and_only_to_existing_sellers(source, store):
     june, july = (commissions.price_months(source, [month]) for month in (JUNE, JULY))
     commissions.add_to_seller_totals(store, july, "july", insert_missing=True)
