@@ -38,11 +38,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a file appear whole or not at all; raises FileExistsError if the name is taken."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
