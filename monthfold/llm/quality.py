@@ -10,6 +10,7 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -181,6 +182,18 @@ def profile_rules(
     )
 
 
+def run_cascade(texts: pa.Array, rules: Sequence[Rule], report: Sequence[str] = ()) -> pa.Array:
+    """For a batch of texts, the measures in `report` and the first of `rules` that rejects each."""
+    measures = _Measures(text=texts)
+    reported = {name: measures[name].astype(np.int64) for name in report}
+    rejected_by, alive = np.full(len(texts), None), np.arange(len(texts))
+    for rule in rules:
+        if len(alive) and (rejected := rule.rejects(measures)).any():
+            rejected_by[alive[rejected]] = rule.name
+            alive, measures = alive[~rejected], measures.only(~rejected)
+    return struct_of(**reported, rejected_by=pa.array(rejected_by, pa.string()))
+
+
 def judge_quality(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
@@ -194,17 +207,7 @@ def judge_quality(
     are judged alike, and columns that have one of the new names are replaced.
     """
     cascade = profile_rules(documents, rules, sample_size).order(rules, paid=report)
-
-    def judge(texts: pa.Array) -> pa.Array:
-        measures = _Measures(text=texts)
-        reported = {name: measures[name].astype(np.int64) for name in report}
-        rejected_by, alive = np.full(len(texts), None), np.arange(len(texts))
-        for rule in cascade:
-            if len(alive) and (rejected := rule.rejects(measures)).any():
-                rejected_by[alive[rejected]] = rule.name
-                alive, measures = alive[~rejected], measures.only(~rejected)
-        return struct_of(**reported, rejected_by=pa.array(rejected_by, pa.string()))
-
+    judge = partial(run_cascade, rules=cascade, report=report)
     fields = "".join(f"{name} bigint, " for name in report) + "rejected_by string"
     verdict = by_slices(documents.sparkSession, judge, fields)(whole_text("text"))
     added = {name: verdict[name] for name in (*report, "rejected_by")}
