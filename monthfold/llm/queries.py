@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.llm import bpe, extraction, packing, quality, toxicity
+from monthfold.llm.embedding_dedup import embedding_classes
+from monthfold.llm.jaccard_join import near_duplicate_classes
+from monthfold.llm.lm_scoring import score_documents
 
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -29,6 +32,11 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near copies at a cosine of 0.95, and whether it is the one to keep."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the cascade of quality rules keeps it."""
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), report=BASE_MEASURES)
@@ -59,6 +67,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", *digests)
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trigrams of all other documents predict each document."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, which share three quarters of their shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 2048 tokens as the search finds."""
     return packing_plan(read_table(spark, data_dir, "documents"))
