@@ -18,6 +18,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -59,6 +60,14 @@ class Table:
     def partitions(self) -> set[str | None]:
         return {part.partition for part in self.parts}
 
+    @property
+    def layers(self) -> list[list[Part]]:
+        """The oldest part of every partition, then the second oldest, and so on."""
+        by_partition = {}
+        for part in self.parts:
+            by_partition.setdefault(part.partition, []).append(part)
+        return [[*filter(None, layer)] for layer in zip_longest(*by_partition.values())]
+
     def only(self, partitions: Collection[object]) -> "Table":
         """The same table cut down to some of its partitions."""
         wanted = {None if value is None else str(value) for value in partitions}
@@ -101,9 +110,9 @@ class Snapshot:
         found = self.table(table) if isinstance(table, str) else table
         if found is None:
             raise KeyError(f"table {table!r} has not been published")
-        if not found.key or len(found.parts) < 2:
+        if not found.key or len(found.layers) < 2:
             return self._scan(found, found.parts)
-        base, *updates = (self._scan(found, [part]) for part in found.parts)
+        base, *updates = (self._scan(found, layer) for layer in found.layers)
         newest = updates[0]
         if len(updates) > 1:
             aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(updates))
@@ -180,24 +189,31 @@ class Release(Snapshot):
 
         self._change(name, rows, by, swap)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], max_parts: int = 12) -> None:
-        """Insert or overwrite by key; `rows` holds each key at most once.
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame | Table,
+        key: Sequence[str],
+        by: Partitioning = None,
+        max_parts: int = 12,
+    ) -> None:
+        """Insert or overwrite by key; `rows` holds each key at most once, and `by` follows from it.
 
-        Only these rows are written. A table that has reached `max_parts` is compacted first.
+        Only these rows are written. A partition that has reached `max_parts` is compacted first.
         """
         table = self.table(name)
-        if table and len(table.parts) >= max_parts:
-            self.compact(name)
-        self._change(name, rows, None, lambda old, new: old.followed_by(new, key))
+        if table and len(table.layers) >= max_parts:
+            self.compact(name, max_parts)
+        self._change(name, rows, by, lambda old, new: old.followed_by(new, key))
 
-    def compact(self, name: str) -> None:
-        """Rewrite as one part each partition that appends or upserts have left in several."""
+    def compact(self, name: str, from_parts: int = 2) -> None:
+        """Rewrite as one part each partition that appends or upserts have left in so many."""
         table, parts = self.table(name), []
         for partition in table.partitions:
             piece = table.only([partition])
-            if len(piece.parts) > 1:
+            if len(piece.parts) >= from_parts:
                 piece = self.stage(name, self.read(piece))
-            parts.append(Part(piece.parts[0].folder, partition))
+            parts += [Part(part.folder, partition) for part in piece.parts]
         self._tables[name] = Table(table.schema, tuple(parts), table.key)
 
     def withdraw(self) -> None:

@@ -114,3 +114,13 @@ def test_compaction_keeps_rows_and_partitions(store, rows):
     assert contents(store) == before
     assert len(store.snapshot().table("a").parts) == 4
     assert store.snapshot().stored("a", ["every"]).count() == 3
+
+
+def test_a_keyed_table_is_read_and_compacted_partition_by_partition(store, rows):
+    for changed in ([("a1", 0), ("a2", 0), ("b1", 0)], [("a1", 1), ("b1", 1)], [("a1", 2)], []):
+        with store.release() as release:
+            release.upsert("t", rows(*changed), ["key"], F.left("key", F.lit(1)), max_parts=3)
+    snapshot = store.snapshot()
+    assert sorted(part.partition for part in snapshot.table("t").parts) == ["a", "b", "b"]
+    assert bag(snapshot.read("t")) == bag([("a1", 2), ("a2", 0), ("b1", 1)])
+    assert snapshot.stored("t", ["b"]).collect() == [("b1", 1)]
