@@ -38,11 +38,10 @@ logger = logging.getLogger(__name__)
 
 _RULES = {"all-employees": ALL_EMPLOYEES, "with-sales": WITH_SALES}
 _LOADS = ("marina", "order-files", "change-files", "staff-changes", "credit-changes")
+# These streams read one extract as it grows, and others at rest.
 _STREAMS = {
     "commissions": ("orden", sales.follow_commissions),
     "seller-totals": ("orden", sales.follow_seller_totals),
-    "sales": ("orden", sales.follow_sales_total),
-    "audit": ("empleado_cambio", staff.follow_audit),
     "staff": ("empleado_cambio", staff.follow_staff),
     "headcount": ("empleado_cambio", staff.follow_headcount),
     "readings": ("consumo", marina.follow_consumption),
@@ -136,6 +135,10 @@ def _follow(source: Extracts, store: Store, args: Namespace) -> bool:
         case name if name in _STREAMS:
             extract, follow = _STREAMS[name]
             query = follow(source.stream(extract), source, **target)
+        case "sales":
+            query = sales.follow_sales_total(source.stream("orden"), **target)
+        case "audit":
+            query = staff.follow_audit(source.stream("empleado_cambio"), **target)
         case "credit-cap":
             query = credit.follow_credit_cap(inbox.stream(SCHEMAS["credito_cambio"]), **target)
         case "points":
@@ -209,7 +212,7 @@ def _parser() -> ArgumentParser:
     command("payroll-backfill", _backfill, "the same for the payroll", rerun, wages)
     command("marina-backfill", _backfill, "the same for the marina", today)
     command("load", _load, "load tables, files or changes", _option("what", choices=_LOADS))
-    stream = _option("what", choices=[*_STREAMS, *_INBOX_STREAMS])
+    stream = _option("what", choices=[*_STREAMS, "sales", "audit", *_INBOX_STREAMS])
     stream.add_argument("--inbox", help=f"for {', '.join(_INBOX_STREAMS)}; default: INPUT/<name>")
     command("follow", _follow, "run a streaming job on an extract or an inbox", stream, every)
     name = _option("name", choices=_ready_made(), metavar="name")

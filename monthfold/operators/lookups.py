@@ -95,7 +95,7 @@ def _match_bands(rows: DataFrame, bands: DataFrame, on: str, value: Column | str
 
 
 def _match_inline(rows: DataFrame, bands: DataFrame, listed: list[Row], on: str) -> DataFrame:
-    """Match a few bands in a projection: no join, no shuffle, and usable on a stream.
+    """Match a few bands in a projection: no join and no shuffle.
 
     The bands' edges cut the number line into stretches. One CASE finds a value's stretch, and
     the answers for each stretch are constants.
@@ -127,8 +127,6 @@ def _match_by_sweep(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:
     Counting openings less closings gives the matches of a value. Doing the same with the bands'
     numbers leaves, where there is one match, the number of that band.
     """
-    if rows.isStreaming:
-        raise ValueError(f"a stream cannot be sorted; raise {INLINE_BANDS.key} to cover all bands")
     bands = number_rows(bands, "band")
     weight = (F.col("minimo") <= F.col("maximo")).cast("long")
 

@@ -14,8 +14,6 @@ from monthfold.settings import (
     SHUFFLE_PARTITIONS,
 )
 
-# A key beyond the thousand heaviest holds less than a thousandth of the rows.
-_HEAVIEST_KEYS = 1000
 # How often a key that is just hot is expected to appear in the sample.
 _SIGHTINGS = 50
 # Pieces of a key land on partitions by hash; this many for each partition fill them evenly.
@@ -43,7 +41,8 @@ def pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
         .groupBy(fingerprint.alias("key"))
         .agg((F.count("*") / (fraction * limit)).alias("load"))
     )
-    heaviest = loads.where(F.col("load") > 1).orderBy(F.desc("load")).take(_HEAVIEST_KEYS)
+    # Any further key holds less than one piece of a partition's fair share of the rows.
+    heaviest = loads.where(F.col("load") > 1).orderBy(F.desc("load")).take(most_pieces)
     if not heaviest:
         return None
     pieces = {row.key: min(math.ceil(row.load), most_pieces) for row in heaviest}
@@ -66,16 +65,15 @@ def join_skewed(
     key salted into pieces and its entity rows copied to each piece.
 
     `keys_like` is a cheaper table in which to look for the hot keys, such as the facts before
-    their copies were removed; a stream needs one. `no_larger_than` is a table known to bound the
-    size of `entities`, for when Spark cannot tell.
+    their copies were removed. `no_larger_than` is a table known to bound the size of `entities`,
+    for when Spark cannot tell.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the entity rows of hot keys")
     if is_small(entities if no_larger_than is None else no_larger_than):
         return facts.join(F.broadcast(entities), [*on], how)
 
-    probe = facts if keys_like is None else keys_like
-    pieces = None if probe.isStreaming else pieces_per_key(probe, on)
+    pieces = pieces_per_key(facts if keys_like is None else keys_like, on)
     if pieces is None:
         return facts.join(entities, [*on], how)
 

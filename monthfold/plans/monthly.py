@@ -52,7 +52,7 @@ class MonthlyJob:
     # The detail columns that an error entry repeats, and the name logged for each lookup.
     error_columns: Sequence[str]
     routines: Mapping[str, str]
-    # Whether error ids follow `error_columns` and then the order of `routines`.
+    # Whether error ids follow the first of `error_columns` and then the order of `routines`.
     errors_in_order: bool = False
     annotate_errors: Callable[[DataFrame], DataFrame] = lambda errors: errors
     strict_lookup: str | None = None
@@ -62,11 +62,10 @@ class MonthlyJob:
         entries = failed_lookups(detail, [MONTH, *self.error_columns], self.routines)
         return self.annotate_errors(entries)
 
-    def numbered_errors(self, detail: DataFrame) -> DataFrame:
-        """The error log with an `error_id` that counts from 1."""
-        turn = F.array_position(F.lit([*self.routines.values()]), F.col("routine"))
-        order = [*self.error_columns, turn] if self.errors_in_order else []
-        return number_rows(self.errors(detail), "error_id", order)
+    def numbered_errors(self, detail: DataFrame, start: int = 1) -> DataFrame:
+        """The error log with an `error_id` that counts from `start`."""
+        order = [self._error_order()] if self.errors_in_order else []
+        return number_rows(self.errors(detail), "error_id", order, start)
 
     def refresh(
         self, store: Store, detail: DataFrame, marks: Mapping[str, object] | None = None
@@ -119,6 +118,10 @@ class MonthlyJob:
             logger.error("The month of %s was withheld: %s", month, self._describe(rows))
         return sorted(blocked)
 
+    def _error_order(self) -> Column:
+        turn = F.array_position(F.lit([*self.routines.values()]), F.col("routine"))
+        return F.struct(self.error_columns[0], turn)
+
     def _blocked(self, detail: DataFrame) -> dict[date, int]:
         """The months in which the strict lookup failed, and for how many rows."""
         if self.strict_lookup is None:

@@ -74,7 +74,7 @@ def with_store(
 
 
 def price_orders(orders: DataFrame, source: Extracts, keys_like: DataFrame) -> DataFrame:
-    """The detail rows of dated, distinct orders, at rest or streaming.
+    """The detail rows of dated, distinct orders.
 
     An order gives one row for each status row of its seller, so none if either is unknown. Busy
     sellers are looked for in `keys_like`.

@@ -49,12 +49,17 @@ FROM {PRICED_ORDERS} WHERE month_start = '2023-06-01'"""
 SELLER_COMMISSION_TOTALS = f"""
 SELECT * EXCLUDE (month_start) FROM ({MONTHLY_SELLER_TOTALS}) WHERE month_start = '2023-06-01'"""
 
+_LOOKUPS = f"""
+SELECT month_start, id_orden,
+       unnest(['PKG_ASIG', 'FN_PCT_COM', 'FN_TIENDA']) AS routine,
+       unnest([band_status, rate_status, store_status]) AS status
+FROM {PRICED_ORDERS}"""
+
+MONTHLY_COMMISSION_ERRORS = f"FROM ({_LOOKUPS}) WHERE status <> 'OK'"
+
 UNNUMBERED_COMMISSION_ERRORS = f"""
-WITH detail AS (FROM {PRICED_ORDERS} WHERE month_start = '2023-06-01')
-FROM (SELECT id_orden, 'PKG_ASIG' AS routine, band_status AS status FROM detail
-      UNION ALL SELECT id_orden, 'FN_PCT_COM', rate_status FROM detail
-      UNION ALL SELECT id_orden, 'FN_TIENDA', store_status FROM detail)
-WHERE status <> 'OK'"""
+SELECT * EXCLUDE (month_start) FROM ({MONTHLY_COMMISSION_ERRORS})
+WHERE month_start = '2023-06-01'"""
 
 COMMISSION_REFRESH = f"""
 UNPIVOT (

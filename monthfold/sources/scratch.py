@@ -42,14 +42,15 @@ def scratch_folder(spark: SparkSession, name: str) -> Folder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch folder and read them back from there.
 
-    This cuts the lineage and tells Spark their true size.
+    This cuts the lineage and tells Spark their true size. `reader` is another session to read
+    them in: that of a stateful stream's micro-batch has adaptive execution switched off.
     """
     path = f"{scratch_folder(rows.sparkSession, 'scratch').path}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

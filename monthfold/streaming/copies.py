@@ -6,15 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from monthfold.operators.skew import pieces_per_key
 
-
-def without_copies(stream: DataFrame, id_column: str, keys_like: DataFrame) -> DataFrame:
+def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
     """One row for each value of a whole-number id. Rows with the same id must be copies.
 
-    Spark sends all copies of a row to one task, with no combining beforehand. If `keys_like`, a
-    table of such rows at rest, shows an id with very many, they are first thinned out where they
-    are read. That step keeps no state, so it may come and go between restarts.
+    Spark sends all copies of a row to one task, with no combining beforehand. So they are first
+    thinned out where they are read, and a flood of them loads no task, whenever it comes.
     """
 
     # Nested, so that it is sent to the executors by value and they need not install this package.
@@ -23,6 +20,4 @@ def without_copies(stream: DataFrame, id_column: str, keys_like: DataFrame) -> D
             _, firsts = np.unique(batch[id_column].to_numpy(), return_index=True)
             yield batch.take(firsts)
 
-    if pieces_per_key(keys_like, [id_column]) is not None:
-        stream = stream.mapInArrow(thin_out, stream.schema)
-    return stream.dropDuplicates([id_column])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])

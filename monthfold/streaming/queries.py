@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from monthfold.operators.joins import stack
-from monthfold.plans.monthly import DETAIL
+from monthfold.plans.monthly import DETAIL, ERRORS
 from monthfold.plans.sales.commissions import TOTALS
 from monthfold.plans.staff.audit import LOGS
 from monthfold.plans.staff.table import EVERYONE, HEADCOUNT, employed
@@ -21,6 +21,13 @@ def stream_order_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_order_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered log of the lookups that failed for any order, kept as orders arrive."""
+    source, store = Extracts(spark, data_dir), trial_store(spark, "sales-stream")
+    sales.follow_commissions(source.stream("orden"), source, store).awaitTermination()
+    return store.read(ERRORS)
+
+
 def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's commission total per month, kept current as orders arrive."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "sales-stream")
@@ -31,7 +38,7 @@ def stream_seller_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day and in all, kept current as orders arrive."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "sales-stream")
-    sales.follow_sales_total(source.stream("orden"), source, store).awaitTermination()
+    sales.follow_sales_total(source.stream("orden"), store).awaitTermination()
     days, overall = map(store.snapshot().read, (sales.DAILY_SALES, sales.GRAND_TOTAL))
     return stack("scope", {"DAY": days, "ALL": overall})
 
@@ -39,7 +46,7 @@ def stream_sales_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_employee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of all five audit tables, written as staff changes arrive."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
-    staff.follow_audit(source.stream("empleado_cambio"), source, store).awaitTermination()
+    staff.follow_audit(source.stream("empleado_cambio"), store).awaitTermination()
     snapshot = store.snapshot()
     return stack("audit_table", {name: snapshot.read(name) for name in LOGS}).select(
         "audit_table", "seq", "ts", "id_empleado", "nombre", "old_salary", "new_salary", "note"

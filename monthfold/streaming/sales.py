@@ -1,7 +1,7 @@
 """Commissions and sales totals, kept current as orders arrive. Copies count once in any batch.
 
-When it starts, a job looks for busy sellers and much-copied orders among the orders at rest in
-`source`. One that is started often can be given recent ones only, with `source.using(orden=...)`.
+The stream itself only removes copies. Each micro-batch is priced like the orders of a month-end
+run, with the rates and the busy sellers of that moment, and a start reads no earlier order.
 """
 
 from pyspark.sql import DataFrame
@@ -9,45 +9,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.functions.money import TOTAL, sum_or_zero
-from monthfold.functions.periods import MONTH
-from monthfold.plans.monthly import DETAIL, ERRORS
+from monthfold.functions.periods import MONTH, month_of
+from monthfold.operators.skew import gathered
+from monthfold.operators.totals import add_to_totals
+from monthfold.plans.monthly import DETAIL, ERRORS, months_in
 from monthfold.plans.sales import commissions
+from monthfold.plans.sales.commissions import TOTALS
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.scratch import materialize
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.copies import without_copies
 from monthfold.streaming.runner import publish_batches
 
 DAILY_SALES, GRAND_TOTAL = "daily_sales", "grand_total"
+_ERRORS_LOGGED = "errors logged"
 
 
 def follow_commissions(
     orders: DataFrame, source: Extracts, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append each order's allowance and commission to `detail`, and failed lookups to `errors`."""
+    """Append each order's allowance and commission to `detail`, and failed lookups to `errors`.
 
-    def write(release: Release, detail: DataFrame) -> None:
-        staged = release.stage(DETAIL, detail)
-        release.append(DETAIL, staged)
-        release.append(ERRORS, commissions.JOB.errors(release.read(staged)))
+    The `error_id` counts on from batch to batch, also across restarts.
+    """
 
-    return publish_batches(_priced(orders, source), store, "commissions", write, every=every)
+    def write(release: Release, batch: DataFrame) -> None:
+        detail = release.stage(DETAIL, _priced(materialize(batch, store.spark), source))
+        logged = release.marks.get(_ERRORS_LOGGED, 0)
+        entries = commissions.JOB.numbered_errors(release.read(detail), start=logged + 1)
+        errors = release.stage(ERRORS, entries)
+        release.append(DETAIL, detail)
+        release.append(ERRORS, errors)
+        release.marks[_ERRORS_LOGGED] = logged + release.read(errors).count()
+
+    return publish_batches(_dated(orders), store, "commissions", write, every=every)
 
 
 def follow_seller_totals(
     orders: DataFrame, source: Extracts, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `totals` per month and seller. A batch writes only the totals that it changes."""
+    """Keep `totals` per month and seller. A batch reads its months and writes what it changes."""
+    key = [MONTH, "run_empleado"]
 
-    def write(release: Release, changed: DataFrame) -> None:
-        release.upsert(commissions.TOTALS, changed, [MONTH, "run_empleado"])
+    def write(release: Release, batch: DataFrame) -> None:
+        batch, stored = materialize(batch, store.spark), None
+        if release.table(TOTALS):
+            stored = release.stored(TOTALS, months_in(batch, month_of(F.col("fec_orden"))))
+        additions = commissions.seller_totals(_priced(batch, source))
+        changed = additions if stored is None else add_to_totals(stored, materialize(additions), key)
+        release.upsert(TOTALS, gathered(changed, MONTH), key, by=MONTH)
 
-    totals = commissions.seller_totals(_priced(orders, source))
-    return publish_batches(totals, store, "seller-totals", write, mode="update", every=every)
+    return publish_batches(_dated(orders), store, "seller-totals", write, every=every)
 
 
-def follow_sales_total(
-    orders: DataFrame, source: Extracts, store: Store, every: str | None = None
-) -> StreamingQuery:
+def follow_sales_total(orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep `daily_sales` by day of order, and the one-row `grand_total`."""
 
     def write(release: Release, days: DataFrame) -> None:
@@ -59,17 +74,20 @@ def follow_sales_total(
         release.replace(GRAND_TOTAL, overall)
 
     daily = (
-        _once(orders, source, "fec_orden", "subtotal")
+        _once(orders, "fec_orden", "subtotal")
         .groupBy(F.col("fec_orden").cast("date").alias("sale_day"))
         .agg(F.count("*").alias("order_count"), F.sum("subtotal").cast(TOTAL).alias("total"))
     )
     return publish_batches(daily, store, "sales-total", write, mode="complete", every=every)
 
 
-def _once(orders: DataFrame, source: Extracts, *columns: str) -> DataFrame:
-    return without_copies(orders.select("id_orden", *columns), "id_orden", source.table("orden"))
+def _once(orders: DataFrame, *columns: str) -> DataFrame:
+    return without_copies(orders.select("id_orden", *columns), "id_orden")
+
+
+def _dated(orders: DataFrame) -> DataFrame:
+    return _once(orders.where(F.isnotnull("fec_orden")), *commissions.ORDER_COLUMNS)
 
 
-def _priced(orders: DataFrame, source: Extracts) -> DataFrame:
-    dated = _once(orders.where(F.isnotnull("fec_orden")), source, *commissions.ORDER_COLUMNS)
-    return commissions.price_orders(dated, source, keys_like=source.table("orden"))
+def _priced(batch: DataFrame, source: Extracts) -> DataFrame:
+    return commissions.price_orders(batch, source, keys_like=batch)

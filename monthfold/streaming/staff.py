@@ -23,16 +23,14 @@ from monthfold.streaming.runner import publish_batches
 PRESENCE = "presence"
 
 
-def follow_audit(
-    feed: DataFrame, source: Extracts, store: Store, every: str | None = None
-) -> StreamingQuery:
+def follow_audit(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each change, once, to the audit tables of its operation."""
 
     def write(release: Release, entries: DataFrame) -> None:
         for table, rows in audit_tables(materialize(entries)).items():
             release.append(table, rows)
 
-    distinct = without_copies(audit_entries(feed), "seq", source.table("empleado_cambio"))
+    distinct = without_copies(audit_entries(feed), "seq")
     return publish_batches(distinct, store, "staff-audit", write, every=every)
 
 
@@ -69,7 +67,7 @@ def follow_headcount(
 
     changes = read_changes(feed).select("seq", "id_empleado", "op", "present")
     presence = (
-        without_copies(changes, "seq", source.table("empleado_cambio"))
+        without_copies(changes, "seq")
         .groupBy("id_empleado")
         .agg(
             F.max_by("present", "seq").alias("present"),

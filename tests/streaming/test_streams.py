@@ -2,22 +2,22 @@
 
 import os
 from datetime import date
-from itertools import cycle
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from monthfold import Extracts, Store
+from monthfold.plans.sales.sql import MONTHLY_COMMISSION_ERRORS
 from monthfold.plans.staff.audit import LOGS
 from monthfold.plans.staff.table import employed, merge_feed
-from monthfold.settings import HOT_KEY_ROWS
 from monthfold.sources.folders import Folder
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.streaming import credit, hotel, marina, payroll, sales, sql, staff
 from tests.awkward import awkward_tables
-from tests.cases import REQUEST, random_requests, replay_by_hand
-from tests.support import assert_matches_sql, bag, bands, contents, deliver, records
+from tests.cases import AT_REST, ORDERS, READING, REQUEST, random_requests, replay_by_hand
+from tests.support import assert_matches_sql, bag, bands, contents, deliver, frame, records
 
 TABLES = awkward_tables(seed=1)
 
@@ -57,28 +57,61 @@ def run(spark, tmp_path, monkeypatch):
     return run_job
 
 
-def test_commissions(run, source, store, any_size):
-    run("orden", in_three(TABLES["orden"]), lambda s: sales.follow_commissions(s, source, store))
+@pytest.fixture
+def many_bands(extracts):
+    """The awkward tables with 200 more allowance bands, too many for a CASE expression."""
+    rows = [(n * 500, n * 500 + 480 + n % 50, Decimal(n) / 1000) for n in range(200)]
+    more = bands("porcentaje_asignacion_orden", "tasa", *rows)
+    return extracts(**TABLES | {"tramo": TABLES["tramo"] + more})
+
+
+@pytest.mark.parametrize("tables", ["source", "many_bands"])
+def test_commissions_and_their_numbered_errors(request, run, store, tables):
+    source, logs = request.getfixturevalue(tables), [set()]
+
+    def follow(orders):
+        if "errors" in store.snapshot().names:
+            logs.append({*store.read("errors").collect()})
+        return sales.follow_commissions(orders, source, store)
+
+    run("orden", in_three(TABLES["orden"]), follow)
     columns = "mes anno id_orden run_empleado store allowance commission total".split()
-    detail = store.read("detail").select(columns)
+    detail, errors = store.read("detail").select(columns), store.read("errors")
     assert_matches_sql(detail, source.folder, sql.STREAM_ORDER_COMMISSIONS)
-    logged = store.read("errors").selectExpr("count(*) AS n")
-    assert_matches_sql(logged, source.folder, f"SELECT sum(errors) AS n FROM {sql.PRICED_ORDERS}")
+    assert_matches_sql(errors.drop("error_id"), source.folder, MONTHLY_COMMISSION_ERRORS)
+    entries = sorted(errors.collect())
+    assert [entry.error_id for entry in entries] == [*range(1, len(entries) + 1)]
+    assert all(earlier == {*entries[: len(earlier)]} for earlier in logs)
 
 
-def test_seller_totals(run, source, store):
+def test_seller_totals(run, source, store, as_if_large):
     run("orden", in_three(TABLES["orden"]), lambda s: sales.follow_seller_totals(s, source, store))
     assert_matches_sql(store.read("totals"), source.folder, sql.STREAM_SELLER_TOTALS)
 
 
-def test_sales_total_while_the_thinning_of_copies_comes_and_goes(run, source, store, configure):
-    limits = cycle([3, 1000])
+def test_seller_totals_take_any_number_of_bands(many_bands, store):
+    sales.follow_seller_totals(many_bands.stream("orden"), many_bands, store).awaitTermination()
+    assert_matches_sql(store.read("totals"), many_bands.folder, sql.STREAM_SELLER_TOTALS)
 
-    def follow(orders):
-        configure({HOT_KEY_ROWS.key: next(limits)})
-        return sales.follow_sales_total(orders, source, store)
 
-    run("orden", in_three(TABLES["orden"]), follow)
+def test_a_seller_who_becomes_busy_after_the_start_is_split(spark, extracts, store, as_if_large):
+    source = extracts(**AT_REST)
+    # Any look at the orders at rest would fail for lack of their columns.
+    at_rest = source.using(orden=spark.range(0))
+    query = sales.follow_commissions(source.stream("orden"), at_rest, store, every="0 seconds")
+    try:
+        query.processAllAvailable()
+        rush = [ORDERS[0] | {"id_orden": n} for n in range(200)]
+        frame(spark, "orden", rush).coalesce(1).write.parquet(f"{source.folder}/orden.parquet", "append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    per_task = bag(store.read("detail"), "_metadata.file_path")
+    assert per_task.total() == 200 and max(per_task.values()) < 100
+
+
+def test_sales_total(run, source, store):
+    run("orden", in_three(TABLES["orden"]), lambda orders: sales.follow_sales_total(orders, store))
     totals = f"FROM ({sql.STREAM_SALES_TOTAL}) WHERE scope ="
     days, overall = store.read("daily_sales"), store.read("grand_total")
     assert_matches_sql(days, source.folder, f"SELECT * EXCLUDE (scope) {totals} 'DAY'")
@@ -88,17 +121,17 @@ def test_sales_total_while_the_thinning_of_copies_comes_and_goes(run, source, st
 def test_a_file_written_long_ago_still_counts_when_it_is_moved_in(extracts, store):
     source = extracts(orden=[{"id_orden": 1, "subtotal": 1}])
     folder = Path(source.folder, "orden.parquet")
-    sales.follow_sales_total(source.stream("orden"), source, store).awaitTermination()
+    sales.follow_sales_total(source.stream("orden"), store).awaitTermination()
 
     deliver(folder, "orden", [{"id_orden": 2, "subtotal": 10}])
     os.utime(max(folder.iterdir()), (10**9, 10**9))
-    sales.follow_sales_total(source.stream("orden"), source, store).awaitTermination()
+    sales.follow_sales_total(source.stream("orden"), store).awaitTermination()
 
     assert store.read("grand_total").collect() == [(2, 11)]
 
 
 def test_a_backlog_is_worked_off_in_batches_of_bounded_size(source, store):
-    query = sales.follow_sales_total(source.stream("orden", bytes_per_batch=1), source, store)
+    query = sales.follow_sales_total(source.stream("orden", bytes_per_batch=1), store)
     query.awaitTermination()
     assert store.snapshot().number == 3
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
@@ -106,7 +139,7 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(source, store):
 
 def test_audit_tables_equal_those_of_the_batch_job(spark, run, source, store, tmp_path, any_size):
     feed = in_three(TABLES["empleado_cambio"])
-    run("empleado_cambio", feed, lambda changes: staff.follow_audit(changes, source, store))
+    run("empleado_cambio", feed, lambda changes: staff.follow_audit(changes, store))
     batch = Store(spark, tmp_path / "batch")
     merge_feed(batch, source.table("empleado"), source.table("empleado_cambio"))
     assert contents(store, *LOGS) == contents(batch, *LOGS)
