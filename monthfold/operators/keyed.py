@@ -39,6 +39,12 @@ def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return with_keys(stored, F.broadcast(keys), key)
 
 
+def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key a batch has. For a small batch the table is not shuffled."""
+    keys = batch.select(*key)
+    return with_keys(stored, F.broadcast(keys) if is_small(keys) else keys.distinct(), key)
+
+
 def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """The rows of a batch whose key is not stored; all of them if nothing is stored yet."""
     if stored is None:

@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from monthfold.functions.money import TOTAL
 from monthfold.functions.periods import PeriodStyle
 from monthfold.operators.error_log import stamp
-from monthfold.operators.keyed import first_per_key, unseen, with_keys
+from monthfold.operators.keyed import first_per_key, matching, unseen
 from monthfold.operators.skew import gathered
-from monthfold.operators.statements import INSERTED, insert_new
+from monthfold.operators.statements import ALREADY_STORED, INSERTED, insert_new
 from monthfold.sources.extracts import Extracts
-from monthfold.sources.store import Release, Store
+from monthfold.sources.scratch import materialize, scratch_scope
+from monthfold.sources.store import Release, Store, Table
 
 KEY = ("numero_amarre", "rut_socio", "periodo")
 METERS = ("consumo_agua", "consumo_luz")
 
 READINGS, REFUSED, CORRECTED, MERGED_IDS = "readings", "refused", "corrected", "merged_ids"
+DISPLACED = "DISPLACED"
 
 
 def is_complete() -> Column:
@@ -96,10 +98,29 @@ def insert_readings(
     batch = batch.where(is_complete())
     stored = stored_for_periods(release, READINGS, batch)
     decided = insert_new(batch, stored, KEY, "id_lectura").withColumnRenamed("kept", "kept_id")
-    place = F.when(F.col("outcome") == INSERTED, period_partition()).otherwise(REFUSED)
-    staged = release.stage(READINGS, gathered(stamp(decided, user, at), "periodo"), by=place)
+    staged = _stage_decided(release, stamp(decided, user, at))
     release.append(READINGS, staged.without([REFUSED]).select(batch.columns))
-    release.append(REFUSED, staged.only([REFUSED]))
+    return release.read(staged)
+
+
+def keep_first_readings(release: Release, batch: DataFrame, user: str | None = None) -> DataFrame:
+    """Like `insert_readings`, but each key's lowest `id_lectura` stands, whenever it arrives.
+
+    A stored reading that gives way to an earlier one is logged and returned too, as DISPLACED.
+    """
+    rows, incoming = batch.where(is_complete()).withColumn("incoming", F.lit(True)), F.col("incoming")
+    if (stored := stored_for_periods(release, READINGS, rows)) is not None:
+        rows = rows.unionByName(matching(stored, rows, KEY).withColumn("incoming", F.lit(False)))
+    ranked = insert_new(rows.withColumn("turn", F.struct("id_lectura", incoming)), None, KEY, "turn")
+    stands = F.col("outcome") == INSERTED
+    outcome = F.when(~incoming, DISPLACED).when(~F.col("kept.incoming"), ALREADY_STORED)
+    decided = ranked.where(incoming | ~stands).select(
+        *batch.columns,
+        outcome.otherwise(F.col("outcome")).alias("outcome"),
+        F.col("kept.id_lectura").alias("kept_id"),
+    )
+    staged = _stage_decided(release, stamp(decided, user))
+    release.upsert(READINGS, staged.without([REFUSED]).select(batch.columns), KEY)
     return release.read(staged)
 
 
@@ -107,11 +128,15 @@ def merge_corrections(store: Store, batch: DataFrame) -> None:
     """Merge re-sent readings into `corrected`, where each key's highest `id_lectura` stands.
 
     `versions` counts a key's rows and `correction` is how far its usage has moved since the
-    first. Ids that were merged before are ignored, so batches may repeat and overlap.
+    first. Ids that were merged before are ignored, so batches may repeat and overlap. A batch
+    reads only the periods that it mentions, and writes only the keys that it changes.
     """
-    with store.release() as release:
-        new = unseen(batch.where(is_complete()), release.stored(MERGED_IDS), ["id_lectura"])
-        release.append(MERGED_IDS, new.select("id_lectura"))
+    with scratch_scope(), store.release() as release:
+        new = batch.where(is_complete())
+        if (merged_ids := stored_for_periods(release, MERGED_IDS, new)) is not None:
+            new = materialize(unseen(new, merged_ids, ["id_lectura"]))
+        ids = gathered(new.select("id_lectura", "periodo"), "periodo")
+        release.append(MERGED_IDS, ids, period_partition())
         versions = new.select(
             *KEY,
             "id_lectura",
@@ -120,9 +145,8 @@ def merge_corrections(store: Store, batch: DataFrame) -> None:
             F.col("id_lectura").alias("first_id"),
             usage().alias("first_usage"),
         )
-        if (stored := release.stored(CORRECTED)) is not None:
-            touched = with_keys(stored, batch.select(*KEY).distinct(), KEY)
-            versions = versions.union(touched.select(*versions.columns))
+        if (stored := stored_for_periods(release, CORRECTED, new)) is not None:
+            versions = versions.union(matching(stored, new, KEY).select(*versions.columns))
         merged = versions.groupBy(*KEY).agg(
             F.max("id_lectura").alias("id_lectura"),
             *(F.max_by(meter, "id_lectura").alias(meter) for meter in METERS),
@@ -130,5 +154,13 @@ def merge_corrections(store: Store, batch: DataFrame) -> None:
             F.min("first_id").alias("first_id"),
             F.min_by("first_usage", "first_id").alias("first_usage"),
         )
-        correction = (usage() - F.col("first_usage")).cast(TOTAL)
-        release.upsert(CORRECTED, merged.withColumn("correction", correction), KEY)
+        merged = merged.withColumn("correction", (usage() - F.col("first_usage")).cast(TOTAL))
+        release.upsert(CORRECTED, gathered(merged, "periodo"), KEY, period_partition())
+
+
+def _stage_decided(release: Release, decided: DataFrame) -> Table:
+    """Write the accepted rows by period, and log the others in `refused`."""
+    place = F.when(F.col("outcome") == INSERTED, period_partition()).otherwise(REFUSED)
+    staged = release.stage(READINGS, gathered(decided, "periodo"), by=place)
+    release.append(REFUSED, staged.only([REFUSED]))
+    return staged

@@ -8,20 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthfold.functions.money import TOTAL, sum_or_zero
+from monthfold.functions.money import TOTAL
 from monthfold.operators.error_log import stamp
+from monthfold.operators.skew import gathered
 from monthfold.operators.statements import INSERTED, insert_new
 from monthfold.operators.totals import add_to_totals
 from monthfold.plans.marina import summary
 from monthfold.plans.marina.readings import (
-    insert_readings,
+    DISPLACED,
     is_complete,
+    keep_first_readings,
     period_partition,
     stored_for_periods,
     usage,
 )
 from monthfold.plans.monthly import ERRORS
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.scratch import materialize
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.runner import publish_batches
 
@@ -73,23 +76,22 @@ def follow_consumption(
     """Keep `member_totals`, each member's consumption and rating per period, as readings arrive.
 
     Accepted readings go to `readings`, re-sent ones to `refused` and rows with nulls to
-    `incomplete`.
+    `incomplete`. A key's lowest `id_lectura` counts, in whichever batch it comes: it displaces the
+    stored reading, and the total is corrected. A batch reads only the periods that it mentions.
     """
 
     def write(release: Release, batch: DataFrame) -> None:
         release.append(INCOMPLETE, stamp(batch.where(~is_complete()), user))
-        accepted = F.col("outcome") == INSERTED
-        additions = (
-            insert_readings(release, batch, user)
-            .groupBy(*summary.KEY)
-            .agg(
-                F.count_if(accepted).alias("readings"),
-                F.count_if(~accepted).alias("refused"),
-                sum_or_zero(F.when(accepted, usage())).cast(TOTAL).alias("consumption"),
-            )
+        decided, outcome = keep_first_readings(release, batch, user), F.col("outcome")
+        sign = F.when(outcome == INSERTED, 1).when(outcome == DISPLACED, -1).otherwise(0)
+        changed = decided.groupBy(*summary.KEY).agg(
+            F.sum(sign).alias("readings"),
+            F.count_if(outcome != INSERTED).alias("refused"),
+            F.sum(sign * usage()).cast(TOTAL).alias("consumption"),
         )
-        changed = add_to_totals(release.stored(MEMBER_TOTALS), additions, summary.KEY)
+        if (stored := stored_for_periods(release, MEMBER_TOTALS, decided)) is not None:
+            changed = add_to_totals(stored, materialize(changed), summary.KEY)
         rated = summary.with_rating(changed, source).drop("rating_status")
-        release.upsert(MEMBER_TOTALS, rated, summary.KEY)
+        release.upsert(MEMBER_TOTALS, gathered(rated, "periodo"), summary.KEY, period_partition())
 
     return publish_batches(rows, store, "member-consumption", write, every=every)

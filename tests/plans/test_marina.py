@@ -1,17 +1,18 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from monthfold.plans.marina import load, readings, summary
 from monthfold.plans.sql_functions.catalog import register_marina_functions
 from tests.cases import READING
-from tests.support import bag, bands, codes, contents, frame, records
+from tests.support import bag, bands, codes, contents, frame, records, unreadable
 
 RUN_DAY = date(2024, 7, 1)
 PERIODS = ["01-2024", "02-2024", "03-2024"]
 
-# A small, made-up marina: when each member joined; each berth's holder and its water and power in
-# the three periods; and the rating bands.
+# The worked example of FIXTURES.md §1: when each member joined; each berth's holder and its water
+# and power in the three periods; and the rating bands.
 JOINED = {
     "4697572": date(2000, 10, 12),
     "4545958": date(2000, 9, 9),
@@ -189,3 +190,13 @@ def test_corrections_may_come_late_twice_and_overlapping(spark, store):
         readings.merge_corrections(store, batch(spark, *rows))
     merged = store.read("corrected").select("id_lectura", "consumo_agua", "versions", "correction")
     assert merged.collect() == [(3, 14, 3, 4)]
+
+
+def test_corrections_read_only_their_own_periods(spark, store):
+    def merge(*rows):
+        readings.merge_corrections(store, frame(spark, "consumo", records(READING, *rows)))
+
+    merge((1, 7, "A", "01-2024", 1, 1), (2, 7, "A", "02-2024", 1, 1))
+    with unreadable(Path(store.path).glob("data/*/slot=01-2024/*.parquet")):
+        merge((3, 7, "A", "02-2024", 5, 1))
+    assert bag(store.read("corrected"), "id_lectura", "correction") == bag([(1, 0), (3, 4)])

@@ -1,6 +1,7 @@
 """Streams get shuffled deliveries with copies, are restarted, and have a batch replayed."""
 
 import os
+import random
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -17,7 +18,16 @@ from monthfold.sources.schemas import SCHEMAS
 from monthfold.streaming import credit, hotel, marina, payroll, sales, sql, staff
 from tests.awkward import awkward_tables
 from tests.cases import AT_REST, ORDERS, READING, REQUEST, random_requests, replay_by_hand
-from tests.support import assert_matches_sql, bag, bands, contents, deliver, frame, records
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    bands,
+    contents,
+    deliver,
+    frame,
+    records,
+    unreadable,
+)
 
 TABLES = awkward_tables(seed=1)
 
@@ -157,13 +167,26 @@ def test_headcount(run, source, store):
     assert_matches_sql(store.read("headcount"), source.folder, sql.STREAM_HEADCOUNT)
 
 
-def test_member_consumption_accounts_for_every_row(run, source, store):
-    rows = sorted(TABLES["consumo"], key=lambda row: row["id_lectura"])
+def test_member_consumption_accounts_for_every_row_in_any_order(run, source, store, any_size):
+    rows = random.Random(0).sample(TABLES["consumo"], len(TABLES["consumo"]))
     run("consumo", in_three(rows), lambda stream: marina.follow_consumption(stream, source, store))
     assert_matches_sql(store.read("member_totals"), source.folder, sql.STREAM_MEMBER_CONSUMPTION)
     fates = contents(store, "readings", "refused", "incomplete").values()
     ids = sorted(row[0] for table in fates for row in table.elements())
-    assert ids == [row["id_lectura"] for row in rows]
+    assert ids == sorted(row["id_lectura"] for row in rows)
+
+
+def test_an_earlier_reading_displaces_the_stored_one_and_spares_other_periods(run, source, store):
+    def deliver_readings(*rows):
+        readings = records(READING, *rows)
+        run("consumo", [readings], lambda stream: marina.follow_consumption(stream, source, store))
+
+    deliver_readings((2, 7, "A", "02-2024", 90, 9), (3, 7, "A", "01-2024", 1, 1))
+    with unreadable(Path(store.path).glob("data/*/slot=01-2024/*.parquet")):
+        deliver_readings((1, 7, "A", "02-2024", 4, 6))
+    totals = store.read("member_totals").select("periodo", "readings", "refused", "consumption")
+    assert bag(totals) == bag([("01-2024", 1, 0, 2), ("02-2024", 1, 1, 10)])
+    assert bag(store.read("refused"), "id_lectura", "outcome", "kept_id") == {(2, "DISPLACED", 1): 1}
 
 
 def test_the_first_summary_wins_and_every_repeat_is_logged(run, extracts, store):

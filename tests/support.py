@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -53,6 +54,20 @@ def write_extracts(folder, tables, files=1):
             deliver(folder / f"{name}.parquet", name, tables.get(name, [])[part::files])
 
 
+@contextmanager
+def unreadable(files):
+    """Corrupt files on purpose for a while, to show that a job does not read them."""
+    originals = {path: path.read_bytes() for path in files}
+    assert originals
+    for path in originals:
+        path.write_bytes(b"not Parquet")
+    try:
+        yield
+    finally:
+        for path, content in originals.items():
+            path.write_bytes(content)
+
+
 def bag(rows, *columns):
     """The rows of a DataFrame or a list as a multiset, with floats cut to ten digits."""
     if not isinstance(rows, list):
