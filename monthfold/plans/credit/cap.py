@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_map
-from monthfold.functions.money import AMOUNT, TOTAL
+from monthfold.functions.money import AMOUNT, TOTAL, or_zero
 from monthfold.operators.joins import attach_scalar
-from monthfold.operators.keyed import last_per_key
+from monthfold.operators.keyed import last_per_key, narrowed
+from monthfold.operators.skew import join_skewed
 from monthfold.operators.statements import holds
 from monthfold.sources.scratch import materialize, scratch_scope
 from monthfold.sources.store import Store
@@ -23,36 +24,38 @@ from monthfold.sources.store import Store
 CAP_FACTOR = 5
 
 CUSTOMERS, CAPS = "customers", "caps"
+KEY = ["customer_id"]
 CUSTOMER_SCHEMA = "customer_id bigint, credit_limit decimal(18,2), times_capped bigint"
 
 
 def opening_table(requests: DataFrame) -> DataFrame:
     """The customers as some requests leave them, with no cap."""
-    latest = last_per_key(requests, ["customer_id"], "seq")
+    latest = last_per_key(requests, KEY, "seq")
     return latest.select("customer_id", "credit_limit", F.lit(0).cast("long").alias("times_capped"))
 
 
-def apply_statement(customers: DataFrame, requests: DataFrame, enforce: bool = True) -> DataFrame:
-    """The customers after one statement, each with whether it was `changed` and `capped`."""
-    limit, changed = F.col("credit_limit"), F.count("seq") > 0
-    merged = (
-        customers.unionByName(requests, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            F.when(changed, F.max_by(limit, "seq")).otherwise(F.max(limit)).alias("credit_limit"),
-            F.coalesce(F.max("times_capped"), F.lit(0)).alias("times_capped"),
-            changed.alias("changed"),
-        )
-    )
-    if not enforce:
-        return merged.withColumn("capped", F.lit(False))
-    return (
-        attach_scalar(merged, "cap", merged.where(limit > 0), F.min(limit) * CAP_FACTOR)
-        .withColumn("cap", F.when(F.col("changed"), F.col("cap")))
-        .transform(_lower_to_cap)
-        .withColumn("times_capped", F.col("times_capped") + F.col("capped").cast("long"))
-        .drop("cap")
-    )
+def changed_customers(customers: DataFrame, requests: DataFrame, enforce: bool = True) -> DataFrame:
+    """The customers whom one statement names, as it leaves them, and whether each was `capped`.
+
+    The other customers are only scanned, for their smallest limit.
+    """
+    asked, limit = materialize(opening_table(requests).drop("times_capped")), F.col("credit_limit")
+    earlier = narrowed(customers, asked, KEY).select(*KEY, "times_capped")
+    changed = asked.join(earlier, KEY, "left").withColumn("cap", F.lit(None).cast(TOTAL))
+    if enforce:
+        untouched = join_skewed(customers, asked.select(*KEY), KEY, "left_anti", keys_like=asked)
+        positive = untouched.select(*asked.columns).union(asked).where(limit > 0)
+        changed = attach_scalar(changed, "cap", positive, F.min(limit) * CAP_FACTOR)
+    times_capped = or_zero("times_capped") + F.col("capped").cast("long")
+    return _lower_to_cap(changed).withColumn("times_capped", times_capped).drop("cap")
+
+
+def apply_statement(customers: DataFrame, requests: DataFrame) -> DataFrame:
+    """All customers after one statement, each with whether it was `changed` and `capped`."""
+    changed = materialize(changed_customers(customers, requests))
+    others = join_skewed(customers, changed.select(*KEY), KEY, "left_anti", keys_like=changed)
+    flags = {"changed": F.lit(False), "capped": F.lit(False)}
+    return others.withColumns(flags).unionByName(changed.withColumn("changed", F.lit(True)))
 
 
 def statement_numbers(requests: DataFrame, at_a_time: int = 128) -> Iterator[list[int]]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from monthfold.plans.credit import cap
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.scratch import materialize
 from monthfold.sources.store import trial_store
 
 
@@ -12,7 +13,7 @@ def credit_cap_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all requested changes to the opening table as one statement, under the cap."""
     requests = Extracts(spark, data_dir).table("credito_cambio")
     opens = F.col("sentencia") <= 0
-    opening = cap.opening_table(requests.where(opens))
+    opening = materialize(cap.opening_table(requests.where(opens)))
     customers = cap.apply_statement(opening, requests.where(~opens))
     return trial_store(spark, "credit").replace(cap.CUSTOMERS, customers.drop("times_capped"))
 

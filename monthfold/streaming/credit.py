@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.plans.credit.cap import (
-    CUSTOMERS,
     CUSTOMER_SCHEMA,
-    apply_statement,
+    CUSTOMERS,
+    KEY,
+    changed_customers,
     statement_numbers,
 )
 from monthfold.sources.store import Release, Store
@@ -26,6 +27,7 @@ def follow_credit_cap(
     A cap depends on the whole statement, so statements must arrive whole and in order, for
     example as folders that are moved into place once they are complete. Several that have piled
     up are applied one by one. One that is split over batches or comes late stops the query.
+    A statement writes only its own customers.
     """
 
     def write(release: Release, batch: DataFrame) -> None:
@@ -33,8 +35,8 @@ def follow_credit_cap(
             if number <= release.marks.get(_LAST_STATEMENT, number - 1):
                 raise ValueError(f"rows of statement {number} arrived after it was due")
             statement = batch.where(F.col("sentencia") == number)
-            customers = apply_statement(release.read(CUSTOMERS), statement, enforce=number > 0)
-            release.replace(CUSTOMERS, customers.drop("changed", "capped"))
+            changed = changed_customers(release.read(CUSTOMERS), statement, enforce=number > 0)
+            release.upsert(CUSTOMERS, changed.drop("capped"), KEY)
             release.marks[_LAST_STATEMENT] = number
 
     store.create({CUSTOMERS: CUSTOMER_SCHEMA})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.functions.money import sum_or_zero
+from monthfold.operators.keyed import matching
 from monthfold.operators.statements import DELETE, INSERT
 from monthfold.plans.staff.audit import audit_entries, audit_tables
 from monthfold.plans.staff.feed import read_changes
@@ -53,17 +54,22 @@ def follow_headcount(
 ) -> StreamingQuery:
     """Keep the one-row `headcount`, with the numbers of inserts and deletes so far.
 
-    Lost changes would make a running balance drift, so it is counted from who is present.
+    Lost changes would make a balance of inserts and deletes drift. So a batch moves the count by
+    how the presence of its employees differs from what was stored for them.
     """
-
-    def write(release: Release, changed: DataFrame) -> None:
-        release.upsert(PRESENCE, changed, ["id_empleado"])
-        counts = release.read(PRESENCE).agg(
-            F.count_if("present").alias("headcount"),
-            sum_or_zero("inserts").alias("inserts"),
-            sum_or_zero("deletes").alias("deletes"),
-        )
-        release.replace(HEADCOUNT, counts)
+    figures = {"headcount": "present", "inserts": "inserts", "deletes": "deletes"}
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select([(sign * rows[of].cast("long")).alias(n) for n, of in figures.items()])
+
+    def write(release: Release, batch: DataFrame) -> None:
+        staged = release.stage(PRESENCE, batch)
+        terms = signed(changed := release.read(staged), 1)
+        if (stored := release.stored(PRESENCE)) is not None:
+            before = signed(matching(stored, changed, ["id_empleado"]), -1)
+            terms = terms.union(before).union(release.read(HEADCOUNT))
+        release.replace(HEADCOUNT, terms.agg(*(sum_or_zero(name).alias(name) for name in figures)))
+        release.upsert(PRESENCE, staged, ["id_empleado"])
 
     changes = read_changes(feed).select("seq", "id_empleado", "op", "present")
     presence = (

@@ -235,6 +235,15 @@ def test_credit_statements_apply_in_order_even_when_several_pile_up(run, store):
     assert bag(store.read("customers")) == bag(expected)
 
 
+def test_a_credit_statement_of_one_row_writes_one_row(spark, run, store):
+    opening = records(REQUEST, *((n, 0, n, 100 + n) for n in range(50)))
+    for statement in (opening, records(REQUEST, (50, 1, 7, 9000))):
+        run("credito_cambio", [statement], lambda rows: credit.follow_credit_cap(rows, store))
+    newest = store.snapshot().table("customers").parts[-1]
+    assert spark.read.parquet(f"{store.path}/data/{newest.folder}").collect() == [(7, 500, 1)]
+    assert store.read("customers").count() == 50
+
+
 def test_a_credit_statement_split_over_batches_stops_the_stream(run, store):
     def deliver_part(seq):
         part = records(REQUEST, (seq, 1, seq, 100))
