@@ -3,16 +3,18 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import apply_rate, or_zero
-from monthfold.operators.joins import attach_scalar
+from monthfold.operators.joins import attach_aggregates, attach_scalar
 from monthfold.operators.statements import DELETE, INSERT, UPDATE, changes_between
 from monthfold.plans.staff import audit, history, table
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import trial_store
 
+LOW_SALARY = 400_000
+
 
 def employee_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into the staff table, with its audit tables and headcount."""
@@ -61,8 +63,8 @@ def salary_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     staff, changes = table.update_staff(
         trial_store(spark, "staff"),
         Extracts(spark, data_dir).table("empleado"),
-        (salary < 400_000) & hired_then,
-        {"sueldo_base": apply_rate(salary, F.lit(Decimal("1.045")))},
+        (salary < LOW_SALARY) & hired_then,
+        _pay_rise(),
     )
     raised = changes.select("antes.id_empleado", "op", F.col("antes.sueldo_base").alias("was"))
     return staff.join(raised, "id_empleado", "left").select(
@@ -84,6 +86,32 @@ def unpaid_employee_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_scalar(listed, "headcount", store.read(table.HEADCOUNT), F.max("headcount"))
 
 
+def staff_statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed up to 2023, raise low salaries, delete the unpaid, and merge the rest.
+
+    Lists everyone as stored at the end, with their raise and their entries in the audit tables.
+    """
+    (opening, feed), store = _staff_and_feed(spark, data_dir), trial_store(spark, "staff")
+    [cut] = feed.where(F.col("ts") >= F.lit(date(2023, 1, 1))).agg(F.min("seq")).first()
+    early, salary = F.lit(True) if cut is None else F.col("seq") < cut, F.col("sueldo_base")
+    table.merge_feed(store, opening, feed.where(early))
+    _, raises = table.update_staff(store, opening, salary < LOW_SALARY, _pay_rise())
+    table.delete_staff(store, opening, salary == 0)
+    table.merge_feed(store, opening, feed.where(~early))
+
+    snapshot, key = store.snapshot(), ["id_empleado"]
+    logged = raises.select("seq", *key).join(snapshot.read("log_salarios"), "seq")
+    final = (F.when(F.col("present"), F.col(name)).alias(name) for name in ("nombre", "sueldo_base"))
+    updates, leavers = map(snapshot.read, ("auditoria_empleados", "empleados_eliminados"))
+    return (
+        snapshot.read(table.EVERYONE)
+        .select(*key, "present", *final)
+        .join(logged.select(*key, "old_salary", "new_salary"), key, "left")
+        .transform(attach_aggregates, updates, key, updates_logged=F.count("*"))
+        .transform(attach_aggregates, leavers, key, deletions_logged=F.count("*"))
+    )
+
+
 def headcount_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headcount after every statement that hires or deletes; the latest is stored."""
     counts = history.headcounts(*_staff_and_feed(spark, data_dir))
@@ -125,6 +153,10 @@ def orders_after_leaving(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.orders_of_leavers(source.table("orden"), source.table("empleado_cambio"))
 
 
+def _pay_rise() -> dict[str, Column]:
+    return {"sueldo_base": apply_rate(F.col("sueldo_base"), F.lit(Decimal("1.045")))}
+
+
 def _staff_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     source = Extracts(spark, data_dir)
     return source.table("empleado"), source.table("empleado_cambio")

@@ -65,6 +65,28 @@ SELECT id_empleado, nombre, sueldo_base,
        (SELECT count(*) FROM empleado WHERE sueldo_base IS DISTINCT FROM 0) AS headcount
 FROM empleado"""
 
+_BEFORE_2023 = "seq < ALL (SELECT seq FROM empleado_cambio WHERE ts >= '2023-01-01')"
+
+STAFF_STATEMENT_AUDIT = f"""
+WITH halfway AS (
+    SELECT *, CASE WHEN sueldo_base < 400000 THEN sueldo_base END AS old_salary,
+           round(old_salary::DECIMAL(26,2) * 1.045)::DECIMAL(18,2) AS new_salary,
+           coalesce(new_salary, sueldo_base) AS pay
+    FROM ({staff_after(_BEFORE_2023)})),
+later AS (
+    FROM {CHANGES} WHERE NOT ({_BEFORE_2023}) QUALIFY seq = max(seq) OVER (PARTITION BY id_empleado)),
+people AS (
+    SELECT id_empleado, count(*) FILTER (op = 'U') AS updates, count(*) FILTER (op = 'D') AS deletes
+    FROM (SELECT id_empleado, op FROM {CHANGES} UNION ALL SELECT id_empleado, NULL FROM empleado)
+    GROUP BY id_empleado)
+SELECT id_empleado,
+       coalesce(l.op <> 'D', h.id_empleado IS NOT NULL AND pay IS DISTINCT FROM 0) AS present,
+       if(present, if(l.op IS NULL, h.nombre, l.despues.nombre), NULL) AS nombre,
+       if(present, if(l.op IS NULL, pay, l.salary), NULL) AS sueldo_base, old_salary, new_salary,
+       updates + (old_salary IS NOT NULL)::INT AS updates_logged,
+       deletes + (pay IS NOT DISTINCT FROM 0)::INT AS deletions_logged
+FROM people LEFT JOIN halfway h USING (id_empleado) LEFT JOIN later l USING (id_empleado)"""
+
 HEADCOUNT_BY_STATEMENT = f"""
 WITH steps AS (
     SELECT id_sentencia, op,

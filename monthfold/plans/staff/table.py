@@ -1,12 +1,21 @@
-"""Statements on the staff table, each with the rules that go with it."""
+"""The stored staff table, under both the change feed and direct statements.
 
-from collections.abc import Mapping
+Merges and statements work on one state, fill the same audit tables and refresh the headcount. A
+statement's rows are also kept in `changes`, in the form of the feed but with negative numbers, which
+the feed cannot repeat. Its effect on an employee stands until the feed has a newer change for them.
+"""
+
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.operators.error_log import stamp
 from monthfold.operators.keyed import last_per_key, unseen
+from monthfold.operators.ordered import number_rows
 from monthfold.operators.statements import (
+    DELETE,
     INSERT,
     Effect,
     Target,
@@ -14,16 +23,17 @@ from monthfold.operators.statements import (
     split_insert,
     update_where,
 )
-from monthfold.plans.staff.audit import record_changes
+from monthfold.plans.staff.audit import audit_entries, audit_tables, record_changes
 from monthfold.plans.staff.feed import is_known_op, read_changes
 from monthfold.sources.scratch import scratch_scope
-from monthfold.sources.store import Store
+from monthfold.sources.store import Release, Store
 
 STAFF, CHANGES, HEADCOUNT, UNKNOWN_OPS = "staff", "changes", "headcount", "unknown_ops"
 # The staff together with those who have left, whose last change outranks any late, older one.
 EVERYONE = "everyone"
 
 STATE = ("nombre", "sueldo_base", "last_seq", "present")
+_STATEMENT_ROWS = "rows changed by statements"
 
 # The two tables behind the team view.
 TEAM_VIEW = {
@@ -79,37 +89,33 @@ def merge_feed(store: Store, opening: DataFrame, feed: DataFrame) -> DataFrame:
     operation are set aside. Merging a feed again changes nothing.
     """
     with scratch_scope(), store.release() as release:
-        before = release.stored(EVERYONE)
-        everyone = apply_changes(opening if before is None else before, feed)
+        everyone = apply_changes(_everyone(release, opening), feed)
         release.replace(EVERYONE, everyone, by="present")
         unknown = feed.where(~is_known_op()).distinct()
         release.append(UNKNOWN_OPS, unseen(unknown, release.stored(UNKNOWN_OPS), ["seq"]))
         record_changes(release, feed)
-        current = release.table(EVERYONE).only(["true"])
-        release.replace(STAFF, current.select(employed(everyone).columns))
-        release.replace(HEADCOUNT, headcount(release.read(STAFF)))
+        _publish_staff(release)
     return release.read(STAFF)
 
 
 def update_staff(
-    store: Store, staff: DataFrame, condition: Column, assignments: Mapping[str, Column]
+    store: Store,
+    opening: DataFrame,
+    condition: Column,
+    assignments: Mapping[str, Column],
+    at: datetime | None = None,
 ) -> Effect:
-    """Publish the staff table after an update, together with the statement's change feed."""
-    effect = update_where(staff, condition, assignments)
-    with store.release() as release:
-        release.replace(STAFF, effect.table)
-        release.replace(CHANGES, effect.changes)
-    return Effect(release.read(STAFF), release.read(CHANGES))
+    """Update the stored staff, or `opening` the first time, at a time that defaults to now."""
+    if "id_empleado" in assignments:
+        raise ValueError("id_empleado ties an employee to the feed and cannot be assigned")
+    return _run_statement(store, opening, lambda s: update_where(s, condition, assignments), at)
 
 
-def delete_staff(store: Store, staff: DataFrame, condition: Column | None = None) -> Effect:
-    """Publish the staff table after a delete, with the statement's changes and the headcount."""
-    effect = delete_where(staff, condition)
-    with store.release() as release:
-        release.replace(STAFF, effect.table)
-        release.replace(CHANGES, effect.changes)
-        release.replace(HEADCOUNT, headcount(effect.table))
-    return Effect(release.read(STAFF), release.read(CHANGES))
+def delete_staff(
+    store: Store, opening: DataFrame, condition: Column | None = None, at: datetime | None = None
+) -> Effect:
+    """Delete from the stored staff, or from `opening` the first time, at a time that defaults to now."""
+    return _run_statement(store, opening, lambda staff: delete_where(staff, condition), at)
 
 
 def insert_through_team_view(store: Store, feed: DataFrame) -> None:
@@ -118,3 +124,42 @@ def insert_through_team_view(store: Store, feed: DataFrame) -> None:
     with store.release() as release:
         for name, rows in split_insert(view_rows, "seq", TEAM_VIEW).items():
             release.append(name, unseen(rows, release.stored(name), TEAM_VIEW[name].key))
+
+
+def _run_statement(
+    store: Store, opening: DataFrame, statement: Callable[[DataFrame], Effect], at: datetime | None
+) -> Effect:
+    with scratch_scope(), store.release() as release:
+        everyone, issued = _everyone(release, opening), release.marks.get(_STATEMENT_ROWS, 0)
+        effect = statement(employed(everyone))
+        stamped = stamp(effect.changes, at=at).select(
+            F.lit(-release.number).cast("long").alias("id_sentencia"),
+            "op",
+            F.col("logged_at").alias("ts"),
+            *("antes.id_empleado", "antes", "despues"),
+        )
+        staged = release.stage(CHANGES, number_rows(stamped, "seq", start=-issued - 1, step=-1))
+        changes = release.read(staged)
+
+        deleted = changes.where(F.col("op") == DELETE).select("antes.*")
+        leavers = everyone.where(~F.col("present")).drop("present").unionByName(deleted)
+        staying = effect.table.withColumn("present", F.lit(True))
+        after = staying.unionByName(leavers.withColumn("present", F.lit(False)))
+        release.replace(EVERYONE, after, by="present")
+        release.append(CHANGES, staged)
+        for table, entries in audit_tables(audit_entries(changes)).items():
+            release.append(table, entries)
+        release.marks[_STATEMENT_ROWS] = issued + changes.count()
+        _publish_staff(release)
+    return Effect(release.read(STAFF), changes)
+
+
+def _everyone(release: Release, opening: DataFrame) -> DataFrame:
+    return release.read(EVERYONE) if release.table(EVERYONE) else opening_state(opening)
+
+
+def _publish_staff(release: Release) -> None:
+    """Offer the files of those who are present as `staff`, and count them."""
+    columns = employed(release.read(EVERYONE)).columns
+    release.replace(STAFF, release.table(EVERYONE).only(["true"]).select(columns))
+    release.replace(HEADCOUNT, headcount(release.read(STAFF)))

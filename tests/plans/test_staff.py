@@ -78,11 +78,35 @@ def test_deleting_again_deletes_nothing_and_no_condition_deletes_all(store, staf
 
 def test_an_update_stores_the_table_with_its_changes(store, staff):
     table.update_staff(store, staff, F.col("sueldo_base") > 0, {"sueldo_base": F.lit(7)})
-    assert bag(store.read("staff").drop("sueldo_base")) == bag(staff.drop("sueldo_base"))
+    others = store.read("staff").drop("sueldo_base", "last_seq")
+    assert bag(others) == bag(staff.drop("sueldo_base"))
     changes = store.read("changes").select("op", "antes.sueldo_base", "despues.sueldo_base")
     assert changes.collect() == [("U", 500, 7)]
 
 
+def test_statements_are_audited_once_and_outlast_later_merges(store, staff, feed):
+    first = [(1, "U", 1, ("a", 500), ("a", 600)), (2, "U", 2, ("b", 0), ("b2", 0))]
+    salary = F.col("sueldo_base")
+    table.merge_feed(store, staff, feed(*first))
+    table.update_staff(store, staff, salary > 0, {"sueldo_base": salary + 1}, at=NOON)
+    table.delete_staff(store, staff, salary == 0, at=NOON)
+    merged = table.merge_feed(store, staff, feed(*first, (3, "I", 4, None, ("d", 2000))))
+
+    assert bag(merged, "id_empleado", "sueldo_base") == bag([(1, 601), (3, None), (4, 2000)])
+    assert store.read("headcount").collect() == [(3,)]
+    assert bag(store.read("log_salarios")) == bag(
+        [(1, NOON, "a", 500, 600), (2, NOON, "b", 0, 0), (-1, NOON, "a", 600, 601)]
+    )
+    assert store.read("empleados_eliminados").collect() == [(-2, NOON, 2, "b2")]
+    assert bag(store.read("changes"), "op", "id_empleado", "ts") == bag([("U", 1, NOON), ("D", 2, NOON)])
+
+
+def test_a_newer_change_of_the_feed_overrides_a_statement(store, staff, feed):
+    table.delete_staff(store, staff)
+    merged = table.merge_feed(store, staff, feed((1, "I", 2, None, ("back", 5000))))
+    assert bag(merged, "nombre", "id_tienda") == {("back", "T"): 1}
+
+
 class TestAgainstApplyingChangesOneByOne:
     @pytest.fixture(autouse=True)
     def tables(self, spark, any_size):
