@@ -148,8 +148,8 @@ def run(
     marks: Mapping[str, object] | None = None,
 ) -> JobRun:
     """Bill the checkouts of `period`, given as MM/YYYY, replacing the outputs of the last run."""
-    bills = bill_guests(source, [PeriodStyle.SLASHED.parse(period)], exchange_rate)
-    return JOB.refresh(store, bills, marks)
+    month = PeriodStyle.SLASHED.parse(period)
+    return JOB.refresh(store, bill_guests(source, [month], exchange_rate), month, marks)
 
 
 def backfill(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.periods import MONTH
 from monthfold.operators.error_log import failed_lookups
 from monthfold.operators.lookups import failed
-from monthfold.operators.ordered import number_rows
+from monthfold.operators.ordered import number_rows, running, total
 from monthfold.operators.skew import gathered
 from monthfold.sources.scratch import scratch_scope
 from monthfold.sources.store import Release, Store
@@ -24,6 +24,7 @@ from monthfold.sources.store import Release, Store
 logger = logging.getLogger(__name__)
 
 DETAIL, ERRORS, WITHHELD = "detail", "errors", "withheld"
+_PUBLISHED = "published "
 
 
 @dataclass(frozen=True)
@@ -68,17 +69,29 @@ class MonthlyJob:
         return number_rows(self.errors(detail), "error_id", order, start)
 
     def refresh(
-        self, store: Store, detail: DataFrame, marks: Mapping[str, object] | None = None
+        self,
+        store: Store,
+        detail: DataFrame,
+        month: date,
+        marks: Mapping[str, object] | None = None,
     ) -> JobRun:
-        """Replace all three outputs together, or none of them if the strict lookup fails."""
+        """Replace all three outputs by those of one month, or none if the strict lookup fails.
+
+        The tables keep the layout of a backfill, and a later one stores the other months again.
+        """
+        slot = F.lit(str(month))
         with scratch_scope(), store.release(marks) as release:
-            release.replace(DETAIL, detail)
+            release.replace(DETAIL, detail, slot)
             written = release.read(DETAIL)
             if blocked := self._blocked(written):
                 release.withdraw()
                 return JobRun.refused(detail, self._describe(sum(blocked.values())))
-            release.replace(self.second_table, self.derive(written))
-            release.replace(ERRORS, self.numbered_errors(written))
+            release.replace(self.second_table, self.derive(written), slot)
+            release.replace(ERRORS, self.numbered_errors(written), slot)
+            if withheld := release.table(WITHHELD):
+                release.replace(WITHHELD, withheld.only([]))
+            release.marks = {k: v for k, v in release.marks.items() if not k.startswith(_PUBLISHED)}
+            mark_published(release, [month])
         return JobRun(written)
 
     def backfill(
@@ -103,7 +116,7 @@ class MonthlyJob:
         return withheld
 
     def _store_months(self, store: Store, detail: DataFrame, months: Sequence[date]) -> list[date]:
-        with store.release() as release:
+        with scratch_scope(), store.release() as release:
             staged = release.stage(DETAIL, gathered(detail, MONTH), by=MONTH)
             blocked = self._blocked(release.read(staged))
             good = [month for month in months if month not in blocked]
@@ -111,13 +124,20 @@ class MonthlyJob:
             derived = gathered(self.derive(written), MONTH)
             release.replace_partitions(DETAIL, staged, MONTH, good)
             release.replace_partitions(self.second_table, derived, MONTH, good)
-            release.replace_partitions(ERRORS, self.errors(written), MONTH, good)
+            release.replace_partitions(ERRORS, self._errors_by_month(written), MONTH, good)
             release.replace_partitions(WITHHELD, staged.without(good), MONTH, months)
             mark_published(release, good)
         for month, rows in sorted(blocked.items()):
             logger.error("The month of %s was withheld: %s", month, self._describe(rows))
         return sorted(blocked)
 
+    def _errors_by_month(self, detail: DataFrame) -> DataFrame:
+        """The error log with an `error_id` that counts from 1 in each month."""
+        errors = self.errors(detail)
+        ordered = errors.withColumn("_order", self._error_order())
+        numbered = running(ordered, [MONTH], ["_order"], error_id=total(F.lit(1)))
+        return numbered.select("error_id", *errors.columns)
+
     def _error_order(self) -> Column:
         turn = F.array_position(F.lit([*self.routines.values()]), F.col("routine"))
         return F.struct(self.error_columns[0], turn)
@@ -134,13 +154,14 @@ class MonthlyJob:
 
 def mark_published(release: Release, periods: Sequence[object]) -> None:
     """Note in a release that it completes these periods."""
-    release.marks.update({f"published {period}": release.number for period in periods})
+    release.marks.update({f"{_PUBLISHED}{period}": release.number for period in periods})
 
 
 def pending_passes(store: Store, periods: Sequence, size: int, rerun: bool = False) -> list[list]:
     """The periods still to publish, `size` to a pass. A new store gets one, to make its tables."""
     snapshot = store.snapshot()
-    pending = [p for p in dict.fromkeys(periods) if rerun or f"published {p}" not in snapshot.marks]
+    done = {} if rerun else snapshot.marks
+    pending = [period for period in dict.fromkeys(periods) if f"{_PUBLISHED}{period}" not in done]
     passes = [pending[first : first + size] for first in range(0, len(pending), size)]
     return passes if passes or snapshot.number else [[]]
 
@@ -153,5 +174,6 @@ def months_in(rows: DataFrame, month: Column) -> list[date]:
 def computed_detail(store: Store) -> DataFrame:
     """The detail rows of a backfill with the latest run of each month, published or withheld."""
     snapshot = store.snapshot()
-    withheld = snapshot.table(WITHHELD)
-    return snapshot.read(snapshot.table(DETAIL).without(withheld.partitions).followed_by(withheld))
+    detail = snapshot.table(DETAIL)
+    withheld = snapshot.table(WITHHELD) or detail.only([])
+    return snapshot.read(detail.without(withheld.partitions).followed_by(withheld))

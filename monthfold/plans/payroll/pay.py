@@ -170,9 +170,9 @@ def run(
     marks: Mapping[str, object] | None = None,
 ) -> JobRun:
     """Pay the month `period`, given as MMYYYY, replacing the outputs of the last run."""
-    months = [PeriodStyle.COMPACT.parse(period)]
-    detail = pay_staff(source, months, rules, transport=transport, meal=meal, run_day=run_day)
-    return job(rules).refresh(store, detail, marks)
+    month = PeriodStyle.COMPACT.parse(period)
+    detail = pay_staff(source, [month], rules, transport=transport, meal=meal, run_day=run_day)
+    return job(rules).refresh(store, detail, month, marks)
 
 
 def backfill(

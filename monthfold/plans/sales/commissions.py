@@ -125,7 +125,8 @@ def run(
     source: Extracts, store: Store, period: str, *, marks: Mapping[str, object] | None = None
 ) -> JobRun:
     """Close the month `period`, given as MMYYYY, replacing the outputs of the last run."""
-    return JOB.refresh(store, price_months(source, [PeriodStyle.COMPACT.parse(period)]), marks)
+    month = PeriodStyle.COMPACT.parse(period)
+    return JOB.refresh(store, price_months(source, [month]), month, marks)
 
 
 def backfill(
