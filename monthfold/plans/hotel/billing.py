@@ -6,6 +6,7 @@ converted. The job publishes the bills as `detail`, the loyalty `points` that ea
 `errors`. A consumption without exactly one discount band blocks the month.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.dates import add_days
 from monthfold.functions.labels import map_values
+from monthfold.functions.literals import literal_map
 from monthfold.functions.money import TOTAL, apply_rate, convert_currency, net_total, or_zero
 from monthfold.functions.periods import MONTH, PeriodStyle, in_months, month_of
 from monthfold.functions.text import full_name
@@ -23,9 +25,12 @@ from monthfold.operators.lookups import band_lookup, key_lookup, list_lookup
 from monthfold.operators.skew import join_skewed
 from monthfold.plans.hotel.points import POINTS, loyalty_points
 from monthfold.plans.monthly import JobRun, MonthlyJob, months_in
+from monthfold.settings import INLINE_CODES
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 # The agencies that give a discount, the agency of a guest without one, and the routine names
 # under which failed lookups are logged.
 AGENCY_DISCOUNTS = {"VIAJES ALBERTI": Decimal("0.1"), "VIAJES ENIGMA": Decimal("0.2")}
@@ -57,17 +62,32 @@ def checkout() -> Column:
     return add_days(F.col("ingreso"), F.col("estadia"))
 
 
+def report_missing_checkouts(source: Extracts) -> None:
+    """Warn of the reservations that end in no month, and so are in no bill and no monthly report."""
+    if missing := source.table("reserva").where(checkout().isNull()).count():
+        logger.warning("%d reservation(s) have no checkout; the billing audit lists them", missing)
+
+
 def room_prices(source: Extracts) -> DataFrame:
-    """The `price` of a night with minibar per `room_code`. A code listed twice is charged twice."""
+    """The `price` of a night with minibar per `room_code`. A code listed twice is charged twice.
+
+    A code is `sound` if it is listed once, with both amounts.
+    """
     rooms = source.codes("habitacion").groupBy(F.col("codigo").alias("room_code"))
-    return rooms.agg(F.sum(F.col("valor") + F.col("valor_minibar")).alias("price"))
+    price = F.sum(F.col("valor") + F.col("valor_minibar"))
+    return rooms.agg(price.alias("price"), ((F.count("*") == 1) & price.isNotNull()).alias("sound"))
+
+
+def tour_prices(source: Extracts) -> DataFrame:
+    """The `price` for one person per `id_tour`. A code listed twice is charged twice."""
+    tours = source.codes("tour").groupBy(F.col("codigo").alias("id_tour"))
+    return tours.agg(F.sum("valor").alias("price"))
 
 
 def tour_bookings(guests: DataFrame, source: Extracts) -> DataFrame:
     """One row per booking of a known tour, with the guest's other columns and its `charge`."""
-    tours = source.codes("tour").groupBy(F.col("codigo").alias("id_tour"))
-    prices = tours.agg(F.sum("valor").alias("price"))
-    booked = join_skewed(guests.select("*", F.inline("tours")).drop("tours"), prices, ["id_tour"])
+    listed = guests.select("*", F.inline("tours")).drop("tours")
+    booked = join_skewed(listed, tour_prices(source), ["id_tour"])
     return booked.withColumn("charge", F.col("price") * F.col("num_personas"))
 
 
@@ -87,10 +107,23 @@ def lodging(source: Extracts, months: Sequence[date]) -> DataFrame:
     )
 
 
-def with_tour_charges(rows: DataFrame, source: Extracts) -> DataFrame:
-    """Add `tours`: what all tours of `id_huesped` cost. Tours carry no date."""
-    bookings = tour_bookings(source.table("huesped").select("id_huesped", "tours"), source)
-    return attach_aggregates(rows, bookings, ["id_huesped"], tours=F.sum("charge").cast(TOTAL))
+def with_tour_charges(guests: DataFrame, source: Extracts) -> DataFrame:
+    """Turn each guest's list of `tours` into what they cost together. Tours carry no date.
+
+    A short price list is applied to the list where it lies, with no shuffle.
+    """
+    limit = INLINE_CODES.of(guests.sparkSession)
+    listed = tour_prices(source).dropna().take(limit + 1)
+    if len(listed) > limit:
+        bookings = tour_bookings(guests.select("id_huesped", "tours"), source)
+        charged = F.sum("charge").cast(TOTAL)
+        return attach_aggregates(guests.drop("tours"), bookings, ["id_huesped"], tours=charged)
+    prices = literal_map(dict(listed), "string", TOTAL)
+
+    def add(so_far: Column, tour: Column) -> Column:
+        return (so_far + or_zero(prices[tour["id_tour"]] * tour["num_personas"])).cast(TOTAL)
+
+    return guests.withColumn("tours", or_zero(F.aggregate("tours", F.lit(0).cast(TOTAL), add)))
 
 
 def with_agency(guests: DataFrame, agencies: DataFrame) -> DataFrame:
@@ -121,14 +154,14 @@ def bill_guests(
         "id_huesped",
         full_name("nom_huesped", "appat_huesped", "apmat_huesped").alias("name"),
         "id_agencia",
+        "tours",
         "consumos",
     )
     agency_rate = map_values(F.col("agency"), AGENCY_DISCOUNTS, default=0)
     statuses = [f"{lookup}_status" for lookup in (*ROUTINES, JOB.strict_lookup)]
     return (
         lodging(source, months)
-        .join(with_consumption(guests), "id_huesped")
-        .transform(with_tour_charges, source)
+        .join(with_consumption(with_tour_charges(guests, source)), "id_huesped")
         .transform(with_agency, source.codes("agencia"))
         .transform(with_consumption_discount, source.bands("tramos_consumos"))
         .withColumn("subtotal", net_total(["lodging", "tours", "consumption"]))
@@ -161,6 +194,7 @@ def backfill(
 ) -> list[date]:
     """Store every checkout month, or the given ones; see `MonthlyJob.backfill`."""
     if months is None:
+        report_missing_checkouts(source)
         months = months_in(source.table("reserva"), month_of(checkout()))
     return JOB.backfill(
         store, lambda chosen: bill_guests(source, chosen, exchange_rate), months, **options

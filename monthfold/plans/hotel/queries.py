@@ -62,6 +62,11 @@ def guest_repeat_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.repeat_charges(_bills(spark, data_dir))
 
 
+def reservation_billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reservation's billed lodging, or why the hotel job drops or misprices it."""
+    return reports.audit_reservations(Extracts(spark, data_dir), EXCHANGE_RATE)
+
+
 def room_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rooms sold and lodging revenue per night and room class."""
     return reports.rooms_by_night(Extracts(spark, data_dir))
@@ -74,7 +79,9 @@ def tour_revenue_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_guests_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different guests check out in each month, and have done so to date."""
-    return reports.distinct_guests(Extracts(spark, data_dir).table("reserva"))
+    source = Extracts(spark, data_dir)
+    billing.report_missing_checkouts(source)
+    return reports.distinct_guests(source.table("reserva"))
 
 
 def _bills(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Reports on the hotel's rooms, tours and guests."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthfold.functions.money import TOTAL, sum_or_zero
+from monthfold.functions.money import TOTAL, convert_currency, sum_or_zero
 from monthfold.functions.periods import MONTH, month_of
 from monthfold.operators.skew import join_skewed
+from monthfold.operators.statements import holds
 from monthfold.plans.hotel.billing import checkout, room_prices, tour_bookings, with_agency
 from monthfold.sources.extracts import Extracts
 
@@ -28,6 +31,35 @@ def repeat_charges(bills: DataFrame) -> DataFrame:
     )
 
 
+def audit_reservations(source: Extracts, exchange_rate: Decimal | int) -> DataFrame:
+    """What the bills charge for each reservation's `lodging`, or why they drop or misprice it."""
+    reservations = source.table("reserva")
+    lines = reservations.select("*", F.explode_outer("habitaciones").alias("room_code"))
+    # A reservation's lines are summed where they are read, before anything is shuffled.
+    stays = (
+        join_skewed(lines, room_prices(source), ["room_code"], "left")
+        .groupBy("id_reserva", "id_huesped", "estadia", month_of(checkout()).alias(MONTH))
+        .agg(
+            F.count("sound").alias("known_rooms"),
+            F.every(holds(F.col("sound"))).alias("sound"),
+            F.sum("price").cast(TOTAL).alias("price"),
+        )
+    )
+    guests = source.table("huesped").select("id_huesped", F.lit(True).alias("known_guest"))
+    dropped = (
+        F.when(F.isnull(MONTH), "NO_CHECKOUT")
+        .when(F.isnull("known_guest"), "UNKNOWN_GUEST")
+        .when(F.col("known_rooms") == 0, "NO_ROOM")
+    )
+    audited = join_skewed(stays, guests, ["id_huesped"], "left", keys_like=reservations).select(
+        "id_reserva",
+        MONTH,
+        dropped.when(F.col("sound"), "OK").otherwise("MISPRICED").alias("outcome"),
+        F.when(dropped.isNull(), (F.col("price") * F.col("estadia")).cast(TOTAL)).alias("lodging"),
+    )
+    return convert_currency(audited, ["lodging"], exchange_rate)
+
+
 def rooms_by_night(source: Extracts) -> DataFrame:
     """Rooms sold and their revenue in dollars, per night and room class."""
     stays = source.table("reserva").where(

@@ -62,12 +62,36 @@ SELECT id_huesped, name, count(*) AS bills, ({strict_sum("total")})::DECIMAL(28,
        ({strict_sum("points")})::BIGINT AS points
 FROM ({GUEST_LOYALTY_POINTS}) GROUP BY ALL"""
 
-UNNUMBERED_BILLING_ERRORS = f"""
-WITH bills AS (FROM {BILLS_IN_DOLLARS} WHERE month_start = '2023-08-01')
-FROM (SELECT id_huesped, estadia, 'FN_AGENCIA' AS routine, agency_status AS status FROM bills
-      UNION ALL SELECT id_huesped, estadia, 'FN_CONSUMOS', consumption_status FROM bills)
+MONTHLY_BILLING_ERRORS = f"""
+FROM (SELECT month_start, id_huesped, estadia, unnest(['FN_AGENCIA', 'FN_CONSUMOS']) AS routine,
+             unnest([agency_status, consumption_status]) AS status
+      FROM {BILLS_IN_DOLLARS})
 WHERE status <> 'OK'"""
 
+UNNUMBERED_BILLING_ERRORS = f"""
+SELECT * EXCLUDE (month_start) FROM ({MONTHLY_BILLING_ERRORS}) WHERE month_start = '2023-08-01'"""
+
+RESERVATION_BILLING_AUDIT = """
+WITH entries AS (
+    SELECT id_reserva, count(codigo) AS matches, sum(valor + valor_minibar) AS price
+    FROM (SELECT id_reserva, unnest(habitaciones) AS room, generate_subscripts(habitaciones, 1) AS n
+          FROM reserva)
+    LEFT JOIN catalogo ON tabla = 'habitacion' AND codigo = room GROUP BY id_reserva, n),
+rooms AS (
+    SELECT id_reserva, sum(matches) AS matches, bool_or(matches <> 1 OR price IS NULL) AS faulty,
+           sum(price) AS price
+    FROM entries GROUP BY id_reserva)
+SELECT id_reserva,
+       CASE WHEN estadia BETWEEN DATE '0001-01-01' - ingreso AND DATE '9999-12-31' - ingreso
+            THEN date_trunc('month', ingreso + estadia::INT)::DATE END AS month_start,
+       CASE WHEN month_start IS NULL THEN 'NO_CHECKOUT'
+            WHEN h.id_huesped IS NULL THEN 'UNKNOWN_GUEST'
+            WHEN coalesce(matches, 0) = 0 THEN 'NO_ROOM'
+            WHEN faulty THEN 'MISPRICED' ELSE 'OK' END AS outcome,
+       CASE WHEN outcome IN ('OK', 'MISPRICED') THEN (price * estadia * 840)::DECIMAL(28,2)
+       END AS lodging
+FROM reserva LEFT JOIN rooms USING (id_reserva) LEFT JOIN huesped h USING (id_huesped)"""
+
 GUEST_BILLING_BACKFILL = f"""
 SELECT month_start, agency, count(*) AS bills, count(DISTINCT id_huesped) AS guests,
        coalesce(sum(subtotal), 0)::DECIMAL(28,2) AS subtotal,

@@ -42,7 +42,7 @@ def register_hotel_functions(source: Extracts) -> None:
     and `consumption_discount(id_huesped)`.
     """
     guests, agency = source.table("huesped"), billing.DEFAULT_AGENCY
-    tours = billing.with_tour_charges(guests.select("id_huesped"), source)
+    tours = billing.with_tour_charges(guests, source)
     consumers = billing.with_consumption(guests)
     discounts = billing.with_consumption_discount(consumers, source.bands("tramos_consumos"))
     _define("agency_name", source.codes("agencia"), ["codigo"], "nombre", agency)

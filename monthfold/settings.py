@@ -25,6 +25,9 @@ HOT_KEY_ROWS = Setting("spark.monthfold.hotKeyRows", 50_000)
 # A band table of up to this many rows becomes a CASE expression; a longer one is swept in order.
 INLINE_BANDS = Setting("spark.monthfold.inlineBands", 64)
 
+# A price list of up to this many codes becomes a map constant; a longer one is joined.
+INLINE_CODES = Setting("spark.monthfold.inlineCodes", 256)
+
 # With more shuffle partitions than this, rows are gathered by period before they are written.
 SCATTERED_WRITE_TASKS = Setting("spark.monthfold.scatteredWriteTasks", 1000)
 

@@ -5,6 +5,7 @@ import pytest
 
 from monthfold.plans.hotel import billing, points, reports
 from monthfold.plans.monthly import computed_detail
+from monthfold.settings import INLINE_CODES
 from tests.support import bag, bands, codes, contents, records
 
 AUGUST, SEPTEMBER = date(2023, 8, 1), date(2023, 9, 1)
@@ -42,7 +43,9 @@ def no_band_for_zero(extracts):
     return extracts(tramo=BANDS[1:], **HOTEL)
 
 
-def test_a_month_worked_out_by_hand(source, store, any_size):
+@pytest.mark.parametrize("inline_codes", [0, 256])
+def test_a_month_worked_out_by_hand(source, store, any_size, configure, inline_codes):
+    configure({INLINE_CODES.key: inline_codes})
     assert billing.run(source, store, 840, "08/2023").published
 
     assert bag(store.read("detail"), *billing.BILL_COLUMNS) == bag(
@@ -95,6 +98,20 @@ def test_an_absurd_length_of_stay_breaks_no_report(source):
     assert bag(months) == bag([(AUGUST, 3, 2, 2), (SEPTEMBER, 1, 1, 2)])
 
 
+def test_every_reservation_is_traced_and_one_without_a_checkout_reported(source, store, caplog):
+    billing.backfill(source, store, 840)
+    assert "1 reservation(s) have no checkout" in caplog.text
+    assert bag(reports.audit_reservations(source, 840)) == bag(
+        [
+            (1, AUGUST, "OK", 277200),
+            (2, AUGUST, "MISPRICED", 92400),
+            (3, AUGUST, "OK", 184800),
+            (4, SEPTEMBER, "OK", 184800),
+            (5, None, "NO_CHECKOUT", None),
+        ]
+    )
+
+
 def test_several_bills_and_repeated_runs_give_one_row_per_guest(source, store):
     earned = points.loyalty_points(billing.bill_guests(source, [AUGUST], 840))
     for _ in range(2):

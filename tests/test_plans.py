@@ -66,6 +66,10 @@ def test_periods_reach_the_scan_of_readings(source, job, pushed):
     assert found and all(f"{pushed}(periodo" in scan for scan in found)
 
 
+def test_guests_are_scanned_once_for_their_bills(source):
+    assert len(scans(JOBS["hotel"](source), "huesped")) == 1
+
+
 def test_an_order_book_divided_by_month_is_read_for_one_month_only(spark, source, tmp_path):
     dated = source.table("orden").withColumn("month_start", month_of(F.col("fec_orden")))
     dated.write.partitionBy("month_start").parquet(f"{tmp_path}/orden.parquet")
