@@ -2,74 +2,119 @@
 
 Each function reads a view that is made by the same code as the job's own figures. It is written in
 SQL, so Spark expands a call into a join with that view instead of running it row by row, and its
-arguments may be columns. Unlike the jobs, the functions keep no error log.
+arguments may be columns.
+
+A call is OK, or DEFAULTED where the job would fall back and log, or FAILED where it would stop. A
+failed call fails its statement. The functions keep no log; instead each has a twin, such as
+`tenure_rate_call`, that never fails and returns the `outcome` with the `value`.
+
+Functions that read orders can be registered for some `months` only. They then read no others, and
+a call for another month fails instead of finding nothing.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.money import TOTAL, sum_or_zero
+from monthfold.functions.periods import MONTH, PeriodStyle
+from monthfold.operators.lookups import OK, failed
 from monthfold.plans.hotel import billing
 from monthfold.plans.marina.readings import member_totals
 from monthfold.plans.marina.summary import period_totals
 from monthfold.plans.payroll import pay
-from monthfold.plans.payroll.reports import monthly_sales
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, PayRules
 from monthfold.plans.sales import commissions
-from monthfold.plans.sales.orders import distinct_orders
+from monthfold.plans.sales.orders import distinct_orders, orders_dated
 from monthfold.sources.extracts import Extracts
 
+DEFAULTED, FAILED = "DEFAULTED", "FAILED"
+
 
-def register_sales_functions(source: Extracts) -> None:
-    """Offer the sales job's calculations.
+def register_sales_functions(source: Extracts, months: Sequence[date] | None = None) -> None:
+    """Offer the sales job's calculations, with periods written as MMYYYY.
 
-    They are `order_allowance(id_orden)`, `status_rate(id_status)` and `store_address(id_tienda)`.
+    They are `status_rate(id_status)`, `store_address(id_tienda)` and
+    `order_allowance(period, id_empleado, id_orden)`, which is 0 unless all three match.
     """
-    orders = distinct_orders(source.table("orden"), "subtotal")
+    orders = distinct_orders(_orders(source, months), MONTH, "id_empleado", "subtotal")
     allowances = commissions.with_allowance(orders, source.bands("porcentaje_asignacion_orden"))
+    _define(
+        "order_allowance",
+        _with_period(allowances),
+        ["period", "id_empleado", "id_orden"],
+        "allowance",
+        unmatched=(DEFAULTED, 0),
+        outcome=F.when(failed("allowance_rate"), DEFAULTED),
+        months=months,
+    )
     rate, address = commissions.DEFAULT_COMMISSION_RATE, commissions.DEFAULT_STORE
-    _define("order_allowance", allowances, ["id_orden"], "allowance")
-    _define("status_rate", source.codes("status"), ["codigo"], "tasa", rate)
-    _define("store_address", source.codes("tienda"), ["codigo"], "nombre", address)
+    _define("status_rate", source.codes("status"), ["codigo"], "tasa", (DEFAULTED, rate))
+    _define("store_address", source.codes("tienda"), ["codigo"], "nombre", (DEFAULTED, address))
 
 
 def register_hotel_functions(source: Extracts) -> None:
     """Offer the hotel's calculations, in dollars.
 
     They are `agency_name(id_agencia)`, `tour_charges(id_huesped)`, `guest_consumption(id_huesped)`
-    and `consumption_discount(id_huesped)`.
+    and `consumption_discount(id_huesped)`. `guest_figures(id_huesped)` gives the last three of a
+    known guest together, for the price of one join.
     """
-    guests, agency = source.table("huesped"), billing.DEFAULT_AGENCY
-    tours = billing.with_tour_charges(guests, source)
-    consumers = billing.with_consumption(guests)
-    discounts = billing.with_consumption_discount(consumers, source.bands("tramos_consumos"))
-    _define("agency_name", source.codes("agencia"), ["codigo"], "nombre", agency)
-    _define("tour_charges", tours, ["id_huesped"], "tours")
-    _define("guest_consumption", consumers, ["id_huesped"], "consumption")
-    _define("consumption_discount", discounts, ["id_huesped"], "consumption_discount")
+    charged = billing.with_consumption(billing.with_tour_charges(source.table("huesped"), source))
+    guests = billing.with_consumption_discount(charged, source.bands("tramos_consumos"))
+    guests = guests.withColumn("figures", F.struct("tours", "consumption", "consumption_discount"))
+    key, agency = ["id_huesped"], billing.DEFAULT_AGENCY
+    unregistered = F.when(failed("consumption"), DEFAULTED)
+    unbanded = F.when(failed("discount_rate"), FAILED)
+    _define("agency_name", source.codes("agencia"), ["codigo"], "nombre", (DEFAULTED, agency))
+    _define("tour_charges", guests, key, "tours")
+    _define("guest_consumption", guests, key, "consumption", (DEFAULTED, 0), unregistered)
+    _define("consumption_discount", guests, key, "consumption_discount", (DEFAULTED, 0), unbanded)
+    _define("guest_figures", guests, key, "figures", (FAILED, None))
 
 
 def register_payroll_functions(
-    source: Extracts, run_day: date, rules: PayRules = ALL_EMPLOYEES
+    source: Extracts,
+    run_day: date,
+    rules: PayRules = ALL_EMPLOYEES,
+    months: Sequence[date] | None = None,
+    employee: str = "run_empleado",
 ) -> None:
     """Offer the payroll's calculations, with periods written as MMYYYY.
 
-    They are `tenure_rate(run_empleado)`, `education_rate(cod_escolaridad)`,
-    `monthly_sales(run_empleado, period)` and `sales_commission(run_empleado, period)`.
+    They are `education_rate(cod_escolaridad)`, `tenure_rate(employee)`, which fails for an unknown
+    one, `monthly_sales(employee, period)` and `sales_commission(employee, period)`. Under rules that
+    pay sellers only, the last two fail without an order in the month. `employee` names the column by
+    which callers identify one.
     """
     staff = source.table("empleado").withColumn("run_day", F.lit(run_day))
+    tenures, unbanded = pay.with_tenure_rate(staff, source, rules), failed("tenure_rate")
+    _define("tenure_rate", tenures, [employee], "tenure_rate", (FAILED, None), F.when(unbanded, DEFAULTED))
+
     codes = source.codes("porcentaje_escolaridad").select(F.col("codigo").alias("cod_escolaridad"))
-    tenures = pay.with_tenure_rate(staff, source, rules)
-    educations = pay.with_education_rate(codes.distinct(), source, rules)
-    sales, per_month = monthly_sales(source, rules), ["run_empleado", "period"]
-    no_sales = source.spark.range(1, numPartitions=1).select(F.lit(0).alias("sales"))
-    idle_commission = pay.with_commission(no_sales, source, rules).first().commission
-    _define("tenure_rate", tenures, ["run_empleado"], "tenure_rate")
-    _define("education_rate", educations, ["cod_escolaridad"], "education_rate")
-    _define("monthly_sales", sales, per_month, "sales")
-    _define("sales_commission", sales, per_month, "commission", idle_commission)
+    rates = pay.with_education_rate(codes.distinct(), source, rules)
+    ambiguous = F.when(failed("education_rate"), DEFAULTED)
+    _define("education_rate", rates, codes.columns, "education_rate", (DEFAULTED, 0), ambiguous)
+
+    sales = (
+        pay.receipts(_orders(source, months))
+        .groupBy("id_empleado", MONTH)
+        .agg(sum_or_zero("monto_total_boleta").cast(TOTAL).alias("sales"))
+        .join(staff, "id_empleado")
+        .transform(_with_period)
+    )
+    no_sales = no_commission = (FAILED, None)
+    if not rules.sellers_only:
+        idle = source.spark.range(1, numPartitions=1).select(F.lit(0).alias("sales"))
+        paid = pay.with_commission(idle, source, rules).first()
+        no_sales = (OK, 0)
+        no_commission = (OK if paid.commission_rate_status == OK else FAILED, paid.commission)
+    key, earned = [employee, "period"], pay.with_commission(sales, source, rules)
+    unbanded = F.when(failed("commission_rate"), FAILED)
+    _define("monthly_sales", sales, key, "sales", no_sales, months=months)
+    _define("sales_commission", earned, key, "commission", no_commission, unbanded, months)
 
 
 def register_marina_functions(source: Extracts) -> None:
@@ -85,18 +130,50 @@ def register_marina_functions(source: Extracts) -> None:
     _define("period_mean", period_totals(totals), ["periodo"], "mean_reading")
 
 
+def _orders(source: Extracts, months: Sequence[date] | None) -> DataFrame:
+    return source.table("orden") if months is None else orders_dated(source, months)
+
+
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period", PeriodStyle.COMPACT.to_text(F.col(MONTH)))
+
+
 def _define(
-    name: str, rows: DataFrame, key: Sequence[str], value: str, default: object = 0
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    value: str,
+    unmatched: tuple[str, object] = (OK, 0),
+    outcome: Column | None = None,
+    months: Sequence[date] | None = None,
 ) -> None:
-    """Define `name(key...)` as the `value` of the one row with that key, or else `default`."""
+    """Define `name(key...)` as the `value` of the one row with that key, and its twin.
+
+    `unmatched` is the outcome and the value without exactly one such row. `outcome` tells where a
+    row is not OK.
+    """
     view, types = f"{name}_rows", dict(rows.dtypes)
-    rows.select(*key, value).createOrReplaceTempView(view)
+    judged = F.lit(OK) if outcome is None else outcome.otherwise(OK)
+    rows.select(*key, value, judged.alias("outcome")).createOrReplaceTempView(view)
+    verdict = f"if(count(*) = 1, max(outcome), '{unmatched[0]}')"
+    result = f"if(count(*) = 1, max({value}), {_literal(unmatched[1])})"
+    checked = f"if({verdict} = '{FAILED}', raise_error('A call of {name} failed'), {result})"
+    twin = f"named_struct('outcome', {verdict}, 'value', {result})"
+
     arguments = ", ".join(f"given_{column} {types[column]}" for column in key)
     matching = " AND ".join(f"{column} = given_{column}" for column in key)
-    rows.sparkSession.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS {types[value]}
-        RETURN SELECT if(count(*) = 1, max({value}), {_literal(default)})
-               FROM {view} WHERE {matching}""")
+    for function, kind, selected in (
+        (name, types[value], checked if outcome is not None or FAILED in unmatched else result),
+        (f"{name}_call", f"struct<outcome string, value {types[value]}>", twin),
+    ):
+        body = f"(SELECT {selected} FROM {view} WHERE {matching})"
+        if months is not None:
+            periods = ", ".join(f"'{month.month:02d}{month.year:04d}'" for month in months)
+            refusal = f"raise_error('{name} is not registered for the period ' || given_period)"
+            body = f"if(NOT array_contains(array({periods}), given_period), {refusal}, {body})"
+        rows.sparkSession.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {function}({arguments}) RETURNS {kind} RETURN {body}"
+        )
 
 
 def _literal(value: object) -> str:

@@ -1,12 +1,16 @@
 """SQL text that calls the registered functions, as an analyst would write it."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthfold.plans.payroll.rules import ALL_EMPLOYEES
 from monthfold.plans.sql_functions import catalog
 from monthfold.sources.extracts import Extracts
 
+_JUNE_PAYROLL = {"run_day": date(2022, 7, 1), "months": [date(2022, 6, 1)], "employee": "id_empleado"}
+
 
 def member_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's berths and consumption beside the mean reading, from January to April 2024."""
@@ -34,13 +38,14 @@ def member_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's status rate and store, with the allowances of their orders of June 2023."""
     source = Extracts(spark, data_dir)
-    catalog.register_sales_functions(source)
+    catalog.register_sales_functions(source, months=[date(2023, 6, 1)])
     return spark.sql(
         """
         WITH june AS (
             SELECT DISTINCT id_orden, id_empleado FROM {orders}
             WHERE fec_orden >= DATE '2023-06-01' AND fec_orden < DATE '2023-07-01'),
-        priced AS (SELECT id_empleado, order_allowance(id_orden) AS allowance FROM june),
+        priced AS (
+            SELECT *, order_allowance('062023', id_empleado, id_orden) AS allowance FROM june),
         earned AS (SELECT id_empleado, sum(allowance) AS allowances FROM priced GROUP BY 1)
         SELECT run_empleado, status_rate(id_status) AS rate, store_address(id_tienda) AS store,
                allowances
@@ -57,10 +62,8 @@ def guest_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog.register_hotel_functions(source)
     return spark.sql(
         """
-        SELECT id_huesped, agency_name(id_agencia) AS agency, tour_charges(id_huesped) AS tours,
-               guest_consumption(id_huesped) AS consumption,
-               consumption_discount(id_huesped) AS consumption_discount
-        FROM {guests}
+        SELECT id_huesped, agency_name(id_agencia) AS agency, figures.*
+        FROM (SELECT id_huesped, id_agencia, guest_figures(id_huesped) AS figures FROM {guests})
         """,
         guests=source.table("huesped"),
     )
@@ -69,14 +72,46 @@ def guest_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's tenure and education rates, with their sales and commission in June 2022."""
     source = Extracts(spark, data_dir)
-    catalog.register_payroll_functions(source, run_day=date(2022, 7, 1))
+    catalog.register_payroll_functions(source, **_JUNE_PAYROLL)
     return spark.sql(
         """
-        SELECT run_empleado, tenure_rate(run_empleado) AS tenure_rate,
+        SELECT run_empleado, tenure_rate(id_empleado) AS tenure_rate,
                education_rate(cod_escolaridad) AS education_rate,
-               monthly_sales(run_empleado, '062022') AS sales,
-               sales_commission(run_empleado, '062022') AS commission
+               monthly_sales(id_empleado, '062022') AS sales,
+               sales_commission_call(id_empleado, '062022').value AS commission
         FROM {staff}
         """,
         staff=source.table("empleado"),
     )
+
+
+def strict_function_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which calls for sales, tenure and allowances succeed, fall back or fail, and their values.
+
+    Sales and tenure are asked for everyone who is on the staff or on an order. Each order's allowance
+    is asked for the month in which it was loaded, which need not be its own.
+    """
+    source = Extracts(spark, data_dir)
+    catalog.register_sales_functions(source)
+    strict = replace(ALL_EMPLOYEES, sellers_only=True)
+    catalog.register_payroll_functions(source, rules=strict, **_JUNE_PAYROLL)
+    return spark.sql(
+        """
+        WITH people(id) AS (
+            SELECT id_empleado FROM {staff}
+            UNION SELECT id_empleado FROM {orders} WHERE id_empleado IS NOT NULL),
+        loads(id, seller, period) AS (
+            SELECT DISTINCT id_orden, id_empleado, date_format(fecha_carga, 'MMyyyy') FROM {orders}),
+        personal AS (
+            SELECT id, monthly_sales_call(id, '062022') AS sales, tenure_rate_call(id) AS tenure
+            FROM people),
+        calls(id, routine, result) AS (
+            SELECT id, explode(map('FN_VENTAS', sales, 'FN_PCT_ANTI', tenure)) FROM personal
+            UNION ALL SELECT id, 'FN_ASIG', order_allowance_call(period, seller, id) FROM loads)
+        SELECT routine, id AS subject_id, result.outcome,
+               CAST(result.value AS DECIMAL(36, 8)) AS value
+        FROM calls
+        """,
+        staff=source.table("empleado"),
+        orders=source.table("orden"),
+    )

@@ -4,13 +4,14 @@ from monthfold.plans.hotel.sql import GUESTS
 from monthfold.plans.marina.sql import summaries
 from monthfold.plans.payroll.sql import SECOND_PAYROLL
 from monthfold.plans.sales.sql import ORDERS
-from monthfold.plans.sql import bands_holding, codes_equal, only_match, rounded
+from monthfold.plans.sql import bands_holding, codes_equal, match_status, only_match, rounded
 
 MEMBER_FIGURES = f"""
 SELECT rut_socio, periodo, berths, consumption, period_mean
 FROM {summaries("VALUES ('01-2024'), ('02-2024'), ('03-2024'), ('04-2024')")}"""
 
-_ALLOWANCE_RATE = only_match("tasa", bands_holding("porcentaje_asignacion_orden", "x"), "0")
+_ALLOWANCE_BAND = bands_holding("porcentaje_asignacion_orden", "x")
+_ALLOWANCE_RATE = only_match("tasa", _ALLOWANCE_BAND, "0")
 _STORE = codes_equal("tienda", "id_tienda")
 
 ORDER_FIGURES = f"""
@@ -25,3 +26,27 @@ GUEST_FIGURES = f"SELECT id_huesped, agency, tours, consumption, consumption_dis
 
 EMPLOYEE_FIGURES = f"""
 SELECT run_empleado, tenure_rate, education_rate, sales, commission FROM {SECOND_PAYROLL}"""
+
+STRICT_FUNCTION_CALLS = f"""
+WITH people AS (
+    SELECT id_empleado, tenure_rate, tenure_status,
+           CASE WHEN id_empleado IN (SELECT id_empleado FROM orden
+                                     WHERE strftime(fec_orden, '%m%Y') = '062022')
+                THEN sales END AS sold
+    FROM (SELECT id_empleado FROM empleado UNION SELECT id_empleado FROM orden)
+    LEFT JOIN {SECOND_PAYROLL} USING (id_empleado) WHERE id_empleado IS NOT NULL),
+orders AS (
+    SELECT id_orden, {rounded("x", _ALLOWANCE_RATE)} AS allowance,
+           id_empleado IS NOT NULL AND last_day(fec_orden) = last_day(fecha_carga)
+               AND {match_status(_ALLOWANCE_BAND)} = 'OK' AS matched
+    FROM (SELECT *, coalesce(subtotal, 0) AS x FROM {ORDERS}))
+SELECT 'FN_VENTAS' AS routine, id_empleado AS subject_id,
+       if(sold IS NULL, 'FAILED', 'OK') AS outcome, sold::DECIMAL(36,8) AS value
+FROM people
+UNION ALL
+SELECT 'FN_PCT_ANTI', id_empleado,
+       if(tenure_status IS NULL, 'FAILED', if(tenure_status = 'OK', 'OK', 'DEFAULTED')), tenure_rate
+FROM people
+UNION ALL
+SELECT 'FN_ASIG', id_orden, if(matched, 'OK', 'DEFAULTED'), if(matched, allowance::BIGINT, 0)
+FROM orders"""

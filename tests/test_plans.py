@@ -13,7 +13,7 @@ from monthfold.plans.marina.summary import summarize
 from monthfold.plans.payroll.pay import pay_staff
 from monthfold.plans.payroll.rules import WITH_SALES
 from monthfold.plans.sales.commissions import backfill, price_months
-from monthfold.plans.sql_functions.queries import member_figures_in_sql
+from monthfold.plans.sql_functions import queries as functions
 from monthfold.plans.staff.history import feed_breaks
 from monthfold.settings import BROADCAST_BYTES, SCATTERED_WRITE_TASKS
 from tests.support import bag, contents, physical_plan
@@ -26,7 +26,7 @@ JOBS = {
     "payroll": lambda source: pay_staff(source, JUNE, WITH_SALES),
     "marina": lambda source: summarize(source, ["06-2023"], JUNE[0]),
     "breaks": lambda source: feed_breaks(source.table("empleado"), source.table("empleado_cambio")),
-    "functions": lambda source: member_figures_in_sql(source.spark, source.folder),
+    "functions": lambda source: functions.member_figures_in_sql(source.spark, source.folder),
 }
 
 
@@ -66,8 +66,18 @@ def test_periods_reach_the_scan_of_readings(source, job, pushed):
     assert found and all(f"{pushed}(periodo" in scan for scan in found)
 
 
-def test_guests_are_scanned_once_for_their_bills(source):
+@pytest.mark.parametrize(
+    "query, year", [(functions.order_figures_in_sql, 2023), (functions.employee_figures_in_sql, 2022)]
+)
+def test_the_month_reaches_every_scan_of_orders_behind_a_sql_function(source, query, year):
+    found = scans(query(source.spark, source.folder), "orden")
+    bounds = (f"GreaterThanOrEqual(fec_orden,{year}-06-01", f"LessThan(fec_orden,{year}-07-01")
+    assert found and all(bound in scan for scan in found for bound in bounds)
+
+
+def test_guests_are_scanned_once_for_their_bills_and_once_for_all_their_figures(source):
     assert len(scans(JOBS["hotel"](source), "huesped")) == 1
+    assert len(scans(functions.guest_figures_in_sql(source.spark, source.folder), "huesped")) == 2
 
 
 def test_an_order_book_divided_by_month_is_read_for_one_month_only(spark, source, tmp_path):
