@@ -5,7 +5,7 @@ totals to a histogram of a few thousand cells at most, and dynamic programming f
 between cells. Cells are split further until cutting inside them could gain less than 10%.
 """
 
-from itertools import pairwise
+import itertools
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -15,6 +15,7 @@ from monthfold.functions.literals import literal_rows
 from monthfold.functions.money import TOTAL
 from monthfold.plans.marina.readings import member_totals
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.scratch import materialize
 
 # Cells per unit of logarithm, and pieces per split cell. All amounts span about 65 units.
 _RESOLUTION = 64
@@ -34,12 +35,14 @@ def fit_ranges(totals: DataFrame, count: int) -> DataFrame:
     total = F.col("total")
     positive = totals.where(total > 0)
     cells = _histogram(positive, F.floor(F.log(total) * _RESOLUTION))
-    while True:
+    for passes in itertools.count():
         cuts, cost = _best_cuts(cells, min(count, len(cells)))
         wide = sorted((c for c in cells if c.lowest < c.highest), key=lambda c: -c.spread)
         fine_enough = sum(cell.spread for cell in wide) <= _TOLERATED_SPREAD * cost
         if not wide or (fine_enough and len(cells) >= count):
             break
+        if not passes:
+            positive = materialize(positive)
         cells = _split(positive, cells, wide[:_CELLS_SPLIT_PER_PASS])
 
     bands = [
@@ -49,7 +52,7 @@ def fit_ranges(totals: DataFrame, count: int) -> DataFrame:
             "highest": cells[stop - 1].highest,
             "totals": sum(cell.n for cell in cells[start:stop]),
         }
-        for band, (start, stop) in enumerate(pairwise(cuts), start=1)
+        for band, (start, stop) in enumerate(itertools.pairwise(cuts), start=1)
     ]
     schema = f"band int, lowest {TOTAL}, highest {TOTAL}, totals bigint"
     return literal_rows(totals.sparkSession, bands, schema)

@@ -13,6 +13,9 @@ from monthfold.plans.sales.orders import distinct_orders
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.scratch import materialize
 
+# A double holds 15 decimal digits.
+_EXACT_CENTS_BELOW = 1e13
+
 
 def reconcile_orders(source: Extracts) -> DataFrame:
     """Account for every order by month and by what the sales job does with it.
@@ -65,20 +68,32 @@ def band_coverage(orders: DataFrame, bands: DataFrame) -> DataFrame:
 def subtotal_quantiles(
     orders: DataFrame, percentiles: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
-    """Percentiles of the subtotal per month, from sketches that are merged across tasks."""
+    """Percentiles of the subtotal per month, from sketches that are merged across tasks.
+
+    Each is one of the month's subtotals. A sketch holds doubles, so where it names an amount that is
+    too large for them to tell its cents, a second pass picks among the subtotals that it could be.
+    """
     priced = distinct_orders(orders, MONTH, "subtotal").dropna()
     shares = [percentile / 100 for percentile in percentiles]
-    # The sketch works on doubles, which round the very largest amounts out of their range.
-    sketched = F.percentile_approx(F.col("subtotal").cast("double"), shares, round(1 / rank_error))
-    in_range = F.least(F.greatest(F.col("value").cast(TOTAL), "lowest"), "highest").cast(AMOUNT)
+    rounded, value = F.col("subtotal").cast("double"), F.col("value")
+    sketched = F.percentile_approx(rounded, shares, round(1 / rank_error))
     monthly = priced.groupBy(MONTH).agg(
         F.count("*").alias("order_count"),
-        F.min("subtotal").alias("lowest"),
-        F.max("subtotal").alias("highest"),
         F.map_from_arrays(F.lit([*percentiles]), sketched).alias("quantiles"),
     )
-    spread = monthly.select("*", F.explode("quantiles").alias("percentile", "value"))
-    return spread.select(MONTH, "percentile", "order_count", in_range.alias("subtotal"))
+    # One row for each calendar month and percentile.
+    spread = materialize(monthly.select("*", F.explode("quantiles").alias("percentile", "value")))
+    key, blurred = [MONTH, "percentile", "order_count"], F.abs(value) >= _EXACT_CENTS_BELOW
+    sharp = spread.where(~blurred).select(*key, value.cast(AMOUNT).alias("subtotal"))
+    if spread.where(blurred).isEmpty():
+        return sharp
+
+    # At most a few hundred amounts round to one double; all smaller ones are counted as null.
+    below = priced.join(F.broadcast(spread.where(blurred)), MONTH).where(rounded <= value)
+    tallies = below.groupBy(*key, F.when(rounded == value, F.col("subtotal")).alias("x")).count()
+    ranked = tallies.withColumn("rank", F.sum("count").over(Window.partitionBy(*key).orderBy("x")))
+    reached = F.when(100 * F.col("rank") >= F.col("percentile") * F.col("order_count"), F.col("x"))
+    return sharp.union(ranked.groupBy(*key).agg(F.coalesce(F.min(reached), F.max("x"))))
 
 
 def totals_by_load(orders: DataFrame) -> DataFrame:

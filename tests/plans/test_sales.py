@@ -89,6 +89,14 @@ def test_placeholder_dates_and_amounts_break_nothing(extracts, store):
     assert bag(quantiles, "subtotal") == {(largest,): 2}
 
 
+@pytest.mark.parametrize("step", ["0.01", "1000.05"])
+def test_quantiles_of_amounts_too_long_for_a_double_are_real_subtotals(extracts, step):
+    amounts = [Decimal("1234567890123456.05") + n * Decimal(step) for n in range(9)]
+    source = extracts(orden=[ORDERS[0] | {"id_orden": n, "subtotal": x} for n, x in enumerate(amounts)])
+    quantiles = reports.subtotal_quantiles(source.table("orden"), [10, 25, 50, 75, 99])
+    assert bag(quantiles, "subtotal") == bag([(amount,) for amount in amounts[::2]])
+
+
 def test_a_batch_is_added_once_and_only_to_existing_sellers(source, store):
     june, july = (commissions.price_months(source, [month]) for month in (JUNE, JULY))
     commissions.add_to_seller_totals(store, july, "july", insert_missing=True)
