@@ -2,6 +2,7 @@
 
 from monthfold.session import build_session
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.order_book import OrderBook
 from monthfold.sources.store import Store
 
-__all__ = ["Extracts", "Store", "build_session"]
+__all__ = ["Extracts", "OrderBook", "Store", "build_session"]

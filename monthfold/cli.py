@@ -30,6 +30,7 @@ from monthfold.session import build_session
 from monthfold.sources import change_files, order_files
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.inbox import Inbox
+from monthfold.sources.order_book import ORDERS, OrderBook
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.sources.store import Store
 from monthfold.streaming import credit, hotel, marina, payroll, sales, staff
@@ -37,7 +38,7 @@ from monthfold.streaming import credit, hotel, marina, payroll, sales, staff
 logger = logging.getLogger(__name__)
 
 _RULES = {"all-employees": ALL_EMPLOYEES, "with-sales": WITH_SALES}
-_LOADS = ("marina", "order-files", "change-files", "staff-changes", "credit-changes")
+_LOADS = ("marina", "orders", "order-files", "change-files", "staff-changes", "credit-changes")
 # These streams read one extract as it grows, and others at rest.
 _STREAMS = {
     "commissions": ("orden", sales.follow_commissions),
@@ -66,6 +67,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     if missing := source.missing_columns():
         logger.error("The extracts lack the columns %s", ", ".join(missing))
         return 2
+    if getattr(args, "order_book", None):
+        book = OrderBook(Store(spark, args.order_book))
+        if ORDERS not in book.store.snapshot().names:
+            logger.error("No orders have been loaded into %s", args.order_book)
+            return 2
+        source = source.using(orden=book)
     try:
         return 0 if args.handler(source, store, args) else 1
     except AnalysisException as error:
@@ -105,6 +112,12 @@ def _backfill(source: Extracts, store: Store, args: Namespace) -> bool:
     return not withheld
 
 
+def _restate(source: Extracts, store: Store, args: Namespace) -> bool:
+    months = commissions.restate(source, OrderBook(Store(store.spark, args.order_book)), store)
+    logger.info("Months issued: %s", ", ".join(f"{month:%m-%Y}" for month in months) or "none")
+    return True
+
+
 def _close(source: Extracts, store: Store, args: Namespace) -> bool:
     parameters = CloseParameters.for_month(args.period, args.exchange_rate, args.run_day)
     record = close_month(source, store.path, parameters, args.only)
@@ -116,6 +129,8 @@ def _load(source: Extracts, store: Store, args: Namespace) -> bool:
     match args.what:
         case "marina":
             load.load(source, store)
+        case "orders":
+            OrderBook(store).add(source.table("orden"))
         case "order-files":
             order_files.load_orders(store, order_files.read_order_files(store.spark, args.input))
         case "change-files":
@@ -201,15 +216,18 @@ def _parser() -> ArgumentParser:
     rerun = _option("--rerun", nargs="+", type=_period(PeriodStyle.DASHED), metavar="MM-YYYY")
     only = _option("--only", nargs="+", choices=JOBS, default=[*JOBS])
     every = _option("--every", help="keep running at this interval, such as '5 minutes'")
+    book = _option("--order-book", help="a store of loaded orders, to read in place of the extract")
 
-    command("sales", _run, "allowance and commission of a month's orders", compact)
+    command("sales", _run, "allowance and commission of a month's orders", compact, book)
     command("hotel", _run, "bills and points of a month's checkouts", slashed, rate)
-    command("payroll", _run, "a month's gross pay and ratings", compact, wages, month_end)
+    command("payroll", _run, "a month's gross pay and ratings", compact, wages, month_end, book)
     command("marina", _run, "a period's member summaries", dashed, today)
-    command("close", _close, "all four jobs for one month", dashed, rate, month_end, only)
-    command("sales-backfill", _backfill, "sales for every month not stored yet", rerun)
-    command("hotel-backfill", _backfill, "the same for the hotel", rerun, rate)
-    command("payroll-backfill", _backfill, "the same for the payroll", rerun, wages)
+    command("close", _close, "all four jobs for one month", dashed, rate, month_end, only, book)
+    command("sales-backfill", _backfill, "sales for every month not stored yet", rerun, book)
+    loaded = _option("--order-book", required=True, help="a store of loaded orders")
+    command("sales-restate", _restate, "sales for the months whose orders have changed", loaded)
+    command("hotel-backfill", _backfill, "bills for every month not stored yet", rerun, rate)
+    command("payroll-backfill", _backfill, "the same for the payroll", rerun, wages, book)
     command("marina-backfill", _backfill, "the same for the marina", today)
     command("load", _load, "load tables, files or changes", _option("what", choices=_LOADS))
     stream = _option("what", choices=[*_STREAMS, "sales", "audit", *_INBOX_STREAMS])

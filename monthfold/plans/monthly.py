@@ -19,7 +19,7 @@ from monthfold.operators.lookups import failed
 from monthfold.operators.ordered import number_rows, running, total
 from monthfold.operators.skew import gathered
 from monthfold.sources.scratch import scratch_scope
-from monthfold.sources.store import Release, Store
+from monthfold.sources.store import Release, Snapshot, Store
 
 logger = logging.getLogger(__name__)
 
@@ -157,11 +157,14 @@ def mark_published(release: Release, periods: Sequence[object]) -> None:
     release.marks.update({f"{_PUBLISHED}{period}": release.number for period in periods})
 
 
+def is_published(snapshot: Snapshot, period: object) -> bool:
+    return f"{_PUBLISHED}{period}" in snapshot.marks
+
+
 def pending_passes(store: Store, periods: Sequence, size: int, rerun: bool = False) -> list[list]:
     """The periods still to publish, `size` to a pass. A new store gets one, to make its tables."""
     snapshot = store.snapshot()
-    done = {} if rerun else snapshot.marks
-    pending = [period for period in dict.fromkeys(periods) if f"{_PUBLISHED}{period}" not in done]
+    pending = [p for p in dict.fromkeys(periods) if rerun or not is_published(snapshot, p)]
     passes = [pending[first : first + size] for first in range(0, len(pending), size)]
     return passes if passes or snapshot.number else [[]]
 

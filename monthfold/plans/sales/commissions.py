@@ -17,9 +17,10 @@ from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year, mont
 from monthfold.operators.lookups import band_lookup, key_lookup
 from monthfold.operators.skew import join_skewed
 from monthfold.operators.totals import add_to_totals
-from monthfold.plans.monthly import JobRun, MonthlyJob
+from monthfold.plans.monthly import JobRun, MonthlyJob, is_published
 from monthfold.plans.sales.orders import distinct_orders, order_months, orders_dated
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.order_book import OrderBook
 from monthfold.sources.store import Store
 
 # What a failed lookup falls back to, and the routine name under which it is logged.
@@ -137,6 +138,25 @@ def backfill(
     return JOB.backfill(store, lambda chosen: price_months(source, chosen), months, **options)
 
 
+def restate(source: Extracts, book: OrderBook, store: Store) -> list[date]:
+    """Issue anew, and return, the months whose orders have changed since they were last issued.
+
+    Each is priced from its own part of the book, and the outputs of other months stay untouched. A
+    run that stops halfway is made up for by the next.
+    """
+    versions, snapshot = book.versions(), store.snapshot()
+    due = sorted(
+        month
+        for month, version in versions.items()
+        if not is_published(snapshot, month) or snapshot.marks.get(f"orders of {month}") != version
+    )
+    backfill(source.using(orden=book), store, due, rerun=True)
+    if due:
+        with store.release() as release:
+            release.marks.update({f"orders of {month}": versions[month] for month in due})
+    return due
+
+
 def add_to_seller_totals(
     store: Store, detail: DataFrame, batch: str, insert_missing: bool = False
 ) -> None:

@@ -15,9 +15,9 @@ from monthfold.sources.extracts import Extracts
 def orders_dated(source: Extracts, months: Sequence[date]) -> DataFrame:
     """The order rows of some months, copies included.
 
-    If the order book is laid out by `month_start`, the files of other months are skipped.
+    In an `OrderBook`, or an extract laid out by `month_start`, other months' files are skipped.
     """
-    orders = source.table("orden")
+    orders = source.table("orden", months)
     if MONTH in orders.columns:
         orders = orders.where(in_months(F.col(MONTH), months))
     return orders.where(in_months(F.col("fec_orden"), months))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.money import sum_or_zero
 from monthfold.functions.periods import MONTH, PeriodStyle
+from monthfold.operators.joins import attach_aggregates
 from monthfold.operators.lookups import failed
 from monthfold.plans.monthly import DETAIL, ERRORS, computed_detail
 from monthfold.plans.sales import commissions, forecast, reports, stores
 from monthfold.plans.sales.commissions import TOTALS
 from monthfold.plans.sales.orders import number_orders
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.order_book import OrderBook
 from monthfold.sources.store import trial_store
 
 PERIOD = "062023"
@@ -67,6 +69,28 @@ def commission_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def commission_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the orders in two deliveries, reissue the months that each touches, and show the effect."""
+    source, store = Extracts(spark, data_dir), trial_store(spark, "sales-history")
+    book, key, effects = OrderBook(trial_store(spark, "order-book")), [MONTH], []
+    early, owed = F.col("fecha_carga") <= F.lit(date(2023, 7, 3)), F.sum("known_total")
+    for number, delivered in enumerate([early, ~early], start=1):
+        added, before = book.add(source.table("orden").where(delivered)), store.snapshot()
+        months, after = commissions.restate(source, book, store), store.snapshot()
+        totals, errors = (after.read(after.table(name).only(months)) for name in (TOTALS, ERRORS))
+        earlier = before.stored(TOTALS, months) or totals.limit(0)
+        effects.append(
+            added.groupBy(F.lit(number).alias("delivery"), MONTH)
+            .agg(F.count("*").alias("new_orders"))
+            .transform(attach_aggregates, errors, key, errors=F.count("*"))
+            .transform(attach_aggregates, totals, key, details=F.sum("details"), known_total=owed)
+            .transform(attach_aggregates, earlier, key, earlier=owed)
+        )
+    difference = (F.col("known_total") - F.col("earlier")).alias("difference")
+    figures = ("new_orders", "details", "errors", "known_total", difference)
+    return reduce(DataFrame.union, effects).select("delivery", MONTH, *figures)
+
+
 def seller_totals_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add June 2023 to the totals stored for May, for the sellers who have one."""
     store = trial_store(spark, "seller-totals")

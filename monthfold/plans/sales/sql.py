@@ -134,3 +134,16 @@ SELECT id_tienda,
        sum(known_total) OVER (PARTITION BY id_tienda)::BIGINT AS store_total
 FROM ({SELLER_COMMISSION_TOTALS}) JOIN empleado USING (run_empleado)
 WHERE id_tienda IS NOT NULL QUALIFY place <= 3"""
+
+COMMISSION_RESTATEMENT = f"""
+WITH delivered AS (
+    SELECT if(fecha_carga <= '2023-07-03', 1, 2) AS delivery,
+           date_trunc('month', o.fec_orden)::DATE AS month_start,
+           count(DISTINCT id_orden) AS new_orders, count(p.id_orden) AS details,
+           coalesce(sum(errors), 0) AS errors, coalesce(sum(total), 0)::BIGINT AS difference
+    FROM {ORDERS} o LEFT JOIN {PRICED_ORDERS} p USING (id_orden)
+    WHERE o.fec_orden IS NOT NULL GROUP BY 1, 2)
+SELECT delivery, month_start, new_orders, (sum(details) OVER so_far)::BIGINT AS details,
+       (sum(errors) OVER so_far)::BIGINT AS errors,
+       (sum(difference) OVER so_far)::BIGINT AS known_total, difference
+FROM delivered WINDOW so_far AS (PARTITION BY month_start ORDER BY delivery)"""

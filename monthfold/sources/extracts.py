@@ -1,6 +1,7 @@
 """The input tables that every job reads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from monthfold.sources.folders import Folder
 from monthfold.sources.inbox import file_stream
+from monthfold.sources.order_book import OrderBook
 from monthfold.sources.schemas import SCHEMAS
 
 # A stream works through a backlog in micro-batches of this size.
@@ -19,7 +21,10 @@ class Extracts:
     """A folder that holds each extract as `<table>.parquet`, one file or a folder of files."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, stand_ins: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        stand_ins: Mapping[str, DataFrame | OrderBook] | None = None,
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -27,14 +32,17 @@ class Extracts:
         if unknown := sorted(self._stand_ins.keys() - SCHEMAS.keys()):
             raise ValueError(f"there is no extract called {', '.join(unknown)}")
 
-    def using(self, **tables: DataFrame) -> "Extracts":
+    def using(self, **tables: DataFrame | OrderBook) -> "Extracts":
         """The same extracts, with some taken from elsewhere: a store, a metastore, a database."""
         return Extracts(self.spark, self.folder, self._stand_ins | tables)
 
-    def table(self, name: str) -> DataFrame:
-        """A whole extract under its declared schema, followed by any partition columns."""
-        if name in self._stand_ins:
-            return self._stand_ins[name]
+    def table(self, name: str, months: Sequence[date] | None = None) -> DataFrame:
+        """An extract under its declared schema, followed by any partition columns.
+
+        `months` tells an order book that no others are needed. Other tables come whole.
+        """
+        if (stand_in := self._stand_ins.get(name)) is not None:
+            return stand_in.read(months) if isinstance(stand_in, OrderBook) else stand_in
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from monthfold.functions.periods import MONTH, month_of
 from monthfold.functions.text import empty_to_null
 from monthfold.operators.skew import gathered
+from monthfold.sources.order_book import ORDERS, mark_changed
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.sources.store import Store
 
-ORDERS, QUARANTINE = "orders", "quarantine"
+QUARANTINE = "quarantine"
 
 # The files' dialect: a header, RFC 4180 quoting, day-month-year dates, and spaces that count.
 CSV_DIALECT = {
@@ -47,11 +48,14 @@ def read_order_files(spark: SparkSession, path: str, **dialect: object) -> DataF
 
 
 def load_orders(store: Store, records: DataFrame) -> None:
-    """Replace `orders`, divided by `month_start`, and `quarantine`. Repeats count once."""
+    """Replace an order book's `orders` and its `quarantine`. Repeats count once."""
     dated = records.distinct().withColumn(MONTH, month_of(F.col("fec_orden")))
     place = F.when(F.isnull("reason"), F.col(MONTH).cast("string")).otherwise(QUARANTINE)
     order_columns = dated.drop("raw_text", "reason").columns
     with store.release() as release:
         staged = release.stage(ORDERS, gathered(dated, MONTH), by=place)
-        release.replace(ORDERS, staged.without([QUARANTINE]).select(order_columns))
+        loaded = staged.without([QUARANTINE]).select(order_columns)
+        for orders in filter(None, (release.table(ORDERS), loaded)):
+            mark_changed(release, orders)
+        release.replace(ORDERS, loaded)
         release.replace(QUARANTINE, staged.only([QUARANTINE]))

@@ -3,10 +3,10 @@ from decimal import Decimal
 
 import pytest
 
-from monthfold import Store
+from monthfold import OrderBook, Store
 from monthfold.plans.sales import commissions, reports, stores
 from tests.cases import AT_REST, ORDERS
-from tests.support import bag, contents
+from tests.support import bag, contents, frame, records
 
 JUNE, JULY = date(2023, 6, 1), date(2023, 7, 1)
 
@@ -76,6 +76,20 @@ def test_rerunning_a_month_replaces_that_month_only(source, extracts, store):
     assert store.read("errors").isEmpty()
 
 
+def test_a_late_order_restates_its_own_month_once(spark, source, store, tmp_path):
+    book, issued = OrderBook(Store(spark, tmp_path / "book")), []
+    late = [*ORDERS[:3], {"id_orden": 200}]
+    for delivery in (ORDERS[2:], late, late):
+        book.add(frame(spark, "orden", delivery))
+        months = commissions.restate(source, book, store)
+        issued.append((months, store.snapshot().table("detail").only([JULY]).parts))
+
+    assert [months for months, _ in issued] == [[JUNE, JULY], [JUNE], []]
+    assert len({july for _, july in issued}) == 1
+    assert bag(store.read("detail"), "id_orden") == bag([(100,), (101,), (102,), (103,)])
+    assert (book.read().count(), book.store.read("undated").count()) == (5, 1)
+
+
 def test_placeholder_dates_and_amounts_break_nothing(extracts, store):
     largest = Decimal("9999999999999999.99")
     orders = [

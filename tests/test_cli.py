@@ -4,9 +4,10 @@ import pytest
 
 from monthfold.cli import main
 from monthfold.sources.inbox import Inbox
+from monthfold.sources.order_files import CSV_DIALECT
 from monthfold.streaming import hotel, marina, payroll
 from tests.cases import AT_REST, ORDERS
-from tests.support import frame
+from tests.support import frame, unreadable
 
 
 @pytest.fixture
@@ -88,6 +89,23 @@ def test_a_stream_takes_what_was_delivered(spark, run, store, tmp_path, stream,
     assert store.read(table).count() == 1
 
 
+@pytest.mark.parametrize("what", ["orders", "order-files"])
+def test_a_month_is_closed_from_its_own_part_of_a_loaded_book(spark, run, store, tmp_path, what):
+    files, book, orders = tmp_path / "files", tmp_path / "book", frame(spark, "orden", ORDERS)
+    assert run(f"sales --period 062023 --order-book {book}") == 2
+    if what == "orders":
+        orders.write.parquet(f"{files}/orden.parquet")
+    else:
+        orders.write.options(**CSV_DIALECT).csv(str(files))
+    assert main(["load", what, "--input", str(files), "--store", str(book)]) == 0
+
+    with unreadable(book.glob("data/*/slot=2023-07-01/*.parquet")):
+        assert run(f"sales --period 062023 --order-book {book}") == 0
+    assert store.read("detail").count() == 3
+    assert run(f"sales-restate --order-book {book}") == 0
+    assert store.read("detail").count() == 4
+
+
 def test_show_lists_and_prints_tables(spark, store, capsys):
     store.replace("numbers", spark.range(41, 43))
     statuses = [main(["show", "--store", store.path, *table]) for table in ([], ["numbers"], ["x"])]
