@@ -1,12 +1,20 @@
-"""A ready-made run of the close. It publishes into a scratch folder."""
+"""Ready-made runs that span several jobs. They publish into scratch folders."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from monthfold.functions.periods import MONTH
+from monthfold.operators.joins import stack
 from monthfold.plans.close.month_end import JOBS, CloseParameters, close_month
+from monthfold.plans.hotel import billing
+from monthfold.plans.monthly import ERRORS
+from monthfold.plans.payroll import pay
+from monthfold.plans.sales import commissions
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.scratch import scratch_folder
+from monthfold.sources.store import trial_store
 
 PARAMETERS = CloseParameters(
     sales_period="062023",
@@ -25,3 +33,23 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     close_month(source, output_dir, PARAMETERS, only=JOBS[:2])
     record = close_month(source, output_dir, PARAMETERS)
     return record.select("job", "output", "published", "row_count")
+
+
+def backfill_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered errors of the whole sales, hotel and payroll history, in one form.
+
+    Each job's store takes a backfill, then a monthly run, and then the backfill again.
+    """
+    source, logs = Extracts(spark, data_dir), {}
+    for name, job, rates, period, subject in (
+        ("sales", commissions, [], PARAMETERS.sales_period, "id_orden"),
+        ("hotel", billing, [PARAMETERS.exchange_rate], PARAMETERS.hotel_period, "id_huesped"),
+        ("payroll", pay, [], PARAMETERS.payroll_period, "run_empleado"),
+    ):
+        store = trial_store(spark, f"{name}-history")
+        job.backfill(source, store, *rates)
+        job.run(source, store, *rates, period)
+        job.backfill(source, store, *rates)
+        about = F.col(subject).cast("string").alias("subject")
+        logs[name] = store.read(ERRORS).select(MONTH, "error_id", about, "routine", "status")
+    return stack("job", logs)

@@ -1,4 +1,4 @@
-"""The record of the month-end close, stated in DuckDB SQL."""
+"""The record of the month-end close and the history of errors, stated in DuckDB SQL."""
 
 from monthfold.plans.hotel import sql as hotel
 from monthfold.plans.marina import sql as marina
@@ -47,3 +47,15 @@ MONTH_END_CLOSE = " UNION ALL ".join(
         ),
     ]
 )
+
+UNNUMBERED_ERROR_HISTORY = f"""
+SELECT 'sales' AS job, month_start, id_orden::VARCHAR AS subject, routine, status
+FROM ({sales.MONTHLY_COMMISSION_ERRORS})
+UNION ALL
+SELECT 'hotel', month_start, id_huesped::VARCHAR, routine, status
+FROM ({hotel.MONTHLY_BILLING_ERRORS})
+ANTI JOIN (FROM {hotel.BILLS_IN_DOLLARS} WHERE consumption_discount IS NULL) USING (month_start)
+UNION ALL
+SELECT 'payroll', month_start, run_empleado, routine, status
+FROM ({payroll.MONTHLY_PAYROLL_ERRORS})
+ANTI JOIN (FROM {payroll.PAY_HISTORY} WHERE commission IS NULL) USING (month_start)"""

@@ -63,9 +63,9 @@ FROM {pay} WHERE rating IS NOT NULL"""
 
 def _errors(pay: str) -> str:
     return f"""(
-WITH detail AS (FROM {pay})
-FROM (SELECT run_empleado, years, 'FN_PCT_ANTI' AS routine, tenure_status AS status FROM detail
-      UNION ALL SELECT run_empleado, years, 'FN_PCT_ESC', education_status FROM detail)
+FROM (SELECT month_start, run_empleado, years, unnest(['FN_PCT_ANTI', 'FN_PCT_ESC']) AS routine,
+             unnest([tenure_status, education_status]) AS status
+      FROM {pay})
 WHERE status <> 'OK')"""
 
 
@@ -101,6 +101,10 @@ SELECT run_empleado, routine, status,
        END AS note
 FROM {_errors(SECOND_PAYROLL)}"""
 
+PAY_HISTORY = _pay(f"SELECT month_start FROM {_RECEIPTS} UNION SELECT DATE '2022-06-01'")
+
+MONTHLY_PAYROLL_ERRORS = f"FROM {_errors(PAY_HISTORY)}"
+
 PAYROLL_SORTED_EXPORT = f"""
 SELECT row_number() OVER (ORDER BY run_empleado) AS line_number, run_empleado, name, gross
 FROM {FIRST_PAYROLL}"""
