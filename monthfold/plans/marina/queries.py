@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from monthfold.operators.constraints import LOADED
 from monthfold.operators.error_log import failed_lookups
 from monthfold.operators.joins import attach_aggregates
-from monthfold.plans.marina import band_fit, estimates, load, readings, reports, summary
+from monthfold.plans.marina import anomalies, band_fit, estimates, load, readings, reports, summary
 from monthfold.plans.monthly import ERRORS
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import trial_store
@@ -124,6 +124,11 @@ def unread_berth_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.estimate_unread(Extracts(spark, data_dir), "03-2024")
 
 
+def odd_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading beside what its berth and season suggest, with leaks and faults flagged."""
+    return anomalies.flag_readings(Extracts(spark, data_dir))
+
+
 def consumption_band_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four consumption bands that fit the members' actual monthly totals."""
     return band_fit.propose_bands(Extracts(spark, data_dir), count=4)
