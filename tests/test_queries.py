@@ -22,6 +22,7 @@ from monthfold.plans.staff import queries as staff
 from monthfold.plans.staff import sql as staff_sql
 from monthfold.streaming import queries as streams
 from monthfold.streaming import sql as streams_sql
+from tests.result_types import assert_declared_types
 from tests.support import assert_matches_sql
 
 EXACT = [
@@ -29,6 +30,7 @@ EXACT = [
     (sales.seller_commission_totals, sales_sql.SELLER_COMMISSION_TOTALS),
     (sales.commission_refresh, sales_sql.COMMISSION_REFRESH),
     (sales.commission_backfill, sales_sql.COMMISSION_BACKFILL),
+    (sales.commission_restatement, sales_sql.COMMISSION_RESTATEMENT),
     (sales.seller_totals_increment, sales_sql.SELLER_TOTALS_INCREMENT),
     (sales.strict_store_lookup, sales_sql.STRICT_STORE_LOOKUP),
     (sales.assign_order_numbers, sales_sql.ASSIGN_ORDER_NUMBERS),
@@ -41,6 +43,7 @@ EXACT = [
     (hotel.guest_points_upsert, hotel_sql.GUEST_POINTS_UPSERT),
     (hotel.guest_billing_backfill, hotel_sql.GUEST_BILLING_BACKFILL),
     (hotel.guest_repeat_charges, hotel_sql.GUEST_REPEAT_CHARGES),
+    (hotel.reservation_billing_audit, hotel_sql.RESERVATION_BILLING_AUDIT),
     (hotel.room_nights, hotel_sql.ROOM_NIGHTS),
     (hotel.tour_revenue_by_agency, hotel_sql.TOUR_REVENUE_BY_AGENCY),
     (payroll.payroll_with_sales, payroll_sql.PAYROLL_WITH_SALES),
@@ -74,6 +77,7 @@ EXACT = [
     (staff.team_view_insert, staff_sql.TEAM_VIEW_INSERT),
     (staff.salary_update_where, staff_sql.SALARY_UPDATE_WHERE),
     (staff.unpaid_employee_delete, staff_sql.UNPAID_EMPLOYEE_DELETE),
+    (staff.staff_statement_audit, staff_sql.STAFF_STATEMENT_AUDIT),
     (staff.headcount_by_statement, staff_sql.HEADCOUNT_BY_STATEMENT),
     (staff.change_feed_breaks, staff_sql.CHANGE_FEED_BREAKS),
     (staff.staff_net_changes, staff_sql.STAFF_NET_CHANGES),
@@ -91,6 +95,7 @@ EXACT = [
     (functions.order_figures_in_sql, functions_sql.ORDER_FIGURES),
     (functions.guest_figures_in_sql, functions_sql.GUEST_FIGURES),
     (functions.employee_figures_in_sql, functions_sql.EMPLOYEE_FIGURES),
+    (functions.strict_function_calls, functions_sql.STRICT_FUNCTION_CALLS),
     (close.month_end_close, close_sql.MONTH_END_CLOSE),
     (streams.stream_order_commissions, streams_sql.STREAM_ORDER_COMMISSIONS),
     (streams.stream_seller_totals, streams_sql.STREAM_SELLER_TOTALS),
@@ -105,12 +110,24 @@ ERROR_LOGS = [
     (sales.order_commission_errors, sales_sql.UNNUMBERED_COMMISSION_ERRORS),
     (hotel.guest_billing_errors, hotel_sql.UNNUMBERED_BILLING_ERRORS),
     (payroll.payroll_all_employees_errors, payroll_sql.UNNUMBERED_PAYROLL_ERRORS),
+    (streams.stream_order_errors, sales_sql.MONTHLY_COMMISSION_ERRORS),
+]
+
+ESTIMATES = [
+    sales.order_amount_quantiles,
+    sales.seller_sales_forecast,
+    hotel.distinct_guests_by_month,
+    marina.reading_estimates,
+    marina.unread_berth_estimates,
+    marina.consumption_band_fit,
 ]
 
 # The queries whose plans differ most on large tables, and those that must report on empty ones.
 SKEW_PRONE = {
     sales.order_reconciliation,
     sales.strict_store_lookup,
+    hotel.reservation_billing_audit,
+    credit.credit_cap_update,
     marina.marina_load,
     marina.member_sharing_groups,
     marina.reading_insert_new,
@@ -132,7 +149,9 @@ def each(cases):
 
 @each(EXACT)
 def test_query_matches_its_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), folder, sql)
+    rows = query(spark, folder)
+    assert_declared_types(query, rows)
+    assert_matches_sql(rows, folder, sql)
 
 
 @each([case for case in EXACT if case[0] in SKEW_PRONE])
@@ -149,13 +168,28 @@ def test_query_matches_its_sql_on_empty_tables(spark, extracts, query, sql):
 @each(ERROR_LOGS)
 def test_error_log_matches_its_sql_and_is_numbered_from_one(spark, folder, query, sql):
     log = query(spark, folder)
+    assert_declared_types(query, log)
     assert_matches_sql(log.drop("error_id"), folder, sql)
     ids = sorted(row.error_id for row in log.collect())
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_the_error_history_matches_its_sql_and_is_numbered_by_job_and_month(spark, folder):
+    log = close.backfill_error_log(spark, folder)
+    assert_declared_types(close.backfill_error_log, log)
+    assert_matches_sql(log.drop("error_id"), folder, close_sql.UNNUMBERED_ERROR_HISTORY)
+    for _, ids in log.toPandas().groupby(["job", "month_start"]).error_id:
+        assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+@pytest.mark.parametrize("query", ESTIMATES, ids=lambda query: query.__name__)
+def test_an_estimate_has_its_declared_types(spark, awkward_dir, query):
+    assert_declared_types(query, query(spark, awkward_dir))
+
+
 def test_reissuing_a_period_logs_every_member(spark, folder):
     log = marina.member_summary_rerun(spark, folder)
+    assert_declared_types(marina.member_summary_rerun, log)
     fixed = log.drop("error_id", "technical_error", "failed_statement")
     assert_matches_sql(fixed, folder, marina_sql.REPEATED_SUMMARIES)
     for entry in log.collect():
