@@ -100,13 +100,13 @@ def staff_statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     table.merge_feed(store, opening, feed.where(~early))
 
     snapshot, key = store.snapshot(), ["id_empleado"]
-    logged = raises.select("seq", *key).join(snapshot.read("log_salarios"), "seq")
+    logged = raises.select(*key, "antes.sueldo_base", "despues.sueldo_base")
     final = (F.when(F.col("present"), F.col(name)).alias(name) for name in ("nombre", "sueldo_base"))
     updates, leavers = map(snapshot.read, ("auditoria_empleados", "empleados_eliminados"))
     return (
         snapshot.read(table.EVERYONE)
         .select(*key, "present", *final)
-        .join(logged.select(*key, "old_salary", "new_salary"), key, "left")
+        .join(logged.toDF(*key, "old_salary", "new_salary"), key, "left")
         .transform(attach_aggregates, updates, key, updates_logged=F.count("*"))
         .transform(attach_aggregates, leavers, key, deletions_logged=F.count("*"))
     )

@@ -1,8 +1,8 @@
 """The stored staff table, under both the change feed and direct statements.
 
 Merges and statements work on one state, fill the same audit tables and refresh the headcount. A
-statement's rows are also kept in `changes`, in the form of the feed but with negative numbers, which
-the feed cannot repeat. Its effect on an employee stands until the feed has a newer change for them.
+statement's rows are also kept in `changes`, with the number of the `release` that made them. They
+have no `seq`, which is the feed's to give, and stand until the feed has a newer change.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from monthfold.operators.error_log import stamp
 from monthfold.operators.keyed import last_per_key, unseen
-from monthfold.operators.ordered import number_rows
 from monthfold.operators.statements import (
     DELETE,
     INSERT,
@@ -33,7 +32,6 @@ STAFF, CHANGES, HEADCOUNT, UNKNOWN_OPS = "staff", "changes", "headcount", "unkno
 EVERYONE = "everyone"
 
 STATE = ("nombre", "sueldo_base", "last_seq", "present")
-_STATEMENT_ROWS = "rows changed by statements"
 
 # The two tables behind the team view.
 TEAM_VIEW = {
@@ -130,15 +128,15 @@ def _run_statement(
     store: Store, opening: DataFrame, statement: Callable[[DataFrame], Effect], at: datetime | None
 ) -> Effect:
     with scratch_scope(), store.release() as release:
-        everyone, issued = _everyone(release, opening), release.marks.get(_STATEMENT_ROWS, 0)
+        everyone = _everyone(release, opening)
         effect = statement(employed(everyone))
         stamped = stamp(effect.changes, at=at).select(
-            F.lit(-release.number).cast("long").alias("id_sentencia"),
+            F.lit(release.number).alias("release"),
             "op",
             F.col("logged_at").alias("ts"),
             *("antes.id_empleado", "antes", "despues"),
         )
-        staged = release.stage(CHANGES, number_rows(stamped, "seq", start=-issued - 1, step=-1))
+        staged = release.stage(CHANGES, stamped)
         changes = release.read(staged)
 
         deleted = changes.where(F.col("op") == DELETE).select("antes.*")
@@ -147,9 +145,9 @@ def _run_statement(
         after = staying.unionByName(leavers.withColumn("present", F.lit(False)))
         release.replace(EVERYONE, after, by="present")
         release.append(CHANGES, staged)
-        for table, entries in audit_tables(audit_entries(changes)).items():
+        as_feed = changes.withColumns(dict.fromkeys(["seq", "id_sentencia"], F.lit(None).cast("long")))
+        for table, entries in audit_tables(audit_entries(as_feed)).items():
             release.append(table, entries)
-        release.marks[_STATEMENT_ROWS] = issued + changes.count()
         _publish_staff(release)
     return Effect(release.read(STAFF), changes)
 

@@ -95,9 +95,9 @@ def test_statements_are_audited_once_and_outlast_later_merges(store, staff, feed
     assert bag(merged, "id_empleado", "sueldo_base") == bag([(1, 601), (3, None), (4, 2000)])
     assert store.read("headcount").collect() == [(3,)]
     assert bag(store.read("log_salarios")) == bag(
-        [(1, NOON, "a", 500, 600), (2, NOON, "b", 0, 0), (-1, NOON, "a", 600, 601)]
+        [(1, NOON, "a", 500, 600), (2, NOON, "b", 0, 0), (None, NOON, "a", 600, 601)]
     )
-    assert store.read("empleados_eliminados").collect() == [(-2, NOON, 2, "b2")]
+    assert store.read("empleados_eliminados").collect() == [(None, NOON, 2, "b2")]
     assert bag(store.read("changes"), "op", "id_empleado", "ts") == bag([("U", 1, NOON), ("D", 2, NOON)])
 
 

@@ -45,7 +45,7 @@ RESULT_TYPES = {
     "employee_update_audit": """
         seq bigint, id_empleado bigint, old_name string, old_salary decimal(18,2),
         new_salary decimal(18,2), changed_at timestamp_ntz, note string""",
-    "faulty_lookup_codes": "tabla string, codigo string, problem string, uses bigint",
+    "faulty_lookup_codes": "tabla string, codigo string, uses bigint, matches bigint",
     "guest_billing": """
         id_huesped bigint, estadia bigint, name string, agency string, lodging decimal(28,2),
         consumption decimal(28,2), tours decimal(28,2), subtotal decimal(28,2),
