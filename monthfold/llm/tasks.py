@@ -90,6 +90,9 @@ class Memo:
     def __init__(self, compute: Callable[[list], list], size: int = 900_000):
         self._compute, self._size, self._known = compute, size, {}
 
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_known": {}}
+
     def __call__(self, keys: list) -> list:
         values = [*map(self._known.get, keys)]
         missing = [place for place, value in enumerate(values) if value is None]

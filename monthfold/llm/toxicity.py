@@ -107,7 +107,10 @@ class ToxicityModel:
 
     @cached_property
     def _word_scores(self) -> Memo:
-        return Memo(lambda words: self.kernel.weighted_sums(words, self.weights).tolist())
+        return Memo(self._score_words)
+
+    def _score_words(self, words: list[str]) -> list[float]:
+        return self.kernel.weighted_sums(words, self.weights).tolist()
 
 
 def train_toxicity(

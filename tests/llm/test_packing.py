@@ -37,7 +37,7 @@ def sequences_of(pieces, capacity):
 
 def test_bin_completion_finds_the_optimum_also_where_best_fit_does_not():
     chance, improved = random.Random(0), 0
-    for _ in range(300):
+    for _ in range(1000):
         low, high = chance.choice([(1, 30), (5, 15), (7, 17)])
         sizes = [chance.randint(low, high) for _ in range(chance.randint(1, 10))]
         bins = complete_bins(sizes, 30)
