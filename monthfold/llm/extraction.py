@@ -30,7 +30,7 @@ PRIOR_WEIGHTS = {
     "ends_sentence": 0.5,
     "is_heading": 1.0,
     "is_title": 2.0,
-    "in_densest_part": 4.0,
+    "in_main_part": 4.0,
     "reads_like_notice": -3.0,
 }
 # Log-odds that the markup adds: inside an article, beside one, or in a menu, advert or the like.
@@ -38,6 +38,14 @@ _MARKUP_ODDS = {"article": 3.0, "beside": -4.0, "furniture": -30.0, None: 0.0}
 _NEIGHBOUR_COST, _SIBLING_COST = 1.5, 0.75
 # Capacities are whole numbers, so that the flow is exact.
 _UNITS = 100
+# In the search for the main part, a title counts as this many characters of prose.
+_TITLE_PROSE = 200
+_APPENDIX = re.compile(
+    r"[\W\d]*(?:(?:reader |user )?(?:comments?|replies|responses)|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|you m\w+ also like|kommentare?|commentaires?"
+    r"|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 _NOTICE = re.compile(
     r"©|\b(?:cookies|all rights reserved|privacy policy|terms of (?:use|service)|subscribe"
     r"|newsletter|sign (?:in|up)|log in|advertisement|sponsored|leave a (?:comment|reply))\b",
@@ -50,11 +58,11 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks, self._elements = read_page(html)
+        self._mark_appendices()
         self.markup = self._read_markup()
 
     def features(self) -> list[tuple[float, ...]]:
         """One row per block, in the order of `PRIOR_WEIGHTS`."""
-        densest = self._densest_part()
         return [
             (
                 1.0,
@@ -63,10 +71,10 @@ class Page:
                 block.text[-1] in ".!?…。\"”",
                 block.box.tag in HEADINGS,
                 block.box.tag == "h1",
-                block.element in densest,
+                in_main_part,
                 len(block.text) < 300 and bool(_NOTICE.search(block.text)),
             )
-            for block in self.blocks
+            for block, in_main_part in zip(self.blocks, self._main_part())
         ]
 
     def edges(self) -> Iterator[tuple[int, int, int]]:
@@ -121,26 +129,45 @@ class Page:
             for block, markup in zip(self.blocks, found)
         ]
 
-    def _densest_part(self) -> set[Element]:
-        """The elements in the container, or the article around it, that holds most prose itself."""
+    def _main_part(self) -> list[bool]:
+        """For each block, whether it lies with most of the prose, or is the title above that."""
         held = Counter()
         for block, markup in zip(self.blocks, self.markup):
             if markup in ("article", None):
+                weight = _prose(block) + _TITLE_PROSE * (block.box.tag == "h1" and not block.link_share)
                 # Text that lies loose in a layout element makes that element a container too.
                 loose = block.box.tag in ("", "article", "body", "div", "main", "section", "td")
                 container = block.box if loose else block.box.parent
-                held[container] += _prose(block)
-                held[container.parent or container] += _prose(block) * (0.8 if loose else 0.6)
+                held[container] += weight
+                held[container.parent or container] += weight * (0.8 if loose else 0.6)
         if not held:
-            return set()
-        top = around = max(held, key=held.get)
-        while around and around.tag != "article":
-            around = around.parent
-        inside = {around or top}
+            return [False] * len(self.blocks)
+
+        top = article = max(held, key=held.get)
+        while article and article.tag != "article":
+            article = article.parent
+        inside, in_series = {article or top}, top.classes or top.tag == "section"
         for element in self._elements:
-            if element.parent in inside:
+            twin = (element.parent, element.tag, element.classes) == (top.parent, top.tag, top.classes)
+            if element.parent in inside or (twin and in_series):
                 inside.add(element)
-        return inside
+        found = [block.element in inside for block in self.blocks]
+        first = found.index(True)
+        for number in range(first, max(-1, first - 4), -1):
+            if self.blocks[number].box.tag == "h1":
+                found[number] = True
+                break
+        return found
+
+    def _mark_appendices(self) -> None:
+        """Mark as furniture what follows, within its parent, a heading such as "12 comments"."""
+        headings = {b.box for b in self.blocks if b.box.tag in HEADINGS and _APPENDIX.fullmatch(b.text)}
+        appending = {}
+        for element in self._elements if headings else ():
+            if element.tag in HEADINGS:
+                appending[element.parent] = element in headings and element.tag != "h1"
+            if appending.get(element.parent):
+                element.marked = "furniture"
 
 
 def train_block_classifier(

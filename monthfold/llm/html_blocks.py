@@ -47,6 +47,7 @@ class Element:
 
     tag: str
     parent: "Element | None" = None
+    classes: str = ""
     marked: str | None = None
     unseen: bool = False
     in_link: bool = False
@@ -102,6 +103,7 @@ class _Reader(HTMLParser):
         element = Element(
             tag,
             parent,
+            given.get("class") or "",
             _marking(tag, *map(given.get, ("class", "id", "role", "itemprop"))),
             parent.unseen or hidden or tag in _UNSEEN,
             parent.in_link or (tag == "a" and "href" in given),

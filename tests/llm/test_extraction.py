@@ -39,6 +39,8 @@ LAYOUTS = {
     f"<h2>More</h2><div>{TWO}</div></div><div><a href=/>Imprint</a></div>",
     "title apart": f"<div>{LINKS}</div><div><h1>Big news</h1><div><p>{ONE}<p>Short.<h2>More</h2>"
     f"<p>{TWO}</div></div>",
+    "sections": f"<div>{LINKS}</div><div><section><h1>Big news</h1><p>{ONE}<p>Short.</section>"
+    f"<section><h2>More</h2><p>{TWO}</section><h3>Comments (1)</h3><div><p>{NOISE}</div></div>",
     "teasers": f"<main><article>{STORY}</article><div>"
     + "<article><h3><a href=/x>Another story to read</a></h3><p>A few words</article>" * 3
     + "</div></main>",
