@@ -25,11 +25,21 @@ from pyspark.sql import functions as F
 from monthfold.llm.linear import fit_linear, logistic, sigmoid, squared_hinge
 from monthfold.llm.string_kernel import LandmarkKernel
 from monthfold.llm.tasks import Memo, by_slices, whole_text
-from monthfold.llm.words import Words, distinct, numpy_of, places_in_runs, starts_of
+from monthfold.llm.words import (
+    Words,
+    binaries,
+    distinct,
+    numpy_of,
+    places_in_runs,
+    runs_of,
+    starts_of,
+)
 from monthfold.sources.scratch import materialize
 
 # Text without full stops is cut into sentences of this many words.
 _LONGEST_SENTENCE = 24
+# Digits that are written for the letters that they resemble.
+_AS_LETTER = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
 _ROUNDS = 3
 _CLEAN_SENTENCES = 6000
 
@@ -49,8 +59,7 @@ class Sentences:
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
         raw = Words.of(texts)
-        folded = [unicodedata.normalize("NFKC", word).lower() for word in numpy_of(raw.vocabulary)]
-        bare = pc.replace_substring_regex(pa.array(folded, pa.string()), r"[^\pL\pM\pN]+", "")
+        bare = _plain_spellings(raw.vocabulary)
         length = numpy_of(pc.utf8_length(bare))[raw.codes]
         stop = numpy_of(pc.match_substring_regex(raw.vocabulary, r"[.!?]$"))[raw.codes]
         codes, owners = raw.codes[length > 0], raw.owners[length > 0]
@@ -201,6 +210,13 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 384) -> Toxic
     return ToxicityModel(kernel, weights, bias, curve)
 
 
+def _plain_spellings(words: pa.Array) -> pa.Array:
+    folded = [unicodedata.normalize("NFKC", word).lower() for word in numpy_of(words)]
+    bare = pc.replace_substring_regex(pa.array(folded, pa.string()), r"[^\pL\pM\pN]+", "")
+    content, lengths = runs_of(bare, np.uint8)
+    return binaries(_AS_LETTER[content], lengths).cast(pa.string())
+
+
 def _runs_of_singles(single: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of three or more one-character words within a text."""
     places = np.flatnonzero(single)

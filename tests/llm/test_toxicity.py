@@ -16,6 +16,7 @@ from tests.support import bag, frame
 
 # Mild insults, put into made-up sentences for the test.
 INSULTS = ["idiot", "stupid", "worthless", "clown"]
+DISGUISES = "IDIOT!,i.d.i.o.t,s t u p i d,stu-pid,stuupid,idxiot,worthlss,1d10t,ｃｌｏｗｎ".split(",")
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -60,9 +61,7 @@ def test_nystrom_features_reproduce_the_kernel_against_landmarks():
     assert np.allclose(own @ others.T, values, atol=1e-4)
 
 
-@pytest.mark.parametrize(
-    "word", ["IDIOT!", "i.d.i.o.t", "s t u p i d", "stu-pid", "stuupid", "idxiot", "worthlss", "ｃｌｏｗｎ"]
-)
+@pytest.mark.parametrize("word", DISGUISES)
 def test_a_disguised_insult_is_caught(model, word):
     assert model.scores(pa.array([with_word(word, 900)]))[0] > 0.5
 
