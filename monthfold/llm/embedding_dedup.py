@@ -2,11 +2,11 @@
 
 Each hash table buckets the vectors by their signs against a few random hyperplanes. Vectors that
 share a bucket are compared by exact cosine, in the first table where they do, and the links are
-closed into components. The number of planes grows with the table so that buckets stay small, and the
-number of tables so that the recall stays the same.
+closed into components. The number of planes grows with the table so that buckets stay small, and
+the number of tables so that the recall stays the same.
 
-A flood of copies would make every bucket quadratic. Vectors within half the threshold's angle of one
-centre all link, by the triangle inequality, so they are counted and compared only with outsiders.
+Vectors within half the threshold's angle of one centre all link, by the triangle inequality, so a
+flood of copies costs no comparisons among themselves.
 """
 
 import math
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.links import NO_CLIQUE, link_classes, tally_links
+from monthfold.llm.links import NO_CLIQUE, dense_groups, link_classes, tally_cliques, tally_links
 from monthfold.llm.tasks import settle, ship_package, struct_of
 from monthfold.llm.words import numpy_of
 
@@ -45,14 +45,14 @@ def embedding_classes(
 ) -> DataFrame:
     """One row per input row: `vec_id`, `n_links`, `component_id` and `kept`.
 
-    A pair whose `embedding`s have a cosine of exactly `threshold` is found with chance `recall`, and
-    closer pairs more surely; no pair below it links. Vectors that are null, empty or zero, or hold a
-    null or non-finite component, link with nothing, and neither do vectors of different lengths.
-    Repeated rows link like any copies. A row without an id is never kept, and other columns are
-    ignored.
+    A pair whose `embedding`s have a cosine of exactly `threshold` is found with chance `recall`,
+    and closer pairs more surely; no pair below it links. Vectors that are null, empty or zero, or
+    hold a null or non-finite component, link with nothing, and neither do vectors of different
+    lengths. Repeated rows link like any copies. A row without an id is never kept, and other
+    columns are ignored.
     """
     if not (0.5 <= threshold < 1 and 0 < recall < 1):
-        raise ValueError("the threshold must be from 0.5 to below 1, and the recall between 0 and 1")
+        raise ValueError("the threshold must be from 0.5 to below 1, and the recall within 0 and 1")
     ship_package(vectors.sparkSession)
     rows = vectors.count()
     planes, tables = hash_layout(rows, threshold, recall)
@@ -91,24 +91,19 @@ def embedding_classes(
             a, b = a[first_meeting], b[first_meeting]
         return a, b
 
-    node = F.monotonically_increasing_id().alias("node")
-    hashed = settle(vectors.select(node, "vec_id", "embedding", hashes("embedding").alias("hashes")))
+    given = vectors.select("vec_id", "embedding", hashes("embedding").alias("hashes"))
+    numbered = {"node": F.monotonically_increasing_id(), "weight": F.lit(1)}
+    hashed = settle(given.select("vec_id", "embedding", "hashes.*").withColumns(numbered))
 
     def search(first: int) -> DataFrame:
-        in_pass = F.posexplode(F.slice("hashes.cells", first + 1, _TABLES_PER_PASS))
+        in_pass = F.posexplode(F.slice("cells", first + 1, _TABLES_PER_PASS))
         buckets = hashed.select("*", in_pass.alias("table", "cell")).select(
-            *("cell", "node", "embedding", "hashes.clique"),
-            F.lit(1).alias("weight"),
-            F.slice("hashes.cells", 1, first + F.col("table")).alias("earlier"),
+            *("cell", "node", "weight", "clique", "embedding"),
+            F.slice("cells", 1, first + F.col("table")).alias("earlier"),
         )
         return settle(tally_links(buckets, F.lit(1 / block_rows), verify))
 
-    members = hashed.select("node", "hashes.clique").where(F.col("clique") != NO_CLIQUE)
-    # One row per centre.
-    cliques = members.groupBy("clique").agg(
-        (F.count("*") - 1).alias("n_links"), F.min("node").alias("leader")
-    )
-    within = members.join(F.broadcast(cliques), "clique").where("n_links > 0").drop("clique")
+    within = tally_cliques(hashed)
     found = reduce(DataFrame.unionByName, map(search, range(0, tables, _TABLES_PER_PASS)), within)
 
     classes = hashed.join(link_classes(hashed, "vec_id", found), "node", "left")
@@ -135,21 +130,12 @@ def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def _centres(vectors: DataFrame, rows: int, threshold: float) -> dict[int, np.ndarray]:
-    """By length, the centres of the groups of copies that are large enough to show in a sample.
-
-    They only save comparisons: a group that is missed is compared pair by pair.
-    """
+    """By length, the centres of the groups of copies that are large enough to show in a sample."""
     drawn = F.pmod(F.xxhash64("vec_id"), max(1, math.ceil(rows / _CENTRE_SAMPLE))) == 0
     sample = vectors.where(drawn).orderBy("vec_id").limit(2 * _CENTRE_SAMPLE).select("embedding")
     centres = {}
     for _, units in _unit_vectors(sample.toArrow()["embedding"].combine_chunks()):
-        linked, found = units @ units.T >= threshold, []
-        company = linked.sum(axis=1)
-        while company.max() >= 4:
-            group = np.flatnonzero(linked[company.argmax()])
-            found.append((total := units[group].sum(axis=0)) / np.linalg.norm(total))
-            company -= linked[:, group].sum(axis=1)
-            company[group], linked[:, group] = 0, False
-        if found:
-            centres[units.shape[1]] = np.array(found)
+        groups = dense_groups(units @ units.T >= threshold)
+        if sums := [units[group].sum(axis=0) for group in groups]:
+            centres[units.shape[1]] = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     return centres

@@ -4,26 +4,30 @@ With shingles ordered from rare to common, two similar documents must share one
 the prefix. Documents with the same prefix and size form a group; pairs of groups are filtered, and
 only the members of the pairs that remain are verified on their whole sets.
 
-A shingle that only one document has can match nothing, so only their number is kept. A document whose
-prefix has no other kind leaves the join at once. Documents that differ in nothing else, called twins
-here, relate alike to all others and travel as one row; a flood of copies is such a row.
+A shingle that only one document has can match nothing, so only their number is kept. A document
+whose prefix has no other kind leaves the join at once. Documents that differ in nothing else,
+called twins here, relate alike to all others and travel as one row; a flood of copies is such a
+row.
 """
 
+import math
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.llm.gram_counts import joined_counts, map_counted, word_blocks
-from monthfold.llm.links import NO_CLIQUE, link_classes, tally_links
-from monthfold.llm.tasks import settle
+from monthfold.llm.links import NO_CLIQUE, dense_groups, link_classes, tally_cliques, tally_links
+from monthfold.llm.tasks import by_slices, settle, struct_of
 from monthfold.llm.words import Words, binaries, distinct, numpy_of, places_in_runs, runs_of
 from monthfold.operators.skew import join_skewed
 
 _SHINGLES_PER_BLOCK = 500_000
+_CENTRE_SAMPLE = 1000
 _WORDS_OF_BITS_AT_A_TIME = 1_000_000
 _SETS = "doc_id bigint, size bigint, private bigint, prefix array<bigint>, shared binary"
 
@@ -42,29 +46,30 @@ def near_duplicate_classes(
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
     sets = _ordered_sets(documents, shingle_words, percent)
-    twins = settle(
-        sets.where(F.col("twin").isNotNull())
-        .groupBy("twin", "size", "private")
-        .agg(
-            F.count("*").alias("weight"),
-            F.min("doc_id").alias("first_id"),
-            *(F.any_value(name).alias(name) for name in ("prefix", "shared")),
-        )
-        .withColumns({"node": F.monotonically_increasing_id(), "group": F.xxhash64("size", "prefix")})
+    merged = sets.where(F.col("twin").isNotNull()).groupBy("twin", "size", "private").agg(
+        F.count("*").alias("weight"),
+        F.min("doc_id").alias("first_id"),
+        *(F.any_value(name).alias(name) for name in ("prefix", "shared")),
     )
+    named = {"node": F.monotonically_increasing_id(), "group": F.xxhash64("size", "prefix")}
+    heavy = F.least(F.lit(1.0), F.col("size") / _SHINGLES_PER_BLOCK)
+    load = F.greatest(F.lit(1 / block_rows), heavy)
+    twins = settle(merged.withColumns(named | {"clique": _clique(sets, percent)}))
+
     members = join_skewed(twins, _cells_of_groups(twins, percent), ["group"])
     candidates = members.select("*", F.posexplode("cells").alias("place", "cell")).select(
-        *("cell", "node", "weight", "group", "size", "prefix", "shared"),
-        F.lit(NO_CLIQUE).alias("clique"),
+        *("cell", "node", "weight", "clique", "group", "size", "prefix", "shared"),
         F.slice("cells", 1, F.col("place")).alias("earlier"),
     )
-    load = F.least(F.lit(1.0), F.greatest(F.lit(1 / block_rows), F.col("size") / _SHINGLES_PER_BLOCK))
-    tallies = settle(tally_links(candidates, load, partial(_verify, percent=percent)))
+    verified = tally_links(candidates, load, partial(_verify, percent=percent))
+    tallies = settle(verified.unionByName(tally_cliques(twins)))
 
     alike = _similar(F.col("size") - F.col("private"), F.col("size"), F.col("size"), percent)
     n_links = F.coalesce("n_links", F.lit(0)) + F.when(alike, F.col("weight") - 1).otherwise(0)
     classes = twins.join(link_classes(twins, "first_id", tallies), "node", "left").select(
-        "twin", F.coalesce("component_id", "first_id").alias("component_id"), n_links.alias("n_links")
+        "twin",
+        F.coalesce("component_id", "first_id").alias("component_id"),
+        n_links.alias("n_links"),
     )
     rows = sets.select("doc_id", F.col("size").alias("n_shingles"), "twin")
     linked = settle(classes.where(F.col("n_links") > 0))
@@ -77,7 +82,9 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 75
+) -> DataFrame:
     """The row with the smallest `doc_id` of each class, with its columns unchanged.
 
     A row that links with nothing is a class of its own. Of rows that repeat an id one stays, the
@@ -87,7 +94,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     named = wrapped.where(F.col("doc_id").isNotNull())
     classes = near_duplicate_classes(named, shingle_words, percent)
     verdicts = classes.groupBy("doc_id").agg(
-        F.bool_and(F.col("doc_id") == F.col("component_id")).alias("first"), F.count("*").alias("rows")
+        F.bool_and(F.col("doc_id") == F.col("component_id")).alias("first"),
+        F.count("*").alias("rows"),
     )
     special = settle(verdicts.where(~F.col("first") | (F.col("rows") > 1)))
     kept = join_skewed(wrapped.drop("text"), special.select("doc_id"), ["doc_id"], "left_anti")
@@ -114,7 +122,7 @@ def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _ordered_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: its set's `size` and, if it can link, its `shared` shingles and `twin` fingerprint."""
+    """Per row: its set's `size` and, if it can link, its `shared` shingles and its `twin` key."""
 
     def once_per_text(words: Words) -> np.ndarray:
         hashes, text, shingle = _shingles(words, n)
@@ -151,6 +159,52 @@ def _ordered_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
     return settle(sets.withColumn("twin", F.when(F.size("prefix") > 0, twin)))
 
 
+def _clique(sets: DataFrame, percent: int) -> Column:
+    """The number of the centre, if any, to which a set is so close that all such sets link.
+
+    If two sets lack m and m' of a centre's c shingles and have e and e' others, they share at least
+    c - m - m' of at most c + e + e'. Each may use up half of the slack that this leaves.
+    """
+    owners = _centre_shingles(sets.where(F.col("twin").isNotNull()), percent)
+    if owners.empty:
+        return F.lit(NO_CLIQUE)
+    sizes = np.bincount(owners)
+    shared = sets.sparkSession.sparkContext.broadcast(owners)
+
+    def nearest(packed: pa.Array) -> pa.Array:
+        shingles, lengths = runs_of(packed, np.int64)
+        place = shared.value.index.get_indexer(shingles)
+        row = np.repeat(np.arange(len(lengths)), lengths)[place >= 0]
+        common = np.zeros((len(lengths), len(sizes)), np.int32)
+        np.add.at(common, (row, shared.value.to_numpy()[place[place >= 0]]), 1)
+        best = common.argmax(axis=1)
+        return struct_of(number=best.astype(np.int32), size=sizes[best], common=common.max(axis=1))
+
+    centre = by_slices(sets.sparkSession, nearest, "number int, size bigint, common int")("shared")
+    lacking, extra = centre["size"] - centre["common"], F.col("size") - centre["common"]
+    close = 2 * (100 * lacking + percent * extra) <= (100 - percent) * centre["size"]
+    return F.when(close, centre["number"]).otherwise(NO_CLIQUE)
+
+
+def _centre_shingles(sets: DataFrame, percent: int) -> pd.Series:
+    """By shingle, the number of the dense group of a bounded sample that mostly has it."""
+    cost = F.greatest(F.lit(1 / _CENTRE_SAMPLE), F.col("size") / _SHINGLES_PER_BLOCK)
+    one_in = math.ceil(sets.agg(F.sum(cost)).first()[0] or 1)
+    drawn = sets.where(F.pmod(F.xxhash64("twin"), one_in) == 0).select("size", "shared")
+    sample = drawn.distinct().toArrow()
+    size = numpy_of(sample["size"])
+    shingles, lengths = runs_of(sample["shared"].combine_chunks(), np.int64)
+    a, b = np.triu_indices(len(size))
+    linked = np.zeros((len(size), len(size)), bool)
+    common = _overlaps(shingles, lengths, a, b)
+    linked[a, b] = linked[b, a] = _similar(common, size[a], size[b], percent)
+    owners, row = {}, np.repeat(np.arange(len(size)), lengths)
+    for number, group in enumerate(dense_groups(linked)):
+        values, times = np.unique(shingles[np.isin(row, group)], return_counts=True)
+        owners = dict.fromkeys(values[2 * times > len(group)].tolist(), number) | owners
+    return pd.Series(owners, dtype=np.int64)
+
+
 def _cells_of_groups(twins: DataFrame, percent: int) -> DataFrame:
     """For each group, the sorted `cells` in which it meets all groups whose prefix it overlaps.
 
@@ -168,7 +222,8 @@ def _cells_of_groups(twins: DataFrame, percent: int) -> DataFrame:
         )
     )
     names = entries.groupBy("shingle").agg(
-        F.min(F.when(F.col("early"), F.col("group"))).alias("cell"), F.sum("members").alias("members")
+        F.min(F.when(F.col("early"), F.col("group"))).alias("cell"),
+        F.sum("members").alias("members"),
     )
     names = settle(names.where(F.col("cell").isNotNull() & (F.col("members") > 1)).drop("members"))
     named = join_skewed(entries.select("shingle", "group"), names, ["shingle"])
@@ -176,7 +231,7 @@ def _cells_of_groups(twins: DataFrame, percent: int) -> DataFrame:
     return settle(cells.groupBy("group").agg(F.sort_array(F.collect_list("cell")).alias("cells")))
 
 
-def _verify(tile: pa.RecordBatch, wanted: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _verify(tile: pa.RecordBatch, wanted: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
     """Filter the pairs of groups in a tile, then expand them to members and verify those."""
     size, (shingles, shared) = numpy_of(tile["size"]), runs_of(tile["shared"], np.int64)
     _, first, group = np.unique(numpy_of(tile["group"]), return_index=True, return_inverse=True)
@@ -197,7 +252,7 @@ def _verify(tile: pa.RecordBatch, wanted: np.ndarray, percent: int) -> tuple[np.
 
 
 def _overlaps(values: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many values the sets `a` and `b` have in common; sets are consecutive runs of `values`."""
+    """How many values the sets `a` and `b` share; the sets are consecutive runs of `values`."""
     result = np.zeros(len(a), np.int64)
     if not len(a) or not len(values):
         return result

@@ -1,8 +1,12 @@
 """From candidate cells to classes of linked rows, without ever shuffling pairs.
 
-A cell holds rows that may be similar. A crowded cell is cut into blocks, and each two blocks meet in
-one tile, so no task sees more than a bounded number of rows and no candidate is lost. A tile reports
-one row per linked member: how many links it found, and a leader that it is connected to.
+A cell holds rows that may be similar. A crowded cell is cut into blocks, and each two blocks meet
+in one tile, so no task sees more than a bounded number of rows and no candidate is lost. A tile
+reports one row per linked member: how many links it found, and a leader that it is connected to.
+
+A flood of close copies would still make its cells quadratic. Rows that are so near one centre that
+any two of them must link form a clique, which is counted and compared only with outsiders. Centres
+come from a sample; they save comparisons, and a flood that has none is compared pair by pair.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,8 +33,8 @@ _TILE = ["cell", "low", "high"]
 def tally_links(rows: DataFrame, load: Column, verify: Verify) -> DataFrame:
     """Verify the pairs within each `cell`, giving rows of `node`, `n_links` and `leader`.
 
-    A row is a `node` that stands for `weight` originals and takes up `load` of a block. Pairs within
-    one `clique` are known to link and are left to the caller.
+    A row is a `node` that stands for `weight` originals and takes up `load` of a block. Pairs
+    within one `clique` are known to link and are left to `tally_cliques`.
     """
     ship_package(rows.sparkSession)
     parts = rows.groupBy("cell", "clique").agg(F.sum(load).alias("load"))
@@ -63,6 +67,25 @@ def tally_links(rows: DataFrame, load: Column, verify: Verify) -> DataFrame:
     return in_tiles.mapInArrow(tally, "node bigint, n_links bigint, leader bigint")
 
 
+def tally_cliques(rows: DataFrame) -> DataFrame:
+    """The same for the links within each `clique`, of which there are only as many as centres."""
+    members = rows.select("node", "weight", "clique").where(F.col("clique") != NO_CLIQUE)
+    leader = F.min("node").alias("leader")
+    totals = members.groupBy("clique").agg(F.sum("weight").alias("all"), leader)
+    others = (F.col("all") - F.col("weight")).alias("n_links")
+    joined = members.join(F.broadcast(totals), "clique")
+    return joined.select("node", others, "leader").where(F.col("n_links") > 0)
+
+
+def dense_groups(linked: np.ndarray) -> Iterator[np.ndarray]:
+    """From the links within a sample: disjoint groups of four or more around one of their rows."""
+    linked, company = linked.copy(), linked.sum(axis=1)
+    while company.max(initial=0) >= 4:
+        yield (group := np.flatnonzero(linked[company.argmax()]))
+        company -= linked[:, group].sum(axis=1)
+        company[group], linked[:, group] = 0, False
+
+
 def link_classes(nodes: DataFrame, id_column: str, tallies: DataFrame) -> DataFrame:
     """For each linked `node`: `n_links` and `component_id`, the smallest id that it can reach."""
     components = connected_components(tallies.select("node", "leader"))

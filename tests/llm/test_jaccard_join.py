@@ -16,7 +16,11 @@ def by_brute_force(texts, n=5, percent=75):
         words = (text or "").encode().lower().split()
         starts = range(max(1, len(words) - n + 1)) if words else []
         sets.append({tuple(words[start : start + n]) for start in starts})
-    found = classes_by_brute_force(sets, lambda a, b: a and 100 * len(a & b) >= percent * len(a | b))
+
+    def linked(a, b):
+        return a and 100 * len(a & b) >= percent * len(a | b)
+
+    found = classes_by_brute_force(sets, linked)
     return bag([(k, len(sets[k]), first, links) for k, (links, first) in enumerate(found)])
 
 
@@ -45,11 +49,18 @@ def test_families_of_copies_equal_brute_force_when_cut_into_tiles(spark, as_if_l
     assert bag(found) == by_brute_force(texts)
 
 
+def test_a_flood_of_different_close_copies_is_counted_without_comparing_its_pairs(spark):
+    texts = [f"day{n // 150} {prose(0, 60)} item{n % 150}" for n in range(22_500)]
+    found = near_duplicate_classes(documents(spark, [*texts, prose(1)]), block_rows=8)
+    assert bag(found, "component_id", "n_links") == {(0, 22_499): 22_500, (22_500, 0): 1}
+
+
 @pytest.mark.parametrize("n, percent", [(1, 60), (2, 35), (1, 100)])
 def test_random_sets_equal_brute_force_at_other_settings(spark, n, percent):
     chance = random.Random(percent)
     vocabulary, weights = [f"w{k}" for k in range(300)], [1 / (k + 1) ** 1.5 for k in range(300)]
-    texts = [" ".join(chance.choices(vocabulary, weights, k=chance.randint(0, 12))) for _ in range(300)]
+    lengths = (chance.randint(0, 12) for _ in range(300))
+    texts = [" ".join(chance.choices(vocabulary, weights, k=length)) for length in lengths]
     found = near_duplicate_classes(documents(spark, texts), n, percent, block_rows=32)
     assert bag(found) == by_brute_force(texts, n, percent)
 
