@@ -1,8 +1,8 @@
 """Chat logs with tool calls as canonical JSON training records, with built-in functions only.
 
-Calls and results are hash-joined on their identifier. A message's calls are put in topological order,
-and each result moves up behind the message that asked for it, in the order of the calls. Messages
-otherwise keep the order of their turns, so every call comes after all that it depends on.
+Calls and results are hash-joined on their identifier. A message's calls are put in topological
+order, and each result moves up behind the message that asked for it, in the order of the calls.
+Messages otherwise keep the order of their turns, so every call comes after all that it depends on.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from monthfold.llm.json_schema import conforms
 from monthfold.operators.ordered import running, total
 from monthfold.operators.skew import is_small, join_skewed
+from monthfold.operators.statements import holds
 from monthfold.sources.scratch import materialize
 
 TOOL_CALLS = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
@@ -29,7 +30,8 @@ def format_chats(
     """
     linked = link_messages(messages, tools)
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    records = linked.groupBy("conv_id", F.floor(F.col("offset") / record_bytes).alias("record")).agg(
+    record = F.floor(F.col("offset") / record_bytes).alias("record")
+    records = linked.groupBy("conv_id", record).agg(
         F.min("position").alias("first_position"),
         F.count("*").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
@@ -45,8 +47,8 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
 
     `messages` has `conv_id`, `turn`, `role` and `text`, and may have `tool_calls`, of the type
     `TOOL_CALLS`, and the `tool_call_id` that a tool's message answers. Other columns are ignored.
-    `tools` maps a tool's name to the JSON Schema of its arguments. The JSON has sorted keys, no white
-    space, and arguments as objects. Nothing is dropped for a problem:
+    `tools` maps a tool's name to the JSON Schema of its arguments. The JSON has sorted keys, no
+    white space, and arguments as objects. Nothing is dropped for a problem:
 
     - unknown_role, missing_turn: such a message goes last in its turn, or in its conversation.
     - unknown_tool, invalid_arguments, and malformed_arguments, which are kept as `raw_arguments`.
@@ -58,15 +60,9 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     then by a hash. Rows without a `conv_id` form one conversation.
     """
     tidy = materialize(_tidy(messages))
-    is_result, has_calls = F.col("role").eqNullSafe("tool"), F.size("tool_calls") > 0
-    identifier = F.struct("conv_id", "id").alias("key")
-
-    asking = tidy.where(has_calls).withColumn("sorted", _topological(F.col("tool_calls")))
-    calls = asking.select("conv_id", "at", "sorted", F.posexplode("tool_calls").alias("given", "call"))
-    rank = F.nullif(F.array_position("sorted", F.col("call.id")), F.lit(0))
-    turn = F.struct(rank.isNull().alias("unsorted"), rank.alias("rank"), "given").alias("turn")
-    calls = materialize(calls.select("conv_id", "at", turn, "call.*").select("*", identifier))
-    results = tidy.where(is_result).withColumn("id", F.col("tool_call_id")).select("*", identifier)
+    is_result, has_calls = holds(F.col("role") == "tool"), F.size("tool_calls") > 0
+    calls = materialize(_listed_calls(tidy.where(has_calls)))
+    results = tidy.where(is_result).withColumn("key", _key("tool_call_id"))
 
     ends = calls.select("key", F.struct("at", "turn", "name").alias("call")).unionByName(
         results.select("key", F.col("at").alias("result")), allowMissingColumns=True
@@ -76,46 +72,29 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
         .groupBy("key")
         .agg(F.min("call").alias("call"), F.min("result").alias("result"))
     )
-    answers = _hash_join(results, links).drop("key", "id")
+    answers = _hash_join(results, links).drop("key")
     linked = tidy.where(~is_result).unionByName(answers, allowMissingColumns=True)
     checked = linked.where(has_calls).join(_checked_calls(calls, links, tools), "at")
-    complete = linked.where(~has_calls).unionByName(checked, allowMissingColumns=True)
+    rendered = _rendered(linked.where(~has_calls).unionByName(checked, allowMissingColumns=True))
 
-    at, call = F.col("at"), F.col("call")
-    problems = _named(
-        unknown_role=~F.coalesce(F.col("role").isin(_ROLES), F.lit(False)),
-        missing_turn=at["late"],
-        orphan_result=is_result & call.isNull(),
-        early_result=at < call["at"],
-        duplicate_result=at != F.col("result"),
-    )
-    fields = [F.col("text").alias("content"), call["name"].alias("name"), "role", "tool_call_id"]
-    rendered = complete.select(
-        "conv_id",
-        F.struct(F.coalesce(call["at"], at).alias("behind"), call["turn"].alias("turn"), at).alias("order"),
-        F.size("tool_calls").alias("n_calls"),
-        (call.isNotNull() & (at == F.col("result"))).alias("is_answer"),
-        F.array_union(problems, F.coalesce("call_problems", F.array())).alias("problems"),
-        F.to_json(F.struct(*fields, F.col("calls").alias("tool_calls")), {"ignoreNullFields": "true"}).alias("json"),
-    )
     size = F.octet_length("json")
-    placed = running(
-        rendered, ["conv_id"], ["order"], keys_like=tidy, position=total(F.lit(1)), offset=total(size)
-    )
+    so_far = {"position": total(F.lit(1)), "offset": total(size)}
+    placed = running(rendered, ["conv_id"], ["order"], keys_like=tidy, **so_far)
     before = {"position": F.col("position") - 1, "offset": F.col("offset") - size}
     return placed.withColumns(before).drop("order")
 
 
 def _tidy(messages: DataFrame) -> DataFrame:
-    """The distinct messages, each with `at`, which identifies it and orders it in its conversation."""
+    """The distinct messages, each with `at`, which identifies and orders it in its conversation."""
 
     def optional(name: str, kind: str) -> Column:
         return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
 
+    calls = F.array_compact(optional("tool_calls", TOOL_CALLS))
     distinct = messages.select(
         *("conv_id", "turn", "role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.array_compact(optional("tool_calls", TOOL_CALLS)), F.array()).alias("tool_calls"),
+        F.coalesce(calls, F.array()).alias("tool_calls"),
         optional("tool_call_id", "string").alias("tool_call_id"),
     ).distinct()
     at = F.struct(
@@ -127,12 +106,25 @@ def _tidy(messages: DataFrame) -> DataFrame:
     return distinct.withColumn("at", at).drop("turn")
 
 
+def _key(identifier: str) -> Column:
+    return F.struct("conv_id", F.col(identifier).alias("id"))
+
+
+def _listed_calls(messages: DataFrame) -> DataFrame:
+    """One row per call, with its `key` and its `turn` among the calls of its message."""
+    ordered = messages.withColumn("sorted", _topological(F.col("tool_calls")))
+    calls = ordered.select("*", F.posexplode("tool_calls").alias("given", "call"))
+    rank = F.nullif(F.array_position("sorted", F.col("call.id")), F.lit(0))
+    turn = F.struct(rank.isNull().alias("unsorted"), rank.alias("rank"), "given")
+    return calls.select("conv_id", "at", turn.alias("turn"), "call.*").withColumn("key", _key("id"))
+
+
 def _topological(calls: Column) -> Column:
     """The ids of a message's calls by Kahn's method, without those in or behind a cycle."""
 
     def release(state: Column, _: Column) -> Column:
         waiting = F.array_except(F.array_compact(calls["id"]), state["done"])
-        free = F.filter(calls, lambda c: ~F.arrays_overlap(c["depends_on"], waiting).eqNullSafe(True))
+        free = F.filter(calls, lambda call: ~holds(F.arrays_overlap(call["depends_on"], waiting)))
         done = F.array_union(state["done"], free["id"])
         moved = F.struct(done.alias("done"), (F.size(done) > F.size(state["done"])).alias("moving"))
         return F.when(state["moving"], moved).otherwise(state)
@@ -143,11 +135,12 @@ def _topological(calls: Column) -> Column:
 
 def _hash_join(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Attach the first `call` and first `result` that have each row's `key`."""
-    return join_skewed(rows, links if is_small(links) else links.hint("shuffle_hash"), ["key"], "left")
+    built = links if is_small(links) else links.hint("shuffle_hash")
+    return join_skewed(rows, built, ["key"], "left")
 
 
 def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Per message, `at`: its `calls` in topological order, ready to serialise, and their problems."""
+    """Per message, `at`: its `calls` in order, ready to serialise, and their problems."""
     parsed, name, call = F.col("parsed"), F.col("name"), F.col("call")
     verdicts = (F.when(name == tool, conforms(parsed, schema)) for tool, schema in tools.items())
     valid = F.coalesce(*verdicts, F.lit(None).cast("boolean"))
@@ -156,7 +149,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mappi
         "at",
         F.struct("turn", "id", "name", "arguments").alias("entry"),
         _named(
-            unknown_tool=~F.coalesce(name.isin([*tools]), F.lit(False)),
+            unknown_tool=~holds(name.isin([*tools])),
             malformed_arguments=parsed.isNull(),
             invalid_arguments=parsed.isNotNull() & ~valid,
             duplicate_call=(F.col("at") != call["at"]) | (F.col("turn") != call["turn"]),
@@ -165,7 +158,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mappi
         ).alias("problems"),
     )
     needs = calls.select("conv_id", "at", F.explode("depends_on").alias("id"))
-    needed = _hash_join(needs.select("at", F.struct("conv_id", "id").alias("key")), links)
+    needed = _hash_join(needs.select("at", _key("id").alias("key")), links)
     broken = _named(unknown_dependency=call.isNull(), forward_dependency=call["at"] > F.col("at"))
     inherited = needed.select("at", broken.alias("problems")).where(F.size("problems") > 0)
 
@@ -187,6 +180,33 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mappi
     )
 
 
+def _rendered(messages: DataFrame) -> DataFrame:
+    """Linked messages as JSON, with their problems and the `order` in which they belong."""
+    at, call = F.col("at"), F.col("call")
+    problems = _named(
+        unknown_role=~holds(F.col("role").isin(_ROLES)),
+        missing_turn=at["late"],
+        orphan_result=(F.col("role") == "tool") & call.isNull(),
+        early_result=at < call["at"],
+        duplicate_result=at != F.col("result"),
+    )
+    fields_by_name = F.struct(
+        F.col("text").alias("content"),
+        call["name"].alias("name"),
+        "role",
+        "tool_call_id",
+        F.col("calls").alias("tool_calls"),
+    )
+    return messages.select(
+        "conv_id",
+        F.struct(F.coalesce(call["at"], at), call["turn"], at).alias("order"),
+        F.size("tool_calls").alias("n_calls"),
+        (call.isNotNull() & (at == F.col("result"))).alias("is_answer"),
+        F.array_union(problems, F.coalesce("call_problems", F.array())).alias("problems"),
+        F.to_json(fields_by_name, {"ignoreNullFields": "true"}).alias("json"),
+    )
+
+
 def _named(**problems: Column) -> Column:
     """The names of the conditions that hold."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
+    return F.array_compact(F.array(*(F.when(found, name) for name, found in problems.items())))

@@ -1,9 +1,9 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
 A logistic classifier gives each block the log-odds of being content, which become its capacity from
-the source or to the sink. Blocks that follow each other, or share a parent, are joined by edges that
-are the stronger the closer they are in the element tree. The maximum flow then finds the labelling
-with the least total cost, so a short paragraph follows the article around it.
+the source or to the sink. Blocks that follow each other, or share a parent, are joined by edges
+that are the stronger the closer they are in the element tree. The maximum flow then finds the
+labelling with the least total cost, so a short paragraph follows the article around it.
 """
 
 import math
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.html_blocks import HEADINGS, Block, Element, read_page
+from monthfold.llm.html_blocks import HEADINGS, Block, read_page
 from monthfold.llm.linear import fit_linear, logistic
 from monthfold.llm.min_cut import source_side
 from monthfold.llm.tasks import by_slices, whole_text
@@ -134,7 +134,8 @@ class Page:
         held = Counter()
         for block, markup in zip(self.blocks, self.markup):
             if markup in ("article", None):
-                weight = _prose(block) + _TITLE_PROSE * (block.box.tag == "h1" and not block.link_share)
+                is_title = block.box.tag == "h1" and not block.link_share
+                weight = _prose(block) + _TITLE_PROSE * is_title
                 # Text that lies loose in a layout element makes that element a container too.
                 loose = block.box.tag in ("", "article", "body", "div", "main", "section", "td")
                 container = block.box if loose else block.box.parent
@@ -148,7 +149,8 @@ class Page:
             article = article.parent
         inside, in_series = {article or top}, top.classes or top.tag == "section"
         for element in self._elements:
-            twin = (element.parent, element.tag, element.classes) == (top.parent, top.tag, top.classes)
+            alike = element.tag == top.tag and element.classes == top.classes
+            twin = alike and element.parent is top.parent
             if element.parent in inside or (twin and in_series):
                 inside.add(element)
         found = [block.element in inside for block in self.blocks]
@@ -161,7 +163,8 @@ class Page:
 
     def _mark_appendices(self) -> None:
         """Mark as furniture what follows, within its parent, a heading such as "12 comments"."""
-        headings = {b.box for b in self.blocks if b.box.tag in HEADINGS and _APPENDIX.fullmatch(b.text)}
+        titles = (block for block in self.blocks if block.box.tag in HEADINGS)
+        headings = {block.box for block in titles if _APPENDIX.fullmatch(block.text)}
         appending = {}
         for element in self._elements if headings else ():
             if element.tag in HEADINGS:

@@ -24,6 +24,7 @@ from monthfold.settings import SHUFFLE_PARTITIONS, Setting
 
 BLOCK_BYTES = Setting("spark.monthfold.llm.blockBytes", SLICE_BYTES)
 _GRAMS_PER_SHARD = 1_000_000
+_BLOCKS = "doc_ids array<bigint>, n_words bigint, vocabulary binary, codes binary, lengths binary"
 
 
 def word_blocks(documents: DataFrame, fold: Callable[[pa.Array], pa.Array]) -> DataFrame:
@@ -45,8 +46,8 @@ def word_blocks(documents: DataFrame, fold: Callable[[pa.Array], pa.Array]) -> D
             )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    schema = "doc_ids array<bigint>, n_words bigint, vocabulary binary, codes binary, lengths binary"
-    return settle(texts.mapInArrow(store, schema).withColumn("block", F.monotonically_increasing_id()))
+    blocks = texts.mapInArrow(store, _BLOCKS)
+    return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def joined_counts(

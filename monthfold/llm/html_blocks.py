@@ -89,8 +89,8 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
             self.end_block()
-            ended = _ENDS.get(tag, ())
-            while (block := self._open[self._open[-1].block_depth]).tag == "p" or block.tag in ended:
+            ended = ("p", *_ENDS.get(tag, ()))
+            while (block := self._open[self._open[-1].block_depth]).tag in ended:
                 self._close_from(block.depth)
         elif tag == "br":
             self._parts.append(" ")

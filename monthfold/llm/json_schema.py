@@ -36,7 +36,7 @@ _KEYWORDS = {
 
 
 def conforms(value: Column, schema: Mapping | bool) -> Column:
-    """Whether a variant satisfies `schema`. Raises ValueError for a keyword that is not supported."""
+    """Whether a variant satisfies `schema`. Raises ValueError for an unsupported keyword."""
     if isinstance(schema, bool):
         return F.lit(schema)
     if unknown := sorted(schema.keys() - _KEYWORDS):
@@ -71,7 +71,8 @@ def conforms(value: Column, schema: Mapping | bool) -> Column:
     if "pattern" in schema:
         checks.append(~is_a("string") | string.rlike(schema["pattern"]))
     if "items" in schema:
-        checks.append(~is_a("array") | F.forall(items, lambda item: conforms(item, schema["items"])))
+        each = F.forall(items, lambda item: conforms(item, schema["items"]))
+        checks.append(~is_a("array") | each)
 
     named = schema.get("properties", {})
     of_object = [F.map_contains_key(fields, name) for name in schema.get("required", [])]

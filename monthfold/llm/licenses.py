@@ -1,8 +1,9 @@
 """Licence scans: what each file declares, or inherits from the nearest licence file above it.
 
-Passages that speak of licensing are matched to templates by the cosine of sparse TF-IDF vectors over
-words and word pairs, computed as a join on terms. A header that a million files share is matched
-once. Inheritance is a join of each distinct directory's ancestors to the licensed directories.
+Passages that speak of licensing are matched to templates by the cosine of sparse TF-IDF vectors
+over words and word pairs, computed as a join on terms. A header that a million files share is
+matched once. Inheritance is a join of each distinct directory's ancestors to the licensed
+directories.
 """
 
 from collections.abc import Sequence
@@ -10,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_rows
 from monthfold.llm.license_templates import PROPRIETARY, standard_templates
 from monthfold.llm.tasks import settle, whole_text
-from monthfold.functions.literals import literal_rows
 from monthfold.operators.skew import join_skewed
+from monthfold.operators.statements import holds
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -45,12 +47,11 @@ def scan_licenses(
         *("doc_id", "repo", "path"),
         whole_text("text").alias("text"),
         F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
-        F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False)).alias("governs"),
+        holds(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE)).alias("governs"),
     )
     passages = F.when(F.col("text").rlike(_CUE), _passages(F.col("text"), F.col("governs")))
-    scanned = settle(
-        located.withColumns({"passages": passages, "file": F.monotonically_increasing_id()}).drop("text")
-    )
+    number = F.monotonically_increasing_id()
+    scanned = settle(located.withColumns({"passages": passages, "file": number}).drop("text"))
 
     uses = scanned.select("file", F.explode("passages").alias("text"))
     uses = uses.withColumn("key", F.unhex(F.md5("text")))
@@ -84,7 +85,8 @@ def match_passages(
     """For each `key` whose `text` is like a template: `license`, `similarity` and `evidence`.
 
     A term weighs (1 + ln count) * ln(1 + templates / templates that have it), and a term that none
-    has weighs as if one did. The evidence is the similarity times the length of the template's vector.
+    has weighs as if one did. The evidence is the similarity times the length of the template's
+    vector.
     """
     listed = [{"key": n, "license": name, "text": text} for n, (name, text) in enumerate(templates)]
     wordings = literal_rows(passages.sparkSession, listed, "key int, license string, text string")
@@ -116,11 +118,12 @@ def match_passages(
     near = products.join(lengths, "key").withColumn("similarity", cosine)
     evidence = F.round(F.col("similarity") * F.col("norm"), 6).alias("evidence")
     best = F.max(F.struct("similarity", evidence, "license")).alias("best")
-    return near.where(F.col("similarity") >= threshold).groupBy("key").agg(best).select("key", "best.*")
+    matched = near.where(F.col("similarity") >= threshold)
+    return matched.groupBy("key").agg(best).select("key", "best.*")
 
 
 def _passages(text: Column, whole: Column) -> Column:
-    """The blocks, paragraphs and sentences that speak of licensing; of a licence file, all of it."""
+    """The blocks, paragraphs and sentences that speak of licensing, and maybe the whole text."""
     pieces = F.concat(F.array(F.when(whole, text)), *(F.split(text, gap) for gap in _BREAKS))
     relevant = F.filter(F.array_distinct(pieces), lambda piece: piece.rlike(_CUE))
     return F.transform(relevant, lambda piece: F.regexp_replace(piece, _COPYRIGHT_LINE, ""))
@@ -131,7 +134,8 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     found = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+(\.\d+)?"), 0)
     words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
     # The texts are shuffled by key before they explode, so that their terms never are.
     terms = (
         texts.repartition("key")
@@ -145,14 +149,18 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 def _inherited(files: DataFrame, license_files: DataFrame) -> DataFrame:
     """For each directory of `files` that has one in or above it, the nearest licence file."""
     choice = F.struct(
-        F.col("license") == UNRECOGNISED, F.col("path").alias("license_path"), "license", "similarity"
+        F.col("license") == UNRECOGNISED,
+        F.col("path").alias("license_path"),
+        "license",
+        "similarity",
     )
     licensed = settle(
         license_files.groupBy("repo", F.col("directory").alias("ancestor"))
         .agg(F.min(choice).alias("choice"))
     )
     directory = F.col("directory")
-    ancestors = F.transform(F.sequence(F.lit(0), F.size(directory)), lambda n: F.slice(directory, 1, n))
+    depths = F.sequence(F.lit(0), F.size(directory))
+    ancestors = F.transform(depths, lambda depth: F.slice(directory, 1, depth))
     directories = settle(files.select("repo", "directory").dropna().distinct())
     lines = directories.withColumn("ancestor", F.explode(ancestors))
     nearest = (

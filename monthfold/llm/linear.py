@@ -35,7 +35,8 @@ def fit_linear(
     weights = prior = np.zeros(features.shape[1]) if prior is None else np.asarray(prior, float)
 
     def cost(trial: np.ndarray) -> float:
-        return loss(signs * (features @ trial))[0].sum() + penalty / 2 * np.sum((trial - prior) ** 2)
+        losses, _, _ = loss(signs * (features @ trial))
+        return losses.sum() + penalty / 2 * np.sum((trial - prior) ** 2)
 
     for _ in range(50):
         _, slopes, curvatures = loss(signs * (features @ weights))

@@ -54,7 +54,8 @@ def cut_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def place_pieces(
@@ -71,12 +72,12 @@ def place_pieces(
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    keys = ["doc_id", "piece", "length"]
+    keys = ["length", "doc_id", "piece"]
     numbered = F.monotonically_increasing_id().alias("number")
     stored = materialize(pieces.select(numbered, *keys, F.struct("*").alias("row")))
 
     def pack(pool: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "number")])
+        rows = rows.sort_by([(name, "ascending") for name in (*keys, "number")])
         lengths = numpy_of(rows["length"])
         if not 1 <= lengths[0] <= lengths[-1] <= capacity:
             raise ValueError(f"a piece must have 1 to {capacity} tokens")
@@ -105,7 +106,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: `sequence_id`, `length`, `ids`, and the `doc_ids` and their `offsets`."""
+    """One row per `sequence_id`: its `length`, `ids`, and the `doc_ids` and their `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     return sequences.select(

@@ -132,14 +132,15 @@ def train_toxicity(
     """Fit a model on a bounded sample of the documents whose `doc_id` has a `toxic` of 0 or 1.
 
     Per class, up to `max_texts_per_class` labels are drawn by hash. Their distinct texts are used,
-    shortest first, up to `max_bytes_per_class`: a short text says best which sentence is meant. Null
-    labels are ignored, and of two labels for one id or text the toxic one counts. Without examples
-    of both classes, the model scores everything 0.
+    shortest first, up to `max_bytes_per_class`: a short text says best which sentence is meant.
+    Null labels are ignored, and of two labels for one id or text the toxic one counts. Without
+    examples of both classes, the model scores everything 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    draw = F.xxhash64("doc_id")
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_texts_per_class)
+        known.where(F.col("toxic") == label).orderBy(draw).limit(max_texts_per_class)
         for label in (0, 1)
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
@@ -153,7 +154,7 @@ def train_toxicity(
         spent[label] += size
         if spent[label] <= max_bytes_per_class:
             fitting.append(key)
-    chosen = documents.sparkSession.createDataFrame(pa.table({"key": pa.array(fitting, pa.int64())}))
+    chosen = drawn.sparkSession.createDataFrame(pa.table({"key": pa.array(fitting, pa.int64())}))
     sample = drawn.join(F.broadcast(chosen), "key", "left_semi").toArrow().sort_by("key")
     return fit_model(sample["text"].combine_chunks(), numpy_of(sample["toxic"]) == 1, landmarks)
 

@@ -45,7 +45,8 @@ def test_long_words_encode_like_the_library(tokenizers, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_arbitrary_ids_decode_like_the_library(tokenizers, name):
     codec, library = tokenizers[name]
-    ids = np.random.default_rng(0).choice([*range(90, 260), *range(49_400, 49_410), 50_256, 60_000], 500)
+    unusual = [*range(90, 260), *range(49_400, 49_410), 50_256, 60_000]
+    ids = np.random.default_rng(0).choice(unusual, 500)
     expected = library.decode(ids.tolist(), skip_special_tokens=False)
     assert codec.decode(ids, np.array([500, 0])).to_pylist() == [expected, ""]
 

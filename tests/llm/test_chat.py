@@ -30,6 +30,10 @@ def answers(turn, identifier, text="done"):
     return turn, "tool", text, None, identifier
 
 
+def answered(*calls):
+    return [asks(0, *calls), *(answers(1, one["id"]) for one in calls)]
+
+
 def says(turn, role, text):
     return turn, role, text, None, None
 
@@ -70,9 +74,6 @@ def test_calls_are_sorted_and_their_results_follow_them_as_canonical_json(spark)
 
 
 def test_every_problem_is_named_and_no_message_is_dropped(spark, any_size):
-    def answered(*calls):
-        return [asks(0, *calls), *(answers(1, one["id"]) for one in calls)]
-
     cases = {
         "unknown_role": [says(0, None, "hello"), says(0, "narrator", "hello")],
         "missing_turn": [says(None, "user", "hello")],
@@ -100,7 +101,7 @@ def test_random_dependencies_end_up_before_their_dependants(spark):
         names = [f"c{n}" for n in range(chance.randint(1, 12))]
         calls = [call(c, *chance.sample(names[:n], min(n, 2))) for n, c in enumerate(names)]
         graphs[number] = chance.sample(calls, len(calls))
-    logs = {n: [asks(0, *calls), *(answers(1, c["id"]) for c in calls)] for n, calls in graphs.items()}
+    logs = {n: answered(*calls) for n, calls in graphs.items()}
     for row in format_chats(table(spark, logs), TOOLS).collect():
         asking, *results = json.loads(row.json)["messages"]
         order = [one["id"] for one in asking["tool_calls"]]
@@ -125,12 +126,24 @@ def test_a_huge_conversation_continues_in_bounded_records(spark, as_if_large):
     "schema, good, bad",
     [
         ({"type": "integer", "minimum": 1}, [1, 2.0], [0, 1.5, "1", True, None]),
-        ({"type": ["string", "null"], "maxLength": 2, "pattern": "^é"}, ["é😀", None], ["éab", "a", 1]),
+        (
+            {"type": ["string", "null"], "maxLength": 2, "pattern": "^é"},
+            ["é😀", None],
+            ["éab", "a", 1],
+        ),
         ({"enum": ["a", 1, None]}, ["a", 1, None], ["A", "1", [1]]),
         ({"items": {"type": "boolean"}, "minItems": 1}, [[True], "other"], [[], [1], [True, None]]),
-        ({"anyOf": [{"type": "array"}, {"exclusiveMaximum": 0, "type": "number"}]}, [[], -1], [0, {}]),
         (
-            {"required": ["a.b"], "properties": {"a.b": {"required": ["c"]}}, "additionalProperties": False},
+            {"anyOf": [{"type": "array"}, {"exclusiveMaximum": 0, "type": "number"}]},
+            [[], -1],
+            [0, {}],
+        ),
+        (
+            {
+                "required": ["a.b"],
+                "properties": {"a.b": {"required": ["c"]}},
+                "additionalProperties": False,
+            },
             [{"a.b": {"c": None}}, {"a.b": None}],
             [{}, {"a.b": {}}, {"a.b": 1, "d": 1}],
         ),

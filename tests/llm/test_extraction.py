@@ -4,7 +4,6 @@ import re
 from itertools import combinations, product
 
 import pytest
-from pyspark.sql import functions as F
 
 from monthfold.llm import queries
 from monthfold.llm.extraction import PRIOR_WEIGHTS, Page, extract_main_text, train_block_classifier
@@ -31,7 +30,8 @@ LAYOUTS = {
     "unmarked comments": f"<div>{STORY}</div><div><h3>12 Comments</h3>"
     + f"<div><b>reader</b><p>{NOISE}</p></div>" * 12
     + "</div>",
-    "wrapping form": f'<form><div class="sidebar-left"><div>{LINKS}</div><div>{STORY}</div></div></form>',
+    "wrapping form": f'<form><div class="sidebar-left"><div>{LINKS}</div>'
+    f"<div>{STORY}</div></div></form>",
     "parts inside": "<article><header><h1>Big news</h1><p>By A. Writer</p></header>"
     f'<p>{ONE}<div class="ad">{NOISE}</div><p>Short.<form><label>Mail</label><input></form>'
     f'<h2>More</h2><p hidden>{NOISE}<p>{TWO}<p><span class="share">Share</span>{LINKS}</article>',

@@ -54,7 +54,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
         return Counter({term: w / math.hypot(*weights.values()) for term, w in weights.items()})
 
     cosine = sum(w * vector(templates[0][1])[term] for term, w in vector(passage).items())
-    [match] = match_passages(frame(spark, "key int, text string", [(0, passage)]), templates, 0).collect()
+    passages = frame(spark, "key int, text string", [(0, passage)])
+    [match] = match_passages(passages, templates, 0).collect()
     assert (match.license, match.similarity) == ("A", pytest.approx(cosine, abs=1e-6))
 
 

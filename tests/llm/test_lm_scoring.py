@@ -46,7 +46,8 @@ def small_vocabulary_texts(count, seed):
 @pytest.mark.parametrize("order", [1, 4])
 def test_each_document_is_scored_against_all_others(spark, configure, order):
     configure({BLOCK_BYTES.key: 200})
-    texts = [None, "", " \n", "Été été", "a " * 5000, prose(0, 30_000), *small_vocabulary_texts(60, 0)]
+    texts = [None, "", " \n", "Été été", "a " * 5000, prose(0, 30_000)]
+    texts += small_vocabulary_texts(60, 0)
     given = documents(spark, texts).withColumns({"block": F.lit(1), "n_words": F.lit("clash")})
     rows = by_id(score_documents(given, order=order))
     assert [rows[n][1:5] for n in range(len(texts))] == [*by_brute_force(texts, order=order)]

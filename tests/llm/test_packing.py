@@ -61,7 +61,8 @@ def test_the_sequences_hold_every_token_once(spark, tokenizers):
     given = documents(spark, texts).withColumn("length", F.lit("clash"))
     placed = place_pieces(cut_pieces(given, codec, capacity=64), capacity=64, pool_size=50)
     pieces = placed.collect()
-    built = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed).collect()}
+    sequences = assemble_sequences(placed).collect()
+    built = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
     assert built.keys() == sequences_of(pieces, 64).keys()
 
     read_back = defaultdict(list)
@@ -87,7 +88,8 @@ def test_no_documents_make_no_sequences(spark):
 
 def test_the_ready_made_run_reaches_the_lower_bound(spark, sample_dir, tokenizers):
     texts = dict(corpus_sql(sample_dir, "SELECT doc_id, coalesce(text, '') FROM documents")[1])
-    encoded = tokenizers["byte_bpe_50k.json"][1].encode_batch([*texts.values()], add_special_tokens=False)
+    library = tokenizers["byte_bpe_50k.json"][1]
+    encoded = library.encode_batch([*texts.values()], add_special_tokens=False)
     ids = {doc_id: np.array([*found.ids, 0], "<u4") for doc_id, found in zip(texts, encoded)}
     pieces = queries.sequence_packing(spark, sample_dir).collect()
     for piece in pieces:

@@ -57,7 +57,8 @@ def test_the_kernel_equals_an_enumeration_of_subsequences():
 def test_nystrom_features_reproduce_the_kernel_against_landmarks():
     kernel = LandmarkKernel([*INSULTS, "idiots"])
     values = kernel.matrix(["stuupid", "clowns"])
-    own, others = (rows @ kernel.nystrom_map() for rows in (values, kernel.matrix(kernel.landmarks)))
+    to_features = kernel.nystrom_map()
+    own, others = values @ to_features, kernel.matrix(kernel.landmarks) @ to_features
     assert np.allclose(own @ others.T, values, atol=1e-4)
 
 
@@ -75,7 +76,8 @@ def test_unseen_clean_texts_pass_and_the_end_of_a_long_text_counts(model):
 
 def test_odd_rows_get_a_score_and_filtering_keeps_columns(spark, model):
     rows = [*enumerate([*ODD_TEXTS, "... !!", "a b c"]), (None, prose(0)), (None, prose(0))]
-    given = documents(spark, [*rows, (99, with_word("clown", 1))]).withColumn("score", F.lit("mine"))
+    given = documents(spark, [*rows, (99, with_word("clown", 1))])
+    given = given.withColumn("score", F.lit("mine"))
     assert all(0 <= row.score <= 1 for row in score_toxicity(given, model).collect())
     assert bag(drop_toxic(given, model)) == bag([(*row, "mine") for row in rows])
     assert drop_toxic(given.limit(0), model).collect() == []
