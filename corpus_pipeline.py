@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works
-on all that the stage before it kept. All but the last return the columns of `docs` unchanged,
+Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and
+works on all that the stage before it kept. All but the last return the columns of `docs` unchanged,
 whatever those are called, and every stage turns an empty table into an empty table.
 """
 
@@ -20,7 +20,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Texts without words stay."""
+    """Drop what a model of the folder's labelled documents finds toxic. Wordless texts stay."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
