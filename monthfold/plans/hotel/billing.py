@@ -63,7 +63,7 @@ def checkout() -> Column:
 
 
 def report_missing_checkouts(source: Extracts) -> None:
-    """Warn of the reservations that end in no month, and so are in no bill and no monthly report."""
+    """Warn of reservations that end in no month, and so are in no bill and no monthly report."""
     if missing := source.table("reserva").where(checkout().isNull()).count():
         logger.warning("%d reservation(s) have no checkout; the billing audit lists them", missing)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_map
+from monthfold.functions.money import or_zero
 from monthfold.operators.skew import join_skewed
 from monthfold.plans.marina.readings import accepted_readings, period_partition
 from monthfold.sources.extracts import Extracts
@@ -76,11 +77,11 @@ def _seasons(readings: DataFrame) -> dict[str, Column]:
     listed = trusted.select(F.concat_ws(" ", "meter", "half", "season"), "cell").collect()
     cells, other = literal_map(dict(listed), "string", "int"), F.translate("half", "01", "10")
 
-    def season(*key: Column) -> Column:
-        return cells[F.concat_ws(" ", *key)]
+    def season(meter: str, *period: Column) -> Column:
+        return cells[F.concat_ws(" ", F.lit(meter), other, *period)]
 
     return {
-        meter: F.coalesce(season(F.lit(meter), other, F.col("season")), season(F.lit(meter), other), F.lit(0))
+        meter: F.coalesce(season(meter, F.col("season")), season(meter), F.lit(0))
         for meter in METERS
     }
 
@@ -100,13 +101,14 @@ def _middle_levels(readings: DataFrame, own: dict[str, Column]) -> DataFrame:
         return F.min(F.when((F.col("meter") == meter) & (F.col("rank") >= rank), F.col("level")))
 
     middles = {meter: F.array(*(level_at(meter, rank) for rank in ranks)) for meter in METERS}
-    return ranked.groupBy("numero_amarre").agg(*(v.alias(f"{m}_middle") for m, v in middles.items()))
+    named = (middle.alias(f"{meter}_middle") for meter, middle in middles.items())
+    return ranked.groupBy("numero_amarre").agg(*named)
 
 
 def _level_of_others(meter: str, own: Column) -> Column:
-    """The median level of the berth's other readings; 0, that of an average berth, if it has none."""
+    """The median level of the berth's other readings; without any, 0 as for an average berth."""
     lower, after_lower, upper, after_upper = (F.col(f"{meter}_middle")[n] for n in range(4))
     below = F.when(own <= lower, after_lower).otherwise(lower)
     above = F.when(own <= upper, after_upper).otherwise(upper)
     # A negative reading has no level, and so was never among them.
-    return F.coalesce(F.when(own.isNull(), upper + after_lower).otherwise(below + above) / 2, F.lit(0))
+    return or_zero(F.when(own.isNull(), upper + after_lower).otherwise(below + above) / 2)

@@ -108,10 +108,12 @@ def keep_first_readings(release: Release, batch: DataFrame, user: str | None = N
 
     A stored reading that gives way to an earlier one is logged and returned too, as DISPLACED.
     """
-    rows, incoming = batch.where(is_complete()).withColumn("incoming", F.lit(True)), F.col("incoming")
+    rows = batch.where(is_complete()).withColumn("incoming", F.lit(True))
     if (stored := stored_for_periods(release, READINGS, rows)) is not None:
         rows = rows.unionByName(matching(stored, rows, KEY).withColumn("incoming", F.lit(False)))
-    ranked = insert_new(rows.withColumn("turn", F.struct("id_lectura", incoming)), None, KEY, "turn")
+    incoming = F.col("incoming")
+    ordered = rows.withColumn("turn", F.struct("id_lectura", incoming))
+    ranked = insert_new(ordered, None, KEY, "turn")
     stands = F.col("outcome") == INSERTED
     outcome = F.when(~incoming, DISPLACED).when(~F.col("kept.incoming"), ALREADY_STORED)
     decided = ranked.where(incoming | ~stands).select(

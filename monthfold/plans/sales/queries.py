@@ -70,7 +70,7 @@ def commission_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commission_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders in two deliveries, reissue the months that each touches, and show the effect."""
+    """Load the orders in two deliveries, reissue the months that each touches, and compare."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "sales-history")
     book, key, effects = OrderBook(trial_store(spark, "order-book")), [MONTH], []
     early, owed = F.col("fecha_carga") <= F.lit(date(2023, 7, 3)), F.sum("known_total")

@@ -70,8 +70,9 @@ def subtotal_quantiles(
 ) -> DataFrame:
     """Percentiles of the subtotal per month, from sketches that are merged across tasks.
 
-    Each is one of the month's subtotals. A sketch holds doubles, so where it names an amount that is
-    too large for them to tell its cents, a second pass picks among the subtotals that it could be.
+    Each is one of the month's subtotals. A sketch holds doubles, so where it names an amount that
+    is too large for them to tell its cents, a second pass picks among the subtotals that it could
+    be.
     """
     priced = distinct_orders(orders, MONTH, "subtotal").dropna()
     shares = [percentile / 100 for percentile in percentiles]

@@ -85,13 +85,14 @@ def register_payroll_functions(
     """Offer the payroll's calculations, with periods written as MMYYYY.
 
     They are `education_rate(cod_escolaridad)`, `tenure_rate(employee)`, which fails for an unknown
-    one, `monthly_sales(employee, period)` and `sales_commission(employee, period)`. Under rules that
-    pay sellers only, the last two fail without an order in the month. `employee` names the column by
-    which callers identify one.
+    one, `monthly_sales(employee, period)` and `sales_commission(employee, period)`. Under rules
+    that pay sellers only, the last two fail without an order in the month. `employee` names the
+    column by which callers identify one.
     """
     staff = source.table("empleado").withColumn("run_day", F.lit(run_day))
-    tenures, unbanded = pay.with_tenure_rate(staff, source, rules), failed("tenure_rate")
-    _define("tenure_rate", tenures, [employee], "tenure_rate", (FAILED, None), F.when(unbanded, DEFAULTED))
+    tenures = pay.with_tenure_rate(staff, source, rules)
+    unrated = F.when(failed("tenure_rate"), DEFAULTED)
+    _define("tenure_rate", tenures, [employee], "tenure_rate", (FAILED, None), unrated)
 
     codes = source.codes("porcentaje_escolaridad").select(F.col("codigo").alias("cod_escolaridad"))
     rates = pay.with_education_rate(codes.distinct(), source, rules)
@@ -172,7 +173,8 @@ def _define(
             refusal = f"raise_error('{name} is not registered for the period ' || given_period)"
             body = f"if(NOT array_contains(array({periods}), given_period), {refusal}, {body})"
         rows.sparkSession.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {function}({arguments}) RETURNS {kind} RETURN {body}"
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {function}({arguments}) "
+            f"RETURNS {kind} RETURN {body}"
         )
 
 

@@ -9,7 +9,7 @@ from monthfold.plans.payroll.rules import ALL_EMPLOYEES
 from monthfold.plans.sql_functions import catalog
 from monthfold.sources.extracts import Extracts
 
-_JUNE_PAYROLL = {"run_day": date(2022, 7, 1), "months": [date(2022, 6, 1)], "employee": "id_empleado"}
+_JUNE_PAYROLL = dict(run_day=date(2022, 7, 1), months=[date(2022, 6, 1)], employee="id_empleado")
 
 
 def member_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,8 @@ def employee_figures_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_function_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which calls for sales, tenure and allowances succeed, fall back or fail, and their values.
 
-    Sales and tenure are asked for everyone who is on the staff or on an order. Each order's allowance
-    is asked for the month in which it was loaded, which need not be its own.
+    Sales and tenure are asked for everyone who is on the staff or on an order. Each order's
+    allowance is asked for the month in which it was loaded, which need not be its own.
     """
     source = Extracts(spark, data_dir)
     catalog.register_sales_functions(source)
@@ -101,7 +101,8 @@ def strict_function_calls(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT id_empleado FROM {staff}
             UNION SELECT id_empleado FROM {orders} WHERE id_empleado IS NOT NULL),
         loads(id, seller, period) AS (
-            SELECT DISTINCT id_orden, id_empleado, date_format(fecha_carga, 'MMyyyy') FROM {orders}),
+            SELECT DISTINCT id_orden, id_empleado, date_format(fecha_carga, 'MMyyyy')
+            FROM {orders}),
         personal AS (
             SELECT id, monthly_sales_call(id, '062022') AS sales, tenure_rate_call(id) AS tenure
             FROM people),

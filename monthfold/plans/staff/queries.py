@@ -101,7 +101,8 @@ def staff_statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     snapshot, key = store.snapshot(), ["id_empleado"]
     logged = raises.select(*key, "antes.sueldo_base", "despues.sueldo_base")
-    final = (F.when(F.col("present"), F.col(name)).alias(name) for name in ("nombre", "sueldo_base"))
+    present = F.col("present")
+    final = (F.when(present, F.col(name)).alias(name) for name in ("nombre", "sueldo_base"))
     updates, leavers = map(snapshot.read, ("auditoria_empleados", "empleados_eliminados"))
     return (
         snapshot.read(table.EVERYONE)

@@ -74,7 +74,8 @@ WITH halfway AS (
            coalesce(new_salary, sueldo_base) AS pay
     FROM ({staff_after(_BEFORE_2023)})),
 later AS (
-    FROM {CHANGES} WHERE NOT ({_BEFORE_2023}) QUALIFY seq = max(seq) OVER (PARTITION BY id_empleado)),
+    FROM {CHANGES} WHERE NOT ({_BEFORE_2023})
+    QUALIFY seq = max(seq) OVER (PARTITION BY id_empleado)),
 people AS (
     SELECT id_empleado, count(*) FILTER (op = 'U') AS updates, count(*) FILTER (op = 'D') AS deletes
     FROM (SELECT id_empleado, op FROM {CHANGES} UNION ALL SELECT id_empleado, NULL FROM empleado)

@@ -112,7 +112,7 @@ def update_staff(
 def delete_staff(
     store: Store, opening: DataFrame, condition: Column | None = None, at: datetime | None = None
 ) -> Effect:
-    """Delete from the stored staff, or from `opening` the first time, at a time that defaults to now."""
+    """Delete from the stored staff, or `opening` the first time, at a time that defaults to now."""
     return _run_statement(store, opening, lambda staff: delete_where(staff, condition), at)
 
 
@@ -145,7 +145,8 @@ def _run_statement(
         after = staying.unionByName(leavers.withColumn("present", F.lit(False)))
         release.replace(EVERYONE, after, by="present")
         release.append(CHANGES, staged)
-        as_feed = changes.withColumns(dict.fromkeys(["seq", "id_sentencia"], F.lit(None).cast("long")))
+        unnumbered = F.lit(None).cast("long")
+        as_feed = changes.withColumns({"seq": unnumbered, "id_sentencia": unnumbered})
         for table, entries in audit_tables(audit_entries(as_feed)).items():
             release.append(table, entries)
         _publish_staff(release)

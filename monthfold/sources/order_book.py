@@ -27,7 +27,7 @@ class OrderBook:
         return snapshot.read(ORDERS if table is None or months is None else table.only(months))
 
     def add(self, delivery: DataFrame) -> DataFrame:
-        """Store the orders that are new, setting `undated` ones aside, and return the dated ones."""
+        """Store the orders that are new, setting `undated` ones aside, and return the others."""
         dated = delivery.withColumn(MONTH, month_of(F.col("fec_orden")))
         place, new = F.coalesce(F.col(MONTH).cast("string"), F.lit(UNDATED)), dated.distinct()
         with self.store.release() as release:

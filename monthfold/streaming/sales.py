@@ -55,8 +55,9 @@ def follow_seller_totals(
         batch, stored = materialize(batch, store.spark), None
         if release.table(TOTALS):
             stored = release.stored(TOTALS, months_in(batch, month_of(F.col("fec_orden"))))
-        additions = commissions.seller_totals(_priced(batch, source))
-        changed = additions if stored is None else add_to_totals(stored, materialize(additions), key)
+        changed = commissions.seller_totals(_priced(batch, source))
+        if stored is not None:
+            changed = add_to_totals(stored, materialize(changed), key)
         release.upsert(TOTALS, gathered(changed, MONTH), key, by=MONTH)
 
     return publish_batches(_dated(orders), store, "seller-totals", write, every=every)

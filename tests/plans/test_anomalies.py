@@ -25,7 +25,8 @@ def test_estimates_are_close_and_only_outliers_are_flagged(spark, sample_dir):
         ratios[meter] = rows[meter] / berths[meter].transform("median")
     passed, known = rows.flag == "OK", berths.flag.transform("size") >= 6
     assert passed[known & (ratios["water"] > 10)].mean() < 0.02
-    assert passed[known & ratios["water"].between(0.5, 2) & ratios["power"].between(0.5, 2)].mean() > 0.995
+    usual = ratios["water"].between(0.5, 2) & ratios["power"].between(0.5, 2)
+    assert passed[known & usual].mean() > 0.995
 
 
 def test_a_reading_never_moves_its_own_estimate(extracts):

@@ -73,14 +73,16 @@ def test_orders_count_as_after_leaving_from_the_deletion_until_the_rehire(extrac
     changes = records(CHANGE, (1, "D", days[1], 1, None), (2, "I", days[3], 1, ("a", 1)))
     orders = records("id_orden id_empleado fec_orden", *((n, 1, day) for n, day in enumerate(days)))
     source = extracts(empleado_cambio=changes, orden=orders * 2)
-    assert result(orders_after_leaving, source) == bag([(n, 1, days[n], None, days[1]) for n in (1, 2)])
+    expected = [(n, 1, days[n], None, days[1]) for n in (1, 2)]
+    assert result(orders_after_leaving, source) == bag(expected)
 
 
 def test_a_gap_spans_the_new_year_and_is_not_closed_by_an_unusable_reading(extracts):
     periods = {"11-2023": 1, "12-2023": None, "1-2024": 1, "02-2024": 1, "03-2024": 1}
     rows = [(n, 7, "A", period, water, 1) for n, (period, water) in enumerate(periods.items())]
     source = extracts(consumo=records(READING, *rows))
-    assert result(marina.missing_readings, source) == bag([(7, date(2023, 12, 1), date(2024, 1, 1), 2)])
+    gap = (7, date(2023, 12, 1), date(2024, 1, 1), 2)
+    assert result(marina.missing_readings, source) == bag([gap])
 
 
 def test_members_move_between_ratings_and_an_idle_month_counts_as_zero(extracts):
@@ -96,9 +98,10 @@ def test_members_move_between_ratings_and_an_idle_month_counts_as_zero(extracts)
 
 def test_a_zone_counts_readings_strictly_above_the_mean_of_all_zones(extracts):
     used = [(1, 4, 6), (2, 10, 20), (9, 15, 5), (1, 500, 500)]
+    rows = [(n, berth, "A", "01-2024", *use) for n, (berth, *use) in enumerate(used)]
     source = extracts(
         amarre=records("numero_amarre letra_zona", (1, "N"), (2, "N")),
-        consumo=records(READING, *((n, b, "A", "01-2024", *use) for n, (b, *use) in enumerate(used))),
+        consumo=records(READING, *rows),
     )
     assert result(marina.zone_consumption, source) == bag(
         [("N", "01-2024", 2, 14, 26, 20.0, 1), (None, "01-2024", 1, 15, 5, 20.0, 0)]

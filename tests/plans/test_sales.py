@@ -6,7 +6,7 @@ import pytest
 from monthfold import OrderBook, Store
 from monthfold.plans.sales import commissions, reports, stores
 from tests.cases import AT_REST, ORDERS
-from tests.support import bag, contents, frame, records
+from tests.support import bag, contents, frame
 
 JUNE, JULY = date(2023, 6, 1), date(2023, 7, 1)
 
@@ -106,7 +106,8 @@ def test_placeholder_dates_and_amounts_break_nothing(extracts, store):
 @pytest.mark.parametrize("step", ["0.01", "1000.05"])
 def test_quantiles_of_amounts_too_long_for_a_double_are_real_subtotals(extracts, step):
     amounts = [Decimal("1234567890123456.05") + n * Decimal(step) for n in range(9)]
-    source = extracts(orden=[ORDERS[0] | {"id_orden": n, "subtotal": x} for n, x in enumerate(amounts)])
+    orders = [ORDERS[0] | {"id_orden": n, "subtotal": amount} for n, amount in enumerate(amounts)]
+    source = extracts(orden=orders)
     quantiles = reports.subtotal_quantiles(source.table("orden"), [10, 25, 50, 75, 99])
     assert bag(quantiles, "subtotal") == bag([(amount,) for amount in amounts[::2]])
 

@@ -98,7 +98,8 @@ def test_statements_are_audited_once_and_outlast_later_merges(store, staff, feed
         [(1, NOON, "a", 500, 600), (2, NOON, "b", 0, 0), (None, NOON, "a", 600, 601)]
     )
     assert store.read("empleados_eliminados").collect() == [(None, NOON, 2, "b2")]
-    assert bag(store.read("changes"), "op", "id_empleado", "ts") == bag([("U", 1, NOON), ("D", 2, NOON)])
+    kept = bag(store.read("changes"), "op", "id_empleado", "ts")
+    assert kept == bag([("U", 1, NOON), ("D", 2, NOON)])
 
 
 def test_a_newer_change_of_the_feed_overrides_a_statement(store, staff, feed):

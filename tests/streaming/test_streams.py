@@ -112,7 +112,8 @@ def test_a_seller_who_becomes_busy_after_the_start_is_split(spark, extracts, sto
     try:
         query.processAllAvailable()
         rush = [ORDERS[0] | {"id_orden": n} for n in range(200)]
-        frame(spark, "orden", rush).coalesce(1).write.parquet(f"{source.folder}/orden.parquet", "append")
+        one_file = frame(spark, "orden", rush).coalesce(1)
+        one_file.write.parquet(f"{source.folder}/orden.parquet", "append")
         query.processAllAvailable()
     finally:
         query.stop()
@@ -186,7 +187,8 @@ def test_an_earlier_reading_displaces_the_stored_one_and_spares_other_periods(ru
         deliver_readings((1, 7, "A", "02-2024", 4, 6))
     totals = store.read("member_totals").select("periodo", "readings", "refused", "consumption")
     assert bag(totals) == bag([("01-2024", 1, 0, 2), ("02-2024", 1, 1, 10)])
-    assert bag(store.read("refused"), "id_lectura", "outcome", "kept_id") == {(2, "DISPLACED", 1): 1}
+    refused = store.read("refused").select("id_lectura", "outcome", "kept_id")
+    assert refused.collect() == [(2, "DISPLACED", 1)]
 
 
 def test_the_first_summary_wins_and_every_repeat_is_logged(run, extracts, store):

@@ -67,7 +67,8 @@ def test_periods_reach_the_scan_of_readings(source, job, pushed):
 
 
 @pytest.mark.parametrize(
-    "query, year", [(functions.order_figures_in_sql, 2023), (functions.employee_figures_in_sql, 2022)]
+    "query, year",
+    [(functions.order_figures_in_sql, 2023), (functions.employee_figures_in_sql, 2022)],
 )
 def test_the_month_reaches_every_scan_of_orders_behind_a_sql_function(source, query, year):
     found = scans(query(source.spark, source.folder), "orden")
