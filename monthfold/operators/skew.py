@@ -1,6 +1,7 @@
 """Size checks and hot-key handling, shared by every join and window that could meet skew."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -80,8 +81,9 @@ def join_skewed(
     # Equal keys of different types would not hash alike.
     key_types = facts.select(*on).union(entities.select(*on)).schema
     alike = {field.name: F.col(field.name).cast(field.dataType) for field in key_types}
+    hashable = [name for name, kind in facts.dtypes if not re.search("map<|variant", kind)]
     # The salt is the same when a lost task is run again; the partition tells copies apart.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), pieces)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     dealt = facts.withColumns(alike).withColumn("_salt", salt)
     copied = entities.withColumns(alike).withColumn("_salt", every_salt)

@@ -45,6 +45,11 @@ def test_the_rows_of_a_hot_key_are_dealt_out_over_tasks(facts, entities, as_if_l
     assert len({task for key, task in placed if key == 7}) > 1
 
 
+def test_rows_with_a_map_can_be_salted(facts, entities, as_if_large):
+    tagged = facts.withColumn("tags", F.create_map("id", "id"))
+    assert join_skewed(tagged, entities, ["key"]).count() == facts.join(entities, "key").count()
+
+
 def test_keys_over_the_limit_are_cut_in_proportion_to_their_rows(facts, configure):
     configure({HOT_KEY_ROWS.key: 50})
     pieces = pieces_per_key(facts, ["key"])
