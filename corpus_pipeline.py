@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from monthfold.llm.jaccard_join import drop_near_duplicates
 from monthfold.llm.quality import drop_low_quality
 from monthfold.llm.queries import packing_plan, read_table, toxicity_model
-from monthfold.llm.tasks import settle
 from monthfold.llm.toxicity import drop_toxic
+from monthfold.sources.scratch import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +45,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, writing each result to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name).path}/rows"
+        # A stage's own intermediate tables go as soon as its result is written.
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
