@@ -1,125 +1,37 @@
 """Toxicity scores from a subsequence string-kernel support vector machine.
 
-The kernel of two sentences is the sum of the subsequence kernels of their words, approximated with
-Nyström landmarks. A sentence's margin is then a sum over its words, so a task evaluates the kernel
-once per distinct word. A logistic curve turns the margins of a document's sentences into a score.
-
-Labels may be for sentences or for whole documents. Every sentence of a clean text is clean; from a
-toxic text, training labels the one sentence that is most suspect (Andrews and others, 2002).
+The machine of `sentence_machine` gives every sentence of a document a margin, and a logistic curve
+turns those into the document's score. Both are fitted on a bounded sample and broadcast.
 """
 
-import random
-import string
-import unicodedata
 from collections import Counter
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.linear import fit_linear, logistic, sigmoid, squared_hinge
-from monthfold.llm.string_kernel import LandmarkKernel
-from monthfold.llm.tasks import Memo, by_slices, whole_text
-from monthfold.llm.words import (
-    Words,
-    binaries,
-    distinct,
-    numpy_of,
-    places_in_runs,
-    runs_of,
-    starts_of,
-)
+from monthfold.functions.literals import literal_rows
+from monthfold.llm.linear import fit_linear, logistic, sigmoid
+from monthfold.llm.sentence_machine import Machine, fit_machine
+from monthfold.llm.tasks import by_slices, whole_text
+from monthfold.llm.words import numpy_of
 from monthfold.sources.scratch import materialize
 
-# Text without full stops is cut into sentences of this many words.
-_LONGEST_SENTENCE = 24
-# Digits that are written for the letters that they resemble.
-_AS_LETTER = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
-_ROUNDS = 3
-_CLEAN_SENTENCES = 6000
-
-
-@dataclass(frozen=True)
-class Sentences:
-    """The distinct words of each sentence of some texts, and the text that each belongs to.
-
-    Words are in lower case and keep only letters and digits. Three or more single characters in a
-    row are read as one word that was spelled out.
-    """
-
-    words: Words
-    texts: np.ndarray
-    n_texts: int
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Sentences":
-        raw = Words.of(texts)
-        bare = _plain_spellings(raw.vocabulary)
-        length = numpy_of(pc.utf8_length(bare))[raw.codes]
-        stop = numpy_of(pc.match_substring_regex(raw.vocabulary, r"[.!?]$"))[raw.codes]
-        codes, owners = raw.codes[length > 0], raw.owners[length > 0]
-        sentence = np.cumsum(np.roll(stop, 1) | (raw.places == 0))[length > 0]
-
-        firsts, sizes = _runs_of_singles(length[length > 0] == 1, owners)
-        letters = np.repeat(firsts, sizes) + places_in_runs(sizes)
-        lists = pa.LargeListArray.from_arrays(np.cumsum([0, *sizes]), bare.take(codes[letters]))
-        codes[letters] = np.repeat(len(bare) + np.arange(len(sizes)), sizes)
-        sentence[letters] = np.repeat(sentence[firsts], sizes)
-        spellings = pa.concat_arrays([bare, pc.binary_join(lists, "")]).dictionary_encode()
-
-        begins = places_in_runs(np.bincount(sentence)) % _LONGEST_SENTENCE == 0
-        uses = distinct((np.cumsum(begins) - 1) << 32 | numpy_of(spellings.indices)[codes])
-        # A word of nothing but punctuation is in no sentence, but needs a spelling.
-        vocabulary = pc.utf8_rpad(spellings.dictionary, 1)
-        words = Words(vocabulary, uses & 0xFFFFFFFF, np.bincount(uses >> 32))
-        return cls(words, owners[begins], len(texts))
-
-    def sums(self, per_word: np.ndarray) -> np.ndarray:
-        return np.bincount(self.words.owners, per_word[self.words.codes], len(self.texts))
-
-    def strongest_uses(self, per_word: np.ndarray) -> np.ndarray:
-        """For each text with words, the place in `words.codes` of its highest word."""
-        values, text = per_word[self.words.codes], self.texts[self.words.owners]
-        highest = np.full(self.n_texts, -np.inf)
-        np.maximum.at(highest, text, values)
-        uses = np.flatnonzero(values == highest[text])
-        return uses[np.diff(text[uses], prepend=-1) > 0]
-
-    def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Per text: 1, its worst sentence, the sum over its sentences, and their mean."""
-        alarm = np.clip((margins + 1) / 2, 0, 1) ** 2
-        worst, total = np.zeros(self.n_texts), np.bincount(self.texts, alarm, self.n_texts)
-        np.maximum.at(worst, self.texts, alarm)
-        mean = total / np.maximum(1, np.bincount(self.texts, minlength=self.n_texts))
-        return np.column_stack([np.ones(self.n_texts), worst, np.log1p(total), np.sqrt(mean)])
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Landmarks with their weights, the machine's bias, and the weights of the logistic curve."""
+    """A machine for sentences, and the weights of the logistic curve over a text's evidence."""
 
-    kernel: LandmarkKernel
-    weights: np.ndarray
-    bias: float
-    curve: np.ndarray
+    machine: Machine | None = None
+    curve: np.ndarray | None = None
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        sentences = Sentences.of(texts)
-        per_word = np.array(self._word_scores(numpy_of(sentences.words.vocabulary).tolist()))
-        evidence = sentences.evidence(self.bias + sentences.sums(per_word))
-        return sigmoid((evidence * self.curve).sum(axis=1))
-
-    @cached_property
-    def _word_scores(self) -> Memo:
-        return Memo(self._score_words)
-
-    def _score_words(self, words: list[str]) -> list[float]:
-        return self.kernel.weighted_sums(words, self.weights).tolist()
+        if self.machine is None:
+            return np.zeros(len(texts))
+        return sigmoid((self.machine.evidence(texts) * self.curve).sum(axis=1))
 
 
 def train_toxicity(
@@ -131,17 +43,17 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents whose `doc_id` has a `toxic` of 0 or 1.
 
-    Per class, up to `max_texts_per_class` labels are drawn by hash. Their distinct texts are used,
-    shortest first, up to `max_bytes_per_class`: a short text says best which sentence is meant.
-    Null labels are ignored, and of two labels for one id or text the toxic one counts. Without
-    examples of both classes, the model scores everything 0.
+    Per class, up to `max_texts_per_class` labels are drawn by hash. The machine learns from the
+    shortest of their texts, up to `max_bytes_per_class`, since a short text says best which
+    sentence is meant. The curve is fitted to all of them, and so learns how many false alarms a
+    long text raises. Null labels are ignored, and of two labels for one id or text the toxic one
+    counts. Without examples of both classes, the model scores everything 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    draw = F.xxhash64("doc_id")
+    known = known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(draw).limit(max_texts_per_class)
-        for label in (0, 1)
+        known.where(label).orderBy(F.xxhash64("doc_id")).limit(max_texts_per_class)
+        for label in (~F.col("toxic"), F.col("toxic"))
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = materialize(
@@ -149,14 +61,12 @@ def train_toxicity(
         .agg(F.max("toxic").alias("toxic"))
         .withColumns({"bytes": F.octet_length("text"), "key": F.xxhash64("text")})
     )
-    spent, fitting = Counter(), []
-    for label, size, key in sorted(drawn.select("toxic", "bytes", "key").collect()):
-        spent[label] += size
-        if spent[label] <= max_bytes_per_class:
-            fitting.append(key)
-    chosen = drawn.sparkSession.createDataFrame(pa.table({"key": pa.array(fitting, pa.int64())}))
-    sample = drawn.join(F.broadcast(chosen), "key", "left_semi").toArrow().sort_by("key")
-    return fit_model(sample["text"].combine_chunks(), numpy_of(sample["toxic"]) == 1, landmarks)
+    sample = _shortest(drawn, max_bytes_per_class)
+    machine = fit_machine(sample["text"].combine_chunks(), numpy_of(sample["toxic"]), landmarks)
+    if machine is None:
+        return ToxicityModel()
+    toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    return ToxicityModel(machine, _fit_curve(drawn, machine, toxic_share))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -179,96 +89,30 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return score_toxicity(wrapped, model).where(F.col("predicted") == 0).select("row.*")
 
 
-def fit_model(texts: pa.Array, toxic: np.ndarray, landmarks: int = 384) -> ToxicityModel:
-    """Alternate between labelling sentences and fitting the machine to them."""
-    sentences = Sentences.of(texts)
-    words, in_toxic = sentences.words, toxic[sentences.texts]
-    if in_toxic.all() or not in_toxic.any():
-        return ToxicityModel(LandmarkKernel([" "]), np.zeros(1), -1.0, np.array([-99.0, 0, 0, 0]))
-
-    chance, spellings = random.Random(0), numpy_of(words.vocabulary)
-    spelled = np.split(spellings[words.codes], starts_of(words.lengths)[1:])
-    clean = np.flatnonzero(~in_toxic).tolist()
-    harmless = {*chance.sample(clean, min(len(clean), _CLEAN_SENTENCES))}
-    per_word = suspicion = _suspicion(sentences, toxic)
-    for _ in range(_ROUNDS):
-        uses = sentences.strongest_uses(per_word + suspicion)
-        uses = uses[np.argsort(-per_word[words.codes[uses]], kind="stable")]
-        suspects, places = spellings[words.codes[uses]], words.owners[uses]
-        guilty = in_toxic[places]
-        harmless |= {*places[~guilty].tolist()}
-        kernel = LandmarkKernel(_landmarks(suspects[guilty], suspects[~guilty], landmarks))
-
-        insults = [spelled[place] for place in places[guilty]]
-        insults += [
-            [_disguised(word, chance) if word == suspect else word for word in insult]
-            for insult, suspect in zip(insults, suspects[guilty])
-        ]
-        weights, bias = _fit_machine(kernel, insults, [spelled[n] for n in sorted(harmless)])
-        per_word = kernel.weighted_sums(spellings, weights)
-
-    curve = _rising_curve(sentences.evidence(bias + sentences.sums(per_word)), toxic)
-    return ToxicityModel(kernel, weights, bias, curve)
-
-
-def _plain_spellings(words: pa.Array) -> pa.Array:
-    folded = [unicodedata.normalize("NFKC", word).lower() for word in numpy_of(words)]
-    bare = pc.replace_substring_regex(pa.array(folded, pa.string()), r"[^\pL\pM\pN]+", "")
-    content, lengths = runs_of(bare, np.uint8)
-    return binaries(_AS_LETTER[content], lengths).cast(pa.string())
-
-
-def _runs_of_singles(single: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and lengths of the runs of three or more one-character words within a text."""
-    places = np.flatnonzero(single)
-    begins = np.flatnonzero(np.diff(places + owners[places], prepend=-2) > 1)
-    sizes = np.diff(begins, append=len(places))
-    return places[begins[sizes >= 3]], sizes[sizes >= 3]
-
-
-def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """Per word, from 0 to 1: how surely the texts that have it, or its stem, are toxic."""
-    words, result = sentences.words, 0
-    for length in (4, 5, 6, 7, 100):
-        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
-        stem = numpy_of(stems.indices)
-        uses = distinct(sentences.texts[words.owners] << 32 | stem[words.codes])
-        having = np.bincount(uses & 0xFFFFFFFF, minlength=len(stems.dictionary))
-        guilty = np.bincount(uses & 0xFFFFFFFF, toxic[uses >> 32], len(stems.dictionary))
-        # Innocent uses weigh more, and a rare stem gets the benefit of the doubt.
-        result = np.maximum(result, (guilty / (guilty + 3 * (having - guilty) + 5))[stem])
-    return result
-
-
-def _landmarks(suspects: np.ndarray, lookalikes: np.ndarray, count: int) -> list[str]:
-    """Mostly the words that toxic texts are blamed on; then the clean words most like them."""
-    blamed = [word for word, _ in Counter(suspects).most_common(count - count // 3)]
-    return [*dict.fromkeys([*blamed, *lookalikes])][:count]
-
-
-def _disguised(word: str, chance: random.Random) -> str:
-    """The word with a character put in or, if it is long enough to stay readable, left out."""
-    place = chance.randint(1, max(1, len(word) - 1))
-    if len(word) > 6 and chance.random() < 0.3:
-        return word[:place] + word[place + 1 :]
-    return word[:place] + chance.choice(string.ascii_lowercase + string.digits) + word[place:]
+def _shortest(drawn: DataFrame, max_bytes_per_class: int) -> pa.Table:
+    spent, fitting = Counter(), []
+    for label, size, key in sorted(drawn.select("toxic", "bytes", "key").collect()):
+        spent[label] += size
+        if spent[label] <= max_bytes_per_class:
+            fitting.append({"key": key})
+    chosen = literal_rows(drawn.sparkSession, fitting, "key bigint")
+    return drawn.join(F.broadcast(chosen), "key", "left_semi").toArrow().sort_by("key")
 
 
-def _fit_machine(kernel: LandmarkKernel, toxic: list, clean: list) -> tuple[np.ndarray, float]:
-    """The landmarks' weights and the bias, from sentences that are given as lists of words."""
-    words = Words.from_lists(pa.array([*toxic, *clean], pa.list_(pa.string())))
-    values, to_features = kernel.matrix(numpy_of(words.vocabulary)), kernel.nystrom_map()
-    each = np.split(words.codes, starts_of(words.lengths)[1:])
-    features = np.array([values[codes].sum(axis=0) for codes in each]) @ to_features
-    features = np.column_stack([features, np.ones(len(features))])
-    solution = fit_linear(features, np.arange(len(features)) < len(toxic), squared_hinge, 0.2)
-    return to_features @ solution[:-1], float(solution[-1])
+def _fit_curve(drawn: DataFrame, machine: Machine, toxic_share: float) -> np.ndarray:
+    """Logistic weights under which more evidence never lowers a score."""
+    shared = drawn.sparkSession.sparkContext.broadcast(machine)
 
+    def weigh(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.evidence(texts).tolist())
 
-def _rising_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic weights under which more evidence never lowers a score."""
+    weighed = by_slices(drawn.sparkSession, weigh, "array<double>")("text")
+    rows = sorted(drawn.select("key", "toxic", weighed).collect())
+    _, toxic, evidence = map(np.array, zip(*rows))
     curve, used = np.zeros(evidence.shape[1]), [*range(evidence.shape[1])]
     while ((fitted := fit_linear(evidence[:, used], toxic, logistic, 0.05))[1:] < 0).any():
         used = [0, *compress(used[1:], fitted[1:] >= 0)]
     curve[used] = fitted
+    # The sample may hold the classes in other proportions than the labels do.
+    curve[0] += np.log(toxic_share / (1 - toxic_share) * (~toxic).sum() / toxic.sum())
     return curve
