@@ -72,7 +72,8 @@ def embedding_classes(
             )
             if length in centres.value:
                 near = units @ centres.value[length].T >= radius
-                clique[places] = np.where(near.any(axis=1), near.argmax(axis=1), NO_CLIQUE)
+                number = length * _CENTRE_SAMPLE + near.argmax(axis=1)
+                clique[places] = np.where(near.any(axis=1), number, NO_CLIQUE)
         usable = cells[:, 0] != 0
         listed = pa.ListArray.from_arrays(np.cumsum([0, *usable * tables]), cells[usable].ravel())
         return struct_of(cells=listed, clique=clique)

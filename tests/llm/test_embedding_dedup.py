@@ -61,11 +61,11 @@ def test_the_expected_recall_is_the_same_at_every_size(rows):
 def test_odd_vectors_link_with_nothing_and_copies_of_rows_link(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300])]
-    rows += [(None, [3e-320, 4e-320]), (22, [3.0, 4.0, 0.0]), (23, [-3.0, -4.0])]
+    rows += [(None, [3e-320, 4e-320]), (23, [-3.0, -4.0]), *[(22, [3.0, 4.0, 0.0])] * 4]
     given = frame(spark, SCHEMA, rows).withColumns({"node": F.lit(1), "kept": F.lit("clash")})
-    alone = [(n, 0, n, True) for n in (*range(12), 22, 23)]
+    alone = [(n, 0, n, True) for n in (*range(12), 23)]
     linked = [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False)]
-    assert bag(embedding_classes(given)) == bag(alone + linked)
+    assert bag(embedding_classes(given)) == bag(alone + linked + [(22, 3, 22, True)] * 4)
     assert embedding_classes(given.limit(0)).collect() == []
 
 
