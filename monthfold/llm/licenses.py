@@ -19,7 +19,10 @@ from monthfold.operators.statements import holds
 
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^(\w+[-_])?((un)?licen[sc]e|copying)([-_][\w.-]+|\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = (
+    r"(?i)^(\w+[-_])?((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)?)?"
+    r"(\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
+)
 _CUE = r"(?i)licen[sc]|copyright|rights reserved|public domain|redistribut|released under"
 _COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*copyright +(\(c\)|©|\d{4})[^\n]{0,120}?(\.(?=\s)|$)"
 # What lies between comment blocks, between paragraphs, and between lines or sentences.

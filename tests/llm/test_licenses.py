@@ -64,7 +64,7 @@ def test_a_file_inherits_from_the_nearest_licence_file_of_its_repository(spark,
         ("a", "LICENSE", TEXTS["MIT"], "MIT", "LICENSE"),
         ("a", "main.py", prose(0), "MIT", "LICENSE"),
         ("a", "./src//deep/er/x.py", None, "MIT", "LICENSE"),
-        ("a", "src/license.py", "", "MIT", "LICENSE"),
+        ("a", "src/license_check.py", "", "MIT", "LICENSE"),
         ("a", "src/own.py", TEXTS["MPL-2.0"], "MPL-2.0", "src/own.py"),
         ("a", "lib/COPYING.txt", TEXTS["GPL-3.0"], "GPL-3.0", "lib/COPYING.txt"),
         ("a", "lib/LICENSE", "Ask us.", UNRECOGNISED, "lib/LICENSE"),
