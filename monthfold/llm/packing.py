@@ -2,7 +2,7 @@
 
 Only a document that is longer than a sequence is cut. The pieces are dealt by hash into pools of a
 bounded size, so every pool has the corpus's mix of lengths, and each pool is packed by bin
-completion. Only lengths travel to the pools; the ids stay where they were written.
+completion. Only lengths travel to the pools; the pieces are joined to their places afterwards.
 """
 
 import math

@@ -4,6 +4,7 @@ The machine of `sentence_machine` gives every sentence of a document a margin, a
 turns those into the document's score. Both are fitted on a bounded sample and broadcast.
 """
 
+import logging
 from collections import Counter
 from dataclasses import dataclass
 from itertools import compress
@@ -20,6 +21,8 @@ from monthfold.llm.tasks import by_slices, whole_text
 from monthfold.llm.words import numpy_of
 from monthfold.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -64,6 +67,7 @@ def train_toxicity(
     sample = _shortest(drawn, max_bytes_per_class)
     machine = fit_machine(sample["text"].combine_chunks(), numpy_of(sample["toxic"]), landmarks)
     if machine is None:
+        logger.warning("The sample lacks toxic or clean texts, so nothing will be found toxic")
         return ToxicityModel()
     toxic_share = known.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     return ToxicityModel(machine, _fit_curve(drawn, machine, toxic_share))
