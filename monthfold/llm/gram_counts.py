@@ -5,7 +5,8 @@ and deals them by hash to shards. A shard adds up what it receives, which is its
 table, and joins that table to the n-grams of every block. The joined counts go back to the blocks.
 
 A block sends an n-gram once however often it has it, so no n-gram or document can overload a shard.
-What one block sends to one shard travels as a single row of packed columns.
+What one block sends to one shard travels as a single row of packed columns. In a corpus of so many
+shards that such rows would be nearly empty, relays first merge those of many blocks.
 """
 
 import math
@@ -18,12 +19,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.tasks import SLICE_BYTES, settle, ship_package, slices, whole_text
+from monthfold.llm.tasks import settle, ship_package, slices, whole_text
 from monthfold.llm.words import Words, numpy_of
 from monthfold.settings import SHUFFLE_PARTITIONS, Setting
 
-BLOCK_BYTES = Setting("spark.monthfold.llm.blockBytes", SLICE_BYTES)
+# About this much text makes a block. It bounds the memory of a task and changes no result.
+BLOCK_BYTES = Setting("spark.monthfold.llm.blockBytes", 4 * 1024 * 1024)
+# With more shards than this, n-grams go through relays. That changes no result either.
+DIRECT_SHARDS = Setting("spark.monthfold.llm.directShards", 20_000)
+
 _GRAMS_PER_SHARD = 1_000_000
+_GRAMS = "shard int, block bigint, asks boolean, gaps binary, times binary"
+_COUNTS = "block bigint, shard int, counts binary"
 _BLOCKS = "doc_ids array<bigint>, n_words bigint, vocabulary binary, codes binary, lengths binary"
 
 
@@ -62,38 +69,18 @@ def joined_counts(
         sides = sides.unionByName(corpus.withColumns({"asks": F.lit(False), "adds": F.lit(True)}))
     partitions = SHUFFLE_PARTITIONS.of(blocks.sparkSession)
     shards = partitions * max(1, math.ceil(total_words(sides) / _GRAMS_PER_SHARD / partitions))
+    direct = shards <= DIRECT_SHARDS.of(blocks.sparkSession)
+    ranges = shards if direct else math.ceil(math.sqrt(shards))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[n : n + 1] for batch in batches for n in range(len(batch))):
             grams, times = np.unique(grams_of(_words_of(block)), return_counts=True)
-            # Shards are ranges of the hash, so a block's sorted n-grams are in shard order too.
-            shard, starts = np.unique((grams >> 32) * shards >> 32, return_index=True)
-            if len(shard):
+            if len(grams):
                 times *= block["adds"][0].as_py()
-                yield pa.record_batch(
-                    {
-                        "shard": shard.astype(np.int32),
-                        "block": pa.repeat(block["block"][0], len(shard)),
-                        "asks": pa.repeat(block["asks"][0], len(shard)),
-                        "gaps": [_packed(_gaps(part)) for part in np.split(grams, starts[1:])],
-                        "times": [*map(_packed, np.split(times, starts[1:]))],
-                    }
-                )
-
-    def count_and_join(shard: pa.Table) -> pa.Table:
-        grams = [np.cumsum(_unpacked(gaps)) for gaps in numpy_of(shard["gaps"])]
-        table, entry = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.zeros(len(table), np.int64)
-        np.add.at(counts, entry, np.concatenate([*map(_unpacked, numpy_of(shard["times"]))]))
-        joined = np.split(counts[entry], np.cumsum([*map(len, grams)])[:-1])
-        answers = shard.select(["block", "shard"])
-        return answers.append_column("counts", [[*map(_packed, joined)]]).filter(shard["asks"])
-
-    exploded = sides.drop("doc_ids").mapInArrow(
-        explode, "shard int, block bigint, asks boolean, gaps binary, times binary"
-    )
-    by_shard = exploded.repartitionById(partitions, "shard").groupBy("shard")
-    return settle(by_shard.applyInArrow(count_and_join, "block bigint, shard int, counts binary"))
+                yield _dealt(grams, times, ranges, block["block"][0], block["asks"][0])
+
+    exploded = sides.drop("doc_ids").mapInArrow(explode, _GRAMS)
+    return _join_in_shards(exploded) if direct else _join_through_relays(exploded, ranges)
 
 
 def map_counted(
@@ -123,6 +110,63 @@ def total_words(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
+def _join_in_shards(exploded: DataFrame) -> DataFrame:
+    def count_and_join(received: pa.Table) -> pa.Table:
+        _, counts, entries = _count_table(received)
+        return _joined(received, counts, entries)
+
+    by_shard = exploded.repartitionById(SHUFFLE_PARTITIONS.of(exploded.sparkSession), "shard")
+    return settle(by_shard.groupBy("shard").applyInArrow(count_and_join, _COUNTS))
+
+
+def _join_through_relays(exploded: DataFrame, ranges: int) -> DataFrame:
+    """Cut each range into as many shards again, by way of relays that ask on behalf of blocks."""
+
+    def forward(received: pa.Table) -> pa.Table:
+        grams, counts, _ = _count_table(received)
+        return pa.table(_dealt(grams, counts, ranges * ranges, received["relay"][0], True))
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        counts = np.concatenate([*map(_unpacked, numpy_of(answers.sort_by("shard")["counts"]))])
+        return _joined(received, counts, _count_table(received)[2])
+
+    relay = F.col("shard") * ranges + F.pmod(F.xxhash64("block"), ranges)
+    relays = settle(exploded.withColumn("relay", relay)).groupBy("relay")
+    answers = _join_in_shards(relays.applyInArrow(forward, _GRAMS))
+    return settle(relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, _COUNTS))
+
+
+def _dealt(
+    grams: np.ndarray, times: np.ndarray, shards: int, block: pa.Scalar, asks: pa.Scalar | bool
+) -> pa.RecordBatch:
+    """Sorted n-grams as one row per shard. Shards are ranges of the hash, so the order stays."""
+    shard, starts = np.unique((grams >> 32) * shards >> 32, return_index=True)
+    return pa.record_batch(
+        {
+            "shard": shard.astype(np.int32),
+            "block": pa.repeat(block, len(shard)),
+            "asks": pa.repeat(asks, len(shard)),
+            "gaps": [_packed(_gaps(part)) for part in np.split(grams, starts[1:])],
+            "times": [*map(_packed, np.split(times, starts[1:]))],
+        }
+    )
+
+
+def _count_table(received: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct n-grams of some rows, their summed counts, and the entries that each row has."""
+    grams = [np.cumsum(_unpacked(gaps)).view(np.uint64) for gaps in numpy_of(received["gaps"])]
+    table, entry = np.unique(np.concatenate(grams), return_inverse=True)
+    counts = np.zeros(len(table), np.int64)
+    np.add.at(counts, entry, np.concatenate([*map(_unpacked, numpy_of(received["times"]))]))
+    return table, counts, np.split(entry, np.cumsum([*map(len, grams)])[:-1])
+
+
+def _joined(received: pa.Table, counts: np.ndarray, entries: list[np.ndarray]) -> pa.Table:
+    packed = pa.array([_packed(counts[of_row]) for of_row in entries])
+    answers = received.select(["block", "shard"]).append_column("counts", packed)
+    return answers.filter(received["asks"])
+
+
 def _words_of(block: pa.Table | pa.RecordBatch) -> Words:
     vocabulary, codes, lengths = (block[c][0].as_py() for c in ("vocabulary", "codes", "lengths"))
     return Words(np.frombuffer(vocabulary, np.uint64), _unpacked(codes), _unpacked(lengths))

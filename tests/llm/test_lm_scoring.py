@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthfold.llm import queries
-from monthfold.llm.gram_counts import BLOCK_BYTES
+from monthfold.llm.gram_counts import BLOCK_BYTES, DIRECT_SHARDS
 from monthfold.llm.lm_scoring import score_documents
 from tests.llm.support import by_id, corpus_sql, documents, prose
 from tests.support import bag
@@ -43,9 +43,9 @@ def small_vocabulary_texts(count, seed):
     return [" ".join(chance.choices("aaabbcdeFg", k=chance.randint(0, 15))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_each_document_is_scored_against_all_others(spark, configure, order):
-    configure({BLOCK_BYTES.key: 200})
+@pytest.mark.parametrize("order, direct_shards", [(1, 100), (4, 100), (2, 1)])
+def test_each_document_is_scored_against_all_others(spark, configure, order, direct_shards):
+    configure({BLOCK_BYTES.key: 200, DIRECT_SHARDS.key: direct_shards})
     texts = [None, "", " \n", "Été été", "a " * 5000, prose(0, 30_000)]
     texts += small_vocabulary_texts(60, 0)
     given = documents(spark, texts).withColumns({"block": F.lit(1), "n_words": F.lit("clash")})
