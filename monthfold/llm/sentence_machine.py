@@ -100,8 +100,9 @@ class Sentences:
     def evidence(self, margins: np.ndarray) -> np.ndarray:
         """Per text: 1, its worst sentence, the sum over its sentences, and their mean."""
         alarm = sigmoid(_STEEPNESS * margins)
-        worst, total = np.zeros(self.n_texts), np.bincount(self.texts, alarm, self.n_texts)
-        np.maximum.at(worst, self.texts, alarm)
+        np.maximum.at(worst := np.zeros(self.n_texts), self.texts, alarm)
+        # Clean sentences add nothing, however many a text has.
+        total = np.bincount(self.texts, alarm * (margins > -0.5), self.n_texts)
         mean = total / np.maximum(1, np.bincount(self.texts, minlength=self.n_texts))
         return np.column_stack([np.ones(self.n_texts), worst, np.log1p(total), np.sqrt(mean)])
 
