@@ -17,7 +17,7 @@ from monthfold.sources.folders import OwnFolder
 from monthfold.sources.scratch import materialize, shared_folder
 
 # A task works on about this much text at a time, whatever the size of Spark's batches.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -87,7 +87,7 @@ def struct_of(**columns: pa.Array | np.ndarray) -> pa.StructArray:
 class Memo:
     """Remembers up to `size` results of a function from a list of keys to a list of values."""
 
-    def __init__(self, compute: Callable[[list], list], size: int = 900_000):
+    def __init__(self, compute: Callable[[list], list], size: int = 400_000):
         self._compute, self._size, self._known = compute, size, {}
 
     def __getstate__(self) -> dict:
