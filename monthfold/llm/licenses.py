@@ -36,11 +36,11 @@ def scan_licenses(
     """One row per row of `doc_id`, `repo`, `path` and `text`, with the licence that governs it.
 
     `origin` is "declared" if a passage anywhere in the text has a `similarity` of at least
-    `threshold` to a template; of several, the longest wording counts, and a bare reservation of
-    rights least. Otherwise it is "inherited" from the nearest licence file in or above the file's
-    directory, `license_path`, or "none". A licence file that matches nothing declares NOASSERTION,
-    which shields its directory from the licences above. Of two in one directory, a recognised one
-    comes first, and then the first by path.
+    `threshold` to a template; of several, the one with most evidence counts, and a bare reservation
+    of rights least. Otherwise it is "inherited" from the nearest licence file in or above the
+    file's directory, `license_path`, or "none". A licence file that matches nothing declares
+    NOASSERTION, which shields its directory from the licences above. Of two in one directory, a
+    recognised one comes first, and then the first by path.
 
     A null text is empty, and a row without a repo or path neither inherits nor passes on. Repeated
     rows stay, and other columns are ignored.
@@ -88,8 +88,8 @@ def match_passages(
     """For each `key` whose `text` is like a template: `license`, `similarity` and `evidence`.
 
     A term weighs (1 + ln count) * ln(1 + templates / templates that have it), and a term that none
-    has weighs as if one did. The evidence is the similarity times the length of the template's
-    vector.
+    has weighs as if one did. The evidence is the length of the template's vector times the cubed
+    similarity, so a long wording outweighs a short one unless it fits loosely.
     """
     listed = [{"key": n, "license": name, "text": text} for n, (name, text) in enumerate(templates)]
     wordings = literal_rows(passages.sparkSession, listed, "key int, license string, text string")
@@ -119,7 +119,7 @@ def match_passages(
     )
     cosine = F.round(F.col("product") / F.col("length") / F.col("norm"), 6)
     near = products.join(lengths, "key").withColumn("similarity", cosine)
-    evidence = F.round(F.col("similarity") * F.col("norm"), 6).alias("evidence")
+    evidence = F.round(F.col("similarity") ** 3 * F.col("norm"), 6).alias("evidence")
     best = F.max(F.struct("similarity", evidence, "license")).alias("best")
     matched = near.where(F.col("similarity") >= threshold)
     return matched.groupBy("key").agg(best).select("key", "best.*")

@@ -33,6 +33,7 @@ def test_notices_and_headers_are_recognised_anywhere_in_a_text(spark):
     for name, text in TEXTS.items():
         header = f"Copyright 2020 A. Writer. All rights reserved.\n\n{text}"
         texts[f"{indent(header, '# ', bool)}\n\nimport os\n{prose(2, 300)}"] = name
+        texts[f"{header}\n\n{prose(3, 300)}"] = name
     given = frame(spark, FILES, [(n, "r", f"{n}.py", text) for n, text in enumerate(texts)])
     rows = by_id(scan_licenses(given))
     assert [rows[n].license for n in range(len(texts))] == [*texts.values()]
