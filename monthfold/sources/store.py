@@ -163,7 +163,8 @@ class Release(Snapshot):
             return Table(rows.schema, (Part(folder.name),))
         slot = F.col(by) if isinstance(by, str) else by
         rows.withColumn(_SLOT, slot).write.partitionBy(_SLOT).parquet(folder.path)
-        slots = folder.names(_SLOTS)
+        if not (slots := folder.names(_SLOTS)):
+            folder.remove()
         return Table(rows.schema, tuple(Part(f"{folder.name}/{s}", _slot_value(s)) for s in slots))
 
     def create(self, name: str, schema: str) -> None:
