@@ -24,14 +24,15 @@ from monthfold.llm.words import numpy_of
 
 # The classifier's features, with the log-odds per unit from which training starts.
 PRIOR_WEIGHTS = {
-    "bias": -4.0,
+    "bias": -4.5,
     "log_words": 0.7,
     "link_share": -7.0,
     "ends_sentence": 0.5,
     "is_heading": 1.0,
     "is_title": 2.0,
     "in_main_part": 4.0,
-    "reads_like_notice": -3.0,
+    "is_main_paragraph": 1.0,
+    "reads_like_notice": -3.5,
 }
 # Log-odds that the markup adds: inside an article, beside one, or in a menu, advert or the like.
 _MARKUP_ODDS = {"article": 3.0, "beside": -4.0, "furniture": -30.0, None: 0.0}
@@ -72,6 +73,7 @@ class Page:
                 block.box.tag in HEADINGS,
                 block.box.tag == "h1",
                 in_main_part,
+                in_main_part and block.box.tag == "p",
                 len(block.text) < 300 and bool(_NOTICE.search(block.text)),
             )
             for block, in_main_part in zip(self.blocks, self._main_part())
@@ -165,11 +167,13 @@ class Page:
         """Mark as furniture what follows, within its parent, a heading such as "12 comments"."""
         titles = (block for block in self.blocks if block.box.tag in HEADINGS)
         headings = {block.box for block in titles if _APPENDIX.fullmatch(block.text)}
-        appending = {}
+        opened_by = {}
         for element in self._elements if headings else ():
-            if element.tag in HEADINGS:
-                appending[element.parent] = element in headings and element.tag != "h1"
-            if appending.get(element.parent):
+            # Only a heading of the same or a higher rank ends an appendix.
+            if element.tag in HEADINGS and element.tag <= (opened_by.get(element.parent) or "h6"):
+                opens = element in headings and element.tag != "h1"
+                opened_by[element.parent] = element.tag if opens else None
+            if opened_by.get(element.parent):
                 element.marked = "furniture"
 
 

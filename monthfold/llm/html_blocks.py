@@ -72,7 +72,7 @@ class Block:
 def read_page(html: str) -> tuple[list[Block], list[Element]]:
     """The visible text blocks in page order, and all elements, each after its parent."""
     reader = _Reader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
     return reader.blocks, reader.elements
@@ -169,6 +169,6 @@ def _marking(tag: str, classes: str, identifier: str, role: str, item: str) -> s
         return "article"
     if words & _FURNITURE_WORDS:
         return "furniture"
-    if tag == "header" or "header" in words:
+    if tag == "header" or ("header" in words and not words & {"article", "entry", "post", "story"}):
         return "header"
     return "article" if tag == "article" else "furniture" if tag in _FURNITURE_TAGS else None

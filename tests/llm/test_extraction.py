@@ -41,6 +41,10 @@ LAYOUTS = {
     f"<p>{TWO}</div></div>",
     "sections": f"<div>{LINKS}</div><div><section><h1>Big news</h1><p>{ONE}<p>Short.</section>"
     f"<section><h2>More</h2><p>{TWO}</section><h3>Comments (1)</h3><div><p>{NOISE}</div></div>",
+    "flat": f"<div>{LINKS}</div>{STORY}<h2>Comments</h2><h4>Ann</h4><p>{NOISE}",
+    "flat with a footer": f"<div>{LINKS}</div>{STORY}<div>© 2024 Site. All rights reserved.</div>",
+    "named title": '<div><div class="post-header"><h1>Big news</h1></div>'
+    f"<p>{ONE}<p>Short.<h2>More</h2><p>{TWO}</div>",
     "teasers": f"<main><article>{STORY}</article><div>"
     + "<article><h3><a href=/x>Another story to read</a></h3><p>A few words</article>" * 3
     + "</div></main>",
@@ -95,6 +99,17 @@ def test_broken_markup_hides_nothing_after_it(page):
     assert main_text(f"{page}<article>{STORY}</article>") == TEXT
 
 
+def test_random_tag_soup_gives_only_its_own_words():
+    chance = random.Random(0)
+    tags = "p div article main nav header h1 h3 a b td li form svg script span body".split()
+    parts = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    parts += ["<a href=/>", '<span class="ad">', "<i hidden>", "<br>", "<hr/>", "<div/>"]
+    parts += [" word ", " Comments "] * 8
+    for _ in range(3000):
+        text = main_text("".join(chance.choices(parts, k=chance.randint(0, 25))))
+        assert set(text.split()) <= {"word", "Comments"}
+
+
 def test_odd_rows_and_very_long_pages(spark):
     many = [prose(n, 12) for n in range(5000)]
     pages = [None, "", f"<nav>{LINKS}</nav>", ONE, "<article><p>" + "<p>".join(many)]
