@@ -32,7 +32,7 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), start=256))
 # Made-up text with the places where a word pattern could reach across a cut between chunks.
-_PROBE = "It's  a\n\nB.\n c!\nd\t 12345 -\r\nÉ́  x "
+_PROBE = "It's  a\n\nB.\n c!\nd\t 12345 -\r\nÉ\u0301 \u00a0x "
 
 
 class BytePairCodec:

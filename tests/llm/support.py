@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\n\v\f\r ",
     "one",
     "nul\0inside and a tab\there",
-    "no\xa0break em　wide\x85next\x1cfile",
-    "Ünïcödé ΣΑΣ İstanbul é 😀 中文没有空格",
+    "no\xa0break\u2003em\u3000wide\x85next\x1cfile",
+    "Ünïcödé ΣΑΣ İstanbul e\u0301 😀 中文没有空格",
     "x" * 30_000,
 ]
 

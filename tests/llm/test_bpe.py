@@ -16,8 +16,8 @@ from tests.llm.support import ODD_TEXTS, by_id, corpus_sql, documents, prose
 from tests.support import bag, frame, physical_plan
 
 NAMES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PARTS = [*"a s the É ß İ Σ 1 23 . ' 's 'll </w> < 😀 中 ́ <|endoftext|> <|startoftext|>".split()]
-PARTS += [" ", " ", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", " ", "　", "\0"]
+PARTS = [*"a s the É ß İ Σ 1 23 . ' 's 'll </w> < 😀 中 \u0301 <|endoftext|> <|startoftext|>".split()]
+PARTS += [" ", " ", "\n", "\t", "\r", "\xa0", "\x85", "\x1c", "\u2028", "\u3000", "\0"]
 
 
 def assert_like_library(codec, library, texts):
