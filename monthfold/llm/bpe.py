@@ -125,8 +125,9 @@ class BytePairCodec:
 def encode_texts(documents: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """Add `ids` and `n_tokens` to each row and, for a round trip, the `decoded` text.
 
-    A null text counts as empty and has no ids. Repeated rows stay, and columns that have one of
-    the new names are replaced.
+    A null text counts as empty and has no ids. Repeated rows stay, and columns that have one of the
+    new names are replaced. Of equal merges the leftmost goes first. A text of any length is read
+    whole, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(codec)
 

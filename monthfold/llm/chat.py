@@ -57,7 +57,8 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     - unknown_dependency, forward_dependency on a later message, cyclic_dependency.
 
     A null text is empty, repeated rows count once, and messages of one turn are ordered by role and
-    then by a hash. Rows without a `conv_id` form one conversation.
+    then by a hash. Rows without a `conv_id` form one conversation. A text of any length stays
+    whole, and an empty table gives no rows.
     """
     tidy = materialize(_tidy(messages))
     is_result, has_calls = holds(F.col("role") == "tool"), F.size("tool_calls") > 0

@@ -49,7 +49,7 @@ def embedding_classes(
     and closer pairs more surely; no pair below it links. Vectors that are null, empty or zero, or
     hold a null or non-finite component, link with nothing, and neither do vectors of different
     lengths. Repeated rows link like any copies. A row without an id is never kept, and other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows.
     """
     if not (0.5 <= threshold < 1 and 0 < recall < 1):
         raise ValueError("the threshold must be from 0.5 to below 1, and the recall within 0 and 1")

@@ -214,7 +214,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
 
     Character references are decoded, and white space within a block becomes one space. A page that
     is null, empty or all boilerplate gives the empty text. Broken markup is read as far as it goes.
-    Repeated rows stay, and nothing is shuffled.
+    Repeated rows stay, and nothing is shuffled. Of equally cheap labellings, the one that keeps
+    least wins. A page of any length is read whole, and an empty table gives no rows.
     """
     in_order = [weights[name] for name in PRIOR_WEIGHTS]
 

@@ -41,7 +41,8 @@ def near_duplicate_classes(
     at least `percent`. `component_id` is the smallest id that links lead to. A text with too few
     words has one shingle; a null or wordless text has none and links with nothing. Repeated rows
     link like any copies, a null id is never the smallest, and other columns are ignored. Shingles
-    are compared by their 64-bit hashes.
+    are compared by their 64-bit hashes. A text of any length is read whole, and an empty table
+    gives no rows.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")

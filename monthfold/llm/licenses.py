@@ -43,7 +43,8 @@ def scan_licenses(
     recognised one comes first, and then the first by path.
 
     A null text is empty, and a row without a repo or path neither inherits nor passes on. Repeated
-    rows stay, and other columns are ignored.
+    rows stay, and other columns are ignored. Templates that tie are told apart by name. A text of
+    any length is read whole, and an empty table gives no rows.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     located = files.select(

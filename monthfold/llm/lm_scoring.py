@@ -29,7 +29,8 @@ def score_documents(
     One row per input row: `doc_id`, `n_words`, `n_backoffs` (words whose full context was not
     found), `n_unknown`, `log_score` (the sum of natural logarithms) and `perplexity`. A null or
     empty text has a `log_score` of 0 and no perplexity. Repeated rows are evidence for each other,
-    rows without an id are scored like the rest, and other columns are ignored.
+    rows without an id are scored like the rest, and other columns are ignored. A text of any length
+    is read whole, and an empty table gives no rows.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and the backoff above 0 and at most 1")

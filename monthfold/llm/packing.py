@@ -30,7 +30,8 @@ def cut_pieces(
 
     One row per piece: `doc_id`, `piece` from 0, `start`, `length` and `ids`. The first piece takes
     the remainder. A null or empty text gives one piece that holds `end_id` alone. Rows that repeat
-    or lack an id are cut like any other, and further columns are ignored.
+    or lack an id are cut like any other, and further columns are ignored. A text of any length is
+    read whole, and an empty table gives no rows.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(codec)
@@ -69,6 +70,7 @@ def place_pieces(
     `pieces` has `doc_id`, `piece` and a `length` from 1 to `capacity`; other columns are carried
     along. Every row is placed once, repeated ones too. A pool has about `pool_size` pieces, and its
     search gives up after `effort` dead ends, with no more sequences than best fit would need.
+    Pieces of equal length take their places in order of id, and an empty table gives no rows.
     """
     spark = pieces.sparkSession
     ship_package(spark)

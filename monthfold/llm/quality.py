@@ -204,7 +204,8 @@ def judge_quality(
 
     `rejected_by` is the rule that stopped the text. If several would, which one that is depends on
     the timings of the sample. A null text counts as empty and has 0 in every measure. Repeated rows
-    are judged alike, and columns that have one of the new names are replaced.
+    are judged alike, and columns that have one of the new names are replaced. A value right on a
+    limit passes. A text of any length is read whole, and an empty table gives no rows.
     """
     cascade = profile_rules(documents, rules, sample_size).order(rules, paid=report)
     judge = partial(run_cascade, rules=cascade, report=report)

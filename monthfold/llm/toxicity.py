@@ -77,7 +77,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace `score`, from 0 to 1, and `predicted`, which is 1 from a score of 0.5.
 
     Every sentence of a text counts. A null or empty text gets the score of a text in which nothing
-    is suspect. Repeated rows are scored alike.
+    is suspect. Repeated rows are scored alike. A text of any length is read whole, and an empty
+    table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     scorer = by_slices(
