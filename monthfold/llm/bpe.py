@@ -9,7 +9,6 @@ integers in a binary column, which `numpy.frombuffer(ids, "<u4")` reads without
 import json
 import os
 import re
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +47,7 @@ class BytePairCodec:
         _refuse_unsupported(spec)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._memo = Memo()
 
         library = Tokenizer.from_str(json.dumps(spec))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
@@ -79,7 +79,8 @@ class BytePairCodec:
         cut[first - 1], cut[first] = False, True
         starts = np.flatnonzero(cut)
         chunks = binaries(content, np.diff(starts, append=len(content))).dictionary_encode()
-        encoded = pa.array(self._encode_once(numpy_of(chunks.dictionary).tolist()), pa.binary())
+        different = numpy_of(chunks.dictionary).tolist()
+        encoded = pa.array(self._memo.apply(self._encode_chunks, different), pa.binary())
         ids, per_chunk = runs_of(encoded.take(chunks.indices), ID_TYPE)
         per_text = np.diff(np.searchsorted(starts, np.cumsum(lengths)), prepend=0)
         return ids, run_sums(per_chunk, per_text)
@@ -92,10 +93,6 @@ class BytePairCodec:
         joined = pc.binary_join(lists, b"" if self._decodes_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in numpy_of(joined)], pa.string())
 
-    @cached_property
-    def _encode_once(self) -> Memo:
-        return Memo(self._encode_chunks)
-
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         normalize = self._normalizer.normalize_str if self._normalizer is not None else str
         split, around_specials = self._splitter.pre_tokenize_str, self._special.split

@@ -34,15 +34,21 @@ def fit_linear(
     signs = np.where(positive, 1.0, -1.0)
     weights = prior = np.zeros(features.shape[1]) if prior is None else np.asarray(prior, float)
 
+    # A few rows at a time, so that single-precision features are never copied whole.
+    parts = [*zip(*(np.array_split(rows, 1 + len(signs) // 1000) for rows in (features, signs)))]
+
     def cost(trial: np.ndarray) -> float:
-        losses, _, _ = loss(signs * (features @ trial))
-        return losses.sum() + penalty / 2 * np.sum((trial - prior) ** 2)
+        losses = (loss(sign * (rows @ trial))[0].sum() for rows, sign in parts)
+        return sum(losses) + penalty / 2 * np.sum((trial - prior) ** 2)
 
     for _ in range(50):
-        _, slopes, curvatures = loss(signs * (features @ weights))
-        gradient = features.T @ (signs * slopes) + penalty * (weights - prior)
-        active = features[curvatures > 0] * np.sqrt(curvatures[curvatures > 0, None])
-        step = np.linalg.solve(active.T @ active + penalty * np.eye(len(weights)), gradient)
+        gradient, hessian = penalty * (weights - prior), penalty * np.eye(len(weights))
+        for rows, sign in parts:
+            _, slopes, curvatures = loss(sign * (rows @ weights))
+            gradient += (sign * slopes) @ rows
+            active = rows[curvatures > 0] * np.sqrt(curvatures[curvatures > 0, None])
+            hessian += active.T @ active
+        step = np.linalg.solve(hessian, gradient)
         if step @ gradient < 1e-6:
             break
         now = cost(weights)

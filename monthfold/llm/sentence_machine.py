@@ -12,8 +12,7 @@ import random
 import string
 import unicodedata
 from collections import Counter
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 from itertools import batched
 
 import numpy as np
@@ -114,16 +113,14 @@ class Machine:
     kernel: LandmarkKernel
     weights: np.ndarray
     bias: float
+    _memo: Memo = field(default_factory=Memo, init=False, repr=False)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         sentences = Sentences.of(texts)
-        per_word = np.array(self._word_scores(numpy_of(sentences.words.vocabulary).tolist()))
+        words = numpy_of(sentences.words.vocabulary).tolist()
+        per_word = np.array(self._memo.apply(self._score_words, words))
         return sentences.evidence(self.bias + sentences.sums(per_word))
 
-    @cached_property
-    def _word_scores(self) -> Memo:
-        return Memo(self._score_words)
-
     def _score_words(self, words: list[str]) -> list[float]:
         return self.kernel.weighted_sums(words, self.weights).tolist()
 
@@ -225,13 +222,12 @@ def _disguised(word: str, chance: random.Random) -> str:
 
 def _separate(kernel: LandmarkKernel, toxic: list, clean: list) -> tuple[np.ndarray, float]:
     """The landmarks' weights and the bias, from sentences that are given as lists of words."""
-    to_features, rows = kernel.nystrom_map(), []
-    for some in batched([*toxic, *clean], 2000):
-        words = Words.from_lists(pa.array(some, pa.list_(pa.string())))
+    to_features, labelled = kernel.nystrom_map(), [*toxic, *clean]
+    features = np.ones((len(labelled), to_features.shape[1] + 1), np.float32)
+    for rows in batched(range(len(labelled)), 1000):
+        words = Words.from_lists(pa.array([labelled[row] for row in rows], pa.list_(pa.string())))
         values = kernel.matrix(numpy_of(words.vocabulary))
         each = np.split(words.codes, starts_of(words.lengths)[1:])
-        rows += [values[codes].sum(axis=0) for codes in each]
-    features = np.ones((len(rows), to_features.shape[1] + 1))
-    features[:, :-1] = np.array(rows) @ to_features.astype(np.float32)
+        features[rows, :-1] = [values[codes].sum(axis=0) for codes in each] @ to_features
     solution = fit_linear(features, np.arange(len(features)) < len(toxic), squared_hinge, 0.2)
     return to_features @ solution[:-1], float(solution[-1])

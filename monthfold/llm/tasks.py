@@ -53,6 +53,8 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     lengths = pc.binary_length(values).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
     yield from map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(values)])
+    # Arrow would otherwise keep what the work on the slices has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def by_slices(
@@ -85,19 +87,23 @@ def struct_of(**columns: pa.Array | np.ndarray) -> pa.StructArray:
 
 
 class Memo:
-    """Remembers up to `size` results of a function from a list of keys to a list of values."""
+    """Remembers up to `size` results of a function from a list of keys to a list of values.
 
-    def __init__(self, compute: Callable[[list], list], size: int = 400_000):
-        self._compute, self._size, self._known = compute, size, {}
+    It does not hold the function. That would tie it to its owner in a cycle, and both would stay in
+    a worker's memory long after their query.
+    """
+
+    def __init__(self, size: int = 400_000):
+        self._size, self._known = size, {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_known": {}}
 
-    def __call__(self, keys: list) -> list:
+    def apply(self, compute: Callable[[list], list], keys: list) -> list:
         values = [*map(self._known.get, keys)]
         missing = [place for place, value in enumerate(values) if value is None]
         new_keys = [keys[place] for place in missing]
-        new_values = self._compute(new_keys) if missing else []
+        new_values = compute(new_keys) if missing else []
         for place, value in zip(missing, new_values, strict=True):
             values[place] = value
         # The latest entries go first: frequent words were met early.
