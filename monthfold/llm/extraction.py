@@ -8,15 +8,15 @@ labelling with the least total cost, so a short paragraph follows the article ar
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.html_blocks import HEADINGS, Block, read_page
+from monthfold.llm.html_blocks import HEADINGS, Block, Element, read_page
 from monthfold.llm.linear import fit_linear, logistic
 from monthfold.llm.min_cut import source_side
 from monthfold.llm.tasks import by_slices, whole_text
@@ -32,6 +32,7 @@ PRIOR_WEIGHTS = {
     "is_title": 2.0,
     "in_main_part": 4.0,
     "is_main_paragraph": 1.0,
+    "link_share_in_main_sentence": 4.0,
     "reads_like_notice": -3.5,
 }
 # Log-odds that the markup adds: inside an article, beside one, or in a menu, advert or the like.
@@ -41,12 +42,20 @@ _NEIGHBOUR_COST, _SIBLING_COST = 1.5, 0.75
 _UNITS = 100
 # In the search for the main part, a title counts as this many characters of prose.
 _TITLE_PROSE = 200
+# With fewer characters of prose than this, a part with a title may be a banner and its motto.
+_LEAST_ARTICLE_PROSE = 120
+_SENTENCE_ENDS = ".!?…。\"”"
 _APPENDIX = re.compile(
     r"[\W\d]*(?:(?:reader |user )?(?:comments?|replies|responses)|leave a (?:comment|reply)"
     r"|related(?: articles| posts| stories)?|you m\w+ also like|kommentare?|commentaires?"
     r"|comentarios?)[\W\d]*",
     re.IGNORECASE,
 )
+# The line above or below a reader's comment.
+_COMMENT_LINE = re.compile(
+    r"reply|antworten|répondre|responder|.{0,60}\b\d+ (?:minute|hour|day|week|month|year)s? ago",
+    re.IGNORECASE,
+)
 _NOTICE = re.compile(
     r"©|\b(?:cookies|all rights reserved|privacy policy|terms of (?:use|service)|subscribe"
     r"|newsletter|sign (?:in|up)|log in|advertisement|sponsored|leave a (?:comment|reply))\b",
@@ -59,7 +68,10 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks, self._elements = read_page(html)
+        self._titled = self._around_title()
         self._mark_appendices()
+        self._mark_threads()
+        self._unmark_wrappers()
         self.markup = self._read_markup()
 
     def features(self) -> list[tuple[float, ...]]:
@@ -69,11 +81,12 @@ class Page:
                 1.0,
                 math.log(min(100, 1 + max(block.text.count(" "), len(block.text) // 12))),
                 block.link_share,
-                block.text[-1] in ".!?…。\"”",
+                block.text[-1] in _SENTENCE_ENDS,
                 block.box.tag in HEADINGS,
                 block.box.tag == "h1",
                 in_main_part,
                 in_main_part and block.box.tag == "p",
+                block.link_share * (in_main_part and _is_sentence(block)),
                 len(block.text) < 300 and bool(_NOTICE.search(block.text)),
             )
             for block, in_main_part in zip(self.blocks, self._main_part())
@@ -101,22 +114,12 @@ class Page:
         return " ".join(block.text for block, kept in zip(self.blocks, content) if kept)
 
     def _read_markup(self) -> list[str | None]:
-        prose, titled = Counter(), set()
-        for block in self.blocks:
-            prose[block.element] += _prose(block)
-            if block.box.tag == "h1":
-                titled.add(block.element)
-        for element in reversed(self._elements):
-            prose[element.parent] += prose[element]
-            if element in titled or element.tag == "main":
-                titled.add(element.parent)
-
-        region = {None: None}
+        lead, region = self._lead_article(), {None: None}
         for element in self._elements:
             around, marked = region[element.parent], element.marked
-            # A form or a sidebar layout that holds the title and most of the prose wraps the page.
-            if marked != "article" and element in titled and prose[element] > 0.8 * prose[None]:
-                marked = None
+            # Next to the lead article or within it, other articles are teasers and comments.
+            if lead and marked == "article" and element is not lead:
+                marked = "beside" if element.tag == "article" else None
             if marked == "header" and around not in ("article", "header"):
                 marked = "furniture"
             region[element] = around if around == "furniture" else marked or around
@@ -131,6 +134,34 @@ class Page:
             for block, markup in zip(self.blocks, found)
         ]
 
+    def _around_title(self) -> set[Element | None]:
+        """The elements that hold a title or the page's `main` element."""
+        titled = {block.element for block in self.blocks if block.box.tag == "h1"}
+        for element in reversed(self._elements):
+            if element in titled or element.tag == "main":
+                titled.add(element.parent)
+        return titled
+
+    def _prose_within(self, set_apart: Callable[[Element], bool]) -> Counter:
+        """Each element's prose, and under None the page's, less the parts that are set apart."""
+        prose = Counter()
+        for block in self.blocks:
+            prose[block.element] += _prose(block)
+        for element in reversed(self._elements):
+            if not set_apart(element):
+                prose[element.parent] += prose[element]
+        return prose
+
+    def _lead_article(self) -> Element | None:
+        """Of several parts marked as articles, the one with a title and most prose of its own."""
+        articles = [element for element in self._elements if element.marked == "article"]
+        if len(articles) < 2:
+            return None
+        own = self._prose_within(lambda part: part.tag == "article" or part.marked == "furniture")
+        titled = (one for one in articles if one.tag == "article" and one in self._titled)
+        lead = max(titled, key=own.__getitem__, default=None)
+        return lead if lead and own[lead] >= _LEAST_ARTICLE_PROSE else None
+
     def _main_part(self) -> list[bool]:
         """For each block, whether it lies with most of the prose, or is the title above that."""
         held = Counter()
@@ -155,7 +186,8 @@ class Page:
             twin = alike and element.parent is top.parent
             if element.parent in inside or (twin and in_series):
                 inside.add(element)
-        found = [block.element in inside for block in self.blocks]
+        marked = zip(self.blocks, self.markup)
+        found = [block.element in inside and markup != "beside" for block, markup in marked]
         first = found.index(True)
         for number in range(first, max(-1, first - 4), -1):
             if self.blocks[number].box.tag == "h1":
@@ -176,6 +208,30 @@ class Page:
             if opened_by.get(element.parent):
                 element.marked = "furniture"
 
+    def _mark_threads(self) -> None:
+        """Mark as furniture a series of like elements that each have a line such as "Reply"."""
+        series = defaultdict(set)
+        for box in (block.box for block in self.blocks if _COMMENT_LINE.fullmatch(block.text)):
+            for entry in (box, box.parent, box.parent and box.parent.parent):
+                if entry and entry.tag in ("article", "div", "li") and entry not in self._titled:
+                    series[entry.parent, entry.tag, entry.classes].add(entry)
+        for entries in series.values():
+            for entry in entries if len(entries) > 1 else ():
+                entry.marked = "furniture"
+
+    def _unmark_wrappers(self) -> None:
+        """A form or a sidebar layout that holds the title and most of the prose wraps the page."""
+        marked = {part for part in self._elements if part.marked in ("furniture", "header")}
+        if not (suspects := marked & self._titled):
+            return
+        whole = self._prose_within(lambda part: False)
+        # Long comments must not outweigh the wrapped article.
+        free = self._prose_within((marked - suspects).__contains__)
+        for part in suspects:
+            is_layout = part.marked == "furniture" and free[part] >= _LEAST_ARTICLE_PROSE
+            if whole[part] > 0.8 * whole[None] or (is_layout and free[part] > 0.8 * free[None]):
+                part.marked = "article" if part.tag == "article" else None
+
 
 def train_block_classifier(
     pages: DataFrame, sample_pages: int = 1000, max_blocks: int = 20_000
@@ -226,5 +282,9 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
     return pages.withColumn("text", main_text(whole_text("html")))
 
 
+def _is_sentence(block: Block) -> bool:
+    return block.box.tag == "p" and block.link_share < 1 and block.text[-1] in _SENTENCE_ENDS
+
+
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)

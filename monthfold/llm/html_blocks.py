@@ -28,13 +28,13 @@ _ENDS = {
 }
 # Tags, roles, and words in a class or id, by which authors mark what is not the article.
 _FURNITURE_TAGS = {*"aside dialog footer form header menu nav".split()}
-_FURNITURE_WORDS = {
-    *"ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner".split(),
-    *"breadcrumb breadcrumbs comment commentlist comments complementary consent".split(),
-    *"contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu menubar".split(),
-    *"modal nav navbar navigation newsletter notice pager pagination popup promo".split(),
-    *"recommended related replies reply respond share sharing sidebar signup social".split(),
-    *"sponsor sponsored subscribe toolbar topbar widget".split(),
+_ADVERT_WORDS = {*"ad ads adsbygoogle advert advertisement advertising adverts".split()}
+_FURNITURE_WORDS = _ADVERT_WORDS | {
+    *"alertdialog banner breadcrumb breadcrumbs comment commentlist comments consent".split(),
+    *"complementary contentinfo cookie cookies copyright dialog disqus footer gdpr".split(),
+    *"masthead menu menubar modal nav navbar navigation newsletter notice pager pagination".split(),
+    *"popup promo recommended related replies reply respond share sharing sidebar signup".split(),
+    *"social sponsor sponsored subscribe toolbar topbar widget".split(),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number this long; no character has one.
@@ -100,12 +100,15 @@ class _Reader(HTMLParser):
             return
         parent, depth, given = self._open[-1], len(self._open), dict(attrs)
         hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
+        classes = given.get("class") or ""
+        # An advert in the middle of a paragraph is no block of its own, so it is left out here.
+        inline_advert = tag in ("ins", "small", "span") and bool(_words(classes) & _ADVERT_WORDS)
         element = Element(
             tag,
             parent,
-            given.get("class") or "",
+            classes,
             _marking(tag, *map(given.get, ("class", "id", "role", "itemprop"))),
-            parent.unseen or hidden or tag in _UNSEEN,
+            parent.unseen or hidden or inline_advert or tag in _UNSEEN,
             parent.in_link or (tag == "a" and "href" in given),
             depth,
             depth if tag in _BLOCK else parent.block_depth,
@@ -161,10 +164,9 @@ class _Reader(HTMLParser):
 def _marking(tag: str, classes: str, identifier: str, role: str, item: str) -> str | None:
     if tag in ("html", "body"):
         return None
-    names = f"{classes or ''} {identifier or ''} {role or ''}"
-    # Names such as has-sidebar or tag-social describe an article; they do not mark a part.
-    names = re.sub(r"\S*\b(?:has|with|no|tag|category)[-_]\S+", "", names)
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
+    # The id of a heading is an anchor that repeats its text.
+    identifier = None if tag in HEADINGS else identifier
+    words = _words(f"{classes or ''} {identifier or ''} {role or ''}")
     if tag == "main" or role == "main" or item == "articleBody":
         return "article"
     if words & _FURNITURE_WORDS:
@@ -172,3 +174,10 @@ def _marking(tag: str, classes: str, identifier: str, role: str, item: str) -> s
     if tag == "header" or ("header" in words and not words & {"article", "entry", "post", "story"}):
         return "header"
     return "article" if tag == "article" else "furniture" if tag in _FURNITURE_TAGS else None
+
+
+@lru_cache(maxsize=10_000)
+def _words(names: str) -> frozenset[str]:
+    # Names such as has-sidebar or tag-social describe an article; they do not mark a part.
+    names = re.sub(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S+", "", names)
+    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))

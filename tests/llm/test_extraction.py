@@ -48,6 +48,20 @@ LAYOUTS = {
     "teasers": f"<main><article>{STORY}</article><div>"
     + "<article><h3><a href=/x>Another story to read</a></h3><p>A few words</article>" * 3
     + "</div></main>",
+    "long teasers": f"<main><article>{STORY}</article><article><p>{NOISE}</article>"
+    f"<div><p>{NOISE}</div></main>",
+    "nested comments": f"<article>{STORY}<section>"
+    + f"<article><p>{NOISE}</p></article>" * 12
+    + "</section></article>",
+    "article in an article": f"<article><h1>Big news</h1><article><p>{ONE}<p>Short.<h2>More</h2>"
+    f"<p>{TWO}</article></article>",
+    "thread without a heading": f"<div>{STORY}</div><div>"
+    + f"<div><b>reader</b> 2 days ago<p>{NOISE * 5}</p><a href=#>Reply</a></div>" * 3
+    + "</div>",
+    "wrapper and long comments": f'<form><div>{STORY}</div></form><div id="comments">{NOISE * 9}',
+    "misleading class": f'<article class="comments-open">{STORY}</article><aside>{NOISE * 9}',
+    "anchors": "<article>" + STORY.replace("<h2>", '<h2 id="social-history">') + "</article>",
+    "advert in a paragraph": STORY.replace("Short.", 'Short.<span class="ad"> Buy now.</span>'),
 }
 
 
@@ -85,6 +99,21 @@ def test_the_article_is_found_in_any_layout(layout, trained):
     assert main_text(page, trained) == TEXT
 
 
+def test_a_sentence_that_is_mostly_a_link_stays(trained):
+    page = f"<div>{LINKS}</div><div>{STORY}<p>See <a href=/>the full report of the board</a>.</div>"
+    expected = f"{TEXT} See the full report of the board."
+    assert main_text(page) == main_text(page, trained) == expected
+
+
+def test_a_banner_with_a_title_is_no_wrapper():
+    page = f'<div class="banner"><h1>Site</h1><p>All the news.</div><footer>{NOISE}</footer>'
+    assert main_text(page) == ""
+
+
+def test_a_very_long_class_name_is_read_in_linear_time():
+    assert main_text(f'<div class="{"x" * 500_000}">{STORY}</div>') == TEXT
+
+
 def test_references_are_decoded_and_inline_markup_adds_no_space():
     page = "<article><p> a&amp;b &lt;i&gt;&#233;&#x1F600;\n\t<b>x</b>y<br>z&nbsp;<!-- no --><p>next"
     assert main_text(page) == "a&b <i>é😀 xy z next"
