@@ -148,6 +148,25 @@ def test_a_huge_conversation_continues_in_bounded_records(spark, as_if_large):
             [{}, {"a.b": {}}, {"a.b": 1, "d": 1}],
         ),
         ({"properties": {"a": {"type": "string"}}}, [{}, {"a": ""}], [{"a": None}, {"a": 1}]),
+        ({"const": {"a": 1, "b": None}}, [{"b": None, "a": 1.0}], [{"a": 1}, None]),
+        ({"oneOf": [{"type": "integer"}, {"minimum": 2}]}, [1, 2.5, "a", None], [3, 1.5]),
+        ({"allOf": [{"minimum": 1}, {"not": {"enum": [2, None]}}]}, [1, 3, []], [0, 2, None]),
+        ({"if": {"type": "string"}, "then": {"minLength": 1}, "else": False}, ["a"], ["", 1]),
+        ({"minProperties": 1, "maxProperties": 1}, [{"a": 1}, []], [{}, {"a": 1, "b": 2}]),
+        ({"uniqueItems": True}, [[], [1, "1", None]], [[1, 1.0], [None, None], [{}, {}]]),
+        (
+            {"prefixItems": [{"type": "string"}], "items": {"type": "null"}},
+            [[], ["a"], ["a", None]],
+            [[None], ["a", "b"]],
+        ),
+        (
+            {
+                "$defs": {"day": {"type": "integer", "maximum": 31}},
+                "properties": {"from": {"$ref": "#/$defs/day"}, "to": {"$ref": "#/$defs/day"}},
+            },
+            [{"from": 1, "to": 31}],
+            [{"from": "1"}, {"to": 32}],
+        ),
     ],
 )
 def test_values_are_checked_against_a_schema(spark, schema, good, bad):
@@ -156,9 +175,18 @@ def test_values_are_checked_against_a_schema(spark, schema, good, bad):
     assert [row[0] for row in verdicts] == [True] * len(good) + [False] * len(bad)
 
 
-def test_a_schema_that_cannot_be_checked_is_refused(spark):
-    with pytest.raises(ValueError, match="oneOf"):
-        conforms(F.parse_json(F.lit("1")), {"oneOf": []})
+@pytest.mark.parametrize(
+    "schema, reason",
+    [
+        ({"items": {"unevaluatedItems": False}}, "unevaluatedItems"),
+        ({"properties": {"next": {"$ref": "#"}}}, "recursive"),
+        ({"$ref": "#/$defs/missing"}, "not a part"),
+        ({"$ref": "other.json"}, "not a part"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        conforms(F.parse_json(F.lit("1")), schema)
 
 
 def test_plain_sample_conversations_survive_a_round_trip(spark, sample_dir):
