@@ -37,6 +37,36 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
 FROM measures
 """
 
+BACKOFF_SCORES = f"""
+WITH split AS (
+    SELECT doc_id, {_WORDS.format(text="lower(text)")} AS words FROM documents
+), places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), grams AS (
+    SELECT doc_id, place, word AS one, lag(word) OVER text || ' ' || word AS two,
+           lag(word, 2) OVER text || ' ' || lag(word) OVER text || ' ' || word AS three
+    FROM places WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+), elsewhere AS (
+    SELECT doc_id, place, greatest(1, count(*) OVER () - count(*) OVER (PARTITION BY doc_id)) AS c0,
+           count(one) OVER (PARTITION BY one) - count(one) OVER (PARTITION BY one, doc_id) AS c1,
+           count(two) OVER (PARTITION BY two) - count(two) OVER (PARTITION BY two, doc_id) AS c2,
+           count(three) OVER (PARTITION BY three)
+               - count(three) OVER (PARTITION BY three, doc_id) AS c3
+    FROM grams
+), scored AS (
+    SELECT doc_id, c1 = 0 AS unknown, least(place, 3) - sign(c1) - sign(c2) - sign(c3) AS steps,
+           CASE WHEN c3 > 0 THEN c3 / lag(c2) OVER text WHEN c2 > 0 THEN c2 / lag(c1) OVER text
+                ELSE greatest(c1, 1) / c0 END AS frequency
+    FROM elsewhere WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+)
+SELECT doc_id, count(steps) AS n_words, count(*) FILTER (steps > 0) AS n_backoffs,
+       count(*) FILTER (unknown) AS n_unknown,
+       coalesce(sum(ln(frequency) + steps * ln(0.4)), 0) AS log_score,
+       exp(-log_score / nullif(n_words, 0)) AS perplexity
+FROM documents LEFT JOIN scored USING (doc_id)
+GROUP BY doc_id
+"""
+
 TEXT_NEAR_DUPLICATES = f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, {_WORDS.format(text=_ASCII_LOWER)} AS words FROM documents

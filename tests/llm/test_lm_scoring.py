@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from monthfold.llm import queries
+from monthfold.llm import queries, sql
 from monthfold.llm.gram_counts import BLOCK_BYTES, DIRECT_SHARDS
 from monthfold.llm.lm_scoring import score_documents
 from tests.llm.support import by_id, corpus_sql, documents, prose
@@ -78,3 +78,10 @@ def test_the_ready_made_run_equals_brute_force(spark, sample_dir):
     texts = dict(corpus_sql(sample_dir, "SELECT doc_id, text FROM documents")[1])
     rows = by_id(queries.backoff_scores(spark, sample_dir))
     assert [rows[doc_id][1:5] for doc_id in texts] == [*by_brute_force([*texts.values()])]
+
+
+def test_the_ready_made_run_matches_its_sql(spark, sample_dir):
+    found = queries.backoff_scores(spark, sample_dir)
+    columns, expected = corpus_sql(sample_dir, sql.BACKOFF_SCORES)
+    assert found.columns == columns
+    assert sorted(map(tuple, found.collect())) == [*map(pytest.approx, sorted(expected))]
