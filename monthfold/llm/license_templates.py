@@ -126,6 +126,8 @@ def standard_templates() -> list[tuple[str, str]]:
     for name, text in TEXTS.items():
         templates |= {(name, text), (name, text.split("\n\n")[0])}
     for name, titles in _NAMES.items():
-        templates.add((name, f"SPDX-License-Identifier: {name}"))
+        # The current identifiers of the GNU licences say whether later versions apply.
+        endings = ["", "-only", "-or-later"] if "GPL" in name else [""]
+        templates |= {(name, f"SPDX-License-Identifier: {name}{ending}") for ending in endings}
         templates |= {(name, notice.format(title)) for title in titles for notice in _NOTICES}
     return sorted(templates)

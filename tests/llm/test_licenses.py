@@ -21,6 +21,9 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "Licensed under CC BY 4.0.": "CC-BY-4.0",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    "/* SPDX-License-Identifier: GPL-2.0-only */": "GPL-2.0",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
     "Copyright (c) 2021 Example Ltd. All rights reserved.": PROPRIETARY,
     "All rights reserved.\nReleased under the ISC License.": "ISC",
     "Licensed under the Example Corporate Terms.": None,
