@@ -79,15 +79,14 @@ class MonthlyJob:
 
         The tables keep the layout of a backfill, and a later one stores the other months again.
         """
-        slot = F.lit(str(month))
         with scratch_scope(), store.release(marks) as release:
-            release.replace(DETAIL, detail, slot)
+            release.replace(DETAIL, detail, month)
             written = release.read(DETAIL)
             if blocked := self._blocked(written):
                 release.withdraw()
                 return JobRun.refused(detail, self._describe(sum(blocked.values())))
-            release.replace(self.second_table, self.derive(written), slot)
-            release.replace(ERRORS, self.numbered_errors(written), slot)
+            release.replace(self.second_table, self.derive(written), month)
+            release.replace(ERRORS, self.numbered_errors(written), month)
             if withheld := release.table(WITHHELD):
                 release.replace(WITHHELD, withheld.only([]))
             release.marks = {k: v for k, v in release.marks.items() if not k.startswith(_PUBLISHED)}

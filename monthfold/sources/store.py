@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from itertools import zip_longest
 from typing import NamedTuple
@@ -33,8 +34,9 @@ from monthfold.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-# The column or expression whose values divide a table into folders, if any.
-Partitioning = Column | str | None
+# The column or expression whose values divide a table into folders, if any; or the one period to
+# which all the rows belong.
+Partitioning = Column | str | date | None
 
 _SLOT = "slot"
 _SLOTS = f"{_SLOT}=*"
@@ -158,9 +160,9 @@ class Release(Snapshot):
         """Write rows, partitioned by the values of `by`, without yet adding them to a table."""
         folder = OwnFolder(self._data, name)
         self._written.append(folder)
-        if by is None:
+        if by is None or isinstance(by, date):
             rows.write.parquet(folder.path)
-            return Table(rows.schema, (Part(folder.name),))
+            return Table(rows.schema, (Part(folder.name, by and str(by)),))
         slot = F.col(by) if isinstance(by, str) else by
         rows.withColumn(_SLOT, slot).write.partitionBy(_SLOT).parquet(folder.path)
         if not (slots := folder.names(_SLOTS)):

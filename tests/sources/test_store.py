@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,17 @@ def test_a_snapshot_stays_readable_after_later_releases(store, rows):
     assert len(store.superseded()) == 1
 
 
+def test_a_write_of_one_period_can_be_replaced_by_a_partitioned_one(store, rows):
+    june, july = date(2023, 6, 1), date(2023, 7, 1)
+    with store.release() as release:
+        release.replace("a", rows((str(june), 1)), june)
+        release.append("a", rows((str(july), 1)), july)
+    with store.release() as release:
+        release.replace_partitions("a", rows((str(june), 2)), "key", [june])
+    assert contents(store) == {"a": {(str(june), 2): 1, (str(july), 1): 1}}
+    assert len(store.superseded()) == 1
+
+
 def test_one_failed_write_publishes_nothing_and_leaves_no_files(store, rows):
     store.replace("a", rows(("old", 1)))
     before, kept = contents(store), folders(store)
