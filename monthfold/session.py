@@ -12,6 +12,10 @@ _OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of each expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A close generates more classes than the default cache holds, and with a class loader per
+    # session every start of a stream would compile its code anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
