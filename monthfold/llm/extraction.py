@@ -51,7 +51,8 @@ _APPENDIX = re.compile(
     r"|comentarios?)[\W\d]*",
     re.IGNORECASE,
 )
-# The line above or below a reader's comment.
+# The line above or below a reader's comment, and how deep in the comment's element it may lie.
+_COMMENT_DEPTH = 3
 _COMMENT_LINE = re.compile(
     r"reply|antworten|répondre|responder|.{0,60}\b\d+ (?:minute|hour|day|week|month|year)s? ago",
     re.IGNORECASE,
@@ -209,15 +210,28 @@ class Page:
                 element.marked = "furniture"
 
     def _mark_threads(self) -> None:
-        """Mark as furniture a series of like elements that each have a line such as "Reply"."""
-        series = defaultdict(set)
-        for box in (block.box for block in self.blocks if _COMMENT_LINE.fullmatch(block.text)):
-            for entry in (box, box.parent, box.parent and box.parent.parent):
-                if entry and entry.tag in ("article", "div", "li") and entry not in self._titled:
-                    series[entry.parent, entry.tag, entry.classes].add(entry)
-        for entries in series.values():
-            for entry in entries if len(entries) > 1 else ():
-                entry.marked = "furniture"
+        """Mark as furniture the siblings that have a line such as "Reply" in the same place."""
+        if not (lines := [block for block in self.blocks if _COMMENT_LINE.fullmatch(block.text)]):
+            return
+        # Where that line is a link, it gives away a lone comment too, if most prose is elsewhere.
+        prose = self._prose_within(lambda part: False)
+        for box in {line.box for line in lines if line.link_share == 1} - self._titled:
+            if 2 * prose[box] < prose[None]:
+                box.marked = "furniture"
+
+        waiting = [(line.box, ()) for line in lines]
+        for _ in range(_COMMENT_DEPTH):
+            series = defaultdict(set)
+            for entry, below in waiting:
+                if entry and entry not in self._titled:
+                    series[entry.parent, (entry.tag, entry.classes, *below)].add(entry)
+            waiting = []
+            for (parent, place), entries in series.items():
+                if len(entries) > 1 and place[0] in ("article", "div", "li"):
+                    for entry in entries:
+                        entry.marked = "furniture"
+                else:
+                    waiting.append((parent, place))
 
     def _unmark_wrappers(self) -> None:
         """A form or a sidebar layout that holds the title and most of the prose wraps the page."""

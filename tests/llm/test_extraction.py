@@ -105,6 +105,13 @@ def test_a_sentence_that_is_mostly_a_link_stays(trained):
     assert main_text(page) == main_text(page, trained) == expected
 
 
+@pytest.mark.parametrize("comments", [1, 3])
+def test_a_dated_article_is_not_taken_for_one_of_its_comments(comments):
+    thread = f"<div><p>{NOISE}</p><a href=#>Reply</a></div>" * comments
+    page = f"<h1>Big news</h1><div><p>Posted 2 days ago<p>{ONE}<p>{TWO}</div><div>{thread}</div>"
+    assert main_text(page) == f"Big news Posted 2 days ago {ONE} {TWO}"
+
+
 def test_a_banner_with_a_title_is_no_wrapper():
     page = f'<div class="banner"><h1>Site</h1><p>All the news.</div><footer>{NOISE}</footer>'
     assert main_text(page) == ""
