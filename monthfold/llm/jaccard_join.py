@@ -265,4 +265,5 @@ def _overlaps(values: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndar
     step = max(1, _WORDS_OF_BITS_AT_A_TIME // bits.shape[1])
     for pairs in map(slice, range(0, len(a), step), range(step, len(a) + step, step)):
         result[pairs] = np.bitwise_count(bits[a[pairs]] & bits[b[pairs]]).sum(axis=1)
-    return result
+    # The bits leave out what only one set has, but a set shares all its values with itself.
+    return np.where(a == b, lengths[a], result)

@@ -49,6 +49,20 @@ def test_families_of_copies_equal_brute_force_when_cut_into_tiles(spark, as_if_l
     assert bag(found) == by_brute_force(texts)
 
 
+def test_different_texts_with_the_same_size_and_prefix_link_exactly_once(spark):
+    def run(name, length):
+        return " ".join(f"{name}{n}" for n in range(length))
+
+    # Other texts make the endings common, so each pair differs only after its prefix.
+    texts = [f"{run(body, 40)} {run(ending, 5)}" for body in "ab" for ending in "xy"]
+    texts += [f"{run(f'own{n}-', 40)} {run(ending, 5)}" for n, ending in enumerate("xxyy")]
+    # The first pair is alone with its prefix. Fragments of the second send it to several cells.
+    texts += [" ".join(texts[2].split()[start : start + 5]) for start in range(36)]
+    found = bag(near_duplicate_classes(documents(spark, texts)))
+    assert found == by_brute_force(texts)
+    assert found >= bag([(0, 41, 0, 1), (1, 41, 0, 1), (2, 41, 2, 1), (3, 41, 2, 1)])
+
+
 def test_a_flood_of_different_close_copies_is_counted_without_comparing_its_pairs(spark):
     texts = [f"day{n // 150} {prose(0, 60)} item{n % 150}" for n in range(22_500)]
     found = near_duplicate_classes(documents(spark, [*texts, prose(1)]), block_rows=8)
