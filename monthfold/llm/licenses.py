@@ -1,14 +1,15 @@
 """Licence scans: what each file declares, or inherits from the nearest licence file above it.
 
-Passages that speak of licensing are matched to templates by the cosine of sparse TF-IDF vectors
-over words and word pairs, computed as a join on terms. A header that a million files share is
-matched once. Inheritance is a join of each distinct directory's ancestors to the licensed
-directories.
+Passages are matched to templates by the cosine of sparse TF-IDF vectors over words and word pairs,
+computed as a join on terms. Only a passage with too few of the templates' terms to reach the
+threshold is spared the join, and a header that a million files share is matched once. Inheritance
+is a join of each distinct directory's ancestors to the licensed directories.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_rows
@@ -23,7 +24,6 @@ _LICENSE_FILE = (
     r"(?i)^(\w+[-_])?((un)?licen[sc]e|copying)([-_][\w-]+(\.\d+)?)?"
     r"(\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
 )
-_CUE = r"(?i)licen[sc]|copyright|rights reserved|public domain|redistribut|released under"
 _COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*copyright +(\(c\)|©|\d{4})[^\n]{0,120}?(\.(?=\s)|$)"
 # What lies between comment blocks, between paragraphs, and between lines or sentences.
 _BREAKS = [r"\n[ \t\r]*\n", r"\n[^\p{L}\p{N}\n]*\n", r"\n|(?<=[.!?]) +(?=\p{Lu})"]
@@ -53,14 +53,17 @@ def scan_licenses(
         F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("directory"),
         holds(F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE)).alias("governs"),
     )
-    passages = F.when(F.col("text").rlike(_CUE), _passages(F.col("text"), F.col("governs")))
+    templates = templates or standard_templates()
+    terms = _term_frequencies(_wordings(files.sparkSession, templates))
+    vocabulary = sorted({row.term for row in terms.collect()})
+    passages = _passages(F.col("text"), F.col("governs"), vocabulary, threshold)
     number = F.monotonically_increasing_id()
     scanned = settle(located.withColumns({"passages": passages, "file": number}).drop("text"))
 
     uses = scanned.select("file", F.explode("passages").alias("text"))
     uses = uses.withColumn("key", F.unhex(F.md5("text")))
     distinct = uses.select("key", "text").distinct()
-    matches = settle(match_passages(distinct, templates or standard_templates(), threshold))
+    matches = settle(match_passages(distinct, templates, threshold))
     strength = F.struct(F.col("license") != PROPRIETARY, "evidence", "similarity", "license")
     declared = (
         join_skewed(uses.select("file", "key"), matches, ["key"])
@@ -92,8 +95,7 @@ def match_passages(
     has weighs as if one did. The evidence is the length of the template's vector times the cubed
     similarity, so a long wording outweighs a short one unless it fits loosely.
     """
-    listed = [{"key": n, "license": name, "text": text} for n, (name, text) in enumerate(templates)]
-    wordings = literal_rows(passages.sparkSession, listed, "key int, license string, text string")
+    wordings = _wordings(passages.sparkSession, templates)
 
     def weight(having: Column) -> Column:
         return F.log1p(len(templates) / having)
@@ -126,25 +128,80 @@ def match_passages(
     return matched.groupBy("key").agg(best).select("key", "best.*")
 
 
-def _passages(text: Column, whole: Column) -> Column:
-    """The blocks, paragraphs and sentences that speak of licensing, and maybe the whole text."""
-    pieces = F.concat(F.array(F.when(whole, text)), *(F.split(text, gap) for gap in _BREAKS))
-    relevant = F.filter(F.array_distinct(pieces), lambda piece: piece.rlike(_CUE))
-    return F.transform(relevant, lambda piece: F.regexp_replace(piece, _COPYRIGHT_LINE, ""))
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    listed = [{"key": n, "license": name, "text": text} for n, (name, text) in enumerate(templates)]
+    return literal_rows(spark, listed, "key int, license string, text string")
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """`key`, `term` and `tf` for the words and word pairs of each text."""
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    found = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+(\.\d+)?"), 0)
-    words = F.col("words")
+def _passages(text: Column, whole: Column, vocabulary: list[str], threshold: float) -> Column:
+    """The blocks, paragraphs and sentences that may match a template, and maybe the whole text."""
+
+    def wording(piece: Column) -> Column:
+        return F.regexp_replace(piece, _COPYRIGHT_LINE, "")
+
+    def may_match(piece: Column) -> Column:
+        return _given(_words(piece), lambda words: _may_reach(words, vocabulary, threshold))
+
+    pieces = F.array_distinct(F.concat(*(F.split(text, gap) for gap in _BREAKS)))
+    entire = F.array_compact(F.array(F.when(whole, wording(text))))
+    return F.array_union(entire, F.filter(F.transform(pieces, wording), may_match))
+
+
+def _may_reach(words: Column, vocabulary: list[str], threshold: float) -> Column:
+    """False only if the cosine to every template made of `vocabulary` is below `threshold`.
+
+    A squared cosine is at most the share that known terms have of the passage's squared length. In
+    units of the highest squared IDF, an unknown term adds at least 1 to that length, and a known
+    one at most (1 + ln count)², which is concave and at most count * 4 / e.
+    """
+    # Similarities are rounded before they meet the threshold.
+    needed = max(0.0, threshold - 1e-6) ** 2
+
+    def known(terms: Column) -> Column:
+        return F.filter(terms, lambda term: term.isin(vocabulary))
+
+    def enough(most_known: Column, least_unknown: Column) -> Column:
+        return (most_known > 0) & ((1 - needed) * most_known >= needed * least_unknown)
+
+    # Cheaper and looser: there are fewer known pairs than known words, and no fewer unknown ones.
+    def by_words(uses: Column) -> Column:
+        return enough(F.size(uses) * 4 / math.e, F.size(F.array_except(words, uses)))
+
+    def by_terms(terms: Column) -> Column:
+        def bound(uses: Column) -> Column:
+            kinds = F.size(F.array_distinct(uses))
+            tf = 1 + F.log(F.try_divide(F.size(uses), kinds))
+            return enough(kinds * tf**2, F.size(F.array_except(terms, uses)))
+
+        return _given(known(terms), bound)
+
+    return _given(known(words), by_words) & _given(F.array_compact(_terms(words)), by_terms)
+
+
+def _given(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """`condition(value)`, with `value` computed once however often the condition uses it."""
+    return F.exists(F.array(value), condition)
+
+
+def _words(text: Column) -> Column:
+    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+(\.\d+)?"), 0)
+
+
+def _terms(words: Column) -> Column:
+    """The words and their pairs, with a null for the pair that the last word lacks."""
     following = F.slice(words, 2, F.size(words))
     pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
+    return F.concat(words, pairs)
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """`key`, `term` and `tf` for the words and word pairs of each text."""
     # The texts are shuffled by key before they explode, so that their terms never are.
     terms = (
         texts.repartition("key")
-        .select("key", found.alias("words"))
-        .select("key", F.explode_outer(F.concat(words, pairs)).alias("term"))
+        .select("key", _words(F.col("text")).alias("words"))
+        .select("key", F.explode_outer(_terms(F.col("words"))).alias("term"))
         .dropna()
     )
     return terms.groupBy("key", "term").agg((1 + F.log(F.count("*"))).alias("tf"))

@@ -1,11 +1,12 @@
 import math
+import random
 from collections import Counter
 from textwrap import indent
 
 import pytest
 from pyspark.sql import functions as F
 
-from monthfold.llm.license_templates import PROPRIETARY, TEXTS
+from monthfold.llm.license_templates import PROPRIETARY, TEXTS, standard_templates
 from monthfold.llm.licenses import UNRECOGNISED, match_passages, scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, prose
 from tests.support import bag, frame
@@ -42,6 +43,29 @@ def test_notices_and_headers_are_recognised_anywhere_in_a_text(spark):
     assert [rows[n].license for n in range(len(texts))] == [*texts.values()]
 
 
+def test_every_template_is_recognised_as_a_notice_and_as_a_licence_file(spark):
+    given, expected = [], []
+    for n, (name, text) in enumerate(standard_templates()):
+        notice = f"{prose(0)}\n\n{indent(text, '# ', bool)}\n\n{prose(1)}"
+        given += [(n, f"r{n}", "LICENSE", text), (n, f"r{n}", "main.py", notice)]
+        expected += [(n, name, "declared")] * 2
+    found = scan_licenses(frame(spark, FILES, given))
+    assert bag(found, "doc_id", "license", "origin") == bag(expected)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.65])
+def test_a_scan_with_own_templates_equals_scoring_every_passage(spark, threshold):
+    templates, chance = [("A", "red green green blue"), ("B", "Été red pink")], random.Random(0)
+    words = "red green blue pink ÉTÉ grey teal plum sand rust".split()
+    texts = [" ".join(chance.choices(words, k=chance.randint(0, 12))) for _ in range(1000)]
+    texts += [f"{'red green green blue ' * 30}{prose(n, n).replace('.', '')}" for n in range(200)]
+    given = frame(spark, FILES, [(n, "r", f"{n}.py", text) for n, text in enumerate(texts)])
+    scored = match_passages(given.withColumnRenamed("doc_id", "key"), templates, threshold)
+    expected = bag(scored, "key", "license", "similarity")
+    found = scan_licenses(given, templates, threshold).where(F.col("origin") == "declared")
+    assert expected and bag(found, "doc_id", "license", "similarity") == expected
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates, passage = [("A", "red green green blue"), ("B", "red pink")], "green blue blue grey"
 
