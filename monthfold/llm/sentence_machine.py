@@ -38,8 +38,6 @@ _LONGEST_SENTENCE = 24
 # Digits that are written for the letters that they resemble.
 _AS_LETTER = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
 _ROUNDS = 3
-_CLEAN_SENTENCES = 6000
-_FURTHER_TOXIC_SENTENCES = 1500
 # How fast the alarm of a sentence rises from 0 to 1 between the margins -1 and 1.
 _STEEPNESS = 6
 
@@ -125,8 +123,17 @@ class Machine:
         return self.kernel.weighted_sums(words, self.weights).tolist()
 
 
-def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int) -> Machine | None:
-    """Alternate between labelling sentences and fitting the machine to them."""
+def fit_machine(
+    texts: pa.Array,
+    toxic: np.ndarray,
+    landmarks: int,
+    max_clean_sentences: int | None,
+    max_toxic_sentences: int | None,
+) -> Machine | None:
+    """Alternate between labelling sentences and fitting the machine to them.
+
+    The bounds are on the sentences besides each text's most suspect one; None takes them all.
+    """
     original = ~_near_copies(texts, toxic)
     sentences, toxic = Sentences.of(texts.filter(original)), toxic[original]
     words, in_toxic = sentences.words, toxic[sentences.texts]
@@ -135,13 +142,13 @@ def fit_machine(texts: pa.Array, toxic: np.ndarray, landmarks: int) -> Machine |
 
     chance, spellings = random.Random(0), numpy_of(words.vocabulary)
     in_toxic_text = in_toxic[words.owners]
-    harmless = _some(np.flatnonzero(~in_toxic), _CLEAN_SENTENCES, chance)
+    harmless = _some(np.flatnonzero(~in_toxic), max_clean_sentences, chance)
     suspicion, per_word = _suspicion(sentences, toxic), np.zeros(len(spellings))
     for rounds_left in reversed(range(_ROUNDS)):
         # Besides each text's worst word, those that the counts accuse, sooner with the machine.
         accused = (suspicion > np.where(per_word > 0.5, 0.5, 0.8))[words.codes] & in_toxic_text
         blame = per_word + suspicion
-        further = _some(np.flatnonzero(accused), _FURTHER_TOXIC_SENTENCES, chance)
+        further = _some(np.flatnonzero(accused), max_toxic_sentences, chance)
         uses = np.union1d(sentences.strongest_uses(blame), further)
         uses = uses[np.argsort(-blame[words.codes[uses]], kind="stable")]
         suspects, places = spellings[words.codes[uses]], words.owners[uses]
@@ -202,7 +209,9 @@ def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     return result
 
 
-def _some(places: np.ndarray, count: int, chance: random.Random) -> np.ndarray:
+def _some(places: np.ndarray, count: int | None, chance: random.Random) -> np.ndarray:
+    if count is None:
+        return places
     return places[chance.sample(range(len(places)), min(len(places), count))]
 
 

@@ -43,6 +43,8 @@ def train_toxicity(
     max_texts_per_class: int = 4000,
     max_bytes_per_class: int = 3_000_000,
     landmarks: int = 384,
+    max_clean_sentences: int | None = 6000,
+    max_toxic_sentences: int | None = 1500,
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents whose `doc_id` has a `toxic` of 0 or 1.
 
@@ -51,6 +53,11 @@ def train_toxicity(
     sentence is meant. The curve is fitted to all of them, and so learns how many false alarms a
     long text raises. Null labels are ignored, and of two labels for one id or text the toxic one
     counts. Without examples of both classes, the model scores everything 0.
+
+    Of those shortest texts, the machine is fitted on each one's most suspect sentence and on a
+    random draw of further ones: up to `max_clean_sentences` from the clean texts, and up to
+    `max_toxic_sentences` with a suspect word from the toxic texts. None lifts either bound; the
+    time and memory of training grow with the number of sentences.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
@@ -65,7 +72,13 @@ def train_toxicity(
         .withColumns({"bytes": F.octet_length("text"), "key": F.xxhash64("text")})
     )
     sample = _shortest(drawn, max_bytes_per_class)
-    machine = fit_machine(sample["text"].combine_chunks(), numpy_of(sample["toxic"]), landmarks)
+    machine = fit_machine(
+        sample["text"].combine_chunks(),
+        numpy_of(sample["toxic"]),
+        landmarks,
+        max_clean_sentences,
+        max_toxic_sentences,
+    )
     if machine is None:
         logger.warning("The sample lacks toxic or clean texts, so nothing will be found toxic")
         return ToxicityModel()

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from monthfold.llm import queries, string_kernel
+from monthfold.llm import queries, sentence_machine, string_kernel
 from monthfold.llm.string_kernel import LandmarkKernel
 from monthfold.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, corpus_sql, documents, prose
@@ -84,6 +84,30 @@ def test_odd_rows_get_a_score_and_filtering_keeps_columns(spark, model):
     assert model.scores(pa.array(["", " "])).max() < 0.5
 
 
+def test_the_sentence_bounds_can_be_lowered_raised_and_lifted(spark, monkeypatch):
+    def text(n, ending):
+        return " ".join(f"{n}x{k} {ending}." for k in range(100))
+
+    texts = [text(n, "idiot" if n < 30 else "fine") for n in range(100)]
+    labels = frame(spark, LABELS, [(n, int(n < 30)) for n in range(100)])
+    separate, fitted = sentence_machine._separate, []
+
+    def counting(kernel, toxic, clean):
+        # Each toxic sentence comes with a disguised copy.
+        fitted.append((len(clean), len(toxic) // 2))
+        return separate(kernel, toxic, clean)
+
+    def sentences_used(clean, toxic):
+        bounds = {"max_clean_sentences": clean, "max_toxic_sentences": toxic}
+        train_toxicity(documents(spark, texts), labels, **bounds)
+        return fitted[-1]
+
+    monkeypatch.setattr(sentence_machine, "_separate", counting)
+    assert sentences_used(None, None) == sentences_used(7000, 3000) == (7000, 3000)
+    clean, toxic = sentences_used(500, 50)
+    assert 500 <= clean < 1000 and 50 <= toxic <= 80
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     given = documents(spark, [prose(0), prose(1)])
