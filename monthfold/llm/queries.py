@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_array
 from monthfold.llm import bpe, extraction, packing, quality, toxicity
+from monthfold.llm.clustering import cluster_vectors
 from monthfold.llm.embedding_dedup import embedding_classes
 from monthfold.llm.jaccard_join import near_duplicate_classes
 from monthfold.llm.lm_scoring import score_documents
+from monthfold.llm.neighbours import search_neighbours
 
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -80,3 +83,21 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 2048 tokens as the search finds."""
     return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 of all with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20).neighbours
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 16, with the inertias and a digest of its centroid."""
+    members, centroids, inertias = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    written = literal_array([",".join(map(str, centroid)) for centroid in centroids], "string")
+    return members.select(
+        "*",
+        F.get(literal_array(inertias, "bigint"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(inertias)).cast("bigint").alias("inertia"),
+        F.sha2(F.get(written, "cluster"), 256).alias("centroid_sha256"),
+    )

@@ -93,3 +93,93 @@ SELECT doc_id, n AS n_shingles,
        (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes
 """
+
+_FINITE = "len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"
+
+# What the search approximates: it has to find nine tenths of these rows' pairs.
+EXACT_NEIGHBOURS = f"""
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE {_FINITE} AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v) AS score
+    FROM usable q JOIN usable c ON len(q.v) = len(c.v) AND q.vec_id <> c.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+_ASSIGNED = """assigned{n} AS (
+    SELECT vec_id, cluster, distance
+    FROM (SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+          FROM points JOIN centroids{n} USING (axis) GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+# Integer division rounds towards zero, so a negative sum is first lowered to a multiple.
+_MOVED = """centroids{following} AS (
+    SELECT cluster, axis, coalesce((total - (total % n + n) % n) // n, c)::BIGINT AS c
+    FROM centroids{n} LEFT JOIN (
+        SELECT cluster, axis, sum(x) AS total, count(*) AS n
+        FROM points JOIN assigned{n} USING (vec_id) GROUP BY ALL) USING (cluster, axis)
+)"""
+_ITERATIONS = ", ".join(f"{_ASSIGNED}, {_MOVED}".format(n=n, following=n + 1) for n in range(3))
+
+CENTROID_CLUSTERS = f"""
+WITH usable AS (
+    FROM embeddings WHERE len(embedding) = 64 AND {_FINITE}
+), points AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+           floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable
+), centroids0 AS (
+    SELECT cluster, axis, x AS c
+    FROM (SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster
+          FROM usable QUALIFY cluster < 16) JOIN points USING (vec_id)
+), {_ITERATIONS}, {_ASSIGNED.format(n=3)}
+SELECT vec_id, cluster, distance,
+       sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned3 JOIN (
+    SELECT cluster, sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids3 GROUP BY cluster) USING (cluster)
+"""
+
+# The trie of the tables `members` (conv_id) and `steps` (conv_id, depth, role, text).
+TRIE_OF_STEPS = f"""
+paths AS (
+    SELECT conv_id, 0 AS depth, [] AS path, 0 AS words FROM members
+    UNION ALL
+    SELECT conv_id, depth, list((role, text)) OVER (PARTITION BY conv_id ORDER BY depth),
+           len({_WORDS.format(text="text")})
+    FROM steps
+), nodes AS (
+    SELECT path, depth, words, min(conv_id) AS conv_id, count(*) AS n_convs,
+           sha256(coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (ends), '')) AS digest
+    FROM (SELECT *, depth = max(depth) OVER (PARTITION BY conv_id) AS ends FROM paths)
+    GROUP BY path, depth, words
+), families AS (
+    SELECT n.*, (SELECT count(*) FROM nodes c WHERE c.depth = n.depth + 1
+                 AND c.path[1:n.depth] = n.path) AS n_children
+    FROM nodes n
+)
+SELECT n.conv_id, n.depth, parent.conv_id AS parent_conv_id, n.n_convs, n.n_children,
+       count(*) FILTER (below.n_children = 0) AS n_leaves,
+       sum((below.n_convs - 1) * below.words)::BIGINT AS saved_tokens, n.digest AS ends_sha256
+FROM families n
+JOIN (SELECT *, path[1:unnest(range(depth + 1))] AS above FROM families) below ON above = n.path
+LEFT JOIN nodes parent ON parent.depth = n.depth - 1 AND parent.path = n.path[1:n.depth - 1]
+GROUP BY ALL
+"""
+
+NUMBERED_TURNS = """
+SELECT conv_id,
+       row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) AS depth,
+       role, text
+FROM (SELECT * REPLACE (coalesce(role, '') AS role, coalesce(text, '') AS text) FROM conversations)
+"""
+
+PREFIX_TRIE = f"""
+WITH members AS (SELECT DISTINCT conv_id FROM conversations), steps AS ({NUMBERED_TURNS}),
+{TRIE_OF_STEPS}"""

@@ -57,7 +57,7 @@ def classes_by_brute_force(items, linked):
 def corpus_sql(folder, sql):
     """The column names and rows of DuckDB SQL over the corpus tables in a folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "pages"):
+        for name in ("documents", "labels", "pages", "embeddings", "conversations"):
             connection.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
