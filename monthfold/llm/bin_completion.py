@@ -9,12 +9,14 @@ Sets of sizes are integers with one bit per size.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 Bin = tuple[int, ...]
 
 # How often on the way down best fit finishes the partial solution.
 _INCUMBENTS = 16
-# Only the newest bins keep their untried fillings, which bounds the memory of the search.
+# Only the newest bins keep their tables of sums, which bounds the memory of the search. An older
+# bin keeps how many fillings it has tried, and works out the rest again if the search returns.
 _OPEN_BINS = 64
 
 
@@ -57,9 +59,11 @@ def complete_bins(sizes: Sequence[int], capacity: int, effort: int = 2000) -> li
     best, bound, total = best_fit(sizes, capacity), fewest_possible(sizes, capacity), sum(sizes)
     stock, path, waste = _Stock(sizes, capacity), [], 0
     untried, stride = [stock.fillings()], max(1, len(best) // _INCUMBENTS)
-    next_incumbent = stride
+    next_incumbent, tried = stride, [0]
     while untried and effort and len(best) > bound:
+        untried[-1] = untried[-1] or islice(stock.fillings(), tried[-1], None)
         filling = next(untried[-1], ())
+        tried[-1] += 1
         if filling is None:
             effort -= 1
         elif filling and waste + capacity - sum(filling) <= (len(best) - 1) * capacity - total:
@@ -67,14 +71,15 @@ def complete_bins(sizes: Sequence[int], capacity: int, effort: int = 2000) -> li
             path.append(filling)
             waste += capacity - sum(filling)
             untried.append(stock.fillings())
+            tried.append(0)
             if len(untried) > _OPEN_BINS:
-                untried[-_OPEN_BINS - 1].close()
+                untried[-_OPEN_BINS - 1] = None
             if not stock.sizes or len(path) == next_incumbent:
                 best = min(best, path + best_fit(stock.items(), capacity), key=len)
                 next_incumbent = len(path) + stride
         else:
             # The later fillings of this bin waste at least as much.
-            untried.pop()
+            del untried[-1], tried[-1]
             effort -= 1
             if path:
                 stock.change(path[-1], +1)

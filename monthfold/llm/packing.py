@@ -108,7 +108,11 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id`: its `length`, `ids`, and the `doc_ids` and their `offsets`."""
+    """One row per `sequence_id`: its `length`, `ids`, and the `doc_ids` and their `offsets`.
+
+    Every placed row goes in, also one that repeats or lacks an id. Other columns are ignored, and
+    an empty table gives no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     return sequences.select(

@@ -47,6 +47,25 @@ def test_bin_completion_finds_the_optimum_also_where_best_fit_does_not():
     assert improved > 5
 
 
+def test_the_search_can_return_to_its_very_first_bins():
+    sizes = [331, 389, 432, 513, 571, 586, 615, 615, 714, 1276] + [682] * 210
+    assert (len(best_fit(sizes, 2048)), len(complete_bins(sizes, 2048))) == (74, 73)
+
+
+def test_the_number_of_bins_kept_open_changes_no_result(monkeypatch):
+    cases = [random.Random(seed).choices(range(20, 50), k=40) for seed in range(50)]
+    packed = [complete_bins(sizes, 101) for sizes in cases]
+    monkeypatch.setattr("monthfold.llm.bin_completion._OPEN_BINS", 1)
+    assert [complete_bins(sizes, 101) for sizes in cases] == packed
+
+
+def test_pieces_of_equal_length_take_their_places_in_order_of_id(spark):
+    rows = [(doc_id, 0, 5) for doc_id in (7, 3, 9, 1)]
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", rows).repartition(3)
+    placed = place_pieces(pieces, capacity=10).orderBy("sequence_id", "offset")
+    assert [piece.doc_id for piece in placed.collect()] == [1, 3, 7, 9]
+
+
 @pytest.mark.parametrize("effort", [0, 5, 2000])
 def test_a_search_that_gives_up_is_no_worse_than_best_fit(effort):
     sizes = random.Random(1).choices(range(300, 900, 2), k=2000)
