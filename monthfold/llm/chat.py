@@ -7,11 +7,12 @@ Messages otherwise keep the order of their turns, so every call comes after all
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthfold.llm.json_numbers import exact_json
 from monthfold.llm.json_schema import conforms
-from monthfold.operators.ordered import running, total
+from monthfold.operators.ordered import following, running, total
 from monthfold.operators.skew import is_small, join_skewed
 from monthfold.operators.statements import holds
 from monthfold.sources.scratch import materialize
@@ -21,25 +22,31 @@ _ROLES = ["system", "user", "assistant", "tool"]
 
 
 def format_chats(
-    messages: DataFrame, tools: Mapping[str, Mapping], record_bytes: int = 8 * 1024 * 1024
+    messages: DataFrame, tools: Mapping[str, Mapping], record_bytes: int | None = 8 * 1024 * 1024
 ) -> DataFrame:
     """One record per conversation: `conv_id`, `first_position`, counts, `problems` and `json`.
 
-    A conversation that is longer than `record_bytes` continues in further records, so none is ever
-    gathered whole. See `link_messages` for the input and the problems.
+    A conversation that is longer than `record_bytes` goes on in further records, so none is ever
+    gathered whole; None keeps each in one. Such records have the problems to_be_continued and
+    continued. Calls always share a record with their results. See `link_messages` for the input and
+    the other problems.
     """
-    linked = link_messages(messages, tools)
+    linked, record = link_messages(messages, tools), F.lit(0)
+    if record_bytes is not None:
+        # An exchange has one message, and at most one more for each of that message's calls.
+        start = F.min("offset").over(Window.partitionBy("conv_id", "exchange"))
+        record = F.floor(start / record_bytes)
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    record = F.floor(F.col("offset") / record_bytes).alias("record")
-    records = linked.groupBy("conv_id", record).agg(
+    cut = _named(continued=F.min("position") > 0, to_be_continued=~F.bool_or("is_last"))
+    records = linked.withColumn("record", record).groupBy("conv_id", "record")
+    return records.agg(
         F.min("position").alias("first_position"),
         F.count("*").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         F.count_if("is_answer").alias("n_answered"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
+        F.sort_array(F.array_union(F.flatten(F.collect_list("problems")), cut)).alias("problems"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
-    )
-    return records.drop("record")
+    ).drop("record")
 
 
 def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -48,10 +55,12 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     `messages` has `conv_id`, `turn`, `role` and `text`, and may have `tool_calls`, of the type
     `TOOL_CALLS`, and the `tool_call_id` that a tool's message answers. Other columns are ignored.
     `tools` maps a tool's name to the JSON Schema of its arguments. The JSON has sorted keys, no
-    white space, and arguments as objects. Nothing is dropped for a problem:
+    white space, one spelling for each number, and arguments as objects. A message shares the number
+    of its `exchange` with the results of its calls. Nothing is dropped for a problem:
 
     - unknown_role, missing_turn: such a message goes last in its turn, or in its conversation.
-    - unknown_tool, invalid_arguments, and malformed_arguments, which are kept as `raw_arguments`.
+    - unknown_tool, invalid_arguments.
+    - malformed_arguments, and inexact_number, which would lose digits: kept as `raw_arguments`.
     - duplicate_call, duplicate_result: an identifier belongs to its first call and first result.
     - unanswered_call, orphan_result, and early_result, which was logged before its call.
     - unknown_dependency, forward_dependency on a later message, cyclic_dependency.
@@ -79,10 +88,15 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     rendered = _rendered(linked.where(~has_calls).unionByName(checked, allowMissingColumns=True))
 
     size = F.octet_length("json")
-    so_far = {"position": total(F.lit(1)), "offset": total(size)}
+    so_far = {
+        "position": total(F.lit(1)),
+        "offset": total(size),
+        "exchange": total((~F.col("is_answer")).cast("int")),
+        "next": following(F.lit(True)),
+    }
     placed = running(rendered, ["conv_id"], ["order"], keys_like=tidy, **so_far)
     before = {"position": F.col("position") - 1, "offset": F.col("offset") - size}
-    return placed.withColumns(before).drop("order")
+    return placed.withColumns(before | {"is_last": F.isnull("next")}).drop("order", "next")
 
 
 def _tidy(messages: DataFrame) -> DataFrame:
@@ -145,13 +159,15 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mappi
     parsed, name, call = F.col("parsed"), F.col("name"), F.col("call")
     verdicts = (F.when(name == tool, conforms(parsed, schema)) for tool, schema in tools.items())
     valid = F.coalesce(*verdicts, F.lit(None).cast("boolean"))
-    checked = _hash_join(calls, links).withColumn("parsed", F.try_parse_json("arguments"))
+    checked = _hash_join(calls, links).withColumn("parsed", exact_json(F.col("arguments")))
+    well_formed = F.try_parse_json("arguments").isNotNull()
     own = checked.select(
         "at",
         F.struct("turn", "id", "name", "arguments").alias("entry"),
         _named(
             unknown_tool=~holds(name.isin([*tools])),
-            malformed_arguments=parsed.isNull(),
+            malformed_arguments=parsed.isNull() & ~well_formed,
+            inexact_number=parsed.isNull() & well_formed,
             invalid_arguments=parsed.isNotNull() & ~valid,
             duplicate_call=(F.col("at") != call["at"]) | (F.col("turn") != call["turn"]),
             unanswered_call=F.col("result").isNull(),
@@ -165,7 +181,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mappi
 
     def canonical(entry: Column) -> Column:
         # A variant keeps the fields of every object sorted by name.
-        arguments = F.try_parse_json(entry["arguments"])
+        arguments = exact_json(entry["arguments"])
         raw = F.when(arguments.isNull(), entry["arguments"])
         named = (entry[field].alias(field) for field in ("id", "name"))
         return F.struct(arguments.alias("arguments"), *named, raw.alias("raw_arguments"))
@@ -198,9 +214,11 @@ def _rendered(messages: DataFrame) -> DataFrame:
         "tool_call_id",
         F.col("calls").alias("tool_calls"),
     )
+    # Repeated results, of which there may be any number, follow all the first ones.
+    repeated = call.isNotNull() & (at != F.col("result"))
     return messages.select(
         "conv_id",
-        F.struct(F.coalesce(call["at"], at), call["turn"], at).alias("order"),
+        F.struct(F.coalesce(call["at"], at), repeated, call["turn"], at).alias("order"),
         F.size("tool_calls").alias("n_calls"),
         (call.isNotNull() & (at == F.col("result"))).alias("is_answer"),
         F.array_union(problems, F.coalesce("call_problems", F.array())).alias("problems"),

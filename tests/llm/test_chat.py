@@ -122,6 +122,60 @@ def test_a_huge_conversation_continues_in_bounded_records(spark, as_if_large):
     assert format_chats(given.limit(0), TOOLS).collect() == []
 
 
+def random_conversation(chance):
+    """Made-up turns whose results come late and shuffled, and the messages they should give."""
+    turns, expected, pending = [], [], []
+    for step in range(12):
+        turns.append(says(len(turns), "user", text := chance.choice(ODD_TEXTS[:-1])))
+        expected.append({"role": "user", "content": text or ""})
+        ids = [f"{step}-{n}" for n in range(chance.randint(1, 3))]
+        chain = [call(name, *ids[:n], arguments=f'{{"n": {n}e0}}') for n, name in enumerate(ids)]
+        turns.append(asks(len(turns), *chance.sample(chain, len(chain))))
+        calls = [{"id": name, "name": "any", "arguments": {"n": n}} for n, name in enumerate(ids)]
+        expected.append({"role": "assistant", "content": "", "tool_calls": calls})
+        result = {"role": "tool", "content": "done", "name": "any"}
+        expected += [result | {"tool_call_id": name} for name in ids]
+        pending = chance.sample(pending + ids, len(pending + ids))
+        while pending and (step == 11 or chance.random() < 0.6):
+            turns.append(answers(len(turns), pending.pop()))
+    turns.append(says(len(turns), "user", ODD_TEXTS[-1] * 10))
+    return turns, [*expected, {"role": "user", "content": ODD_TEXTS[-1] * 10}]
+
+
+@pytest.mark.parametrize("record_bytes", [None, 150])
+def test_records_hold_the_expected_messages_and_part_no_call_from_its_result(spark, record_bytes):
+    cases = {number: random_conversation(random.Random(number)) for number in range(8)}
+    given = table(spark, {number: turns for number, (turns, _) in cases.items()})
+    records = sorted(format_chats(given, TOOLS, record_bytes).collect())
+    for number, (_, expected) in cases.items():
+        own = [record for record in records if record.conv_id == number]
+        parts = [json.loads(record.json)["messages"] for record in own]
+        assert canonical(sum(parts, [])) == canonical(expected)
+        assert all(record.n_calls == record.n_answered for record in own)
+        middle = [["continued", "to_be_continued"]] * (len(own) - 2)
+        marks = [["to_be_continued"], *middle, ["continued"]] if record_bytes else [[]]
+        assert [record.problems for record in own] == marks
+
+
+def test_a_number_has_one_spelling_or_a_named_problem(spark):
+    spellings = {
+        "1": ["1", "1.0", "1e0", "10E-1", "0.001e+3", "1." + "0" * 50],
+        "-1200": ["-1.2e3", "-1200.00"],
+        "12.5": ["1.25e1", "1250e-2"],
+        "0.0015": ["1.5e-3", "0.00150"],
+        "0": ["-0", "-0.0", "0e99999999999"],
+        "1.0E50": ["1e50", "1" + "0" * 50],
+        '["1e0 \\" 2e1",true,20]': ['["1e0 \\" 2e1", true, 2e1]'],
+        None: ["1e400", "1e-400", "1e99999999999", "123456" * 7, "0." + "123456" * 7],
+    }
+    cases = [(given, spelled) for spelled, forms in spellings.items() for given in forms]
+    logs = {n: answered(call("a", arguments=f"[{given}]")) for n, (given, _) in enumerate(cases)}
+    for row in format_chats(table(spark, logs), TOOLS).collect():
+        given, spelled = cases[row.conv_id]
+        written = f'"arguments":[{spelled}]' if spelled else f'"raw_arguments":"[{given}]"'
+        assert written in row.json and row.problems == ([] if spelled else ["inexact_number"])
+
+
 @pytest.mark.parametrize(
     "schema, good, bad",
     [
