@@ -4,6 +4,9 @@ A logistic classifier gives each block the log-odds of being content, which beco
 the source or to the sink. Blocks that follow each other, or share a parent, are joined by edges
 that are the stronger the closer they are in the element tree. The maximum flow then finds the
 labelling with the least total cost, so a short paragraph follows the article around it.
+
+Only tags and roles such as `nav` and `form` rule a block out. Words in a class, an id or a heading
+are features like any other, so the text of a block and its neighbours can outweigh them.
 """
 
 import math
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.llm.html_blocks import HEADINGS, Block, Element, read_page
+from monthfold.llm.html_blocks import HEADINGS, Block, Element, Suspicion, read_page
 from monthfold.llm.linear import fit_linear, logistic
 from monthfold.llm.min_cut import source_side
 from monthfold.llm.tasks import by_slices, whole_text
@@ -34,10 +37,14 @@ PRIOR_WEIGHTS = {
     "is_main_paragraph": 1.0,
     "link_share_in_main_sentence": 4.0,
     "reads_like_notice": -3.5,
+    "is_slightly_suspect": -1.5,
+    "is_strongly_suspect": -10.0,
 }
-# Log-odds that the markup adds: inside an article, beside one, or in a menu, advert or the like.
+# Log-odds that the markup adds: inside an article, beside one, or in a menu, form or the like.
 _MARKUP_ODDS = {"article": 3.0, "beside": -4.0, "furniture": -30.0, None: 0.0}
 _NEIGHBOUR_COST, _SIBLING_COST = 1.5, 0.75
+# What is left of an edge between a block under strong suspicion and one that is not.
+_ACROSS_SUSPICION = 0.25
 # Capacities are whole numbers, so that the flow is exact.
 _UNITS = 100
 # In the search for the main part, a title counts as this many characters of prose.
@@ -53,10 +60,10 @@ _APPENDIX = re.compile(
 )
 # The line above or below a reader's comment, and how deep in the comment's element it may lie.
 _COMMENT_DEPTH = 3
-_COMMENT_LINE = re.compile(
-    r"reply|antworten|répondre|responder|.{0,60}\b\d+ (?:minute|hour|day|week|month|year)s? ago",
-    re.IGNORECASE,
-)
+_AGE = r"\b\d+ (?:minute|hour|day|week|month|year)s? ago"
+_COMMENT_LINE = re.compile(rf"reply|antworten|répondre|responder|.{{0,60}}{_AGE}", re.IGNORECASE)
+# Those of these headings and lines that an article may have too.
+_ALSO_IN_ARTICLES = re.compile(rf"replies|responses|(?:posted |updated )?{_AGE}", re.IGNORECASE)
 _NOTICE = re.compile(
     r"©|\b(?:cookies|all rights reserved|privacy policy|terms of (?:use|service)|subscribe"
     r"|newsletter|sign (?:in|up)|log in|advertisement|sponsored|leave a (?:comment|reply))\b",
@@ -73,10 +80,13 @@ class Page:
         self._mark_appendices()
         self._mark_threads()
         self._unmark_wrappers()
+        self.suspicions = self._read_suspicions()
         self.markup = self._read_markup()
 
     def features(self) -> list[tuple[float, ...]]:
         """One row per block, in the order of `PRIOR_WEIGHTS`."""
+        main_part = self._main_part()
+        described = zip(self.blocks, main_part, self._body(main_part), self.suspicions)
         return [
             (
                 1.0,
@@ -88,9 +98,11 @@ class Page:
                 in_main_part,
                 in_main_part and block.box.tag == "p",
                 block.link_share * (in_main_part and _is_sentence(block)),
-                len(block.text) < 300 and bool(_NOTICE.search(block.text)),
+                not in_body and bool(_NOTICE.search(block.text)),
+                suspicion == Suspicion.SLIGHT,
+                suspicion == Suspicion.STRONG,
             )
-            for block, in_main_part in zip(self.blocks, self._main_part())
+            for block, in_main_part, in_body, suspicion in described
         ]
 
     def edges(self) -> Iterator[tuple[int, int, int]]:
@@ -108,9 +120,14 @@ class Page:
             round(_UNITS * (math.sumprod(weights, row) + _MARKUP_ODDS[markup]))
             for row, markup in zip(self.features(), self.markup)
         ]
-        # An advert between two paragraphs says nothing about them.
+        # A form between two paragraphs says nothing about them, and a likely advert little.
         apart = [markup == "furniture" for markup in self.markup]
-        edges = [(a, b, cost) for a, b, cost in self.edges() if not (apart[a] or apart[b])]
+        suspect = [suspicion == Suspicion.STRONG for suspicion in self.suspicions]
+        edges = [
+            (a, b, cost if suspect[a] == suspect[b] else round(cost * _ACROSS_SUSPICION))
+            for a, b, cost in self.edges()
+            if not (apart[a] or apart[b])
+        ]
         content = source_side(terminals, edges)
         return " ".join(block.text for block, kept in zip(self.blocks, content) if kept)
 
@@ -126,7 +143,8 @@ class Page:
             region[element] = around if around == "furniture" else marked or around
 
         found = [region[block.element] for block in self.blocks]
-        beside = "beside" if "article" in found else None
+        credible = (kind for kind, doubt in zip(found, self.suspicions) if doubt < Suspicion.STRONG)
+        beside = "beside" if "article" in credible else None
         # Of an article's own header, only the headings belong to its text.
         return [
             ("article" if block.box.tag in HEADINGS else "furniture")
@@ -135,6 +153,25 @@ class Page:
             for block, markup in zip(self.blocks, found)
         ]
 
+    def _read_suspicions(self) -> list[Suspicion]:
+        around = {None: Suspicion.NONE}
+        for element in self._elements:
+            around[element] = max(element.suspicion, around[element.parent])
+        return [around[block.element] for block in self.blocks]
+
+    def _opening(self) -> set[Element]:
+        """The first article or heading outside the furniture, and the elements that hold it."""
+        furniture, opening = set(), set()
+        for element in self._elements:
+            if element.marked in ("furniture", "header") or element.parent in furniture:
+                furniture.add(element)
+            elif element.marked == "article" or element.tag in HEADINGS:
+                while element:
+                    opening.add(element)
+                    element = element.parent
+                break
+        return opening
+
     def _around_title(self) -> set[Element | None]:
         """The elements that hold a title or the page's `main` element."""
         titled = {block.element for block in self.blocks if block.box.tag == "h1"}
@@ -158,16 +195,20 @@ class Page:
         articles = [element for element in self._elements if element.marked == "article"]
         if len(articles) < 2:
             return None
-        own = self._prose_within(lambda part: part.tag == "article" or part.marked == "furniture")
+        own = self._prose_within(lambda part: part.tag == "article" or _is_set_apart(part))
         titled = (one for one in articles if one.tag == "article" and one in self._titled)
         lead = max(titled, key=own.__getitem__, default=None)
         return lead if lead and own[lead] >= _LEAST_ARTICLE_PROSE else None
 
     def _main_part(self) -> list[bool]:
         """For each block, whether it lies with most of the prose, or is the title above that."""
-        held = Counter()
-        for block, markup in zip(self.blocks, self.markup):
-            if markup in ("article", None):
+        held, described = Counter(), zip(self.blocks, self.markup, self.suspicions)
+        eligible = [(block, doubt) for block, kind, doubt in described if kind in ("article", None)]
+        # Slightly suspect blocks count only on a page that would have no article without them.
+        clear = sum(_prose(block) for block, doubt in eligible if not doubt)
+        tolerated = Suspicion.NONE if clear >= _LEAST_ARTICLE_PROSE else Suspicion.SLIGHT
+        for block, doubt in eligible:
+            if doubt <= tolerated:
                 is_title = block.box.tag == "h1" and not block.link_share
                 weight = _prose(block) + _TITLE_PROSE * is_title
                 # Text that lies loose in a layout element makes that element a container too.
@@ -196,30 +237,39 @@ class Page:
                 break
         return found
 
+    def _body(self, main_part: list[bool]) -> list[bool]:
+        """The main part, but for any bare `div`s before and after its paragraphs."""
+        tags = {n: block.box.tag for n, block in enumerate(self.blocks) if main_part[n]}
+        if "p" not in tags.values():
+            return main_part
+        written = [number for number, tag in tags.items() if tag != "div"]
+        return [inside and written[0] <= n <= written[-1] for n, inside in enumerate(main_part)]
+
     def _mark_appendices(self) -> None:
-        """Mark as furniture what follows, within its parent, a heading such as "12 comments"."""
+        """Cast suspicion on what follows, within its parent, a heading such as "12 comments"."""
         titles = (block for block in self.blocks if block.box.tag in HEADINGS)
-        headings = {block.box for block in titles if _APPENDIX.fullmatch(block.text)}
+        headings = {one.box: _suggests(one) for one in titles if _APPENDIX.fullmatch(one.text)}
         opened_by = {}
         for element in self._elements if headings else ():
             # Only a heading of the same or a higher rank ends an appendix.
-            if element.tag in HEADINGS and element.tag <= (opened_by.get(element.parent) or "h6"):
+            opener = opened_by.get(element.parent)
+            if element.tag in HEADINGS and (not opener or element.tag <= opener.tag):
                 opens = element in headings and element.tag != "h1"
-                opened_by[element.parent] = element.tag if opens else None
-            if opened_by.get(element.parent):
-                element.marked = "furniture"
+                opener = opened_by[element.parent] = element if opens else None
+            if opener:
+                element.suspicion = max(element.suspicion, headings[opener])
 
     def _mark_threads(self) -> None:
-        """Mark as furniture the siblings that have a line such as "Reply" in the same place."""
+        """Cast suspicion on the siblings that have a line such as "Reply" in the same place."""
         if not (lines := [block for block in self.blocks if _COMMENT_LINE.fullmatch(block.text)]):
             return
         # Where that line is a link, it gives away a lone comment too, if most prose is elsewhere.
         prose = self._prose_within(lambda part: False)
         for box in {line.box for line in lines if line.link_share == 1} - self._titled:
             if 2 * prose[box] < prose[None]:
-                box.marked = "furniture"
+                box.suspicion = Suspicion.STRONG
 
-        waiting = [(line.box, ()) for line in lines]
+        waiting = [(line.box, (_suggests(line),)) for line in lines]
         for _ in range(_COMMENT_DEPTH):
             series = defaultdict(set)
             for entry, below in waiting:
@@ -229,22 +279,23 @@ class Page:
             for (parent, place), entries in series.items():
                 if len(entries) > 1 and place[0] in ("article", "div", "li"):
                     for entry in entries:
-                        entry.marked = "furniture"
+                        entry.suspicion = max(entry.suspicion, place[-1])
                 else:
                     waiting.append((parent, place))
 
     def _unmark_wrappers(self) -> None:
-        """A form or a sidebar layout that holds the title and most of the prose wraps the page."""
-        marked = {part for part in self._elements if part.marked in ("furniture", "header")}
-        if not (suspects := marked & self._titled):
+        """A form or a sidebar layout with the opening and most of the prose wraps the page."""
+        marked = {part for part in self._elements if part.suspicion or _is_set_apart(part)}
+        if not (suspects := marked & (self._titled | self._opening())):
             return
         whole = self._prose_within(lambda part: False)
         # Long comments must not outweigh the wrapped article.
         free = self._prose_within((marked - suspects).__contains__)
         for part in suspects:
-            is_layout = part.marked == "furniture" and free[part] >= _LEAST_ARTICLE_PROSE
+            is_layout = part.marked != "header" and free[part] >= _LEAST_ARTICLE_PROSE
             if whole[part] > 0.8 * whole[None] or (is_layout and free[part] > 0.8 * free[None]):
-                part.marked = "article" if part.tag == "article" else None
+                part.marked = "article" if "article" in (part.tag, part.marked) else None
+                part.suspicion = Suspicion.NONE
 
 
 def train_block_classifier(
@@ -260,8 +311,8 @@ def train_block_classifier(
         rows = [
             [
                 [float(markup == "article"), *map(float, row)]
-                for row, markup in zip(page.features(), page.markup)
-                if markup
+                for row, markup, suspicion in zip(page.features(), page.markup, page.suspicions)
+                if markup and not (markup == "article" and suspicion)
             ]
             for page in map(Page, numpy_of(html))
         ]
@@ -296,6 +347,14 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = PRIOR_WEI
     return pages.withColumn("text", main_text(whole_text("html")))
 
 
+def _suggests(line: Block) -> Suspicion:
+    return Suspicion.SLIGHT if _ALSO_IN_ARTICLES.fullmatch(line.text) else Suspicion.STRONG
+
+
+def _is_set_apart(part: Element) -> bool:
+    return part.marked in ("furniture", "header") or part.suspicion == Suspicion.STRONG
+
+
 def _is_sentence(block: Block) -> bool:
     return block.box.tag == "p" and block.link_share < 1 and block.text[-1] in _SENTENCE_ENDS
 

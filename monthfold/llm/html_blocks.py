@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -26,29 +27,51 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Tags, roles, and words in a class or id, by which authors mark what is not the article.
+# Tags and roles by which authors mark what is not the article.
 _FURNITURE_TAGS = {*"aside dialog footer form header menu nav".split()}
+_FURNITURE_ROLES = {
+    *"alertdialog banner complementary contentinfo dialog menu menubar navigation toolbar".split()
+}
+# Words in a class or id that suggest boilerplate, and words that only tell a part's shape or place.
 _ADVERT_WORDS = {*"ad ads adsbygoogle advert advertisement advertising adverts".split()}
-_FURNITURE_WORDS = _ADVERT_WORDS | {
-    *"alertdialog banner breadcrumb breadcrumbs comment commentlist comments consent".split(),
-    *"complementary contentinfo cookie cookies copyright dialog disqus footer gdpr".split(),
-    *"masthead menu menubar modal nav navbar navigation newsletter notice pager pagination".split(),
-    *"popup promo recommended related replies reply respond share sharing sidebar signup".split(),
-    *"social sponsor sponsored subscribe toolbar topbar widget".split(),
+_JARGON = {
+    *"ad ads adsbygoogle advert breadcrumb breadcrumbs comment commentlist comments disqus".split(),
+    *"footer masthead menubar modal nav navbar pagination popup sidebar signup toolbar".split(),
+    *"topbar widget".split(),
+}
+_EVERYDAY_WORDS = (_ADVERT_WORDS - _JARGON) | {
+    *"banner consent cookie cookies copyright dialog gdpr menu navigation newsletter notice".split(),
+    *"pager promo recommended related replies reply respond share sharing social sponsor".split(),
+    *"sponsored subscribe".split(),
+}
+_LAYOUT_WORDS = {
+    *"alert area article articles bar block bottom box btn button buttons card container".split(),
+    *"content cta entry form icons info inline inner item items js law left link links list".split(),
+    *"main media message mobile news overlay page panel policy post posts primary right".split(),
+    *"section site stories text tools top wrap wrapper".split(),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number this long; no character has one.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
+class Suspicion(IntEnum):
+    """How strongly mere words, in a name or a heading, suggest that a part is boilerplate."""
+
+    NONE = 0
+    SLIGHT = 1
+    STRONG = 2
+
+
 @dataclass(eq=False, slots=True)
 class Element:
-    """`marked` is "article", "header", "furniture" or None, by the element's own markup."""
+    """`marked` is "article", "header", "furniture" or None, by the element's own tag and role."""
 
     tag: str
     parent: "Element | None" = None
     classes: str = ""
     marked: str | None = None
+    suspicion: Suspicion = Suspicion.NONE
     unseen: bool = False
     in_link: bool = False
     depth: int = 0
@@ -107,7 +130,8 @@ class _Reader(HTMLParser):
             tag,
             parent,
             classes,
-            _marking(tag, *map(given.get, ("class", "id", "role", "itemprop"))),
+            _marking(tag, given.get("role"), given.get("itemprop")),
+            _suspicion(tag, classes, given.get("id")),
             parent.unseen or hidden or inline_advert or tag in _UNSEEN,
             parent.in_link or (tag == "a" and "href" in given),
             depth,
@@ -160,20 +184,33 @@ class _Reader(HTMLParser):
         self._shallowest = min(self._shallowest, depth - 1)
 
 
-@lru_cache(maxsize=10_000)
-def _marking(tag: str, classes: str, identifier: str, role: str, item: str) -> str | None:
+def _marking(tag: str, role: str | None, item: str | None) -> str | None:
     if tag in ("html", "body"):
         return None
-    # The id of a heading is an anchor that repeats its text.
-    identifier = None if tag in HEADINGS else identifier
-    words = _words(f"{classes or ''} {identifier or ''} {role or ''}")
     if tag == "main" or role == "main" or item == "articleBody":
         return "article"
-    if words & _FURNITURE_WORDS:
+    if role in _FURNITURE_ROLES:
         return "furniture"
-    if tag == "header" or ("header" in words and not words & {"article", "entry", "post", "story"}):
-        return "header"
-    return "article" if tag == "article" else "furniture" if tag in _FURNITURE_TAGS else None
+    return tag if tag in ("article", "header") else "furniture" if tag in _FURNITURE_TAGS else None
+
+
+@lru_cache(maxsize=10_000)
+def _suspicion(tag: str, classes: str, identifier: str | None) -> Suspicion:
+    """Strong for a name such as social-links, but slight for one such as social-impact."""
+
+    def of_name(name: str) -> Suspicion:
+        words = _words(name)
+        # The header of a site is boilerplate, but not that of its article.
+        heads_site = set() if words & {"article", "entry", "post", "story"} else {"header"}
+        if not (telling := words & (_JARGON | _EVERYDAY_WORDS | heads_site)):
+            return Suspicion.NONE
+        says_no_more = words <= telling | _LAYOUT_WORDS
+        return Suspicion.STRONG if says_no_more or words & _JARGON else Suspicion.SLIGHT
+
+    if tag in ("html", "body", "main"):
+        return Suspicion.NONE
+    # The id of a heading is an anchor that repeats its text.
+    return max(map(of_name, [*classes.split(), "" if tag in HEADINGS else identifier or ""]))
 
 
 @lru_cache(maxsize=10_000)

@@ -1,4 +1,5 @@
 import html
+import math
 import random
 import re
 from itertools import combinations, product
@@ -61,6 +62,16 @@ LAYOUTS = {
     "wrapper and long comments": f'<form><div>{STORY}</div></form><div id="comments">{NOISE * 9}',
     "misleading class": f'<article class="comments-open">{STORY}</article><aside>{NOISE * 9}',
     "anchors": "<article>" + STORY.replace("<h2>", '<h2 id="social-history">') + "</article>",
+    "section named like furniture": f"<article><h1>Big news</h1><p>{ONE}<p>Short.</p>"
+    f'<section id="social-impact"><h2>More</h2><p>{TWO}</section></article>',
+    "article named like furniture": f'<nav>{LINKS}</nav><article class="post recipe-cookies">'
+    f"{STORY.replace('h1', 'h2')}</article>",
+    "no title in a layout": '<header><h1>Site</h1></header><div class="layout sidebar-left">'
+    f"<article>{STORY.replace('h1', 'h2')}</article><div class=sidebar><p>{NOISE}</div></div>",
+    "comments as the only articles": f'<div>{STORY}</div><div class="comment-thread">'
+    + f"<article><p>{NOISE}</p></article>" * 30
+    + "</div>",
+    "roles": f'<div>{STORY}<div role="complementary"><p>{NOISE}</div></div>',
     "advert in a paragraph": STORY.replace("Short.", 'Short.<span class="ad"> Buy now.</span>'),
 }
 
@@ -112,6 +123,35 @@ def test_a_dated_article_is_not_taken_for_one_of_its_comments(comments):
     assert main_text(page) == f"Big news Posted 2 days ago {ONE} {TWO}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<h2>Responses</h2><p>{NOISE}</p>",
+        "<ol><li>Bake the cookies for ten minutes</li><li>Let the cookies cool</li></ol>",
+        f'<div class="market-share"><p>{NOISE}</p></div>',
+        f'<div class="entry"><div>5 minutes ago</div><p>{NOISE}</p></div>' * 3,
+    ],
+    ids=["heading", "recipe", "class", "live entries"],
+)
+def test_words_that_boilerplate_uses_too_cost_an_article_nothing(tag, part, trained):
+    words = " ".join(re.sub("<[^>]+>", " ", part).split())
+    for before, text in ((STORY, TEXT), ("<h1>Big news</h1>", "Big news")):
+        page = f"<div>{LINKS}</div><{tag}>{before}{part}</{tag}>"
+        assert main_text(page) == main_text(page, trained) == f"{text} {words}"
+
+
+def test_neighbours_rescue_a_block_with_a_suspicious_class():
+    figure = '<div class="share-price">Up by 4</div>'
+    page, weights = Page(f"<div><p>{ONE}</p>{figure}<p>{TWO}</p></div>"), [*PRIOR_WEIGHTS.values()]
+    assert math.sumprod(weights, page.features()[1]) < 0
+    assert page.main_text(weights) == f"{ONE} Up by 4 {TWO}"
+
+
+def test_of_equally_cheap_labellings_the_one_that_keeps_least_wins():
+    assert source_side([0, 5, -2], [(1, 2, 2)]) == [False, True, False]
+
+
 def test_a_banner_with_a_title_is_no_wrapper():
     page = f'<div class="banner"><h1>Site</h1><p>All the news.</div><footer>{NOISE}</footer>'
     assert main_text(page) == ""
