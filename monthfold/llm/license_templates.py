@@ -13,6 +13,10 @@ _NAMES = {
         "CC BY-NC 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
     "CC-BY-NC-SA-4.0": [
         "CC BY-NC-SA 4.0",
         "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
@@ -36,6 +40,16 @@ _NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 _NOTICES = ["{}", "Licensed under {}.", "Released under {}.", "This work is licensed under {}."]
+# The usual header that points to a licence file, and the licences that it commonly names.
+_POINTER = """This source code is licensed under {} found in the LICENSE file in the root directory
+of this source tree."""
+_POINTED_TO = ["Apache-2.0", "BSD-3-Clause", "MIT"]
+
+# Words that name a licence or a variant of one, known here or not.
+NAMING_WORDS = """
+    affero agpl agplv3 apache artistic bsd busl cc cc0 cddl eclipse epl eupl gfdl gpl gplv2 gplv3
+    isc lesser lgpl lgplv3 mit mozilla mpl nc nd noderivatives noderivs noncommercial sa sharealike
+    sspl unlicense zlib""".split()
 
 # The licences' own texts and standard headers. The first paragraph of each is its grant.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -125,7 +139,9 @@ def standard_templates() -> list[tuple[str, str]]:
     templates = {(PROPRIETARY, "All rights reserved.")}
     for name, text in TEXTS.items():
         templates |= {(name, text), (name, text.split("\n\n")[0])}
+    templates |= {(name, _POINTER.format(_NAMES[name][-1])) for name in _POINTED_TO}
     for name, titles in _NAMES.items():
+        templates.add((name, f"License: {name}"))
         # The current identifiers of the GNU licences say whether later versions apply.
         endings = ["", "-only", "-or-later"] if "GPL" in name else [""]
         templates |= {(name, f"SPDX-License-Identifier: {name}{ending}") for ending in endings}

@@ -4,6 +4,10 @@ Passages are matched to templates by the cosine of sparse TF-IDF vectors over wo
 computed as a join on terms. Only a passage with too few of the templates' terms to reach the
 threshold is spared the join, and a header that a million files share is matched once. Inheritance
 is a join of each distinct directory's ancestors to the licensed directories.
+
+A wrong licence is worse than none, and one word can change a licence without moving the cosine. So
+a passage is compared only with the templates that have the same licence names, versions and
+negations, and a declaration that matches none of them is reported as unrecognised.
 """
 
 import math
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_rows
-from monthfold.llm.license_templates import PROPRIETARY, standard_templates
+from monthfold.llm.license_templates import NAMING_WORDS, PROPRIETARY, standard_templates
 from monthfold.llm.tasks import settle, whole_text
 from monthfold.operators.skew import join_skewed
 from monthfold.operators.statements import holds
@@ -27,6 +31,21 @@ _LICENSE_FILE = (
 _COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*copyright +(\(c\)|©|\d{4})[^\n]{0,120}?(\.(?=\s)|$)"
 # What lies between comment blocks, between paragraphs, and between lines or sentences.
 _BREAKS = [r"\n[ \t\r]*\n", r"\n[^\p{L}\p{N}\n]*\n", r"\n|(?<=[.!?]) +(?=\p{Lu})"]
+# Phrases that declare some licence, whichever it is.
+_DECLARATION = (
+    r"(?im)licen[sc](ed\s+under|e-identifier:)|^[^\p{L}\n]{0,20}licen[sc]e: *\S"
+    r"|(released|distributed) under [^.\n]{0,80}licen[sc]e"
+)
+# What must agree between a passage and a template, within their words joined by spaces.
+_DECISIVE = (
+    r"(?<=spdx license identifier ).+|\b(?:library(?= general)|(?<=version |v )\d[\d.]*|\d+\.\d+"
+    r"|\d(?= clause)|(?:not|never|no longer)(?= (?:\w+ )?(?:licensed|released|distributed) under)"
+    rf"|{'|'.join(NAMING_WORDS)})\b"
+)
+# A licence file discusses other licences, so beyond its title only so close a passage counts.
+_QUOTED = 0.9
+# Two licences whose evidence is in this ratio or nearer cannot be told apart.
+_NEAR_TIE = 0.97
 _RESULT = ["doc_id", "repo", "path", "license", "origin", "license_path", "similarity"]
 
 
@@ -38,13 +57,16 @@ def scan_licenses(
     `origin` is "declared" if a passage anywhere in the text has a `similarity` of at least
     `threshold` to a template; of several, the one with most evidence counts, and a bare reservation
     of rights least. Otherwise it is "inherited" from the nearest licence file in or above the
-    file's directory, `license_path`, or "none". A licence file that matches nothing declares
-    NOASSERTION, which shields its directory from the licences above. Of two in one directory, a
-    recognised one comes first, and then the first by path.
+    file's directory, `license_path`, or "none". Of two licence files in one directory, a recognised
+    one comes first, and then the first by path.
+
+    A licence file is judged by its whole text, its title and what it quotes almost word for word.
+    If that matches nothing it declares NOASSERTION, which shields its directory from the licences
+    above. So does any file with an unknown declaration, or with a near tie between two licences.
 
     A null text is empty, and a row without a repo or path neither inherits nor passes on. Repeated
-    rows stay, and other columns are ignored. Templates that tie are told apart by name. A text of
-    any length is read whole, and an empty table gives no rows.
+    rows stay, and other columns are ignored. A text of any length is read whole, and an empty table
+    gives no rows.
     """
     parts = F.filter(F.split("path", "/"), lambda part: ~part.isin("", "."))
     located = files.select(
@@ -57,24 +79,26 @@ def scan_licenses(
     terms = _term_frequencies(_wordings(files.sparkSession, templates))
     vocabulary = sorted({row.term for row in terms.collect()})
     passages = _passages(F.col("text"), F.col("governs"), vocabulary, threshold)
-    number = F.monotonically_increasing_id()
-    scanned = settle(located.withColumns({"passages": passages, "file": number}).drop("text"))
-
-    uses = scanned.select("file", F.explode("passages").alias("text"))
-    uses = uses.withColumn("key", F.unhex(F.md5("text")))
+    found = {
+        "file": F.monotonically_increasing_id(),
+        "passages": passages,
+        "declares": F.col("text").rlike(_DECLARATION),
+    }
+    scanned = settle(located.withColumns(found).drop("text"))
+
+    uses = scanned.select("file", F.inline("passages")).withColumn("key", F.unhex(F.md5("text")))
     distinct = uses.select("key", "text").distinct()
     matches = settle(match_passages(distinct, templates, threshold))
-    strength = F.struct(F.col("license") != PROPRIETARY, "evidence", "similarity", "license")
-    declared = (
-        join_skewed(uses.select("file", "key"), matches, ["key"])
-        .groupBy("file")
-        .agg(F.max(strength).alias("best"))
-    )
-    unrecognised = F.when(F.col("governs"), F.lit(UNRECOGNISED))
+    matched = join_skewed(uses.drop("text"), matches, ["key"])
+    declared = _strongest(matched.where(F.col("similarity") >= F.col("needed")), "file")
+    # A bare reservation of rights does not explain a declaration.
+    unexplained = F.col("declares") & ~holds(F.col("license") != PROPRIETARY)
+    unrecognised = unexplained | (F.col("governs") & F.isnull("license"))
     judged = settle(
         scanned.join(declared, "file", "left").select(
-            *("doc_id", "repo", "path", "directory", "governs", "best.similarity"),
-            F.coalesce("best.license", unrecognised).alias("license"),
+            *("doc_id", "repo", "path", "directory", "governs"),
+            F.when(~unrecognised, F.col("similarity")).alias("similarity"),
+            F.when(unrecognised, UNRECOGNISED).otherwise(F.col("license")).alias("license"),
         )
     )
 
@@ -93,7 +117,8 @@ def match_passages(
 
     A term weighs (1 + ln count) * ln(1 + templates / templates that have it), and a term that none
     has weighs as if one did. The evidence is the length of the template's vector times the cubed
-    similarity, so a long wording outweighs a short one unless it fits loosely.
+    similarity, so a long wording outweighs a short one unless it fits loosely. A text that fits two
+    licences equally well gets NOASSERTION.
     """
     wordings = _wordings(passages.sparkSession, templates)
 
@@ -122,10 +147,46 @@ def match_passages(
     )
     cosine = F.round(F.col("product") / F.col("length") / F.col("norm"), 6)
     near = products.join(lengths, "key").withColumn("similarity", cosine)
-    evidence = F.round(F.col("similarity") ** 3 * F.col("norm"), 6).alias("evidence")
-    best = F.max(F.struct("similarity", evidence, "license")).alias("best")
-    matched = near.where(F.col("similarity") >= threshold)
-    return matched.groupBy("key").agg(best).select("key", "best.*")
+    expected = wordings.select(F.col("key").alias("template"), _decisive("text"))
+    matched = (
+        near.where(F.col("similarity") >= threshold)
+        .join(passages.select("key", _decisive("text")), "key")
+        .join(F.broadcast(expected), ["template", "decisive"])
+    )
+    evidence = F.round(F.col("similarity") ** 3 * F.col("norm"), 6)
+    fit = F.struct("similarity", evidence.alias("evidence"))
+    return _unless_tied(matched, "key", fit, lambda best, second: second == best)
+
+
+def _decisive(text: str) -> Column:
+    """The licence names, versions and negations of a text, and all of an SPDX expression."""
+    found = F.regexp_extract_all(F.array_join(_words(F.col(text)), " "), F.lit(_DECISIVE), 0)
+    alike = F.transform(found, lambda word: F.regexp_replace(word, r"\.0$", ""))
+    return F.array_sort(F.array_distinct(alike)).alias("decisive")
+
+
+def _strongest(matches: DataFrame, key: str) -> DataFrame:
+    """For each key, the licence with most evidence; a bare reservation of rights has least."""
+
+    def near_tie(best: Column, second: Column) -> Column:
+        return second["grants"] & (second["evidence"] >= _NEAR_TIE * best["evidence"])
+
+    strength = F.struct((F.col("license") != PROPRIETARY).alias("grants"), "evidence", "similarity")
+    return _unless_tied(matches, key, strength, near_tie)
+
+
+def _unless_tied(
+    matches: DataFrame, key: str, merit: Column, tied: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Each key's `license` with the highest `merit`, and its fields; NOASSERTION after a tie."""
+    # The templates bound the number of licences in a list.
+    ranked = F.sort_array(F.collect_list(F.struct("merit", "license")), asc=False).alias("ranked")
+    licences = matches.groupBy(key, "license").agg(F.max(merit).alias("merit"))
+    lists = licences.groupBy(key).agg(ranked)
+    best, second = F.get("ranked", 0), F.get("ranked", 1)
+    name = F.when(tied(best["merit"], second["merit"]), UNRECOGNISED).otherwise(best["license"])
+    chosen = lists.select(key, name.alias("license"), best["merit"].alias("merit"))
+    return chosen.select(key, "license", "merit.*")
 
 
 def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -133,8 +194,14 @@ def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Data
     return literal_rows(spark, listed, "key int, license string, text string")
 
 
-def _passages(text: Column, whole: Column, vocabulary: list[str], threshold: float) -> Column:
-    """The blocks, paragraphs and sentences that may match a template, and maybe the whole text."""
+def _passages(text: Column, governs: Column, vocabulary: list[str], threshold: float) -> Column:
+    """The blocks, paragraphs and sentences that may match, each with the similarity `needed`.
+
+    A text that `governs` a directory is also a passage as a whole, and so is its title.
+    """
+
+    def needing(needed: Column, pieces: Column) -> Column:
+        return F.transform(pieces, lambda one: F.struct(one.alias("text"), needed.alias("needed")))
 
     def wording(piece: Column) -> Column:
         return F.regexp_replace(piece, _COPYRIGHT_LINE, "")
@@ -143,8 +210,12 @@ def _passages(text: Column, whole: Column, vocabulary: list[str], threshold: flo
         return _given(_words(piece), lambda words: _may_reach(words, vocabulary, threshold))
 
     pieces = F.array_distinct(F.concat(*(F.split(text, gap) for gap in _BREAKS)))
-    entire = F.array_compact(F.array(F.when(whole, wording(text))))
-    return F.array_union(entire, F.filter(F.transform(pieces, wording), may_match))
+    # A title ends with its paragraph, or before the date of the version.
+    title = F.regexp_extract(wording(text), r"(?s)\p{L}.*?(?=\n\s*\n|, [\w ]{0,15}\d{4}|\z)", 0)
+    leading = F.when(governs, F.array(wording(text), title)).otherwise(F.array())
+    close = F.greatest(F.when(governs, _QUOTED), F.lit(float(threshold)))
+    inner = F.filter(F.transform(pieces, wording), may_match)
+    return F.concat(needing(F.lit(float(threshold)), leading), needing(close, inner))
 
 
 def _may_reach(words: Column, vocabulary: list[str], threshold: float) -> Column:

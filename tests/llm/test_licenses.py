@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 from textwrap import indent
 
 import pytest
@@ -27,7 +28,20 @@ NOTICES = {
     "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
     "Copyright (c) 2021 Example Ltd. All rights reserved.": PROPRIETARY,
     "All rights reserved.\nReleased under the ISC License.": "ISC",
-    "Licensed under the Example Corporate Terms.": None,
+    "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+    "International License.": "CC-BY-NC-ND-4.0",
+    "License: MIT": "MIT",
+    "\n# This source code is licensed under the MIT license found in the\n"
+    "# LICENSE file in the root directory of this source tree.\n": "MIT",
+    "Licensed under the Example Corporate Terms.": UNRECOGNISED,
+    "Licensed under CC BY-NC 3.0.": UNRECOGNISED,
+    "Licensed under the Apache License, Version 1.1.": UNRECOGNISED,
+    "This work is not licensed under the MIT License.": UNRECOGNISED,
+    "All rights reserved.\nSPDX-License-Identifier: BUSL-1.1": UNRECOGNISED,
+    "SPDX-License-Identifier: MIT OR Apache-2.0": UNRECOGNISED,
+    "SPDX-License-Identifier: MIT AND LicenseRef-Example": UNRECOGNISED,
+    "The valve is released under pressure.": None,
     "You need a driving licence for that.": None,
 }
 
@@ -94,6 +108,7 @@ def test_a_file_inherits_from_the_nearest_licence_file_of_its_repository(spark,
         ("a", "./src//deep/er/x.py", None, "MIT", "LICENSE"),
         ("a", "src/license_check.py", "", "MIT", "LICENSE"),
         ("a", "src/own.py", TEXTS["MPL-2.0"], "MPL-2.0", "src/own.py"),
+        ("a", "src/b.py", "# SPDX-License-Identifier: BUSL-1.1", UNRECOGNISED, "src/b.py"),
         ("a", "lib/COPYING.txt", TEXTS["GPL-3.0"], "GPL-3.0", "lib/COPYING.txt"),
         ("a", "lib/LICENSE", "Ask us.", UNRECOGNISED, "lib/LICENSE"),
         ("a", "lib/sub/y.c", prose(1), "GPL-3.0", "lib/COPYING.txt"),
@@ -117,5 +132,26 @@ def test_a_file_inherits_from_the_nearest_licence_file_of_its_repository(spark,
     )
 
 
+def test_full_public_texts_get_their_own_licence_or_none(spark):
+    folder = Path("/usr/share/common-licenses")
+    known = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "CC0-1.0": "CC0-1.0"}
+    known |= {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1"}
+    known |= {"LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    unknown = dict.fromkeys(["Artistic", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"], UNRECOGNISED)
+    expected = {file: name for file, name in (known | unknown).items() if (folder / file).exists()}
+    if not expected:
+        pytest.skip("this system keeps no copies of the common licences")
+    given = frame(spark, FILES, [(0, f, "LICENSE", (folder / f).read_text()) for f in expected])
+    assert dict(scan_licenses(given).select("repo", "license").collect()) == expected
+
+
+def test_licences_that_tie_in_a_passage_or_in_a_file_are_not_guessed_between(spark):
+    templates = [("A", "red green"), ("B", "red green"), ("C", "blue pink"), ("D", "grey teal")]
+    texts = ["red green", "blue pink\ngrey teal", "blue pink"]
+    given = frame(spark, FILES, [(n, "r", f"{n}.py", text) for n, text in enumerate(texts)])
+    found = scan_licenses(given, templates).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [UNRECOGNISED, UNRECOGNISED, "C"]
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(frame(spark, FILES, [])).collect() == []
