@@ -8,9 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from monthfold.llm import bpe, chat, extraction, licenses, packing, quality, toxicity
+from monthfold.llm.clustering import cluster_vectors
 from monthfold.llm.embedding_dedup import embedding_classes
 from monthfold.llm.jaccard_join import drop_near_duplicates
 from monthfold.llm.lm_scoring import score_documents
+from monthfold.llm.neighbours import search_neighbours
+from monthfold.llm.prefix_trie import prefix_trie
 from monthfold.session import build_session
 from monthfold.sources.scratch import scratch_scope
 
@@ -21,6 +24,9 @@ _COMMANDS = {
     "toxicity": ("drop toxic documents, learning from labels on some of them", "--labels"),
     "dedup": ("keep one document of each class of near copies", None),
     "dedup-vectors": ("give each vector its class of near copies", None),
+    "neighbours": ("find each query's 20 vectors with the largest inner product", "--queries"),
+    "cluster": ("assign each vector of 64 components to one of 16 centroids", None),
+    "trie": ("list the openings that conversations share, and what sharing saves", None),
     "licenses": ("give each file the licence that it declares or inherits", None),
     "score": ("score each document against the trigrams of all others", None),
     "chats": ("write conversations as canonical JSON", "--tools"),
@@ -29,6 +35,7 @@ _COMMANDS = {
 }
 _OPTIONS = {
     "--labels": "Parquet table of doc_id and toxic",
+    "--queries": "Parquet table of vec_id and embedding",
     "--tools": "local JSON file that maps each tool's name to the schema of its arguments",
     "--tokenizer": "local file of a byte-level BPE tokenizer",
 }
@@ -54,6 +61,12 @@ def _result(rows: DataFrame, args: Namespace) -> DataFrame:
             return drop_near_duplicates(rows)
         case "dedup-vectors":
             return embedding_classes(rows)
+        case "neighbours":
+            return search_neighbours(rows, rows.sparkSession.read.parquet(args.queries)).neighbours
+        case "cluster":
+            return cluster_vectors(rows).members
+        case "trie":
+            return prefix_trie(rows)
         case "licenses":
             return licenses.scan_licenses(rows)
         case "score":
