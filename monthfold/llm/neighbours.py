@@ -27,6 +27,7 @@ from monthfold.operators.skew import join_skewed
 _PAIRS = "probe bigint, id bigint, score double"
 _NO_PAIRS = pa.schema({"probe": pa.int64(), "id": pa.int64(), "score": pa.float64()}).empty_table()
 _SCORES_AT_A_TIME = 1_000_000
+_FEWEST_BLOCK_ROWS = 256
 
 
 class Search(NamedTuple):
@@ -45,7 +46,7 @@ def search_neighbours(
     window: int | None = None,
     curves: int = 8,
     sample_rows: int = 256,
-    block_rows: int = 2048,
+    tile_rows: int = 16_384,
     seed: int = 0,
 ) -> Search:
     """For each query, the `k` vectors found to have the largest inner product with it.
@@ -56,13 +57,13 @@ def search_neighbours(
 
     The grids are fitted to `sample_rows` vectors. Unless a `window` is given, it is set so that as
     many queries find the share `recall` of their true neighbours. Every row is indexed, and neither
-    `block_rows`, the most rows or queries that meet at once, nor the partitioning changes a result.
+    `tile_rows`, the most rows or queries that meet at once, nor the partitioning changes a result.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or
     non-finite component. Only vectors of one length are compared. Rows that repeat an id count
     once, with the vector that sorts first. If either table is empty there are no rows.
     """
-    if min(k, curves, sample_rows, block_rows) < 1 or not 0 < recall <= 1:
+    if min(k, curves, sample_rows, tile_rows) < 1 or not 0 < recall <= 1:
         raise ValueError("the counts must be positive, and the recall above 0 and at most 1")
     ship_package(vectors.sparkSession)
     # Equal queries are searched once, as a probe. It finds one more than k, for the query's own id.
@@ -81,7 +82,7 @@ def search_neighbours(
         truth = _best_of_all(rows, _sample(probes, sample_rows, seed), wanted)
         window = _window_for(recall, truth, places)
     window = max(min(window, size), wanted)
-    found = _best_in_windows(rows, probes, places, wanted, window, size, block_rows)
+    found = _best_in_windows(rows, probes, places, wanted, window, size, tile_rows)
     return Search(_ranked(askers, probes, found, k), window)
 
 
@@ -167,38 +168,34 @@ def _best_in_windows(
     wanted: int,
     window: int,
     size: int,
-    block_rows: int,
+    tile_rows: int,
 ) -> DataFrame:
-    """Rerank in tiles: a `block` of consecutive rows meets a `party` of consecutive probes."""
+    """Rerank in tiles: a `block` of consecutive rows meets a `party` of consecutive probes.
 
-    def run_of(place: Column) -> Column:
-        return F.call_function("div", place - 1, F.lit(block_rows))
+    A block is no shorter than a window that fits a tile, so a probe visits three on each curve.
+    """
+    block_rows = min(max(window, _FEWEST_BLOCK_ROWS), tile_rows)
+
+    def run_of(place: Column, length: int = block_rows) -> Column:
+        return F.call_function("div", place - 1, F.lit(length))
 
-    place = F.col("place")
+    place, block = F.col("place"), ["curve", "block"]
     first, last = F.greatest(place - window + 1, F.lit(1)), F.least(place + window, F.lit(size))
-    visits = {
-        "party": run_of(F.col("turn")),
-        "block": F.explode(F.sequence(run_of(first), run_of(last))),
-    }
-    parties = (
+    visits = (
         places.where("is_probe")
-        .withColumns(visits)
-        .groupBy("curve", "block")
-        .agg(F.min("party").alias("first"), F.max("party").alias("last"))
-    )
-    placed = places.where("is_probe").withColumns(visits).unionByName(
-        places.where(~F.col("is_probe"))
-        .withColumn("block", run_of(place))
-        .join(parties, ["curve", "block"])
-        .withColumn("party", F.explode(F.sequence("first", "last")))
-        .drop("first", "last")
+        .withColumn("party", run_of(F.col("turn"), tile_rows))
+        .withColumn("block", F.explode(F.sequence(run_of(first), run_of(last))))
     )
+    parties = F.sequence(F.min("party"), F.max("party")).alias("party")
+    visited = settle(visits.groupBy(block).agg(parties))
+    members = places.where(~F.col("is_probe")).withColumn("block", run_of(place))
+    hosts = join_skewed(members, visited, block).withColumn("party", F.explode("party"))
 
     def rerank(tile: pa.Table) -> pa.Table:
         asks = numpy_of(tile["is_probe"])
         return _best(tile.filter(asks), tile.filter(~asks), wanted, window)
 
-    tiles = placed.drop("turn").join(_both(rows, probes), ["id", "is_probe"])
+    tiles = visits.unionByName(hosts).drop("turn").join(_both(rows, probes), ["id", "is_probe"])
     return _merged(tiles.groupBy("curve", "block", "party").applyInArrow(rerank, _PAIRS), wanted)
 
 
