@@ -21,10 +21,14 @@ _SIGHTINGS = 50
 _PIECES_PER_PARTITION = 4
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which starts from the files' sizes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the files' sizes, allows a broadcast."""
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= BROADCAST_BYTES.of(rows.sparkSession)
+    """Whether the estimated size allows a broadcast."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -90,8 +94,8 @@ def join_skewed(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def gathered(rows: DataFrame, period: str) -> DataFrame:
-    """Prepare rows of many periods for a write that is partitioned by period.
+def gathered(rows: DataFrame, period: Column | str) -> DataFrame:
+    """Prepare rows of many periods, or buckets, for a write that is partitioned by them.
 
     Every task would write a small file for every period. On a large cluster it is worth a shuffle
     to avoid that; adaptive execution splits each period into as many tasks as its size needs.

@@ -19,12 +19,21 @@ class Setting:
 # A join side is broadcast up to this estimated size, and shuffled beyond it.
 BROADCAST_BYTES = Setting("spark.monthfold.broadcastBytes", 16 * 1024 * 1024)
 
+# A batch too large to broadcast is matched through a Bloom filter of at most this size.
+BLOOM_BYTES = Setting("spark.monthfold.bloomBytes", 64 * 1024 * 1024)
+
+# A table that is kept in hash buckets gets one for about this many rows.
+BUCKET_ROWS = Setting("spark.monthfold.bucketRows", 2_000_000)
+
 # A key that holds more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.monthfold.hotKeyRows", 50_000)
 
-# A band table of up to this many rows becomes a CASE expression; a longer one is swept in order.
+# A band table of up to this many rows becomes a CASE expression.
 INLINE_BANDS = Setting("spark.monthfold.inlineBands", 64)
 
+# A longer one, up to this many rows, is matched by binary search; beyond that it is swept in order.
+SEARCHED_BANDS = Setting("spark.monthfold.searchedBands", 20_000)
+
 # A price list of up to this many codes becomes a map constant; a longer one is joined.
 INLINE_CODES = Setting("spark.monthfold.inlineCodes", 256)
 

@@ -16,7 +16,7 @@ import logging
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from itertools import zip_longest
@@ -49,14 +49,24 @@ class Part(NamedTuple):
     folder: str
     partition: str | None = None
 
+    @property
+    def is_partitioned(self) -> bool:
+        # The partition of null values has no name, but a subfolder.
+        return self.partition is not None or "/" in self.folder
+
 
 @dataclass(frozen=True)
 class Table:
-    """Written rows. If there is a key, a row of a later part supersedes one of an earlier part."""
+    """Written rows. If there is a key, a row of a later part supersedes one of an earlier part.
+
+    A row in which the column named by `alive` is false marks its key as deleted. Readers see
+    neither such rows nor that column.
+    """
 
     schema: StructType
     parts: tuple[Part, ...] = ()
     key: tuple[str, ...] = ()
+    alive: str | None = None
 
     @property
     def partitions(self) -> set[str | None]:
@@ -73,22 +83,27 @@ class Table:
     def only(self, partitions: Collection[object]) -> "Table":
         """The same table cut down to some of its partitions."""
         wanted = {None if value is None else str(value) for value in partitions}
-        parts = tuple(part for part in self.parts if part.partition in wanted)
-        return Table(self.schema, parts, self.key)
+        return replace(self, parts=tuple(part for part in self.parts if part.partition in wanted))
 
     def without(self, partitions: Collection[object]) -> "Table":
         return self.only(self.partitions - self.only(partitions).partitions)
 
     def select(self, columns: Sequence[str]) -> "Table":
         """The same files without the columns that only served to sort the rows into tables."""
-        return Table(StructType([self.schema[name] for name in columns]), self.parts, self.key)
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
     def followed_by(self, later: "Table", key: Sequence[str] = ()) -> "Table":
-        """The parts of both tables, which must have the same columns."""
+        """The parts of both tables, which must have the same columns and the same layout."""
         expected, found = self.schema.simpleString(), later.schema.simpleString()
         if expected != found:
             raise ValueError(f"rows of {found} do not fit a table of {expected}")
-        return Table(later.schema, self.parts + later.parts, tuple(key) or self.key)
+        parts = self.parts + later.parts
+        if len({part.is_partitioned for part in parts}) > 1:
+            raise ValueError(
+                "partitioned and unpartitioned rows cannot share a table, or a rerun would count "
+                "some twice; give each job and each stream a store of its own"
+            )
+        return Table(later.schema, parts, tuple(key) or self.key, self.alive)
 
 
 class Snapshot:
@@ -112,14 +127,8 @@ class Snapshot:
         found = self.table(table) if isinstance(table, str) else table
         if found is None:
             raise KeyError(f"table {table!r} has not been published")
-        if not found.key or len(found.layers) < 2:
-            return self._scan(found, found.parts)
-        base, *updates = (self._scan(found, layer) for layer in found.layers)
-        newest = updates[0]
-        if len(updates) > 1:
-            aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(updates))
-            newest = last_per_key(reduce(DataFrame.union, aged), found.key, "_age").drop("_age")
-        return without_keys(base, newest, found.key).unionByName(newest)
+        rows = self._merged(found)
+        return rows.where(F.col(found.alive)).drop(found.alive) if found.alive else rows
 
     def stored(self, name: str, partitions: Collection[object] | None = None) -> DataFrame | None:
         """The rows of a table or of some of its partitions; None if nothing was written there."""
@@ -128,6 +137,16 @@ class Snapshot:
             table = table.only(partitions)
         return self.read(table) if table and table.parts else None
 
+    def _merged(self, table: Table) -> DataFrame:
+        if not table.key or len(table.layers) < 2:
+            return self._scan(table, table.parts)
+        base, *updates = (self._scan(table, layer) for layer in table.layers)
+        newest = updates[0]
+        if len(updates) > 1:
+            aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(updates))
+            newest = last_per_key(reduce(DataFrame.union, aged), table.key, "_age").drop("_age")
+        return without_keys(base, newest, table.key).unionByName(newest)
+
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         spark = self._data.spark
         if not parts:
@@ -206,18 +225,24 @@ class Release(Snapshot):
         """
         table = self.table(name)
         if table and len(table.layers) >= max_parts:
-            self.compact(name, max_parts)
+            self.compact(name, max_parts, by)
         self._change(name, rows, by, lambda old, new: old.followed_by(new, key))
 
-    def compact(self, name: str, from_parts: int = 2) -> None:
-        """Rewrite as one part each partition that appends or upserts have left in so many."""
-        table, parts = self.table(name), []
-        for partition in table.partitions:
-            piece = table.only([partition])
-            if len(piece.parts) >= from_parts:
-                piece = self.stage(name, self.read(piece))
-            parts += [Part(part.folder, partition) for part in piece.parts]
-        self._tables[name] = Table(table.schema, tuple(parts), table.key)
+    def compact(self, name: str, from_parts: int = 2, by: Partitioning = None) -> None:
+        """Rewrite as one part each partition that appends or upserts have left in so many.
+
+        Given the column `by` which the table is partitioned, they are all rewritten in one job.
+        """
+        table = self.table(name)
+        due = table.layers[from_parts - 1] if len(table.layers) >= from_parts else []
+        if due and isinstance(by, Column | str):
+            jobs = [([part.partition for part in due], by)]
+        else:
+            jobs = [([part.partition], _as_slot(part)) for part in due]
+        for partitions, slot in jobs:
+            whole = self.stage(name, self._merged(table.only(partitions)), slot)
+            table = table.without(partitions).followed_by(whole)
+        self._tables[name] = table
 
     def withdraw(self) -> None:
         """Publish nothing of this release."""
@@ -241,7 +266,7 @@ class Release(Snapshot):
     def _listing(self) -> str:
         tables = {name: self.table(name) for name in sorted({*self._tables, *self._running})}
         described = {
-            name: {"schema": table.schema.jsonValue(), "parts": table.parts, "key": table.key}
+            name: vars(table) | {"schema": table.schema.jsonValue()}
             for name, table in tables.items()
         }
         return json.dumps({"tables": described, "marks": self.marks})
@@ -322,8 +347,12 @@ def trial_store(spark: SparkSession, name: str) -> Store:
     return Store(spark, scratch_folder(spark, name).path)
 
 
-def _described(schema: dict, parts: list, key: list) -> Table:
-    return Table(StructType.fromJson(schema), tuple(Part(*part) for part in parts), tuple(key))
+def _described(schema: dict, parts: list, key: list, alive: str | None = None) -> Table:
+    return Table(StructType.fromJson(schema), tuple(map(Part._make, parts)), tuple(key), alive)
+
+
+def _as_slot(part: Part) -> Column | None:
+    return F.lit(part.partition).cast("string") if part.is_partitioned else None
 
 
 def _slot_value(folder_name: str) -> str | None:

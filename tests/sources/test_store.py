@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -136,3 +137,25 @@ def test_a_keyed_table_is_read_and_compacted_partition_by_partition(store, rows)
     assert sorted(part.partition for part in snapshot.table("t").parts) == ["a", "b", "b"]
     assert bag(snapshot.read("t")) == bag([("a1", 2), ("a2", 0), ("b1", 1)])
     assert snapshot.stored("t", ["b"]).collect() == [("b1", 1)]
+
+
+@pytest.mark.parametrize("first, then", [(None, "key"), ("key", None)])
+def test_partitioned_and_unpartitioned_rows_are_not_mixed(store, rows, first, then):
+    with store.release() as release:
+        release.append("a", rows((None, 1)), first)
+        release.append("a", rows((None, 2)), first)
+        release.compact("a")
+    with pytest.raises(ValueError, match="a store of its own"), store.release() as release:
+        release.append("a", rows(("y", 3)), then)
+    assert contents(store) == {"a": bag([(None, 1), (None, 2)])}
+
+
+def test_a_marker_hides_its_key_also_after_compaction(store, rows):
+    with store.release() as release:
+        for changed in (rows(("x", 1), ("y", 1)), rows(("x", 0))):
+            release.upsert("a", changed.withColumn("there", F.col("n") > 0), ["key"])
+        release.replace("a", replace(release.table("a"), alive="there"))
+    assert store.read("a").collect() == [("y", 1)]
+    with store.release() as release:
+        release.compact("a")
+    assert store.read("a").collect() == [("y", 1)]

@@ -55,16 +55,24 @@ def write_extracts(folder, tables, files=1):
 
 
 @contextmanager
-def unreadable(files):
-    """Corrupt files on purpose for a while, to show that a job does not read them."""
+def unreadable(files, keep_footers=False):
+    """Corrupt Parquet files on purpose for a while, to show that a job does not read them.
+
+    With their footers kept, a job may still look at their statistics, but at no row group.
+    """
     originals = {path: path.read_bytes() for path in files}
     assert originals
-    for path in originals:
-        path.write_bytes(b"not Parquet")
+    checksums = (path.with_name(f".{path.name}.crc") for path in originals)
+    checksums = {path: path.read_bytes() for path in checksums if path.exists()}
+    for path, content in originals.items():
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        path.write_bytes(footer.rjust(len(content), b"\xff") if keep_footers else b"not Parquet")
+    for path in checksums:
+        path.unlink()
     try:
         yield
     finally:
-        for path, content in originals.items():
+        for path, content in (originals | checksums).items():
             path.write_bytes(content)
 
 
@@ -84,6 +92,25 @@ def contents(store, *names):
     return {name: bag(snapshot.read(name)) for name in names or snapshot.names}
 
 
+def files_of(store, name, partitions=None):
+    """The Parquet files of a stored table, or of some of its partitions."""
+    table = store.snapshot().table(name)
+    parts = (table if partitions is None else table.only(partitions)).parts
+    return {path for p in parts for path in Path(store.path, "data", p.folder).glob("*.parquet")}
+
+
+def rows_in(files):
+    """The rows of Parquet files, as dictionaries."""
+    return [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+def other_buckets(store, table, key):
+    """The files of a bucketed table, but for those in the bucket of one key."""
+    snapshot = store.snapshot()
+    own = table.touched(snapshot, store.spark.range(key, key + 1).toDF(table.key))
+    return files_of(store, table.name) - files_of(store, table.name, own)
+
+
 def run_sql(folder, sql):
     """The column names and rows of DuckDB SQL over a folder of extracts."""
     with duckdb.connect() as connection:
