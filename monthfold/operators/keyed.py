@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.operators.skew import is_small
+from monthfold.operators.pruning import bloom_candidates
+from monthfold.operators.skew import estimated_bytes, is_small
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -29,20 +30,27 @@ def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataF
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A large stored table cut down to the keys of a small batch; in other cases all of it.
+    """A large stored table cut down, in its scan, to the rows that a smaller batch may match.
 
-    A small batch can then be matched with the table by scanning it, without shuffling it.
+    A small batch's keys are broadcast, and a larger one's go into a Bloom filter. Only what is left
+    has to be shuffled to meet the batch.
     """
     keys = batch.select(*key)
-    if is_small(stored) or not is_small(keys):
+    if is_small(stored):
         return stored
-    return with_keys(stored, F.broadcast(keys), key)
+    if is_small(keys):
+        return with_keys(stored, F.broadcast(keys), key)
+    if estimated_bytes(keys) < estimated_bytes(stored):
+        return bloom_candidates(stored, keys)
+    return stored
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key a batch has. For a small batch the table is not shuffled."""
+    """The stored rows whose key a batch has. At most the rows that may have one are shuffled."""
     keys = batch.select(*key)
-    return with_keys(stored, F.broadcast(keys) if is_small(keys) else keys.distinct(), key)
+    if is_small(keys):
+        return with_keys(stored, F.broadcast(keys), key)
+    return with_keys(narrowed(stored, batch, key), keys.distinct(), key)
 
 
 def unseen(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
