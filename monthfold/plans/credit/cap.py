@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_map
-from monthfold.functions.money import AMOUNT, TOTAL, or_zero
+from monthfold.functions.money import AMOUNT, TOTAL
 from monthfold.operators.joins import attach_scalar
-from monthfold.operators.keyed import last_per_key, narrowed
+from monthfold.operators.keyed import last_per_key
 from monthfold.operators.skew import join_skewed
 from monthfold.operators.statements import holds
 from monthfold.sources.scratch import materialize, scratch_scope
@@ -25,7 +25,6 @@ CAP_FACTOR = 5
 
 CUSTOMERS, CAPS = "customers", "caps"
 KEY = ["customer_id"]
-CUSTOMER_SCHEMA = "customer_id bigint, credit_limit decimal(18,2), times_capped bigint"
 
 
 def opening_table(requests: DataFrame) -> DataFrame:
@@ -34,28 +33,15 @@ def opening_table(requests: DataFrame) -> DataFrame:
     return latest.select("customer_id", "credit_limit", F.lit(0).cast("long").alias("times_capped"))
 
 
-def changed_customers(customers: DataFrame, requests: DataFrame, enforce: bool = True) -> DataFrame:
-    """The customers whom one statement names, as it leaves them, and whether each was `capped`.
-
-    The other customers are only scanned, for their smallest limit.
-    """
-    asked, limit = materialize(opening_table(requests).drop("times_capped")), F.col("credit_limit")
-    earlier = narrowed(customers, asked, KEY).select(*KEY, "times_capped")
-    changed = asked.join(earlier, KEY, "left").withColumn("cap", F.lit(None).cast(TOTAL))
-    if enforce:
-        untouched = join_skewed(customers, asked.select(*KEY), KEY, "left_anti", keys_like=asked)
-        positive = untouched.select(*asked.columns).union(asked).where(limit > 0)
-        changed = attach_scalar(changed, "cap", positive, F.min(limit) * CAP_FACTOR)
-    times_capped = or_zero("times_capped") + F.col("capped").cast("long")
-    return _lower_to_cap(changed).withColumn("times_capped", times_capped).drop("cap")
-
-
 def apply_statement(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """All customers after one statement, each with whether it was `changed` and `capped`."""
-    changed = materialize(changed_customers(customers, requests))
-    others = join_skewed(customers, changed.select(*KEY), KEY, "left_anti", keys_like=changed)
-    flags = {"changed": F.lit(False), "capped": F.lit(False)}
-    return others.withColumns(flags).unionByName(changed.withColumn("changed", F.lit(True)))
+    asked, limit = materialize(opening_table(requests).drop("times_capped")), F.col("credit_limit")
+    others = join_skewed(customers, asked.select(*KEY), KEY, "left_anti", keys_like=asked)
+    unchanged = others.select(*asked.columns, F.lit(False).alias("changed"))
+    limits = unchanged.union(asked.withColumn("changed", F.lit(True)))
+    with_cap = attach_scalar(limits, "cap", limits.where(limit > 0), F.min(limit) * CAP_FACTOR)
+    only_changed = with_cap.withColumn("cap", F.when(F.col("changed"), F.col("cap")))
+    return lower_to_cap(only_changed).drop("cap")
 
 
 def statement_numbers(requests: DataFrame, at_a_time: int = 128) -> Iterator[list[int]]:
@@ -109,7 +95,7 @@ def _replay_pass(
         .agg(F.min("credit_limit").alias("smallest"))
     )
     caps = literal_map(_caps(statements, spans.collect()), "int", TOTAL)
-    capped = _lower_to_cap(history.withColumn("cap", caps[F.col("sentencia")]))
+    capped = lower_to_cap(history.withColumn("cap", caps[F.col("sentencia")]))
     return capped.withColumn("capped", F.col("capped") | F.col("was_capped")).drop("was_capped")
 
 
@@ -127,7 +113,8 @@ def _caps(statements: Sequence[int], spans: Sequence[Row]) -> dict[int, Decimal]
     return caps
 
 
-def _lower_to_cap(limits: DataFrame) -> DataFrame:
+def lower_to_cap(limits: DataFrame) -> DataFrame:
+    """Lower each limit to the row's `cap`, if it has one, and say whether it was `capped`."""
     # Not `least`, which would fill a null limit with the cap.
     above = holds(F.col("credit_limit") > F.col("cap"))
     lowered = F.when(above, F.col("cap")).otherwise(F.col("credit_limit")).cast(AMOUNT)

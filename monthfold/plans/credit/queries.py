@@ -1,9 +1,11 @@
 """Ready-made runs of the credit cap. Each run publishes into a trial store."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthfold.plans.credit import cap
+from monthfold.plans.credit import accounts, cap
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.scratch import materialize
 from monthfold.sources.store import trial_store
@@ -29,3 +31,23 @@ def credit_cap_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, "credit")
     cap.replay(store, Extracts(spark, data_dir).table("credito_cambio"))
     return store.read(cap.CAPS)
+
+
+def credit_conditional_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run four conditional updates on the stored limits, each under the cap that it leads to."""
+    latest = cap.opening_table(Extracts(spark, data_dir).table("credito_cambio"))
+    store, limit = trial_store(spark, "credit"), F.col("credit_limit")
+    never = F.lit(0).cast("long").alias("times_matched")
+    opening = materialize(latest.select("customer_id", limit.alias("opening_limit"), limit, never))
+    accounts.open_accounts(store, opening)
+
+    first_customer = opening.select("customer_id").orderBy("customer_id").limit(1)
+    for condition, new_limit, among in (
+        (F.lit(True), F.lit(12000), first_customer),
+        (limit.between(0, 5000), F.round(limit * F.lit(Decimal("1.5")), 2), None),
+        (limit < 0, F.lit(500), None),
+        (limit >= 12000, F.lit(12000), None),
+    ):
+        assignments = {"credit_limit": new_limit, "times_matched": F.col("times_matched") + 1}
+        accounts.update_accounts(store, condition, assignments, among)
+    return store.read(cap.CUSTOMERS)

@@ -44,3 +44,26 @@ FROM {_STATES} WHERE sentencia IS NOT NULL GROUP BY ALL"""
 
 CREDIT_CAP_REPLAY = f"""
 SELECT customer_id, credit_limit, last_sentencia, capped FROM {REPLAYED_CUSTOMERS}"""
+
+
+def _updated(table: str, condition: str, new_limit: str) -> str:
+    return f"""(
+SELECT customer_id, opening_limit, if(lowered, cap, asked)::DECIMAL(18,2) AS credit_limit,
+       times_matched + matched::INT AS times_matched, times_capped + lowered::INT AS times_capped
+FROM (SELECT *, 5 * min(asked) FILTER (asked > 0) OVER () AS cap,
+             (matched AND asked > cap) IS TRUE AS lowered
+      FROM (SELECT *, ({condition}) IS TRUE AS matched,
+                   if(matched, {new_limit}, credit_limit)::DECIMAL(28,2) AS asked
+            FROM {table})))"""
+
+
+CREDIT_CONDITIONAL_UPDATE = f"""
+WITH opening AS (
+    SELECT customer_id, credit_limit AS opening_limit, credit_limit,
+           min(customer_id) OVER () AS first_id,
+           0::BIGINT AS times_matched, 0::BIGINT AS times_capped
+    FROM credito_cambio QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY seq DESC) = 1),
+one AS {_updated("opening", "customer_id = first_id", "12000")},
+two AS {_updated("one", "credit_limit BETWEEN 0 AND 5000", "round(credit_limit * 1.5, 2)")},
+three AS {_updated("two", "credit_limit < 0", "500")}
+FROM {_updated("three", "credit_limit >= 12000", "12000")}"""

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from monthfold.plans.credit.cap import (
-    CUSTOMER_SCHEMA,
-    CUSTOMERS,
-    KEY,
-    changed_customers,
-    statement_numbers,
-)
+from monthfold.plans.credit.accounts import apply_requests, open_accounts
+from monthfold.plans.credit.cap import statement_numbers
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.runner import publish_batches
 
@@ -27,17 +22,15 @@ def follow_credit_cap(
     A cap depends on the whole statement, so statements must arrive whole and in order, for
     example as folders that are moved into place once they are complete. Several that have piled
     up are applied one by one. One that is split over batches or comes late stops the query.
-    A statement writes only its own customers.
+    A statement reads only its customers' buckets and the bucket minima, and writes only its rows.
     """
 
     def write(release: Release, batch: DataFrame) -> None:
         for number in chain.from_iterable(statement_numbers(batch)):
             if number <= release.marks.get(_LAST_STATEMENT, number - 1):
                 raise ValueError(f"rows of statement {number} arrived after it was due")
-            statement = batch.where(F.col("sentencia") == number)
-            changed = changed_customers(release.read(CUSTOMERS), statement, enforce=number > 0)
-            release.upsert(CUSTOMERS, changed.drop("capped"), KEY)
+            apply_requests(release, batch.where(F.col("sentencia") == number), enforce=number > 0)
             release.marks[_LAST_STATEMENT] = number
 
-    store.create({CUSTOMERS: CUSTOMER_SCHEMA})
+    open_accounts(store)
     return publish_batches(requests, store, "credit-cap", write, every=every)

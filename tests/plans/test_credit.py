@@ -1,8 +1,11 @@
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from monthfold.plans.credit import cap
+from monthfold.plans.credit import accounts, cap
+from monthfold.settings import BUCKET_ROWS
 from tests.cases import REQUEST, random_requests, replay_by_hand
-from tests.support import bag, frame, records
+from tests.support import bag, contents, frame, other_buckets, records, unreadable
 
 
 def after_statement(spark, opening, changes):
@@ -38,3 +41,66 @@ def test_replay_agrees_with_applying_statements_one_by_one(spark, store, seed, s
 
     assert bag(replayed) == bag([(customer, *state[:3]) for customer, state in customers.items()])
     assert bag(store.read("caps")) == bag([(number, *entry) for number, entry in caps.items()])
+
+
+@pytest.fixture
+def limit(spark):
+    return F.col("credit_limit")
+
+
+@pytest.fixture
+def opened(spark, store):
+    limits = [(1, 3000), (2, 1000), (3, 0), (4, 9000), (5, None)]
+    customers = frame(spark, "customer_id bigint, credit_limit decimal(18,2)", limits)
+    accounts.open_accounts(store, customers.withColumn("region", F.lit("north")))
+    return store
+
+
+def limits_in(store):
+    return dict(store.read("customers").select("customer_id", "credit_limit").collect())
+
+
+def test_an_update_caps_the_matched_limits_even_if_it_assigns_something_else(opened, limit):
+    assert accounts.update_accounts(opened, limit == 3000, {"credit_limit": F.lit(12000)}) == 5000
+    assert limits_in(opened) == {1: 5000, 2: 1000, 3: 0, 4: 9000, 5: None}
+    accounts.update_accounts(opened, limit > 4000, {"region": F.lit("south")})
+    moved = opened.read("customers").where("region = 'south'")
+    assert bag(moved) == bag([(1, 5000, "south", 1), (4, 5000, "south", 1)])
+
+
+def test_the_cap_rises_with_the_smallest_limit_and_goes_with_the_last(spark, opened, limit):
+    smallest = spark.range(2, 3).toDF("customer_id")
+    with unreadable(other_buckets(opened, accounts.ACCOUNTS, 2)):
+        raised = accounts.update_accounts(opened, limit > 0, {"credit_limit": limit * 99}, smallest)
+    assert raised == limits_in(opened)[2] == 15000
+    assert accounts.update_accounts(opened, limit > 0, {"credit_limit": -limit}) is None
+    assert opened.read("minima").isEmpty()
+
+
+def test_a_statement_that_fails_or_matches_nobody_changes_nothing(opened, limit):
+    before = contents(opened)
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        accounts.update_accounts(opened, F.lit(True), {"credit_limit": 1 / limit})
+    with pytest.raises(ValueError, match="is the key"):
+        accounts.update_accounts(opened, F.lit(True), {"customer_id": F.lit(1)})
+    accounts.update_accounts(opened, F.lit(None).cast("boolean"), {"credit_limit": F.lit(1)})
+    accounts.open_accounts(opened, opened.read("customers").limit(1))
+    assert contents(opened) == before
+
+
+def test_the_minima_stay_right_while_the_buckets_multiply(spark, store, configure, limit):
+    configure({BUCKET_ROWS.key: 1})
+    rows = [(seq, n, seq % 14, asked) for seq, n, _, asked in random_requests(5, range(4))]
+    requests = frame(spark, "credito_cambio", records(REQUEST, *rows))
+    customers, caps = replay_by_hand(rows)
+
+    accounts.open_accounts(store)
+    for number, (expected, _) in caps.items():
+        with store.release() as release:
+            statement = requests.where(F.col("sentencia") == number)
+            assert accounts.apply_requests(release, statement, enforce=number > 0) == expected
+
+    assert accounts.ACCOUNTS.buckets(release) > 8
+    assert bag(store.read("customers")) == bag([(n, s[0], s[3]) for n, s in customers.items()])
+    by_bucket = store.read("customers").where(limit > 0).groupBy(accounts.ACCOUNTS.bucket(release))
+    assert bag(store.read("minima")) == bag(by_bucket.agg(F.min(limit)))
