@@ -35,7 +35,7 @@ class Target(NamedTuple):
     columns: Mapping[str, str]
 
 
-def holds(condition: Column) -> Column:
+def holds(condition: Column | str) -> Column:
     """A condition as a WHERE clause reads it: unknown counts as false."""
     return F.coalesce(condition, F.lit(False))
 

@@ -1,11 +1,14 @@
 """The audit trail of the staff table. Every entry carries the `seq` and `ts` of its change."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.operators.keyed import unseen
+from monthfold.operators.pruning import covering_ranges
+from monthfold.operators.skew import is_small
 from monthfold.operators.statements import DELETE, INSERT, OPERATIONS, UPDATE
 from monthfold.plans.staff.feed import read_changes
 from monthfold.sources.scratch import materialize
@@ -50,8 +53,27 @@ def audit_tables(entries: DataFrame, ops: Sequence[str] = OPERATIONS) -> dict[st
 
 
 def record_changes(release: Release, feed: DataFrame, ops: Sequence[str] = OPERATIONS) -> DataFrame:
-    """Audit the changes of the given kinds, unless they already are, and return their entries."""
-    entries = materialize(audit_entries(feed.where(F.col("op").isin([*ops]))).distinct())
-    for table, rows in audit_tables(entries, ops).items():
-        release.append(table, unseen(rows, release.stored(table), ["seq"]))
+    """Audit the changes of the given kinds, unless they already are, and return their entries.
+
+    Entries are written in order of `seq`, so that each row group holds a narrow range of it.
+    """
+    distinct = audit_entries(feed.where(F.col("op").isin([*ops]))).distinct()
+    in_order = distinct.sortWithinPartitions("seq") if is_small(feed) else distinct.orderBy("seq")
+    entries = materialize(in_order)
+    # The tables of an operation are always written together, so one of them speaks for all.
+    witnesses = {op: table for table, (op, _) in LOGS.items() if op in ops}
+    for table, rows in audit_tables(unlogged(release, entries, witnesses.values()), ops).items():
+        release.append(table, rows)
     return entries
+
+
+def unlogged(release: Release, batch: DataFrame, logs: Iterable[str]) -> DataFrame:
+    """The rows of a batch whose `seq` is in none of the logs.
+
+    Only the row groups that overlap the batch's ranges of `seq` are read; for new changes, none.
+    """
+    stored = [rows.select("seq") for rows in map(release.stored, logs) if rows is not None]
+    if not stored:
+        return batch
+    nearby = reduce(DataFrame.union, stored).where(covering_ranges(batch, "seq"))
+    return materialize(unseen(batch, nearby, ["seq"]))

@@ -18,14 +18,19 @@ def is_known_op() -> Column:
     return holds(F.col("op").isin(*OPERATIONS))
 
 
-def read_changes(feed: DataFrame) -> DataFrame:
+def is_underpaid_hire() -> Column:
+    """Whether a change takes someone in at less than the minimum salary."""
+    return holds((F.col("op") == INSERT) & (F.col("despues.sueldo_base") < MINIMUM_SALARY))
+
+
+def read_changes(feed: DataFrame, *further: str) -> DataFrame:
     """The changes with a known operation, copies included, and what each leaves of its employee.
 
     `nombre`, `sueldo_base` and `present` hold the state after the change, with the minimum salary
     applied to hires; `raised` tells where it was. `old_name` and `old_salary` are as submitted.
+    Any `further` columns of the feed follow.
     """
-    offered = F.col("despues.sueldo_base")
-    raised = holds((F.col("op") == INSERT) & (offered < MINIMUM_SALARY))
+    offered, raised = F.col("despues.sueldo_base"), is_underpaid_hire()
     return feed.where(is_known_op()).select(
         "seq",
         "id_sentencia",
@@ -39,4 +44,5 @@ def read_changes(feed: DataFrame) -> DataFrame:
         F.when(raised, MINIMUM_SALARY).otherwise(offered).alias("sueldo_base"),
         raised.alias("raised"),
         (F.col("op") != DELETE).alias("present"),
+        *further,
     )

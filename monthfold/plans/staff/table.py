@@ -3,33 +3,46 @@
 Merges and statements work on one state, fill the same audit tables and refresh the headcount. A
 statement's rows are also kept in `changes`, with the number of the `release` that made them. They
 have no `seq`, which is the feed's to give, and stand until the feed has a newer change.
+
+The table lies in hash buckets. After the opening, only changed rows are written, each to its own
+bucket; a deletion is one such row, marked as not `present`. The headcount moves by the difference.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthfold.functions.literals import literal_rows
+from monthfold.functions.money import sum_or_zero
 from monthfold.operators.error_log import stamp
 from monthfold.operators.keyed import last_per_key, unseen
 from monthfold.operators.statements import (
     DELETE,
     INSERT,
+    UPDATE,
     Effect,
     Target,
     delete_where,
+    holds,
     split_insert,
     update_where,
 )
-from monthfold.plans.staff.audit import audit_entries, audit_tables, record_changes
-from monthfold.plans.staff.feed import is_known_op, read_changes
-from monthfold.sources.scratch import scratch_scope
+from monthfold.plans.monthly import JobRun
+from monthfold.plans.staff.audit import audit_entries, audit_tables, record_changes, unlogged
+from monthfold.plans.staff.feed import MINIMUM_SALARY, is_known_op, is_underpaid_hire, read_changes
+from monthfold.sources.buckets import BucketedTable
+from monthfold.sources.schemas import SCHEMAS
+from monthfold.sources.scratch import materialize, scratch_scope
 from monthfold.sources.store import Release, Store
 
 STAFF, CHANGES, HEADCOUNT, UNKNOWN_OPS = "staff", "changes", "headcount", "unknown_ops"
 # The staff together with those who have left, whose last change outranks any late, older one.
 EVERYONE = "everyone"
+PEOPLE = BucketedTable(EVERYONE, "id_empleado")
+_STREAMED = "kept by a stream"
 
 STATE = ("nombre", "sueldo_base", "last_seq", "present")
 
@@ -62,12 +75,7 @@ def apply_changes(staff: DataFrame, feed: DataFrame) -> DataFrame:
     A change counts only if it is newer than the row's `last_seq`, so the result can be fed again
     with repeated or late changes. Columns that the feed does not carry keep their values.
     """
-    staff = opening_state(staff)
-    latest = latest_state(feed).select("id_empleado", F.struct(*STATE).alias("change"))
-    change = F.col("change")
-    is_newer = F.coalesce(change["last_seq"] > F.col("last_seq"), change.isNotNull())
-    merged = {name: F.when(is_newer, change[name]).otherwise(F.col(name)) for name in STATE}
-    return staff.join(latest, "id_empleado", "full").withColumns(merged).drop("change")
+    return _with_latest(opening_state(staff), latest_state(feed)).drop("changed")
 
 
 def employed(everyone: DataFrame) -> DataFrame:
@@ -84,36 +92,100 @@ def merge_feed(store: Store, opening: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply a feed to the stored staff, or to `opening` the first time, and return the new staff.
 
     The audit tables and the headcount are published with it, and changes with an unknown
-    operation are set aside. Merging a feed again changes nothing.
+    operation are set aside. Merging a feed again changes nothing. A later merge reads only the
+    buckets of the employees whom its feed names.
     """
     with scratch_scope(), store.release() as release:
-        everyone = apply_changes(_everyone(release, opening), feed)
-        release.replace(EVERYONE, everyone, by="present")
+        if release.table(EVERYONE):
+            _open(release, opening)
+            latest = materialize(latest_state(feed))
+            stored = PEOPLE.find(release, latest).withColumn("was_present", F.col("present"))
+            changed = materialize(_with_latest(stored, latest).where("changed"))
+        else:
+            at_most = opening.select("id_empleado").union(feed.select("id_empleado"))
+            PEOPLE.load(release, apply_changes(opening, feed), sized_like=at_most)
+            changed = None
         unknown = feed.where(~is_known_op()).distinct()
-        release.append(UNKNOWN_OPS, unseen(unknown, release.stored(UNKNOWN_OPS), ["seq"]))
+        release.append(UNKNOWN_OPS, unlogged(release, unknown, [UNKNOWN_OPS]))
         record_changes(release, feed)
-        _publish_staff(release)
+        _publish_staff(release, changed)
     return release.read(STAFF)
 
 
+def open_staff(store: Store, opening: DataFrame) -> None:
+    """Store the opening staff with their headcount and empty audit tables, unless there are some."""
+    with store.release() as release:
+        _open(release, opening)
+
+
+def open_for_stream(store: Store, opening: DataFrame) -> None:
+    """Store `everyone` for a stream to keep. Its state would not know of anyone else's changes."""
+    with store.release({_STREAMED: True}) as release:
+        if release.table(STAFF):
+            raise ValueError("merges or statements keep this staff table; give the stream its own")
+        if PEOPLE.buckets(release):
+            release.withdraw()
+        else:
+            PEOPLE.load(release, _everyone(release, opening).select("id_empleado", *STATE))
+
+
+def insert_staff(
+    store: Store, opening: DataFrame, hires: DataFrame, at: datetime | None = None
+) -> JobRun:
+    """Add rows to the stored staff, or to `opening` the first time; all of them or none.
+
+    `hires` has `id_empleado` and any other columns of the staff; the rest are null. Salaries are
+    raised to the minimum, and each hire is logged at a time that defaults to now. An id that is
+    null, repeated or on the staff refuses the statement, and the result says why. A leaver's id may
+    be used again.
+    """
+    with scratch_scope(), store.release() as release:
+        _open(release, opening)
+        row = release.read(STAFF).schema.toNullable()
+        if unknown := set(hires.columns) - (set(row.names) - {"last_seq"}):
+            raise ValueError(f"a hire cannot be given {', '.join(sorted(unknown))}")
+        offered = materialize(hires.to(row).drop("last_seq"))
+        found = PEOPLE.find(release, offered)
+        known = materialize(found.select("id_empleado", "last_seq", "present"))
+        claims = offered.select("id_empleado").union(known.where("present").select("id_empleado"))
+        clashing = claims.groupBy("id_empleado").count().where("count > 1 OR id_empleado IS NULL")
+        if clashes := clashing.count():
+            release.withdraw()
+            return JobRun.refused(hires, f"{clashes} id(s) are null, repeated or on the staff")
+        # A returning leaver keeps `last_seq`, so that the feed's older changes stay outranked.
+        rows = offered.join(known.drop("present"), "id_empleado", "left")
+        images = F.lit(None).cast(row).alias("antes"), F.struct(*row.names).alias("despues")
+        return JobRun(_commit(release, INSERT, rows.select(*images), at))
+
+
 def update_staff(
     store: Store,
     opening: DataFrame,
     condition: Column,
     assignments: Mapping[str, Column],
     at: datetime | None = None,
+    among: DataFrame | None = None,
 ) -> Effect:
-    """Update the stored staff, or `opening` the first time, at a time that defaults to now."""
+    """Update the stored staff, or `opening` the first time, at a time that defaults to now.
+
+    `among` is a table of ids to which the statement is confined; only their buckets are then read.
+    """
     if "id_empleado" in assignments:
         raise ValueError("id_empleado ties an employee to the feed and cannot be assigned")
-    return _run_statement(store, opening, lambda s: update_where(s, condition, assignments), at)
+    return _run_statement(
+        store, opening, UPDATE, lambda staff: update_where(staff, condition, assignments), at, among
+    )
 
 
 def delete_staff(
-    store: Store, opening: DataFrame, condition: Column | None = None, at: datetime | None = None
+    store: Store,
+    opening: DataFrame,
+    condition: Column | None = None,
+    at: datetime | None = None,
+    among: DataFrame | None = None,
 ) -> Effect:
-    """Delete from the stored staff, or `opening` the first time, at a time that defaults to now."""
-    return _run_statement(store, opening, lambda staff: delete_where(staff, condition), at)
+    """Delete from the stored staff, or `opening` the first time; otherwise like `update_staff`."""
+    return _run_statement(store, opening, DELETE, lambda s: delete_where(s, condition), at, among)
 
 
 def insert_through_team_view(store: Store, feed: DataFrame) -> None:
@@ -124,41 +196,83 @@ def insert_through_team_view(store: Store, feed: DataFrame) -> None:
             release.append(name, unseen(rows, release.stored(name), TEAM_VIEW[name].key))
 
 
+def _with_latest(everyone: DataFrame, latest: DataFrame) -> DataFrame:
+    """Let each employee's latest change take effect, and say whether it `changed` the row."""
+    change = F.col("change")
+    is_newer = F.coalesce(change["last_seq"] > F.col("last_seq"), change.isNotNull())
+    merged = {name: F.when(is_newer, change[name]).otherwise(F.col(name)) for name in STATE}
+    changes = latest.select("id_empleado", F.struct(*STATE).alias("change"))
+    joined = everyone.join(changes, "id_empleado", "full")
+    return joined.withColumns(merged | {"changed": is_newer}).drop("change")
+
+
 def _run_statement(
-    store: Store, opening: DataFrame, statement: Callable[[DataFrame], Effect], at: datetime | None
+    store: Store,
+    opening: DataFrame,
+    op: str,
+    statement: Callable[[DataFrame], Effect],
+    at: datetime | None,
+    among: DataFrame | None,
 ) -> Effect:
     with scratch_scope(), store.release() as release:
-        everyone = _everyone(release, opening)
-        effect = statement(employed(everyone))
-        stamped = stamp(effect.changes, at=at).select(
-            F.lit(release.number).alias("release"),
-            "op",
-            F.col("logged_at").alias("ts"),
-            *("antes.id_empleado", "antes", "despues"),
-        )
-        staged = release.stage(CHANGES, stamped)
-        changes = release.read(staged)
-
-        deleted = changes.where(F.col("op") == DELETE).select("antes.*")
-        leavers = everyone.where(~F.col("present")).drop("present").unionByName(deleted)
-        staying = effect.table.withColumn("present", F.lit(True))
-        after = staying.unionByName(leavers.withColumn("present", F.lit(False)))
-        release.replace(EVERYONE, after, by="present")
-        release.append(CHANGES, staged)
-        unnumbered = F.lit(None).cast("long")
-        as_feed = changes.withColumns({"seq": unnumbered, "id_sentencia": unnumbered})
-        for table, entries in audit_tables(audit_entries(as_feed)).items():
-            release.append(table, entries)
-        _publish_staff(release)
+        _open(release, opening)
+        staff = release.read(STAFF) if among is None else employed(PEOPLE.find(release, among))
+        changes = _commit(release, op, statement(staff).changes, at)
     return Effect(release.read(STAFF), changes)
 
 
+def _commit(release: Release, op: str, images: DataFrame, at: datetime | None) -> DataFrame:
+    """Record a statement's rows as they were `antes` and `despues`, audit them and apply them."""
+    row = F.col("antes" if op == DELETE else "despues")
+    stamped = stamp(images, at=at).select(
+        F.lit(release.number).alias("release"),
+        F.lit(op).alias("op"),
+        F.col("logged_at").alias("ts"),
+        row["id_empleado"].alias("id_empleado"),
+        "antes",
+        "despues",
+    )
+    staged = release.stage(CHANGES, stamped)
+    release.append(CHANGES, staged)
+    changes, unnumbered = release.read(staged), F.lit(None).cast("long")
+    as_feed = changes.withColumns({"seq": unnumbered, "id_sentencia": unnumbered})
+    for table, entries in audit_tables(audit_entries(as_feed), [op]).items():
+        release.append(table, entries)
+
+    salary = F.when(is_underpaid_hire(), MINIMUM_SALARY).otherwise(row["sueldo_base"])
+    rows = changes.select(row.withField("sueldo_base", salary).alias("row")).select("row.*")
+    presence = {"was_present": F.lit(op != INSERT), "present": F.lit(op != DELETE)}
+    _publish_staff(release, rows.withColumns(presence))
+    return changes
+
+
+def _open(release: Release, opening: DataFrame) -> None:
+    if _STREAMED in release.marks:
+        raise ValueError("a stream keeps this staff table; send changes through its feed")
+    if PEOPLE.buckets(release):
+        return
+    PEOPLE.load(release, _everyone(release, opening))
+    no_changes = literal_rows(opening.sparkSession, [], SCHEMAS["empleado_cambio"])
+    for table, entries in audit_tables(audit_entries(no_changes)).items():
+        release.create(table, entries.schema.simpleString())
+    _publish_staff(release)
+
+
 def _everyone(release: Release, opening: DataFrame) -> DataFrame:
     return release.read(EVERYONE) if release.table(EVERYONE) else opening_state(opening)
 
 
-def _publish_staff(release: Release) -> None:
-    """Offer the files of those who are present as `staff`, and count them."""
-    columns = employed(release.read(EVERYONE)).columns
-    release.replace(STAFF, release.table(EVERYONE).only(["true"]).select(columns))
-    release.replace(HEADCOUNT, headcount(release.read(STAFF)))
+def _publish_staff(release: Release, changed: DataFrame | None = None) -> None:
+    """Offer those who are present as `staff`, and count them.
+
+    Given the `changed` rows, with whether each `was_present`, only those are written and counted.
+    """
+    if changed is None:
+        count = headcount(employed(release.read(EVERYONE)))
+    else:
+        PEOPLE.upsert(release, changed.select(release.table(EVERYONE).schema.names))
+        growth = changed.select(F.col("present").cast("long") - holds("was_present").cast("long"))
+        terms = release.read(HEADCOUNT).union(growth)
+        count = terms.agg(sum_or_zero("headcount").alias("headcount"))
+    release.replace(HEADCOUNT, count)
+    release.replace(STAFF, replace(release.table(EVERYONE), alive="present"))

@@ -3,9 +3,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from monthfold.plans.staff import history, table
+from monthfold.plans.staff import audit, history, table
 from tests.awkward import awkward_tables
-from tests.support import bag, contents, frame, records
+from tests.support import (
+    bag,
+    contents,
+    files_of,
+    frame,
+    other_buckets,
+    records,
+    rows_in,
+    unreadable,
+)
 
 NOON = datetime(2023, 1, 1, 12)
 
@@ -108,6 +117,94 @@ def test_a_newer_change_of_the_feed_overrides_a_statement(store, staff, feed):
     assert bag(merged, "nombre", "id_tienda") == {("back", "T"): 1}
 
 
+@pytest.fixture
+def hires(spark):
+    return lambda *rows: frame(spark, "id_empleado int, nombre string, sueldo_base int", rows)
+
+
+def test_a_direct_insert_applies_the_floor_logs_each_hire_and_recounts(store, staff, hires):
+    rows = hires((4, "d", 999), (5, "e", None), (6, None, 1001))
+    assert table.insert_staff(store, staff, rows, at=NOON).published
+    salaries = dict(store.read("staff").select("id_empleado", "sueldo_base").collect())
+    assert salaries == {1: 500, 2: 0, 3: None, 4: 1000, 5: None, 6: 1001}
+    assert store.read("headcount").collect() == [(6,)]
+    logged = [(None, NOON, name) for name in ("d", "e", None)]
+    assert bag(store.read("log_insercion_empleados")) == bag(logged)
+    assert bag(store.read("hires").where("raised"), "id_empleado") == {(4,): 1}
+
+
+@pytest.mark.parametrize("clash", [(1, "stored", 1), (4, "twice", 1), (None, "no id", 1)])
+def test_one_bad_id_refuses_the_whole_insert(store, staff, hires, clash, caplog):
+    table.open_staff(store, staff)
+    before = store.snapshot().number, store.superseded()
+    run = table.insert_staff(store, staff, hires((4, "d", 2000), clash))
+    assert run.problem.startswith("1 id(s)") and run.problem in caplog.text
+    assert (store.snapshot().number, store.superseded()) == before
+
+
+def test_a_hire_cannot_bring_columns_that_the_staff_lack(store, staff, hires):
+    with pytest.raises(ValueError, match="cannot be given bonus"):
+        table.insert_staff(store, staff, hires().withColumn("bonus", F.lit(1)))
+
+
+def test_a_leaver_can_be_hired_again_and_older_changes_stay_outranked(store, staff, feed, hires):
+    table.merge_feed(store, staff, feed((9, "D", 1, None, None)))
+    assert table.insert_staff(store, staff, hires((1, "back", 5000))).published
+    merged = table.merge_feed(store, staff, feed((8, "D", 1, None, None), (10, "D", 2, None, None)))
+    assert bag(merged, "nombre", "id_tienda") == bag([("back", None), ("c", "T")])
+    assert store.read("headcount").collect() == [(2,)]
+
+
+@pytest.fixture
+def many(spark):
+    rows = records("id_empleado sueldo_base", *((n, 1000 + n) for n in range(100)))
+    return frame(spark, "empleado", rows)
+
+
+def test_a_statement_on_one_row_writes_one_row_and_leaves_the_other_files_alone(store, many):
+    def written_by(statement, *arguments):
+        before = files_of(store, "staff")
+        statement(store, many, *arguments)
+        assert before < (after := files_of(store, "staff"))
+        assert store.read("headcount").first()[0] == store.read("staff").count()
+        return [(row["sueldo_base"], row["present"]) for row in rows_in(after - before)]
+
+    table.open_staff(store, many)
+    salary = F.col("sueldo_base")
+    assert written_by(table.update_staff, salary == 1007, {"sueldo_base": F.lit(5)}) == [(5, True)]
+    assert written_by(table.delete_staff, salary == 1008) == [(1008, False)]
+    assert store.read("staff").count() == 99
+
+
+def test_changes_to_a_known_employee_read_only_their_bucket(spark, store, many, feed):
+    table.open_staff(store, many)
+    seven, salary = spark.range(7, 8).toDF("id_empleado"), F.col("sueldo_base")
+    with unreadable(other_buckets(store, table.PEOPLE, 7)):
+        table.merge_feed(store, many, feed((1, "U", 7, None, ("x", 2000))))
+        table.update_staff(store, many, salary > 0, {"sueldo_base": salary + 1}, among=seven)
+        _, changes = table.delete_staff(store, many, among=seven)
+    assert changes.select("antes.sueldo_base").collect() == [(2001,)]
+    assert store.read("headcount").first()[0] == store.read("staff").count() == 99
+
+
+def test_auditing_skips_the_row_groups_of_other_changes_and_adds_no_repeat(store, feed):
+    def logs_after(numbers):
+        changes = feed(*((n, "IUD"[n % 3], n, None, None) for n in numbers))
+        with store.release() as release:
+            audit.record_changes(release, changes)
+        return {path for log in release.names for path in files_of(store, log)}
+
+    oldest = logs_after(range(0, 100, 2))
+    middle = logs_after(range(100, 200)) - oldest
+    with unreadable(oldest | middle, keep_footers=True):
+        logs_after(range(200, 300))
+    with unreadable(middle, keep_footers=True):
+        logs_after([50, 51, *range(290, 310)])
+    audited = [*range(0, 100, 2), 51, *range(100, 310)]
+    for log, (op, _) in (audit.LOGS | audit.HIRES).items():
+        assert bag(store.read(log), "seq") == bag([(n,) for n in audited if "IUD"[n % 3] == op])
+
+
 class TestAgainstApplyingChangesOneByOne:
     @pytest.fixture(autouse=True)
     def tables(self, spark, any_size):
