@@ -26,6 +26,10 @@ class Inbox:
         """The deliveries as a stream. A micro-batch holds all those that are waiting."""
         return file_stream(self.folder.spark, schema).parquet(f"{self.folder.path}/arrived-*")
 
+    def is_empty(self) -> bool:
+        """Whether nothing has ever been delivered."""
+        return not self.folder.names("arrived-*")
+
     def deliver(self, rows: DataFrame) -> None:
         """Write rows as one delivery."""
         packed = OwnFolder(self.folder, "delivery")

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.functions.money import sum_or_zero
-from monthfold.operators.keyed import matching
 from monthfold.operators.statements import DELETE, INSERT
 from monthfold.plans.staff.audit import audit_entries, audit_tables
 from monthfold.plans.staff.feed import read_changes
-from monthfold.plans.staff.table import EVERYONE, HEADCOUNT, STATE, latest_state, opening_state
+from monthfold.plans.staff.table import HEADCOUNT, PEOPLE, latest_state, open_for_stream
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.inbox import Inbox
 from monthfold.sources.scratch import materialize
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.copies import without_copies
+from monthfold.streaming.differences import signed_differences
 from monthfold.streaming.runner import publish_batches
 
-PRESENCE = "presence"
+_BEFORE_ANY_CHANGE = -(2**63)
 
 
 def follow_audit(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -38,14 +39,15 @@ def follow_audit(feed: DataFrame, store: Store, every: str | None = None) -> Str
 def follow_staff(
     feed: DataFrame, source: Extracts, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `everyone`, the staff and its leavers. A batch writes only those whom it touches."""
+    """Keep `everyone`, the staff and its leavers.
+
+    A batch writes only those whom it touches, and reads no more than a bucket that it compacts.
+    """
 
     def write(release: Release, changed: DataFrame) -> None:
-        release.upsert(EVERYONE, changed, ["id_empleado"])
+        PEOPLE.upsert(release, materialize(changed, store.spark))
 
-    if store.snapshot().table(EVERYONE) is None:
-        opening = opening_state(source.table("empleado"))
-        store.replace(EVERYONE, opening.select("id_empleado", *STATE))
+    open_for_stream(store, source.table("empleado"))
     return publish_batches(latest_state(feed), store, "staff", write, mode="update", every=every)
 
 
@@ -54,36 +56,27 @@ def follow_headcount(
 ) -> StreamingQuery:
     """Keep the one-row `headcount`, with the numbers of inserts and deletes so far.
 
-    Lost changes would make a balance of inserts and deletes drift. So a batch moves the count by
-    how the presence of its employees differs from what was stored for them.
+    Lost changes would make a balance of inserts and deletes drift. So the stream's state knows who
+    is present, and a batch moves the count by the differences that it makes there. The opening
+    staff enter that state once, as a delivery of their own. A batch reads only the stored row.
     """
-    figures = {"headcount": "present", "inserts": "inserts", "deletes": "deletes"}
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select([(sign * rows[of].cast("long")).alias(n) for n, of in figures.items()])
-
-    def write(release: Release, batch: DataFrame) -> None:
-        staged = release.stage(PRESENCE, batch)
-        terms = signed(changed := release.read(staged), 1)
-        if (stored := release.stored(PRESENCE)) is not None:
-            before = signed(matching(stored, changed, ["id_empleado"]), -1)
-            terms = terms.union(before).union(release.read(HEADCOUNT))
-        release.replace(HEADCOUNT, terms.agg(*(sum_or_zero(name).alias(name) for name in figures)))
-        release.upsert(PRESENCE, staged, ["id_empleado"])
-
-    changes = read_changes(feed).select("seq", "id_empleado", "op", "present")
-    presence = (
-        without_copies(changes, "seq")
-        .groupBy("id_empleado")
-        .agg(
-            F.max_by("present", "seq").alias("present"),
-            F.count_if(F.col("op") == INSERT).alias("inserts"),
-            F.count_if(F.col("op") == DELETE).alias("deletes"),
-        )
+
+    def write(release: Release, terms: DataFrame) -> None:
+        if (stored := release.stored(HEADCOUNT)) is not None:
+            terms = terms.unionByName(stored)
+        release.replace(HEADCOUNT, terms.agg(*(sum_or_zero(n).alias(n) for n in terms.columns)))
+
+    opening = Inbox(store.spark, f"{store.path}/opening")
+    if opening.is_empty():
+        opening.deliver(source.table("empleado").select(F.col("id_empleado").cast("bigint")))
+    at_first = opening.stream("id_empleado bigint").withColumns(
+        {"seq": F.lit(_BEFORE_ANY_CHANGE), "headcount": F.lit(True)}
     )
-    if store.snapshot().table(PRESENCE) is None:
-        opening, none = source.table("empleado"), F.lit(0).cast("long")
-        unchanged = opening.select("id_empleado", F.lit(True), none, none).toDF(*presence.columns)
-        with store.release() as release:
-            write(release, unchanged)
-    return publish_batches(presence, store, "headcount", write, mode="update", every=every)
+    changes, op = read_changes(feed), F.col("op")
+    versions = at_first.union(changes.select("id_empleado", "seq", "present"))
+    moves = signed_differences(versions, "id_empleado", "seq", ["headcount"])
+
+    counted = without_copies(changes.where(op.isin(INSERT, DELETE)).select("seq", "op"), "seq")
+    tallies = counted.select((op == INSERT).cast("long"), (op == DELETE).cast("long"))
+    terms = moves.unionByName(tallies.toDF("inserts", "deletes"), allowMissingColumns=True)
+    return publish_batches(terms, store, "headcount", write, every=every)

@@ -10,12 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from monthfold import Extracts, Store
+from monthfold.plans.credit.accounts import ACCOUNTS
+from monthfold.plans.sales import commissions
 from monthfold.plans.sales.sql import MONTHLY_COMMISSION_ERRORS
 from monthfold.plans.staff.audit import LOGS
-from monthfold.plans.staff.table import employed, merge_feed
+from monthfold.plans.staff.table import delete_staff, employed, merge_feed
 from monthfold.sources.folders import Folder
+from monthfold.sources.inbox import Inbox
 from monthfold.sources.schemas import SCHEMAS
 from monthfold.streaming import credit, hotel, marina, payroll, sales, sql, staff
+from monthfold.streaming.differences import signed_differences
+from monthfold.streaming.runner import publish_batches
 from tests.awkward import awkward_tables
 from tests.cases import AT_REST, ORDERS, READING, REQUEST, random_requests, replay_by_hand
 from tests.support import (
@@ -24,7 +29,9 @@ from tests.support import (
     bands,
     contents,
     deliver,
+    files_of,
     frame,
+    other_buckets,
     records,
     unreadable,
 )
@@ -168,6 +175,55 @@ def test_headcount(run, source, store):
     assert_matches_sql(store.read("headcount"), source.folder, sql.STREAM_HEADCOUNT)
 
 
+def test_a_headcount_batch_reads_nothing_but_the_stored_count(run, extracts, store):
+    source = extracts(empleado=records("id_empleado", (1,), (2,), (1000,)))
+
+    def count_after(*changes):
+        feed = [records("seq op id_empleado", *changes)]
+        run("empleado_cambio", feed, lambda rows: staff.follow_headcount(rows, source, store))
+        return store.read("headcount").first()
+
+    assert count_after() == (3, 0, 0)
+    assert count_after((5, "D", 1), (6, "I", 2), (7, "U", 3)) == (3, 1, 1)
+    everything = {*Path(store.path).rglob("part-*.parquet"), *Path(source.folder).glob("*/part-*")}
+    with unreadable(everything - files_of(store, "headcount")):
+        assert count_after((4, "I", 1), (5, "D", 1), (8, "D", 1000), (9, "D", 4)) == (2, 2, 3)
+
+
+def test_signed_differences_add_up_to_the_totals_of_the_newest_versions(run, store):
+    chance = random.Random(0)
+    keys = [0] * 50 + [*range(-300, 900, 37), 2**62]
+    rows = [(chance.choice(keys), n, chance.randint(-9, 9), n % 2 == 0) for n in range(300)]
+    newest = {key: figures for key, _, *figures in rows}
+
+    def follow(versions):
+        moves = signed_differences(versions, "key", "version", ["amount", "flag"])
+        return publish_batches(moves, store, "moves", lambda release, b: release.append("moves", b))
+
+    deliveries = in_three(chance.sample(rows * 2, 600))
+    run("key bigint, version int, amount int, flag boolean", deliveries, follow)
+    assert [*store.read("moves").groupBy().sum().first()] == [*map(sum, zip(*newest.values()))]
+
+
+def test_a_staff_table_is_kept_by_a_stream_or_by_statements_but_not_both(source, store, tmp_path):
+    opening, feed = source.table("empleado"), source.stream("empleado_cambio")
+    staff.follow_staff(feed, source, store).awaitTermination()
+    with pytest.raises(ValueError, match="a stream keeps this staff table"):
+        delete_staff(store, opening)
+    delete_staff(other := Store(store.spark, tmp_path / "other"), opening)
+    with pytest.raises(ValueError, match="give the stream its own"):
+        staff.follow_staff(feed, source, other)
+
+
+def test_a_month_is_not_rerun_on_top_of_streamed_commissions(extracts, store):
+    source = extracts(orden=ORDERS, **AT_REST)
+    sales.follow_commissions(source.stream("orden"), source, store).awaitTermination()
+    before = contents(store)
+    with pytest.raises(ValueError, match="a store of its own"):
+        commissions.backfill(source, store, [date(2023, 6, 1)], rerun=True)
+    assert contents(store) == before
+
+
 def test_member_consumption_accounts_for_every_row_in_any_order(run, source, store, any_size):
     rows = random.Random(0).sample(TABLES["consumo"], len(TABLES["consumo"]))
     run("consumo", in_three(rows), lambda stream: marina.follow_consumption(stream, source, store))
@@ -246,6 +302,26 @@ def test_a_credit_statement_of_one_row_writes_one_row(spark, run, store):
     assert store.read("customers").count() == 50
 
 
+def test_thirty_one_row_statements_read_one_bucket_and_the_minima(spark, store, tmp_path):
+    # Customer 0 starts with the smallest limit, and is moved above and below the others in turn.
+    rows = [(n, 0, n, 100 + n) for n in range(50)]
+    rows += [(50 + n, n, 0, [3, 9000, None, 50, 501][n % 5]) for n in range(1, 31)]
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.deliver(frame(spark, "credito_cambio", records(REQUEST, *rows[:50])))
+    query = credit.follow_credit_cap(inbox.stream(SCHEMAS["credito_cambio"]), store, "0 seconds")
+    try:
+        query.processAllAvailable()
+        with unreadable(other_buckets(store, ACCOUNTS, 0)):
+            for row in rows[50:]:
+                inbox.deliver(frame(spark, "credito_cambio", records(REQUEST, row)))
+                while store.snapshot().marks["last statement"] < row[1]:
+                    query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [(n, state[0], state[3]) for n, state in replay_by_hand(rows)[0].items()]
+    assert bag(store.read("customers")) == bag(expected) and (0, 3, 6) in expected
+
+
 def test_a_credit_statement_split_over_batches_stops_the_stream(run, store):
     def deliver_part(seq):
         part = records(REQUEST, (seq, 1, seq, 100))
