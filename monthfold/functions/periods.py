@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # The column in which a row carries the first day of its month.
 MONTH = "month_start"
 
+# No day, a week, a month, a quarter and a year: the lengths by which a scan tells spans apart.
+_SPAN_DAYS = (0, 7, 31, 92, 366)
+
 
 class PeriodStyle(Enum):
     """A way of writing a month, named after what stands between month and year."""
@@ -65,7 +68,7 @@ def month_and_year(day: Column) -> dict[str, Column]:
 
 def in_months(moment: Column, months: Sequence[date]) -> Column:
     """Whether a date or timestamp lies in one of the months, as ranges that a scan can use."""
-    numbers = {month.year * 12 + month.month - 1 for month in months}
+    numbers = set(map(_month_number, months))
     following = {number + 1 for number in numbers}
     inside = F.lit(False)
     for start, end in zip(sorted(numbers - following), sorted(following - numbers), strict=True):
@@ -73,6 +76,27 @@ def in_months(moment: Column, months: Sequence[date]) -> Column:
     return inside
 
 
+def may_end_in_months(start: Column, days: Column, months: Sequence[date]) -> Column:
+    """True for every span of `days` from a `start` date that ends in one of the months.
+
+    A scan cannot use a condition on the sum of two columns, so this compares each with constants:
+    a span that starts more than n days early must be longer than n days, and one that starts more
+    than n days late must be shorter than minus n. Where rows are stored in order of their start,
+    Parquet's statistics then rule out a row group unless it holds a span that could reach so far.
+    """
+    if not months:
+        return F.lit(False)
+    first, end = _first_day(_month_number(min(months))), _first_day(_month_number(max(months)) + 1)
+    possible = F.lit(True)
+    for n in _SPAN_DAYS:
+        possible &= ((start >= first - n) | (days > n)) & ((start < end + n) | (days < -n))
+    return possible
+
+
+def _month_number(month: date) -> int:
+    return month.year * 12 + month.month - 1
+
+
 def _first_day(month_number: int) -> Column:
     # Made by Spark, because Python has no month after that of the placeholder date 9999-12-31.
     year, month = divmod(month_number, 12)

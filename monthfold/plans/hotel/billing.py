@@ -18,7 +18,7 @@ from monthfold.functions.dates import add_days
 from monthfold.functions.labels import map_values
 from monthfold.functions.literals import literal_map
 from monthfold.functions.money import TOTAL, apply_rate, convert_currency, net_total, or_zero
-from monthfold.functions.periods import MONTH, PeriodStyle, in_months, month_of
+from monthfold.functions.periods import MONTH, PeriodStyle, in_months, may_end_in_months, month_of
 from monthfold.functions.text import full_name
 from monthfold.operators.joins import attach_aggregates
 from monthfold.operators.lookups import band_lookup, key_lookup, list_lookup
@@ -62,6 +62,15 @@ def checkout() -> Column:
     return add_days(F.col("ingreso"), F.col("estadia"))
 
 
+def reservations_ending(source: Extracts, months: Sequence[date]) -> DataFrame:
+    """The reservations that end in the given months, however long or negative their stays.
+
+    In an extract that is sorted by arrival, the row groups of other months are skipped.
+    """
+    nearby = may_end_in_months(F.col("ingreso"), F.col("estadia"), months)
+    return source.table("reserva").where(nearby & in_months(checkout(), months))
+
+
 def report_missing_checkouts(source: Extracts) -> None:
     """Warn of reservations that end in no month, and so are in no bill and no monthly report."""
     if missing := source.table("reserva").where(checkout().isNull()).count():
@@ -93,8 +102,7 @@ def tour_bookings(guests: DataFrame, source: Extracts) -> DataFrame:
 
 def lodging(source: Extracts, months: Sequence[date]) -> DataFrame:
     """What known rooms cost per checkout month, guest and length of stay."""
-    ending = source.table("reserva").where(in_months(checkout(), months))
-    rooms = ending.select(
+    rooms = reservations_ending(source, months).select(
         month_of(checkout()).alias(MONTH),
         "id_huesped",
         "estadia",

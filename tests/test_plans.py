@@ -1,14 +1,15 @@
 """The shape of the plans: what is read, what is broadcast, and what passes through one task."""
 
 import re
-from datetime import date
+from collections import defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from monthfold import Extracts, Store
 from monthfold.functions.periods import month_of
-from monthfold.plans.hotel.billing import bill_guests
+from monthfold.plans.hotel.billing import bill_guests, reservations_ending
 from monthfold.plans.marina.summary import summarize
 from monthfold.plans.payroll.pay import pay_staff
 from monthfold.plans.payroll.rules import WITH_SALES
@@ -16,7 +17,7 @@ from monthfold.plans.sales.commissions import backfill, price_months
 from monthfold.plans.sql_functions import queries as functions
 from monthfold.plans.staff.history import feed_breaks
 from monthfold.settings import BROADCAST_BYTES, SCATTERED_WRITE_TASKS
-from tests.support import bag, contents, physical_plan
+from tests.support import bag, contents, deliver, physical_plan, unreadable
 
 JUNE = [date(2023, 6, 1)]
 
@@ -81,6 +82,31 @@ def test_guests_are_scanned_once_for_their_bills_and_once_for_all_their_figures(
     assert len(scans(functions.guest_figures_in_sql(source.spark, source.folder), "huesped")) == 2
 
 
+def test_the_checkout_month_reaches_the_scan_of_reservations(source):
+    [scan] = scans(JOBS["hotel"](source), "reserva")
+    assert "Or(GreaterThanOrEqual(ingreso,2023-05-01),GreaterThan(estadia,31))" in scan
+    assert "Or(LessThan(ingreso,2023-07-01),LessThan(estadia,0))" in scan
+
+
+def test_sorted_reservations_are_read_only_where_a_stay_could_reach_the_month(spark, tmp_path):
+    days = [date(2022, 1, 1) + timedelta(n) for n in range(900)]
+    stays = [(day, nights) for day in days for nights in (0, 1, 6, 20, None)]
+    stays += [(date(2022, 2, 1), 500), (date(2024, 3, 1), -250), (date(2023, 5, 31), 2**63 - 1)]
+    by_month, folder = defaultdict(list), tmp_path / "reserva.parquet"
+    for day, nights in stays:
+        by_month[f"{day:%Y-%m}"].append({"ingreso": day, "estadia": nights})
+    for rows in by_month.values():
+        deliver(folder, "reserva", rows)
+
+    needed = ["2022-02", "2023-05", "2023-06", "2024-03"]
+    files = zip(by_month, sorted(folder.iterdir()))
+    with unreadable([file for month, file in files if month not in needed], keep_footers=True):
+        found = bag(reservations_ending(Extracts(spark, tmp_path), JUNE), "ingreso", "estadia")
+    june = range(JUNE[0].toordinal(), JUNE[0].toordinal() + 30)
+    dated = [(day, nights) for day, nights in stays if nights is not None]
+    assert found == bag([(day, n) for day, n in dated if day.toordinal() + n in june])
+
+
 def test_an_order_book_divided_by_month_is_read_for_one_month_only(spark, source, tmp_path):
     dated = source.table("orden").withColumn("month_start", month_of(F.col("fec_orden")))
     dated.write.partitionBy("month_start").parquet(f"{tmp_path}/orden.parquet")
