@@ -6,6 +6,12 @@ its default under the name `into`, and the outcome under `<into>_status`. The jo
 a failure is logged or blocks publication.
 """
 
+import operator
+from collections import defaultdict
+from collections.abc import Callable
+from decimal import Decimal
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -13,12 +19,17 @@ from monthfold.functions.literals import literal_array
 from monthfold.functions.money import or_zero
 from monthfold.operators.ordered import number_rows, previous, running, total
 from monthfold.operators.skew import join_skewed
-from monthfold.settings import INLINE_BANDS
+from monthfold.settings import INLINE_BANDS, SEARCHED_BANDS
 
 OK = "OK"
 NO_DATA_FOUND = "NO_DATA_FOUND"
 TOO_MANY_ROWS = "TOO_MANY_ROWS"
 
+# A cut is an edge with the comparison that holds before it: a value enters a band when it is no
+# longer < the lower edge, and leaves when it is no longer <= the upper one.
+_Cut = tuple[Decimal, str]
+_LOWER, _UPPER = "<", "<="
+
 
 def failed(lookup: str) -> Column:
     """Whether the lookup that filled the named column failed."""
@@ -87,38 +98,65 @@ def locate_in_bands(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:
 def _match_bands(rows: DataFrame, bands: DataFrame, on: str, value: Column | str) -> DataFrame:
     bands = bands.select("minimo", "maximo", value).toDF("minimo", "maximo", "_match")
     bands = bands.dropna(subset=["minimo", "maximo"])
-    limit = INLINE_BANDS.of(rows.sparkSession)
-    listed = bands.take(limit + 1)
-    if len(listed) <= limit:
-        return _match_inline(rows, bands, listed, on)
+    inline, searched = (limit.of(rows.sparkSession) for limit in (INLINE_BANDS, SEARCHED_BANDS))
+    listed = bands.take(max(inline, searched) + 1)
+    if len(listed) <= inline:
+        return _match_listed(rows, bands, listed, partial(_stretch_by_case, on))
+    if len(listed) <= searched:
+        return _match_listed(rows, bands, listed, partial(_stretch_by_search, on, bands))
     return _match_by_sweep(rows, bands, on)
 
 
-def _match_inline(rows: DataFrame, bands: DataFrame, listed: list[Row], on: str) -> DataFrame:
-    """Match a few bands in a projection: no join and no shuffle.
+def _match_listed(
+    rows: DataFrame, bands: DataFrame, listed: list[Row], stretch: Callable[[list[_Cut]], Column]
+) -> DataFrame:
+    """Match a bounded number of bands in a projection: no join and no shuffle.
 
-    The bands' edges cut the number line into stretches. One CASE finds a value's stretch, and
-    the answers for each stretch are constants.
+    The bands' edges cut the number line into stretches, and the answers for each stretch are
+    constants. Given the cuts in order, `stretch` counts those that a row's value has passed.
     """
-    # A cut is an edge with the comparison that holds before it: a value enters a band when it is
-    # no longer < the lower edge, and leaves when it is no longer <= the upper one.
-    spans = [((band.minimo, "<"), (band.maximo, "<="), band["_match"]) for band in listed]
-    cuts = sorted({cut for enters, leaves, _ in spans for cut in (enters, leaves)})
-    holding, floors = [[]], [None]
+    entering, leaving = defaultdict(dict), defaultdict(list)
+    for number, (low, high, match) in enumerate(listed):
+        entering[low, _LOWER].update({number: match} if low <= high else {})
+        leaving[high, _UPPER].append(number)
+    cuts, holding, answers = sorted({*entering, *leaving}), {}, [(0, None, None)]
     for cut in cuts:
-        holding.append([match for enters, leaves, match in spans if enters <= cut < leaves])
-        floors.append(max((enters[0] for enters, _, _ in spans if enters <= cut), default=None))
+        holding |= entering.get(cut, {})
+        for number in leaving.get(cut, ()):
+            holding.pop(number, None)
+        floor = cut[0] if cut in entering else answers[-1][2]
+        answers.append((len(holding), next(reversed(holding.values()), None), floor))
+
+    types = dict(bands.dtypes)
+    columns = {"_matches": "int", "_match": types["_match"], "_floor_edge": types["minimo"]}
+    looked_up = {
+        name: F.get(literal_array(values, kind), "_stretch")
+        for (name, kind), values in zip(columns.items(), zip(*answers))
+    }
+    return rows.withColumn("_stretch", stretch(cuts)).withColumns(looked_up).drop("_stretch")
+
 
+def _stretch_by_case(on: str, cuts: list[_Cut]) -> Column:
+    """Try a few cuts one by one, in generated code."""
     tests = (f"WHEN `{on}` {below} {edge} THEN {n}" for n, (edge, below) in enumerate(cuts))
-    stretch = F.expr(f"CASE WHEN `{on}` IS NULL THEN 0 {' '.join(tests)} ELSE {len(cuts)} END")
-    firsts, types = [found[0] if found else None for found in holding], dict(bands.dtypes)
-    answers = {
-        "_matches": literal_array([len(found) for found in holding], "int"),
-        "_match": literal_array(firsts, types["_match"]),
-        "_floor_edge": literal_array(floors, types["minimo"]),
-    }
-    looked_up = {name: F.get(values, "_stretch") for name, values in answers.items()}
-    return rows.withColumn("_stretch", stretch).withColumns(looked_up).drop("_stretch")
+    return F.expr(f"CASE WHEN `{on}` IS NULL THEN 0 {' '.join(tests)} ELSE {len(cuts)} END")
+
+
+def _stretch_by_search(on: str, bands: DataFrame, cuts: list[_Cut]) -> Column:
+    """Count the lower and the upper edges passed by a binary search of each, in halving steps."""
+
+    def passed(side: str, column: str, lies_behind: Callable[[Column, Column], Column]) -> Column:
+        edges = [edge for edge, of in cuts if of == side]
+        in_order = literal_array(edges, dict(bands.dtypes)[column])
+        steps = literal_array([1 << bit for bit in reversed(range(len(edges).bit_length()))], "int")
+
+        def advance(count: Column, step: Column) -> Column:
+            edge = F.get(in_order, count + step - 1)
+            return F.when(lies_behind(edge, F.col(on)), count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return passed(_LOWER, "minimo", operator.le) + passed(_UPPER, "maximo", operator.lt)
 
 
 def _match_by_sweep(rows: DataFrame, bands: DataFrame, on: str) -> DataFrame:

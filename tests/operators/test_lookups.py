@@ -1,19 +1,23 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from monthfold.operators.error_log import failed_lookups
 from monthfold.operators.lookups import band_lookup, key_lookup, list_lookup, locate_in_bands
-from monthfold.settings import INLINE_BANDS
+from monthfold.settings import INLINE_BANDS, SEARCHED_BANDS
 from tests.support import bag, frame, physical_plan
 
 BANDS = "minimo decimal(18,2), maximo decimal(18,2), label string"
 
 
-@pytest.fixture(params=["inline", "swept"])
+@pytest.fixture(params=["inline", "searched", "swept"])
 def either_band_strategy(request, configure):
+    if request.param != "inline":
+        configure({INLINE_BANDS.key: -1})
     if request.param == "swept":
-        configure({INLINE_BANDS.key: 0})
+        configure({SEARCHED_BANDS.key: 0})
 
 
 def test_a_key_needs_exactly_one_match(spark, any_size):
@@ -95,6 +99,22 @@ def test_a_short_band_table_costs_no_join_and_no_shuffle(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_ten_thousand_bands_need_no_shuffle_and_equal_the_sweep(spark, configure):
+    chance = random.Random(0)
+    edges = [(10 * n, 10 * n + chance.choice([-1, 0, 4, 9, 10, 25])) for n in range(10_000)]
+    bands = frame(spark, BANDS, [(low, high, f"{low}..{high}") for low, high in edges + edges[:9]])
+    values = spark.range(-9, 201_000, 7).selectExpr("CAST(nullif(id, 5) / 2 AS DECIMAL(18,2)) AS x")
+
+    def matched():
+        located = locate_in_bands(values, bands, "x")
+        return band_lookup(located, bands, on="x", value="label", into="match")
+
+    searched = matched()
+    assert "Join" not in (plan := physical_plan(searched)) and "Exchange" not in plan
+    configure({SEARCHED_BANDS.key: 0})
+    assert bag(searched) == bag(matched()) and len(bag(searched, "match_status")) == 3
+
+
 def test_the_log_has_one_entry_for_each_failed_lookup_of_a_row(spark):
     statuses = [(1, "OK", "OK"), (2, "OK", "NO_DATA_FOUND"), (3, "TOO_MANY_ROWS", "NO_DATA_FOUND")]
     rows = frame(spark, "id int, a_status string, b_status string", statuses)
