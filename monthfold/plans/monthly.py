@@ -156,8 +156,13 @@ def mark_published(release: Release, periods: Sequence[object]) -> None:
     release.marks.update({f"{_PUBLISHED}{period}": release.number for period in periods})
 
 
+def published_by(snapshot: Snapshot, period: object) -> int | None:
+    """The number of the release whose outputs stand for a period, if any do."""
+    return snapshot.marks.get(f"{_PUBLISHED}{period}")
+
+
 def is_published(snapshot: Snapshot, period: object) -> bool:
-    return f"{_PUBLISHED}{period}" in snapshot.marks
+    return published_by(snapshot, period) is not None
 
 
 def pending_passes(store: Store, periods: Sequence, size: int, rerun: bool = False) -> list[list]:

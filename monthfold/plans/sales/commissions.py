@@ -17,17 +17,20 @@ from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year, mont
 from monthfold.operators.lookups import band_lookup, key_lookup
 from monthfold.operators.skew import join_skewed
 from monthfold.operators.totals import add_to_totals
-from monthfold.plans.monthly import JobRun, MonthlyJob, is_published
+from monthfold.plans.monthly import JobRun, MonthlyJob, published_by
 from monthfold.plans.sales.orders import distinct_orders, order_months, orders_dated
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.order_book import OrderBook
-from monthfold.sources.store import Store
+from monthfold.sources.store import Snapshot, Store
 
 # What a failed lookup falls back to, and the routine name under which it is logged.
 DEFAULT_COMMISSION_RATE = Decimal("0.03")
 DEFAULT_STORE = "NO HAY TIENDA REGISTRADA"
 ROUTINES = {"allowance_rate": "PKG_ASIG", "commission_rate": "FN_PCT_COM", "store": "FN_TIENDA"}
 
+# The mark that gives, by month, the version of its orders and the release that issued them.
+_ISSUED = "orders issued"
+
 TOTALS = "totals"
 ORDER_COLUMNS = ("fec_orden", "id_empleado", "subtotal")
 DETAIL_COLUMNS = (
@@ -142,18 +145,21 @@ def restate(source: Extracts, book: OrderBook, store: Store) -> list[date]:
     """Issue anew, and return, the months whose orders have changed since they were last issued.
 
     Each is priced from its own part of the book, and the outputs of other months stay untouched. A
-    run that stops halfway is made up for by the next.
+    run that stops halfway is made up for by the next. A month that any other run has published
+    since is issued anew too, as nothing tells which orders that run saw.
     """
-    versions, snapshot = book.versions(), store.snapshot()
-    due = sorted(
-        month
-        for month, version in versions.items()
-        if not is_published(snapshot, month) or snapshot.marks.get(f"orders of {month}") != version
-    )
+    versions = book.versions()
+
+    def issues(snapshot: Snapshot) -> dict[str, list]:
+        return {str(month): [n, published_by(snapshot, month)] for month, n in versions.items()}
+
+    snapshot = store.snapshot()
+    issued, current = snapshot.marks.get(_ISSUED, {}), issues(snapshot)
+    due = sorted(month for month in versions if issued.get(str(month)) != current[str(month)])
     backfill(source.using(orden=book), store, due, rerun=True)
     if due:
         with store.release() as release:
-            release.marks.update({f"orders of {month}": versions[month] for month in due})
+            release.marks[_ISSUED] = issues(release)
     return due
 
 

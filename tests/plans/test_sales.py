@@ -90,6 +90,20 @@ def test_a_late_order_restates_its_own_month_once(spark, source, store, tmp_path
     assert (book.read().count(), book.store.read("undated").count()) == (5, 1)
 
 
+def test_a_restatement_reissues_a_month_that_another_run_has_published(source, extracts, store):
+    book = OrderBook(Store(store.spark, f"{store.path}-book"))
+    earlier = extracts(orden=ORDERS[:1], **AT_REST)
+    book.add(source.table("orden"))
+    commissions.restate(source, book, store)
+    issued = contents(store, "detail", "totals")
+
+    commissions.run(earlier, store, "062023")
+    assert commissions.restate(source, book, store) == [JUNE, JULY]
+    commissions.backfill(earlier, store, [JUNE], rerun=True)
+    assert commissions.restate(source, book, store) == [JUNE]
+    assert contents(store, "detail", "totals") == issued
+
+
 def test_placeholder_dates_and_amounts_break_nothing(extracts, store):
     largest = Decimal("9999999999999999.99")
     orders = [
