@@ -5,8 +5,11 @@ SQL, so Spark expands a call into a join with that view instead of running it ro
 arguments may be columns.
 
 A call is OK, or DEFAULTED where the job would fall back and log, or FAILED where it would stop. A
-failed call fails its statement. The functions keep no log; instead each has a twin, such as
-`tenure_rate_call`, that never fails and returns the `outcome` with the `value`.
+failed call fails its statement. Each function has a twin, such as `tenure_rate_call`, that never
+fails and returns the `outcome` with the `value`.
+
+A function cannot write a log. Registered as `traced`, it returns its `value` together with the
+`fallbacks` that it met, which `call_log.run_logged` then takes apart.
 
 Functions that read orders can be registered for some `months` only. They then read no others, and
 a call for another month fails instead of finding nothing.
@@ -14,13 +17,15 @@ a call for another month fails instead of finding nothing.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import TOTAL, sum_or_zero
 from monthfold.functions.periods import MONTH, PeriodStyle
-from monthfold.operators.lookups import OK, failed
+from monthfold.operators.lookups import NO_DATA_FOUND, OK, TOO_MANY_ROWS, failed
 from monthfold.plans.hotel import billing
 from monthfold.plans.marina.readings import member_totals
 from monthfold.plans.marina.summary import period_totals
@@ -31,48 +36,77 @@ from monthfold.plans.sales.orders import distinct_orders, orders_dated
 from monthfold.sources.extracts import Extracts
 
 DEFAULTED, FAILED = "DEFAULTED", "FAILED"
+FALLBACKS = "array<struct<routine:string,status:string>>"
+
+
+class _Logged(NamedTuple):
+    """The `routine` name under which a function's fallbacks are logged, and which there can be.
+
+    One is a key without exactly one row, which the statuses in `afterwards` then follow. Another is
+    the failure of the `lookup` that filled that row.
+    """
+
+    routine: str
+    lookup: str | None = None
+    afterwards: Sequence[str] = ()
 
 
-def register_sales_functions(source: Extracts, months: Sequence[date] | None = None) -> None:
+def register_sales_functions(
+    source: Extracts, months: Sequence[date] | None = None, *, traced: bool = False
+) -> None:
     """Offer the sales job's calculations, with periods written as MMYYYY.
 
     They are `status_rate(id_status)`, `store_address(id_tienda)` and
-    `order_allowance(period, id_empleado, id_orden)`, which is 0 unless all three match.
+    `order_allowance(period, id_empleado, id_orden)`. Unless all three of those match, the allowance
+    is that of a subtotal of 0.
     """
+    define, routines = partial(_define, traced=traced), commissions.ROUTINES
+    bands = source.bands("porcentaje_asignacion_orden")
     orders = distinct_orders(_orders(source, months), MONTH, "id_empleado", "subtotal")
-    allowances = commissions.with_allowance(orders, source.bands("porcentaje_asignacion_orden"))
-    _define(
+    at_zero = []
+    if traced:
+        no_order = commissions.with_allowance(_zero(source, "subtotal"), bands)
+        at_zero = [no_order.first().allowance_rate_status]
+    define(
         "order_allowance",
-        _with_period(allowances),
+        _with_period(commissions.with_allowance(orders, bands)),
         ["period", "id_empleado", "id_orden"],
         "allowance",
         unmatched=(DEFAULTED, 0),
         outcome=F.when(failed("allowance_rate"), DEFAULTED),
         months=months,
+        logged=_Logged(routines["allowance_rate"], "allowance_rate", at_zero),
     )
-    rate, address = commissions.DEFAULT_COMMISSION_RATE, commissions.DEFAULT_STORE
-    _define("status_rate", source.codes("status"), ["codigo"], "tasa", (DEFAULTED, rate))
-    _define("store_address", source.codes("tienda"), ["codigo"], "nombre", (DEFAULTED, address))
+    for name, table, value, default, lookup in (
+        ("status_rate", "status", "tasa", commissions.DEFAULT_COMMISSION_RATE, "commission_rate"),
+        ("store_address", "tienda", "nombre", commissions.DEFAULT_STORE, "store"),
+    ):
+        logged = _Logged(routines[lookup])
+        define(name, source.codes(table), ["codigo"], value, (DEFAULTED, default), logged=logged)
 
 
-def register_hotel_functions(source: Extracts) -> None:
+def register_hotel_functions(source: Extracts, *, traced: bool = False) -> None:
     """Offer the hotel's calculations, in dollars.
 
     They are `agency_name(id_agencia)`, `tour_charges(id_huesped)`, `guest_consumption(id_huesped)`
     and `consumption_discount(id_huesped)`. `guest_figures(id_huesped)` gives the last three of a
     known guest together, for the price of one join.
     """
+    define, routines = partial(_define, traced=traced), billing.ROUTINES
     charged = billing.with_consumption(billing.with_tour_charges(source.table("huesped"), source))
     guests = billing.with_consumption_discount(charged, source.bands("tramos_consumos"))
     guests = guests.withColumn("figures", F.struct("tours", "consumption", "consumption_discount"))
-    key, agency = ["id_huesped"], billing.DEFAULT_AGENCY
+    key, no_agency = ["id_huesped"], (DEFAULTED, billing.DEFAULT_AGENCY)
     unregistered = F.when(failed("consumption"), DEFAULTED)
     unbanded = F.when(failed("discount_rate"), FAILED)
-    _define("agency_name", source.codes("agencia"), ["codigo"], "nombre", (DEFAULTED, agency))
-    _define("tour_charges", guests, key, "tours")
-    _define("guest_consumption", guests, key, "consumption", (DEFAULTED, 0), unregistered)
-    _define("consumption_discount", guests, key, "consumption_discount", (DEFAULTED, 0), unbanded)
-    _define("guest_figures", guests, key, "figures", (FAILED, None))
+    logged = _Logged(routines["agency"])
+    define("agency_name", source.codes("agencia"), ["codigo"], "nombre", no_agency, logged=logged)
+    define("tour_charges", guests, key, "tours")
+
+    define = partial(define, logged=_Logged(routines["consumption"], "consumption"))
+    define("guest_consumption", guests, key, "consumption", (DEFAULTED, 0), unregistered)
+    define("consumption_discount", guests, key, "consumption_discount", (DEFAULTED, 0), unbanded)
+    define("guest_figures", guests, key, "figures", (FAILED, None))
 
 
 def register_payroll_functions(
@@ -81,6 +115,8 @@ def register_payroll_functions(
     rules: PayRules = ALL_EMPLOYEES,
     months: Sequence[date] | None = None,
     employee: str = "run_empleado",
+    *,
+    traced: bool = False,
 ) -> None:
     """Offer the payroll's calculations, with periods written as MMYYYY.
 
@@ -89,15 +125,18 @@ def register_payroll_functions(
     that pay sellers only, the last two fail without an order in the month. `employee` names the
     column by which callers identify one.
     """
+    define = partial(_define, traced=traced)
+
+    def define_rate(name: str, rows: DataFrame, key: str, unmatched: tuple[str, object]) -> None:
+        unrated, logged = F.when(failed(name), DEFAULTED), _Logged(pay.ROUTINES[name], name)
+        define(name, rows, [key], name, unmatched, unrated, logged=logged)
+
     staff = source.table("empleado").withColumn("run_day", F.lit(run_day))
-    tenures = pay.with_tenure_rate(staff, source, rules)
-    unrated = F.when(failed("tenure_rate"), DEFAULTED)
-    _define("tenure_rate", tenures, [employee], "tenure_rate", (FAILED, None), unrated)
+    define_rate("tenure_rate", pay.with_tenure_rate(staff, source, rules), employee, (FAILED, None))
 
     codes = source.codes("porcentaje_escolaridad").select(F.col("codigo").alias("cod_escolaridad"))
     rates = pay.with_education_rate(codes.distinct(), source, rules)
-    ambiguous = F.when(failed("education_rate"), DEFAULTED)
-    _define("education_rate", rates, codes.columns, "education_rate", (DEFAULTED, 0), ambiguous)
+    define_rate("education_rate", rates, "cod_escolaridad", (DEFAULTED, 0))
 
     sales = (
         pay.receipts(_orders(source, months))
@@ -108,14 +147,13 @@ def register_payroll_functions(
     )
     no_sales = no_commission = (FAILED, None)
     if not rules.sellers_only:
-        idle = source.spark.range(1, numPartitions=1).select(F.lit(0).alias("sales"))
-        paid = pay.with_commission(idle, source, rules).first()
+        paid = pay.with_commission(_zero(source, "sales"), source, rules).first()
         no_sales = (OK, 0)
         no_commission = (OK if paid.commission_rate_status == OK else FAILED, paid.commission)
     key, earned = [employee, "period"], pay.with_commission(sales, source, rules)
     unbanded = F.when(failed("commission_rate"), FAILED)
-    _define("monthly_sales", sales, key, "sales", no_sales, months=months)
-    _define("sales_commission", earned, key, "commission", no_commission, unbanded, months)
+    define("monthly_sales", sales, key, "sales", no_sales, months=months)
+    define("sales_commission", earned, key, "commission", no_commission, unbanded, months)
 
 
 def register_marina_functions(source: Extracts) -> None:
@@ -135,6 +173,10 @@ def _orders(source: Extracts, months: Sequence[date] | None) -> DataFrame:
     return source.table("orden") if months is None else orders_dated(source, months)
 
 
+def _zero(source: Extracts, column: str) -> DataFrame:
+    return source.spark.range(1, numPartitions=1).select(F.lit(0).alias(column))
+
+
 def _with_period(rows: DataFrame) -> DataFrame:
     return rows.withColumn("period", PeriodStyle.COMPACT.to_text(F.col(MONTH)))
 
@@ -147,6 +189,9 @@ def _define(
     unmatched: tuple[str, object] = (OK, 0),
     outcome: Column | None = None,
     months: Sequence[date] | None = None,
+    *,
+    logged: _Logged | None = None,
+    traced: bool = False,
 ) -> None:
     """Define `name(key...)` as the `value` of the one row with that key, and its twin.
 
@@ -155,16 +200,24 @@ def _define(
     """
     view, types = f"{name}_rows", dict(rows.dtypes)
     judged = F.lit(OK) if outcome is None else outcome.otherwise(OK)
-    rows.select(*key, value, judged.alias("outcome")).createOrReplaceTempView(view)
+    status = F.col(f"{logged.lookup}_status") if logged and logged.lookup else F.lit(OK)
+    described = rows.select(*key, value, judged.alias("outcome"), status.alias("status"))
+    described.createOrReplaceTempView(view)
     verdict = f"if(count(*) = 1, max(outcome), '{unmatched[0]}')"
     result = f"if(count(*) = 1, max({value}), {_literal(unmatched[1])})"
     checked = f"if({verdict} = '{FAILED}', raise_error('A call of {name} failed'), {result})"
+    plain = (types[value], checked if outcome is not None or FAILED in unmatched else result)
+    if traced:
+        plain = (
+            f"struct<value {plain[0]}, fallbacks {FALLBACKS}>",
+            f"named_struct('value', {plain[1]}, 'fallbacks', {_fallbacks(logged)})",
+        )
     twin = f"named_struct('outcome', {verdict}, 'value', {result})"
 
     arguments = ", ".join(f"given_{column} {types[column]}" for column in key)
     matching = " AND ".join(f"{column} = given_{column}" for column in key)
     for function, kind, selected in (
-        (name, types[value], checked if outcome is not None or FAILED in unmatched else result),
+        (name, *plain),
         (f"{name}_call", f"struct<outcome string, value {types[value]}>", twin),
     ):
         body = f"(SELECT {selected} FROM {view} WHERE {matching})"
@@ -178,6 +231,17 @@ def _define(
         )
 
 
+def _fallbacks(logged: _Logged | None) -> str:
+    """SQL for the failed lookups of a call, as an aggregate of the rows that match its key."""
+    if logged is None:
+        return f"CAST(array() AS {FALLBACKS})"
+    missed = f"if(count(*) = 0, '{NO_DATA_FOUND}', '{TOO_MANY_ROWS}')"
+    unmatched = ", ".join([missed, *map(_literal, logged.afterwards)])
+    statuses = f"array_remove(if(count(*) = 1, array(max(status)), array({unmatched})), '{OK}')"
+    entries = f"arrays_zip(array_repeat('{logged.routine}', size({statuses})), {statuses})"
+    return f"CAST({entries} AS {FALLBACKS})"
+
+
 def _literal(value: object) -> str:
     if isinstance(value, str):
         return repr(value)

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES
-from monthfold.plans.sql_functions import catalog
+from monthfold.plans.sql_functions import call_log, catalog
 from monthfold.sources.extracts import Extracts
+from monthfold.sources.store import trial_store
 
 _JUNE_PAYROLL = dict(run_day=date(2022, 7, 1), months=[date(2022, 6, 1)], employee="id_empleado")
 
@@ -116,3 +117,46 @@ def strict_function_calls(spark: SparkSession, data_dir: str) -> DataFrame:
         staff=source.table("empleado"),
         orders=source.table("orden"),
     )
+
+
+def function_fallback_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log after three statements that call the functions for orders, staff and guests.
+
+    Each order's allowance is asked for the month in which it was loaded, which need not be its own.
+    """
+    source, store = Extracts(spark, data_dir), trial_store(spark, "calls")
+    catalog.register_sales_functions(source, traced=True)
+    catalog.register_payroll_functions(source, traced=True, **_JUNE_PAYROLL)
+    catalog.register_hotel_functions(source, traced=True)
+    call_log.run_logged(
+        store,
+        """
+        SELECT id_orden, order_allowance(period, id_empleado, id_orden) AS allowance
+        FROM (SELECT DISTINCT id_orden, id_empleado, date_format(fecha_carga, 'MMyyyy') AS period
+              FROM {orders})
+        """,
+        subject="id_orden",
+        orders=source.table("orden"),
+    )
+    call_log.run_logged(
+        store,
+        """
+        SELECT id_empleado, status_rate(id_status) AS rate, store_address(id_tienda) AS store,
+               tenure_rate(id_empleado) AS tenure, education_rate(cod_escolaridad) AS education
+        FROM {staff}
+        """,
+        subject="id_empleado",
+        staff=source.table("empleado"),
+    )
+    call_log.run_logged(
+        store,
+        """
+        SELECT id_huesped, agency_name(id_agencia) AS agency,
+               guest_consumption(id_huesped) AS consumption
+        FROM {guests}
+        """,
+        subject="id_huesped",
+        guests=source.table("huesped"),
+    )
+    log = store.read(call_log.LOG)
+    return log.select("error_id", "statement", "routine", "subject_id", "status")

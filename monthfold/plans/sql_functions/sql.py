@@ -50,3 +50,25 @@ FROM people
 UNION ALL
 SELECT 'FN_ASIG', id_orden, if(matched, 'OK', 'DEFAULTED'), if(matched, allowance::BIGINT, 0)
 FROM orders"""
+
+UNNUMBERED_FALLBACKS = f"""
+WITH orders AS (
+    SELECT id_orden,
+           id_empleado IS NOT NULL AND last_day(fec_orden) = last_day(fecha_carga) AS found,
+           if(found, coalesce(subtotal, 0), 0) AS x
+    FROM {ORDERS}),
+lookups(statement, routine, subject_id, status) AS (
+    SELECT 1, 'PKG_ASIG', id_orden,
+           unnest([if(found, 'OK', 'NO_DATA_FOUND'), {match_status(_ALLOWANCE_BAND)}])
+    FROM orders
+    UNION ALL
+    SELECT 2, unnest(['FN_PCT_COM', 'FN_TIENDA', 'FN_PCT_ANTI', 'FN_PCT_ESC']), id_empleado,
+           unnest([{match_status(codes_equal("status", "id_status"))}, {match_status(_STORE)},
+                   tenure_status, education_status])
+    FROM {SECOND_PAYROLL}
+    UNION ALL
+    SELECT 3, unnest(['FN_AGENCIA', 'FN_CONSUMOS']), id_huesped,
+           unnest([{match_status(codes_equal("agencia", "id_agencia"))},
+                   {match_status("FROM unnest(consumos)")}])
+    FROM huesped)
+FROM lookups WHERE status <> 'OK'"""

@@ -6,8 +6,10 @@ from pyspark.errors import PySparkException
 
 from monthfold.plans.payroll.rules import WITH_SALES
 from monthfold.plans.sql_functions import catalog
+from monthfold.plans.sql_functions.call_log import run_logged
 from tests.cases import AT_REST, ORDERS
 from tests.plans import test_hotel, test_payroll
+from tests.support import bag, bands, codes
 
 RUN_DAY = date(2022, 7, 1)
 
@@ -58,3 +60,40 @@ def test_a_guests_figures_one_by_one_and_together(extracts, select):
     single = select("tour_charges(1)", "guest_consumption(1)", "consumption_discount(1)")
     assert (single,) == select("guest_figures(1)") == ((90, 405, 20),)
     assert select("guest_consumption_call(2)", "tour_charges(99)") == (("DEFAULTED", 0), 0)
+
+
+def test_a_logged_statement_delivers_defaults_and_logs_each_failure_once(spark, extracts, store):
+    twice = codes("tienda", "nombre", ("20", "Here"), ("20", "There"))
+    no_zero = bands("porcentaje_asignacion_orden", "tasa", (1, 20000, Decimal("0.05")))
+    source = extracts(orden=ORDERS, catalogo=AT_REST["catalogo"] + twice, tramo=no_zero)
+    catalog.register_sales_functions(source, traced=True)
+
+    allowances = "SELECT id, order_allowance(:period, 1, id) AS allowance FROM {ids}"
+    first = run_logged(store, allowances, "id", {"period": "062023"}, ids=spark.range(99, 102))
+    assert bag(first) == bag(first) == bag([(99, 0), (100, 501), (101, 0)])
+    earlier = {*store.read("fallbacks").collect()}
+    stores = "SELECT pos, store_address(col) FROM posexplode(array('10', '20', NULL))"
+    addresses = [address for _, address in sorted(run_logged(store, stores, "pos").collect())]
+    assert addresses == ["Main St 1", *["NO HAY TIENDA REGISTRADA"] * 2]
+
+    log = store.read("fallbacks")
+    assert bag(log, "statement", "routine", "subject_id", "status") == {
+        (1, "PKG_ASIG", 99, "NO_DATA_FOUND"): 2,
+        (1, "PKG_ASIG", 101, "NO_DATA_FOUND"): 1,
+        (2, "FN_TIENDA", 1, "TOO_MANY_ROWS"): 1,
+        (2, "FN_TIENDA", 2, "NO_DATA_FOUND"): 1,
+    }
+    entries = sorted(log.collect())
+    assert [entry.error_id for entry in entries] == [1, 2, 3, 4, 5] and {*entries[:3]} == earlier
+
+
+def test_a_statement_that_fails_or_would_pass_unlogged_leaves_no_trace(payroll, store):
+    catalog.register_payroll_functions(payroll, RUN_DAY)
+    with pytest.raises(ValueError, match="registered as traced"):
+        run_logged(store, "SELECT 1 AS id, tenure_rate('B') AS rate", "id")
+    catalog.register_payroll_functions(payroll, RUN_DAY, traced=True)
+    with pytest.raises(PySparkException, match="DATATYPE_MISMATCH"):
+        run_logged(store, "SELECT 1 AS id, 100 * tenure_rate('B') AS rate", "id")
+    with pytest.raises(PySparkException, match="A call of tenure_rate failed"):
+        run_logged(store, "SELECT 1 AS id, tenure_rate('B') AS a, tenure_rate('?') AS b", "id")
+    assert store.snapshot().number == 0 and not store.superseded()
