@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.periods import MONTH, PeriodStyle, next_month
 from monthfold.plans.monthly import ERRORS, computed_detail
 from monthfold.plans.payroll import pay, reports
+from monthfold.plans.payroll.back_pay import back_pay
 from monthfold.plans.payroll.ratings import RATINGS, rate_pay
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, WITH_SALES, PayRules
 from monthfold.plans.staff.table import apply_changes, employed
@@ -100,6 +101,11 @@ def late_order_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_adjustments(Extracts(spark, data_dir))
 
 
+def payroll_back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each employee is owed, or was overpaid, for changes and orders loaded after a close."""
+    return back_pay(Extracts(spark, data_dir))
+
+
 def _detail(spark: SparkSession, data_dir: str, rules: PayRules) -> DataFrame:
     return pay.pay_staff(Extracts(spark, data_dir), MONTHS, rules)
 

@@ -8,7 +8,7 @@ from monthfold.plans.sql import (
     rounded,
     whole_months,
 )
-from monthfold.plans.staff.sql import staff_after
+from monthfold.plans.staff.sql import CHANGES, staff_after
 
 _RECEIPTS = """(
 SELECT DISTINCT *, date_trunc('month', fec_orden)::DATE AS month_start
@@ -26,11 +26,13 @@ def _commission(sales: str, rate: str = "coalesce(tasa, 0)") -> str:
     return f"{rounded(sales, only_match(f'{rate} * 0.01', band))}::BIGINT"
 
 
-def _pay(months: str, staff: str = "empleado", first_version: bool = False) -> str:
+def _pay(
+    months: str, staff: str = "empleado", first_version: bool = False, loaded: str = "true"
+) -> str:
     served = whole_months("fecha_contrato", "(month_start + INTERVAL 1 MONTH)::DATE")
     education = _UNSHARED_EDUCATION if first_version else _EDUCATION
     sold = f"""FROM {_RECEIPTS} r
-               WHERE r.id_empleado = s.id_empleado AND r.month_start = m.month_start"""
+               WHERE r.id_empleado = s.id_empleado AND r.month_start = m.month_start AND {loaded}"""
     return f"""(
 SELECT *, {rounded("sales", "tenure_rate")}::BIGINT AS tenure_allowance,
        {rounded("sueldo_base", "education_rate")}::BIGINT AS education_allowance,
@@ -47,7 +49,7 @@ FROM (
     FROM (
         SELECT *, (SELECT coalesce(sum(monto_total_boleta), 0) {sold})::DECIMAL(28,2) AS sales,
                {"round" if first_version else "trunc"}({served} / 12)::BIGINT AS years
-        FROM {staff} s, ({months}) m(month_start)
+        FROM ({months}) m(month_start), {staff} s
         WHERE {f"EXISTS ({sold})" if first_version else "true"}) e))"""
 
 
@@ -157,3 +159,34 @@ FROM (SELECT run_empleado, month_start, count(*) FILTER (late) AS late_orders,
             FROM {_RECEIPTS})
       JOIN empleado USING (id_empleado) GROUP BY ALL)
 WHERE late_orders > 0"""
+
+
+def _pay_history(loaded: str) -> str:
+    """Every month's payroll from the orders and changes that meet a condition."""
+    last_changes = f"""
+        FROM {CHANGES} WHERE ts < m.month_start + INTERVAL 1 MONTH AND {loaded}
+        QUALIFY seq = max(seq) OVER (PARTITION BY id_empleado)"""
+    staff = f"""LATERAL (
+        SELECT id_empleado, nombre, paterno, materno, fecha_contrato, cod_escolaridad,
+               if(op IS NULL, sueldo_base, salary) AS sueldo_base
+        FROM (SELECT id_empleado FROM empleado UNION SELECT id_empleado FROM empleado_cambio)
+        LEFT JOIN empleado e USING (id_empleado) LEFT JOIN ({last_changes}) USING (id_empleado)
+        WHERE coalesce(op <> 'D', e.id_empleado IS NOT NULL))"""
+    return _pay(f"SELECT DISTINCT month_start FROM {_RECEIPTS}", staff, loaded=loaded)
+
+
+PAYROLL_BACK_PAY = f"""
+SELECT *, coalesce(sum(adjustment) OVER (PARTITION BY id_empleado ORDER BY month_start),
+                   0)::DECIMAL(28,2) AS balance
+FROM (
+    SELECT month_start, id_empleado,
+           CASE WHEN paid.id_empleado IS NULL THEN 'NOT_PAID'
+                WHEN due.id_empleado IS NULL THEN 'NOT_DUE'
+                WHEN paid.sueldo_base IS DISTINCT FROM due.sueldo_base THEN 'SALARY'
+                ELSE 'SALES' END AS reason,
+           if(reason = 'NOT_PAID', 0, paid.gross)::DECIMAL(28,2) AS paid_gross,
+           if(reason = 'NOT_DUE', 0, due.gross)::DECIMAL(28,2) AS due_gross,
+           (due_gross - paid_gross)::DECIMAL(28,2) AS adjustment
+    FROM {_pay_history("fecha_carga <= m.month_start + INTERVAL 1 MONTH + INTERVAL 2 DAY")} paid
+    FULL JOIN {_pay_history("true")} due USING (month_start, id_empleado))
+WHERE reason LIKE 'NOT%' OR paid_gross IS DISTINCT FROM due_gross"""

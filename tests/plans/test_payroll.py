@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from monthfold.plans.payroll import pay
+from monthfold.plans.payroll.back_pay import back_pay
 from monthfold.plans.payroll.ratings import rate_pay
 from monthfold.plans.payroll.rules import WITH_SALES
 from monthfold.streaming.payroll import PAY_SCHEMA
@@ -98,3 +99,31 @@ def test_pay_on_and_between_the_edges_of_the_levels(spark):
         f"Total haberes: {gross}. Califica como empleado con salario {level}."
         for gross, level in levels.items()
     ]
+
+
+def test_back_pay_worked_out_by_hand(extracts, any_size):
+    in_june, by_the_close, too_late = datetime(2022, 6, 20), date(2022, 7, 3), date(2022, 7, 4)
+    orders = records(
+        "id_orden id_empleado fec_orden monto_total_boleta fecha_carga",
+        *[(1, 1, in_june, 1000, too_late)] * 2,
+        (2, 1, in_june, 2000, by_the_close),
+        (3, 1, datetime(2022, 7, 9), -100, date(2022, 9, 1)),
+    )
+    changes = records(
+        "seq op id_empleado despues ts fecha_carga",
+        (1, "U", 2, ("b", 300000), in_june, date(2022, 8, 4)),
+        (2, "D", 3, None, in_june, too_late),
+        (3, "I", 4, ("d", 5), in_june, too_late),
+        (5, "I", 5, ("e", 7000), in_june, by_the_close),
+        (4, "I", 5, ("outranked", 9000), in_june, too_late),
+    )
+    source = extracts(tramo=BANDS, **PAYROLL | {"orden": orders, "empleado_cambio": changes})
+    june, july = date(2022, 6, 1), date(2022, 7, 1)
+    assert sorted(back_pay(source).collect()) == [
+        (june, 1, "SALES", 650180, 650270, 90, 90),
+        (june, 2, "SALARY", 341000, 444000, 103000, 103000),
+        (june, 3, "NOT_DUE", 975000, 0, -975000, -975000),
+        (june, 4, "NOT_PAID", 0, 136000, 136000, 136000),
+        (july, 1, "SALES", 650000, None, None, 90),
+        (july, 2, "SALARY", 341000, 444000, 103000, 206000),
+    ]
