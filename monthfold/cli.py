@@ -1,7 +1,7 @@
 """The command line: `python -m monthfold <command> --help`.
 
-The exit status is 0 if everything was published, 1 if a job or a month was held back, and 2 for
-wrong arguments or missing input.
+The exit status is 0 if everything was published, 1 if a job, a month or a statement was held back,
+and 2 for wrong arguments or missing input.
 """
 
 import logging
@@ -15,17 +15,19 @@ from inspect import getmembers, isfunction, signature
 from pkgutil import iter_modules
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from monthfold import plans, streaming
 from monthfold.functions.periods import PeriodStyle
 from monthfold.plans.close.month_end import JOBS, CloseParameters, close_month
-from monthfold.plans.credit import cap
+from monthfold.plans.credit import accounts, cap
 from monthfold.plans.hotel import billing
 from monthfold.plans.marina import load, summary
 from monthfold.plans.payroll import pay
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, WITH_SALES
 from monthfold.plans.sales import commissions
-from monthfold.plans.staff.table import merge_feed
+from monthfold.plans.sql_functions import call_log, catalog
+from monthfold.plans.staff.table import delete_staff, insert_staff, merge_feed, update_staff
 from monthfold.session import build_session
 from monthfold.sources import change_files, order_files
 from monthfold.sources.extracts import Extracts
@@ -49,6 +51,12 @@ _STREAMS = {
 }
 # These streams take their rows from an inbox.
 _INBOX_STREAMS = ("credit-cap", "points", "pay-ratings", "summaries")
+# The jobs whose functions can fall back.
+_FUNCTIONS = {
+    "sales": catalog.register_sales_functions,
+    "hotel": catalog.register_hotel_functions,
+    "payroll": catalog.register_payroll_functions,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -143,6 +151,34 @@ def _load(source: Extracts, store: Store, args: Namespace) -> bool:
     return True
 
 
+def _change(source: Extracts, store: Store, args: Namespace) -> bool:
+    if args.command == "hire":
+        hires = store.spark.read.parquet(args.rows)
+        return insert_staff(store, source.table("empleado"), hires).published
+    condition = F.expr(args.where)
+    if args.command == "delete-staff":
+        delete_staff(store, source.table("empleado"), condition)
+        return True
+    assignments = {column: F.expr(value) for column, value in args.set}
+    if args.command == "update-staff":
+        update_staff(store, source.table("empleado"), condition, assignments)
+    elif store.snapshot().table(cap.CUSTOMERS):
+        logger.info("The cap is %s", accounts.update_accounts(store, condition, assignments))
+    else:
+        logger.error("No customers have been loaded into %s", store.path)
+        return False
+    return True
+
+
+def _call(source: Extracts, store: Store, args: Namespace) -> bool:
+    for job in args.functions:
+        options = {"run_day": args.run_day} if job == "payroll" else {}
+        _FUNCTIONS[job](source, traced=True, **options)
+    tables = {name: source.table(name) for name in SCHEMAS if f"{{{name}}}" in args.statement}
+    call_log.run_logged(store, args.statement, args.subject, **tables)
+    return True
+
+
 def _follow(source: Extracts, store: Store, args: Namespace) -> bool:
     target = {"store": store, "every": args.every}
     inbox = Inbox(store.spark, args.inbox or f"{source.folder}/{args.what}")
@@ -230,6 +266,17 @@ def _parser() -> ArgumentParser:
     command("payroll-backfill", _backfill, "the same for the payroll", rerun, wages, book)
     command("marina-backfill", _backfill, "the same for the marina", today)
     command("load", _load, "load tables, files or changes", _option("what", choices=_LOADS))
+    rows = _option("--rows", required=True, help="Parquet table of id_empleado and other columns")
+    where = _option("--where", required=True, help="SQL condition; 'true' for all rows")
+    values = _option("--set", required=True, nargs=2, action="append", metavar=("COLUMN", "SQL"))
+    command("hire", _change, "add rows to the stored staff, all or none", rows)
+    command("update-staff", _change, "update the stored staff, with audit", where, values)
+    command("delete-staff", _change, "delete from the stored staff, with audit", where)
+    command("update-credit", _change, "update the stored customers, under the cap", where, values)
+    calls = _option("statement", help="SQL in which an extract is written like {empleado}")
+    calls.add_argument("--functions", required=True, action="append", choices=_FUNCTIONS)
+    calls.add_argument("--subject", required=True, help="id column that the log repeats")
+    command("sql", _call, "call the jobs' calculations and log their fallbacks", calls, today)
     stream = _option("what", choices=[*_STREAMS, "sales", "audit", *_INBOX_STREAMS])
     stream.add_argument("--inbox", help=f"for {', '.join(_INBOX_STREAMS)}; default: INPUT/<name>")
     command("follow", _follow, "run a streaming job on an extract or an inbox", stream, every)

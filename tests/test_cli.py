@@ -6,8 +6,8 @@ from monthfold.cli import main
 from monthfold.sources.inbox import Inbox
 from monthfold.sources.order_files import CSV_DIALECT
 from monthfold.streaming import hotel, marina, payroll
-from tests.cases import AT_REST, ORDERS
-from tests.support import frame, unreadable
+from tests.cases import AT_REST, ORDERS, REQUEST
+from tests.support import frame, records, unreadable
 
 
 @pytest.fixture
@@ -111,3 +111,28 @@ def test_show_lists_and_prints_tables(spark, store, capsys):
     statuses = [main(["show", "--store", store.path, *table]) for table in ([], ["numbers"], ["x"])]
     printed = capsys.readouterr().out
     assert statuses == [0, 0, 1] and "tables: numbers" in printed and "|42 |" in printed
+
+
+def test_statements_change_the_stored_staff_and_a_refused_one_says_so(spark, run, store, tmp_path):
+    frame(spark, "id_empleado int, sueldo_base int", [(4, 5)]).write.parquet(f"{tmp_path}/hires")
+    assert [run(f"hire --rows {tmp_path}/hires") for _ in range(2)] == [0, 1]
+    assert run("update-staff --where id_empleado>3 --set sueldo_base sueldo_base*2") == 0
+    assert run("delete-staff --where id_empleado<3") == 0
+    assert dict(store.read("staff")["id_empleado", "sueldo_base"].collect()) == {3: None, 4: 2000}
+
+
+def test_loaded_customers_are_updated_under_the_cap(extracts, store):
+    folder = extracts(credito_cambio=records(REQUEST, (1, 0, 1, 10), (2, 0, 2, 20))).folder
+    update = "update-credit --where customer_id=2 --set credit_limit 999"
+    places = ["--input", folder, "--store", store.path]
+    statuses = [main([*line.split(), *places]) for line in (update, "load credit-changes", update)]
+    assert statuses == [1, 0, 0]
+    assert dict(store.read("customers")["customer_id", "credit_limit"].collect()) == {1: 10, 2: 50}
+
+
+def test_sql_from_the_command_line_is_logged(extracts, store):
+    statement = "SELECT id_empleado, store_address(id_tienda) AS store FROM {empleado}"
+    options = f"--functions sales --subject id_empleado --input {extracts(**AT_REST).folder}"
+    assert main(["sql", statement, *options.split(), "--store", store.path]) == 0
+    assert store.read("result").count() == 3
+    assert store.read("fallbacks")["routine", "subject_id"].collect() == [("FN_TIENDA", 2)]
