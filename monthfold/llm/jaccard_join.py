@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.llm.gram_counts import joined_counts, map_counted, word_blocks
-from monthfold.llm.links import NO_CLIQUE, dense_groups, link_classes, tally_cliques, tally_links
+from monthfold.llm.links import (
+    NO_CLIQUE,
+    dense_groups,
+    link_classes,
+    tally_cliques,
+    tally_connections,
+    tally_links,
+)
 from monthfold.llm.tasks import by_slices, settle, struct_of
 from monthfold.llm.words import Words, binaries, distinct, numpy_of, places_in_runs, runs_of
 from monthfold.operators.skew import join_skewed
@@ -33,9 +40,16 @@ _SETS = "doc_id bigint, size bigint, private bigint, prefix array<bigint>, share
 
 
 def near_duplicate_classes(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 75, block_rows: int = 512
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 75,
+    block_rows: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """One row per input row: `doc_id`, `n_shingles`, `component_id` and, if counted, `n_links`.
+
+    Counting takes every pair of a flood of loose near copies. Without `count_links` the classes are
+    the same, but pairs that are connected anyway are skipped, and such a flood costs linear work.
 
     Two rows link if their sets of shingles, with A to Z in lower case, have a Jaccard similarity of
     at least `percent`. `component_id` is the smallest id that links lead to. A text with too few
@@ -55,15 +69,19 @@ def near_duplicate_classes(
     named = {"node": F.monotonically_increasing_id(), "group": F.xxhash64("size", "prefix")}
     heavy = F.least(F.lit(1.0), F.col("size") / _SHINGLES_PER_BLOCK)
     load = F.greatest(F.lit(1 / block_rows), heavy)
-    twins = settle(merged.withColumns(named | {"clique": _clique(sets, percent)}))
+    clique = _clique(sets, percent) if count_links else F.lit(NO_CLIQUE)
+    twins = settle(merged.withColumns(named | {"clique": clique}))
 
     members = join_skewed(twins, _cells_of_groups(twins, percent), ["group"])
     candidates = members.select("*", F.posexplode("cells").alias("place", "cell")).select(
         *("cell", "node", "weight", "clique", "group", "size", "prefix", "shared"),
         F.slice("cells", 1, F.col("place")).alias("earlier"),
     )
-    verified = tally_links(candidates, load, partial(_verify, percent=percent))
-    tallies = settle(verified.unionByName(tally_cliques(twins)))
+    verify = partial(_verify, percent=percent)
+    if count_links:
+        tallies = settle(tally_links(candidates, load, verify).unionByName(tally_cliques(twins)))
+    else:
+        tallies = settle(tally_connections(candidates, load, verify))
 
     alike = _similar(F.col("size") - F.col("private"), F.col("size"), F.col("size"), percent)
     n_links = F.coalesce("n_links", F.lit(0)) + F.when(alike, F.col("weight") - 1).otherwise(0)
@@ -79,7 +97,7 @@ def near_duplicate_classes(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -93,7 +111,7 @@ def drop_near_duplicates(
     """
     wrapped = documents.select("doc_id", "text", F.struct("*").alias("row"))
     named = wrapped.where(F.col("doc_id").isNotNull())
-    classes = near_duplicate_classes(named, shingle_words, percent)
+    classes = near_duplicate_classes(named, shingle_words, percent, count_links=False)
     verdicts = classes.groupBy("doc_id").agg(
         F.bool_and(F.col("doc_id") == F.col("component_id")).alias("first"),
         F.count("*").alias("rows"),

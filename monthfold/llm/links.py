@@ -7,6 +7,9 @@ reports one row per linked member: how many links it found, and a leader that it
 A flood of close copies would still make its cells quadratic. Rows that are so near one centre that
 any two of them must link form a clique, which is counted and compared only with outsiders. Centres
 come from a sample; they save comparisons, and a flood that has none is compared pair by pair.
+
+Where only the classes are wanted and not the numbers of links, any connected group will do for a
+clique. Comparing each row of a crowded cell with a few pivots finds those groups in linear time.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from monthfold.llm.tasks import settle, ship_package
 from monthfold.llm.words import numpy_of
 from monthfold.operators.components import connected_components
+from monthfold.operators.ordered import number_rows
 from monthfold.operators.skew import join_skewed
 
 NO_CLIQUE = -1
@@ -28,6 +32,8 @@ NO_CLIQUE = -1
 Verify = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _TILE = ["cell", "low", "high"]
+# The pivots of a cell fill a quarter of a block; a group is worth a clique from this size on.
+_BLOCK_PER_PIVOTS, _SMALLEST_GROUP = 4, 16
 
 
 def tally_links(rows: DataFrame, load: Column, verify: Verify) -> DataFrame:
@@ -36,7 +42,6 @@ def tally_links(rows: DataFrame, load: Column, verify: Verify) -> DataFrame:
     A row is a `node` that stands for `weight` originals and takes up `load` of a block. Pairs
     within one `clique` are known to link and are left to `tally_cliques`.
     """
-    ship_package(rows.sparkSession)
     parts = rows.groupBy("cell", "clique").agg(F.sum(load).alias("load"))
     blocks = F.map_from_entries(F.collect_list(F.struct("clique", F.ceil("load"))))
     cells = parts.groupBy("cell").agg(F.sum("load").alias("load"), blocks.alias("blocks"))
@@ -56,15 +61,34 @@ def tally_links(rows: DataFrame, load: Column, verify: Verify) -> DataFrame:
         join_skewed(rows, crowded, ["cell"], "left")
         .select(*rows.columns, own.alias("block"), F.explode_outer(partners).alias("partner"))
         .fillna(0, ["block", "partner"])
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
+    return _tally_tiles(dealt, verify)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in batched((_tally(tile, verify) for tile in _tiles(batches)), 256):
-            yield pa.record_batch([*np.hstack(found)], ["node", "n_links", "leader"])
 
-    in_tiles = dealt.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return in_tiles.mapInArrow(tally, "node bigint, n_links bigint, leader bigint")
+def tally_connections(rows: DataFrame, load: Column, verify: Verify) -> DataFrame:
+    """Like `tally_links` for rows without cliques, but it skips pairs that are connected anyway.
+
+    The classes are the same, while `n_links` only tells whether a node has any.
+    """
+    blocks = F.ceil(F.sum(load)).alias("blocks")
+    crowded = settle(rows.groupBy("cell").agg(blocks).where(F.col("blocks") > 2))
+    if crowded.isEmpty():
+        return tally_links(rows, load, verify)
+
+    # The pivots are block 0, which meets every other block.
+    draw = F.pmod(F.xxhash64("node"), F.col("blocks") * _BLOCK_PER_PIVOTS)
+    block = F.when(draw == 0, 0).otherwise(1 + draw % F.col("blocks")).alias("block")
+    partners = F.when(draw == 0, F.sequence(F.lit(0), "blocks")).otherwise(F.array(F.lit(0)))
+    members = join_skewed(rows, crowded, ["cell"])
+    dealt = members.select(*rows.columns, block, F.explode(partners).alias("partner"))
+    to_pivots = settle(_tally_tiles(dealt, verify))
+
+    groups = connected_components(to_pivots.select("node", "leader"))
+    large = groups.groupBy("component").count().where(F.col("count") >= _SMALLEST_GROUP)
+    numbered = number_rows(large.select("component"), "clique")
+    cliques = settle(join_skewed(groups, numbered, ["component"]).drop("component"))
+    grouped = join_skewed(rows.drop("clique"), cliques, ["node"], "left")
+    return to_pivots.union(tally_links(grouped.fillna(NO_CLIQUE, ["clique"]), load, verify))
 
 
 def tally_cliques(rows: DataFrame) -> DataFrame:
@@ -95,6 +119,19 @@ def link_classes(nodes: DataFrame, id_column: str, tallies: DataFrame) -> DataFr
     return join_skewed(linked, smallest, ["component"]).select("node", "n_links", "component_id")
 
 
+def _tally_tiles(dealt: DataFrame, verify: Verify) -> DataFrame:
+    """Bring each row's `block` together with its `partner`, and verify the tiles."""
+    ship_package(dealt.sparkSession)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batched((_tally(tile, verify) for tile in _tiles(batches)), 256):
+            yield pa.record_batch([*np.hstack(found)], ["node", "n_links", "leader"])
+
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    in_tiles = dealt.withColumns(ends).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return in_tiles.mapInArrow(tally, "node bigint, n_links bigint, leader bigint")
+
+
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in filter(len, batches):

@@ -77,7 +77,7 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, which share three quarters of their shingles."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

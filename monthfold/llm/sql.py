@@ -89,8 +89,7 @@ WITH RECURSIVE split AS (
     SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
 SELECT doc_id, n AS n_shingles,
-       (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+       (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from monthfold.llm import queries, sql
+from monthfold.llm import jaccard_join, queries, sql
 from monthfold.llm.gram_counts import BLOCK_BYTES
 from monthfold.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import ODD_TEXTS, classes_by_brute_force, corpus_sql, documents, prose
@@ -47,6 +47,52 @@ def test_families_of_copies_equal_brute_force_when_cut_into_tiles(spark, as_if_l
     chance.shuffle(texts)
     found = near_duplicate_classes(documents(spark, texts), block_rows=4)
     assert bag(found) == by_brute_force(texts)
+    uncounted = near_duplicate_classes(documents(spark, texts), block_rows=4, count_links=False)
+    assert bag(uncounted) == bag(found.drop("n_links"))
+
+
+def loose_copies(count, seed=0):
+    """Copies of one text with three words edited at random. Fewer than half of the pairs link."""
+    chance, texts = random.Random(seed), []
+    for copy in range(count):
+        edits = chance.sample(range(200), 3)
+        texts.append(" ".join(f"own{copy}" if n in edits else f"{seed}w{n}" for n in range(200)))
+    return texts
+
+
+def test_floods_that_share_cells_are_told_apart_without_counting(spark):
+    # Half of the copies get an ending of their own, so that hardly any still link with the rest.
+    texts = [f"{text} {prose(0, 60) * (n % 2)}" for n, text in enumerate(loose_copies(600))]
+    texts += loose_copies(5, seed=1)
+    found = near_duplicate_classes(documents(spark, texts), block_rows=32, count_links=False)
+    assert bag(found) == bag([row[:3] for row in by_brute_force(texts)])
+
+
+def test_a_connected_flood_costs_linear_work_unless_links_are_counted(spark, monkeypatch):
+    rows, pairs = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def counting(tile, wanted, percent):
+        rows.add(len(tile))
+        pairs.add(int(wanted.sum()))
+        # In a task, the module is not patched.
+        return jaccard_join._verify(tile, wanted, percent)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    work = []
+    for count in (3000, 24_000):
+        rows.value = pairs.value = 0
+        flood = documents(spark, loose_copies(count))
+        found = near_duplicate_classes(flood, block_rows=128, count_links=False)
+        assert bag(found, "component_id") == {(0,): count}
+        work.append((rows.value, pairs.value))
+    # Eight times the copies have 64 times the pairs.
+    assert all(larger < 12 * smaller for smaller, larger in zip(*work))
+    assert pairs.value < 24_000**2 / 64
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_an_empty_table_has_no_classes(spark, count_links):
+    assert near_duplicate_classes(documents(spark, []), count_links=count_links).collect() == []
 
 
 def test_different_texts_with_the_same_size_and_prefix_link_exactly_once(spark):
