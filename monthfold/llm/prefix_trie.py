@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from monthfold.functions.money import or_zero
 from monthfold.llm.fingerprints import Fingerprints
 from monthfold.llm.tasks import settle, whole_text
+from monthfold.llm.words import WORD
 from monthfold.operators.keyed import narrowed
 from monthfold.operators.ordered import following, previous, running, total
 from monthfold.operators.skew import join_skewed
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _CONVERSATION, _NODE = ["conv_id"], ["owner", "depth"]
 
 
@@ -107,7 +107,7 @@ def _in_order(stored: DataFrame, fingerprints: Fingerprints) -> DataFrame:
         "reference",
         F.when(F.isnotnull("count"), F.struct("role", "text")).alias("tie"),
         fingerprints.of_item("role", "text").alias("item"),
-        F.regexp_count("text", F.lit(_WORD)).alias("words"),
+        F.regexp_count("text", F.lit(WORD)).alias("words"),
     )
     order, position = ["slot", "tie", "reference"], total(F.lit(1))
     numbered = running(light, _CONVERSATION, order, keys_like=stored, position=position)

@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# A word, for Spark's regular expressions.
+WORD = r"[^\x20\x09-\x0D]+"
+
 # 2**64 divided by the golden ratio, the usual odd multiplier for mixing bits.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

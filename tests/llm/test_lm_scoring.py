@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthfold.llm import queries, sql
+from monthfold.llm.count_tables import count_ngrams, save_counts, score_with_counts
 from monthfold.llm.gram_counts import BLOCK_BYTES, DIRECT_SHARDS
 from monthfold.llm.lm_scoring import score_documents
+from monthfold.settings import BROADCAST_BYTES
+from monthfold.sources.scratch import materialize
 from tests.llm.support import by_id, corpus_sql, documents, prose
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 
 def grams_of(text, order):
@@ -61,6 +64,25 @@ def test_documents_are_scored_against_another_corpus(spark, size):
     assert [rows[n][1:5] for n in range(len(texts))] == [*by_brute_force(texts, corpus)]
 
 
+def test_a_count_table_of_the_corpus_itself_gives_the_same_scores(spark, any_size):
+    texts = [None, "", " \n", "Été été", "a " * 5000, prose(0, 30_000)]
+    texts += small_vocabulary_texts(60, 0)
+    given = documents(spark, texts).withColumns({"row": F.lit(1), "n_words": F.lit("clash")})
+    rows = by_id(score_with_counts(given, materialize(count_ngrams(given)), leave_out=True))
+    assert [rows[n][1:5] for n in range(len(texts))] == [*by_brute_force(texts)]
+
+
+@pytest.mark.parametrize("size", [0, 40])
+def test_a_stored_count_table_scores_new_documents_without_being_shuffled(spark, configure, size):
+    configure({BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    texts, corpus = [*small_vocabulary_texts(20, 1), "never seen"], small_vocabulary_texts(size, 2)
+    save_counts(count_ngrams(documents(spark, corpus)), f"counts_{size}", buckets=8)
+    scores = score_with_counts(documents(spark, texts), counts := spark.table(f"counts_{size}"))
+    assert "Bucketed: true" in physical_plan(scores)
+    assert [row[1:5] for row in sorted(scores.collect())] == [*by_brute_force(texts, corpus)]
+    assert score_with_counts(documents(spark, []), counts).collect() == []
+
+
 def test_a_hand_worked_score_with_repeated_rows_and_no_ids(spark):
     rows = score_documents(documents(spark, [(None, "a b c"), (None, "a b c"), (1, "a b a z")]))
     # a: 2 of 6 words. b after a: 2 of 2. a after "a b": two steps back. z: three, as 1 of 6.
