@@ -140,7 +140,10 @@ def encode_texts(documents: DataFrame, codec: BytePairCodec, round_trip: bool =
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add or replace `decoded`, the text of each row's `ids`. Null ids give the empty text."""
+    """Add or replace `decoded`, the text of each row's `ids`, however many they are.
+
+    Null ids give the empty text. Repeated rows stay, and an empty table gives no rows.
+    """
     shared = rows.sparkSession.sparkContext.broadcast(codec)
     decode = by_slices(
         rows.sparkSession, lambda ids: shared.value.decode(*runs_of(ids, ID_TYPE)), "string"

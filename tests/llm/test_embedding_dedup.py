@@ -69,11 +69,17 @@ def test_odd_vectors_link_with_nothing_and_copies_of_rows_link(spark):
     assert embedding_classes(given.limit(0)).collect() == []
 
 
-def test_the_ready_made_run_equals_brute_force(spark, sample_dir):
-    given = sorted(queries.read_table(spark, sample_dir, "embeddings").collect())
-    units = [np.array(row.embedding) / np.linalg.norm(row.embedding) for row in given]
+def test_the_ready_made_run_equals_brute_force(spark, sample_dir, tmp_path):
+    sample = sorted(queries.read_table(spark, sample_dir, "embeddings").collect())
+    units = [np.array(row.embedding) / np.linalg.norm(row.embedding) for row in sample]
+    # The sample has no near copies, so some are planted on both sides of the threshold.
+    chance = np.random.default_rng(0)
+    for n, cosine in enumerate([1, 0.99, 0.96, 0.951, 0.949, 0.9] * 5):
+        units.append(turned(units[n // 3], math.acos(cosine), chance))
+    planted = frame(spark, SCHEMA, [(n, unit.tolist()) for n, unit in enumerate(units)])
+    planted.write.parquet(f"{tmp_path}/embeddings.parquet")
+
     expected = classes_by_brute_force(units, lambda a, b: a @ b >= 0.95)
-    found = queries.embedding_near_duplicates(spark, sample_dir)
-    assert bag(found, "vec_id", "n_links", "component_id") == bag(
-        [(row.vec_id, links, given[first].vec_id) for row, (links, first) in zip(given, expected)]
-    )
+    found = sorted(queries.embedding_near_duplicates(spark, tmp_path).collect())
+    assert [(row.n_links, row.component_id) for row in found] == expected
+    assert sum(not row.kept for row in found) >= 20

@@ -32,6 +32,14 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, sample_dir)
     assert {row.doc_id for row in pack(spark, docs, sample_dir).collect()} == {30, 40, None}
 
 
+def test_the_later_stages_take_null_empty_and_very_long_texts_themselves(spark, sample_dir):
+    clean = "SELECT string_agg(text, ' ' ORDER BY doc_id) FROM documents JOIN labels USING (doc_id)"
+    [(long,)] = corpus_sql(sample_dir, f"{clean} WHERE toxic = 0 AND quality = 1")[1]
+    docs = documents(spark, [None, "", " ", long[:200_000]])
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert {row.doc_id for row in stage(spark, docs, sample_dir).collect()} == {0, 1, 2, 3}
+
+
 def test_empty_tables_give_an_empty_result(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         empty = queries.read_table(spark, sample_dir, name).limit(0)

@@ -1,6 +1,7 @@
+import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from monthfold.llm import queries, sentence_machine, string_kernel
 from monthfold.llm.string_kernel import LandmarkKernel
-from monthfold.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from monthfold.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import ODD_TEXTS, by_id, corpus_sql, documents, prose
 from tests.support import bag, frame
 
@@ -62,6 +63,31 @@ def test_nystrom_features_reproduce_the_kernel_against_landmarks():
     assert np.allclose(own @ others.T, values, atol=1e-4)
 
 
+def test_scores_equal_those_of_plain_loops_over_sentences_words_and_landmarks(model):
+    machine = model.machine
+
+    def margin(sentence):
+        pairs = product({*sentence.split()}, zip(machine.kernel.landmarks, machine.weights))
+        return machine.bias + sum(w * kernel_by_brute_force(word, one) for word, (one, w) in pairs)
+
+    def logistic(value):
+        return 1 / (1 + math.exp(-value))
+
+    def score(text):
+        margins = [margin(sentence) for sentence in text.lower().split(".")]
+        alarms = sum(logistic(6 * one) for one in margins if one > -0.5)
+        worst, mean = logistic(6 * max(margins)), alarms / len(margins)
+        return logistic(math.sumprod(model.curve, [1, worst, math.log1p(alarms), mean**0.5]))
+
+    texts = ["Bare anthe. On kami on", "Ulpe idxiot fa. Wegu. Stupid clown", "stup. a worthy one"]
+    assert model.scores(pa.array(texts)) == pytest.approx([*map(score, texts)], rel=1e-3)
+
+
+def test_a_score_of_exactly_one_half_is_predicted_toxic(spark, model):
+    undecided = ToxicityModel(model.machine, np.zeros_like(model.curve))
+    assert score_toxicity(documents(spark, ["any"]), undecided).collect() == [(0, "any", 0.5, 1)]
+
+
 @pytest.mark.parametrize("word", DISGUISES)
 def test_a_disguised_insult_is_caught(model, word):
     assert model.scores(pa.array([with_word(word, 900)]))[0] > 0.5
