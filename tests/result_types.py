@@ -28,6 +28,9 @@ RESULT_TYPES = {
         customer_id bigint, credit_limit decimal(18,2), last_sentencia int, capped boolean""",
     "credit_cap_update": """
         customer_id bigint, credit_limit decimal(18,2), changed boolean, capped boolean""",
+    "credit_conditional_update": """
+        customer_id bigint, opening_limit decimal(18,2), credit_limit decimal(18,2),
+        times_matched bigint, times_capped bigint""",
     "distinct_guests_by_month": """
         month_start date, reservations bigint, guests bigint, guests_to_date bigint""",
     "duplicate_keys": """
@@ -46,6 +49,8 @@ RESULT_TYPES = {
         seq bigint, id_empleado bigint, old_name string, old_salary decimal(18,2),
         new_salary decimal(18,2), changed_at timestamp_ntz, note string""",
     "faulty_lookup_codes": "tabla string, codigo string, uses bigint, matches bigint",
+    "function_fallback_log": """
+        error_id bigint, statement int, routine string, subject_id bigint, status string""",
     "guest_billing": """
         id_huesped bigint, estadia bigint, name string, agency string, lodging decimal(28,2),
         consumption decimal(28,2), tours decimal(28,2), subtotal decimal(28,2),
@@ -132,6 +137,9 @@ RESULT_TYPES = {
         commission bigint, gross decimal(28,2)""",
     "payroll_all_employees_errors": """
         error_id bigint, run_empleado string, routine string, status string, note string""",
+    "payroll_back_pay": """
+        month_start date, id_empleado bigint, reason string, paid_gross decimal(28,2),
+        due_gross decimal(28,2), adjustment decimal(28,2), balance decimal(28,2)""",
     "payroll_backfill": """
         month_start date, run_empleado string, sales decimal(28,2), tenure_allowance bigint,
         commission bigint, gross decimal(28,2)""",
@@ -173,6 +181,9 @@ RESULT_TYPES = {
     "seller_sales_forecast": "id_empleado bigint, actual decimal(28,2), forecast double",
     "seller_totals_increment": """
         run_empleado string, opening_total bigint, details_added bigint, total bigint""",
+    "staff_direct_insert": """
+        id_empleado bigint, nombre string, sueldo_base decimal(18,2), statement int,
+        headcount bigint, hires_logged bigint""",
     "staff_net_changes": """
         id_empleado bigint, op string, old_name string, new_name string,
         old_salary decimal(18,2), new_salary decimal(18,2)""",

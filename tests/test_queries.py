@@ -58,6 +58,7 @@ EXACT = [
     (payroll.payroll_cost_by_store, payroll_sql.PAYROLL_COST_BY_STORE),
     (payroll.seller_monthly_sales, payroll_sql.SELLER_MONTHLY_SALES),
     (payroll.late_order_adjustments, payroll_sql.LATE_ORDER_ADJUSTMENTS),
+    (payroll.payroll_back_pay, payroll_sql.PAYROLL_BACK_PAY),
     (marina.member_summary, marina_sql.MEMBER_SUMMARY),
     (marina.member_ratings, marina_sql.MEMBER_RATINGS),
     (marina.member_summary_backfill, marina_sql.MEMBER_SUMMARY_BACKFILL),
@@ -86,6 +87,7 @@ EXACT = [
     (credit.credit_cap_update, credit_sql.CREDIT_CAP_UPDATE),
     (credit.credit_cap_replay, credit_sql.CREDIT_CAP_REPLAY),
     (credit.credit_cap_by_statement, credit_sql.CREDIT_CAP_BY_STATEMENT),
+    (credit.credit_conditional_update, credit_sql.CREDIT_CONDITIONAL_UPDATE),
     (quality.duplicate_keys, quality_sql.DUPLICATE_KEYS),
     (quality.orphan_references, quality_sql.ORPHAN_REFERENCES),
     (quality.missing_required_values, quality_sql.MISSING_REQUIRED_VALUES),
@@ -111,6 +113,7 @@ ERROR_LOGS = [
     (hotel.guest_billing_errors, hotel_sql.UNNUMBERED_BILLING_ERRORS),
     (payroll.payroll_all_employees_errors, payroll_sql.UNNUMBERED_PAYROLL_ERRORS),
     (streams.stream_order_errors, sales_sql.MONTHLY_COMMISSION_ERRORS),
+    (functions.function_fallback_log, functions_sql.UNNUMBERED_FALLBACKS),
 ]
 
 ESTIMATES = [
