@@ -40,15 +40,15 @@ _JARGON = {
     *"topbar widget".split(),
 }
 _EVERYDAY_WORDS = (_ADVERT_WORDS - _JARGON) | {
-    *"banner consent cookie cookies copyright dialog gdpr menu navigation newsletter notice".split(),
-    *"pager promo recommended related replies reply respond share sharing social sponsor".split(),
-    *"sponsored subscribe".split(),
+    *"banner consent cookie cookies copyright dialog gdpr menu navigation newsletter".split(),
+    *"notice pager promo recommended related replies reply respond share sharing social".split(),
+    *"sponsor sponsored subscribe".split(),
 }
 _LAYOUT_WORDS = {
     *"alert area article articles bar block bottom box btn button buttons card container".split(),
-    *"content cta entry form icons info inline inner item items js law left link links list".split(),
-    *"main media message mobile news overlay page panel policy post posts primary right".split(),
-    *"section site stories text tools top wrap wrapper".split(),
+    *"content cta entry form icons info inline inner item items js law left link links".split(),
+    *"list main media message mobile news overlay page panel policy post posts primary".split(),
+    *"right section site stories text tools top wrap wrapper".split(),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number this long; no character has one.

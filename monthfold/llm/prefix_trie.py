@@ -48,7 +48,7 @@ def prefix_trie(
 
     - `conv_id`, the smallest of the `n_convs` conversations that start with it, and its `depth`;
     - `parent_conv_id`, null for the root, `n_children`, and `n_leaves` in its subtree;
-    - `saved_tokens`: over its subtree, the words of each node's last text times its members but one;
+    - `saved_tokens`: over its subtree, the words of a node's last text times its members but one;
     - `ends_sha256`, the digest of the ascending, comma-joined ids of the members that end there.
 
     A null role or text is empty. A null `turn` comes first, and ties are ordered by role and text.

@@ -86,7 +86,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 of all with the largest inner product."""
+    """For every vector whose id is divisible by 20, the 20 with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return search_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20).neighbours
 
