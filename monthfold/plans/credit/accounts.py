@@ -12,11 +12,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthfold.functions.money import TOTAL, or_zero
+from monthfold.functions.money import AMOUNT, TOTAL, or_zero
 from monthfold.operators.keyed import narrowed
 from monthfold.operators.skew import join_skewed
-from monthfold.operators.statements import update_where
-from monthfold.plans.credit.cap import CAP_FACTOR, CUSTOMERS, KEY, lower_to_cap, opening_table
+from monthfold.operators.statements import holds, update_where
+from monthfold.plans.credit.cap import CAP_FACTOR, CUSTOMERS, KEY, lowered, opening_table
 from monthfold.sources.buckets import BucketedTable
 from monthfold.sources.scratch import materialize, scratch_scope
 from monthfold.sources.store import Release, Store
@@ -36,9 +36,10 @@ def open_accounts(store: Store, customers: DataFrame | None = None) -> None:
         if customers is None or release.table(CUSTOMERS):
             release.create(CUSTOMERS, CUSTOMER_SCHEMA)
             customers = release.read(CUSTOMERS)
+        limit = F.col("credit_limit").cast(AMOUNT)
         if "times_capped" not in customers.columns:
             customers = customers.withColumn("times_capped", F.lit(0).cast("long"))
-        ACCOUNTS.load(release, customers)
+        ACCOUNTS.load(release, customers.withColumn("credit_limit", limit))
         release.replace(MINIMA, _minima(release, release.read(CUSTOMERS)))
 
 
@@ -85,13 +86,14 @@ def _set_limits(
     [cap] = minima.agg(F.min("credit_limit") * CAP_FACTOR).first() if enforce else [None]
 
     ceiling, buckets = F.lit(cap).cast(TOTAL), ACCOUNTS.buckets(release)
-    times_capped = or_zero("times_capped") + F.col("capped").cast("long")
-    capped = lower_to_cap(asked.withColumn("cap", ceiling)).withColumn("times_capped", times_capped)
-    ACCOUNTS.upsert(release, capped.select(*asked.columns))
+    above = holds(F.col("credit_limit") > ceiling)
+    times_capped = or_zero("times_capped") + above.cast("long")
+    capped = {"credit_limit": lowered(above, ceiling), "times_capped": times_capped}
+    ACCOUNTS.upsert(release, asked.withColumns(capped))
     if ACCOUNTS.buckets(release) == buckets:
         # Capping keeps limits in order, so it turns the smallest asked into the smallest set.
-        lowered = lower_to_cap(minima.withColumn("cap", F.when(F.col("asked"), ceiling)))
-        minima = lowered.groupBy("bucket").agg(F.min("credit_limit").alias("credit_limit"))
+        smallest = F.min(lowered(F.col("asked") & above, ceiling))
+        minima = minima.groupBy("bucket").agg(smallest.alias("credit_limit"))
     else:
         minima = _minima(release, release.read(CUSTOMERS))
     release.replace(MINIMA, minima)

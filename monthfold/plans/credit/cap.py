@@ -9,7 +9,7 @@ statement, a customer's request with the highest `seq` counts.
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.literals import literal_map
@@ -41,7 +41,7 @@ def apply_statement(customers: DataFrame, requests: DataFrame) -> DataFrame:
     limits = unchanged.union(asked.withColumn("changed", F.lit(True)))
     with_cap = attach_scalar(limits, "cap", limits.where(limit > 0), F.min(limit) * CAP_FACTOR)
     only_changed = with_cap.withColumn("cap", F.when(F.col("changed"), F.col("cap")))
-    return lower_to_cap(only_changed).drop("cap")
+    return _lower_to_cap(only_changed).drop("cap")
 
 
 def statement_numbers(requests: DataFrame, at_a_time: int = 128) -> Iterator[list[int]]:
@@ -95,7 +95,7 @@ def _replay_pass(
         .agg(F.min("credit_limit").alias("smallest"))
     )
     caps = literal_map(_caps(statements, spans.collect()), "int", TOTAL)
-    capped = lower_to_cap(history.withColumn("cap", caps[F.col("sentencia")]))
+    capped = _lower_to_cap(history.withColumn("cap", caps[F.col("sentencia")]))
     return capped.withColumn("capped", F.col("capped") | F.col("was_capped")).drop("was_capped")
 
 
@@ -113,9 +113,12 @@ def _caps(statements: Sequence[int], spans: Sequence[Row]) -> dict[int, Decimal]
     return caps
 
 
-def lower_to_cap(limits: DataFrame) -> DataFrame:
-    """Lower each limit to the row's `cap`, if it has one, and say whether it was `capped`."""
+def lowered(above: Column, cap: Column) -> Column:
+    """A row's limit, or the cap where the limit is `above` it."""
     # Not `least`, which would fill a null limit with the cap.
+    return F.when(above, cap).otherwise(F.col("credit_limit")).cast(AMOUNT)
+
+
+def _lower_to_cap(limits: DataFrame) -> DataFrame:
     above = holds(F.col("credit_limit") > F.col("cap"))
-    lowered = F.when(above, F.col("cap")).otherwise(F.col("credit_limit")).cast(AMOUNT)
-    return limits.withColumns({"credit_limit": lowered, "capped": above})
+    return limits.withColumns({"credit_limit": lowered(above, F.col("cap")), "capped": above})

@@ -30,12 +30,15 @@ class BucketedTable:
     key: str
 
     def buckets(self, snapshot: Snapshot) -> int | None:
-        """How many buckets there are; None until the table has been loaded."""
-        return snapshot.marks.get(self._mark, {}).get("buckets")
+        """How many buckets there are; None until the table is loaded, or once it is replaced."""
+        if self._mark not in snapshot.marks or None in snapshot.table(self.name).partitions:
+            return None
+        return snapshot.marks[self._mark]["buckets"]
 
     def bucket(self, snapshot: Snapshot) -> Column:
         """The bucket of a row."""
-        return F.pmod(F.xxhash64(F.col(self.key).cast("bigint")), self.buckets(snapshot))
+        hashed = F.xxhash64(F.col(self.key).cast("bigint"))
+        return F.pmod(hashed, snapshot.marks[self._mark]["buckets"])
 
     def touched(self, snapshot: Snapshot, batch: DataFrame) -> list[int]:
         """The buckets of a batch's keys."""

@@ -88,6 +88,13 @@ def test_a_statement_that_fails_or_matches_nobody_changes_nothing(opened, limit)
     assert contents(opened) == before
 
 
+def test_a_replay_over_stored_accounts_leaves_no_stale_minimum(spark, opened, limit):
+    requests = records(REQUEST, (1, 0, 1, 7), (2, 0, 9, 99))
+    cap.replay(opened, frame(spark, "credito_cambio", requests))
+    assert accounts.update_accounts(opened, limit > 7, {}) == 35
+    assert limits_in(opened) == {1: 7, 9: 35}
+
+
 def test_the_minima_stay_right_while_the_buckets_multiply(spark, store, configure, limit):
     configure({BUCKET_ROWS.key: 1})
     rows = [(seq, n, seq % 14, asked) for seq, n, _, asked in random_requests(5, range(4))]
