@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 # The column in which a row carries the first day of its month.
 MONTH = "month_start"
 
-# No day, a week, a month, a quarter and a year: the lengths by which a scan tells spans apart.
-_SPAN_DAYS = (0, 7, 31, 92, 366)
+# From no day to a year: the lengths by which a scan tells spans apart.
+_SPAN_DAYS = (0, 7, 31, 184, 366)
 
 
 class PeriodStyle(Enum):

@@ -37,6 +37,7 @@ AGENCY_DISCOUNTS = {"VIAJES ALBERTI": Decimal("0.1"), "VIAJES ENIGMA": Decimal("
 DEFAULT_AGENCY = "NO POSEE AGENCIA"
 ROUTINES = {"agency": "FN_AGENCIA", "consumption": "FN_CONSUMOS"}
 
+RESERVATIONS = "reservations"
 AMOUNTS = (
     "lodging",
     "consumption",
@@ -65,12 +66,23 @@ def checkout() -> Column:
 def reservations_ending(source: Extracts, months: Sequence[date]) -> DataFrame:
     """The reservations that end in the given months, however long or negative their stays.
 
-    In an extract that is sorted by arrival, the row groups of other months are skipped.
+    Where they are stored in order of arrival, the row groups of other months are skipped.
     """
     nearby = may_end_in_months(F.col("ingreso"), F.col("estadia"), months)
     return source.table("reserva").where(nearby & in_months(checkout(), months))
 
 
+def load_reservations(store: Store, reservations: DataFrame) -> DataFrame:
+    """Store `reservations` in the order in which a month's bills read fewest of them.
+
+    That is the order of arrival, with negative stays and those of over a week apart, since one of
+    them makes a scan read its whole row group.
+    """
+    nights = F.col("estadia")
+    kind = F.when(nights < 0, -1).when(nights <= 7, 0).when(nights <= 31, 1).otherwise(2)
+    return store.replace(RESERVATIONS, reservations.orderBy(kind, "ingreso", "id_reserva"))
+
+
 def report_missing_checkouts(source: Extracts) -> None:
     """Warn of reservations that end in no month, and so are in no bill and no monthly report."""
     if missing := source.table("reserva").where(checkout().isNull()).count():

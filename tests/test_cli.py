@@ -2,12 +2,15 @@ from datetime import date
 
 import pytest
 
+from monthfold import Store
 from monthfold.cli import main
+from monthfold.plans.hotel.billing import BILL_COLUMNS
+from monthfold.plans.hotel.sql import GUEST_BILLING
 from monthfold.sources.inbox import Inbox
 from monthfold.sources.order_files import CSV_DIALECT
 from monthfold.streaming import hotel, marina, payroll
 from tests.cases import AT_REST, ORDERS, REQUEST
-from tests.support import frame, records, unreadable
+from tests.support import assert_matches_sql, files_of, frame, records, rows_in, unreadable
 
 
 @pytest.fixture
@@ -106,6 +109,25 @@ def test_a_month_is_closed_from_its_own_part_of_a_loaded_book(spark, run, store,
     assert store.read("detail").count() == 4
 
 
+def test_a_month_is_billed_from_few_files_of_loaded_reservations(sample_dir, store, configure):
+    loaded = Store(store.spark, f"{store.path}-reservations")
+    bill = f"hotel --period 08/2023 --exchange-rate 840 --input {sample_dir} --store {store.path}"
+    assert main([*bill.split(), "--reservations", loaded.path]) == 2
+    configure({"spark.sql.files.maxRecordsPerFile": 200})
+    assert main(["load", "reservations", "--input", sample_dir, "--store", loaded.path]) == 0
+
+    def is_far(stay):
+        usual = stay["estadia"] is not None and 0 <= stay["estadia"] <= 7
+        return usual and not date(2023, 7, 25) <= (stay["ingreso"] or date.min) < date(2023, 9, 1)
+
+    files = files_of(loaded, "reservations")
+    far = [file for file in files if all(map(is_far, rows_in([file])))]
+    with unreadable(far, keep_footers=True):
+        assert main([*bill.split(), "--reservations", loaded.path]) == 0
+    assert len(far) > len(files) / 2
+    assert_matches_sql(store.read("detail").select(*BILL_COLUMNS), sample_dir, GUEST_BILLING)
+
+
 def test_show_lists_and_prints_tables(spark, store, capsys):
     store.replace("numbers", spark.range(41, 43))
     statuses = [main(["show", "--store", store.path, *table]) for table in ([], ["numbers"], ["x"])]
