@@ -2,8 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and
 works on all that the stage before it kept. All but the last return the columns of `docs` unchanged,
-whatever those are called, and every stage turns an empty table into an empty table. Every stage reads
-a text of any length whole; only packing cuts it, into pieces that together hold all its tokens.
+whatever those are called, and every stage turns an empty table into an empty table.
+A text of any length is read whole; only packing cuts it, into pieces that hold all its tokens.
 """
 
 from pyspark.sql import DataFrame, SparkSession

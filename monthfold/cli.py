@@ -40,13 +40,14 @@ from monthfold.streaming import credit, hotel, marina, payroll, sales, staff
 logger = logging.getLogger(__name__)
 
 _RULES = {"all-employees": ALL_EMPLOYEES, "with-sales": WITH_SALES}
-_LOADS = ("marina", "orders", "order-files", "change-files", "staff-changes", "credit-changes")
+_LOADS = "marina orders reservations order-files change-files staff-changes credit-changes".split()
 # These streams read one extract as it grows, and others at rest.
 _STREAMS = {
     "commissions": ("orden", sales.follow_commissions),
     "seller-totals": ("orden", sales.follow_seller_totals),
     "staff": ("empleado_cambio", staff.follow_staff),
     "headcount": ("empleado_cambio", staff.follow_headcount),
+    "salary-bill": ("empleado_cambio", staff.follow_salary_bill),
     "readings": ("consumo", marina.follow_consumption),
 }
 # These streams take their rows from an inbox.
@@ -81,6 +82,12 @@ def main(argv: Sequence[str] | None = None) -> int:
             logger.error("No orders have been loaded into %s", args.order_book)
             return 2
         source = source.using(orden=book)
+    if getattr(args, "reservations", None):
+        loaded = Store(spark, args.reservations).snapshot().stored(billing.RESERVATIONS)
+        if loaded is None:
+            logger.error("No reservations have been loaded into %s", args.reservations)
+            return 2
+        source = source.using(reserva=loaded)
     try:
         return 0 if args.handler(source, store, args) else 1
     except AnalysisException as error:
@@ -139,6 +146,8 @@ def _load(source: Extracts, store: Store, args: Namespace) -> bool:
             load.load(source, store)
         case "orders":
             OrderBook(store).add(source.table("orden"))
+        case "reservations":
+            billing.load_reservations(store, source.table("reserva"))
         case "order-files":
             order_files.load_orders(store, order_files.read_order_files(store.spark, args.input))
         case "change-files":
@@ -253,16 +262,17 @@ def _parser() -> ArgumentParser:
     only = _option("--only", nargs="+", choices=JOBS, default=[*JOBS])
     every = _option("--every", help="keep running at this interval, such as '5 minutes'")
     book = _option("--order-book", help="a store of loaded orders, to read in place of the extract")
+    stays = _option("--reservations", help="a store of loaded reservations, likewise")
 
     command("sales", _run, "allowance and commission of a month's orders", compact, book)
-    command("hotel", _run, "bills and points of a month's checkouts", slashed, rate)
+    command("hotel", _run, "bills and points of a month's checkouts", slashed, rate, stays)
     command("payroll", _run, "a month's gross pay and ratings", compact, wages, month_end, book)
     command("marina", _run, "a period's member summaries", dashed, today)
-    command("close", _close, "all four jobs for one month", dashed, rate, month_end, only, book)
+    command("close", _close, "all four jobs of a month", dashed, rate, month_end, only, book, stays)
     command("sales-backfill", _backfill, "sales for every month not stored yet", rerun, book)
     loaded = _option("--order-book", required=True, help="a store of loaded orders")
     command("sales-restate", _restate, "sales for the months whose orders have changed", loaded)
-    command("hotel-backfill", _backfill, "bills for every month not stored yet", rerun, rate)
+    command("hotel-backfill", _backfill, "bills for every month not stored yet", rerun, rate, stays)
     command("payroll-backfill", _backfill, "the same for the payroll", rerun, wages, book)
     command("marina-backfill", _backfill, "the same for the marina", today)
     command("load", _load, "load tables, files or changes", _option("what", choices=_LOADS))

@@ -35,8 +35,8 @@ def back_pay(
     """Each month and employee whose gross pay is not what was paid, with the reason.
 
     The months are those of the sales history unless given, and each closed at the end of the
-    `closing_day` of the next. `adjustment` is what is owed, negative if overpaid and null if a gross
-    is unknown. `balance` adds up an employee's known adjustments so far.
+    `closing_day` of the next. `adjustment` is what is owed, negative if overpaid and null if a
+    gross is unknown. `balance` adds up an employee's known adjustments so far.
     """
     months = order_months(source) if months is None else months
     # The first month whose close a row was in time for.

@@ -145,6 +145,11 @@ def order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.subtotal_quantiles(orders, [10, 25, 50, 75, 90, 99])
 
 
+def order_value_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thousandth of all earlier orders, by value, in which each order of June 2023 falls."""
+    return reports.rank_orders(Extracts(spark, data_dir), PeriodStyle.COMPACT.parse(PERIOD))
+
+
 def top_sellers_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best paid sellers of each store in June 2023."""
     return reports.top_sellers(_detail(spark, data_dir))

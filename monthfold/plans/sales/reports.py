@@ -1,15 +1,25 @@
 """Reports that explain the sales job's results and help to set its rates."""
 
 from collections.abc import Sequence
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import AMOUNT, TOTAL, or_zero, sum_or_zero
 from monthfold.functions.periods import MONTH
-from monthfold.operators.lookups import NO_DATA_FOUND, TOO_MANY_ROWS, key_lookup, locate_in_bands
+from monthfold.operators.joins import attach_scalar
+from monthfold.operators.lookups import (
+    NO_DATA_FOUND,
+    TOO_MANY_ROWS,
+    band_lookup,
+    key_lookup,
+    locate_in_bands,
+)
+from monthfold.operators.ordered import running, total
 from monthfold.operators.skew import join_skewed
-from monthfold.plans.sales.orders import distinct_orders
+from monthfold.plans.sales.orders import distinct_orders, orders_dated
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.scratch import materialize
 
@@ -97,6 +107,33 @@ def subtotal_quantiles(
     return sharp.union(ranked.groupBy(*key).agg(F.coalesce(F.min(reached), F.max("x"))))
 
 
+def value_bands(orders: DataFrame, parts: int = 1000) -> DataFrame:
+    """Bands without gaps that cut the orders, by subtotal, into so many nearly equal `part`s.
+
+    Equal subtotals share a band, which is numbered after the last of them.
+    """
+    counts = materialize(distinct_orders(orders, "subtotal").dropna().groupBy("subtotal").count())
+    ranked = running(counts, [], ["subtotal"], so_far=total(F.col("count")))
+    ranked = attach_scalar(ranked, "orders", counts, F.sum("count"))
+    part = F.expr(f"int((so_far * {parts} - 1) div orders + 1)").alias("part")
+    spans = ranked.groupBy(part).agg(F.min("subtotal"), F.max("subtotal"))
+    # This window holds at most one row for each part.
+    below_next = F.lead("minimo").over(Window.orderBy("part")) - F.lit(Decimal("0.01"))
+    bands = spans.toDF("part", "minimo", "maximo")
+    return materialize(bands.withColumn("maximo", F.coalesce(below_next.cast(AMOUNT), "maximo")))
+
+
+def rank_orders(source: Extracts, month: date, parts: int = 1000) -> DataFrame:
+    """The `part` of all earlier orders, from 1 for the smallest, that each of a month falls in.
+
+    It shows which orders to review before a close. A subtotal that is missing, or beyond all
+    earlier ones, has no part and the status NO_DATA_FOUND.
+    """
+    bands = value_bands(source.table("orden").where(F.col("fec_orden") < F.lit(month)), parts)
+    orders = distinct_orders(orders_dated(source, [month]), "subtotal")
+    return band_lookup(orders, bands, on="subtotal", value="part", into="part")
+
+
 def totals_by_load(orders: DataFrame) -> DataFrame:
     """The orders `inserted` by each daily load and the `grand_total` of sales after it."""
     daily = (

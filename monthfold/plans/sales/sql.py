@@ -147,3 +147,13 @@ SELECT delivery, month_start, new_orders, (sum(details) OVER so_far)::BIGINT AS
        (sum(errors) OVER so_far)::BIGINT AS errors,
        (sum(difference) OVER so_far)::BIGINT AS known_total, difference
 FROM delivered WINDOW so_far AS (PARTITION BY month_start ORDER BY delivery)"""
+
+ORDER_VALUE_RANKS = f"""
+WITH earlier AS (
+    SELECT DISTINCT subtotal AS reached, max(subtotal) OVER () AS highest,
+           (count(*) OVER (ORDER BY subtotal) * 1000 - 1) // count(*) OVER () + 1 AS thousandth
+    FROM {ORDERS} WHERE fec_orden < '2023-06-01' AND subtotal IS NOT NULL)
+SELECT id_orden, subtotal, CASE WHEN subtotal <= highest THEN thousandth END::INT AS part,
+       if(part IS NULL, 'NO_DATA_FOUND', 'OK') AS part_status
+FROM {ORDERS} ASOF LEFT JOIN earlier ON subtotal >= reached
+WHERE strftime(fec_orden, '%m%Y') = '062023'"""

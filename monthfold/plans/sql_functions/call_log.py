@@ -29,12 +29,12 @@ def run_logged(
     """Run SQL text with `:name` parameters and `{name}` tables, and return all its rows.
 
     The functions must be registered as `traced`, and each call must reach the result as a column
-    of its own, where it shows as its plain value. Arithmetic on a call does not compile, rather than
-    pass unlogged; do it on the returned rows.
+    of its own, where it shows as its plain value. Arithmetic on a call does not compile, rather
+    than pass unlogged; do it on the returned rows.
 
     The rows are published as `result`. `fallbacks` gains an entry for each call and failed lookup,
-    with the number of the `statement` and, as `subject_id`, the row's whole-number column `subject`.
-    Its `error_id` carries on without gaps. A statement that fails leaves no trace.
+    with the number of the `statement` and, as `subject_id`, the row's whole-number column
+    `subject`. Its `error_id` carries on without gaps. A statement that fails leaves no trace.
     """
     rows = store.spark.sql(statement, args=parameters, **tables)
     calls = [name for name, kind in rows.dtypes if kind.endswith(f",fallbacks:{FALLBACKS}>")]

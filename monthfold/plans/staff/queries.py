@@ -1,7 +1,9 @@
 """Ready-made runs of the staff jobs and reports. Each run publishes into a trial store."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from monthfold.sources.extracts import Extracts
 from monthfold.sources.store import trial_store
 
 LOW_SALARY = 400_000
+DELIVERY_DAYS = [date(2022, 12, 31), date(2023, 6, 30), date(2023, 7, 7)]
 
 
 def employee_changes_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +116,25 @@ def staff_statement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staff_merges_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed in four deliveries, each of which repeats the last week of the one before.
+
+    Gives the stored headcount and the numbers of logged hires, updates and departures after each.
+    """
+    (opening, feed), store = _staff_and_feed(spark, data_dir), trial_store(spark, "staff")
+    logs = {"hires": "hires", "updates": "log_salarios", "departures": "empleados_eliminados"}
+    loaded, figures = F.col("fecha_carga"), []
+    for number, (after, until) in enumerate(pairwise([None, *DELIVERY_DAYS, None]), start=1):
+        delivery = feed.where(loaded > after - timedelta(weeks=1)) if after else feed
+        table.merge_feed(store, opening, delivery.where(loaded <= until) if until else delivery)
+        snapshot = store.snapshot()
+        row = snapshot.read(table.HEADCOUNT).select(F.lit(number).alias("delivery"), "headcount")
+        for name, log in logs.items():
+            row = attach_scalar(row, name, snapshot.read(log), F.count("*"))
+        figures.append(row)
+    return reduce(DataFrame.union, figures)
+
+
 def headcount_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headcount after every statement that hires or deletes; the latest is stored."""
     counts = history.headcounts(*_staff_and_feed(spark, data_dir))

@@ -88,6 +88,16 @@ SELECT id_empleado,
        deletes + (pay IS NOT DISTINCT FROM 0)::INT AS deletions_logged
 FROM people LEFT JOIN halfway h USING (id_empleado) LEFT JOIN later l USING (id_empleado)"""
 
+STAFF_MERGES_BY_DELIVERY = " UNION ALL ".join(
+    f"""
+SELECT {number} AS delivery,
+       (SELECT count(*) FROM ({staff_after(f"fecha_carga <= '{day}'")})) AS headcount,
+       count(*) FILTER (op = 'I') AS hires, count(*) FILTER (op = 'U') AS updates,
+       count(*) FILTER (op = 'D') AS departures
+FROM {CHANGES} WHERE fecha_carga <= '{day}'"""
+    for number, day in enumerate(["2022-12-31", "2023-06-30", "2023-07-07", "9999-12-31"], start=1)
+)
+
 HEADCOUNT_BY_STATEMENT = f"""
 WITH steps AS (
     SELECT id_sentencia, op,

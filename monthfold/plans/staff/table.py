@@ -113,7 +113,7 @@ def merge_feed(store: Store, opening: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def open_staff(store: Store, opening: DataFrame) -> None:
-    """Store the opening staff with their headcount and empty audit tables, unless there are some."""
+    """Store the opening staff, their headcount and empty audit tables, unless there is a staff."""
     with store.release() as release:
         _open(release, opening)
 

@@ -67,6 +67,13 @@ def stream_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(HEADCOUNT)
 
 
+def stream_salary_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-row total of base salaries, kept current through hires, raises and departures."""
+    source, store = Extracts(spark, data_dir), trial_store(spark, "staff-stream")
+    staff.follow_salary_bill(source.stream("empleado_cambio"), source, store).awaitTermination()
+    return store.read(staff.SALARY_BILL)
+
+
 def stream_member_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's consumption and rating per period, kept current as readings arrive."""
     source, store = Extracts(spark, data_dir), trial_store(spark, "marina-stream")

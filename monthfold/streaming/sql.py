@@ -43,6 +43,10 @@ SELECT (SELECT count(*) FROM ({EMPLOYEE_CHANGES_APPLY})) AS headcount,
        count(*) FILTER (op = 'I') AS inserts, count(*) FILTER (op = 'D') AS deletes
 FROM {CHANGES}"""
 
+STREAM_SALARY_BILL = f"""
+SELECT count(sueldo_base) AS salaried, coalesce(sum(sueldo_base), 0)::DECIMAL(28,2) AS total
+FROM ({EMPLOYEE_CHANGES_APPLY})"""
+
 STREAM_MEMBER_CONSUMPTION = f"""
 SELECT *, {only_match("etiqueta", CONSUMPTION_BAND)} AS rating
 FROM (SELECT sent.rut_socio, sent.periodo, count(kept.used) AS readings,

@@ -1,15 +1,18 @@
-"""The staff table, its audit trail and its headcount, kept current from the change stream.
+"""The staff table, its audit trail and its totals, kept current from the change stream.
 
 Changes may come late, twice and out of order. The state remembers each employee's highest `seq`,
 also after a deletion, so an older change never overwrites a newer one or revives a leaver. The
 staff extract of `source` is the table as it stood before the first change.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from monthfold.functions.money import sum_or_zero
+from monthfold.functions.money import TOTAL, or_zero, percent, sum_or_zero
 from monthfold.operators.statements import DELETE, INSERT
 from monthfold.plans.staff.audit import audit_entries, audit_tables
 from monthfold.plans.staff.feed import read_changes
@@ -22,6 +25,9 @@ from monthfold.streaming.copies import without_copies
 from monthfold.streaming.differences import signed_differences
 from monthfold.streaming.runner import publish_batches
 
+SALARY_BILL = "salary_bill"
+
+_OPENING = "id_empleado bigint, sueldo_base decimal(18,2)"
 _BEFORE_ANY_CHANGE = -(2**63)
 
 
@@ -57,26 +63,53 @@ def follow_headcount(
     """Keep the one-row `headcount`, with the numbers of inserts and deletes so far.
 
     Lost changes would make a balance of inserts and deletes drift. So the stream's state knows who
-    is present, and a batch moves the count by the differences that it makes there. The opening
-    staff enter that state once, as a delivery of their own. A batch reads only the stored row.
+    is present, and a batch moves the count by the differences that it makes there. It reads no
+    table but the stored row.
     """
+    moves = _differences(feed, source, store, headcount=F.col("present"))
+    op = F.col("op")
+    counted = without_copies(feed.where(op.isin(INSERT, DELETE)).select("seq", "op"), "seq")
+    tallies = counted.select((op == INSERT).cast("long"), (op == DELETE).cast("long"))
+    terms = moves.unionByName(tallies.toDF("inserts", "deletes"), allowMissingColumns=True)
+    return publish_batches(terms, store, "headcount", partial(_add_up, HEADCOUNT), every=every)
 
-    def write(release: Release, terms: DataFrame) -> None:
-        if (stored := release.stored(HEADCOUNT)) is not None:
-            terms = terms.unionByName(stored)
-        release.replace(HEADCOUNT, terms.agg(*(sum_or_zero(n).alias(n) for n in terms.columns)))
 
-    opening = Inbox(store.spark, f"{store.path}/opening")
+def follow_salary_bill(
+    feed: DataFrame, source: Extracts, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Keep the one-row `salary_bill`: how many employees are `salaried`, and their `total`.
+
+    A change's old row may be stale, so here too the differences come from the stream's state.
+    """
+    salary = F.when(F.col("present"), F.col("sueldo_base"))
+    # The state adds up whole numbers; split in two, not even the largest salaries overflow them.
+    parts = {
+        "millions": F.call_function("div", or_zero(salary), F.lit(10**6)),
+        "cents": or_zero(salary) % 10**6 * 100,
+    }
+    moves = _differences(feed, source, store, salaried=salary.isNotNull(), **parts)
+    total = F.col("millions").cast("decimal(19)") * 10**6 + percent(F.col("cents"))
+    terms = moves.select("salaried", total.cast(TOTAL).alias("total"))
+    return publish_batches(terms, store, "salary-bill", partial(_add_up, SALARY_BILL), every=every)
+
+
+def _differences(feed: DataFrame, source: Extracts, store: Store, **figures: Column) -> DataFrame:
+    """How the changes move the totals of figures that follow from `present` and `sueldo_base`.
+
+    The opening staff enter the stream once, as a delivery of their own that every change outranks.
+    """
+    opening, schema = Inbox(store.spark, f"{store.path}/opening"), StructType.fromDDL(_OPENING)
     if opening.is_empty():
-        opening.deliver(source.table("empleado").select(F.col("id_empleado").cast("bigint")))
-    at_first = opening.stream("id_empleado bigint").withColumns(
-        {"seq": F.lit(_BEFORE_ANY_CHANGE), "headcount": F.lit(True)}
-    )
-    changes, op = read_changes(feed), F.col("op")
-    versions = at_first.union(changes.select("id_empleado", "seq", "present"))
-    moves = signed_differences(versions, "id_empleado", "seq", ["headcount"])
-
-    counted = without_copies(changes.where(op.isin(INSERT, DELETE)).select("seq", "op"), "seq")
-    tallies = counted.select((op == INSERT).cast("long"), (op == DELETE).cast("long"))
-    terms = moves.unionByName(tallies.toDF("inserts", "deletes"), allowMissingColumns=True)
-    return publish_batches(terms, store, "headcount", write, every=every)
+        opening.deliver(source.table("empleado").to(schema))
+    at_first = {"seq": F.lit(_BEFORE_ANY_CHANGE), "present": F.lit(True)}
+    versions = opening.stream(_OPENING).withColumns(at_first)
+    versions = versions.union(read_changes(feed).select(*versions.columns))
+    return signed_differences(versions.withColumns(figures), "id_empleado", "seq", [*figures])
+
+
+def _add_up(table: str, release: Release, terms: DataFrame) -> None:
+    """Add the terms of a batch to a one-row table."""
+    if (stored := release.stored(table)) is not None:
+        terms = terms.unionByName(stored)
+    sums = (sum_or_zero(name).cast(kind).alias(name) for name, kind in terms.dtypes)
+    release.replace(table, terms.agg(*sums))

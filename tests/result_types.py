@@ -115,6 +115,7 @@ RESULT_TYPES = {
         monto_total_boleta decimal(18,2), glosa string, fecha_carga date, outcome string""",
     "order_reconciliation": """
         month_start date, outcome string, order_count bigint, amount decimal(28,2)""",
+    "order_value_ranks": "id_orden bigint, subtotal decimal(18,2), part int, part_status string",
     "orders_after_leaving": """
         id_orden bigint, id_empleado bigint, fec_orden timestamp_ntz, subtotal decimal(18,2),
         left_at timestamp_ntz""",
@@ -184,6 +185,8 @@ RESULT_TYPES = {
     "staff_direct_insert": """
         id_empleado bigint, nombre string, sueldo_base decimal(18,2), statement int,
         headcount bigint, hires_logged bigint""",
+    "staff_merges_by_delivery": """
+        delivery int, headcount bigint, hires bigint, updates bigint, departures bigint""",
     "staff_net_changes": """
         id_empleado bigint, op string, old_name string, new_name string,
         old_salary decimal(18,2), new_salary decimal(18,2)""",
@@ -212,6 +215,7 @@ RESULT_TYPES = {
         error_id bigint, month_start date, id_orden bigint, routine string, status string""",
     "stream_pay_ratings": """
         mes string, anno string, run_empleado string, gross decimal(28,2), rating string""",
+    "stream_salary_bill": "salaried bigint, total decimal(28,2)",
     "stream_sales_total": "scope string, sale_day date, order_count bigint, total decimal(28,2)",
     "stream_seller_totals": """
         month_start date, run_empleado string, details bigint, total bigint, known_total bigint""",

@@ -175,6 +175,15 @@ def test_headcount(run, source, store):
     assert_matches_sql(store.read("headcount"), source.folder, sql.STREAM_HEADCOUNT)
 
 
+def test_salary_bill(run, extracts, store):
+    largest = ("placeholder", Decimal("9999999999999999.99"))
+    raises = [(-n, "U", n, largest) for n in range(900, 920)]
+    feed = TABLES["empleado_cambio"] + records("seq op id_empleado despues", *raises)
+    source = extracts(empleado=TABLES["empleado"], empleado_cambio=feed)
+    run("empleado_cambio", in_three(feed), lambda s: staff.follow_salary_bill(s, source, store))
+    assert_matches_sql(store.read("salary_bill"), source.folder, sql.STREAM_SALARY_BILL)
+
+
 def test_a_headcount_batch_reads_nothing_but_the_stored_count(run, extracts, store):
     source = extracts(empleado=records("id_empleado", (1,), (2,), (1000,)))
 

@@ -38,6 +38,7 @@ EXACT = [
     (sales.order_reconciliation, sales_sql.ORDER_RECONCILIATION),
     (sales.allowance_band_coverage, sales_sql.ALLOWANCE_BAND_COVERAGE),
     (sales.top_sellers_by_store, sales_sql.TOP_SELLERS_BY_STORE),
+    (sales.order_value_ranks, sales_sql.ORDER_VALUE_RANKS),
     (hotel.guest_billing, hotel_sql.GUEST_BILLING),
     (hotel.guest_loyalty_points, hotel_sql.GUEST_LOYALTY_POINTS),
     (hotel.guest_points_upsert, hotel_sql.GUEST_POINTS_UPSERT),
@@ -79,6 +80,7 @@ EXACT = [
     (staff.salary_update_where, staff_sql.SALARY_UPDATE_WHERE),
     (staff.unpaid_employee_delete, staff_sql.UNPAID_EMPLOYEE_DELETE),
     (staff.staff_statement_audit, staff_sql.STAFF_STATEMENT_AUDIT),
+    (staff.staff_merges_by_delivery, staff_sql.STAFF_MERGES_BY_DELIVERY),
     (staff.headcount_by_statement, staff_sql.HEADCOUNT_BY_STATEMENT),
     (staff.change_feed_breaks, staff_sql.CHANGE_FEED_BREAKS),
     (staff.staff_net_changes, staff_sql.STAFF_NET_CHANGES),
@@ -105,6 +107,7 @@ EXACT = [
     (streams.stream_employee_audit, streams_sql.STREAM_EMPLOYEE_AUDIT),
     (streams.stream_employee_table, streams_sql.STREAM_EMPLOYEE_TABLE),
     (streams.stream_headcount, streams_sql.STREAM_HEADCOUNT),
+    (streams.stream_salary_bill, streams_sql.STREAM_SALARY_BILL),
     (streams.stream_member_consumption, streams_sql.STREAM_MEMBER_CONSUMPTION),
 ]
 
