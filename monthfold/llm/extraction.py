@@ -160,16 +160,26 @@ class Page:
         return [around[block.element] for block in self.blocks]
 
     def _opening(self) -> set[Element]:
-        """The first article or heading outside the furniture, and the elements that hold it."""
-        furniture, opening = set(), set()
+        """The first article or unsuspected heading, and the elements that hold it.
+
+        Failing both, the page opens with the heading that stands among most prose.
+        """
+        furniture, suspected, candidates = set(), set(), []
         for element in self._elements:
+            if element.suspicion == Suspicion.STRONG or element.parent in suspected:
+                suspected.add(element)
             if element.marked in ("furniture", "header") or element.parent in furniture:
                 furniture.add(element)
-            elif element.marked == "article" or element.tag in HEADINGS:
-                while element:
-                    opening.add(element)
-                    element = element.parent
+            elif element.tag in HEADINGS and element in suspected:
+                candidates.append(element.parent)
+            elif element.tag in HEADINGS or element.marked == "article":
+                candidates = [element]
                 break
+        prose = self._prose_within(_is_set_apart) if len(candidates) > 1 else Counter()
+        opening, element = set(), max(candidates, key=prose.__getitem__, default=None)
+        while element:
+            opening.add(element)
+            element = element.parent
         return opening
 
     def _around_title(self) -> set[Element | None]:

@@ -32,23 +32,25 @@ _FURNITURE_TAGS = {*"aside dialog footer form header menu nav".split()}
 _FURNITURE_ROLES = {
     *"alertdialog banner complementary contentinfo dialog menu menubar navigation toolbar".split()
 }
-# Words in a class or id that suggest boilerplate, and words that only tell a part's shape or place.
+# Words in a class or id that suggest boilerplate: the jargon of style sheets, and everyday words.
 _ADVERT_WORDS = {*"ad ads adsbygoogle advert advertisement advertising adverts".split()}
 _JARGON = {
     *"ad ads adsbygoogle advert breadcrumb breadcrumbs comment commentlist comments disqus".split(),
-    *"footer masthead menubar modal nav navbar pagination popup sidebar signup toolbar".split(),
-    *"topbar widget".split(),
+    *"footer masthead menubar nav navbar pagination popup sidebar signup topbar".split(),
 }
 _EVERYDAY_WORDS = (_ADVERT_WORDS - _JARGON) | {
-    *"banner consent cookie cookies copyright dialog gdpr menu navigation newsletter".split(),
+    *"banner consent cookie cookies copyright dialog gdpr menu modal navigation newsletter".split(),
     *"notice pager promo recommended related replies reply respond share sharing social".split(),
-    *"sponsor sponsored subscribe".split(),
+    *"sponsor sponsored subscribe toolbar widget".split(),
 }
-_LAYOUT_WORDS = {
-    *"alert area article articles bar block bottom box btn button buttons card container".split(),
-    *"content cta entry form icons info inline inner item items js law left link links".split(),
-    *"list main media message mobile news overlay page panel policy post posts primary".split(),
-    *"right section site stories text tools top wrap wrapper".split(),
+# Words that name an article, and words that only tell a part's shape or place.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_LAYOUT_WORDS = _ARTICLE_WORDS | {
+    *"alert area articles bar block body bottom box btn button buttons callout card".split(),
+    *"component container content cta div embed enabled form gpt icons info inline inner".split(),
+    *"item items law left link links list main media message mobile module news overlay".split(),
+    *"page panel policy posts primary right section site slot stories teaser text thread".split(),
+    *"tools top unit wrap wrapper".split(),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number this long; no character has one.
@@ -198,19 +200,23 @@ def _marking(tag: str, role: str | None, item: str | None) -> str | None:
 def _suspicion(tag: str, classes: str, identifier: str | None) -> Suspicion:
     """Strong for a name such as social-links, but slight for one such as social-impact."""
 
-    def of_name(name: str) -> Suspicion:
-        words = _words(name)
-        # The header of a site is boilerplate, but not that of its article.
-        heads_site = set() if words & {"article", "entry", "post", "story"} else {"header"}
-        if not (telling := words & (_JARGON | _EVERYDAY_WORDS | heads_site)):
-            return Suspicion.NONE
-        says_no_more = words <= telling | _LAYOUT_WORDS
-        return Suspicion.STRONG if says_no_more or words & _JARGON else Suspicion.SLIGHT
+    def of_name(words: frozenset[str], is_class: bool) -> Suspicion:
+        if not (telling := words & (_JARGON | _EVERYDAY_WORDS)):
+            return Suspicion("header" in words and not words & _ARTICLE_WORDS)
+        has_topic = any(len(word) > 2 for word in words - telling - _LAYOUT_WORDS)
+        # An id is often made of a heading, in which jargon has its everyday meaning.
+        in_passing = has_topic and not (is_class and words & _JARGON)
+        return Suspicion.SLIGHT if in_passing else Suspicion.STRONG
 
     if tag in ("html", "body", "main"):
         return Suspicion.NONE
+    names = [*map(_words, classes.split())]
     # The id of a heading is an anchor that repeats its text.
-    return max(map(of_name, [*classes.split(), "" if tag in HEADINGS else identifier or ""]))
+    of_id = of_name(_words("" if tag in HEADINGS else identifier or ""), is_class=False)
+    found = max([of_id, *(of_name(words, is_class=True) for words in names)])
+    # Another class, such as entry-content, may say the opposite.
+    vouched = any(len(one) > 1 and one & _ARTICLE_WORDS and one <= _LAYOUT_WORDS for one in names)
+    return min(found, Suspicion.SLIGHT) if vouched else found
 
 
 @lru_cache(maxsize=10_000)

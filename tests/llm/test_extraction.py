@@ -71,6 +71,16 @@ LAYOUTS = {
     "comments as the only articles": f'<div>{STORY}</div><div class="comment-thread">'
     + f"<article><p>{NOISE}</p></article>" * 30
     + "</div>",
+    "slug with jargon": f"<article><h1>Big news</h1><p>{ONE}<p>Short.</p>"
+    f'<section id="ad-hoc-queries"><h2 class="section-header">More</h2><p>{TWO}</section>',
+    "body named both ways": '<article><div class="header"><h1>Big news</h1></div>'
+    f'<div class="entry-content ad-free"><p>{ONE}<p>Short.<h2>More</h2><p>{TWO}</div></article>',
+    "page builder": f'<div id="header"><h1>Site</h1>{LINKS}</div><div><h1>Big news</h1>'
+    f'<div class="builder-widget"><p>{ONE}<p>Short.<h2>More</h2><p>{TWO}</div></div>'
+    f'<div class="widget widget_text"><p>{NOISE}</div>',
+    "notice before a layout": f'<div class="cookie-banner"><h3>Your choice</h3><p>{NOISE}</div>'
+    f'<div class="layout sidebar-left"><div>{STORY.replace("h1", "h2")}</div></div>',
+    "teaser at the end": f'<article>{STORY}<div class="js-newsletter-teaser"><p>{NOISE}</div>',
     "roles": f'<div>{STORY}<div role="complementary"><p>{NOISE}</div></div>',
     "advert in a paragraph": STORY.replace("Short.", 'Short.<span class="ad"> Buy now.</span>'),
 }
