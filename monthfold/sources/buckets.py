@@ -38,7 +38,7 @@ class BucketedTable:
     def bucket(self, snapshot: Snapshot) -> Column:
         """The bucket of a row."""
         hashed = F.xxhash64(F.col(self.key).cast("bigint"))
-        return F.pmod(hashed, snapshot.marks[self._mark]["buckets"])
+        return F.pmod(hashed, snapshot.marks[self._mark]["buckets"]).cast("int")
 
     def touched(self, snapshot: Snapshot, batch: DataFrame) -> list[int]:
         """The buckets of a batch's keys."""
@@ -57,7 +57,8 @@ class BucketedTable:
         size = (rows if sized_like is None else sized_like).count()
         buckets = max(_FEWEST_BUCKETS, math.ceil(size / BUCKET_ROWS.of(rows.sparkSession)))
         release.marks[self._mark] = {"buckets": buckets, "loaded": size, "written since": 0}
-        release.replace(self.name, rows.repartition(self.bucket(release)), self.bucket(release))
+        bucket = self.bucket(release)
+        release.replace(self.name, rows.repartitionById(buckets, bucket), bucket)
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Insert or overwrite by key. `rows` holds each key at most once, and is cheap to read."""

@@ -176,7 +176,7 @@ def test_headcount(run, source, store):
 
 
 def test_salary_bill(run, extracts, store):
-    largest = ("placeholder", Decimal("9999999999999999.99"))
+    largest = {"sueldo_base": Decimal("9999999999999999.99")}
     raises = [(-n, "U", n, largest) for n in range(900, 920)]
     feed = TABLES["empleado_cambio"] + records("seq op id_empleado despues", *raises)
     source = extracts(empleado=TABLES["empleado"], empleado_cambio=feed)
