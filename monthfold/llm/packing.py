@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from monthfold.llm.bin_completion import complete_bins
 from monthfold.llm.bpe import BytePairCodec
-from monthfold.llm.tasks import ship_package, slices, whole_text
+from monthfold.llm.tasks import release_memory, ship_package, slices, whole_text
 from monthfold.llm.words import binaries, numpy_of, places_in_runs, starts_of
 from monthfold.operators.skew import pieces_per_key
 from monthfold.sources.scratch import materialize
@@ -35,6 +35,7 @@ def cut_pieces(
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(codec)
+    release_memory()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):

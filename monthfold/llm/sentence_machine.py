@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 
 from monthfold.llm.linear import fit_linear, sigmoid, squared_hinge
 from monthfold.llm.string_kernel import LandmarkKernel
-from monthfold.llm.tasks import Memo
+from monthfold.llm.tasks import Memo, release_memory
 from monthfold.llm.words import (
     Words,
     binaries,
@@ -145,6 +145,7 @@ def fit_machine(
     harmless = _some(np.flatnonzero(~in_toxic), max_clean_sentences, chance)
     suspicion, per_word = _suspicion(sentences, toxic), np.zeros(len(spellings))
     for rounds_left in reversed(range(_ROUNDS)):
+        release_memory()
         # Besides each text's worst word, those that the counts accuse, sooner with the machine.
         accused = (suspicion > np.where(per_word > 0.5, 0.5, 0.8))[words.codes] & in_toxic_text
         blame = per_word + suspicion

@@ -1,6 +1,8 @@
 """Running this package's batch functions inside Spark tasks, in bounded memory and disk."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -82,6 +84,16 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; Arrow and the C library would otherwise keep it.
+
+    Fitting or loading a model needs far more than the model, and the JVM next door can use it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def struct_of(**columns: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([*map(pa.array, columns.values())], names=[*columns])
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.literals import literal_rows
 from monthfold.llm.linear import fit_linear, logistic, sigmoid
 from monthfold.llm.sentence_machine import Machine, fit_machine
-from monthfold.llm.tasks import by_slices, whole_text
+from monthfold.llm.tasks import by_slices, release_memory, whole_text
 from monthfold.llm.words import numpy_of
 from monthfold.sources.scratch import materialize
 
@@ -79,6 +79,7 @@ def train_toxicity(
         max_clean_sentences,
         max_toxic_sentences,
     )
+    release_memory()
     if machine is None:
         logger.warning("The sample lacks toxic or clean texts, so nothing will be found toxic")
         return ToxicityModel()
