@@ -2,8 +2,9 @@
 
 The cap depends on the smallest positive limit of the whole table, and a statement may raise that
 very limit. So the minimum is kept on two levels: the customers lie in hash buckets, and `minima`
-has the smallest positive limit of each. A statement works out anew the minima of the buckets that
-it touches and takes the others as stored. Its limits are published only together with its cap.
+has the smallest positive limit of each. A statement searches a bucket for its next smallest limit
+only if it replaces the smallest; every other minimum still stands and is taken as stored. Its
+limits are published only together with its cap.
 """
 
 from collections.abc import Mapping
@@ -23,6 +24,7 @@ from monthfold.sources.store import Release, Store
 
 ACCOUNTS, MINIMA = BucketedTable(CUSTOMERS, *KEY), "minima"
 CUSTOMER_SCHEMA = "customer_id bigint, credit_limit decimal(18,2), times_capped bigint"
+_REPLACED = "_replaced_limit"
 
 
 def open_accounts(store: Store, customers: DataFrame | None = None) -> None:
@@ -60,28 +62,22 @@ def update_accounts(
     with scratch_scope(), store.release() as release:
         customers = release.read(CUSTOMERS) if among is None else ACCOUNTS.find(release, among)
         matched = update_where(customers, condition, assignments).changes
-        asked = materialize(matched.select("despues.*"))
-        return _set_limits(release, asked, ACCOUNTS.touched(release, asked), enforce=True)
+        asked = matched.select("despues.*", F.col("antes.credit_limit").alias(_REPLACED))
+        return _set_limits(release, materialize(asked), enforce=True)
 
 
 def apply_requests(release: Release, requests: DataFrame, enforce: bool = True) -> Decimal | None:
     """Apply requests as one statement, adding new customers, and return the cap, if any."""
     wanted = materialize(opening_table(requests).drop("times_capped"))
-    touched = ACCOUNTS.touched(release, wanted)
-    nearby = ACCOUNTS.read(release, touched)
-    known = wanted.join(narrowed(nearby, wanted, KEY).drop("credit_limit"), KEY, "left")
-    return _set_limits(release, materialize(known.select(*nearby.columns)), touched, enforce)
+    nearby = ACCOUNTS.read(release, ACCOUNTS.touched(release, wanted))
+    stored = narrowed(nearby, wanted, KEY).withColumnRenamed("credit_limit", _REPLACED)
+    asked = wanted.join(stored, KEY, "left").select(*nearby.columns, _REPLACED)
+    return _set_limits(release, materialize(asked), enforce)
 
 
-def _set_limits(
-    release: Release, asked: DataFrame, touched: list[int], enforce: bool
-) -> Decimal | None:
-    """Store whole customer rows, which lie in the `touched` buckets, under the cap."""
-    neighbours = join_skewed(
-        ACCOUNTS.read(release, touched), asked.select(*KEY), KEY, "left_anti", keys_like=asked
-    )
-    elsewhere = release.read(MINIMA).where(~F.col("bucket").isin(touched))
-    standing = _minima(release, neighbours).union(elsewhere).withColumn("asked", F.lit(False))
+def _set_limits(release: Release, asked: DataFrame, enforce: bool) -> Decimal | None:
+    """Store whole customer rows, each given with the limit that it replaces, under the cap."""
+    standing = _standing_minima(release, asked).withColumn("asked", F.lit(False))
     minima = materialize(standing.union(_minima(release, asked).withColumn("asked", F.lit(True))))
     [cap] = minima.agg(F.min("credit_limit") * CAP_FACTOR).first() if enforce else [None]
 
@@ -89,7 +85,7 @@ def _set_limits(
     above = holds(F.col("credit_limit") > ceiling)
     times_capped = or_zero("times_capped") + above.cast("long")
     capped = {"credit_limit": lowered(above, ceiling), "times_capped": times_capped}
-    ACCOUNTS.upsert(release, asked.withColumns(capped))
+    ACCOUNTS.upsert(release, asked.withColumns(capped).drop(_REPLACED))
     if ACCOUNTS.buckets(release) == buckets:
         # Capping keeps limits in order, so it turns the smallest asked into the smallest set.
         smallest = F.min(lowered(F.col("asked") & above, ceiling))
@@ -100,6 +96,19 @@ def _set_limits(
     return cap
 
 
+def _standing_minima(release: Release, asked: DataFrame) -> DataFrame:
+    """The minima of the limits that a statement leaves alone."""
+    stored = release.read(MINIMA)
+    replaced = _minima(release, asked.select(*KEY, F.col(_REPLACED).alias("credit_limit")))
+    vacated = [row.bucket for row in replaced.join(stored, stored.columns, "left_semi").collect()]
+    if not vacated:
+        return stored
+    others = join_skewed(
+        ACCOUNTS.read(release, vacated), asked.select(*KEY), KEY, "left_anti", keys_like=asked
+    )
+    return _minima(release, others).union(stored.where(~F.col("bucket").isin(vacated)))
+
+
 def _minima(release: Release, customers: DataFrame) -> DataFrame:
     """The smallest positive `credit_limit` in each `bucket` that has one."""
     positive = customers.where(F.col("credit_limit") > 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from monthfold.plans.credit import accounts, cap
 from monthfold.settings import BUCKET_ROWS
 from tests.cases import REQUEST, random_requests, replay_by_hand
-from tests.support import bag, contents, frame, other_buckets, records, unreadable
+from tests.support import bag, contents, files_of, frame, other_buckets, records, unreadable
 
 
 def after_statement(spark, opening, changes):
@@ -111,3 +111,27 @@ def test_the_minima_stay_right_while_the_buckets_multiply(spark, store, configur
     assert bag(store.read("customers")) == bag([(n, s[0], s[3]) for n, s in customers.items()])
     by_bucket = store.read("customers").where(limit > 0).groupBy(accounts.ACCOUNTS.bucket(release))
     assert bag(store.read("minima")) == bag(by_bucket.agg(F.min(limit)))
+
+
+def test_a_bucket_is_searched_only_if_its_smallest_limit_is_replaced(spark, store, limit):
+    customers = spark.range(1, 101).selectExpr("id AS customer_id", "id + 99 AS credit_limit")
+    accounts.open_accounts(store, customers)
+    opening, is_newcomer = files_of(store, "customers"), F.col("customer_id") == 500
+    with store.release() as release:
+        newcomer = frame(spark, "credito_cambio", records(REQUEST, (1, 1, 500, 300)))
+        accounts.apply_requests(release, newcomer)
+
+    with unreadable(opening, keep_footers=True):
+        assert accounts.update_accounts(store, is_newcomer, {"credit_limit": limit * 9}) == 500
+        assert accounts.update_accounts(store, is_newcomer, {"credit_limit": F.lit(2)}) == 10
+    assert accounts.update_accounts(store, is_newcomer, {"credit_limit": F.lit(999)}) == 500
+    assert limits_in(store)[500] == 500
+
+
+def test_a_smallest_limit_that_several_share_stands_until_the_last_goes(spark, store, any_size):
+    customers = spark.range(40).selectExpr("id AS customer_id", "10 AS credit_limit")
+    accounts.open_accounts(store, customers)
+    last, raised = F.col("customer_id") == 39, {"credit_limit": F.lit(1000)}
+    assert accounts.update_accounts(store, ~last, raised) == 50
+    assert accounts.update_accounts(store, last, raised) == 250
+    assert limits_in(store) == dict.fromkeys(range(39), 50) | {39: 250}
