@@ -4,6 +4,9 @@ A batch reads only the buckets of its keys and writes only its own rows, as one
 a bucket is compacted without the others. The number of buckets follows the table's size, so that
 each fits one task. It is settled anew, by one rewrite, at a bulk batch and whenever as many rows
 have been written as the buckets were meant to hold.
+
+A bucket is loaded in order of its keys. A plain condition on the key names no bucket, but Parquet's
+own statistics then rule out the row groups and pages of each that lie outside it.
 """
 
 import math
@@ -58,7 +61,9 @@ class BucketedTable:
         buckets = max(_FEWEST_BUCKETS, math.ceil(size / BUCKET_ROWS.of(rows.sparkSession)))
         release.marks[self._mark] = {"buckets": buckets, "loaded": size, "written since": 0}
         bucket = self.bucket(release)
-        release.replace(self.name, rows.repartitionById(buckets, bucket), bucket)
+        dealt = rows.repartitionById(buckets, bucket)
+        # Led by the bucket, this is the order that the writer needs, so it does not sort again.
+        release.replace(self.name, dealt.sortWithinPartitions(bucket, self.key), bucket)
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
         """Insert or overwrite by key. `rows` holds each key at most once, and is cheap to read."""

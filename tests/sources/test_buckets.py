@@ -1,9 +1,12 @@
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from monthfold.settings import BUCKET_ROWS
 from monthfold.sources.buckets import BucketedTable
-from tests.support import bag, files_of, other_buckets, unreadable
+from tests.support import bag, files_of, other_buckets, physical_plan, unreadable
 
 TABLE = BucketedTable("t", "id")
 
@@ -44,3 +47,18 @@ def test_the_number_of_buckets_follows_the_size_of_the_table(store, rows, config
     assert counts == [8, 10, 10, 10, 22]
     assert bag(store.read("t"), "n") == {(1,): 40, (2,): 40, (3,): 40, (4,): 40, (5,): 50}
     assert TABLE.find(store.snapshot(), rows(190, 210, 0)).count() == 10
+
+
+def test_a_condition_on_the_key_meets_at_most_one_row_group_of_a_bucket(store, rows, configure):
+    configure({"parquet.block.size": 4096})
+    with store.release() as release:
+        TABLE.load(release, rows(0, 20_000, 0).withColumn("id", F.col("id") * 7919 % 20_000))
+    for path in files_of(store, "t"):
+        footer = pq.read_metadata(path)
+        groups = [footer.row_group(n).column(0).statistics for n in range(footer.num_row_groups)]
+        assert len(groups) > 2 and all(a.max < b.min for a, b in pairwise(groups))
+
+    with store.release() as release:
+        TABLE.upsert(release, rows(7, 8, 1))
+    found = store.read("t").where("id = 7")
+    assert physical_plan(found).count("EqualTo(id,7)") >= 2 and found.collect() == [(7, 1)]
