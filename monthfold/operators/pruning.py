@@ -4,7 +4,8 @@ Both may let through rows that the batch does not match, but never hold back one
 """
 
 import math
-from itertools import pairwise
+from collections.abc import Collection
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +33,20 @@ def covering_ranges(batch: DataFrame, column: str, at_most: int = 16) -> Column:
         return F.lit(False)
     cell = F.call_function("div", value, F.lit((highest - lowest) // _CELLS + 1))
     occupied = batch.where(value.isNotNull()).groupBy(cell).agg(F.min(value), F.max(value))
-    cells = sorted((low, high) for _, low, high in occupied.collect())
-    by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1][1] - cells[n][0])
+    return within_spans(value, [(low, high) for _, low, high in occupied.collect()], at_most)
+
+
+def within_spans(value: Column, spans: Collection[tuple[int, int]], at_most: int = 16) -> Column:
+    """A condition of a few ranges that holds throughout the given spans, which may overlap."""
     inside = F.lit(False)
-    for start, end in pairwise([0, *sorted(by_gap[: at_most - 1]), len(cells)]):
-        inside |= value.between(cells[start][0], cells[end - 1][1])
+    if not spans:
+        return inside
+    lows, highs = zip(*sorted(spans))
+    reach = [*accumulate(highs, max)]
+    gaps = sorted((reach[n - 1] - lows[n], n) for n in range(1, len(lows)))
+    cuts = sorted(n for overlap, n in gaps[: at_most - 1] if overlap < 0)
+    for start, end in pairwise([0, *cuts, len(lows)]):
+        inside |= value.between(lows[start], reach[end - 1])
     return inside
 
 

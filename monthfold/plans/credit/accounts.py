@@ -69,7 +69,7 @@ def update_accounts(
 def apply_requests(release: Release, requests: DataFrame, enforce: bool = True) -> Decimal | None:
     """Apply requests as one statement, adding new customers, and return the cap, if any."""
     wanted = materialize(opening_table(requests).drop("times_capped"))
-    nearby = ACCOUNTS.read(release, ACCOUNTS.touched(release, wanted))
+    nearby = ACCOUNTS.near(release, wanted)
     stored = narrowed(nearby, wanted, KEY).withColumnRenamed("credit_limit", _REPLACED)
     asked = wanted.join(stored, KEY, "left").select(*nearby.columns, _REPLACED)
     return _set_limits(release, materialize(asked), enforce)

@@ -5,8 +5,8 @@ a bucket is compacted without the others. The number of buckets follows the tabl
 each fits one task. It is settled anew, by one rewrite, at a bulk batch and whenever as many rows
 have been written as the buckets were meant to hold.
 
-A bucket is loaded in order of its keys. A plain condition on the key names no bucket, but Parquet's
-own statistics then rule out the row groups and pages of each that lie outside it.
+A bucket is loaded in order of its keys. Parquet's own statistics then rule out the row groups and
+pages that lie outside a batch's ranges of keys, or outside a plain condition on the key.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.operators.keyed import matching, without_keys
+from monthfold.operators.pruning import within_spans
 from monthfold.settings import BUCKET_ROWS
 from monthfold.sources.store import Release, Snapshot
 
@@ -51,9 +52,18 @@ class BucketedTable:
         """The rows of some buckets, without so much as listing the others' files."""
         return snapshot.read(snapshot.table(self.name).only(buckets))
 
+    def near(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+        """The stored rows that may have a batch's keys: those in its buckets and ranges of keys."""
+        if not self.buckets(snapshot):
+            return snapshot.read(self.name)
+        key = F.col(self.key).cast("bigint")
+        by_bucket = batch.where(key.isNotNull()).groupBy(self.bucket(snapshot))
+        spans = {row[0]: row[1:] for row in by_bucket.agg(F.min(key), F.max(key)).collect()}
+        return self.read(snapshot, spans).where(within_spans(key, spans.values()))
+
     def find(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
         """The stored rows with the keys of a batch."""
-        return matching(self.read(snapshot, self.touched(snapshot, batch)), batch, [self.key])
+        return matching(self.near(snapshot, batch), batch, [self.key])
 
     def load(self, release: Release, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Make `rows` the whole table. `sized_like` is no smaller, and cheaper to count."""

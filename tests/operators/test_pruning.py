@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthfold.operators.keyed import matching, narrowed, unseen
-from monthfold.operators.pruning import bloom_candidates, covering_ranges
+from monthfold.operators.pruning import bloom_candidates, covering_ranges, within_spans
 from monthfold.operators.statements import insert_new
 from monthfold.settings import BLOOM_BYTES, BROADCAST_BYTES
 from monthfold.sources.scratch import materialize
@@ -34,6 +34,16 @@ def test_stragglers_get_ranges_of_their_own(spark):
     assert spark.range(200_000).where(covering_ranges(batch, "id", at_most=1)).count() == 99_983
 
 
+def test_overlapping_spans_merge_and_the_narrowest_gaps_close_first(spark):
+    def covered(at_most):
+        spans = [(40, 41), (0, 9), (2, 3), (9, 11), (15, 15), (40, 41)]
+        inside = spark.range(50).where(within_spans(F.col("id"), spans, at_most))
+        return {row.id for row in inside.collect()}
+
+    assert covered(16) == {*range(12), 15, 40, 41}
+    assert covered(2) == {*range(16), 40, 41}
+
+
 def test_a_mid_sized_batch_leaves_only_candidates_to_be_shuffled(readings):
     stored, batch = readings(200_000), readings(100_000, 300_000, 20)
     candidates = narrowed(stored, batch, KEY)

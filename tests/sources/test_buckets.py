@@ -62,3 +62,12 @@ def test_a_condition_on_the_key_meets_at_most_one_row_group_of_a_bucket(store, r
         TABLE.upsert(release, rows(7, 8, 1))
     found = store.read("t").where("id = 7")
     assert physical_plan(found).count("EqualTo(id,7)") >= 2 and found.collect() == [(7, 1)]
+
+
+def test_keys_beyond_the_stored_ones_are_looked_up_without_a_row_group(store, rows):
+    with store.release() as release:
+        TABLE.load(release, rows(0, 100, 0))
+    with unreadable(files_of(store, "t"), keep_footers=True), store.release() as release:
+        TABLE.upsert(release, rows(100, 110, 1))
+        assert bag(TABLE.find(release, rows(105, 200, 0))) == bag(rows(105, 110, 1))
+        assert TABLE.find(release, rows(0, 1, 0).withColumn("id", F.lit(None))).isEmpty()
