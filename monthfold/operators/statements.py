@@ -52,9 +52,10 @@ def update_where(table: DataFrame, condition: Column, assignments: Mapping[str,
 
 def delete_where(table: DataFrame, condition: Column | None = None) -> Effect:
     """Remove the rows that meet the condition, or all rows if there is none."""
-    doomed = F.lit(True) if condition is None else holds(condition)
+    doomed = F.lit(True) if condition is None else condition
     no_row = F.lit(None).cast(table.schema)
-    return Effect(table.where(~doomed), _changes(table.where(doomed), DELETE, no_row))
+    # The deleted rows are found by the bare condition; wrapped in `holds` it would reach no scan.
+    return Effect(table.where(~holds(doomed)), _changes(table.where(doomed), DELETE, no_row))
 
 
 def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

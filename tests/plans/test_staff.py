@@ -187,6 +187,17 @@ def test_changes_to_a_known_employee_read_only_their_bucket(spark, store, many,
     assert store.read("headcount").first()[0] == store.read("staff").count() == 99
 
 
+def test_a_newcomer_is_hired_changed_and_deleted_without_a_row_group_of_others(store, many, hires):
+    table.open_staff(store, many)
+    is_newcomer = F.col("id_empleado") == 500
+    with unreadable(files_of(store, "staff"), keep_footers=True):
+        assert table.insert_staff(store, many, hires((500, "new", 5))).published
+        table.update_staff(store, many, is_newcomer, {"nombre": F.lit("renamed")})
+        _, changes = table.delete_staff(store, many, is_newcomer)
+    assert changes.select("antes.nombre", "antes.sueldo_base").collect() == [("renamed", 1000)]
+    assert store.read("headcount").first()[0] == store.read("staff").count() == 100
+
+
 def test_auditing_skips_the_row_groups_of_other_changes_and_adds_no_repeat(store, feed):
     def logs_after(numbers):
         changes = feed(*((n, "IUD"[n % 3], n, None, None) for n in numbers))
