@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from monthfold.functions.money import TOTAL, apply_rate, strict_sum
 from monthfold.functions.periods import MONTH
 from monthfold.operators.constraints import repeated_keys
+from monthfold.sources.buckets import BucketedTable
+from monthfold.sources.scratch import materialize, scratch_scope
 from monthfold.sources.store import Store
 
 POINTS, GUEST_POINTS = "points", "guest_points"
+POINTS_BY_GUEST = BucketedTable(GUEST_POINTS, "id_huesped")
 
 # A bill earns 150 points for every 100,000 of its total, in proportion.
 POINTS_RATE = Decimal(150) / Decimal(100_000)
@@ -35,11 +38,13 @@ def points_per_guest(points: DataFrame) -> DataFrame:
 def merge_guest_points(store: Store, points: DataFrame) -> DataFrame:
     """Put a run's points in place of what its guests had, and return the stored table.
 
-    A guest with several bills still gets one row, and merging a run twice changes nothing.
+    A guest with several bills still gets one row, and merging a run twice changes nothing. All of a
+    guest's rows would lie in one bucket, so only the run's buckets are checked for repeats.
     """
-    with store.release() as release:
-        release.upsert(GUEST_POINTS, points_per_guest(points), ["id_huesped"])
-        merged = release.read(GUEST_POINTS)
-        if not repeated_keys(merged, ["id_huesped"]).isEmpty():
+    with scratch_scope(), store.release() as release:
+        guests = materialize(points_per_guest(points))
+        POINTS_BY_GUEST.upsert(release, guests)
+        changed = POINTS_BY_GUEST.read(release, POINTS_BY_GUEST.touched(release, guests))
+        if not repeated_keys(changed, ["id_huesped"]).isEmpty():
             raise ValueError(f"{GUEST_POINTS} holds a guest twice; nothing was merged")
-    return merged
+    return release.read(GUEST_POINTS)

@@ -76,20 +76,29 @@ class BucketedTable:
         release.replace(self.name, dealt.sortWithinPartitions(bucket, self.key), bucket)
 
     def upsert(self, release: Release, rows: DataFrame) -> None:
-        """Insert or overwrite by key. `rows` holds each key at most once, and is cheap to read."""
+        """Insert or overwrite by key. `rows` holds each key at most once, and is cheap to read.
+
+        A table that is absent, or not in buckets yet, is loaded on the way.
+        """
+        if not self.buckets(release):
+            self._rewrite_with(release, rows)
+            return
         layout, size, bucket = release.marks[self._mark], rows.count(), self.bucket(release)
         written = layout["written since"] + size
         outgrown = written > layout["buckets"] * BUCKET_ROWS.of(rows.sparkSession)
         # Such a batch touches every bucket, and is cheaper to merge in now than at every read.
         is_bulk = size >= max(layout["buckets"] * _BULK, layout["loaded"] / _BULK)
         if outgrown or is_bulk:
-            stored = release.read(self.name)
-            merged = without_keys(stored, rows, [self.key]).unionByName(rows)
-            self.load(release, merged, sized_like=stored.unionByName(rows))
+            self._rewrite_with(release, rows)
         else:
             release.marks[self._mark] = layout | {"written since": written}
             release.upsert(self.name, rows.repartition(bucket), [self.key], bucket)
 
+    def _rewrite_with(self, release: Release, rows: DataFrame) -> None:
+        stored = release.read(self.name) if release.table(self.name) else rows.limit(0)
+        merged = without_keys(stored, rows, [self.key]).unionByName(rows)
+        self.load(release, merged, sized_like=stored.unionByName(rows))
+
     @property
     def _mark(self) -> str:
         return f"layout of {self.name}"

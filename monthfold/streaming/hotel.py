@@ -5,10 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthfold.operators.totals import add_to_totals
 from monthfold.plans.hotel.points import POINTS, loyalty_points, points_per_guest
+from monthfold.sources.buckets import BucketedTable
+from monthfold.sources.scratch import materialize
 from monthfold.sources.store import Release, Store
 from monthfold.streaming.runner import publish_batches
 
 BALANCES = "balances"
+BALANCES_BY_GUEST = BucketedTable(BALANCES, "id_huesped")
 
 # What the job needs of a bill.
 BILL_SCHEMA = """
@@ -18,13 +21,18 @@ BILL_SCHEMA = """
 def follow_loyalty_points(
     bills: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Append each bill's points to `points` and add them to the guest's row in `balances`."""
+    """Append each bill's points to `points` and add them to the guest's row in `balances`.
+
+    A batch reads only its guests' buckets, and a bucket is compacted without the others.
+    """
 
     def write(release: Release, earned: DataFrame) -> None:
         staged = release.stage(POINTS, earned)
         release.append(POINTS, staged)
-        additions = points_per_guest(release.read(staged)).select("id_huesped", "bills", "points")
-        changed = add_to_totals(release.stored(BALANCES), additions, ["id_huesped"])
-        release.upsert(BALANCES, changed, ["id_huesped"])
+        batch = release.read(staged)
+        stored = BALANCES_BY_GUEST.near(release, batch) if release.table(BALANCES) else None
+        additions = points_per_guest(batch).select("id_huesped", "bills", "points")
+        changed = add_to_totals(stored, additions, ["id_huesped"])
+        BALANCES_BY_GUEST.upsert(release, materialize(changed))
 
     return publish_batches(loyalty_points(bills), store, "loyalty-points", write, every=every)

@@ -6,7 +6,7 @@ import pytest
 from monthfold.plans.hotel import billing, points, reports
 from monthfold.plans.monthly import computed_detail
 from monthfold.settings import INLINE_CODES
-from tests.support import bag, bands, codes, contents, records
+from tests.support import bag, bands, codes, contents, frame, other_buckets, records, unreadable
 
 AUGUST, SEPTEMBER = date(2023, 8, 1), date(2023, 9, 1)
 
@@ -117,3 +117,19 @@ def test_several_bills_and_repeated_runs_give_one_row_per_guest(source, store):
     for _ in range(2):
         merged = points.merge_guest_points(store, earned)
         assert bag(merged) == bag([(1, "A B C", 1, 606480, 910), (2, "D  F", 2, 277200, 416)])
+
+
+def test_a_merge_checks_its_own_buckets_for_repeats_and_reads_no_others(spark, store):
+    def earned(*guests):
+        schema = "id_huesped bigint, name string, total decimal(28,2), points bigint"
+        return frame(spark, schema, [(guest, "A", 1000, len(guests)) for guest in guests])
+
+    points.merge_guest_points(store, earned(*range(50)))
+    with unreadable(other_buckets(store, points.POINTS_BY_GUEST, 7)):
+        points.merge_guest_points(store, earned(7))
+    merged = store.read(points.GUEST_POINTS)
+    assert bag(merged, "points") == {(50,): 49, (1,): 1}
+
+    store.replace(points.GUEST_POINTS, merged.union(merged))
+    with pytest.raises(ValueError, match="holds a guest twice"):
+        points.merge_guest_points(store, earned(7))

@@ -71,3 +71,15 @@ def test_keys_beyond_the_stored_ones_are_looked_up_without_a_row_group(store, ro
         TABLE.upsert(release, rows(100, 110, 1))
         assert bag(TABLE.find(release, rows(105, 200, 0))) == bag(rows(105, 110, 1))
         assert TABLE.find(release, rows(0, 1, 0).withColumn("id", F.lit(None))).isEmpty()
+
+
+def test_a_table_that_is_absent_or_plain_gets_buckets_at_its_first_change(store, rows):
+    with store.release() as release:
+        TABLE.upsert(release, rows(0, 3, 0))
+    assert TABLE.buckets(release) == 8 and bag(store.read("t")) == bag(rows(0, 3, 0))
+
+    store.replace("t", rows(0, 5, 1))
+    with store.release() as release:
+        assert TABLE.buckets(release) is None and TABLE.find(release, rows(4, 6, 0)).count() == 1
+        TABLE.upsert(release, rows(4, 6, 2))
+    assert TABLE.buckets(release) == 8 and bag(store.read("t"), "n") == {(1,): 4, (2,): 2}

@@ -282,6 +282,18 @@ def test_loyalty_balances_grow_and_stay_unknown_once_unknown(run, store):
     assert store.read("points").count() == 6
 
 
+def test_a_bill_reads_only_its_guests_bucket_of_the_balances(run, store):
+    def award(*guests):
+        bills = [records("id_huesped total", *((guest, 100_000) for guest in guests))]
+        run(hotel.BILL_SCHEMA, bills, lambda stream: hotel.follow_loyalty_points(stream, store))
+
+    award()
+    award(*range(50))
+    with unreadable(other_buckets(store, hotel.BALANCES_BY_GUEST, 7)):
+        award(7, 7)
+    assert bag(store.read("balances"), "bills", "points") == {(1, 150): 49, (3, 450): 1}
+
+
 def test_pay_ratings(run, store):
     month = (date(2022, 6, 1), "06", "2022")
     deliveries = [[(*month, "A", 400000)], [(*month, "B", 900001), (*month, "C", 1)], []]
