@@ -13,7 +13,7 @@ from monthfold.llm.embedding_dedup import embedding_classes
 from monthfold.llm.jaccard_join import drop_near_duplicates
 from monthfold.llm.lm_scoring import score_documents
 from monthfold.llm.neighbours import search_neighbours
-from monthfold.llm.prefix_trie import prefix_trie
+from monthfold.llm.prefix_trie import NODE, prefix_trie
 from monthfold.session import build_session
 from monthfold.sources.scratch import scratch_scope
 
@@ -66,7 +66,8 @@ def _result(rows: DataFrame, args: Namespace) -> DataFrame:
         case "cluster":
             return cluster_vectors(rows).members
         case "trie":
-            return prefix_trie(rows)
+            trie = prefix_trie(rows)
+            return trie.nodes.join(trie.last_turns, NODE, "left")
         case "licenses":
             return licenses.scan_licenses(rows)
         case "score":

@@ -17,6 +17,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import replace
 from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,26 +31,33 @@ from monthfold.operators.keyed import narrowed
 from monthfold.operators.ordered import following, previous, running, total
 from monthfold.operators.skew import join_skewed
 
+NODE = ["conv_id", "depth"]
 _CONVERSATION, _NODE = ["conv_id"], ["owner", "depth"]
 
 
+class Trie(NamedTuple):
+    """Three tables that name a node by `conv_id`, its smallest member, and its `depth`.
+
+    - `nodes` has `parent_conv_id`, null for the root; `n_convs`, the conversations that start with
+      the node; `n_children`; `n_leaves` in its subtree; and `saved_tokens`: over its subtree, the
+      words of a node's last text times its members but one.
+    - `last_turns` has the `role` and `text` by which each node but the root extends its parent.
+    - `endings` has a row for each conversation, `member_id`, at the node where `n_ends` end.
+    """
+
+    nodes: DataFrame
+    last_turns: DataFrame
+    endings: DataFrame
+
+
 def prefix_trie(
-    turns: DataFrame,
-    forks: DataFrame | None = None,
-    *,
-    fingerprints: Fingerprints = Fingerprints(),
-    ids_at_a_time: int = 512,
-) -> DataFrame:
-    """One row for each distinct sequence of first turns, the empty one included.
+    turns: DataFrame, forks: DataFrame | None = None, *, fingerprints: Fingerprints = Fingerprints()
+) -> Trie:
+    """A node for each distinct sequence of first turns, the empty one included.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. A row of `forks` says that the conversation
     `conv_id` has its first `head_turns` turns replaced by as many of the original turns of
-    `base_id`: all if that has fewer, none if it is absent. A node has:
-
-    - `conv_id`, the smallest of the `n_convs` conversations that start with it, and its `depth`;
-    - `parent_conv_id`, null for the root, `n_children`, and `n_leaves` in its subtree;
-    - `saved_tokens`: over its subtree, the words of a node's last text times its members but one;
-    - `ends_sha256`, the digest of the ascending, comma-joined ids of the members that end there.
+    `base_id`: all if that has fewer, none if it is absent.
 
     A null role or text is empty. A null `turn` comes first, and ties are ordered by role and text.
     Repeated rows are turns of their own, and rows without `conv_id` are left out. Of several forks
@@ -73,9 +81,20 @@ def prefix_trie(
             break
         fingerprints = replace(fingerprints, lanes=2 * fingerprints.lanes)
 
-    nodes = _subtree_figures(members).join(_end_digests(members, ids_at_a_time), _NODE, "left")
-    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))
-    return nodes.withColumn("ends_sha256", digest).withColumnRenamed("owner", "conv_id")
+    # A stored turn ends two nodes at most: one as part of a head, and one after a head.
+    owned = members.where(F.col("owner") == F.col("conv_id")).select(*_NODE, "reference")
+    tables = (
+        _subtree_figures(members),
+        owned.join(stored.select("reference", "role", "text"), "reference").drop("reference"),
+        members.where("ends").select(*_NODE, F.col("conv_id").alias("member_id"), "n_ends"),
+    )
+    return Trie(*(table.withColumnRenamed("owner", "conv_id") for table in tables))
+
+
+def with_end_digests(trie: Trie, ids_at_a_time: int = 512) -> DataFrame:
+    """The nodes with `ends_sha256`, of the ascending, comma-joined ids of those that end there."""
+    nodes = trie.nodes.join(_end_digests(trie.endings, ids_at_a_time), NODE, "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
 
 
 def _outlines(stored: DataFrame, forks: DataFrame | None) -> DataFrame:
@@ -196,7 +215,7 @@ def _subtree_figures(members: DataFrame) -> DataFrame:
     )
 
 
-def _end_digests(members: DataFrame, ids_at_a_time: int) -> DataFrame:
+def _end_digests(endings: DataFrame, ids_at_a_time: int) -> DataFrame:
     """`ends_sha256` of the nodes where conversations end.
 
     SHA-256 cannot be computed in parts. So a long list of ids is sorted and written out by many
@@ -205,24 +224,24 @@ def _end_digests(members: DataFrame, ids_at_a_time: int) -> DataFrame:
 
     # Nested, so that it is sent to the executors by value.
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in zip(*batch.select([*_NODE, "ids"])))
+        pieces = (piece for batch in batches for piece in zip(*batch.select([*NODE, "ids"])))
         for node, of_node in groupby(pieces, lambda piece: piece[:2]):
             state = hashlib.sha256()
             for number, (*_, ids) in enumerate(of_node):
                 state.update(b"," * (number > 0) + ids.as_py().encode())
             columns = [[part.as_py()] for part in node] + [[state.hexdigest()]]
-            yield pa.record_batch(columns, [*_NODE, "ends_sha256"])
+            yield pa.record_batch(columns, [*NODE, "ends_sha256"])
 
-    ending, few = members.where("ends"), F.col("n_ends") <= ids_at_a_time
-    listed = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-    digests = ending.where(few).groupBy(_NODE).agg(F.sha2(listed, 256).alias("ends_sha256"))
-    if (crowds := ending.where(~few).select(*_NODE, "conv_id")).isEmpty():
+    few = F.col("n_ends") <= ids_at_a_time
+    listed = F.array_join(F.sort_array(F.collect_list("member_id")).cast("array<string>"), ",")
+    digests = endings.where(few).groupBy(NODE).agg(F.sha2(listed, 256).alias("ends_sha256"))
+    if (crowds := endings.where(~few).select(*NODE, "member_id")).isEmpty():
         return digests
     return digests.union(
-        running(crowds, [], [*_NODE, "conv_id"], place=total(F.lit(1)))
-        .groupBy(*_NODE, F.expr(f"place div {ids_at_a_time}").alias("piece"))
+        running(crowds, [], [*NODE, "member_id"], place=total(F.lit(1)))
+        .groupBy(*NODE, F.expr(f"place div {ids_at_a_time}").alias("piece"))
         .agg(listed.alias("ids"))
-        .repartition(*_NODE)
-        .sortWithinPartitions(*_NODE, "piece")
-        .mapInArrow(digest, "owner bigint, depth bigint, ends_sha256 string")
+        .repartition(*NODE)
+        .sortWithinPartitions(*NODE, "piece")
+        .mapInArrow(digest, "conv_id bigint, depth bigint, ends_sha256 string")
     )

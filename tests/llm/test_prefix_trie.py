@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from monthfold.llm import prefix_trie as trie_module
 from monthfold.llm import queries, sql
 from monthfold.llm.fingerprints import Fingerprints
-from monthfold.llm.prefix_trie import prefix_trie
+from monthfold.llm.prefix_trie import NODE, prefix_trie, with_end_digests
 from tests.llm.support import ODD_TEXTS, corpus_sql
 from tests.support import bag, frame
 
@@ -21,8 +21,7 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def trie_by_hand(turns, forks=()):
-    """Write every conversation out, and look at every prefix."""
+def written_out(turns, forks):
     originals = defaultdict(list)
     tidy = ((c, t is not None, t or 0, role or "", text or "") for c, t, role, text in turns)
     for conv_id, _, _, role, text in sorted(row for row in tidy if row[0] is not None):
@@ -30,7 +29,12 @@ def trie_by_hand(turns, forks=()):
     whole = dict(originals)
     for conv_id, base_id, head in forks:
         whole[conv_id] = originals.get(base_id, [])[:head] + originals[conv_id][head:]
-    members = defaultdict(list)
+    return whole
+
+
+def trie_by_hand(turns, forks=()):
+    """Write every conversation out, and look at every prefix."""
+    whole, members = written_out(turns, forks), defaultdict(list)
     for conv_id in sorted(whole):
         for depth in range(len(whole[conv_id]) + 1):
             members[tuple(whole[conv_id][:depth])].append(conv_id)
@@ -61,9 +65,10 @@ def random_chats(seed, conversations=60):
     return turns + turns[:5], forks
 
 
-def trie(spark, turns, forks=None, **options):
+def trie(spark, turns, forks=None, ids_at_a_time=512, **options):
     given = frame(spark, TURNS, turns).repartition(3)
-    return bag(prefix_trie(given, forks and frame(spark, FORKS, forks), **options))
+    found = prefix_trie(given, forks and frame(spark, FORKS, forks), **options)
+    return bag(with_end_digests(found, ids_at_a_time))
 
 
 def test_fingerprints_form_a_monoid_that_tells_orders_apart(spark):
@@ -97,6 +102,23 @@ def test_random_forks_equal_their_conversations_written_out(spark):
     assert trie(spark, turns, forks) == trie_by_hand(turns, forks)
 
 
+def test_every_conversation_can_be_read_back_from_its_end_to_the_root(spark):
+    turns, forks = random_chats(seed=2)
+    found = prefix_trie(frame(spark, TURNS, turns), frame(spark, FORKS, forks))
+    steps = found.nodes.join(found.last_turns, NODE).collect()
+    by_node = {(row.conv_id, row.depth): row for row in steps}
+
+    def path(conv_id, depth):
+        if depth == 0:
+            return []
+        step = by_node[conv_id, depth]
+        return [*path(step.parent_conv_id, depth - 1), (step.role, step.text)]
+
+    read_back = [(row.member_id, path(row.conv_id, row.depth)) for row in found.endings.collect()]
+    assert sorted(read_back) == sorted(written_out(turns, forks).items())
+    assert len(steps) == len(by_node)
+
+
 def test_a_huge_conversation_and_a_flood_of_copies_are_split(spark, as_if_large):
     turns, forks = random_chats(seed=1, conversations=20)
     turns += [(0, 10 + n // 2, "user", f"more {n % 7}") for n in range(150)]
@@ -125,7 +147,7 @@ def test_odd_texts_rows_forks_and_columns(spark):
     forks = [(3, 1, None), (4, 1, -2), (7, None, 1), (2, 1, 3), (2, 5, 1), (8, 1, 2), (None, 1, 1)]
     clashing = {name: F.lit("clash") for name in ("depth", "position", "reference", "length")}
     given = frame(spark, TURNS, turns), frame(spark, FORKS, forks)
-    found = prefix_trie(*(rows.withColumns(clashing) for rows in given))
+    found = with_end_digests(prefix_trie(*(rows.withColumns(clashing) for rows in given)))
     assert bag(found) == trie_by_hand(turns, [(7, None, 1), (2, 1, 3)])
 
 
@@ -135,5 +157,5 @@ def test_no_conversations_have_no_root(spark):
 
 def test_the_sample_conversations_match_the_sql(spark, sample_dir):
     columns, expected = corpus_sql(sample_dir, sql.PREFIX_TRIE)
-    found = prefix_trie(queries.read_table(spark, sample_dir, "conversations"))
+    found = with_end_digests(prefix_trie(queries.read_table(spark, sample_dir, "conversations")))
     assert found.columns == columns and bag(found) == bag(expected)
