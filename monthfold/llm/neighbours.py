@@ -220,40 +220,51 @@ def _ranked(askers: DataFrame, probes: DataFrame, found: DataFrame, k: int) -> D
 
 def _best(probes: pa.Table, rows: pa.Table, wanted: int, window: int | None = None) -> pa.Table:
     """Each probe's best rows; with a `window`, among those that lie within it."""
+    if window is not None:
+        probes, rows = probes.sort_by("place"), rows.sort_by("place")
     by_length = {matrix.shape[1]: (at, matrix) for at, matrix in matrices(rows["embedding"])}
     found = [_NO_PAIRS]
     for asking, queries in matrices(probes["embedding"]):
         if queries.shape[1] not in by_length:
             continue
         at, matrix = by_length[queries.shape[1]]
-        ids, step = numpy_of(rows["id"])[at], max(1, _SCORES_AT_A_TIME // len(at))
-        for start in range(0, len(asking), step):
-            part = asking[start : start + step]
-            allowed = np.ones((len(part), len(at)), bool)
-            if window is not None:
-                ahead = numpy_of(rows["place"])[at] - numpy_of(probes["place"])[part, None]
-                allowed = (-window < ahead) & (ahead <= window)
-            a, b, scores = _top_pairs(queries[start : start + step], matrix, ids, allowed, wanted)
-            columns = [numpy_of(probes["id"])[part[a]], ids[b], scores]
-            found.append(pa.table(columns, schema=_NO_PAIRS.schema))
+        if window is None:
+            spans = np.tile([0, len(at)], (len(asking), 1))
+        else:
+            edges = numpy_of(probes["place"])[asking, None] + [-window, window]
+            spans = np.searchsorted(numpy_of(rows["place"])[at], edges, "right")
+        askers, ids = numpy_of(probes["id"])[asking], numpy_of(rows["id"])[at]
+        for a, b, scores in _top_pairs(queries, matrix, ids, spans, wanted):
+            found.append(pa.table([askers[a], ids[b], scores], schema=_NO_PAIRS.schema))
     return pa.concat_tables(found).combine_chunks()
 
 
 def _top_pairs(
-    queries: np.ndarray, matrix: np.ndarray, ids: np.ndarray, allowed: np.ndarray, wanted: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of the query and the row in each of the best allowed pairs, and its score.
+    queries: np.ndarray, matrix: np.ndarray, ids: np.ndarray, spans: np.ndarray, wanted: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The numbers of the query and the row in each of the best pairs, and its score.
+
+    A query meets the rows from the start of its span to just before the end. The spans ascend, so
+    consecutive queries share most of their rows, and rows that none of them meets are not scored.
 
     A matrix product rounds differently from tile to tile, which would break ties at random. So it
     only draws up a shortlist, and the scores are then summed in the order of the components.
     """
-    rough = np.where(allowed, queries @ matrix.T, -np.inf)
-    last = max(0, len(matrix) - wanted)
     magnitude = np.abs(queries) @ np.abs(matrix).max(axis=0)
     rounding = 4 * matrix.shape[1] * np.finfo(float).eps * magnitude
-    a, b = np.nonzero(allowed & (rough >= (np.partition(rough, last)[:, last] - rounding)[:, None]))
-    scores = np.zeros(len(a))
-    for of_query, of_row in zip(queries.T.copy(), matrix.T.copy()):
-        scores += of_query[a] * of_row[b]
-    best = np.lexsort((ids[b], -scores, a))[places_in_runs(np.bincount(a)) < wanted]
-    return a[best], b[best], scores[best]
+    components = [*zip(queries.T.copy(), matrix.T.copy())]
+    meeting = np.flatnonzero(spans[:, 0] < spans[:, 1])
+    step = max(1, _SCORES_AT_A_TIME // len(matrix))
+    for part in (meeting[first : first + step] for first in range(0, len(meeting), step)):
+        low, high = spans[part].min(), spans[part].max()
+        rough = queries[part] @ matrix[low:high].T
+        for of_query, (start, end) in zip(rough, (spans[part] - low).tolist()):
+            of_query[:start] = of_query[end:] = -np.inf
+        last = max(0, high - low - wanted)
+        lowest = np.fmax(np.partition(rough, last)[:, last] - rounding[part], np.finfo(float).min)
+        in_part, in_span = np.divmod(np.flatnonzero(rough >= lowest[:, None]), high - low)
+        a, b, scores = part[in_part], low + in_span, np.zeros(len(in_part))
+        for of_queries, of_rows in components:
+            scores += of_queries[a] * of_rows[b]
+        best = np.lexsort((ids[b], -scores, a))[places_in_runs(np.bincount(in_part)) < wanted]
+        yield a[best], b[best], scores[best]
