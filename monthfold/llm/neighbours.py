@@ -86,6 +86,30 @@ def search_neighbours(
     return Search(_ranked(askers, probes, found, k), window)
 
 
+def measure_recall(
+    vectors: DataFrame,
+    queries: DataFrame,
+    neighbours: DataFrame,
+    k: int = 20,
+    *,
+    sample_rows: int = 256,
+    seed: int = 1,
+) -> float:
+    """The share of their `k` true neighbours that a search gave `sample_rows` of its queries.
+
+    The sample is answered by brute force, in one scan. With another `seed` than the search's it is
+    drawn independently of the one that set the window. The same rows take part as in the search;
+    if no query has a neighbour, the recall is 1.
+    """
+    ship_package(vectors.sparkSession)
+    best = _best_of_all(_usable(vectors), _sample(_usable(queries), sample_rows, seed), k + 1)
+    others = _merged(best.where(F.col("id") != F.col("probe")), k)
+    truth = settle(others.select("probe", "id").toDF("query_id", "vec_id"))
+    # The sample bounds the true pairs.
+    found = neighbours.join(F.broadcast(truth), truth.columns, "left_semi")
+    return found.count() / pairs if (pairs := truth.count()) else 1.0
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     given = vectors.select(F.col("vec_id").cast("bigint").alias("id"), "embedding")
     # In Spark's order NaN lies above infinity.
