@@ -119,7 +119,7 @@ def test_several_bills_and_repeated_runs_give_one_row_per_guest(source, store):
         assert bag(merged) == bag([(1, "A B C", 1, 606480, 910), (2, "D  F", 2, 277200, 416)])
 
 
-def test_a_merge_checks_its_own_buckets_for_repeats_and_reads_no_others(spark, store):
+def test_a_merge_searches_its_own_buckets_for_repeats_and_reads_no_others(spark, store):
     def earned(*guests):
         schema = "id_huesped bigint, name string, total decimal(28,2), points bigint"
         return frame(spark, schema, [(guest, "A", 1000, len(guests)) for guest in guests])
