@@ -13,12 +13,15 @@ from monthfold.settings import (
     HOT_KEY_ROWS,
     SCATTERED_WRITE_TASKS,
     SHUFFLE_PARTITIONS,
+    TASK_BYTES,
 )
 
 # How often a key that is just hot is expected to appear in the sample.
 _SIGHTINGS = 50
 # Pieces of a key land on partitions by hash; this many for each partition fill them evenly.
 _PIECES_PER_PARTITION = 4
+# What Spark gives as the size of a source that reports none, such as a database.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,6 +34,21 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
+def tasks_needed(rows: DataFrame) -> int | None:
+    """How many tasks the files behind `rows` call for; None if Spark would use as many anyway.
+
+    Adaptive execution sizes tasks by their compressed input, down to one for each core. Rows in a
+    hash table or a sort take many times that room, the more so once joins have widened them.
+    """
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    # The estimate for the whole plan would multiply the sizes of joined tables.
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = (int(s.stats().sizeInBytes()) for s in sources if s.nodeName() == "LogicalRelation")
+    tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / TASK_BYTES.of(spark))
+    assured = min(spark.sparkContext.defaultParallelism, SHUFFLE_PARTITIONS.of(spark))
+    return tasks if tasks > assured else None
+
+
 def pieces_per_key(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """Into how many pieces a row's key should be cut: 1 unless it is hot. None if no key is hot.
 
@@ -94,13 +112,29 @@ def join_skewed(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def gathered(rows: DataFrame, period: Column | str) -> DataFrame:
+def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row once, in tasks whose size does not grow with the table.
+
+    The rows are dealt out by `key`, which few different rows should share. The copies of a hot key
+    are thinned out first, so that they do not all meet in one task.
+    """
+    tasks = tasks_needed(rows)
+    if tasks is None:
+        return rows.distinct()
+    if (pieces := pieces_per_key(rows, key)) is not None:
+        rows = rows.where(pieces == 1).union(rows.where(pieces > 1).distinct())
+    return rows.repartition(tasks, *key).distinct()
+
+
+def gathered(rows: DataFrame, period: Column | str, is_large: bool = False) -> DataFrame:
     """Prepare rows of many periods, or buckets, for a write that is partitioned by them.
 
-    Every task would write a small file for every period. On a large cluster it is worth a shuffle
-    to avoid that; adaptive execution splits each period into as many tasks as its size needs.
+    Every task would sort all its rows by period and write a small file for each. With very many
+    tasks it is worth a shuffle to avoid that, as it is for a table that `is_large` for the tasks it
+    lies in. Adaptive execution splits each period into as many tasks as its size needs.
     """
     spark = rows.sparkSession
-    many_tasks = SHUFFLE_PARTITIONS.of(spark) > SCATTERED_WRITE_TASKS.of(spark)
+    tasks = max(SHUFFLE_PARTITIONS.of(spark), tasks_needed(rows) or 0)
+    many_tasks = tasks > SCATTERED_WRITE_TASKS.of(spark)
     adaptive = spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return rows.hint("rebalance", period) if many_tasks and adaptive else rows
+    return rows.hint("rebalance", period) if (many_tasks or is_large) and adaptive else rows

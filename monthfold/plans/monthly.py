@@ -17,7 +17,7 @@ from monthfold.functions.periods import MONTH
 from monthfold.operators.error_log import failed_lookups
 from monthfold.operators.lookups import failed
 from monthfold.operators.ordered import number_rows, running, total
-from monthfold.operators.skew import gathered
+from monthfold.operators.skew import gathered, tasks_needed
 from monthfold.sources.scratch import scratch_scope
 from monthfold.sources.store import Release, Snapshot, Store
 
@@ -57,6 +57,8 @@ class MonthlyJob:
     errors_in_order: bool = False
     annotate_errors: Callable[[DataFrame], DataFrame] = lambda errors: errors
     strict_lookup: str | None = None
+    # Whether the detail rows come in tasks of bounded size, and so can be written where they lie.
+    sizes_its_tasks: bool = False
 
     def errors(self, detail: DataFrame) -> DataFrame:
         """One entry per detail row and lookup that fell back to its default."""
@@ -115,8 +117,9 @@ class MonthlyJob:
         return withheld
 
     def _store_months(self, store: Store, detail: DataFrame, months: Sequence[date]) -> list[date]:
+        is_large = not self.sizes_its_tasks and tasks_needed(detail) is not None
         with scratch_scope(), store.release() as release:
-            staged = release.stage(DETAIL, gathered(detail, MONTH), by=MONTH)
+            staged = release.stage(DETAIL, gathered(detail, MONTH, is_large), by=MONTH)
             blocked = self._blocked(release.read(staged))
             good = [month for month in months if month not in blocked]
             written = release.read(staged.only(good))

@@ -122,7 +122,9 @@ def seller_totals(detail: DataFrame, per: Sequence[str] = (MONTH,)) -> DataFrame
     )
 
 
-JOB = MonthlyJob(TOTALS, seller_totals, error_columns=["id_orden"], routines=ROUTINES)
+JOB = MonthlyJob(
+    TOTALS, seller_totals, error_columns=["id_orden"], routines=ROUTINES, sizes_its_tasks=True
+)
 
 
 def run(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.periods import MONTH, in_months, month_of
 from monthfold.operators.ordered import number_rows
+from monthfold.operators.skew import distinct_rows
 from monthfold.plans.monthly import months_in
 from monthfold.sources.extracts import Extracts
 
@@ -34,7 +35,7 @@ def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
     Only these and `id_orden` go through the shuffle.
     """
     dated = orders.withColumn(MONTH, month_of(F.col("fec_orden")))
-    return dated.select("id_orden", *columns).distinct()
+    return distinct_rows(dated.select("id_orden", *columns), ["id_orden"])
 
 
 def number_orders(orders: DataFrame, start: int = 100, step: int = 10) -> DataFrame:

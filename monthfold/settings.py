@@ -37,7 +37,10 @@ SEARCHED_BANDS = Setting("spark.monthfold.searchedBands", 20_000)
 # A price list of up to this many codes becomes a map constant; a longer one is joined.
 INLINE_CODES = Setting("spark.monthfold.inlineCodes", 256)
 
-# With more shuffle partitions than this, rows are gathered by period before they are written.
+# With more tasks than this, rows are gathered by period before they are written.
 SCATTERED_WRITE_TASKS = Setting("spark.monthfold.scatteredWriteTasks", 1000)
 
+# Work that holds its rows in memory gets a task for about this much of the files that it reads.
+TASK_BYTES = Setting("spark.monthfold.taskBytes", 8 * 1024 * 1024)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -2,8 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthfold.operators.keyed import narrowed, unseen
-from monthfold.operators.skew import is_small, join_skewed, pieces_per_key
-from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from monthfold.operators.skew import (
+    distinct_rows,
+    is_small,
+    join_skewed,
+    pieces_per_key,
+    tasks_needed,
+)
+from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_BYTES
 from tests.support import bag, physical_plan
 
 
@@ -64,3 +70,19 @@ def test_a_small_batch_cuts_a_large_table_down_before_any_shuffle(spark, configu
     assert "hashpartitioning" not in physical_plan(narrowed(stored, batch, ["id"]))
     assert narrowed(stored, batch, ["id"]).count() == 2
     assert bag(unseen(batch, stored, ["id"])) == bag([(100_000,), (100_001,)])
+
+
+def test_the_number_of_tasks_follows_the_files_read(spark, facts, store, configure):
+    stored = store.replace("facts", facts)
+    assert tasks_needed(stored) is None
+    configure({TASK_BYTES.key: 1})
+    assert tasks_needed(stored.join(stored, "key")) == 2 * tasks_needed(stored)
+    assert tasks_needed(spark.createDataFrame([(1,)], "id int")) is None
+
+
+def test_copies_are_removed_in_as_many_tasks_as_the_files_need(facts, store, configure, any_size):
+    stored = store.replace("facts", facts.selectExpr("key", "id % 2 AS variant"))
+    configure({TASK_BYTES.key: 500})
+    once = distinct_rows(stored, ["key"])
+    assert once.rdd.getNumPartitions() == tasks_needed(stored)
+    assert bag(once) == bag(stored.distinct())

@@ -1,16 +1,19 @@
 """Monthly runs and backfills that share one store."""
 
+from datetime import date
 from functools import partial
 
 import pytest
 
-from monthfold import Extracts
+from monthfold import Extracts, Store
 from monthfold.functions.periods import PeriodStyle
 from monthfold.plans.hotel import billing
 from monthfold.plans.payroll import pay
 from monthfold.plans.sales import commissions
-from tests.support import bag
+from monthfold.settings import TASK_BYTES
+from tests.support import bag, contents, files_of, largest_share
 
+MONTHS = [date(2023, month, 1) for month in (5, 6, 7)]
 JOBS = {
     "sales": (commissions, {}, PeriodStyle.COMPACT),
     "hotel": (billing, {"exchange_rate": 840}, PeriodStyle.SLASHED),
@@ -36,3 +39,29 @@ def test_a_backfill_restores_what_a_monthly_run_replaced(spark, sample_dir, stor
 
     assert backfill() == [] and outputs() == history
     assert backfill(months=[june], rerun=True) == [] and outputs() == history
+
+
+def test_a_large_sales_history_is_written_in_small_tasks(spark, sample_dir, store, configure):
+    source = Extracts(spark, sample_dir)
+    expected = bag(commissions.price_months(source, MONTHS))
+    configure({TASK_BYTES.key: 100_000, "spark.sql.shuffle.partitions": 2})
+
+    commissions.backfill(source, store, MONTHS)
+
+    assert largest_share(files_of(store, "detail")) < 0.25
+    assert bag(store.read("detail")) == expected
+
+
+@pytest.mark.parametrize("name", ["hotel", "payroll"])
+def test_a_large_history_is_dealt_out_by_month(spark, sample_dir, configure, tmp_path, name):
+    (job, options, _), source = JOBS[name], Extracts(spark, sample_dir)
+    small, large = (Store(spark, tmp_path / size) for size in ("small", "large"))
+    job.backfill(source, small, months=MONTHS, **options)
+    configure({TASK_BYTES.key: 5000 if name == "hotel" else 60_000})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+    job.backfill(source, large, months=MONTHS, **options)
+
+    files = files_of(large, "detail")
+    assert len(files) == len(MONTHS) and largest_share(files) < 1
+    assert contents(large, "detail") == contents(small, "detail")

@@ -104,6 +104,14 @@ def rows_in(files):
     return [row for path in files for row in pq.ParquetFile(path).read().to_pylist()]
 
 
+def largest_share(files):
+    """The largest share of the rows in Spark's Parquet files that one task has written."""
+    by_task = Counter()
+    for path in files:
+        by_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    return max(by_task.values()) / by_task.total()
+
+
 def other_buckets(store, table, key):
     """The files of a bucketed table, but for those in the bucket of one key."""
     snapshot = store.snapshot()
