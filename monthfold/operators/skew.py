@@ -81,6 +81,7 @@ def join_skewed(
     *,
     keys_like: DataFrame | None = None,
     no_larger_than: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `facts`, of which one key may hold any share, to a table with few rows per key.
 
@@ -89,7 +90,7 @@ def join_skewed(
 
     `keys_like` is a cheaper table in which to look for the hot keys, such as the facts before
     their copies were removed. `no_larger_than` is a table known to bound the size of `entities`,
-    for when Spark cannot tell.
+    for when Spark cannot tell. `tasks` is the least number of tasks for a shuffled join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the entity rows of hot keys")
@@ -98,7 +99,7 @@ def join_skewed(
 
     pieces = pieces_per_key(facts if keys_like is None else keys_like, on)
     if pieces is None:
-        return facts.join(entities, [*on], how)
+        return _shuffle_join(facts, entities, on, how, tasks)
 
     # Equal keys of different types would not hash alike.
     key_types = facts.select(*on).union(entities.select(*on)).schema
@@ -109,7 +110,7 @@ def join_skewed(
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     dealt = facts.withColumns(alike).withColumn("_salt", salt)
     copied = entities.withColumns(alike).withColumn("_salt", every_salt)
-    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+    return _shuffle_join(dealt, copied, [*on, "_salt"], how, tasks).drop("_salt")
 
 
 def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -138,3 +139,11 @@ def gathered(rows: DataFrame, period: Column | str, is_large: bool = False) -> D
     many_tasks = tasks > SCATTERED_WRITE_TASKS.of(spark)
     adaptive = spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
     return rows.hint("rebalance", period) if (many_tasks or is_large) and adaptive else rows
+
+
+def _shuffle_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, tasks: int | None
+) -> DataFrame:
+    if tasks is not None:
+        left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+    return left.join(right, [*on], how)

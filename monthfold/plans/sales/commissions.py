@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.money import apply_rate, net_total, or_zero, strict_sum, sum_or_zero
 from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year, month_of
 from monthfold.operators.lookups import band_lookup, key_lookup
-from monthfold.operators.skew import join_skewed
+from monthfold.operators.skew import join_skewed, tasks_needed
 from monthfold.operators.totals import add_to_totals
 from monthfold.plans.monthly import JobRun, MonthlyJob, published_by
 from monthfold.plans.sales.orders import distinct_orders, order_months, orders_dated
@@ -81,13 +81,14 @@ def price_orders(orders: DataFrame, source: Extracts, keys_like: DataFrame) -> D
     """The detail rows of dated, distinct orders.
 
     An order gives one row for each status row of its seller, so none if either is unknown. Busy
-    sellers are looked for in `keys_like`.
+    sellers are looked for in `keys_like`, whose size also sets the number of tasks.
     """
     staff = source.table("empleado").withColumnRenamed("nombre", "seller_name")
     sellers = staff.select("id_empleado", "run_empleado", "seller_name", "id_status", "id_tienda")
     statuses = source.codes("status")
     status_names = statuses.select("codigo", "nombre").toDF("id_status", "status_name")
-    sold = join_skewed(orders, sellers, ["id_empleado"], keys_like=keys_like)
+    tasks = tasks_needed(keys_like)
+    sold = join_skewed(orders, sellers, ["id_empleado"], keys_like=keys_like, tasks=tasks)
     return (
         join_skewed(sold, status_names, ["id_status"])
         .transform(with_allowance, source.bands("porcentaje_asignacion_orden"))

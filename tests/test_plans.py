@@ -16,8 +16,8 @@ from monthfold.plans.payroll.rules import WITH_SALES
 from monthfold.plans.sales.commissions import backfill, price_months
 from monthfold.plans.sql_functions import queries as functions
 from monthfold.plans.staff.history import feed_breaks
-from monthfold.settings import BROADCAST_BYTES, SCATTERED_WRITE_TASKS
-from tests.support import bag, contents, deliver, physical_plan, unreadable
+from monthfold.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SCATTERED_WRITE_TASKS, TASK_BYTES
+from tests.support import bag, contents, deliver, files_of, largest_share, physical_plan, unreadable
 
 JUNE = [date(2023, 6, 1)]
 
@@ -129,6 +129,20 @@ def test_with_many_tasks_a_backfill_writes_few_files(spark, source, configure, t
     assert files == {7: 2, 8: 16} and rows[7] == rows[8]
 
 
+@pytest.mark.parametrize("hot_key_rows", [50, 50_000])
+def test_shuffled_sellers_leave_a_backfill_its_small_tasks(source, store, configure, hot_key_rows):
+    expected = bag(price_months(source, JUNE))
+    configure({BROADCAST_BYTES.key: 8000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({TASK_BYTES.key: 20_000, HOT_KEY_ROWS.key: hot_key_rows})
+    configure({"spark.sql.shuffle.partitions": 2})
+    assert "SortMergeJoin [id_empleado" in physical_plan(price_months(source, JUNE))
+
+    backfill(source, store, JUNE)
+
+    assert largest_share(files_of(store, "detail")) < 0.4
+    assert bag(store.read("detail")) == expected
+
+
 def test_a_stand_in_for_an_unknown_extract_is_refused(spark, source):
     with pytest.raises(ValueError, match="orders"):
         source.using(orders=spark.range(1))
