@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.periods import MONTH, month_of
 from monthfold.operators.keyed import unseen
-from monthfold.operators.skew import gathered
+from monthfold.operators.skew import distinct_rows, gathered
 from monthfold.sources.store import Release, Store, Table
 
 ORDERS, UNDATED = "orders", "undated"
@@ -29,7 +29,8 @@ class OrderBook:
     def add(self, delivery: DataFrame) -> DataFrame:
         """Store the orders that are new, setting `undated` ones aside, and return the others."""
         dated = delivery.withColumn(MONTH, month_of(F.col("fec_orden")))
-        place, new = F.coalesce(F.col(MONTH).cast("string"), F.lit(UNDATED)), dated.distinct()
+        place = F.coalesce(F.col(MONTH).cast("string"), F.lit(UNDATED))
+        new = distinct_rows(dated, ["id_orden"])
         with self.store.release() as release:
             if release.table(ORDERS):
                 # The calendar bounds the places that a delivery mentions.

@@ -5,8 +5,9 @@ import pytest
 
 from monthfold import OrderBook, Store
 from monthfold.plans.sales import commissions, reports, stores
+from monthfold.settings import TASK_BYTES
 from tests.cases import AT_REST, ORDERS
-from tests.support import bag, contents, frame
+from tests.support import bag, contents, files_of, frame, largest_share
 
 JUNE, JULY = date(2023, 6, 1), date(2023, 7, 1)
 
@@ -144,3 +145,14 @@ def test_one_order_without_a_store_keeps_the_earlier_table(source, extracts, sto
     blocking = run.detail.where("status <> 'OK'")
     assert bag(blocking, "id_orden", "failed_lookup") == {(102, "STORE"): 1}
     assert contents(store) == before
+
+
+def test_a_large_delivery_is_stored_in_small_tasks(extracts, store, configure, any_size):
+    orders = [{"id_orden": n, "fec_orden": datetime(2023, 6 + n % 2, 9)} for n in range(2000)]
+    book, earlier = OrderBook(store), set()
+    configure({TASK_BYTES.key: 400})
+    for delivery in (orders[:1000] * 2, orders[500:]):
+        assert book.add(extracts(orden=delivery).table("orden")).count() == 1000
+        assert largest_share(files_of(store, "orders") - earlier) < 0.1
+        earlier = files_of(store, "orders")
+    assert bag(book.read(), "id_orden") == bag([(n,) for n in range(2000)])
