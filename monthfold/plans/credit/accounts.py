@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthfold.functions.money import AMOUNT, TOTAL, or_zero
-from monthfold.operators.keyed import narrowed
+from monthfold.operators.keyed import narrowed, without_keys
 from monthfold.operators.skew import join_skewed
 from monthfold.operators.statements import holds, update_where
 from monthfold.plans.credit.cap import CAP_FACTOR, CUSTOMERS, KEY, lowered, opening_table
@@ -69,8 +69,9 @@ def update_accounts(
 def apply_requests(release: Release, requests: DataFrame, enforce: bool = True) -> Decimal | None:
     """Apply requests as one statement, adding new customers, and return the cap, if any."""
     wanted = materialize(opening_table(requests).drop("times_capped"))
-    nearby = ACCOUNTS.near(release, wanted)
-    stored = narrowed(nearby, wanted, KEY).withColumnRenamed("credit_limit", _REPLACED)
+    nearby, is_bulk = ACCOUNTS.near(release, wanted), ACCOUNTS.is_bulk(release, wanted.count())
+    candidates = nearby.hint("merge") if is_bulk else narrowed(nearby, wanted, KEY)
+    stored = candidates.withColumnRenamed("credit_limit", _REPLACED)
     asked = wanted.join(stored, KEY, "left").select(*nearby.columns, _REPLACED)
     return _set_limits(release, materialize(asked), enforce)
 
@@ -103,9 +104,11 @@ def _standing_minima(release: Release, asked: DataFrame) -> DataFrame:
     vacated = [row.bucket for row in replaced.join(stored, stored.columns, "left_semi").collect()]
     if not vacated:
         return stored
-    others = join_skewed(
-        ACCOUNTS.read(release, vacated), asked.select(*KEY), KEY, "left_anti", keys_like=asked
-    )
+    searched = ACCOUNTS.read(release, vacated)
+    if ACCOUNTS.is_bulk(release, asked.count()):
+        others = without_keys(searched, asked.hint("merge"), KEY)
+    else:
+        others = join_skewed(searched, asked.select(*KEY), KEY, "left_anti", keys_like=asked)
     return _minima(release, others).union(stored.where(~F.col("bucket").isin(vacated)))
 
 

@@ -65,6 +65,15 @@ class BucketedTable:
         """The stored rows with the keys of a batch."""
         return matching(self.near(snapshot, batch), batch, [self.key])
 
+    def is_bulk(self, snapshot: Snapshot, size: int) -> bool:
+        """Whether a batch of so many rows is a fair share of the loaded table.
+
+        Such a batch grows with the table, so it should meet the table in a shuffle. A broadcast
+        would save little, and would take batch after batch through one machine.
+        """
+        layout = snapshot.marks[self._mark]
+        return size >= max(layout["buckets"] * _BULK, layout["loaded"] / _BULK)
+
     def load(self, release: Release, rows: DataFrame, sized_like: DataFrame | None = None) -> None:
         """Make `rows` the whole table. `sized_like` is no smaller, and cheaper to count."""
         size = (rows if sized_like is None else sized_like).count()
@@ -86,9 +95,8 @@ class BucketedTable:
         layout, size, bucket = release.marks[self._mark], rows.count(), self.bucket(release)
         written = layout["written since"] + size
         outgrown = written > layout["buckets"] * BUCKET_ROWS.of(rows.sparkSession)
-        # Such a batch touches every bucket, and is cheaper to merge in now than at every read.
-        is_bulk = size >= max(layout["buckets"] * _BULK, layout["loaded"] / _BULK)
-        if outgrown or is_bulk:
+        # A bulk batch touches every bucket, and is cheaper to merge in now than at every read.
+        if outgrown or self.is_bulk(release, size):
             self._rewrite_with(release, rows)
         else:
             release.marks[self._mark] = layout | {"written since": written}
@@ -96,7 +104,7 @@ class BucketedTable:
 
     def _rewrite_with(self, release: Release, rows: DataFrame) -> None:
         stored = release.read(self.name) if release.table(self.name) else rows.limit(0)
-        merged = without_keys(stored, rows, [self.key]).unionByName(rows)
+        merged = without_keys(stored, rows.hint("merge"), [self.key]).unionByName(rows)
         self.load(release, merged, sized_like=stored.unionByName(rows))
 
     @property

@@ -1,11 +1,21 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from monthfold.plans.credit import accounts, cap
 from monthfold.settings import BUCKET_ROWS
 from tests.cases import REQUEST, random_requests, replay_by_hand
-from tests.support import bag, contents, files_of, frame, other_buckets, records, unreadable
+from tests.support import (
+    bag,
+    contents,
+    files_of,
+    frame,
+    other_buckets,
+    physical_plan,
+    records,
+    unreadable,
+)
 
 
 def after_statement(spark, opening, changes):
@@ -135,3 +145,22 @@ def test_a_smallest_limit_that_several_share_stands_until_the_last_goes(spark, s
     assert accounts.update_accounts(store, ~last, raised) == 50
     assert accounts.update_accounts(store, last, raised) == 250
     assert limits_in(store) == dict.fromkeys(range(39), 50) | {39: 250}
+
+
+def test_a_bulk_statement_broadcasts_no_customers(spark, store, monkeypatch):
+    customers = spark.range(1000).selectExpr("id AS customer_id", "id + 1 AS credit_limit")
+    accounts.open_accounts(store, customers)
+    raised = [*range(200), 1000]
+    requests = frame(spark, "credito_cambio", records(REQUEST, *((n, 1, n, 9000) for n in raised)))
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    with store.release() as release:
+        assert accounts.apply_requests(release, requests) == 1005
+
+    assert plans and not any("BroadcastHashJoin [customer_id" in plan for plan in plans)
+    assert limits_in(store) == {n: n + 1 for n in range(1000)} | dict.fromkeys(raised, 1005)
