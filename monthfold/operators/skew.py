backfill_error_log: stop rescanning the orders and the detail

Symptom: The nine runs scanned the orders 16 times for six computations, and each backfill scanned its detail two to four times to number the errors in it.
Evidence: Over 3.2 million order rows the query read 83,243,915 rows: 12.9 million to list the same months four times, 19.4 million to look for hot order ids six times, and 8.5 million to look for hot months of errors.
Fix: The months and the hot order ids are found once and handed to the runs (months=, hot=). A backfill picks its errors out of the detail once, into scratch space, and numbers them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2328 -> 2529 s, shuffle 8.20 -> 8.19 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 5.68 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 9528 -> 9868 s, shuffle 64.75 -> 64.74 GB, spill 0.00 -> 0.00 GB, read 56.51 -> 36.55 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2196 -> 2179 s, shuffle 7.83 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 5.51 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ _PIECES_PER_PARTITION = 4
 _UNKNOWN_BYTES = 2**63 - 1
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """What a search of a table found: the `pieces` of each key, or None if no key is hot.
+
+    It holds for any selection of the table's rows too, so one search can serve many jobs.
+    """
+
+    pieces: Column | None = None
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which starts from the files' sizes."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -113,16 +124,22 @@ def join_skewed(
     return _shuffle_join(dealt, copied, [*on, "_salt"], how, tasks).drop("_salt")
 
 
-def distinct_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def hot_copies(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The keys whose copies `distinct_rows` has to thin out. A small table is not searched."""
+    return HotKeys(pieces_per_key(rows, key) if tasks_needed(rows) else None)
+
+
+def distinct_rows(rows: DataFrame, key: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Each row once, in tasks whose size does not grow with the table.
 
     The rows are dealt out by `key`, which few different rows should share. The copies of a hot key
-    are thinned out first, so that they do not all meet in one task.
+    are thinned out first, so that they do not all meet in one task. Finding those keys takes a
+    scan, unless they are given as `hot`.
     """
     tasks = tasks_needed(rows)
     if tasks is None:
         return rows.distinct()
-    if (pieces := pieces_per_key(rows, key)) is not None:
+    if (pieces := (hot or hot_copies(rows, key)).pieces) is not None:
         rows = rows.where(pieces == 1).union(rows.where(pieces > 1).distinct())
     return rows.repartition(tasks, *key).distinct()
 

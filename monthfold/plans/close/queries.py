@@ -12,6 +12,7 @@ from monthfold.plans.hotel import billing
 from monthfold.plans.monthly import ERRORS
 from monthfold.plans.payroll import pay
 from monthfold.plans.sales import commissions
+from monthfold.plans.sales.orders import hot_orders, order_months
 from monthfold.sources.extracts import Extracts
 from monthfold.sources.scratch import scratch_folder
 from monthfold.sources.store import trial_store
@@ -38,18 +39,21 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered errors of the whole sales, hotel and payroll history, in one form.
 
-    Each job's store takes a backfill, then a monthly run, and then the backfill again.
+    Each job's store takes a backfill, then a monthly run, and then the backfill again. All nine
+    runs read the same extracts, so their months and hot orders are looked for only once.
     """
     source, logs = Extracts(spark, data_dir), {}
-    for name, job, rates, period, subject in (
-        ("sales", commissions, [], PARAMETERS.sales_period, "id_orden"),
-        ("hotel", billing, [PARAMETERS.exchange_rate], PARAMETERS.hotel_period, "id_huesped"),
-        ("payroll", pay, [], PARAMETERS.payroll_period, "run_empleado"),
+    sold, billed = order_months(source), billing.checkout_months(source)
+    hot, rate = {"hot": hot_orders(source)}, {"exchange_rate": PARAMETERS.exchange_rate}
+    for name, job, options, months, period, subject in (
+        ("sales", commissions, hot, sold, PARAMETERS.sales_period, "id_orden"),
+        ("hotel", billing, rate, billed, PARAMETERS.hotel_period, "id_huesped"),
+        ("payroll", pay, hot, sold, PARAMETERS.payroll_period, "run_empleado"),
     ):
         store = trial_store(spark, f"{name}-history")
-        job.backfill(source, store, *rates)
-        job.run(source, store, *rates, period)
-        job.backfill(source, store, *rates)
+        job.backfill(source, store, months=months, **options)
+        job.run(source, store, period=period, **options)
+        job.backfill(source, store, months=months, **options)
         about = F.col(subject).cast("string").alias("subject")
         logs[name] = store.read(ERRORS).select(MONTH, "error_id", about, "routine", "status")
     return stack("job", logs)

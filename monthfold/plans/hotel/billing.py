@@ -89,6 +89,12 @@ def report_missing_checkouts(source: Extracts) -> None:
         logger.warning("%d reservation(s) have no checkout; the billing audit lists them", missing)
 
 
+def checkout_months(source: Extracts) -> list[date]:
+    """The months in which any reservation ends, with a warning if some end in none."""
+    report_missing_checkouts(source)
+    return months_in(source.table("reserva"), month_of(checkout()))
+
+
 def room_prices(source: Extracts) -> DataFrame:
     """The `price` of a night with minibar per `room_code`. A code listed twice is charged twice.
 
@@ -213,9 +219,7 @@ def backfill(
     **options,
 ) -> list[date]:
     """Store every checkout month, or the given ones; see `MonthlyJob.backfill`."""
-    if months is None:
-        report_missing_checkouts(source)
-        months = months_in(source.table("reserva"), month_of(checkout()))
+    months = checkout_months(source) if months is None else months
     return JOB.backfill(
         store, lambda chosen: bill_guests(source, chosen, exchange_rate), months, **options
     )

@@ -18,7 +18,7 @@ from monthfold.operators.error_log import failed_lookups
 from monthfold.operators.lookups import failed
 from monthfold.operators.ordered import number_rows, running, total
 from monthfold.operators.skew import gathered, tasks_needed
-from monthfold.sources.scratch import scratch_scope
+from monthfold.sources.scratch import materialize, scratch_scope
 from monthfold.sources.store import Release, Snapshot, Store
 
 logger = logging.getLogger(__name__)
@@ -135,7 +135,8 @@ class MonthlyJob:
 
     def _errors_by_month(self, detail: DataFrame) -> DataFrame:
         """The error log with an `error_id` that counts from 1 in each month."""
-        errors = self.errors(detail)
+        # Numbering reads its rows up to four times, so they are picked out of the detail first.
+        errors = materialize(self.errors(detail))
         ordered = errors.withColumn("_order", self._error_order())
         numbered = running(ordered, [MONTH], ["_order"], error_id=total(F.lit(1)))
         return numbered.select("error_id", *errors.columns)

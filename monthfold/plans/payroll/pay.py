@@ -19,6 +19,7 @@ from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year
 from monthfold.functions.text import full_name, join_text
 from monthfold.operators.joins import attach_aggregates
 from monthfold.operators.lookups import band_lookup, key_lookup
+from monthfold.operators.skew import HotKeys
 from monthfold.plans.monthly import JobRun, MonthlyJob
 from monthfold.plans.payroll.ratings import RATINGS, rate_pay
 from monthfold.plans.payroll.rules import ALL_EMPLOYEES, PayRules
@@ -45,16 +46,18 @@ def roster(staff: DataFrame, months: Sequence[date], run_day: date | None = None
     return monthly.withColumn("run_day", F.lit(run_day) if run_day else F.add_months(MONTH, 1))
 
 
-def receipts(orders: DataFrame, *columns: str) -> DataFrame:
+def receipts(orders: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """One row per order with its month, seller, receipt total and any further columns."""
-    return distinct_orders(orders, MONTH, "id_empleado", "monto_total_boleta", *columns)
+    return distinct_orders(orders, MONTH, "id_empleado", "monto_total_boleta", *columns, hot=hot)
 
 
-def with_sales(rows: DataFrame, orders: DataFrame, sellers_only: bool = False) -> DataFrame:
+def with_sales(
+    rows: DataFrame, orders: DataFrame, sellers_only: bool = False, hot: HotKeys | None = None
+) -> DataFrame:
     """Add each employee's number of `orders` in the month and their `sales`, 0 if none."""
     return attach_aggregates(
         rows,
-        receipts(orders),
+        receipts(orders, hot=hot),
         ["id_empleado", MONTH],
         active_only=sellers_only,
         orders=F.count("*"),
@@ -131,14 +134,15 @@ def pay_staff(
     transport: int = TRANSPORT,
     meal: int = MEAL,
     run_day: date | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The pay detail of the given months."""
+    """The pay detail of the given months. For `hot`, see `hot_orders`."""
     workings = ["id_empleado", "id_tienda", "id_status", "sales", "years"]
     statuses = [f"{lookup}_status" for lookup in (*ROUTINES, "commission_rate")]
     return (
         roster(source.table("empleado"), months, run_day)
         .withColumn("name", full_name("nombre", "paterno", "materno"))
-        .transform(with_sales, orders_dated(source, months), rules.sellers_only)
+        .transform(with_sales, orders_dated(source, months), rules.sellers_only, hot)
         .transform(with_pay, source, rules, transport, meal)
         .withColumns(month_and_year(F.col(MONTH)))
         .select(*PAY_COLUMNS, MONTH, *workings, *statuses)
@@ -168,10 +172,13 @@ def run(
     rules: PayRules = ALL_EMPLOYEES,
     *,
     marks: Mapping[str, object] | None = None,
+    hot: HotKeys | None = None,
 ) -> JobRun:
     """Pay the month `period`, given as MMYYYY, replacing the outputs of the last run."""
     month = PeriodStyle.COMPACT.parse(period)
-    detail = pay_staff(source, [month], rules, transport=transport, meal=meal, run_day=run_day)
+    detail = pay_staff(
+        source, [month], rules, transport=transport, meal=meal, run_day=run_day, hot=hot
+    )
     return job(rules).refresh(store, detail, month, marks)
 
 
@@ -182,10 +189,12 @@ def backfill(
     transport: int = TRANSPORT,
     meal: int = MEAL,
     rules: PayRules = ALL_EMPLOYEES,
+    *,
+    hot: HotKeys | None = None,
     **options,
 ) -> list[date]:
     """Store every month of the sales history, or the given ones; see `MonthlyJob.backfill`."""
-    compute = partial(pay_staff, source, rules=rules, transport=transport, meal=meal)
+    compute = partial(pay_staff, source, rules=rules, transport=transport, meal=meal, hot=hot)
     months = order_months(source) if months is None else months
     return job(rules).backfill(store, compute, months, **options)
 

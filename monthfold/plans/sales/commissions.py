@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.money import apply_rate, net_total, or_zero, strict_sum, sum_or_zero
 from monthfold.functions.periods import MONTH, PeriodStyle, month_and_year, month_of
 from monthfold.operators.lookups import band_lookup, key_lookup
-from monthfold.operators.skew import join_skewed, tasks_needed
+from monthfold.operators.skew import HotKeys, join_skewed, tasks_needed
 from monthfold.operators.totals import add_to_totals
 from monthfold.plans.monthly import JobRun, MonthlyJob, published_by
 from monthfold.plans.sales.orders import distinct_orders, order_months, orders_dated
@@ -105,10 +105,10 @@ def price_orders(orders: DataFrame, source: Extracts, keys_like: DataFrame) -> D
     )
 
 
-def price_months(source: Extracts, months: Sequence[date]) -> DataFrame:
-    """The detail rows of all orders dated in the given months."""
+def price_months(source: Extracts, months: Sequence[date], hot: HotKeys | None = None) -> DataFrame:
+    """The detail rows of all orders dated in the given months. For `hot`, see `hot_orders`."""
     orders = orders_dated(source, months)
-    return price_orders(distinct_orders(orders, *ORDER_COLUMNS), source, keys_like=orders)
+    return price_orders(distinct_orders(orders, *ORDER_COLUMNS, hot=hot), source, keys_like=orders)
 
 
 def seller_totals(detail: DataFrame, per: Sequence[str] = (MONTH,)) -> DataFrame:
@@ -129,19 +129,29 @@ JOB = MonthlyJob(
 
 
 def run(
-    source: Extracts, store: Store, period: str, *, marks: Mapping[str, object] | None = None
+    source: Extracts,
+    store: Store,
+    period: str,
+    *,
+    marks: Mapping[str, object] | None = None,
+    hot: HotKeys | None = None,
 ) -> JobRun:
     """Close the month `period`, given as MMYYYY, replacing the outputs of the last run."""
     month = PeriodStyle.COMPACT.parse(period)
-    return JOB.refresh(store, price_months(source, [month]), month, marks)
+    return JOB.refresh(store, price_months(source, [month], hot), month, marks)
 
 
 def backfill(
-    source: Extracts, store: Store, months: Sequence[date] | None = None, **options
+    source: Extracts,
+    store: Store,
+    months: Sequence[date] | None = None,
+    *,
+    hot: HotKeys | None = None,
+    **options,
 ) -> list[date]:
     """Store every month of the order history, or the given ones; see `MonthlyJob.backfill`."""
     months = order_months(source) if months is None else months
-    return JOB.backfill(store, lambda chosen: price_months(source, chosen), months, **options)
+    return JOB.backfill(store, lambda chosen: price_months(source, chosen, hot), months, **options)
 
 
 def restate(source: Extracts, book: OrderBook, store: Store) -> list[date]:

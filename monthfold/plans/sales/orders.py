@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthfold.functions.periods import MONTH, in_months, month_of
 from monthfold.operators.ordered import number_rows
-from monthfold.operators.skew import distinct_rows
+from monthfold.operators.skew import HotKeys, distinct_rows, hot_copies
 from monthfold.plans.monthly import months_in
 from monthfold.sources.extracts import Extracts
 
@@ -29,13 +29,18 @@ def order_months(source: Extracts) -> list[date]:
     return months_in(source.table("orden"), month_of(F.col("fec_orden")))
 
 
-def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+def hot_orders(source: Extracts) -> HotKeys:
+    """The orders that come in very many copies. A job that is given them does not search again."""
+    return hot_copies(source.table("orden"), ["id_orden"])
+
+
+def distinct_orders(orders: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
     """One row per order with the given columns, which may include its `month_start`.
 
     Only these and `id_orden` go through the shuffle.
     """
     dated = orders.withColumn(MONTH, month_of(F.col("fec_orden")))
-    return distinct_rows(dated.select("id_orden", *columns), ["id_orden"])
+    return distinct_rows(dated.select("id_orden", *columns), ["id_orden"], hot)
 
 
 def number_orders(orders: DataFrame, start: int = 100, step: int = 10) -> DataFrame:

@@ -1,16 +1,22 @@
 """Monthly runs and backfills that share one store."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from monthfold import Extracts, Store
 from monthfold.functions.periods import PeriodStyle
+from monthfold.operators import skew
+from monthfold.plans.close.queries import backfill_error_log
 from monthfold.plans.hotel import billing
 from monthfold.plans.payroll import pay
-from monthfold.plans.sales import commissions
-from monthfold.settings import TASK_BYTES
+from monthfold.plans.sales import commissions, orders
+from monthfold.settings import HOT_KEY_ROWS, TASK_BYTES
+from tests.cases import AT_REST, ORDERS
 from tests.support import bag, contents, files_of, largest_share
 
 MONTHS = [date(2023, month, 1) for month in (5, 6, 7)]
@@ -65,3 +71,50 @@ def test_a_large_history_is_dealt_out_by_month(spark, sample_dir, configure, tmp
     files = files_of(large, "detail")
     assert len(files) == len(MONTHS) and largest_share(files) < 1
     assert contents(large, "detail") == contents(small, "detail")
+
+
+def test_a_backfill_picks_each_error_out_of_the_detail_once(spark, extracts, store, any_size):
+    unbanded = [ORDERS[0] | {"id_orden": n, "subtotal": -1} for n in (None, 5, 4, 3, 2, 1)]
+    moved = unbanded[1] | {"fec_orden": datetime(2023, 7, 1)}
+    source = extracts(orden=[*unbanded, moved], **AT_REST)
+    picked = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda routine: picked.add(1) or True, "boolean").asNondeterministic()
+    job = replace(commissions.JOB, annotate_errors=lambda errors: errors.where(tally("routine")))
+
+    job.backfill(store, partial(commissions.price_months, source), MONTHS)
+
+    june = [(MONTHS[1], *entry) for entry in enumerate([None, 1, 2, 3, 4, 5], start=1)]
+    logged = bag(store.read("errors"), "month_start", "error_id", "id_orden")
+    assert logged == bag([*june, (MONTHS[2], 1, 5)])
+    assert picked.value == 7
+
+
+def test_the_error_history_looks_for_months_and_hot_orders_once(
+    spark, extracts, configure, monkeypatch
+):
+    source = extracts(orden=ORDERS, **AT_REST)
+    configure({TASK_BYTES.key: 200})
+    searches = [(orders, "months_in"), (billing, "months_in"), (skew, "pieces_per_key")]
+    for module, name in searches:
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+
+    log = backfill_error_log(spark, source.folder)
+
+    assert bag(log.where("job = 'sales'"), "error_id", "subject") == bag([(1, "101"), (2, "102")])
+    assert [getattr(module, name).call_count for module, name in searches] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("compute", [commissions.price_months, pay.pay_staff])
+def test_one_search_for_hot_orders_serves_any_months(extracts, configure, compute):
+    changes = [{"id_orden": None}, {"subtotal": None}, {"glosa": ""}, {"id_empleado": None}]
+    odd = [ORDERS[0] | change for change in [*changes, {"fec_orden": None}]]
+    source = extracts(orden=[*ORDERS, *odd * 20], **AT_REST)
+    choices = [MONTHS, MONTHS[2:], []]
+    expected = [bag(compute(source, months)) for months in choices]
+    configure({TASK_BYTES.key: 200, HOT_KEY_ROWS.key: 10})
+
+    hot = orders.hot_orders(source)
+
+    assert set(bag(source.table("orden").where(hot.pieces > 1), "id_orden")) == {(100,), (None,)}
+    assert [bag(compute(source, months, hot=hot)) for months in choices] == expected
+    assert orders.hot_orders(extracts()).pieces is None
