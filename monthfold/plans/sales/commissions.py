@@ -169,7 +169,8 @@ def restate(source: Extracts, book: OrderBook, store: Store) -> list[date]:
     snapshot = store.snapshot()
     issued, current = snapshot.marks.get(_ISSUED, {}), issues(snapshot)
     due = sorted(month for month in versions if issued.get(str(month)) != current[str(month)])
-    backfill(source.using(orden=book), store, due, rerun=True)
+    # The book holds no copies, so there are no hot ones to look for.
+    backfill(source.using(orden=book), store, due, hot=HotKeys(), rerun=True)
     if due:
         with store.release() as release:
             release.marks[_ISSUED] = issues(release)

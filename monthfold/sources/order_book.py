@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from monthfold.functions.periods import MONTH, month_of
 from monthfold.operators.keyed import unseen
 from monthfold.operators.skew import distinct_rows, gathered
-from monthfold.sources.store import Release, Store, Table
+from monthfold.sources.store import Release, Snapshot, Store, Table
 
 ORDERS, UNDATED = "orders", "undated"
 
@@ -35,8 +36,7 @@ class OrderBook:
             if release.table(ORDERS):
                 # The calendar bounds the places that a delivery mentions.
                 mentioned = [row[0] for row in dated.select(place).distinct().collect()]
-                for table in (ORDERS, UNDATED):
-                    new = unseen(new, release.stored(table, mentioned), ["id_orden"])
+                new = unseen(new, _stored_in(release, mentioned), ["id_orden"])
             staged = release.stage(ORDERS, gathered(new, MONTH), by=place)
             added = staged.without([UNDATED])
             release.append(ORDERS, added)
@@ -54,3 +54,10 @@ def mark_changed(release: Release, orders: Table) -> None:
     """Note in a release that it changes the months of these orders."""
     changed = dict.fromkeys(orders.partitions, release.number)
     release.marks[ORDERS] = release.marks.get(ORDERS, {}) | changed
+
+
+def _stored_in(snapshot: Snapshot, places: Sequence[str]) -> DataFrame | None:
+    """The orders of these months and, if it is listed, of `undated`, in one scan; None if none."""
+    tables = filter(None, map(snapshot.table, (ORDERS, UNDATED)))
+    stored = reduce(Table.followed_by, tables).only(places)
+    return snapshot.read(stored) if stored.parts else None

@@ -1,11 +1,14 @@
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
 from monthfold import OrderBook, Store
+from monthfold.operators import skew
 from monthfold.plans.sales import commissions, reports, stores
 from monthfold.settings import TASK_BYTES
+from monthfold.sources import order_book
 from tests.cases import AT_REST, ORDERS
 from tests.support import bag, contents, files_of, frame, largest_share
 
@@ -156,3 +159,36 @@ def test_a_large_delivery_is_stored_in_small_tasks(extracts, store, configure, a
         assert largest_share(files_of(store, "orders") - earlier) < 0.1
         earlier = files_of(store, "orders")
     assert bag(book.read(), "id_orden") == bag([(n,) for n in range(2000)])
+
+
+def test_a_restatement_does_not_search_the_book_for_copies(
+    spark, source, store, tmp_path, configure, monkeypatch
+):
+    changes = [{"glosa": ""}, {"subtotal": None}, {"id_orden": None}, {"id_empleado": None}]
+    book = OrderBook(Store(spark, tmp_path / "book"))
+    book.add(frame(spark, "orden", [*ORDERS, *(ORDERS[0] | change for change in changes)]))
+    configure({TASK_BYTES.key: 400})
+    monkeypatch.setattr(skew, "pieces_per_key", search := Mock(wraps=skew.pieces_per_key))
+
+    assert commissions.restate(source, book, store) == [JUNE, JULY]
+
+    assert bag(store.read("detail"), "id_orden", "total") == bag(
+        [(100, 701), (100, None), (None, 701), (101, 600), (102, None), (103, 350)]
+    )
+    search.assert_not_called()
+
+
+def test_a_delivery_meets_dated_and_undated_orders_in_one_join(spark, store, any_size, monkeypatch):
+    book, others = OrderBook(store), [{"id_orden": 200}, ORDERS[0] | {"id_orden": None}]
+    book.add(frame(spark, "orden", [*ORDERS, *others]))
+    # Order 103 is stored under July, which this delivery does not mention.
+    moved = ORDERS[0] | {"id_orden": 103}
+    delivery = [ORDERS[0], moved, *others, {"id_orden": 101}, {"id_orden": 201}]
+    monkeypatch.setattr(order_book, "unseen", join := Mock(wraps=order_book.unseen))
+
+    added = book.add(frame(spark, "orden", delivery * 2))
+
+    assert bag(added, "id_orden") == bag([(103,), (None,)])
+    assert bag(store.read("undated"), "id_orden") == bag([(200,), (201,)])
+    assert book.add(frame(spark, "orden", [])).isEmpty()
+    assert [call.args[1] is not None for call in join.call_args_list] == [True, False]
